@@ -49,6 +49,6 @@ def encode_ignoring_case(rows: DataFrame, dimension: DataFrame, label: str, key:
     return encode(rows.select("*", folded), keys, "_folded", key).drop("_folded")
 
 
-def decode(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add the label of each row's ``key``, dropping rows whose key is null or unknown."""
-    return lookup(rows, dimension.withColumnRenamed("id", key), [key])
+def decode(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Add the label of each row's ``key``. An inner join drops rows with a null or unknown key."""
+    return lookup(rows, dimension.withColumnRenamed("id", key), [key], how)

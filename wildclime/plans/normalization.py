@@ -37,13 +37,35 @@ SPECIES_DIMENSIONS = {
 }
 
 
+def _species_are_keyed(store: Store) -> bool:
+    return {"species_name_key", "population_status_key"} <= set(store.columns(SPECIES))
+
+
+def _climate_is_keyed(store: Store) -> bool:
+    return "geo_key" in store.columns(CLIMATE)
+
+
+def flat_species(store: Store) -> DataFrame:
+    """All species rows in the flat shape, whether stored so, keyed or with the older columns."""
+    if _species_are_keyed(store):
+        return SPECIES.conform(decoded_species(store, how="left"))
+    if set(store.columns(SPECIES)) == set(LEGACY_SPECIES.columns):
+        return LEGACY_SPECIES.conform(store.read(LEGACY_SPECIES)).toDF(*SPECIES.columns)
+    return store.read(SPECIES)
+
+
+def flat_climate(store: Store) -> DataFrame:
+    """All climate rows in the flat shape, whether stored so or keyed."""
+    if _climate_is_keyed(store):
+        return CLIMATE.conform(decoded_climate(store))
+    return store.read(CLIMATE)
+
+
 def normalize_species(store: Store) -> bool:
     """Migrate ``species``, with its current or its older column names. False if already done."""
-    columns = set(store.columns(SPECIES))
-    if {"species_name_key", "population_status_key"} <= columns:
+    if _species_are_keyed(store):
         return False
-    shape = LEGACY_SPECIES if columns == set(LEGACY_SPECIES.columns) else SPECIES
-    rows = shape.conform(store.read(shape)).toDF(*SPECIES.columns)
+    rows = flat_species(store)
     concurrently(
         store.spark,
         *(partial(extend_dimension, store, d, rows, "id") for d in SPECIES_DIMENSIONS.values()),
@@ -56,7 +78,7 @@ def normalize_species(store: Store) -> bool:
 
 def normalize_climate(store: Store) -> bool:
     """Migrate ``climate``; the standard regions get the first keys. False if already done."""
-    if "geo_key" in store.columns(CLIMATE):
+    if _climate_is_keyed(store):
         return False
     rows = store.read(CLIMATE)
     seed_dimension(store, REGION_LABELS, REGIONS, start=1)
@@ -71,11 +93,13 @@ def normalize(store: Store) -> bool:
     return any(concurrently(store.spark, *steps))
 
 
-def decoded_species(store: Store, keys: tuple[str, ...] = tuple(SPECIES_DIMENSIONS)) -> DataFrame:
-    """Keyed species rows with the labels of ``keys``. Rows where one of these is null drop out."""
+def decoded_species(
+    store: Store, keys: tuple[str, ...] = tuple(SPECIES_DIMENSIONS), how: str = "inner"
+) -> DataFrame:
+    """Keyed species rows with the labels of ``keys``; by default only rows that have them all."""
     rows = store.read(KEYED_SPECIES)
     for key in keys:
-        rows = decode(rows, store.read(SPECIES_DIMENSIONS[key]), key)
+        rows = decode(rows, store.read(SPECIES_DIMENSIONS[key]), key, how)
     return rows
 
 

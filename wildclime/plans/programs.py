@@ -8,9 +8,10 @@ from wildclime.plans.climate_load import load_climate
 from wildclime.plans.fetching import FetchPolicy, fetch_uncached
 from wildclime.plans.forecast_cache import discard_cache
 from wildclime.plans.geography import Geography
+from wildclime.plans.normalization import flat_climate, flat_species
 from wildclime.plans.species_load import load_species
 from wildclime.plans.weather_load import append_days, cached_days, load_weather
-from wildclime.schemas import CITY_TABLES, FORECAST_CACHE, SPECIES, WEATHER
+from wildclime.schemas import FORECAST_CACHE, WEATHER, WEATHER_DETAILS
 from wildclime.scratch import materialize
 from wildclime.session import concurrently
 from wildclime.sinks import write_counts_csv
@@ -20,7 +21,8 @@ from wildclime.store import Store
 
 
 def stored_location_stats(store: Store) -> DataFrame:
-    return reports.location_stats(*map(store.read, CITY_TABLES))
+    weather, details = store.read(WEATHER), store.read(WEATHER_DETAILS)
+    return reports.location_stats(weather, details, flat_species(store), flat_climate(store))
 
 
 def collect_weather(
@@ -70,7 +72,7 @@ def write_reports(store: Store, locations: DataFrame, counts: DataFrame, output:
 
     ``counts`` are the species counts by region and category. Returns the location statistics.
     """
-    weather, species = store.read(WEATHER), store.read(SPECIES)
+    weather, species = store.read(WEATHER), flat_species(store)
 
     def statistics() -> DataFrame:
         stats = materialize(stored_location_stats(store))
@@ -81,7 +83,7 @@ def write_reports(store: Store, locations: DataFrame, counts: DataFrame, output:
         reports.write_latest_weather_report(species, weather, f"{output}/latest_weather_report")
 
     def bar_charts() -> None:
-        series = reports.chart_series(store, locations)
+        series = reports.chart_series(store, weather, species, locations)
         series.write.mode("overwrite").parquet(f"{output}/location_chart_series")
 
     def heatmap() -> None:

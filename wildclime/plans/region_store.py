@@ -110,6 +110,12 @@ def load_species_files(store: Store, files: DataFrame, batch_size: int | None =
     return _append_species_files(store, files, batch_size)
 
 
+def load_anomaly_records(store: Store, records: DataFrame, batch_size: int | None = None) -> Load:
+    """Load anomalies that carry a ``src_pos``, such as a JSON Lines snapshot."""
+    facts = yearly_facts_of_records(store, records)
+    return append_next_batch(store, YEARLY_ANOMALIES, facts, batch_size)
+
+
 def load_listings(store: Store, listings: DataFrame, batch_size: int | None = None) -> Load:
     """Load listings that carry a ``src_pos``, such as a JSON Lines snapshot."""
     seed_dimensions(store)

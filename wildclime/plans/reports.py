@@ -13,7 +13,7 @@ from wildclime.operators.joins import lookup
 from wildclime.operators.loading import quarantine
 from wildclime.operators.numbering import number_rows
 from wildclime.operators.survivors import keep_first, keep_last
-from wildclime.schemas import DAY_KEY, SPECIES, UNNAMED_LOCATIONS, WEATHER
+from wildclime.schemas import DAY_KEY, UNNAMED_LOCATIONS
 from wildclime.scratch import materialize
 from wildclime.sinks import write_text_report
 from wildclime.store import Store
@@ -110,13 +110,20 @@ def with_city(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return lookup(rows, locations.select("location_id", "city"), ["location_id"], "left")
 
 
-def chart_series(store: Store, locations: DataFrame, *, strict: bool = False) -> DataFrame:
+def chart_series(
+    store: Store,
+    weather: DataFrame,
+    species: DataFrame,
+    locations: DataFrame,
+    *,
+    strict: bool = False,
+) -> DataFrame:
     """The bars of the temperature and species charts, in location order.
 
     A location with weather but no name is reported in the store and left out, or in strict mode
     fails the job.
     """
-    bars = with_city(_temperature_and_species(store.read(WEATHER), store.read(SPECIES)), locations)
+    bars = with_city(_temperature_and_species(weather, species), locations)
     bars = materialize(bars.withColumn("reason", F.when(F.isnull("city"), "no_name")))
     named = quarantine(store, UNNAMED_LOCATIONS, bars, ["no_name"] if strict else ())
     series = named.select(

@@ -6,3 +6,17 @@ that folder; a job that writes files puts them there too, unless it is given an
 
 Beside each module, one ending in ``_sql`` states the same results in DuckDB SQL for the tests.
 """
+
+from wildclime.queries import (
+    climate,
+    estimates,
+    migration,
+    pages,
+    regions,
+    reports,
+    species,
+    streams,
+    weather,
+)
+
+TOPICS = (weather, climate, species, pages, regions, migration, reports, streams, estimates)

@@ -37,8 +37,8 @@ def location_stats_report(
 def location_chart_series(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The data of the bar charts: mean temperature and species count by location name."""
     data = DataFolder(spark, data_dir)
-    store = data.trial_store(WEATHER, SPECIES)
-    return reports.chart_series(store, data.read(LOCATIONS), strict=strict)
+    tables = map(data.read, (WEATHER, SPECIES, LOCATIONS))
+    return reports.chart_series(data.trial_store(), *tables, strict=strict)
 
 
 def latest_weather_per_species(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from wildclime.queries.shared_sql import (
 
 
 def _shown(value: str, decimals: int) -> str:
-    return f"coalesce(round(({value})::DECIMAL(38, 9), {decimals})::VARCHAR, '')"
+    """Through text, so that a number is rounded as it is written and not by its binary digits."""
+    return f"coalesce(round(({value})::VARCHAR::DECIMAL(38, 9), {decimals})::VARCHAR, '')"
 
 
 LOCATION_STATS = location_stats()
