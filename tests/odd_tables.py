@@ -44,7 +44,9 @@ ODD_ITEMS = [
 FORECAST_RESPONSES = [
     response(1, "k1", None, 503),
     response(1, "k1", None, 503),
-    response(2, "k1", body(item(2, 30.0), item(3, 10.0, True, 4.5), item(3, 11.0), item(4)), hour=9),
+    response(
+        2, "k1", body(item(2, 30.0), item(3, 10.0, True, 4.5), item(3, 11.0), item(4)), hour=9
+    ),
     response(3, "k1", body(item(3, 12.0), item(4, 25.0, True)), hour=2),
     response(4, "k1", body(item(4, 26.0, True), item(4, 27.0)), hour=9),
     response(5, "k2", body(*ODD_ITEMS)),
@@ -142,11 +144,13 @@ CLIMATE = [
 
 LISTING = {"Common Name": "Wren", "Red List Category": "Vulnerable", "Location": "Pan-Africa"}
 
+REPEATED_KEYS = f'{{"k7_5": [], "k7_5": [{json.dumps(item(3))}], "k4_5": [], "k4_5": 1}}'
+
 LANDED_FILES = [
     (1, "forecast_cache", json.dumps({"k2_5": [item(9)]})[:-2]),
     (2, "forecast_cache", json.dumps({"k2_5": ODD_ITEMS, "k3_5": "[]", "k4_3": [item(1)]})),
     (3, "forecast_cache", json.dumps({"k2_5": [item(9)], "k_6_5": [], "plain": [{}]})),
-    (4, "forecast_cache", f'{{"k7_5": [], "k7_5": [{json.dumps(item(3))}], "k4_5": [], "k4_5": 1}}'),
+    (4, "forecast_cache", REPEATED_KEYS),
     (5, "forecast_cache", "[]"),
     (6, "forecast_cache", None),
     (7, "anomalies", '[["AFRICA", 2021, 0.5], 3, ["globe", "2020"], ["globe", "2020", "1"]]'),

@@ -29,7 +29,7 @@ def test_species_estimates_are_near_the_exact_counts(spark, data_dir):
         GROUP BY ALL ORDER BY ALL"""
     _, exact = run_sql(data_dir, statement)
     assert rows_of(estimates.approx_species_per_region(spark, data_dir)) == [
-        (region, locations, pytest.approx(species, rel=0.03)) for region, locations, species in exact
+        (region, places, pytest.approx(species, rel=0.03)) for region, places, species in exact
     ]
 
 
@@ -116,7 +116,8 @@ def area_under_curve(labels, scores):
 def test_threat_scores_beat_the_trend_alone_and_are_calibrated(spark, medium_dir):
     listings = spark.read.parquet(f"{medium_dir}/species_records.parquet")
     scores, quality = score_threat(listings)
-    last = listings.toPandas().sort_values("src_pos").drop_duplicates("scientific_name", keep="last")
+    in_order = listings.toPandas().sort_values("src_pos")
+    last = in_order.drop_duplicates("scientific_name", keep="last")
     species = scores.toPandas().merge(last, validate="one_to_one")
     assert len(species) == len(last) and species.score.between(0, 1).all()
     known = species.dropna(subset="label")

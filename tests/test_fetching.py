@@ -83,7 +83,7 @@ def test_cache_entries_are_replaced_by_a_refresh_alone(store, frame):
 
 
 def test_a_log_answers_with_its_distinct_responses_in_turn(frame):
-    log = [response(9, "a", "second"), response(4, "a", "first", 503), response(4, "a", "first", 503)]
+    log = [response(9, "a", "second"), *[response(4, "a", "first", 503)] * 2]
     requests = frame(ANSWERS, [(1, "a", n, None, None) for n in (1, 2, 3)]).drop("status", "body")
     answers = LoggedProvider(frame(schemas.FORECAST_RESPONSES, log))(requests)
     expected = [(1, 503, "first"), (2, 200, "second"), (3, None, None)]

@@ -70,7 +70,7 @@ def test_count_rows_read_what_a_csv_writer_wrote(frame):
     text = io.StringIO()
     writer = csv.writer(text)
     writer.writerow(["Species Count", "Note, quoted", "Region", "Red List Name"])
-    writer.writerows([n, rng.choice(regions), region, "Extinct"] for n, region in enumerate(regions))
+    writer.writerows([n, rng.choice(regions), name, "Extinct"] for n, name in enumerate(regions))
     rows = count_rows(frame(FILES, [(1, text.getvalue())]))
     assert rows_of(rows, "species_count", "region") == list(enumerate(regions))
 

@@ -62,13 +62,17 @@ def test_strict_json_refuses_whatever_is_not_one_whole_value(check):
     check(lambda text: parse_strict(text, "array<int>"), {" [1]\n": [1]} | dict.fromkeys(bad))
 
 
-def test_json_parts_keep_order_repeats_and_types(check):
-    check(array_elements, {'[[1], "[1]"]': ["[1]", '"[1]"'], "{}": None})
+def test_a_badly_typed_json_part_spoils_no_other(check):
     check(
-        object_members,
+        lambda text: array_elements(text, "array<int>"),
+        {"[[1], []]": [[1], []], '[[1], "[1]", 3]': [[1], None, None], "{}": None},
+    )
+    check(
+        lambda text: object_members(text, "struct<x: int>"),
         {
-            '{"b": 1, "a": [], "b": 2}': [("b", "1"), ("a", "[]"), ("b", "2")],
-            '{"a": {"x": 1, "x": 2}}': [("a", '{"x":1,"x":2}')],
+            '{"b": {"x": 1}, "a": {}, "b": null}': [("b", (1,)), ("a", (None,)), ("b", None)],
+            '{"b": {"x": "1"}, "b": {"x": 2}}': [("b", (None,)), ("b", (2,))],
+            '{"a": {"x": 1, "x": 2}, "b": 3}': [("a", (2,)), ("b", (None,))],
             "[{}]": None,
         },
     )

@@ -94,8 +94,8 @@ def test_a_weather_load_that_dies_between_its_writes_is_completed(store, frame,
 
 
 def test_the_climate_cap_lets_a_record_finish(store, frame, geography):
-    records = [(pos, "globe", str(2024 - pos), "1") for pos in range(3)]
-    offered = climate_load.climate_candidates(store, frame(schemas.ANOMALY_RECORDS, records), geography)
+    records = frame(schemas.ANOMALY_RECORDS, [(n, "globe", str(2024 - n), "1") for n in range(3)])
+    offered = climate_load.climate_candidates(store, records, geography)
     loads = [climate_load.append_climate(store, offered, 25) for _ in range(3)]
     assert [load.rows_stored for load in loads] == [40, 20, 0]
     assert rows_of(store.read(CLIMATE)) == [
@@ -114,7 +114,8 @@ def test_a_bad_number_fails_a_strict_climate_load(store, frame, geography):
 
 def test_the_species_cap_cuts_within_a_listing(store, frame, geography):
     rows = [listing(1, None, "Global"), listing(2, "", "Global"), listing(3, "Lynx", "Europe")]
-    offered = species_load.species_candidates(store, frame(schemas.SPECIES_RECORDS, rows), geography)
+    listings = frame(schemas.SPECIES_RECORDS, rows)
+    offered = species_load.species_candidates(store, listings, geography)
     loads = [species_load.append_species(store, offered, 25) for _ in range(3)]
     assert [load.rows_stored for load in loads] == [25, 15, 0]
     assert rows_of(store.read(SPECIES), "id", "common_name", "location_id") == [
@@ -141,7 +142,10 @@ def test_merged_assessments_keep_ids_and_a_second_merge_changes_nothing(store, f
 
 
 def test_the_region_store_continues_with_later_files(store, frame):
-    anomalies = [(1, '[["europe", "2020", "1"], ["europe", "?", "1"]]'), (2, '[["x", "2021", "2"]]')]
+    anomalies = [
+        (1, '[["europe", "2020", "1"], ["europe", "?", "1"]]'),
+        (2, '[["x", "2021", "2"]]'),
+    ]
     species = [(1, '{"A": {"Location": "Europe"}}'), (2, '{"B": {}, "A": {}}')]
     region_store.build(store, frame(FILES, anomalies[:1]), frame(FILES, species[:1]))
     loads = region_store.build(store, frame(FILES, anomalies), frame(FILES, species))

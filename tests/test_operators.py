@@ -19,7 +19,8 @@ from wildclime.operators.survivors import keep_first, keep_last
 
 
 def test_survivors_keep_their_nulls_and_null_is_a_key(frame):
-    rows = frame("key string, pos int, value string", [(None, 2, "b"), (None, 1, None), ("k", 3, "c")])
+    values = [(None, 2, "b"), (None, 1, None), ("k", 3, "c")]
+    rows = frame("key string, pos int, value string", values)
     assert rows_of(keep_first(rows, ["key"], ["pos"])) == [("k", 3, "c"), (None, 1, None)]
     last = keep_last(rows, ["key"], ["pos", "value"], seen=F.count("*"))
     assert rows_of(last) == [("k", 3, "c", 1), (None, 2, "b", 2)]

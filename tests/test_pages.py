@@ -73,7 +73,7 @@ def test_incomplete_table_rows_use_up_their_position(store, frame, tmp_path):
 
 
 def as_tree(page):
-    """The sample pages are well-formed enough for an XML parser, which serves as a second opinion."""
+    """The sample pages are well-formed enough for an XML parser to give a second opinion."""
     text = re.sub(r"(?s)<!DOCTYPE.*?>|<script.*?</script>|<(meta|img|br)\b.*?>", "", page or "")
     return ElementTree.fromstring(f"<page>{text.replace('&nbsp;', html.unescape('&nbsp;'))}</page>")
 

@@ -25,7 +25,8 @@ def results(request, spark):
         result = QUERIES[name](spark, data_dir)
         return result.columns, result.collect()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
     pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["tables"]): pool.submit(

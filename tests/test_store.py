@@ -46,8 +46,9 @@ def test_a_missing_table_or_another_shape_is_an_error(store, frame):
 
 def test_a_failed_replacement_loses_no_row_and_can_be_repeated(store, frame):
     store.append(LABELS, frame(LABELS, [(1, "a"), (2, "b")]))
+    failing = store.read(LABELS).withColumn("label", F.assert_true(F.col("id") < 2))
     with pytest.raises(SparkRuntimeException):
-        store.replace(LABELS, store.read(LABELS).withColumn("label", F.assert_true(F.col("id") < 2)))
+        store.replace(LABELS, failing)
     assert rows_of(reopened(store).read(LABELS)) == [(1, "a"), (2, "b")]
     store.replace(LABELS, store.read(LABELS).withColumn("label", F.upper("label")))
     assert rows_of(reopened(store).read(LABELS)) == [(1, "A"), (2, "B")]

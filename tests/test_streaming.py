@@ -97,7 +97,8 @@ def test_only_a_newer_listing_moves_a_species(store, inbox, fatal_table):
     def counts():
         return rows_of(store.read(reports.CATEGORY_COUNTS).drop("batch_id"))
 
-    listings.deliver(*((5 + n, name, None, None, "Vulnerable", None) for n, name in enumerate("ABC")))
+    first = [(pos, name, None, None, "Vulnerable", None) for pos, name in enumerate("ABC", 5)]
+    listings.deliver(*first)
     start(store).awaitTermination()
     assert counts() == [("globe", "Vulnerable", 3)]
     listings.deliver(
@@ -121,17 +122,19 @@ def test_a_late_day_displaces_only_the_same_day_at_a_higher_location(store, fram
     start(store).awaitTermination()
     weather.deliver(day(2, 2, 5, None), day(3, 1, 4, 10.0))
     die_then_resume(start, store, reports.LATEST_WEATHER)
-    latest = rows_of(store.read(reports.LATEST_WEATHER), "common_name", "location_id", "temperature")
-    assert latest == [("Lark", 3, 30.0), ("Wren", 2, None)]
+    latest = store.read(reports.LATEST_WEATHER).select("common_name", "location_id", "temperature")
+    assert rows_of(latest) == [("Lark", 3, 30.0), ("Wren", 2, None)]
 
 
-def test_wind_counts_once_its_day_has_arrived_in_either_order(store, frame, inbox):
+@pytest.mark.parametrize("fatal_table", [reports.DAY_STATES, reports.LOCATION_STATS])
+def test_wind_counts_once_its_day_has_arrived_in_either_order(store, frame, inbox, fatal_table):
     weather, details = inbox(schemas.WEATHER), inbox(schemas.WEATHER_DETAILS)
     species = frame(schemas.SPECIES, [(1, "", None, None, 1)])
     climate = frame(schemas.CLIMATE, [(1, "globe", 2020, 1.5, 2)])
 
     def start(target):
-        return reports.track_location_stats(target, weather.stream, details.stream, species, climate)
+        streams = weather.stream, details.stream
+        return reports.track_location_stats(target, *streams, species, climate)
 
     def stats():
         return [row[:5] for row in rows_of(store.read(reports.LOCATION_STATS))]
@@ -142,7 +145,7 @@ def test_wind_counts_once_its_day_has_arrived_in_either_order(store, frame, inbo
     assert stats() == [(1, 10.0, 1, None, None)]
     weather.deliver(day(2, 1, 2, 20.0), day(3, 2, 1, None))
     details.deliver((4, 1, march(1), 0.0))
-    die_then_resume(start, store, reports.LOCATION_STATS)
+    die_then_resume(start, store, fatal_table)
     assert stats() == [(1, 15.0, 1, None, 3.0), (2, None, 0, 1.5, None)]
 
 
@@ -155,7 +158,9 @@ def test_a_response_counts_once_in_its_own_hour(store, inbox, configure):
 
     repeated = response(1, "a", None, hour=3)
     log.deliver(repeated, repeated, response(2, "a", None, None, hour=23))
-    start(store).awaitTermination()
+    first_run = start(store)
+    first_run.awaitTermination()
+    assert "rocksdb" in str(first_run.lastProgress.stateOperators[0].customMetrics)
     log.deliver(repeated, response(3, "a", None, 503, hour=3), response(4, "b", None, 404, hour=3))
     die_then_resume(start, store, reports.HOURLY_USAGE)
     assert rows_of(store.read(reports.HOURLY_USAGE).drop("batch_id")) == [

@@ -1,8 +1,9 @@
 """Reading JSON documents strictly as a whole and leniently in their parts.
 
 A document that is cut off must give nothing, while one badly typed element must not spoil its
-neighbours. So a document is first split into the texts of its parts, and each part is then read
-with a declared schema.
+neighbours. So a document that does not fit its declared schema is split into the texts of its
+parts, which are then read one by one. The split goes through variants, which keep a string apart
+from the array or object it may spell, or through plain text where variants refuse a repeated key.
 """
 
 from pyspark.sql import Column
@@ -31,20 +32,18 @@ def parse_strict(text: Column, schema: str) -> Column:
     return F.get(F.get(intact, 0)["content"], 0)
 
 
-def array_elements(text: Column) -> Column:
-    """The JSON text of each element of an array; null if the text is no valid array.
-
-    Variants keep a string apart from the array or object that it may spell. They refuse objects
-    with a repeated key, so such documents are read as plain text instead.
-    """
+def array_elements(text: Column, schema: str) -> Column:
+    """The elements of an array, each read leniently; null if the text is no valid array."""
     typed = F.transform(parse_strict(text, "array<variant>"), lambda value: F.to_json(value))
-    return F.coalesce(typed, parse_strict(text, "array<string>"))
+    texts = F.coalesce(typed, parse_strict(text, "array<string>"))
+    one_by_one = F.transform(texts, lambda element: parse_lenient(element, schema))
+    return F.coalesce(parse_strict(text, f"array<{schema}>"), one_by_one)
 
 
-def object_members(text: Column) -> Column:
+def object_members(text: Column, schema: str) -> Column:
     """Like `array_elements` for an object: ``(key, value)`` in written order, repeats kept."""
-    typed = F.transform(
-        F.map_entries(parse_strict(text, "map<string,variant>")),
-        lambda entry: F.struct(entry["key"].alias("key"), F.to_json(entry["value"]).alias("value")),
-    )
-    return F.coalesce(typed, F.map_entries(parse_strict(text, "map<string,string>")))
+    variants = parse_strict(text, "map<string,variant>")
+    typed = F.transform_values(variants, lambda _, value: F.to_json(value))
+    texts = F.coalesce(typed, parse_strict(text, "map<string,string>"))
+    one_by_one = F.transform_values(texts, lambda _, value: parse_lenient(value, schema))
+    return F.map_entries(F.coalesce(parse_strict(text, f"map<string,{schema}>"), one_by_one))

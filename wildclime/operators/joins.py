@@ -20,14 +20,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that have one of the batch's keys, and possibly others.
+
+    If the batch's keys are within Spark's broadcast limit, the others are dropped during the
+    scan, so a small batch never shuffles a large table. For a larger batch that would only add
+    a shuffle, and all rows are kept.
+    """
+    wanted = batch.select(*keys)
+    size = int(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit = batch.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup(stored, wanted, keys, "left_semi") if size <= limit else stored
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows``, which hold each key once, whose key is not in ``stored``.
 
-    The stored keys are first cut down to the ones asked about, so a small batch is checked
-    against a large table in one scan, without shuffling the table.
+    Keys are compared as one struct: nulls in it are equal, and the shuffle that removes repeated
+    stored keys serves the join as well.
     """
-    found = lookup(stored.select(*keys), rows.select(*keys), keys, "left_semi")
-    return lookup(rows, found.distinct(), keys, "left_anti")
+    key = F.struct(*keys)
+    held = narrowed_to(stored, rows, keys).select(key.alias("_held")).distinct()
+    return rows.join(held, key == F.col("_held"), "left_anti")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wildclime.operators.joins import absent_from, stack
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.schemas import Table
-from wildclime.scratch import materialize_measured
+from wildclime.scratch import materialize_measured, materialize_with_span
+from wildclime.session import concurrently
 from wildclime.store import Store
 
 logger = logging.getLogger(__name__)
@@ -30,13 +31,9 @@ class Candidates:
 
     @classmethod
     def of(cls, rows: DataFrame, rows_read: int, ranged_by: str) -> "Candidates":
-        """``span`` is the range of one key column, which lets scans skip unrelated stored rows."""
-        key_type = rows.schema[ranged_by].dataType
-        rows, seen = materialize_measured(
-            rows, low=F.min(ranged_by).cast("string"), high=F.max(ranged_by).cast("string")
-        )
-        low, high = F.lit(seen["low"]).cast(key_type), F.lit(seen["high"]).cast(key_type)
-        return cls(rows, rows_read, F.col(ranged_by).between(low, high))
+        """``ranged_by`` is the key column whose range limits the scans of the stored table."""
+        rows, span = materialize_with_span(rows, ranged_by)
+        return cls(rows, rows_read, span)
 
     def absent_from(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
         """The candidates whose key the table lacks. The first write of a key wins."""
@@ -68,7 +65,12 @@ def largest_id(store: Store, table: Table) -> int:
 
 def with_new_ids(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> Numbered:
     """Give rows the ids that follow the table's largest, in ``order``."""
-    return number_rows(rows, order, table.id_column, start=largest_id(store, table) + 1)
+    numbered, largest = concurrently(
+        store.spark,
+        lambda: number_rows(rows, order, table.id_column),
+        lambda: largest_id(store, table),
+    )
+    return numbered.shifted(largest)
 
 
 def append_numbered(store: Store, table: Table, new: Numbered, rows_read: int) -> Load:
@@ -124,12 +126,14 @@ def quarantine(
 ) -> DataFrame:
     """Record the rows that have a ``reason`` in a quarantine table and return the others.
 
-    Raises `RejectedInput` after recording them if any reason is among ``fail_on``.
+    The checks run once, however often the result is used. Raises `RejectedInput`, after
+    recording the rejects, if any reason is among ``fail_on``.
     """
     reason = F.col("reason")
-    record_once(store, table, checked.where(reason.isNotNull()))
-    if fail_on:
-        example = table.conform(checked.where(reason.isin(*fail_on))).first()
-        if example:
+    checked, seen = materialize_measured(checked, checked=F.count("*"), rejected=F.count(reason))
+    if seen["rejected"]:
+        logger.info("%s: %d of %d rows set aside", table.name, seen["rejected"], seen["checked"])
+        record_once(store, table, checked.where(reason.isNotNull()))
+        if fail_on and (example := table.conform(checked.where(reason.isin(*fail_on))).first()):
             raise RejectedInput(f"{example.asDict()}; see the table {table.name} in {store.root}")
     return checked.where(reason.isNull()).drop("reason")

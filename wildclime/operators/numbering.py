@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.scratch import materialize_measured
+from wildclime.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -17,6 +17,11 @@ class Numbered:
     start: int
     count: int
 
+    def shifted(self, by: int) -> "Numbered":
+        number = self.rows.columns[0]
+        rows = self.rows.withColumn(number, F.col(number) + by)
+        return Numbered(rows, self.start + by, self.count)
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int = 1) -> Numbered:
     """Put consecutive numbers in ``order``, which must be free of ties, in a new first column.
@@ -52,7 +57,7 @@ def through_nth(
         return rows
     if n <= 0:
         return rows.limit(0)
-    place = F.struct(*order)
+    rows, place = materialize(rows), F.struct(*order)
     leading = (rows if counted is None else rows.where(counted)).select(*order).orderBy(*order)
     found, last = leading.limit(n).agg(F.count("*"), F.max(place)).first()
     if found < n:

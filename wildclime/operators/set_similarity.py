@@ -18,6 +18,7 @@ from wildclime.scratch import materialize, materialize_measured
 
 _BAND_SIZE = 3
 _MISS_RATE = 0.005
+_SLICE_SIZE = 10_000
 _TILE_SIZE = 1000
 _TIE_CLASSES = 1024
 _SLACK = 1e-9
@@ -56,13 +57,17 @@ def _sets_with_leaders(members: DataFrame) -> DataFrame:
         F.count("*").alias("size"),
         *(F.bit_xor(F.xxhash64(F.lit(name), "element")).alias(name) for name in content[1:]),
     )
-    equal = sets.groupBy(*content).agg(F.min("set_id").alias("leader"), F.count("*").alias("copies"))
+    equal = sets.groupBy(*content).agg(
+        F.min("set_id").alias("leader"), F.count("*").alias("copies")
+    )
     return lookup(sets, equal, content).select("set_id", "size", "leader", "copies")
 
 
 def _shared_buckets(members: DataFrame, bands: int) -> DataFrame:
     """The MinHash buckets of each set that hold another set too, and how many in all."""
     hashed = members.select("set_id", "size", F.xxhash64("element").alias("hash"))
+    # With a set's elements together, in bounded slices, its bands shrink before they are shuffled.
+    hashed = hashed.repartition("set_id", F.pmod("hash", F.ceil(F.col("size") / _SLICE_SIZE)))
     banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     minima = (F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(_BAND_SIZE))
     buckets = banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
@@ -114,7 +119,8 @@ def _measure(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
     smaller = members.select(F.col("set_id").alias("leader_a"), "element")
     larger = members.select(F.col("set_id").alias("leader_b"), "element")
-    common = lookup(lookup(smaller, flat, ["leader_a"]), larger, ["leader_b", "element"], "left_semi")
+    probes = lookup(smaller, flat, ["leader_a"])
+    common = lookup(probes, larger, ["leader_b", "element"], "left_semi")
     shared = F.count("*")
     return (
         common.groupBy("leader_a", "leader_b", "sizes")

@@ -50,7 +50,7 @@ def _match_patterns(words: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _edited(rows: DataFrame, edits: list[tuple[int, str]]) -> DataFrame:
-    """Each ``pattern`` after up to `MAX_EDITS` edits from left to right, counted in ``distance``."""
+    """Each ``pattern`` after up to `MAX_EDITS` edits, left to right, counted in ``distance``."""
 
     def step(removed: int, text: str, cost: int) -> Column:
         return F.struct(
@@ -62,7 +62,7 @@ def _edited(rows: DataFrame, edits: list[tuple[int, str]]) -> DataFrame:
     fits = F.when(F.col("cost") == 0, at == end).otherwise(at + F.col("removed") <= end)
     carried = [column for column in rows.columns if column != "pattern"]
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartition(cores, "pattern").withColumns({"distance": F.lit(0), "next": F.lit(1)})
+    rows = rows.repartition(cores).withColumns({"distance": F.lit(0), "next": F.lit(1)})
     for _ in range(MAX_EDITS):
         rows = (
             rows.withColumn("at", F.explode(F.sequence("next", end)))

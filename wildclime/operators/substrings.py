@@ -16,8 +16,10 @@ def first_containing(needles: DataFrame, texts: DataFrame) -> DataFrame:
     longer than that length joins on one of its pieces and is then tested against the whole text.
     """
     length = F.length("text")
-    starts = texts.where(F.col("text").isNotNull()).select(
-        "id", "text", F.explode(F.sequence(F.lit(1), length + 1)).alias("start")
+    starts = (
+        texts.where(F.col("text").isNotNull())
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length + 1)))
     )
     longest = F.least(length + 1 - F.col("start"), F.lit(_PIECE_LENGTH))
     pieces = starts.withColumn("size", F.explode(F.sequence(F.least(longest, F.lit(1)), longest)))

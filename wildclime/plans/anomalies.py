@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wildclime.functions.parsing import parse_decimal, parse_year
 from wildclime.operators.joins import lookup, stack
-from wildclime.operators.loading import quarantine
+from wildclime.operators.loading import quarantine, record_once
 from wildclime.operators.survivors import keep_first
 from wildclime.plans.geography import Geography
 from wildclime.schemas import REJECTED_ANOMALIES, Table
@@ -65,8 +65,10 @@ def judge_records(store: Store, records: DataFrame, geography: Geography) -> Dat
     )
     checked = lookup(check_numbers(records), regions, ["region"], "left")
     checked = materialize(checked.withColumn("reason", reason))
+    rejects = checked.where(F.isnotnull("reason"))
+    record_once(store, REJECTED_ANOMALIES, rejects)
 
-    passed = accept_checked(store, REJECTED_ANOMALIES, checked)
+    passed = _as_numbers(checked.where(F.isnull("reason")))
     accepted = first_of_each_year(passed).toDF(*REGION_YEAR, "accepted_anomaly", "accepted_pos")
     compared = lookup(passed, accepted, REGION_YEAR).withColumn(
         "verdict",
@@ -74,8 +76,7 @@ def judge_records(store: Store, records: DataFrame, geography: Geography) -> Dat
         .when(F.col("anomaly") == F.col("accepted_anomaly"), "repeat")
         .otherwise("revision"),
     )
-    rejected = _as_numbers(checked.where(F.col("reason").isNotNull()))
-    return stack([compared, rejected.withColumnRenamed("reason", "verdict")]).select(
+    return stack([compared, _as_numbers(rejects).withColumnRenamed("reason", "verdict")]).select(
         "src_pos", "year", "anomaly", "verdict", "accepted_pos"
     )
 

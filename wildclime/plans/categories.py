@@ -9,7 +9,6 @@ from wildclime.operators.numbering import number_rows
 from wildclime.operators.survivors import keep_last
 from wildclime.plans.region_store import with_species_keys
 from wildclime.schemas import CATEGORY_LABELS, REGION_LABELS, REJECTED_COUNTS, SPECIES_FACTS
-from wildclime.scratch import materialize
 from wildclime.sources.counts import COUNT_HEADINGS, count_rows
 from wildclime.store import Store
 from wildclime.vocabulary import ASSESSED_CATEGORIES, CATEGORIES, FIRST_ASSESSED_KEY, REGIONS
@@ -52,8 +51,7 @@ def count_matrix(store: Store, files: DataFrame, *, strict: bool = False) -> Dat
     A repeated cell takes its last value and a missing one is 0. Unreadable files and rows go to
     quarantine; in strict mode a bad count fails the job.
     """
-    checked = materialize(count_rows(files))
-    counts = quarantine(store, REJECTED_COUNTS, checked, ["bad_count"] if strict else ())
+    counts = quarantine(store, REJECTED_COUNTS, count_rows(files), ["bad_count"] if strict else ())
     matrix = (
         counts.groupBy("region")
         .pivot("red_list_category", list(ASSESSED_CATEGORIES))

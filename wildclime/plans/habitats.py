@@ -1,13 +1,13 @@
 """Where species live: their weather, the places richest in threatened ones, and alike places."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.functions.text import is_named
 from wildclime.operators.joins import lookup
+from wildclime.operators.numbering import number_rows
 from wildclime.operators.set_similarity import similar_sets
 from wildclime.plans.reports import latest_days, recent_anomalies
-from wildclime.scratch import materialize
 from wildclime.vocabulary import THREATENED_CATEGORIES
 
 
@@ -46,7 +46,7 @@ def threat_hotspots(species: DataFrame, climate: DataFrame, weather: DataFrame)
     """All locations ranked by threatened species, beside recent warming and latest temperature."""
     threatened = F.col("red_list_category").isin(*THREATENED_CATEGORIES)
     declining = threatened & (F.col("population_status") == "Decreasing")
-    counts = materialize(
+    counts = (
         _named(species)
         .groupBy("location_id", "common_name")
         .agg(F.bool_or(threatened).alias("threatened"), F.bool_or(declining).alias("declining"))
@@ -56,13 +56,17 @@ def threat_hotspots(species: DataFrame, climate: DataFrame, weather: DataFrame)
             F.count_if("threatened").alias("threatened"),
             F.count_if("declining").alias("declining"),
         )
+        .withColumn("descending", -F.col("threatened"))
     )
-    # Only the distinct counts are ranked. Counts that sum to n take at most sqrt(2n) + 1 values.
-    rank = F.sum("count").over(Window.orderBy(F.desc("threatened"))) - F.col("count") + 1
-    ranks = counts.groupBy("threatened").count().select("threatened", rank.alias("threat_rank"))
+    placed = number_rows(counts, ["descending", "location_id"], "place").rows
+    ranks = placed.groupBy("threatened").agg(F.min("place").alias("threat_rank"))
     latest = latest_days(weather).select("location_id", F.col("temperature").alias("latest_temp"))
-    warming = counts.join(recent_anomalies(climate), "location_id", "left")
-    return lookup(warming.join(latest, "location_id", "left"), ranks, ["threatened"], "left")
+    described = (
+        placed.drop("place", "descending")
+        .join(recent_anomalies(climate), "location_id", "left")
+        .join(latest, "location_id", "left")
+    )
+    return lookup(described, ranks, ["threatened"], "left")
 
 
 def similar_locations(species: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -11,7 +11,7 @@ from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import flat_climate, flat_species
 from wildclime.plans.species_load import load_species
 from wildclime.plans.weather_load import append_days, cached_days, load_weather
-from wildclime.schemas import FORECAST_CACHE, WEATHER, WEATHER_DETAILS
+from wildclime.schemas import WEATHER, WEATHER_DETAILS
 from wildclime.scratch import materialize
 from wildclime.session import concurrently
 from wildclime.sinks import write_counts_csv
@@ -38,8 +38,7 @@ def collect_weather(
     if refresh:
         discard_cache(store)
     fetch_uncached(store, locations, provider, policy)
-    days = cached_days(store, store.read(FORECAST_CACHE), locations, days=policy.days)
-    return append_days(store, days, cap)
+    return append_days(store, cached_days(store, locations, days=policy.days), cap)
 
 
 def load_city_store(

@@ -23,7 +23,6 @@ from wildclime.schemas import (
     TREND_LABELS,
     YEARLY_ANOMALIES,
 )
-from wildclime.scratch import materialize
 from wildclime.session import concurrently
 from wildclime.sources.snapshots import anomaly_entries, merge_listings, species_entries
 from wildclime.store import Store
@@ -79,7 +78,7 @@ def yearly_facts_of_records(store: Store, records: DataFrame) -> Numbered:
 
 def _append_anomaly_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
     checked = check_numbers(anomaly_entries(files))
-    checked = materialize(checked.withColumn("text", F.when(F.isnotnull("reason"), F.col("text"))))
+    checked = checked.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
     entries = accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
     facts = _yearly_facts(store, entries, ["file_id", "entry_pos"])
     return append_next_batch(store, YEARLY_ANOMALIES, facts, batch_size)
@@ -93,7 +92,7 @@ def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
 
 
 def _append_species_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
-    entries = quarantine(store, REJECTED_SPECIES_FILES, materialize(species_entries(files)))
+    entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files))
     facts = species_facts(entries.drop("text"), ["file_id", "entry_pos"])
     return append_next_batch(store, SPECIES_FACTS, facts, batch_size)
 

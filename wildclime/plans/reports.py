@@ -14,20 +14,17 @@ from wildclime.operators.loading import quarantine
 from wildclime.operators.numbering import number_rows
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.schemas import DAY_KEY, UNNAMED_LOCATIONS
-from wildclime.scratch import materialize
 from wildclime.sinks import write_text_report
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR
 
 # The heading lines of the two text reports.
-LATEST_WEATHER_HEADING = (
-    "Location ID | Date       | Temp (°C) | Precip (%) | Species Name       | Red List Status",
-    "-" * 80,
-)
-LOCATION_STATS_HEADING = (
-    "Location ID | Avg Temp (°C) | Species Count | Recent Temp Anomaly (°C) | Avg Wind Speed (km/h)",
-    "-" * 90,
-)
+LATEST_WEATHER_HEADING = f"""\
+Location ID | Date       | Temp (°C) | Precip (%) | Species Name       | Red List Status
+{"-" * 80}""".splitlines()
+LOCATION_STATS_HEADING = f"""\
+Location ID | Avg Temp (°C) | Species Count | Recent Temp Anomaly (°C) | Avg Wind Speed (km/h)
+{"-" * 90}""".splitlines()
 REPORTED_SPECIES = 25
 
 LATEST_WEATHER_COLUMNS = [
@@ -124,7 +121,7 @@ def chart_series(
     fails the job.
     """
     bars = with_city(_temperature_and_species(weather, species), locations)
-    bars = materialize(bars.withColumn("reason", F.when(F.isnull("city"), "no_name")))
+    bars = bars.withColumn("reason", F.when(F.isnull("city"), "no_name"))
     named = quarantine(store, UNNAMED_LOCATIONS, bars, ["no_name"] if strict else ())
     series = named.select(
         "location_id", F.col("city").alias("location_name"), "avg_temp", "species_count"

@@ -64,7 +64,7 @@ def usable_forecasts(
 
     In strict mode an unusable item fails the job; failed requests are expected and never do.
     """
-    checked = materialize(_checked_items(responses, locations).drop("failure", "leads"))
+    checked = _checked_items(responses, locations).drop("failure", "leads")
     accepted = quarantine(store, REJECTED_FORECASTS, checked, ITEM_DEFECTS if strict else ())
     return _at_locations(accepted.where(F.col("item_pos").isNotNull()), locations)
 

@@ -14,7 +14,6 @@ from wildclime.schemas import (
     SPECIES_RECORDS,
     Table,
 )
-from wildclime.scratch import materialize
 from wildclime.sinks import write_json_lines
 from wildclime.sources import snapshots
 from wildclime.sources.pages import anomaly_table_rows, species_cards
@@ -32,8 +31,7 @@ ANOMALY_SNAPSHOT = Table(
 
 
 def _accepted(store: Store, rejects: Table, parsed: DataFrame) -> DataFrame:
-    """Parse once, set the faulty rows aside and return the others."""
-    return quarantine(store, rejects, materialize(parsed.withColumnRenamed("error", "reason")))
+    return quarantine(store, rejects, parsed.withColumnRenamed("error", "reason"))
 
 
 def _publish(rows: DataFrame, folder: str, table: Table) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.functions.text import is_named
-from wildclime.operators.joins import lookup, stack
-from wildclime.operators.loading import Candidates, Load, append_numbered, quarantine, with_new_ids
+from wildclime.operators.joins import lookup, narrowed_to, stack
+from wildclime.operators.loading import Candidates, Load, append_numbered, record_once, with_new_ids
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
 from wildclime.schemas import REJECTED_LISTINGS, SPECIES
 from wildclime.scratch import materialize
+from wildclime.session import concurrently
 from wildclime.store import Store
 
 SPECIES_KEY = ["common_name", "location_id"]
@@ -31,7 +32,8 @@ def _quarantine_unplaced(
     unplaced = F.when(F.isnull("locations"), "no_location")
     reason = unplaced if other_reason is None else F.coalesce(other_reason, unplaced)
     checked = lookup(listings, _place_counts(places), ["scope"], "left")
-    quarantine(store, REJECTED_LISTINGS, checked.withColumn("reason", reason))
+    rejects = checked.withColumn("reason", reason).where(F.isnotnull("reason"))
+    record_once(store, REJECTED_LISTINGS, rejects)
 
 
 def _fan_out(listings: DataFrame, places: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
@@ -45,8 +47,13 @@ def _fan_out(listings: DataFrame, places: DataFrame, keep: Callable[..., DataFra
 def species_candidates(store: Store, listings: DataFrame, geography: Geography) -> Candidates:
     """The first listing per name and location. Listings without a location go to quarantine."""
     places = materialize(geography.scope_locations(listings))
-    _quarantine_unplaced(store, listings, places)
-    return Candidates.of(_fan_out(listings, places, keep_first), listings.count(), "location_id")
+    first = _fan_out(listings, places, keep_first)
+    candidates, _ = concurrently(
+        store.spark,
+        lambda: Candidates.of(first, listings.count(), "location_id"),
+        lambda: _quarantine_unplaced(store, listings, places),
+    )
+    return candidates
 
 
 def new_species(store: Store, candidates: Candidates, cap: int | None = None) -> Numbered:
@@ -110,7 +117,7 @@ def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -
 
     assessment = F.struct(*_ASSESSMENT)
     stored = store.read_or_empty(SPECIES)
-    concerned = lookup(stored, newest.select(*SPECIES_KEY), SPECIES_KEY, "left_semi")
+    concerned = narrowed_to(stored, newest, SPECIES_KEY)
     before = concerned.groupBy(*SPECIES_KEY).agg(F.min_by(assessment, "id").alias("old"))
     compared = materialize(lookup(newest, before, SPECIES_KEY, "left"))
 

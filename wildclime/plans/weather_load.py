@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup, stack
+from wildclime.operators.joins import lookup, narrowed_to, stack
 from wildclime.operators.loading import (
     Candidates,
     Load,
@@ -15,8 +15,13 @@ from wildclime.operators.loading import (
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.responses import usable_forecasts
-from wildclime.schemas import DAY_KEY, REJECTED_CACHE_ITEMS, WEATHER, WEATHER_DETAILS
-from wildclime.scratch import materialize_measured
+from wildclime.schemas import (
+    DAY_KEY,
+    FORECAST_CACHE,
+    REJECTED_CACHE_ITEMS,
+    WEATHER,
+    WEATHER_DETAILS,
+)
 from wildclime.sources.forecasts import (
     ITEM_DEFECTS,
     cache_key,
@@ -41,14 +46,10 @@ def logged_days(
 
 
 def cached_days(
-    store: Store,
-    entries: DataFrame,
-    locations: DataFrame,
-    *,
-    days: int = FORECAST_DAYS,
-    strict: bool = False,
+    store: Store, locations: DataFrame, *, days: int = FORECAST_DAYS, strict: bool = False
 ) -> Candidates:
-    """The first usable item of each day in each location's cache entry."""
+    """The first usable item of each day in each location's entry of the stored cache."""
+    entries = store.read_or_empty(FORECAST_CACHE)
     key = cache_key(F.col("provider_key"), days)
     owners = locations.select("location_id", key.alias("cache_key"))
     items = (
@@ -60,11 +61,11 @@ def cached_days(
     checked = items.withColumns(
         {"item_pos": F.col("pos") + 1, "reason": item_defect(parsed), **weather_columns(parsed)}
     ).withColumn("item", F.when(F.col("reason").isNotNull(), F.col("item")))
-    checked, seen = materialize_measured(checked.drop("pos", "parsed"), items=F.count("*"))
-    usable = quarantine(store, REJECTED_CACHE_ITEMS, checked, ITEM_DEFECTS if strict else ())
+    fail_on = ITEM_DEFECTS if strict else ()
+    usable = quarantine(store, REJECTED_CACHE_ITEMS, checked.drop("pos", "parsed"), fail_on)
     forecasts = lookup(usable, owners, ["cache_key"]).select(*DAY_COLUMNS, "item_pos")
     first = keep_first(forecasts, DAY_KEY, ["item_pos"]).drop("item_pos")
-    return Candidates.of(first, seen["items"], "date")
+    return Candidates.of(first, entries.count(), "date")
 
 
 def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered:
@@ -73,7 +74,7 @@ def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered
     ``detail_added`` is false where ``weather_details`` has the day already, with
     ``stored_wind_speed``. Such days do not count towards the ``cap``.
     """
-    details = store.read_or_empty(WEATHER_DETAILS).where(days.span)
+    details = narrowed_to(store.read_or_empty(WEATHER_DETAILS).where(days.span), days.rows, DAY_KEY)
     held = keep_first(details, DAY_KEY, ["id"]).withColumnRenamed("wind_speed", "stored_wind_speed")
     absent = lookup(days.absent_from(store, WEATHER, DAY_KEY), held, DAY_KEY, "left")
     absent = absent.withColumn("detail_added", F.isnull("id")).drop("id")

@@ -127,7 +127,9 @@ STORE_INTEGRITY_AUDIT = " UNION ALL ".join(
         _finding("weather", "unpaired_day", _unpaired("weather_details")),
         _finding("weather_details", "unpaired_day", _unpaired("weather")),
         _finding("species", "unnamed", "coalesce(common_name, '') = ''"),
-        _finding("species", "unknown_trend", f"coalesce(population_status, '') NOT IN {TREND_LIST}"),
+        _finding(
+            "species", "unknown_trend", f"coalesce(population_status, '') NOT IN {TREND_LIST}"
+        ),
         _finding(
             "species", "unknown_category", f"coalesce(red_list_category, '') NOT IN {CATEGORY_LIST}"
         ),

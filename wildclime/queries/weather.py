@@ -80,8 +80,8 @@ def load_weather_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed cache files, without any request, and return the new days."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(WEATHER, WEATHER_DETAILS)
-    entries = forecast_cache.entries_in_files(data.landed("forecast_cache"))
-    days = weather_load.cached_days(store, entries, data.read(LOCATIONS))
+    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
+    days = weather_load.cached_days(store, data.read(LOCATIONS))
     return weather_load.append_days(store, days).rows.select(*weather_load.DAY_COLUMNS)
 
 

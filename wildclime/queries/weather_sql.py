@@ -140,7 +140,8 @@ UPSERT_REVISED_FORECASTS = f"""
 WITH {FORECASTS},
 newest AS (
     SELECT * FROM forecasts QUALIFY row_number() OVER (
-        PARTITION BY location_id, date ORDER BY fetched_at DESC, response_id DESC, item_pos DESC) = 1
+        PARTITION BY location_id, date ORDER BY fetched_at DESC, response_id DESC, item_pos DESC
+    ) = 1
 )
 SELECT coalesce(w.weather_id, (SELECT coalesce(max(weather_id), 0) FROM weather)
         + row_number() OVER (PARTITION BY w.weather_id ORDER BY location_id, date)) AS weather_id,

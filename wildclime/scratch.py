@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
 
@@ -57,8 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning aggregates of all rows taken during the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_with_span(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """Like `materialize`, also returning a filter for the range of values in one column.
+
+    Applied to a stored table, the filter lets the scan skip what cannot concern these rows.
+    """
+    ends = {"low": F.min(column).cast("string"), "high": F.max(column).cast("string")}
+    rows, seen = materialize_measured(rows, **ends)
+    low, high = (F.lit(seen[end]).cast(rows.schema[column].dataType) for end in ends)
+    return rows, F.col(column).between(low, high)

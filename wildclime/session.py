@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One load generates more classes than the default cache holds, and streams repeat it.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Files are weighed by what they unpack to before Spark decides to broadcast them.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.ui.enabled": "false",
 }
 

@@ -88,11 +88,9 @@ def cache_file_entries(files: DataFrame) -> DataFrame:
     A cache file is a JSON object from cache key to forecast items. A corrupt one is empty, and
     a key repeated within a file counts by its last occurrence.
     """
-    members = files.select("file_id", F.posexplode(object_members(F.col("content")))).select(
-        "file_id",
-        "pos",
-        F.col("col.key").alias("cache_key"),
-        parse_strict(F.col("col.value"), "array<string>").alias("items"),
+    parsed = object_members(F.col("content"), "array<string>")
+    members = files.select("file_id", F.posexplode(parsed)).select(
+        "file_id", "pos", F.col("col.key").alias("cache_key"), F.col("col.value").alias("items")
     )
     entries = keep_last(members, ["file_id", "cache_key"], ["pos"])
     return entries.where(F.col("items").isNotNull()).drop("pos")

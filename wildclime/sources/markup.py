@@ -4,13 +4,15 @@ Spark has no HTML parser and captured pages are not well-formed XML, so this one
 Python workers, on Arrow batches. Everything after it stays in the JVM.
 """
 
+import re
 import sys
 from collections import defaultdict
-from collections.abc import Mapping
-from html.parser import HTMLParser
+from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
+from html import unescape
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,19 @@ from pyspark.sql import functions as F
 # HTML elements that never have content or an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# One pass of this pattern is several times faster than the standard library's parser.
+_TOKEN = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z) | <(script|style)[\s/>].*?(?:</\1\s*>|\Z) | <[!?][^>]*>?  # skipped
+    | </([a-z][^\s/>]*)[^>]*>?                                                    # end tag
+    | <([a-z](?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>                            # start tag
+    | <[a-z].*                                                                    # cut off
+    | (.[^<]*)                                                                    # text
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_NAME_AND_VALUE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
 
 class Selector(NamedTuple):
     """Elements of one tag, optionally only those with a class token or a role."""
@@ -26,8 +41,8 @@ class Selector(NamedTuple):
     css_class: str | None = None
     role: str | None = None
 
-    def accepts(self, attributes: Mapping[str, str]) -> bool:
-        if self.role and attributes.get("role") != self.role:
+    def accepts(self, tag: str, attributes: Mapping[str, str]) -> bool:
+        if tag != self.tag or (self.role and attributes.get("role") != self.role):
             return False
         return not self.css_class or self.css_class in attributes.get("class", "").split()
 
@@ -39,61 +54,54 @@ class Field(NamedTuple):
     nth: int = 0
     attribute: str | None = None
 
-
-class _Record:
-    """The matching elements of one record, each as its attributes and pieces of text."""
-
-    def __init__(self) -> None:
-        self.matches = defaultdict(list)
-
-    def value(self, field: Field) -> str | None:
+    def value_in(self, record: Mapping[Selector, list]) -> str | None:
         try:
-            attributes, text = self.matches[field.selector][field.nth]
+            attributes, text = record[self.selector][self.nth]
         except IndexError:
             return None
-        return attributes.get(field.attribute) if field.attribute else "".join(text)
-
-
-class _RecordFinder(HTMLParser):
-    """Gives each element to the innermost open record, so that no two records share a value."""
-
-    def __init__(self, record: Selector, selectors: set[Selector]) -> None:
-        super().__init__()
-        self.records = []
-        self._record = record
-        self._selectors = selectors
-        self._tags = {record.tag, *(selector.tag for selector in selectors)}
-        # Per open element: its tag, the record it lies in, and the texts that its text adds to.
-        self._open = [(None, None, ())]
-
-    def handle_starttag(self, tag, attrs):
-        _, record, texts = self._open[-1]
-        if tag in self._tags:
-            attributes = {name: value or "" for name, value in attrs}
-            if tag == self._record.tag and self._record.accepts(attributes):
-                record, texts = _Record(), ()
-                self.records.append(record)
-            elif record:
-                for selector in self._selectors:
-                    if selector.tag == tag and selector.accepts(attributes):
-                        texts = (*texts, [])
-                        record.matches[selector].append((attributes, texts[-1]))
-        if tag not in _VOID_TAGS:
-            self._open.append((tag, record, () if tag in ("script", "style") else texts))
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                del self._open[depth:]
-                return
-
-    def handle_data(self, data):
-        for text in self._open[-1][2]:
-            text.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do; the standard parser raises on unknown ones."""
-        return self.parse_bogus_comment(i, report)
+        return attributes.get(self.attribute) if self.attribute else "".join(map(unescape, text))
+
+
+def _read_start_tag(selectors: set[Selector], written: str) -> tuple[str, dict, list[Selector]]:
+    """A start tag's name, its attributes and the selectors that accept it."""
+    (tag, *_), *pairs = _NAME_AND_VALUE.findall(written)
+    tag = tag.lower()
+    attributes = {name.lower(): unescape("".join(value)) for name, *value in pairs}
+    return tag, attributes, [one for one in selectors if one.accepts(tag, attributes)]
+
+
+def _find_records(page: str, opener: Selector, read_start_tag: Callable) -> list[dict]:
+    """Per record and selector, the attributes and the pieces of text of the matching elements.
+
+    An element belongs to the innermost open record alone, so no two records share a value even
+    where end tags are missing. An end tag also closes whatever was left open inside its element.
+    """
+    records, open_tags, outer = [], [], []
+    record, texts = None, ()
+    for _, end_tag, start_tag, text in _TOKEN.findall(page):
+        if start_tag:
+            tag, attributes, matched = read_start_tag(start_tag)
+            if tag in _VOID_TAGS:
+                continue
+            open_tags.append(tag)
+            outer.append((record, texts))
+            for selector in matched:
+                if selector == opener:
+                    record, texts = defaultdict(list), ()
+                    records.append(record)
+                elif record is not None:
+                    texts = (*texts, [])
+                    record[selector].append((attributes, texts[-1]))
+            if start_tag.endswith((f"{tag}/", " /", '"/', "'/")):
+                end_tag = tag
+        if end_tag and (tag := end_tag.lower()) in reversed(open_tags):
+            while open_tags.pop() != tag:
+                outer.pop()
+            record, texts = outer.pop()
+        elif text:
+            for pieces in texts:
+                pieces.append(text)
+    return records
 
 
 def html_records(html: Column, record: Selector, fields: Mapping[str, Field]) -> Column:
@@ -102,17 +110,18 @@ def html_records(html: Column, record: Selector, fields: Mapping[str, Field]) ->
     Entities are decoded, and comments and scripts hold neither elements nor text. A field whose
     element or attribute is missing is null.
     """
-    selectors = {field.selector for field in fields.values()}
+    selectors = {record, *(field.selector for field in fields.values())}
+    arrow_type = pa.list_(pa.struct(dict.fromkeys(fields, pa.string())))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>")
+    def read_pages(pages: pa.Array) -> pa.Array:
+        read_start_tag = lru_cache(maxsize=4096)(partial(_read_start_tag, selectors))
 
-    def read_page(page: str | None) -> list[dict]:
-        finder = _RecordFinder(record, selectors)
-        finder.feed(page or "")
-        finder.close()
-        return [{name: r.value(field) for name, field in fields.items()} for r in finder.records]
+        def read_page(page: str | None) -> list[dict]:
+            found = _find_records(page or "", record, read_start_tag)
+            return [{name: field.value_in(one) for name, field in fields.items()} for one in found]
 
-    @F.pandas_udf(f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>")
-    def read_pages(pages: pd.Series) -> pd.Series:
-        return pages.map(read_page)
+        return pa.array((read_page(page.as_py()) for page in pages), arrow_type)
 
     return read_pages(html)
 

@@ -8,15 +8,10 @@ of JSON Lines files that a cluster can split, and each record carries its ``src_
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildclime.functions.json_text import (
-    array_elements,
-    object_members,
-    parse_lenient,
-    parse_strict,
-)
+from wildclime.functions.json_text import array_elements, object_members
 from wildclime.operators.joins import lookup
 from wildclime.operators.numbering import number_rows
 from wildclime.operators.survivors import keep_last
@@ -39,35 +34,35 @@ def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame
     return spark.read.json(folder, schema=table.ddl, mode="FAILFAST")
 
 
+def _entries(files: DataFrame, parts: Column) -> DataFrame:
+    """One row per ``entry`` of each document, and for a corrupt file one row with its ``text``."""
+    corrupt = F.isnull("parts")
+    return (
+        files.withColumn("parts", parts)
+        .withColumn("text", F.when(corrupt, F.col("content")))
+        .withColumn("reason", F.when(corrupt, "corrupt_file"))
+        .select("file_id", "text", "reason", F.posexplode_outer("parts").alias("pos", "entry"))
+        .where(F.isnotnull("pos") | F.isnotnull("reason"))
+        .withColumn("entry_pos", F.col("pos") + 1)
+    )
+
+
 def anomaly_entries(files: DataFrame) -> DataFrame:
     """The ``[region, year, anomaly]`` entries of anomaly documents, as text, by ``entry_pos``.
 
     ``reason`` marks an entry of another shape, or the single row of a file that is no valid
-    JSON array. ``text`` is the entry or that file as it came.
+    JSON array. ``text`` shows the entry's values, or that file.
     """
-    elements = array_elements(F.col("content"))
-    documents = files.select("file_id", "content", elements.alias("elements"))
-    corrupt = F.col("elements").isNull()
-    entries = documents.select(
+    region, year, anomaly = (F.get("entry", i) for i in range(3))
+    misshapen = ~F.array_size("entry").eqNullSafe(3) | region.isNull()
+    return _entries(files, array_elements(F.col("content"), "array<string>")).select(
         "file_id",
-        corrupt.alias("corrupt"),
-        F.coalesce("elements", F.array("content")).alias("texts"),
-    ).select("file_id", "corrupt", F.posexplode_outer("texts").alias("pos", "text"))
-    values = F.when(~F.col("corrupt"), parse_strict(F.col("text"), "array<string>"))
-    return (
-        entries.where(F.col("pos").isNotNull())
-        .withColumn("values", values)
-        .select(
-            "file_id",
-            F.when(~F.col("corrupt"), F.col("pos") + 1).alias("entry_pos"),
-            F.get("values", 0).alias("region"),
-            F.get("values", 1).alias("year"),
-            F.get("values", 2).alias("anomaly"),
-            "text",
-            F.when(F.col("corrupt"), "corrupt_file")
-            .when(~F.array_size("values").eqNullSafe(3) | F.get("values", 0).isNull(), "bad_entry")
-            .alias("reason"),
-        )
+        "entry_pos",
+        region.alias("region"),
+        year.alias("year"),
+        anomaly.alias("anomaly"),
+        F.coalesce("text", F.to_json("entry")).alias("text"),
+        F.coalesce("reason", F.when(misshapen, "bad_entry")).alias("reason"),
     )
 
 
@@ -76,27 +71,14 @@ def species_entries(files: DataFrame) -> DataFrame:
 
     A file that is no valid JSON object gives a single row with a ``reason`` and its ``text``.
     """
-    members = object_members(F.col("content"))
-    corrupt = F.col("members").isNull()
-    documents = files.withColumn("members", members).select(
+    fields = ", ".join(f"`{field}`: string" for field in LISTING_FIELDS.values())
+    return _entries(files, object_members(F.col("content"), f"struct<{fields}>")).select(
         "file_id",
-        "members",
-        F.when(corrupt, F.col("content")).alias("text"),
-        F.when(corrupt, "corrupt_file").alias("reason"),
-    )
-    entries = documents.select("file_id", "text", "reason", F.posexplode_outer("members"))
-    schema = ", ".join(f"`{field}` string" for field in LISTING_FIELDS.values())
-    return (
-        entries.where(F.col("pos").isNotNull() | F.col("reason").isNotNull())
-        .withColumn("listing", parse_lenient(F.col("col.value"), schema))
-        .select(
-            "file_id",
-            (F.col("pos") + 1).alias("entry_pos"),
-            F.col("col.key").alias("scientific_name"),
-            *(F.col("listing")[field].alias(column) for column, field in LISTING_FIELDS.items()),
-            "text",
-            "reason",
-        )
+        "entry_pos",
+        F.col("entry.key").alias("scientific_name"),
+        *(F.col("entry.value")[field].alias(column) for column, field in LISTING_FIELDS.items()),
+        "text",
+        "reason",
     )
 
 

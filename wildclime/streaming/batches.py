@@ -1,12 +1,15 @@
 """Reading arriving files in bounded batches, and applying each batch to a store."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wildclime.operators.joins import stack
+from wildclime.operators.joins import narrowed_to, stack
+from wildclime.operators.survivors import keep_last
 from wildclime.schemas import Table
 from wildclime.scratch import scratch_scope
 from wildclime.store import Store
@@ -14,6 +17,14 @@ from wildclime.store import Store
 # Spark would otherwise skip files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = 1000
@@ -43,7 +54,36 @@ def apply_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode(output_mode)
-    return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_checkpoints/{job}")
+    checkpoint = f"{store.root}/_checkpoints/{job}"
+    with _starting, _state_on_disk(stream.sparkSession):
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Unless the session chose otherwise, keep state in RocksDB: it would outgrow the heap."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def with_former_state(
+    arrived: DataFrame, history: DataFrame, keys: Sequence[str], batch_id: int
+) -> DataFrame:
+    """Add ``former``: the last row that a batch before this one left in ``history`` for the key.
+
+    A history is a table that batches append their new states to, with their ``batch_id``. It
+    serves jobs that need a key's state from before the batch, which an aggregation does not emit.
+    """
+    earlier = narrowed_to(history.where(F.col("batch_id") < batch_id), arrived, keys)
+    state = F.struct(*(column for column in history.columns if column not in keys))
+    former = keep_last(earlier, keys, ["batch_id"]).select(*keys, state.alias("former"))
+    return arrived.join(former, list(keys), "left")
 
 
 def running_totals(

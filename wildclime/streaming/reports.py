@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wildclime.functions.labels import label_of
-from wildclime.operators.joins import lookup, stack
-from wildclime.operators.survivors import keep_last
+from wildclime.operators.joins import stack
 from wildclime.plans import reports
-from wildclime.plans.categories import CELL, current_cells
+from wildclime.plans.categories import current_cells
 from wildclime.schemas import DAY_KEY, Table
-from wildclime.scratch import materialize
+from wildclime.scratch import materialize, materialize_with_span
 from wildclime.store import Store
-from wildclime.streaming.batches import apply_batches, running_totals
+from wildclime.streaming.batches import apply_batches, running_totals, with_former_state
 from wildclime.vocabulary import (
     CATEGORIES,
     FIRST_ASSESSED_KEY,
@@ -41,8 +40,17 @@ LOCATION_STATS = Table(
     avg_wind_speed="double",
     temperature_sum="double",
     temperature_count="bigint",
-    wind_speed_sum="double",
-    wind_speed_count="bigint",
+    wind_sum="double",
+    wind_count="bigint",
+    batch_id="bigint",
+)
+DAY_STATES = Table(
+    "day_states",
+    location_id="bigint",
+    date="date",
+    has_weather="boolean",
+    wind_sum="double",
+    wind_count="bigint",
     batch_id="bigint",
 )
 SPECIES_CELLS = Table(
@@ -96,34 +104,55 @@ def track_location_stats(
 ) -> StreamingQuery:
     """Keep `LOCATION_STATS` current from streams of weather rows and of details rows.
 
-    A stream-stream join releases each details row once its day has arrived, in either order.
+    `DAY_STATES` holds wind back until its day's weather has arrived. A stream-stream join could
+    not tell when a row has found its partner, and would keep both whole streams as state.
     """
     counts, anomalies = reports.species_counts(species), reports.recent_anomalies(climate)
     standing = materialize(counts.join(anomalies, "location_id", "full"))
 
-    def amounts(rows: DataFrame, measure: str) -> DataFrame:
-        return rows.select(
-            "location_id",
-            F.col(measure).alias(f"{measure}_sum"),
-            F.isnotnull(measure).cast("bigint").alias(f"{measure}_count"),
-        )
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = running_totals(store.read_or_empty(LOCATION_STATS), batch, ["location_id"], batch_id)
+        changes = _readings_that_count(store, batch, batch_id)
+        stored = store.read_or_empty(LOCATION_STATS)
+        sums = running_totals(stored, changes, ["location_id"], batch_id)
         stats = sums.join(standing, "location_id", "left").withColumns(
             {
                 "avg_temp": F.try_divide("temperature_sum", "temperature_count"),
                 "species_count": F.zeroifnull("species_count"),
-                "avg_wind_speed": F.try_divide("wind_speed_sum", "wind_speed_count"),
+                "avg_wind_speed": F.try_divide("wind_sum", "wind_count"),
             }
         )
         store.replace(LOCATION_STATS, stats)
 
-    wind = details.drop("id").join(weather.select(*DAY_KEY).dropDuplicates(), DAY_KEY)
-    readings = stack([amounts(weather, "temperature"), amounts(wind, "wind_speed")])
+    days = weather.select(*DAY_KEY, "temperature", F.lit(True).alias("is_weather"))
+    readings = stack([days, details.select(*DAY_KEY, "wind_speed")])
     return apply_batches(store, LOCATION_STATS.name, readings, update, interval)
 
 
+def _readings_that_count(store: Store, readings: DataFrame, batch_id: int) -> DataFrame:
+    """Per day with weather, the batch's sums and any wind that had been waiting for the day."""
+    temperature = {
+        "temperature_sum": F.sum("temperature"),
+        "temperature_count": F.count("temperature"),
+    }
+    wind = {"wind_sum": F.sum("wind_speed"), "wind_count": F.count("wind_speed")}
+    measures = {**temperature, **wind, "has_weather": F.count("is_weather") > 0}
+    arrived = readings.groupBy(*DAY_KEY).agg(*(m.alias(name) for name, m in measures.items()))
+    arrived, dates = materialize_with_span(arrived, "date")
+
+    history = store.read_or_empty(DAY_STATES).where(dates)
+    former = F.col("former")
+    had_weather = former["has_weather"].eqNullSafe(True)
+    waiting = F.when(~had_weather, former)
+    with_waiting = {name: F.zeroifnull(name) + F.zeroifnull(waiting[name]) for name in wind}
+    days = materialize(
+        with_former_state(arrived, history, DAY_KEY, batch_id)
+        .withColumns({**with_waiting, "has_weather": F.col("has_weather") | had_weather})
+        .drop("former")
+    )
+    store.append(DAY_STATES, days.withColumn("batch_id", F.lit(batch_id)))
+    return days.where("has_weather").select("location_id", *temperature, *wind)
+
+
 def track_category_counts(
     store: Store,
     listings: DataFrame,
@@ -134,7 +163,6 @@ def track_category_counts(
 
     `SPECIES_CELLS` records each move. A count that has been emptied stays, as zero.
     """
-    name = ["scientific_name"]
 
     def change(moves: DataFrame, amount: int) -> DataFrame:
         return moves.where(F.col("red_list_key") >= min_key).select(
@@ -144,14 +172,10 @@ def track_category_counts(
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(current_cells(batch))
-        history = store.read_or_empty(SPECIES_CELLS).where(F.col("batch_id") < batch_id)
-        history = lookup(history, arrived.select(*name), name, "left_semi")
-        former = keep_last(history, name, ["src_pos"]).select(
-            *name, F.struct("src_pos", *CELL).alias("former")
-        )
+        arrived, history = materialize(current_cells(batch)), store.read_or_empty(SPECIES_CELLS)
+        compared = with_former_state(arrived, history, ["scientific_name"], batch_id)
         newer = F.isnull("former") | (F.col("src_pos") > F.col("former.src_pos"))
-        moves = materialize(lookup(arrived, former, name, "left").where(newer))
+        moves = materialize(compared.where(newer))
         store.append(SPECIES_CELLS, moves.withColumn("batch_id", F.lit(batch_id)))
 
         changes = change(moves, 1).union(change(moves.select("former.*"), -1))
