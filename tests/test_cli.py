@@ -1,10 +1,13 @@
 """The commands, run one after another on stores that last from one to the next."""
 
+import json
+
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, text_of
+from tests.support import assert_same_rows, item, march, rows_of, run_sql, text_of
 from wildclime.cli import main
 from wildclime.queries import reports_sql
+from wildclime.schemas import WEATHER
 
 
 def run(command, *arguments, **options):
@@ -30,6 +33,15 @@ def test_from_raw_inputs_to_reports_on_a_normalized_store(spark, small_dir, tmp_
     assert sum(sum(row[2:]) for row in matrix) == sum(counts) > 0
 
 
+def test_saved_cache_files_are_loaded_without_a_request(spark, odd_dir, tmp_path, store):
+    (tmp_path / "cache.json").write_text(json.dumps({"k2_5": [item(4, 12.5)]}))
+    # The address is made up for the test, and with no budget it is never asked.
+    url = "https://forecasts.invalid/{provider_key}"
+    cache = tmp_path / "cache.json"
+    run("collect", data=odd_dir, store=store.root, url=url, budget=0, cache_files=cache)
+    assert rows_of(store.read(WEATHER)) == [(1, 2, march(4), 12.5, 50.0, 0.0)]
+
+
 def test_a_query_result_can_be_saved(spark, small_dir, tmp_path):
     run("query", "location_stats", data=small_dir, save=tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))

@@ -15,7 +15,7 @@ from wildclime.operators.loading import RejectedInput
 from wildclime.plans import scraping
 from wildclime.plans.categories import count_matrix
 from wildclime.queries.regions import category_matrix
-from wildclime.sinks import write_counts_csv, write_text_report
+from wildclime.sinks import write_counts_csv, write_parquet, write_text_report
 from wildclime.sources import snapshots
 from wildclime.sources.counts import count_rows, read_exported_counts
 from wildclime.sources.files import FILES, read_files
@@ -120,6 +120,12 @@ def test_counts_csv_is_overwritten_and_reads_back_unchanged(spark, frame, tmp_pa
     assert rows_of(read_exported_counts(spark, folder)) == counts
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    folder = folder_with(tmp_path, b"{}")
+    with pytest.raises(FileExistsError, match="0.json"):
+        write_parquet(spark.range(1), folder)
+
+
 def test_report_files_hold_the_lines_in_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).repartition(5)

@@ -14,7 +14,7 @@ from wildclime.operators.joins import absent_from
 from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.operators.set_similarity import similar_sets
 from wildclime.operators.spelling import nearest_words
-from wildclime.operators.substrings import first_containing
+from wildclime.operators.substrings import first_containing, substring_index
 from wildclime.operators.survivors import keep_first, keep_last
 
 
@@ -71,9 +71,8 @@ def test_first_containing_equals_a_scan_of_all_texts(frame):
         needle: [i for i, text in enumerate(texts) if text is not None and needle in text]
         for needle in needles
     }
-    found = first_containing(
-        frame("needle string", zip(needles)), frame("id bigint, text string", enumerate(texts))
-    )
+    index = substring_index(frame("id bigint, text string", enumerate(texts)))
+    found = first_containing(frame("needle string", zip(needles)), index)
     assert dict(found.collect()) == {needle: ids[0] for needle, ids in holders.items() if ids}
 
 

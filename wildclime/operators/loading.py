@@ -102,6 +102,18 @@ def append_next_batch(
     return append_numbered(store, table, Numbered(batch, start, count), source.count)
 
 
+def append_in_batches(
+    store: Store, table: Table, source: Numbered, batch_sizes: Sequence[int | None]
+) -> DataFrame:
+    """Run `append_next_batch` once per size; return the stored table with each row's ``run_no``."""
+    run_no = F.lit(None).cast("int")
+    for number, batch_size in enumerate(batch_sizes, 1):
+        load = append_next_batch(store, table, source, batch_size)
+        if load.rows_stored:
+            run_no = F.when(F.col(table.id_column) >= load.first_id, number).otherwise(run_no)
+    return store.read(table).withColumn("run_no", run_no)
+
+
 def repeated_runs(run: Callable[[int | None], Load], caps: Sequence[int | None]) -> DataFrame:
     """Run a load once per cap, and return the rows stored with their ``run_no`` from 1."""
     return stack(

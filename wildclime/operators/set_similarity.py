@@ -140,8 +140,11 @@ def _expand(leader_pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("set_id").alias("other"),
         F.pmod(F.xxhash64("set_id"), tiles).alias("tile"),
     )
-    tiled = lookup(pairs, others.select("leader_b", "tile").distinct(), ["leader_b"])
-    rows = lookup(lookup(ones, tiled, ["leader_a"]), others, ["leader_b", "tile"])
+    tile = ["leader_b", "tile"]
+    tiled = lookup(pairs, others.select(*tile).distinct(), ["leader_b"])
+    # Tiles are small going in and large coming out, so Spark must not merge their partitions.
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    rows = lookup(ones, tiled, ["leader_a"]).repartition(cores, *tile).join(others, tile)
     once = (F.col("leader_a") != F.col("leader_b")) | (F.col("one") < F.col("other"))
     return rows.where(once).select(
         F.least("one", "other").alias("set_a"),

@@ -1,34 +1,38 @@
-"""Finding, for many needles at once, the first of many texts that contains each."""
+"""Finding, for many needles at once, the first of many texts that contains each.
+
+Instead of testing every pair, the texts are cut into all their pieces up to a fixed length, which
+turns containment into an equi-join. A longer needle joins on one of its pieces and is then tested
+against the whole text.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup
+from wildclime.operators.joins import lookup, narrowed_to
 
 _PIECE_LENGTH = 32
 
 
-def first_containing(needles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per distinct ``needle``, the lowest ``id`` whose ``text`` contains it, where there is one.
-
-    Instead of testing every pair, the texts are cut into all their pieces up to a fixed length
-    and reduced to the lowest id per piece, which turns containment into an equi-join. A needle
-    longer than that length joins on one of its pieces and is then tested against the whole text.
-    """
+def substring_index(texts: DataFrame) -> DataFrame:
+    """From rows of ``id`` and ``text``: the lowest id per ``piece``, the empty one included."""
     length = F.length("text")
-    starts = (
+    longest = F.least(length + 1 - F.col("start"), F.lit(_PIECE_LENGTH))
+    pieces = (
         texts.where(F.col("text").isNotNull())
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .withColumn("start", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("size", F.explode(F.sequence(F.least(longest, F.lit(1)), longest)))
     )
-    longest = F.least(length + 1 - F.col("start"), F.lit(_PIECE_LENGTH))
-    pieces = starts.withColumn("size", F.explode(F.sequence(F.least(longest, F.lit(1)), longest)))
-    index = pieces.groupBy(
+    return pieces.groupBy(
         F.substr("text", "start", "size").alias("piece"),
         F.when(F.col("size") == _PIECE_LENGTH, F.col("text")).alias("whole"),
     ).agg(F.min("id").alias("id"))
+
+
+def first_containing(needles: DataFrame, index: DataFrame) -> DataFrame:
+    """Per distinct ``needle``, the lowest ``id`` whose text contains it, where there is one."""
     probes = needles.select("needle", F.substring("needle", 1, _PIECE_LENGTH).alias("piece"))
     # The optimizer takes exploded rows for as small as their source and might broadcast them.
-    matches = lookup(index, probes.hint("shuffle_hash"), ["piece"])
+    matches = lookup(narrowed_to(index, probes, ["piece"]), probes.hint("shuffle_hash"), ["piece"])
     confirmed = matches.where(F.col("whole").isNull() | F.contains("whole", "needle"))
     return confirmed.groupBy("needle").agg(F.min("id").alias("id"))

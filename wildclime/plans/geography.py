@@ -1,5 +1,7 @@
 """From named areas to locations: anomalies come by region, species listings by scope."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from wildclime.functions.text import match_key
 from wildclime.operators.joins import lookup
 from wildclime.operators.loading import record_once
 from wildclime.operators.spelling import nearest_words
-from wildclime.operators.substrings import first_containing
+from wildclime.operators.substrings import first_containing, substring_index
 from wildclime.schemas import AREA_CITIES, LOCATIONS, UNMATCHED_CITIES
 from wildclime.scratch import materialize
 from wildclime.sources.tables import DataFolder
@@ -28,32 +30,45 @@ class Geography:
     def of(cls, data: DataFolder) -> "Geography":
         return cls(data.read(AREA_CITIES), data.read(LOCATIONS))
 
+    def prepared(self) -> "Geography":
+        """A copy whose lookup tables are computed once, for a job that runs many loads."""
+        copy = Geography(self.area_cities, self.locations)
+        copy.members, copy._city_index = materialize(self.members), materialize(self._city_index)
+        return copy
+
     def areas(self, kind: str) -> DataFrame:
         """The areas of one kind, in a column named after the kind, with ``has_cities``."""
         return self.area_cities.where(F.col("kind") == kind).select(
             F.col("area").alias(kind), (F.array_size("cities") > 0).alias("has_cities")
         )
 
+    @cached_property
     def _listed_cities(self) -> DataFrame:
         entries = F.posexplode("cities").alias("pos", "city")
         listed = self.area_cities.select("kind", "area", entries)
         return listed.groupBy("kind", "area", "city").agg((F.min("pos") + 1).alias("member_pos"))
 
+    @cached_property
+    def _city_index(self) -> DataFrame:
+        cities = self.named_locations.select("location_id", "city")
+        return substring_index(cities.toDF("id", "text"))
+
+    @cached_property
     def members(self) -> DataFrame:
         """Each area's locations, once, with ``member_pos``, the city's first place in the list."""
-        return lookup(self._listed_cities(), self.named_locations, ["city"]).select(
+        return lookup(self._listed_cities, self.named_locations, ["city"]).select(
             "kind", "area", "location_id", "member_pos", "city", "provider_key"
         )
 
     def members_of(self, kind: str) -> DataFrame:
         """`members` of one kind, with the area in a column named after the kind."""
-        members = self.members().where(F.col("kind") == kind)
+        members = self.members.where(F.col("kind") == kind)
         return members.select(F.col("area").alias(kind), "location_id", "member_pos")
 
     def unmatched_cities(self) -> DataFrame:
         """Listed cities that are no location's name, and so receive no data."""
         cities = self.named_locations.select("city").distinct()
-        return lookup(self._listed_cities(), cities, ["city"], "left_anti")
+        return lookup(self._listed_cities, cities, ["city"], "left_anti")
 
     def scope_locations(self, listings: DataFrame) -> DataFrame:
         """The locations of all listed scopes and of those in ``listings``, with the ``rule`` used.
@@ -71,8 +86,7 @@ class Geography:
 
     def cities_containing(self, scopes: DataFrame) -> DataFrame:
         """Per distinct ``scope``, the lowest ``location_id`` whose city contains it, if any."""
-        cities = self.named_locations.select("location_id", "city").toDF("id", "text")
-        found = first_containing(scopes.select(F.col("scope").alias("needle")), cities)
+        found = first_containing(scopes.select(F.col("scope").alias("needle")), self._city_index)
         return found.toDF("scope", "location_id")
 
 

@@ -14,7 +14,7 @@ from wildclime.plans.weather_load import append_days, cached_days, load_weather
 from wildclime.schemas import WEATHER, WEATHER_DETAILS
 from wildclime.scratch import materialize
 from wildclime.session import concurrently
-from wildclime.sinks import write_counts_csv
+from wildclime.sinks import write_counts_csv, write_parquet
 from wildclime.sources.files import read_files
 from wildclime.sources.providers import Provider
 from wildclime.store import Store
@@ -60,6 +60,18 @@ def load_city_store(
     )
 
 
+def bootstrap(
+    store: Store,
+    responses: DataFrame,
+    listings: DataFrame,
+    anomalies: DataFrame,
+    geography: Geography,
+) -> DataFrame:
+    """Create and fill the city store's four tables, and compute the statistics from them."""
+    load_city_store(store, responses, listings, anomalies, geography)
+    return stored_location_stats(store)
+
+
 def publish_counts(store: Store, counts: DataFrame, folder: str) -> DataFrame:
     """Write category counts as CSV, and return the matrix of that CSV as it reads back."""
     write_counts_csv(counts, folder)
@@ -83,11 +95,11 @@ def write_reports(store: Store, locations: DataFrame, counts: DataFrame, output:
 
     def bar_charts() -> None:
         series = reports.chart_series(store, weather, species, locations)
-        series.write.mode("overwrite").parquet(f"{output}/location_chart_series")
+        write_parquet(series, f"{output}/location_chart_series")
 
     def heatmap() -> None:
         matrix = publish_counts(store, counts, f"{output}/category_counts")
-        matrix.write.mode("overwrite").parquet(f"{output}/category_matrix")
+        write_parquet(matrix, f"{output}/category_matrix")
 
     stats, *_ = concurrently(store.spark, statistics, latest_weather, bar_charts, heatmap)
     return reports.with_city(stats, locations).select("location_id", "city", *stats.columns[1:])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup
+from wildclime.operators.joins import lookup, stack
 from wildclime.operators.loading import quarantine, record_once
 from wildclime.operators.survivors import keep_first
 from wildclime.schemas import REJECTED_FORECASTS, REJECTED_RESPONSES
@@ -16,8 +16,8 @@ from wildclime.vocabulary import SERVED
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per forecast item by ``item_pos`` from 1, or a single row if a response has none.
 
-    ``failure`` says why a response as a whole is unusable, ``defect`` why an item is. Bodies are
-    parsed where they are read, and go into no shuffle.
+    ``failure`` says why a response as a whole is unusable, ``defect`` why an item is. Only such
+    rows keep their ``body``; the others are parsed where they are read and never shuffled.
     """
     status, item = F.col("status"), F.col("item")
     parsed = responses.withColumn("items", F.when(status == SERVED, typed_items(F.col("body"))))
@@ -25,6 +25,7 @@ def response_items(responses: DataFrame) -> DataFrame:
         "response_id",
         "provider_key",
         "fetched_at",
+        "body",
         F.when(status.isNull(), "no_answer")
         .when(status != SERVED, "http_error")
         .when(F.col("items").isNull(), "bad_body")
@@ -32,9 +33,11 @@ def response_items(responses: DataFrame) -> DataFrame:
         F.posexplode_outer("items").alias("pos", "item"),
     )
     defect = F.when(F.col("pos").isNotNull(), item_defect(item))
-    return items.withColumns(
-        {"item_pos": F.col("pos") + 1, "defect": defect, **weather_columns(item)}
-    ).drop("pos", "item")
+    return (
+        items.withColumns({"item_pos": F.col("pos") + 1, "defect": defect, **weather_columns(item)})
+        .withColumn("body", F.when(F.coalesce("failure", "defect").isNotNull(), F.col("body")))
+        .drop("pos", "item")
+    )
 
 
 def _checked_items(responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def usable_forecasts(
 
     In strict mode an unusable item fails the job; failed requests are expected and never do.
     """
-    checked = _checked_items(responses, locations).drop("failure", "leads")
+    checked = _checked_items(responses, locations).drop("failure", "leads", "body")
     accepted = quarantine(store, REJECTED_FORECASTS, checked, ITEM_DEFECTS if strict else ())
     return _at_locations(accepted.where(F.col("item_pos").isNotNull()), locations)
 
@@ -72,14 +75,13 @@ def usable_forecasts(
 def validate_responses(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Each response's outcome and item counts. Rejects go to quarantine with their body."""
     checked = _checked_items(responses, locations)
-    checked = materialize(checked.select(*REJECTED_FORECASTS.columns, "failure", "leads"))
+    checked = materialize(checked.select(*REJECTED_RESPONSES.columns, "failure", "leads"))
     reason = F.col("reason")
 
-    rejects = REJECTED_FORECASTS.conform(checked.where(reason.isNotNull())).distinct()
-    bodies = responses.select("response_id", "body")
-    bodies = lookup(bodies, rejects.select("response_id"), ["response_id"], "left_semi").distinct()
-    # Bodies compress so well that the optimizer might take them for small and broadcast them.
-    record_once(store, REJECTED_RESPONSES, rejects.join(bodies.hint("merge"), "response_id"))
+    # That a key is unknown shows only after its body was let go, so these few are read again.
+    unknown = REJECTED_FORECASTS.conform(checked.where(reason == "unknown_key")).distinct()
+    reread = lookup(responses.select("response_id", "body"), materialize(unknown), ["response_id"])
+    record_once(store, REJECTED_RESPONSES, stack([checked.where(reason != "unknown_key"), reread]))
 
     deliveries = F.count_if("leads")
     verdicts = {defect: reason == defect for defect in ITEM_DEFECTS}

@@ -7,6 +7,7 @@ was trained on the other folds.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,10 +52,15 @@ def score_threat(listings: DataFrame, folds: int = 5) -> tuple[DataFrame, Qualit
         )
     )
     other_models = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("model"))
-    scoring = species.withColumn("log_odds", F.lit(0.0))
-    training = scoring.where(F.isnotnull("label")).withColumn("model", F.explode(other_models))
+    overall = _overall_log_odds(species, folds)
+    scoring = species.withColumn("log_odds", overall)
+    training = (
+        species.where(F.isnotnull("label"))
+        .withColumn("model", F.explode(other_models))
+        .withColumn("log_odds", overall)
+    )
 
-    effects = _trend_log_odds(training)
+    effects = _trend_effects(training)
     scoring = _add_effect(scoring, effects)
     for feature, penalty in _PENALTIES.items():
         training = _add_effect(training, effects)
@@ -71,17 +77,22 @@ def _probability() -> Column:
     return 1 / (1 + F.exp(-F.col("log_odds")))
 
 
-def _trend_log_odds(training: DataFrame) -> DataFrame:
-    threatened, species = F.col("threatened"), F.col("species")
-    trends = training.groupBy("model", "population_status").agg(
-        F.sum("label").alias("threatened"), F.count("*").alias("species")
-    )
-    overall = trends.groupBy("model").agg(
-        ((F.sum(threatened) + 1) / (F.sum(species) + 2)).alias("overall")
-    )
-    share = (threatened + _TREND_PRIOR * F.col("overall")) / (species + _TREND_PRIOR)
-    effects = lookup(trends, overall, ["model"]).withColumn("effect", F.log(share / (1 - share)))
-    return materialize(effects.select("model", "population_status", "effect"))
+def _overall_log_odds(species: DataFrame, folds: int) -> Column:
+    """By a row's ``model``, the smoothed log-odds of a threat among the other folds."""
+    counts = species.groupBy("model", "label").count().collect()
+
+    def seen_by(model: int, wanted: int) -> int:
+        return 1 + sum(count for fold, label, count in counts if fold != model and label == wanted)
+
+    log_odds = [math.log(seen_by(model, 1) / seen_by(model, 0)) for model in range(folds)]
+    return F.get(F.lit(log_odds), "model")
+
+
+def _trend_effects(training: DataFrame) -> DataFrame:
+    """Per model and trend, the step from the overall log-odds to the trend's own."""
+    share = (F.sum("label") + _TREND_PRIOR * F.max(_probability())) / (F.count("*") + _TREND_PRIOR)
+    step = F.log(share / (1 - share)) - F.max("log_odds")
+    return materialize(training.groupBy("model", "population_status").agg(step.alias("effect")))
 
 
 def _residual_effects(training: DataFrame, feature: str, penalty: float) -> DataFrame:

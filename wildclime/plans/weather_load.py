@@ -1,6 +1,8 @@
 """Loading forecasts into ``weather`` and ``weather_details``, one row per location and day."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, narrowed_to, stack
@@ -32,6 +34,8 @@ from wildclime.sources.forecasts import (
 from wildclime.store import Store
 from wildclime.vocabulary import FORECAST_DAYS
 
+logger = logging.getLogger(__name__)
+
 DAY_COLUMNS = [*DAY_KEY, "temperature", "humidity", "precipitation", "wind_speed"]
 
 
@@ -92,7 +96,10 @@ def append_details(store: Store, new: Numbered) -> None:
         store.ensure(WEATHER_DETAILS)
         return
     detail_id = F.col("weather_id") - new.start + largest_id(store, WEATHER_DETAILS) + 1
-    store.append(WEATHER_DETAILS, new.rows.where("detail_added").withColumn("id", detail_id))
+    written = Observation()
+    details = new.rows.where("detail_added").withColumn("id", detail_id)
+    store.append(WEATHER_DETAILS, details.observe(written, F.count("*").alias("rows")))
+    logger.info("%s: stored %d rows", WEATHER_DETAILS.name, written.get["rows"])
 
 
 def append_days(store: Store, days: Candidates, cap: int | None = None) -> Load:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wildclime.operators.loading import append_next_batch, repeated_runs
+from wildclime.operators.loading import append_in_batches
 from wildclime.plans import categories, region_store, scraping
 from wildclime.schemas import ANOMALY_RECORDS, SPECIES_FACTS, SPECIES_RECORDS, YEARLY_ANOMALIES
 from wildclime.scratch import scratch_folder
@@ -51,11 +51,7 @@ def resume_star_load(spark: SparkSession, data_dir: str, batch_size: int = 25) -
     data = DataFolder(spark, data_dir)
     store = data.trial_store()
     facts = region_store.yearly_facts_of_records(store, data.read(ANOMALY_RECORDS))
-    stored = repeated_runs(
-        lambda size: append_next_batch(store, YEARLY_ANOMALIES, facts, size),
-        [batch_size, batch_size, None, None],
-    )
-    return stored.select(*YEARLY_ANOMALIES.columns, "run_no")
+    return append_in_batches(store, YEARLY_ANOMALIES, facts, [batch_size, batch_size, None, None])
 
 
 def resume_species_star_load(spark: SparkSession, data_dir: str, batch_size: int = 25) -> DataFrame:
@@ -64,11 +60,7 @@ def resume_species_star_load(spark: SparkSession, data_dir: str, batch_size: int
     store = data.trial_store()
     region_store.seed_dimensions(store)
     facts = region_store.species_facts(data.read(SPECIES_RECORDS), ["src_pos"])
-    stored = repeated_runs(
-        lambda size: append_next_batch(store, SPECIES_FACTS, facts, size),
-        [batch_size, batch_size, None],
-    )
-    return stored.select(*SPECIES_FACTS.columns, "run_no")
+    return append_in_batches(store, SPECIES_FACTS, facts, [batch_size, batch_size, None])
 
 
 def build_region_store(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

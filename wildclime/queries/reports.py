@@ -17,6 +17,7 @@ from wildclime.schemas import (
     YEARLY_ANOMALIES,
 )
 from wildclime.scratch import scratch_folder
+from wildclime.session import concurrently
 from wildclime.sources.providers import LoggedProvider
 from wildclime.sources.tables import DataFolder
 
@@ -97,26 +98,24 @@ def store_catalog(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFram
 def bootstrap_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the city store from the raw inputs alone, then compute the statistics per location."""
     data = DataFolder(spark, data_dir)
-    store = data.trial_store()
-    programs.load_city_store(
-        store,
+    return programs.bootstrap(
+        data.trial_store(),
         data.documents(FORECAST_RESPONSES),
         data.read(SPECIES_RECORDS),
         data.read(ANOMALY_RECORDS),
         Geography.of(data),
     )
-    return programs.stored_location_stats(store)
 
 
 def load_and_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load weather, cache first, write every report, and return the statistics per location."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(*CITY_TABLES)
-    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
-    return programs.load_and_report(
-        store,
-        data.read(LOCATIONS),
-        LoggedProvider(data.read(FORECAST_RESPONSES)),
-        categories.counts_in_listings(data.read(SPECIES_RECORDS)),
-        output or scratch_folder(spark, "reports"),
+    _, provider = concurrently(
+        spark,
+        lambda: forecast_cache.import_cache_files(store, data.landed("forecast_cache")),
+        lambda: LoggedProvider(data.read(FORECAST_RESPONSES)),
     )
+    counts = categories.counts_in_listings(data.read(SPECIES_RECORDS))
+    folder = output or scratch_folder(spark, "reports")
+    return programs.load_and_report(store, data.read(LOCATIONS), provider, counts, folder)

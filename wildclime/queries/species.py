@@ -14,7 +14,7 @@ def area_city_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     places = Geography.of(data)
     geography.report_unmatched_cities(data.trial_store(), places)
-    return places.members()
+    return places.members
 
 
 def resolve_scopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ from wildclime.operators.loading import repeated_runs
 from wildclime.plans import audit, forecast_cache, programs, responses, weather_load
 from wildclime.plans.fetching import FetchPolicy, fetch_uncached
 from wildclime.schemas import FORECAST_RESPONSES, LOCATIONS, WEATHER, WEATHER_DETAILS
-from wildclime.sources.forecasts import cached_forecasts
+from wildclime.session import concurrently
+from wildclime.sources.forecasts import cached_forecasts, read_cache_files
 from wildclime.sources.providers import LoggedProvider
 from wildclime.sources.tables import DataFolder
 
 
-def read_forecast_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed cache files as one typed row per cached daily forecast."""
+def read_forecast_cache(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One typed row per daily forecast in the landed cache files, or in those of ``folder``."""
+    if folder:
+        return cached_forecasts(read_cache_files(spark, folder))
     return cached_forecasts(DataFolder(spark, data_dir).landed("forecast_cache"))
 
 
@@ -41,8 +44,11 @@ def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fetch_from_log(data: DataFolder, policy: FetchPolicy) -> DataFrame:
     store = data.trial_store()
-    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
-    provider = LoggedProvider(data.read(FORECAST_RESPONSES), policy.attempts)
+    _, provider = concurrently(
+        data.spark,
+        lambda: forecast_cache.import_cache_files(store, data.landed("forecast_cache")),
+        lambda: LoggedProvider(data.read(FORECAST_RESPONSES), policy.attempts),
+    )
     return fetch_uncached(store, data.read(LOCATIONS), provider, policy)
 
 
@@ -101,9 +107,10 @@ def resume_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after its first write, run it again, and count both tables per location."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(WEATHER, WEATHER_DETAILS)
-    days = weather_load.logged_days(store, data.documents(FORECAST_RESPONSES), data.read(LOCATIONS))
+    log, locations = data.documents(FORECAST_RESPONSES), data.read(LOCATIONS)
+    days = weather_load.logged_days(store, log, locations)
     weather_load.append_details(store, weather_load.new_days(store, days))
-    weather_load.append_days(store, days)
+    weather_load.load_weather(store, log, locations)
     return audit.pairing_by_location(store.read(WEATHER), store.read(WEATHER_DETAILS))
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Files are weighed by what they unpack to before Spark decides to broadcast them.
     "spark.sql.sources.fileCompressionFactor": "4",
+    # Pages are large, and a Python worker holds a whole batch of them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.ui.enabled": "false",
 }
 

@@ -6,7 +6,6 @@ same rows with ``status`` and ``body``. The status is null if no answer came.
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,25 +36,20 @@ class LoggedProvider:
     """
 
     def __init__(self, responses: DataFrame, depth: int = 4) -> None:
-        self._responses = responses
-        self._depth = depth
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return lookup(requests, self._answers, ["provider_key", "attempt"], "left")
-
-    @cached_property
-    def _answers(self) -> DataFrame:
         # Responses are ranked without their bodies, and Spark applies the rank limit in every
         # task before the shuffle, so a key that fills the log costs no more than any other.
         arrival = Window.partitionBy("provider_key").orderBy("response_id")
         earliest = (
-            self._responses.select("provider_key", "response_id")
+            responses.select("provider_key", "response_id")
             .distinct()
             .select("response_id", F.row_number().over(arrival).alias("attempt"))
-            .where(F.col("attempt") <= self._depth)
+            .where(F.col("attempt") <= depth)
         )
-        answers = lookup(self._responses, earliest, ["response_id"])
-        return materialize(answers.select("provider_key", "attempt", "status", "body").distinct())
+        answers = lookup(responses, earliest, ["response_id"]).select(*ANSWERS.columns[1:])
+        self._answers = materialize(answers.distinct())
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return lookup(requests, self._answers, ["provider_key", "attempt"], "left")
 
 
 @dataclass(frozen=True)

@@ -37,15 +37,13 @@ class DataFolder:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out by its first column if it has fewer splits than there are cores.
+    """Deal a scan's rows out over all cores if its splits would leave most of them idle.
 
     Documents compress so well that one split can hold minutes of parsing. A large input has
     enough splits and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def standard_locations(spark: SparkSession, provider_keys: Mapping[str, str]) -> DataFrame:

@@ -17,7 +17,7 @@ from wildclime.store import Store
 # Spark would otherwise skip files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
-_STATE_SETTINGS = {
+_ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -55,16 +55,23 @@ def apply_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode(output_mode)
     checkpoint = f"{store.root}/_checkpoints/{job}"
-    with _starting, _state_on_disk(stream.sparkSession):
+    with _starting, _state_settings(stream.sparkSession):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose otherwise, keep state in RocksDB: it would outgrow the heap."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Supply what the session leaves unset while a job starts and copies its settings.
+
+    State goes to RocksDB, since it would outgrow the heap. Adaptive execution cannot merge its
+    partitions, so a single machine gets one per core.
+    """
+    settings = dict(_ROCKSDB)
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -53,6 +53,7 @@ def append_species(
     store: Store, listings: DataFrame, geography: Geography, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``species`` current from a stream of listings."""
+    geography = geography.prepared()
 
     def load(batch: DataFrame, _: int) -> None:
         candidates = species_candidates(store, batch, geography)
