@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, item, march, rows_of, run_sql, text_of
 from wildclime.cli import main
 from wildclime.queries import reports_sql
-from wildclime.schemas import WEATHER
+from wildclime.schemas import CLIMATE, SPECIES, WEATHER
 
 
 def run(command, *arguments, **options):
@@ -33,6 +33,21 @@ def test_from_raw_inputs_to_reports_on_a_normalized_store(spark, small_dir, tmp_
     assert sum(sum(row[2:]) for row in matrix) == sum(counts) > 0
 
 
+def test_converted_documents_load_in_file_order(spark, odd_dir, tmp_path, store):
+    documents = {
+        "anomalies/1.json": [["globe", "2021", "1"], ["africa", "2020", "2"]],
+        "anomalies/2.json": [["africa", "2020", "3"]],
+        "species/1.json": {"A": {"Common Name": "Wren", "Location": "José"}},
+    }
+    for name, content in documents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(json.dumps(content))
+    run("convert", snapshots=tmp_path, region_store=tmp_path / "regions", output=tmp_path / "lines")
+    run("load", snapshots=tmp_path / "lines", data=odd_dir, store=store.root)
+    assert rows_of(store.read(CLIMATE).where("region = 'africa'"), "temp_anomaly") == [(2.0,)]
+    assert rows_of(store.read(SPECIES)) == [(1, "Wren", None, None, 1)]
+
+
 def test_saved_cache_files_are_loaded_without_a_request(spark, odd_dir, tmp_path, store):
     (tmp_path / "cache.json").write_text(json.dumps({"k2_5": [item(4, 12.5)]}))
     # The address is made up for the test, and with no budget it is never asked.

@@ -147,9 +147,7 @@ def test_a_large_group_of_equal_sets_gives_each_pair_once(spark):
     [([0.1] * 40 + [1.0, 2.0, 3.0, 4.0, 5.0], 5), ([0.1] * 7 + [0.7] * 9 + [3.0], 3), ([1.0], 1)],
 )
 def test_k_means_fills_as_many_clusters_as_the_points_allow(frame, values, clusters):
-    result = k_means(frame("id int, x double", enumerate(values)), ["x"], "id", 5)
-    points = result.rows.toPandas()
+    points = k_means(frame("id int, x double", enumerate(values)), ["x"], "id", 5).toPandas()
     means = points.groupby("cluster_id").x.mean()
     assert list(means.index) == list(range(clusters))
-    assert np.allclose(result.means, means.to_frame())
     assert np.allclose(points.distance, abs(points.x - means[points.cluster_id].values))

@@ -12,7 +12,7 @@ from tests.support import rows_of
 from wildclime import Store
 from wildclime.operators.dimensions import encode_ignoring_case, extend_dimension, seed_dimension
 from wildclime.operators.loading import RejectedInput, append_next_batch, quarantine
-from wildclime.operators.numbering import number_rows
+from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.schemas import Table
 from wildclime.scratch import materialize, scratch_folder, scratch_scope
 
@@ -101,6 +101,13 @@ def test_batches_resume_after_the_largest_id(spark, store):
     assert rows_of(store.read(LABELS), "id") == [(n,) for n in range(1, 61)]
 
 
+def test_ids_that_a_half_committed_append_skipped_are_filled_in(store, frame):
+    rows = [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    store.append(LABELS, frame(LABELS, [rows[0], rows[2]]))
+    append_next_batch(store, LABELS, Numbered(frame(LABELS, rows), 1, 4))
+    assert rows_of(store.read(LABELS)) == rows
+
+
 def test_quarantine_records_a_reject_once_and_can_fail_on_it(store, frame):
     checked = frame(REJECTS, [(1, None), (2, "odd"), (2, "odd"), (None, "bad")])
     assert rows_of(quarantine(store, REJECTS, checked, fail_on=["worse"])) == [(1,)]

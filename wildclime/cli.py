@@ -22,12 +22,14 @@ from wildclime.schemas import (
 )
 from wildclime.scratch import scratch_scope
 from wildclime.session import build_session
+from wildclime.sources import snapshots
 from wildclime.sources.files import read_files
 from wildclime.sources.forecasts import read_cache_files
 from wildclime.sources.providers import LiveProvider
-from wildclime.sources.snapshots import read_json_lines
 from wildclime.sources.tables import DataFolder
 from wildclime.store import Store
+from wildclime.streaming.batches import read_arrivals
+from wildclime.streaming.loads import append_species, append_weather
 from wildclime.vocabulary import HOURLY_ALLOWANCE
 
 
@@ -53,14 +55,31 @@ def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
     scraping.scrape_species(store, data.documents(SPECIES_PAGES), f"{args.output}/species")
 
 
+def convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite single-document snapshots as JSON Lines, which the loads read."""
+    store = Store(spark, args.region_store)
+    anomalies = read_files(spark, f"{args.snapshots}/anomalies")
+    species = read_files(spark, f"{args.snapshots}/species")
+    scraping.convert_anomaly_documents(store, anomalies, f"{args.output}/anomalies")
+    scraping.convert_species_documents(store, species, f"{args.output}/species")
+
+
+def _listings_and_anomalies(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    if not args.snapshots:
+        data = DataFolder(spark, args.data)
+        return [data.read(SPECIES_RECORDS), data.read(ANOMALY_RECORDS)]
+    listings = snapshots.read_species_snapshots(spark, f"{args.snapshots}/species", "lines")
+    anomalies = snapshots.read_anomaly_snapshots(spark, f"{args.snapshots}/anomalies", "lines")
+    return [snapshots.as_records(listings), snapshots.as_records(anomalies)]
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the response log, the listings and the anomalies into the city store."""
     data = DataFolder(spark, args.data)
     programs.load_city_store(
         Store(spark, args.store),
         data.documents(FORECAST_RESPONSES),
-        data.read(SPECIES_RECORDS),
-        data.read(ANOMALY_RECORDS),
+        *_listings_and_anomalies(spark, args),
         Geography.of(data),
         cap=args.cap,
         strict=args.strict,
@@ -68,17 +87,23 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def load_regions(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load SNAPSHOTS/anomalies and SNAPSHOTS/species into the region store."""
+    """Load the snapshots into the region store, continuing after what it holds."""
     store = Store(spark, args.region_store)
-    anomalies, species = f"{args.snapshots}/anomalies", f"{args.snapshots}/species"
-    if args.layout == "document":
-        files = read_files(spark, anomalies), read_files(spark, species)
-        region_store.build(store, *files, args.cap)
+    listings, anomalies = _listings_and_anomalies(spark, args)
+    region_store.load_listings(store, listings, args.cap)
+    region_store.load_anomaly_records(store, anomalies, args.cap)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the files of responses or listings that have arrived in a folder since the last run."""
+    store, geography = Store(spark, args.store), Geography.of(DataFolder(spark, args.data))
+    if args.table == "weather":
+        responses = read_arrivals(spark, args.inbox, FORECAST_RESPONSES)
+        job = append_weather(store, responses, geography.locations, args.interval)
     else:
-        records = read_json_lines(spark, anomalies, ANOMALY_RECORDS)
-        listings = read_json_lines(spark, species, SPECIES_RECORDS)
-        region_store.load_anomaly_records(store, records, args.cap)
-        region_store.load_listings(store, listings, args.cap)
+        listings = read_arrivals(spark, args.inbox, SPECIES_RECORDS)
+        job = append_species(store, listings, geography, args.interval)
+    job.awaitTermination()
 
 
 def normalize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +140,8 @@ _FOLDERS = {
     "--data": "folder of the input tables, each <name>.parquet",
     "--store": "folder of the city store",
     "--region-store": "folder of the region store",
-    "--snapshots": "folder of the snapshots",
+    "--snapshots": "folder with the subfolders anomalies and species",
+    "--inbox": "folder in which Parquet files arrive",
     "--output": "folder whose named subfolders are overwritten",
 }
 
@@ -145,12 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     cache.add_argument("--refresh", action="store_true", help="discard the cache first")
 
     command(scrape, "--data", "--region-store", "--output")
+    command(convert, "--snapshots", "--region-store", "--output")
 
     options = command(load, "--data", "--store", capped=True)
+    options.add_argument("--snapshots", help="take listings and anomalies from here, not from DATA")
     options.add_argument("--strict", action="store_true", help="fail on a bad item or number")
 
-    options = command(load_regions, "--snapshots", "--region-store", capped=True)
-    options.add_argument("--layout", choices=["lines", "document"], default="lines")
+    command(load_regions, "--snapshots", "--region-store", capped=True)
+
+    options = command(stream, "--inbox", "--data", "--store")
+    options.add_argument("table", choices=["weather", "species"])
+    options.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
 
     command(normalize, "--store")
     command(report, "--data", "--store", "--region-store", "--output")

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +14,12 @@ Centers = list[list[float]]
 _SAME_POINT = 1e-20
 
 
-@dataclass(frozen=True)
-class Clustering:
-    """The rows with ``cluster_id`` and ``distance`` to their cluster's mean, and those means."""
-
-    rows: DataFrame
-    means: Centers
-
-
 def k_means(
     rows: DataFrame, features: Sequence[str], key: str, k: int, tolerance: float = 0.01
-) -> Clustering:
-    """Split rows into ``k`` non-empty clusters, or one per distinct point if those are fewer.
+) -> DataFrame:
+    """Add ``cluster_id``, from 0, and the ``distance`` to that cluster's mean.
 
+    There are ``k`` non-empty clusters, or one per distinct point if those are fewer.
     Lloyd's iterations start from equally large groups along the first feature, so the result is
     at least as tight as those. They stop once at most ``tolerance`` of the rows have a nearer
     mean than their own. Each is one aggregation that returns ``k`` rows.
@@ -47,7 +39,7 @@ def k_means(
     own = F.col("cluster_id")
     distance = F.sqrt(F.get(_squared_distances(features, means), own)) if means else F.lit(0.0)
     clustered = points.withColumn("cluster_id", cluster.cast("int")).drop("_rank")
-    return Clustering(clustered.withColumn("distance", distance), means)
+    return clustered.withColumn("distance", distance)
 
 
 def _squared_distances(features: Sequence[str], centers: Centers) -> Column:

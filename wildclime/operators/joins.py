@@ -14,6 +14,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     the partitions of hot keys over many tasks, but only where both sides come straight from a
     shuffle. A table aggregated by the same keys would normally skip its shuffle and so prevent
     the split. Null-safe keys are hashed differently, which gives each side a shuffle of its own.
+    For the same reason, materialize the result before another lookup on the same keys.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
@@ -37,11 +38,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """Those of ``rows``, which hold each key once, whose key is not in ``stored``.
 
     Keys are compared as one struct: nulls in it are equal, and the shuffle that removes repeated
-    stored keys serves the join as well.
+    stored keys serves the join as well. A hash goes first because structs sort slowly.
     """
-    key = F.struct(*keys)
-    held = narrowed_to(stored, rows, keys).select(key.alias("_held")).distinct()
-    return rows.join(held, key == F.col("_held"), "left_anti")
+    key = F.struct(*(F.col(name).cast(stored.schema[name].dataType).alias(name) for name in keys))
+    digest = F.xxhash64(key)
+    held = narrowed_to(stored, rows, keys).select(digest.alias("_digest"), key.alias("_key"))
+    same_key = (digest == F.col("_digest")) & (key == F.col("_key"))
+    return rows.join(held.distinct(), same_key, "left_anti")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

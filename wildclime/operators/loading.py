@@ -91,14 +91,20 @@ def append_next_batch(
 ) -> Load:
     """Load the source rows whose ids follow the largest stored one: ``batch_size``, or all.
 
-    The stored id is an offset into the source, so the source may only grow at its end.
+    The stored id is an offset into the source, so the source may only grow at its end. If an
+    earlier run died while Spark was moving its files into place, the ids it skipped are filled in.
     """
     if batch_size is not None and batch_size < 0:
         raise ValueError("batch_size must not be negative")
-    start = max(largest_id(store, table) + 1, source.start)
+    position, start = F.col(table.id_column), source.start
+    if store.exists(table):
+        stored, largest = store.read(table).agg(F.count("*"), F.max(position)).first()
+        start = largest + 1 if stored else start
+        if stored < start - source.start:
+            append_absent(store, table, source.rows.where(position < start), [table.id_column])
     remaining = max(source.start + source.count - start, 0)
     count = remaining if batch_size is None else min(batch_size, remaining)
-    batch = source.rows.where(F.col(table.id_column).between(start, start + count - 1))
+    batch = source.rows.where(position.between(start, start + count - 1))
     return append_numbered(store, table, Numbered(batch, start, count), source.count)
 
 

@@ -37,7 +37,7 @@ def similar_sets(members: DataFrame, threshold: float, bucket_size: int = 64) ->
     members = materialize(members.select("set_id", "element").distinct())
     sets = materialize(_sets_with_leaders(members))
     leaders = sets.where(F.col("set_id") == F.col("leader")).select("set_id", "size")
-    members = lookup(members, leaders, ["set_id"])
+    members = materialize(lookup(members, leaders, ["set_id"]))
 
     buckets, seen = materialize_measured(_shared_buckets(members, bands), most=F.max("crowd"))
     proposed = _bucket_pairs(buckets.where(F.col("crowd") <= bucket_size))

@@ -38,7 +38,7 @@ def cluster_by_stats(store: Store, stats: DataFrame, clusters: int = 5) -> DataF
         name: (F.col(name) - mean) / deviation if deviation > _CONSTANT else F.lit(0.0)
         for name, mean, deviation in store.read(FEATURE_SCALING).collect()
     }
-    clustered = k_means(complete.withColumns(scaled), names, "location_id", clusters).rows
+    clustered = k_means(complete.withColumns(scaled), names, "location_id", clusters)
     means = (
         clustered.unpivot("cluster_id", names, "feature", "value")
         .groupBy("cluster_id", "feature")

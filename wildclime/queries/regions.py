@@ -8,26 +8,29 @@ from wildclime.schemas import ANOMALY_RECORDS, SPECIES_FACTS, SPECIES_RECORDS, Y
 from wildclime.scratch import scratch_folder
 from wildclime.sinks import write_counts_csv
 from wildclime.sources.counts import read_exported_counts
+from wildclime.sources.files import read_files
 from wildclime.sources.tables import DataFolder
 from wildclime.vocabulary import FIRST_ASSESSED_KEY
 
 
 def convert_anomaly_snapshots(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Convert single-document anomaly snapshots to JSON Lines, keeping values and order."""
+    """Convert the landed anomaly documents, or those of ``folder``, to JSON Lines."""
     data = DataFolder(spark, data_dir)
-    folder = output or scratch_folder(spark, "anomaly-lines")
-    return scraping.convert_anomaly_documents(data.trial_store(), data.landed("anomalies"), folder)
+    files = read_files(spark, folder) if folder else data.landed("anomalies")
+    output = output or scratch_folder(spark, "anomaly-lines")
+    return scraping.convert_anomaly_documents(data.trial_store(), files, output)
 
 
 def convert_species_snapshots(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Convert single-document species snapshots to JSON Lines, keeping values and order."""
+    """Convert the landed species documents, or those of ``folder``, to JSON Lines."""
     data = DataFolder(spark, data_dir)
-    folder = output or scratch_folder(spark, "species-lines")
-    return scraping.convert_species_documents(data.trial_store(), data.landed("species"), folder)
+    files = read_files(spark, folder) if folder else data.landed("species")
+    output = output or scratch_folder(spark, "species-lines")
+    return scraping.convert_species_documents(data.trial_store(), files, output)
 
 
 def load_anomaly_star(spark: SparkSession, data_dir: str) -> DataFrame:

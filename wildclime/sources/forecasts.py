@@ -52,19 +52,15 @@ def typed_items(body: Column, days: int = FORECAST_DAYS) -> Column:
     )
 
 
-def weather_columns(
-    item: Column,
-    humidity: float = PLACEHOLDER_HUMIDITY,
-    wet_day: float = WET_DAY_PRECIPITATION,
-    missing_wind: float = PLACEHOLDER_WIND,
-) -> dict[str, Column]:
+def weather_columns(item: Column) -> dict[str, Column]:
     """What the store keeps of a parsed item. The temperature is the day's maximum."""
+    day = item["Day"]
     return {
         "date": local_date(item["Date"]),
         "temperature": item["Temperature"]["Maximum"]["Value"],
-        "humidity": F.lit(humidity),
-        "precipitation": F.when(item["Day"]["HasPrecipitation"], wet_day).otherwise(0.0),
-        "wind_speed": F.coalesce(item["Day"]["Wind"]["Speed"]["Value"], F.lit(missing_wind)),
+        "humidity": F.lit(PLACEHOLDER_HUMIDITY),
+        "precipitation": F.when(day["HasPrecipitation"], WET_DAY_PRECIPITATION).otherwise(0.0),
+        "wind_speed": F.coalesce(day["Wind"]["Speed"]["Value"], F.lit(PLACEHOLDER_WIND)),
     }
 
 

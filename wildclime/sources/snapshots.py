@@ -126,3 +126,10 @@ def read_species_snapshots(spark: SparkSession, folder: str, layout: Layout) ->
     if layout == "lines":
         return read_json_lines(spark, folder, SPECIES_FILE_LINES)
     return species_lines(_well_formed(species_entries(read_files(spark, folder))))
+
+
+def as_records(snapshots: DataFrame) -> DataFrame:
+    """The rows of any number of snapshots as input for a load, with one ``src_pos`` over all."""
+    rows = snapshots.withColumnRenamed("src_pos", "pos_in_file")
+    order = ["file_id", "pos_in_file"]
+    return number_rows(rows, order, "src_pos", start=0).rows.drop(*order)
