@@ -64,9 +64,9 @@ def random_text(rng, shortest, longest):
 
 def test_first_containing_equals_a_scan_of_all_texts(frame):
     rng = random.Random(1)
-    texts = [None, "", *(random_text(rng, 1, 80) for _ in range(40))]
-    pieces = [text[rng.randint(0, 9) : rng.randint(10, 80)] for text in texts[1:]]
-    needles = {*pieces, *(piece + "a" for piece in pieces), *(text[-32:] for text in texts[1:])}
+    texts = [None, "", *(random_text(rng, 1, 160) for _ in range(40))]
+    pieces = [text[rng.randint(0, 9) : rng.randint(10, 160)] for text in texts[1:]]
+    needles = {*pieces, *(piece + "a" for piece in pieces), *(text[-100:] for text in texts[1:])}
     holders = {
         needle: [i for i, text in enumerate(texts) if text is not None and needle in text]
         for needle in needles
@@ -85,10 +85,12 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_nearest_words_equal_a_comparison_of_all_pairs(frame):
+@pytest.mark.parametrize("bucket_size", [1000, 1])
+def test_nearest_words_equal_a_comparison_of_all_pairs(frame, bucket_size):
     rng = random.Random(2)
     lengths = [(0, 5)] * 25 + [(8, 14)] * 10 + [(38, 43)] * 10 + [(90, 100)] * 3
-    entries = sorted({random_text(rng, *limits) for limits in lengths})
+    alike = {"ab" * 19 + random_text(rng, 3, 6) for _ in range(5)}
+    entries = sorted({random_text(rng, *limits) for limits in lengths} | alike)
 
     def misspell(word, edits):
         for _ in range(edits):
@@ -98,9 +100,8 @@ def test_nearest_words_equal_a_comparison_of_all_pairs(frame):
 
     words = {"", *(misspell(entry, edits) for entry in entries for edits in (1, 2, 3, 4))}
     nearest = {word: min((edit_distance(word, e), e) for e in entries) for word in words}
-    found = nearest_words(
-        frame("word string", zip(words)), frame("entry string, label string", zip(entries, entries))
-    )
+    dictionary = frame("entry string, label string", zip(entries, entries))
+    found = nearest_words(frame("word string", zip(words)), dictionary, bucket_size)
     assert {row.word: (row.distance, row.label) for row in found.collect()} == {
         word: best for word, best in nearest.items() if best[0] <= 2
     }

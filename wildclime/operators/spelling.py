@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup
 from wildclime.operators.survivors import keep_first
+from wildclime.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -17,23 +18,23 @@ _INSERT = (0, _WILDCARD)
 _DELETE = (1, "")
 
 
-def nearest_words(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+def nearest_words(words: DataFrame, dictionary: DataFrame, bucket_size: int = 1000) -> DataFrame:
     """Per distinct ``word``, the ``label`` and ``distance`` of the nearest dictionary ``entry``.
 
     The distance counts insertions, deletions and replacements of code points. Ties go to the
     lowest label, and words with no entry within `MAX_EDITS` are left out. Neither words nor
-    entries may contain a space.
+    entries may contain a space. ``bucket_size`` only decides how a long word is matched.
     """
     word_length, entry_length = F.length("word"), F.length("entry")
-    short = _match_patterns(
+    matches = _match_patterns(
         words.where(word_length <= _LONG_WORD),
         dictionary.where(entry_length <= _LONG_WORD + MAX_EDITS),
     )
-    long = _match_segments(
-        words.where(word_length > _LONG_WORD),
-        dictionary.where(entry_length > _LONG_WORD - MAX_EDITS),
-    )
-    return keep_first(short.unionByName(long), ["word"], ["distance", "label"])
+    long_words = words.where(word_length > _LONG_WORD)
+    if not long_words.isEmpty():
+        long_entries = dictionary.where(entry_length > _LONG_WORD - MAX_EDITS)
+        matches = matches.union(_match_segments(long_words, long_entries, bucket_size))
+    return keep_first(matches, ["word"], ["distance", "label"])
 
 
 def _match_patterns(words: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -78,10 +79,11 @@ def _edited(rows: DataFrame, edits: list[tuple[int, str]]) -> DataFrame:
     return rows.drop("next")
 
 
-def _match_segments(words: DataFrame, dictionary: DataFrame) -> DataFrame:
+def _match_segments(words: DataFrame, dictionary: DataFrame, bucket_size: int) -> DataFrame:
     """Long words have too many patterns, but one of their three segments escapes two edits.
 
     Join on that segment, wherever the edits may have shifted it, and measure the whole words.
+    Where too many entries share a segment to measure them all, patterns are used after all.
     """
     parts = F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))
     nearby = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
@@ -97,6 +99,17 @@ def _match_segments(words: DataFrame, dictionary: DataFrame) -> DataFrame:
         .withColumn("length", F.length("word") + F.col("growth"))
         .withColumn("segment", F.substr("word", start + F.col("shift"), size))
     )
-    pairs = lookup(probes, segments.hint("merge"), ["length", "part", "segment"])
-    distance = F.levenshtein("word", "entry", MAX_EDITS)
-    return pairs.select("word", "label", distance.alias("distance")).where(F.col("distance") >= 0)
+    bucket = ["length", "part", "segment"]
+    sizes = segments.groupBy(*bucket).agg((F.count("*") > bucket_size).alias("crowded"))
+    probes = materialize(lookup(probes.select("word", *bucket).distinct(), sizes, bucket))
+    segments = materialize(lookup(segments, probes.drop("word").distinct(), bucket))
+
+    crowded, distance = F.col("crowded"), F.levenshtein("word", "entry", MAX_EDITS)
+    pairs = lookup(probes.where(~crowded), segments.where(~crowded).drop("crowded"), bucket)
+    measured = pairs.where(distance >= 0).select("word", "label", distance.alias("distance"))
+    return measured.union(
+        _match_patterns(
+            probes.where(crowded).select("word").distinct(),
+            segments.where(crowded).select("entry", "label").distinct(),
+        )
+    )

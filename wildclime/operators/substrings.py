@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, narrowed_to
 
-_PIECE_LENGTH = 32
+# Longer than any real place name, so that in practice every match is decided by the join.
+_PIECE_LENGTH = 100
 
 
 def substring_index(texts: DataFrame) -> DataFrame:

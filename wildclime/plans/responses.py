@@ -12,6 +12,9 @@ from wildclime.sources.forecasts import ITEM_DEFECTS, item_defect, typed_items,
 from wildclime.store import Store
 from wildclime.vocabulary import SERVED
 
+FORECAST_KEY = ["provider_key", "date"]
+ARRIVAL = ["response_id", "item_pos"]
+
 
 def response_items(responses: DataFrame) -> DataFrame:
     """One row per forecast item by ``item_pos`` from 1, or a single row if a response has none.
@@ -55,7 +58,8 @@ def _checked_items(responses: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+def at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Swap ``provider_key`` for the ``location_id`` of every location that has the key."""
     crosswalk = locations.select("provider_key", "location_id")
     return lookup(rows, crosswalk, ["provider_key"]).drop("provider_key")
 
@@ -63,13 +67,13 @@ def _at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
 def usable_forecasts(
     store: Store, responses: DataFrame, locations: DataFrame, *, strict: bool = False
 ) -> DataFrame:
-    """The usable items with their ``location_id``. Everything else goes to quarantine.
+    """The usable items of known provider keys. Everything else goes to quarantine.
 
     In strict mode an unusable item fails the job; failed requests are expected and never do.
     """
     checked = _checked_items(responses, locations).drop("failure", "leads", "body")
     accepted = quarantine(store, REJECTED_FORECASTS, checked, ITEM_DEFECTS if strict else ())
-    return _at_locations(accepted.where(F.col("item_pos").isNotNull()), locations)
+    return accepted.where(F.col("item_pos").isNotNull())
 
 
 def validate_responses(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -98,19 +102,18 @@ def validate_responses(store: Store, responses: DataFrame, locations: DataFrame)
 
 def revision_drift(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location, how far each day's newest forecast lies from its first, which is stored."""
-    day, arrival = ["provider_key", "date"], ["response_id", "item_pos"]
     items = (
         response_items(responses)
         .where(F.col("item_pos").isNotNull() & F.col("defect").isNull())
         .withColumn("wet", F.col("precipitation") > 0)
-        .select(*day, *arrival, "fetched_at", "temperature", "wet")
+        .select(*FORECAST_KEY, *ARRIVAL, "fetched_at", "temperature", "wet")
     )
     recency = F.struct("fetched_at", "response_id", -F.col("item_pos"))
     newest = F.max_by(F.struct("temperature", "wet"), recency)
-    days = keep_first(items, day, arrival, newest=newest, last_response=F.max("response_id"))
+    days = keep_first(items, FORECAST_KEY, ARRIVAL, newest=newest, last_id=F.max("response_id"))
     change = F.col("newest.temperature") - F.col("temperature")
     drift = (
-        days.where(F.col("last_response") > F.col("response_id"))
+        days.where(F.col("last_id") > F.col("response_id"))
         .groupBy("provider_key")
         .agg(
             F.count("*").alias("days_compared"),
@@ -120,4 +123,4 @@ def revision_drift(responses: DataFrame, locations: DataFrame) -> DataFrame:
             F.count_if(F.col("wet") != F.col("newest.wet")).alias("rain_flips"),
         )
     )
-    return _at_locations(drift, locations).select("location_id", *drift.columns[1:])
+    return at_locations(drift, locations).select("location_id", *drift.columns[1:])

@@ -16,7 +16,7 @@ from wildclime.operators.loading import (
 )
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
-from wildclime.plans.responses import usable_forecasts
+from wildclime.plans.responses import ARRIVAL, FORECAST_KEY, at_locations, usable_forecasts
 from wildclime.schemas import (
     DAY_KEY,
     FORECAST_CACHE,
@@ -43,9 +43,8 @@ def logged_days(
     store: Store, responses: DataFrame, locations: DataFrame, *, strict: bool = False
 ) -> Candidates:
     """The first usable forecast of each location and day in a response log."""
-    order = ["response_id", "item_pos"]
-    forecasts = usable_forecasts(store, responses, locations, strict=strict)
-    days = keep_first(forecasts.select(*DAY_COLUMNS, *order), DAY_KEY, order)
+    forecasts = usable_forecasts(store, responses, locations, strict=strict).drop("fetched_at")
+    days = at_locations(keep_first(forecasts, FORECAST_KEY, ARRIVAL), locations)
     return Candidates.of(days.select(*DAY_COLUMNS), responses.count(), "date")
 
 
@@ -67,9 +66,9 @@ def cached_days(
     ).withColumn("item", F.when(F.col("reason").isNotNull(), F.col("item")))
     fail_on = ITEM_DEFECTS if strict else ()
     usable = quarantine(store, REJECTED_CACHE_ITEMS, checked.drop("pos", "parsed"), fail_on)
-    forecasts = lookup(usable, owners, ["cache_key"]).select(*DAY_COLUMNS, "item_pos")
-    first = keep_first(forecasts, DAY_KEY, ["item_pos"]).drop("item_pos")
-    return Candidates.of(first, entries.count(), "date")
+    first = keep_first(usable.drop("item"), ["cache_key", "date"], ["item_pos"])
+    located = lookup(first, owners, ["cache_key"]).select(*DAY_COLUMNS)
+    return Candidates.of(located, entries.count(), "date")
 
 
 def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered:
@@ -123,10 +122,9 @@ def load_weather(
 
 def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Rewrite ``weather`` with the newest forecast of each day; return it with each ``action``."""
-    recency = ["fetched_at", "response_id", "item_pos"]
-    forecasts = usable_forecasts(store, responses, locations).select(*DAY_COLUMNS, *recency)
-    newest = keep_last(forecasts, DAY_KEY, recency).select(*DAY_COLUMNS)
-    newest = Candidates.of(newest, responses.count(), "date")
+    forecasts = usable_forecasts(store, responses, locations)
+    days = at_locations(keep_last(forecasts, FORECAST_KEY, ["fetched_at", *ARRIVAL]), locations)
+    newest = Candidates.of(days.select(*DAY_COLUMNS), responses.count(), "date")
     inserted = with_new_ids(store, WEATHER, newest.absent_from(store, WEATHER, DAY_KEY), DAY_KEY)
 
     values = F.struct("temperature", "precipitation")
