@@ -1,6 +1,7 @@
 """Streams whose rows arrive late or twice, and whose job dies in the middle of a batch."""
 
 import os
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -23,8 +24,10 @@ class Inbox:
         self.stream = read_arrivals(spark, str(self.folder), table, files_per_batch=1)
 
     def deliver(self, *rows):
-        path = self.folder / f"{len(os.listdir(self.folder))}.parquet"
+        number = len(os.listdir(self.folder))
+        path = self.folder / f"{number}.parquet"
         pq.write_table(arrow_table(self.table, rows), path)
+        os.utime(path, (time.time() + number,) * 2)
         return path
 
 

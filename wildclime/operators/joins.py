@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys that were copied to many locations compress far better than ordinary data.
+_MARGIN = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows`` on keys in which null equals null.
@@ -24,14 +27,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that have one of the batch's keys, and possibly others.
 
-    If the batch's keys are within Spark's broadcast limit, the others are dropped during the
+    If the batch's keys are well within Spark's broadcast limit, the others are dropped during the
     scan, so a small batch never shuffles a large table. For a larger batch that would only add
     a shuffle, and all rows are kept.
     """
     wanted = batch.select(*keys)
     size = int(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     limit = batch.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return lookup(stored, wanted, keys, "left_semi") if size <= limit else stored
+    return lookup(stored, wanted, keys, "left_semi") if size * _MARGIN <= limit else stored
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,8 +23,9 @@ def _shown(value: str, decimals: int) -> str:
 LOCATION_STATS = location_stats()
 
 LOCATION_STATS_REPORT = f"""
-SELECT 1::BIGINT AS line_no, 'Location ID | Avg Temp (°C) | Species Count | '
-    || 'Recent Temp Anomaly (°C) | Avg Wind Speed (km/h)' AS line
+SELECT 1::BIGINT AS line_no,
+    'Location ID | Avg Temp (°C) | Species Count | Recent Temp Anomaly (°C) | Avg Wind Speed (km/h)'
+        AS line
 UNION ALL SELECT 2, repeat('-', 90)
 UNION ALL SELECT 2 + row_number() OVER (ORDER BY location_id),
     printf('%-11d | %-13s | %-13d | %-23s | %-7s', location_id, {_shown("avg_temp", 1)},
