@@ -1,8 +1,10 @@
 """Fetching and caching forecasts. Providers, addresses and keys are made up for these tests."""
 
+import io
 import time
 from itertools import pairwise
 from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 
@@ -111,6 +113,12 @@ def test_live_requests_keep_to_the_allowance_and_wait_before_retries(store, fram
     assert "invalid" not in repr(provider)
 
 
+def test_a_served_request_gives_its_status_and_text(monkeypatch):
+    served = addinfourl(io.BytesIO("20 °C".encode()), {}, "", 200)
+    monkeypatch.setattr(paced_http, "urlopen", lambda url, timeout: served)
+    assert paced_http.http_get("https://forecasts.invalid/") == (200, "20 °C")
+
+
 @pytest.mark.parametrize(
     "failure, answer",
     [(HTTPError("", 503, "busy", None, None), (503, None)), (TimeoutError(), (None, None))],

@@ -62,6 +62,15 @@ def test_a_run_removes_only_versions_that_it_wrote_itself(store):
     assert versions_of(store, LABELS) == ["v1", "v3", "v4"]
 
 
+def test_compacting_merges_appended_files_and_keeps_the_rows(store, frame):
+    rows = [(1, "a"), (2, None), (3, "c")]
+    for row in rows:
+        store.append(LABELS, frame(LABELS, [row]))
+    store.compact(LABELS)
+    assert len(store.read(LABELS).inputFiles()) == 1
+    assert rows_of(reopened(store).read(LABELS)) == rows
+
+
 def test_base_rows_are_read_with_additions_until_the_table_is_replaced(spark, tmp_path, frame):
     store = Store(spark, str(tmp_path), {"labels": frame(LABELS, [(1, "a")])})
     store.append(LABELS, frame(LABELS, [(2, "b")]))

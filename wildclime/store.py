@@ -86,6 +86,10 @@ class Store:
         while len(own) > _VERSIONS_KEPT:
             self._files.remove(own.pop(0))
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the small files that many appends leave as few large ones, in id order."""
+        self.replace(table, self.read(table).orderBy(table.id_column))
+
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version}"
 

@@ -1,5 +1,7 @@
 """The loads as streams. The target table is the state: the first write of a key wins."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +44,8 @@ def append_weather(
     def load(batch: DataFrame, _: int) -> None:
         days = logged_days(store, batch, locations)
         new = new_days(store, days)
-        append_absent(store, ADDED_DAYS, new.rows, DAY_KEY)
+        unrecorded = replace(days, rows=new.rows).absent_from(store, ADDED_DAYS, DAY_KEY)
+        store.append(ADDED_DAYS, unrecorded)
         append_details(store, new)
         append_numbered(store, WEATHER, new, days.rows_read)
 
