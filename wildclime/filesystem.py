@@ -13,6 +13,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, file: str) -> int:
+        return self._hadoop.getFileStatus(self._path(file)).getLen()
+
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded form of a path, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names_in(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):

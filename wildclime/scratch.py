@@ -47,13 +47,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.remove(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return a scan of it.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in scratch space, and scan it.
 
     Besides cutting the lineage, this gives later plans column pruning and the true size of the
     rows, which Spark checks before it broadcasts them.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,15 +1,20 @@
 """Input tables kept as ``<name>.parquet`` in one folder."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildclime.filesystem import FileSystem
 from wildclime.schemas import AREA_CITIES, LANDED_FILES, LOCATIONS, Table
 from wildclime.scratch import scratch_folder
 from wildclime.store import Store
 from wildclime.vocabulary import CORE_CITIES, STANDARD_AREAS
 
+# The usual size of a Parquet row group, which one task must read whole.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class DataFolder:
     """Read-only access to a folder of tables, each read with its declared schema."""
@@ -42,8 +47,12 @@ def spread(scan: DataFrame) -> DataFrame:
     Documents compress so well that one split can hold minutes of parsing. A large input has
     enough splits and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return scan
+    size = sum(FileSystem(spark, path).size(path) for path in map(unquote, files))
+    return scan.repartition(cores) if 2 * size <= cores * _ROW_GROUP_BYTES else scan
 
 
 def standard_locations(spark: SparkSession, provider_keys: Mapping[str, str]) -> DataFrame:
