@@ -13,8 +13,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def size(self, file: str) -> int:
-        return self._hadoop.getFileStatus(self._path(file)).getLen()
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form of a path, with its scheme."""
