@@ -7,6 +7,7 @@ Long outputs are reported by their digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildclime.filesystem import FileSystem
 from wildclime.llm.decontamination import mark_contamination
 from wildclime.llm.frames import whole_text
 from wildclime.llm.line_dedup import drop_frequent_lines
@@ -19,7 +20,6 @@ from wildclime.llm.tokenizer import tokenizer_file
 from wildclime.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wildclime.llm.warc import page_captures, read_records, resolve_revisits, write_archives
 from wildclime.scratch import materialize, scratch_folder
-from wildclime.sources.tables import spread
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -29,13 +29,20 @@ PSEUDONYM_KEY_SETTING = "spark.wildclime.pseudonym.secret"
 # Anyone can undo pseudonyms made with this key. It serves trial runs without the setting.
 TRIAL_KEY = "trial"
 
+# The usual size of a Parquet row group, which one task must read whole.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts, dealt out over all cores if it is a single small file."""
+    scan, path = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    if len(scan.inputFiles()) == 1 and FileSystem(spark, path).size(path) <= _ROW_GROUP_BYTES:
+        return scan.repartition(spark.sparkContext.defaultParallelism)
+    return scan
 
 
 def held_out() -> Column:
@@ -104,8 +111,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages without repeated payloads, and list what the archives then hold."""
     folder = scratch_folder(spark, "archives")
-    pages = spread(read_table(spark, data_dir, "pages"))
-    write_archives(page_captures(pages), folder, min_bytes=100)
+    write_archives(page_captures(read_documents(spark, data_dir, "pages")), folder, min_bytes=100)
     records = read_records(spark, folder).withColumn("payload_bytes", F.length("payload"))
     headers = materialize(records.drop("payload", "http_head"))
     return resolve_revisits(headers, ["payload_bytes"]).select(
