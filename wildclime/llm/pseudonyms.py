@@ -16,7 +16,7 @@ from wildclime.llm.feistel import MAX_SYMBOLS, Feistel
 from wildclime.llm.frames import bind, derive
 
 # A character is replaced by another of its own range.
-_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "Øß", "àö", "øÿ")
+_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ")
 _SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in _ALPHABETS) + "]"
 # The country calling codes of one and of two digits; all others have three.
 _CALLING_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
