@@ -18,10 +18,14 @@ from wildclime.llm.arrays import Ragged
 
 _UNKNOWN, _START, _RESERVED = 0, 1, 2
 _DISCOUNT = 0.75
-# An expression marks a class if its G statistic reaches this (p < 0.0001)...
+# An expression gets half its class weight where its G statistic is this (p = 0.0001)...
 _MIN_EVIDENCE = 15.1
-# ...and it is this many times as common there, which a mere shift in topic or language is not.
+# ...if it is this many times as common there, which a mere shift in topic or language is not.
 _MIN_RATIO = 4.0
+# However often a document repeats a unit, it is evidence of no more uses than this.
+_USES_PER_DOCUMENT = 3
+# Log ratios beyond this are damped, so that a few extreme examples cannot flatten the calibration.
+_RATIO_SCALE = 0.05
 
 
 @dataclass(frozen=True)
@@ -49,13 +53,13 @@ class Counts(NamedTuple):
     """Training counts, each with a row for ordinary and a row for toxic documents.
 
     A bigram counts once per document. ``bigrams`` covers only those that the models keep, the
-    counts per unit cover all: ``units`` the documents with it, ``continuations`` the distinct
-    bigrams that end in it, and ``contexts`` the sum of the bigrams that start with it.
+    counts per unit cover all: ``units`` the documents with it, ``continuations`` the number and
+    ``uses`` the sum of the bigrams that end in it, and ``contexts`` the sum of those it starts.
     """
 
-    documents: np.ndarray
     units: np.ndarray
     continuations: np.ndarray
+    uses: np.ndarray
     contexts: np.ndarray
     bigrams: np.ndarray
 
@@ -68,10 +72,11 @@ class ModelPair:
         self._bigrams = bigrams
         context, unit = np.divmod(bigrams, size)
         # Copies of one document show a unit in one context, and so are no further evidence.
-        support = np.minimum(counts.units, counts.continuations)
-        unit_weights = _class_weights(counts.documents, counts.units, support, 1.0)
+        support = np.minimum(_USES_PER_DOCUMENT * counts.units, counts.continuations)
+        all_uses = counts.uses.sum(axis=1, keepdims=True)
+        unit_weights = _class_weights(all_uses, counts.uses, support, 1.0)
         weights = _class_weights(
-            counts.documents, counts.bigrams, counts.bigrams, unit_weights[:, unit]
+            counts.contexts[:, context], counts.bigrams, counts.bigrams, unit_weights[:, unit]
         )
 
         continuations = counts.continuations.sum(axis=0)
@@ -105,21 +110,23 @@ class ModelPair:
 
 
 def _class_weights(
-    documents: np.ndarray, counts: np.ndarray, support: np.ndarray, otherwise: np.ndarray | float
+    chances: np.ndarray, counts: np.ndarray, support: np.ndarray, otherwise: np.ndarray | float
 ) -> np.ndarray:
-    """Each class's rate of an expression over the shared rate, if the difference is clear.
+    """Each class's rate of an expression over the shared rate, as far as the difference is clear.
 
-    ``support`` is the part of ``counts`` that may speak for a class.
+    ``chances`` counts the places where the expression could have stood, and ``support`` is the
+    part of ``counts`` that may speak for a class.
     """
-    share = ((documents + 1) / (documents.sum() + 2))[:, None]
-    clear = np.zeros(counts.shape[1], bool)
+    share = (chances + 1) / (chances.sum(axis=0) + 2)
+    belief = np.zeros(counts.shape[1])
     for own, other in ((0, 1), (1, 0)):
         seen = np.stack([support[own], counts[other]])
         expected = share[[own, other]] * np.maximum(seen.sum(axis=0), 1)
         evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
         rates = seen / expected
-        clear |= (evidence >= _MIN_EVIDENCE) & (rates[0] >= _MIN_RATIO * rates[1])
-    return np.where(clear, (counts / share + 1) / (counts.sum(axis=0) + 1), otherwise)
+        marks_class = rates[0] > _MIN_RATIO * rates[1]
+        belief += marks_class * np.exp(-np.logaddexp(0, (_MIN_EVIDENCE - evidence) / 2))
+    return belief * (counts / share + 1) / (counts.sum(axis=0) + 1) + (1 - belief) * otherwise
 
 
 class Calibration(NamedTuple):
@@ -129,15 +136,16 @@ class Calibration(NamedTuple):
     intercept: float
 
     def __call__(self, ratios: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -(self.slope * ratios + self.intercept)))
+        logits = self.slope * np.arcsinh(ratios / _RATIO_SCALE) + self.intercept
+        return np.exp(-np.logaddexp(0, -logits))
 
     @classmethod
     def fit(cls, ratios: np.ndarray, toxic: np.ndarray) -> "Calibration":
         """Platt scaling by damped Newton steps. Its soft targets keep separable classes finite."""
         positives, negatives = toxic.sum(), (~toxic).sum()
         targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-        inputs = np.stack([ratios, np.ones_like(ratios)])
-        start = curve = np.array([1.0, np.log((positives + 1) / (negatives + 1))])
+        inputs = np.stack([np.arcsinh(ratios / _RATIO_SCALE), np.ones_like(ratios)])
+        start = curve = np.array([_RATIO_SCALE, np.log((positives + 1) / (negatives + 1))])
 
         def loss(candidate: np.ndarray) -> float:
             logits = candidate @ inputs

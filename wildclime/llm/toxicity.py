@@ -50,12 +50,10 @@ def fit_toxicity(
     is an example. Without examples of both classes there is no model, and the result is None.
     """
     with workspace(docs.sparkSession):
-        examples, sizes = materialize_measured(
-            _examples(docs, labels, max_labels),
-            **{name: F.count_if(F.col("cell") == cell) for cell, name in enumerate(_CELLS)},
+        examples, seen = materialize_measured(
+            _examples(docs, labels, max_labels), classes=F.collect_set(F.col("cell") % 2)
         )
-        documents = np.array([sizes[name] for name in _CELLS]).reshape(2, 2)
-        if not documents.sum(axis=0).all():
+        if len(seen["classes"]) < 2:
             return None
         units = _most_common(_document_counts(examples, lambda units: units), max_units)
         vocabulary = Vocabulary(units["key"].to_numpy())
@@ -63,9 +61,9 @@ def fit_toxicity(
         kept = _most_common(all_bigrams, max_bigrams)
         bigrams, size = kept["key"].to_numpy(), len(vocabulary)
         by_half = Counts(
-            documents,
             _cells(units, vocabulary.numbers(vocabulary.hashes), size),
             _per_unit(all_bigrams, f"key % {size}", lambda cell: F.count_if(cell > 0), size),
+            _per_unit(all_bigrams, f"key % {size}", F.sum, size),
             _per_unit(all_bigrams, f"key div {size}", F.sum, size),
             _cells(kept, np.arange(len(kept)), len(kept)),
         )
