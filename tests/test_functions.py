@@ -59,6 +59,7 @@ def test_dates_stay_local_in_any_time_zone(check, configure):
 
 def test_strict_json_refuses_whatever_is_not_one_whole_value(check):
     bad = ["[1", "[1] x", "[1][2]", "[1],[2]", "[1]]}", "['1']", "[NaN]", "[1,]", "{}", "", None]
+    bad += ['[1]],"x":[1', '[1]],"x":[[1]', '[1]]},"x":{"y":[', '[2]]},"members":{"x":[[1]']
     check(lambda text: parse_strict(text, "array<int>"), {" [1]\n": [1]} | dict.fromkeys(bad))
 
 

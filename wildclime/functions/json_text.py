@@ -6,10 +6,14 @@ parts, which are then read one by one. The split goes through variants, which ke
 from the array or object it may spell, or through plain text where variants refuse a repeated key.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Member names that no input can spell, so that none can pass a part of itself off as the envelope.
+_OPENED, _CLOSED = secrets.token_hex(12), secrets.token_hex(12)
 
 
 def parse_lenient(text: Column, schema: str) -> Column:
@@ -19,17 +23,40 @@ def parse_lenient(text: Column, schema: str) -> Column:
 
 def parse_strict(text: Column, schema: str) -> Column:
     """Read one value; null unless the whole text is valid JSON that fits the schema."""
-    # from_json ignores whatever follows the first value. Inside an envelope that is an error.
+    # from_json ignores whatever follows the first value. Inside an envelope that is an error, and
+    # a text that closes the envelope early changes its members.
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
-        f"content array<{schema}>, closed boolean, damaged string",
+        F.concat(F.lit(f'{{"members":{{"{_OPENED}":['), text, F.lit(f'],"{_CLOSED}":[]}}}}')),
+        f"members map<string, array<{schema}>>, damaged string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"},
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda e: e["closed"] & e["damaged"].isNull() & (F.array_size(e["content"]) == 1),
+
+    def sole_value(parsed: Column) -> Column:
+        values = parsed["members"][_OPENED]
+        intact = F.map_keys(parsed["members"]) == F.lit([_OPENED, _CLOSED])
+        return F.when(intact & parsed["damaged"].isNull() & (F.size(values) == 1), values[0])
+
+    return F.transform(F.array(envelope), sole_value)[0]
+
+
+def has_quotes_in_strings(text: Column) -> Column:
+    """Whether a string in the JSON text might itself spell an object with members."""
+    return text.contains(r"\"") | text.contains(r"\u0022")
+
+
+def without_quotes_in_strings(text: Column) -> Column:
+    """JSON of the same structure in which no string holds a quote."""
+    return F.regexp_replace(text, r'\\(?:\\|"|u0022)', "_")
+
+
+def unless_strings(parts: Column, unquoted: Column) -> Column:
+    """Blank those texts of an array's elements that only spell JSON, being strings.
+
+    ``unquoted`` are the same elements as read from `without_quotes_in_strings`.
+    """
+    return F.zip_with(
+        parts, unquoted, lambda part, bare: F.when(part.contains('"') == bare.contains('"'), part)
     )
-    return F.get(F.get(intact, 0)["content"], 0)
 
 
 def array_elements(text: Column, schema: str) -> Column:

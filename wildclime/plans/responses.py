@@ -8,7 +8,13 @@ from wildclime.operators.loading import quarantine, record_once
 from wildclime.operators.survivors import keep_first
 from wildclime.schemas import REJECTED_FORECASTS, REJECTED_RESPONSES
 from wildclime.scratch import materialize
-from wildclime.sources.forecasts import ITEM_DEFECTS, item_defect, typed_items, weather_columns
+from wildclime.sources.forecasts import (
+    ITEM_DEFECTS,
+    Placeholders,
+    item_defect,
+    typed_items,
+    weather_columns,
+)
 from wildclime.store import Store
 from wildclime.vocabulary import SERVED
 
@@ -16,7 +22,7 @@ FORECAST_KEY = ["provider_key", "date"]
 ARRIVAL = ["response_id", "item_pos"]
 
 
-def response_items(responses: DataFrame) -> DataFrame:
+def response_items(responses: DataFrame, placeholders: Placeholders = Placeholders()) -> DataFrame:
     """One row per forecast item by ``item_pos`` from 1, or a single row if a response has none.
 
     ``failure`` says why a response as a whole is unusable, ``defect`` why an item is. Only such
@@ -37,18 +43,21 @@ def response_items(responses: DataFrame) -> DataFrame:
     )
     defect = F.when(F.col("pos").isNotNull(), item_defect(item))
     return (
-        items.withColumns({"item_pos": F.col("pos") + 1, "defect": defect, **weather_columns(item)})
+        items.withColumns({"item_pos": F.col("pos") + 1, "defect": defect})
+        .withColumns(weather_columns(item, placeholders))
         .withColumn("body", F.when(F.coalesce("failure", "defect").isNotNull(), F.col("body")))
         .drop("pos", "item")
     )
 
 
-def _checked_items(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def _checked_items(
+    responses: DataFrame, locations: DataFrame, placeholders: Placeholders = Placeholders()
+) -> DataFrame:
     """`response_items`, in which a response for an unknown key is a failure with a single row."""
     keys = locations.select("provider_key").distinct().withColumn("known", F.lit(True))
     failed = F.col("failure").isNotNull()
     return (
-        lookup(response_items(responses), keys, ["provider_key"], "left")
+        lookup(response_items(responses, placeholders), keys, ["provider_key"], "left")
         .withColumn("failure", F.coalesce("failure", F.when(F.isnull("known"), "unknown_key")))
         .withColumn("leads", F.coalesce("item_pos", F.lit(1)) == 1)
         .where(~failed | F.col("leads"))
@@ -65,13 +74,18 @@ def at_locations(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def usable_forecasts(
-    store: Store, responses: DataFrame, locations: DataFrame, *, strict: bool = False
+    store: Store,
+    responses: DataFrame,
+    locations: DataFrame,
+    *,
+    strict: bool = False,
+    placeholders: Placeholders = Placeholders(),
 ) -> DataFrame:
     """The usable items of known provider keys. Everything else goes to quarantine.
 
     In strict mode an unusable item fails the job; failed requests are expected and never do.
     """
-    checked = _checked_items(responses, locations).drop("failure", "leads", "body")
+    checked = _checked_items(responses, locations, placeholders).drop("failure", "leads", "body")
     accepted = quarantine(store, REJECTED_FORECASTS, checked, ITEM_DEFECTS if strict else ())
     return accepted.where(F.col("item_pos").isNotNull())
 

@@ -1,9 +1,18 @@
 """Daily forecasts in the provider's response bodies and in saved cache files."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildclime.functions.json_text import object_members, parse_lenient, parse_strict
+from wildclime.functions.json_text import (
+    has_quotes_in_strings,
+    object_members,
+    parse_lenient,
+    parse_strict,
+    unless_strings,
+    without_quotes_in_strings,
+)
 from wildclime.functions.parsing import local_date
 from wildclime.operators.survivors import keep_last
 from wildclime.sources.files import read_files
@@ -27,6 +36,15 @@ ITEM_DEFECTS = ("bad_date", "no_day", "bad_temperature")
 _CACHE_KEY = r"(?s)\A(.*)_([+-]?[0-9]+)\z"
 
 
+@dataclass(frozen=True)
+class Placeholders:
+    """What is stored for the figures that a forecast does not give."""
+
+    humidity: float = PLACEHOLDER_HUMIDITY
+    wet_day_precipitation: float = WET_DAY_PRECIPITATION
+    wind_speed: float | None = PLACEHOLDER_WIND
+
+
 def cache_key(provider_key: Column, days: int = FORECAST_DAYS) -> Column:
     return F.concat(provider_key, F.lit(f"_{days}"))
 
@@ -42,7 +60,9 @@ def _leading_items(body: Column, item_schema: str, days: int) -> Column:
 
 def item_texts(body: Column, days: int = FORECAST_DAYS) -> Column:
     """The JSON text of a body's first items; null unless it is valid JSON holding the array."""
-    return _leading_items(body, "string", days)
+    texts = _leading_items(body, "string", days)
+    unquoted = _leading_items(without_quotes_in_strings(body), "string", days)
+    return F.when(has_quotes_in_strings(body), unless_strings(texts, unquoted)).otherwise(texts)
 
 
 def typed_items(body: Column, days: int = FORECAST_DAYS) -> Column:
@@ -52,15 +72,15 @@ def typed_items(body: Column, days: int = FORECAST_DAYS) -> Column:
     )
 
 
-def weather_columns(item: Column) -> dict[str, Column]:
+def weather_columns(item: Column, placeholders: Placeholders = Placeholders()) -> dict[str, Column]:
     """What the store keeps of a parsed item. The temperature is the day's maximum."""
-    day = item["Day"]
+    day, wet = item["Day"], placeholders.wet_day_precipitation
     return {
         "date": local_date(item["Date"]),
         "temperature": item["Temperature"]["Maximum"]["Value"],
-        "humidity": F.lit(PLACEHOLDER_HUMIDITY),
-        "precipitation": F.when(day["HasPrecipitation"], WET_DAY_PRECIPITATION).otherwise(0.0),
-        "wind_speed": F.coalesce(day["Wind"]["Speed"]["Value"], F.lit(PLACEHOLDER_WIND)),
+        "humidity": F.lit(placeholders.humidity),
+        "precipitation": F.when(day["HasPrecipitation"], wet).otherwise(0.0),
+        "wind_speed": F.coalesce(day["Wind"]["Speed"]["Value"], F.lit(placeholders.wind_speed)),
     }
 
 
@@ -84,7 +104,14 @@ def cache_file_entries(files: DataFrame) -> DataFrame:
     A cache file is a JSON object from cache key to forecast items. A corrupt one is empty, and
     a key repeated within a file counts by its last occurrence.
     """
-    parsed = object_members(F.col("content"), "array<string>")
+    content = F.col("content")
+    written = object_members(content, "array<string>")
+    without_strings = F.zip_with(
+        written,
+        object_members(without_quotes_in_strings(content), "array<string>"),
+        lambda one, bare: one.withField("value", unless_strings(one["value"], bare["value"])),
+    )
+    parsed = F.when(has_quotes_in_strings(content), without_strings).otherwise(written)
     members = files.select("file_id", F.posexplode(parsed)).select(
         "file_id", "pos", F.col("col.key").alias("cache_key"), F.col("col.value").alias("items")
     )
