@@ -104,7 +104,8 @@ def test_no_wind_estimate_depends_on_the_wind_of_its_own_day(frame):
     calm, stormy = estimates_with([10.1, *others]), estimates_with([float("inf"), *others])
     assert calm[0] == stormy[0] and calm[1:] != stormy[1:]
     assert np.isfinite(stormy).all()
-    assert estimates_with([5.0]) == [None] + [5.0] * 8
+    for speed in (5.0, 5e6, 1e300):
+        assert estimates_with([speed]) == [None] + [pytest.approx(speed, rel=1e-12)] * 8
 
 
 def area_under_curve(labels, scores):

@@ -1,6 +1,6 @@
 """Checking scraped yearly anomalies, and the warming that they show."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildclime.functions.parsing import parse_decimal, parse_year
@@ -105,25 +105,26 @@ def decade_means(records: DataFrame) -> DataFrame:
 
 def warming_trends(records: DataFrame, min_years: int = 3) -> DataFrame:
     """Per region, the least-squares line of anomaly on year and its value for the next year."""
-    fits = (
+    year, anomaly, region = F.col("year"), F.col("anomaly"), Window.partitionBy("region")
+    line = {
+        "slope": F.regr_slope(anomaly, year).over(region),
+        "mean_year": F.avg(year).over(region),
+        "mean_anomaly": F.avg(anomaly).over(region),
+    }
+
+    def fitted(at: Column) -> Column:
+        return F.col("mean_anomaly") + F.col("slope") * (at - F.col("mean_year"))
+
+    return (
         _yearly_series(records)
+        .withColumns(line)
         .groupBy("region")
         .agg(
             F.count("*").alias("year_count"),
-            F.max("year").alias("last_year"),
-            F.regr_slope("anomaly", "year").alias("slope"),
-            F.regr_intercept("anomaly", "year").alias("intercept"),
-            F.var_pop("anomaly").alias("variance"),
-            F.covar_pop("anomaly", "year").alias("covariance"),
+            F.max(year).alias("last_year"),
+            (F.max("slope") * 10).alias("slope_per_decade"),
+            F.max_by(fitted(year + 1), year).alias("next_anomaly"),
+            F.sqrt(F.avg((anomaly - fitted(year)) ** 2)).alias("rmse"),
         )
-    )
-    slope = F.col("slope")
-    unexplained = F.greatest(F.col("variance") - slope * F.col("covariance"), F.lit(0.0))
-    return fits.where(F.col("year_count") >= min_years).select(
-        "region",
-        "year_count",
-        "last_year",
-        (slope * 10).alias("slope_per_decade"),
-        (F.col("intercept") + slope * (F.col("last_year") + 1)).alias("next_anomaly"),
-        F.sqrt(unexplained).alias("rmse"),
+        .where(F.col("year_count") >= min_years)
     )

@@ -5,6 +5,7 @@ locations. It needs only sums, so each row gets the exact fit to all rows but it
 """
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from wildclime.operators.joins import lookup
 from wildclime.operators.survivors import keep_first
 from wildclime.schemas import DAY_KEY
-from wildclime.scratch import materialize, materialize_measured
+from wildclime.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
 # Sums of decimals are exact: they do not depend on row order, and a row leaves no trace in a
-# sum that it is subtracted from. Speeds are limited for training only so that they fit.
+# sum that it is subtracted from. Speeds are counted in a unit large enough for all to fit.
 _EXACT = "decimal(24,9)"
-_HIGHEST_SPEED = 1e6
+_SPEED_BITS = 24
 # Pulls the effect of rain towards zero while few days show it.
 _RIDGE = 5.0
 
@@ -34,16 +35,20 @@ def _rain_moments(sums: dict[str, Column]) -> tuple[Column, Column]:
 def estimate_wind(weather: DataFrame, details: DataFrame) -> tuple[DataFrame, float | None]:
     """Each weather row's observed, estimated and filled wind, and the held-out RMSE in km/h.
 
-    A stored wind of zero is a placeholder, not an observation.
+    A stored wind of zero is a placeholder, not an observation. An infinite one is passed on as
+    observed, but nothing is learned from it.
     """
     observed = F.when(F.col("wind_speed") > 0, F.col("wind_speed")).alias("observed_wind")
-    days = materialize(
+    finite = F.when(F.col("observed_wind") < math.inf, F.col("observed_wind"))
+    days, speeds = materialize_measured(
         lookup(weather, keep_first(details, DAY_KEY, ["id"]), DAY_KEY, "left").select(
             *DAY_KEY, observed, (F.col("precipitation") > 0).cast("int").alias("is_wet")
-        )
+        ),
+        highest=F.max(finite),
     )
-    seen, is_wet = F.isnotnull("observed_wind").cast("int"), F.col("is_wet")
-    speed = F.least(F.zeroifnull("observed_wind"), F.lit(_HIGHEST_SPEED))
+    unit = 2.0 ** max(0, math.frexp(speeds["highest"] or 0)[1] - _SPEED_BITS)
+    seen, is_wet = finite.isNotNull().cast("int"), F.col("is_wet")
+    speed = F.zeroifnull(finite) / unit
     own = {
         "days": seen,
         "wet": seen * is_wet,
@@ -75,12 +80,12 @@ def estimate_wind(weather: DataFrame, details: DataFrame) -> tuple[DataFrame, fl
     estimate = F.col("estimate")
     filled = (
         lookup(days, levels, ["location_id"], "left")
-        .withColumn("estimate", F.coalesce(dry_level + rain_effect * is_wet, anywhere))
+        .withColumn("estimate", F.coalesce(dry_level + rain_effect * is_wet, anywhere) * unit)
         .withColumn("estimated_wind", F.when(estimate < 0, 0.0).otherwise(estimate))
         .withColumn("filled_wind", F.coalesce("observed_wind", "estimated_wind"))
         .select(*DAY_KEY, "observed_wind", "estimated_wind", "filled_wind")
     )
-    error = F.col("observed_wind") - F.col("estimated_wind")
+    error = finite - F.col("estimated_wind")
     filled, quality = materialize_measured(filled, rmse=F.sqrt(F.avg(error * error)))
     logger.info("wind model: held-out RMSE %s km/h on %s days", quality["rmse"], totals["days"])
     return filled, quality["rmse"]
