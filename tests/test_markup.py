@@ -1,12 +1,15 @@
 """Record extraction against a tree built by the standard parser, on made-up tag soup."""
 
 import random
+import time
 from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from wildclime.schemas import ANOMALY_PAGES
 from wildclime.sources.markup import Field, Selector, html_records
+from wildclime.sources.pages import anomaly_table_rows
 
 PIECES = [
     *['<li class="r">', "<LI CLASS='x\tr'>", "<li class=r>", '<li class="rr">', "</li>", "</LI >"],
@@ -67,3 +70,11 @@ def test_records_equal_those_of_a_parsed_tree(frame):
     records = html_records(F.col("html"), Selector("li", "r"), fields)
     found = rows_of(frame("id int, html string", enumerate(pages)).select("id", records))
     assert found == [(number, list(expected_records(page))) for number, page in enumerate(pages)]
+
+
+def test_stray_end_tags_cost_no_search_of_the_open_ones(frame):
+    page = '<tr role="row"><td><a>2020</a></td></p>' * 60_000
+    pages = frame(ANOMALY_PAGES, [(1, "", "globe", page)])
+    started = time.perf_counter()
+    assert anomaly_table_rows(pages).count() == 59_999
+    assert time.perf_counter() - started < 20

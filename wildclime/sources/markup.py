@@ -76,7 +76,7 @@ def _find_records(page: str, opener: Selector, read_start_tag: Callable) -> list
     An element belongs to the innermost open record alone, so no two records share a value even
     where end tags are missing. An end tag also closes whatever was left open inside its element.
     """
-    records, open_tags, outer = [], [], []
+    records, open_tags, outer, open_count = [], [], [], defaultdict(int)
     record, texts = None, ()
     for _, end_tag, start_tag, text in _TOKEN.findall(page):
         if start_tag:
@@ -84,6 +84,7 @@ def _find_records(page: str, opener: Selector, read_start_tag: Callable) -> list
             if tag in _VOID_TAGS:
                 continue
             open_tags.append(tag)
+            open_count[tag] += 1
             outer.append((record, texts))
             for selector in matched:
                 if selector == opener:
@@ -94,10 +95,11 @@ def _find_records(page: str, opener: Selector, read_start_tag: Callable) -> list
                     record[selector].append((attributes, texts[-1]))
             if start_tag.endswith((f"{tag}/", " /", '"/', "'/")):
                 end_tag = tag
-        if end_tag and (tag := end_tag.lower()) in reversed(open_tags):
-            while open_tags.pop() != tag:
-                outer.pop()
-            record, texts = outer.pop()
+        if end_tag and open_count[tag := end_tag.lower()]:
+            closed = None
+            while closed != tag:
+                closed, (record, texts) = open_tags.pop(), outer.pop()
+                open_count[closed] -= 1
         elif text:
             for pieces in texts:
                 pieces.append(text)
