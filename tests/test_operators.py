@@ -12,9 +12,9 @@ from wildclime.operators.clustering import k_means
 from wildclime.operators.components import lowest_reachable
 from wildclime.operators.joins import absent_from
 from wildclime.operators.numbering import number_rows, through_nth
-from wildclime.operators.set_similarity import similar_sets
-from wildclime.operators.spelling import nearest_words
-from wildclime.operators.substrings import first_containing, substring_index
+from wildclime.operators.set_similarity import candidate_pairs, similar_sets
+from wildclime.operators.spelling import nearest_words, word_keys
+from wildclime.operators.substrings import first_containing, search_once, substring_index
 from wildclime.operators.survivors import keep_first, keep_last
 
 
@@ -71,9 +71,22 @@ def test_first_containing_equals_a_scan_of_all_texts(frame):
         needle: [i for i, text in enumerate(texts) if text is not None and needle in text]
         for needle in needles
     }
-    index = substring_index(frame("id bigint, text string", enumerate(texts)))
-    found = first_containing(frame("needle string", zip(needles)), index)
-    assert dict(found.collect()) == {needle: ids[0] for needle, ids in holders.items() if ids}
+    expected = {needle: ids[0] for needle, ids in holders.items() if ids}
+    texts = frame("id bigint, text string", enumerate(texts))
+    needles = frame("needle string", zip(needles))
+    assert dict(first_containing(needles, substring_index(texts)).collect()) == expected
+    assert dict(search_once(needles, texts).collect()) == expected
+
+
+def test_an_index_holds_only_pieces_of_the_wanted_sizes(frame):
+    index = substring_index(frame("id bigint, text string", [(1, "Lima"), (2, "Li")]), [0, 3])
+    assert rows_of(index, "piece", "id") == [("", 1), ("Lim", 1), ("ima", 1)]
+
+
+def test_a_word_has_few_keys_however_long_it_is(frame):
+    words = frame("word string", [("x" * length,) for length in (12, 14, 40, 1000)])
+    counts = word_keys(words).groupBy(F.length("word")).count()
+    assert rows_of(counts) == [(12, 79), (14, 106), (40, 75), (1000, 75)]
 
 
 def edit_distance(one, other):
@@ -119,8 +132,7 @@ def test_components_of_chains_hubs_and_random_links(frame):
     assert rows_of(lowest_reachable(frame("a int, b int", links))) == sorted(expected)
 
 
-@pytest.mark.parametrize("bucket_size", [64, 1])
-def test_similar_sets_have_exact_figures_and_few_are_missed(frame, bucket_size):
+def test_similar_sets_are_exact_nearly_complete_and_alike_for_every_bucket_size(frame):
     rng = random.Random(4)
     cores = [rng.sample(range(1, 400), rng.randint(2, 14)) for _ in range(25)]
     sets = [{0, *(e for e in rng.choice(cores) if rng.random() < 0.8)} for _ in range(200)]
@@ -130,12 +142,22 @@ def test_similar_sets_have_exact_figures_and_few_are_missed(frame, bucket_size):
         if 2 * len(one & other) >= len(one | other)
     }
     members = [(i, element) for i, elements in enumerate(sets) for element in elements]
-    found = rows_of(similar_sets(frame("set_id int, element int", members * 2), 0.5, bucket_size))
+    members = frame("set_id int, element int", members * 2)
+    found, *others = (rows_of(similar_sets(members, 0.5, size)) for size in (4, 1, 10**9))
+    assert others == [found, found]
     assert len(found) == len(set(found)) >= 0.98 * len(expected)
     assert set(found) <= expected
     assert all(pair[-1] < 1 for pair in expected - set(found))
 
 
+@pytest.mark.parametrize("bucket_size", [64, 1])
+def test_sets_drawn_from_one_small_pool_are_seldom_candidates(frame, bucket_size):
+    rng = random.Random(5)
+    members = [(i, element, 20) for i in range(1000) for element in rng.sample(range(200), 20)]
+    pairs = candidate_pairs(frame("set_id int, element int, size int", members), 0.5, bucket_size)
+    assert pairs.count() < 0.001 * (1000 * 999 // 2)
+
+
 def test_a_large_group_of_equal_sets_gives_each_pair_once(spark):
     members = spark.range(1100).select(F.col("id").alias("set_id"), F.lit("only").alias("element"))
     pairs = similar_sets(members, 0.5).where("set_a < set_b")

@@ -3,8 +3,8 @@
 Three steps keep the work near the size of the input plus that of the result:
 
 1. Equal sets are collapsed, and only one of them goes on.
-2. MinHash bands propose pairs. A bucket too crowded for that, as when one element is in most
-   sets, hands its sets to an exact filter that matches them on their rarest elements alone.
+2. MinHash bands propose pairs. In a bucket too crowded for that, as when one element is in most
+   sets, sets meet only where they also share one of their rarest elements. That loses no pair.
 3. Proposed pairs are measured exactly, by joins. No set is ever gathered in one row or task.
 """
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from wildclime.operators.joins import lookup
 from wildclime.scratch import materialize, materialize_measured
 
-_BAND_SIZE = 3
-_MISS_RATE = 0.005
+_BAND_SIZE = 5
+_MISS_RATE = 0.01
 _SLICE_SIZE = 10_000
 _TILE_SIZE = 1000
 _TIE_CLASSES = 1024
@@ -28,26 +28,30 @@ def similar_sets(members: DataFrame, threshold: float, bucket_size: int = 64) ->
     """From rows of ``set_id`` and ``element``: ``set_a`` < ``set_b``, ``shared``, ``similarity``.
 
     The figures are exact and equal sets are always found. A pair at the threshold is missed
-    with a probability of at most 0.5%, and more similar pairs less often. ``bucket_size`` only
-    decides which of the two filters proposes a pair.
+    with a probability of at most 1%, and more similar pairs less often. The result is the same
+    for every ``bucket_size``, the most sets that are paired with each other without a filter.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
-    bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**_BAND_SIZE))
     members = materialize(members.select("set_id", "element").distinct())
     sets = materialize(_sets_with_leaders(members))
     leaders = sets.where(F.col("set_id") == F.col("leader")).select("set_id", "size")
     members = materialize(lookup(members, leaders, ["set_id"]))
+    measured = _measure(materialize(candidate_pairs(members, threshold, bucket_size)), members)
+    return _expand(measured.where(F.col("similarity") >= threshold), sets)
 
+
+def candidate_pairs(members: DataFrame, threshold: float, bucket_size: int) -> DataFrame:
+    """The pairs worth measuring, from rows of ``set_id``, ``element`` and the set's ``size``."""
+    bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**_BAND_SIZE))
     buckets, seen = materialize_measured(_shared_buckets(members, bands), most=F.max("crowd"))
-    proposed = _bucket_pairs(buckets.where(F.col("crowd") <= bucket_size))
+    roomy = buckets.where(F.col("crowd") <= bucket_size)
+    proposed = _pairs(roomy, roomy, ["bucket"])
     if (seen["most"] or 0) > bucket_size:
-        crowded = buckets.where(F.col("crowd") > bucket_size).select("set_id").distinct()
-        remaining = lookup(members, crowded, ["set_id"], "left_semi")
-        proposed = proposed.union(_rare_element_pairs(remaining, threshold))
-    feasible = proposed.where(F.col("small.size") >= threshold * F.col("large.size") - _SLACK)
-    measured = _measure(materialize(feasible.distinct()), members)
-    return _expand(measured.where(F.col("similarity") >= threshold), sets)
+        crowded = buckets.where(F.col("crowd") > bucket_size).select("set_id", "bucket")
+        proposed = proposed.union(_rare_element_pairs(members, crowded, threshold))
+    feasible = F.col("small.size") >= threshold * F.col("large.size") - _SLACK
+    return proposed.where(feasible).distinct()
 
 
 def _sets_with_leaders(members: DataFrame) -> DataFrame:
@@ -76,19 +80,16 @@ def _shared_buckets(members: DataFrame, bands: int) -> DataFrame:
     return lookup(buckets.drop("band"), shared, ["bucket"])
 
 
-def _pairs(smaller: DataFrame, larger: DataFrame, key: str) -> DataFrame:
-    """Sets that meet on ``key`` as structs ``small`` and ``large``, ordered by size and id."""
+def _pairs(smaller: DataFrame, larger: DataFrame, keys: list[str]) -> DataFrame:
+    """Sets that meet on ``keys`` as structs ``small`` and ``large``, ordered by size and id."""
     one = F.struct("size", "set_id")
-    met = smaller.select(key, one.alias("small")).join(larger.select(key, one.alias("large")), key)
-    return met.where(F.col("small") < F.col("large")).drop(key)
-
-
-def _bucket_pairs(buckets: DataFrame) -> DataFrame:
-    return _pairs(buckets, buckets, "bucket")
+    smaller = smaller.select(*keys, one.alias("small"))
+    met = smaller.join(larger.select(*keys, one.alias("large")), keys)
+    return met.where(F.col("small") < F.col("large")).drop(*keys)
 
 
-def _rare_element_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Every pair that can reach the threshold, found through the rarest element it shares.
+def _rare_element_pairs(members: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of a bucket that can reach the threshold, through the rarest element it shares.
 
     Such a pair shares so many elements that the rarest of them stands early in both sets.
     Elements are ranked in a bounded number of rarity classes, which bounds the window per set.
@@ -96,6 +97,7 @@ def _rare_element_pairs(members: DataFrame, threshold: float) -> DataFrame:
     rarity = F.floor(F.log2(F.count("*")) * 4) * _TIE_CLASSES + F.pmod(
         F.xxhash64("element"), F.lit(_TIE_CLASSES)
     )
+    members = lookup(members, buckets.select("set_id").distinct(), ["set_id"], "left_semi")
     classes = members.groupBy("element").agg(rarity.alias("rarity"))
     ranked = materialize(lookup(members, classes, ["element"]))
     so_far = F.sum("count").over(Window.partitionBy("set_id").orderBy("rarity"))
@@ -106,8 +108,9 @@ def _rare_element_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
     placed = lookup(ranked, rarer, ["set_id", "rarity"])
     share_left = 1 - F.col("rarer") / F.col("size") + _SLACK
-    as_smaller = placed.where(share_left >= 2 * threshold / (1 + threshold))
-    return _pairs(as_smaller, placed.where(share_left >= threshold), "element")
+    as_larger = lookup(placed.where(share_left >= threshold), buckets, ["set_id"])
+    as_smaller = as_larger.where(share_left >= 2 * threshold / (1 + threshold))
+    return _pairs(as_smaller, as_larger, ["bucket", "element"])
 
 
 def _measure(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup
 from wildclime.operators.survivors import keep_first
-from wildclime.scratch import materialize
+from wildclime.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 
-_LONG_WORD = 40
+# Up to this length a word is known by its deletions, beyond it by its segments.
+_LONG_WORD = 14
 _WILDCARD = " "
 
 # An edit removes some characters at a position and puts a text there.
@@ -23,20 +24,63 @@ def nearest_words(words: DataFrame, dictionary: DataFrame, bucket_size: int = 10
 
     The distance counts insertions, deletions and replacements of code points. Ties go to the
     lowest label, and words with no entry within `MAX_EDITS` are left out. Neither words nor
-    entries may contain a space. ``bucket_size`` only decides how a long word is matched.
+    entries may contain a space.
+
+    A word is measured against the entries with which it shares a key. Where more than
+    ``bucket_size`` entries share one, wildcard patterns find the same result without pairs.
     """
-    word_length, entry_length = F.length("word"), F.length("entry")
-    matches = _match_patterns(
-        words.where(word_length <= _LONG_WORD),
-        dictionary.where(entry_length <= _LONG_WORD + MAX_EDITS),
+    entries = materialize(_entry_keys(dictionary))
+    sizes = entries.groupBy("key").agg((F.count("*") > bucket_size).alias("crowded"))
+    probes, seen = materialize_measured(
+        lookup(word_keys(words), sizes, ["key"]), crowded=F.bool_or("crowded")
     )
-    long_words = words.where(word_length > _LONG_WORD)
-    if not long_words.isEmpty():
-        long_entries = dictionary.where(entry_length > _LONG_WORD - MAX_EDITS)
-        matches = matches.union(_match_segments(long_words, long_entries, bucket_size))
+    distance = F.levenshtein("word", "entry", MAX_EDITS)
+    pairs = lookup(probes.where("NOT crowded"), entries, ["key"])
+    matches = pairs.where(distance >= 0).select("word", "label", distance.alias("distance"))
+    if seen["crowded"]:
+        crowded = probes.where("crowded")
+        rivals = lookup(entries, crowded.select("key").distinct(), ["key"], "left_semi")
+        matches = matches.union(
+            _match_patterns(crowded.select("word").distinct(), rivals.drop("key").distinct())
+        )
     return keep_first(matches, ["word"], ["distance", "label"])
 
 
+def word_keys(words: DataFrame) -> DataFrame:
+    """Keys of each ``word``, about a hundred at most. Every entry near enough has one of them.
+
+    Two near words become equal when `MAX_EDITS` characters or fewer are deleted from each. Long
+    words have too many deletions, but one of an entry's three segments escapes two edits, and is
+    looked for wherever they may have shifted it.
+    """
+    is_long = F.length("word") > _LONG_WORD
+    nearby = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
+    shifted = words.where(is_long).withColumn("growth", nearby).withColumn("shift", nearby)
+    segments = _segment_keys(F.col("word"), F.length("word") + F.col("growth"), F.col("shift"))
+    return _deletion_keys(words.where(~is_long), "word").union(shifted.select("word", segments))
+
+
+def _entry_keys(dictionary: DataFrame) -> DataFrame:
+    dictionary, length = dictionary.select("entry", "label"), F.length("entry")
+    short = _deletion_keys(dictionary.where(length <= _LONG_WORD + MAX_EDITS), "entry")
+    long = dictionary.where(length > _LONG_WORD - MAX_EDITS)
+    return short.union(long.select("*", _segment_keys(F.col("entry"), length, F.lit(0))))
+
+
+def _deletion_keys(rows: DataFrame, column: str) -> DataFrame:
+    deletions = _edited(rows.withColumn("pattern", F.col(column)), [_DELETE])
+    return deletions.select(*rows.columns, F.xxhash64("pattern").alias("key"))
+
+
+def _segment_keys(text: Column, entry_length: Column, shift: Column) -> Column:
+    size = F.floor(entry_length / (MAX_EDITS + 1)).cast("int")
+    keys = (
+        F.xxhash64(entry_length, F.lit(part), F.substr(text, part * size + 1 + shift, size))
+        for part in range(MAX_EDITS + 1)
+    )
+    return F.explode(F.array(*keys)).alias("key")
+
+
 def _match_patterns(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Join on patterns in which a wildcard stands for each character that an edit brought in.
 
@@ -77,39 +121,3 @@ def _edited(rows: DataFrame, edits: list[tuple[int, str]]) -> DataFrame:
             )
         )
     return rows.drop("next")
-
-
-def _match_segments(words: DataFrame, dictionary: DataFrame, bucket_size: int) -> DataFrame:
-    """Long words have too many patterns, but one of their three segments escapes two edits.
-
-    Join on that segment, wherever the edits may have shifted it, and measure the whole words.
-    Where too many entries share a segment to measure them all, patterns are used after all.
-    """
-    parts = F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS)))
-    nearby = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
-    size = F.floor(F.col("length") / (MAX_EDITS + 1)).cast("int")
-    start = F.col("part") * size + 1
-    segments = dictionary.select(
-        "entry", "label", F.length("entry").alias("length"), parts.alias("part")
-    ).withColumn("segment", F.substr("entry", start, size))
-    probes = (
-        words.withColumn("growth", nearby)
-        .withColumn("shift", nearby)
-        .withColumn("part", parts)
-        .withColumn("length", F.length("word") + F.col("growth"))
-        .withColumn("segment", F.substr("word", start + F.col("shift"), size))
-    )
-    bucket = ["length", "part", "segment"]
-    sizes = segments.groupBy(*bucket).agg((F.count("*") > bucket_size).alias("crowded"))
-    probes = materialize(lookup(probes.select("word", *bucket).distinct(), sizes, bucket))
-    segments = materialize(lookup(segments, probes.drop("word").distinct(), bucket))
-
-    crowded, distance = F.col("crowded"), F.levenshtein("word", "entry", MAX_EDITS)
-    pairs = lookup(probes.where(~crowded), segments.where(~crowded).drop("crowded"), bucket)
-    measured = pairs.where(distance >= 0).select("word", "label", distance.alias("distance"))
-    return measured.union(
-        _match_patterns(
-            probes.where(crowded).select("word").distinct(),
-            segments.where(crowded).select("entry", "label").distinct(),
-        )
-    )

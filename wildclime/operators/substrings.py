@@ -1,28 +1,31 @@
 """Finding, for many needles at once, the first of many texts that contains each.
 
-Instead of testing every pair, the texts are cut into all their pieces up to a fixed length, which
-turns containment into an equi-join. A longer needle joins on one of its pieces and is then tested
-against the whole text.
+Instead of testing every pair, the texts are cut into all their pieces of the needles' lengths,
+which turns containment into an equi-join. A very long needle joins on its beginning and is then
+tested against the whole text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, narrowed_to
+from wildclime.scratch import materialize_measured
 
 # Longer than any real place name, so that in practice every match is decided by the join.
 _PIECE_LENGTH = 100
 
 
-def substring_index(texts: DataFrame) -> DataFrame:
-    """From rows of ``id`` and ``text``: the lowest id per ``piece``, the empty one included."""
-    length = F.length("text")
-    longest = F.least(length + 1 - F.col("start"), F.lit(_PIECE_LENGTH))
+def substring_index(texts: DataFrame, sizes: Iterable[int] = range(_PIECE_LENGTH + 1)) -> DataFrame:
+    """From rows of ``id`` and ``text``: the lowest id per ``piece``, by default for any needle."""
+    places = F.when(F.col("size") > 0, F.length("text") - F.col("size") + 1).otherwise(1)
     pieces = (
         texts.where(F.col("text").isNotNull())
         .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), length + 1)))
-        .withColumn("size", F.explode(F.sequence(F.least(longest, F.lit(1)), longest)))
+        .withColumn("size", F.explode(F.from_json(F.lit(str(list(sizes))), "array<int>")))
+        .where(places > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), places)))
     )
     return pieces.groupBy(
         F.substr("text", "start", "size").alias("piece"),
@@ -30,6 +33,13 @@ def substring_index(texts: DataFrame) -> DataFrame:
     ).agg(F.min("id").alias("id"))
 
 
+def search_once(needles: DataFrame, texts: DataFrame) -> DataFrame:
+    """`first_containing` through an index of only the lengths that these needles have."""
+    size = F.least(F.length("needle"), F.lit(_PIECE_LENGTH))
+    needles, seen = materialize_measured(needles, sizes=F.collect_set(size))
+    return first_containing(needles, substring_index(texts, sorted(seen["sizes"])))
+
+
 def first_containing(needles: DataFrame, index: DataFrame) -> DataFrame:
     """Per distinct ``needle``, the lowest ``id`` whose text contains it, where there is one."""
     probes = needles.select("needle", F.substring("needle", 1, _PIECE_LENGTH).alias("piece"))

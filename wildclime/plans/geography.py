@@ -10,7 +10,7 @@ from wildclime.functions.text import match_key
 from wildclime.operators.joins import lookup
 from wildclime.operators.loading import record_once
 from wildclime.operators.spelling import nearest_words
-from wildclime.operators.substrings import first_containing, substring_index
+from wildclime.operators.substrings import first_containing, search_once, substring_index
 from wildclime.schemas import AREA_CITIES, LOCATIONS, UNMATCHED_CITIES
 from wildclime.scratch import materialize
 from wildclime.sources.tables import DataFolder
@@ -25,6 +25,8 @@ class Geography:
         self.area_cities = area_cities
         self.locations = locations
         self.named_locations = locations.where(F.col("city").isNotNull())
+        self._city_names = self.named_locations.select("location_id", "city").toDF("id", "text")
+        self._city_index: DataFrame | None = None
 
     @classmethod
     def of(cls, data: DataFolder) -> "Geography":
@@ -33,7 +35,8 @@ class Geography:
     def prepared(self) -> "Geography":
         """A copy whose lookup tables are computed once, for a job that runs many loads."""
         copy = Geography(self.area_cities, self.locations)
-        copy.members, copy._city_index = materialize(self.members), materialize(self._city_index)
+        copy.members = materialize(self.members)
+        copy._city_index = materialize(substring_index(self._city_names))
         return copy
 
     def areas(self, kind: str) -> DataFrame:
@@ -48,11 +51,6 @@ class Geography:
         listed = self.area_cities.select("kind", "area", entries)
         return listed.groupBy("kind", "area", "city").agg((F.min("pos") + 1).alias("member_pos"))
 
-    @cached_property
-    def _city_index(self) -> DataFrame:
-        cities = self.named_locations.select("location_id", "city")
-        return substring_index(cities.toDF("id", "text"))
-
     @cached_property
     def members(self) -> DataFrame:
         """Each area's locations, once, with ``member_pos``, the city's first place in the list."""
@@ -86,7 +84,11 @@ class Geography:
 
     def cities_containing(self, scopes: DataFrame) -> DataFrame:
         """Per distinct ``scope``, the lowest ``location_id`` whose city contains it, if any."""
-        found = first_containing(scopes.select(F.col("scope").alias("needle")), self._city_index)
+        needles = scopes.select(F.col("scope").alias("needle"))
+        if self._city_index is None:
+            found = search_once(needles, self._city_names)
+        else:
+            found = first_containing(materialize(needles), self._city_index)
         return found.toDF("scope", "location_id")
 
 
