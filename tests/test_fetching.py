@@ -7,11 +7,12 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.support import body, item, march, response, rows_of
 from wildclime import schemas
 from wildclime.plans import forecast_cache, programs
-from wildclime.plans.fetching import FetchPolicy, fetch_uncached
+from wildclime.plans.fetching import FetchPolicy, fetch_uncached, replay
 from wildclime.sources import paced_http
 from wildclime.sources.files import FILES
 from wildclime.sources.providers import ANSWERS, LiveProvider, LoggedProvider
@@ -87,11 +88,43 @@ def test_cache_entries_are_replaced_by_a_refresh_alone(store, frame):
 def test_a_log_answers_with_its_distinct_responses_in_turn(frame):
     log = [response(9, "a", "second"), *[response(4, "a", "first", 503)] * 2]
     requests = frame(ANSWERS, [(1, "a", n, None, None) for n in (1, 2, 3)]).drop("status", "body")
-    answers = LoggedProvider(frame(schemas.FORECAST_RESPONSES, log))(requests)
-    expected = [(1, 503, "first"), (2, 200, "second"), (3, None, None)]
+    answers = LoggedProvider(frame(schemas.FORECAST_RESPONSES, log), depth=4)(requests)
+    expected = [(1, 503, None), (2, 200, "second"), (3, None, None)]
     assert rows_of(answers, "attempt", "status", "body") == expected
 
 
+def test_a_replay_holds_only_the_bodies_that_the_run_can_ask_for(store, frame):
+    log = frame(schemas.FORECAST_RESPONSES, [response(n, key, key) for n, key in enumerate("abcd")])
+    locations = frame(schemas.LOCATIONS, [(n, key, None) for n, key in enumerate("abc")])
+    forecast_cache.import_cache_files(store, frame(FILES, [(1, '{"a_5": []}')]))
+    provider = replay(log, store, locations, FetchPolicy(budget=1))
+    requests = frame(ANSWERS, [(1, key, 1, None, None) for key in "abcd"]).drop("status", "body")
+    assert rows_of(provider(requests).dropna(), "body") == [("b",)]
+
+
+def test_a_replay_goes_as_deep_as_the_policy_retries(store, frame):
+    log = [response(n, "a", body(), 503 if n < 5 else 200) for n in range(6)]
+    locations, policy = frame(schemas.LOCATIONS, [(1, "a", None)]), FetchPolicy(retries=5)
+    provider = replay(frame(schemas.FORECAST_RESPONSES, log), store, locations, policy)
+    outcomes = fetch_uncached(store, locations, provider, policy)
+    assert rows_of(outcomes, "outcome", "attempts") == [("fetched", 6)]
+
+
+def test_a_run_that_dies_in_a_later_period_keeps_the_answers_before_it(store, frame):
+    def get(url):
+        if url.endswith("/c"):
+            raise MemoryError
+        return 200, '{"DailyForecasts": []}'
+
+    healthy = ScriptedProvider(frame, a=[200], b=[200], c=[200], d=[200])
+    dying = LiveProvider("https://forecasts.invalid/{provider_key}", 2, 0.01, get=get)
+    with pytest.raises(PythonException, match="MemoryError"):
+        fetch_uncached(store, healthy.locations, dying)
+    assert cached_keys(store) == ["a_5", "b_5"]
+    fetch_uncached(store, healthy.locations, healthy)
+    assert healthy.requests == ["c", "d"]
+
+
 def test_live_requests_keep_to_the_allowance_and_wait_before_retries(store, frame, tmp_path):
     journal = str(tmp_path / "requests")
 

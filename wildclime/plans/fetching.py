@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, stack
-from wildclime.operators.numbering import number_rows
+from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.plans.forecast_cache import add_to_cache, entries_in_answers
 from wildclime.schemas import FORECAST_CACHE, Table
 from wildclime.scratch import materialize_measured
 from wildclime.sources.forecasts import cache_key, item_texts
-from wildclime.sources.providers import Provider
+from wildclime.sources.providers import LoggedProvider, Provider
 from wildclime.store import Store
 from wildclime.vocabulary import FORECAST_DAYS, RATE_LIMITED, SERVED
 
@@ -44,24 +44,38 @@ class FetchPolicy:
         return self.retries + 1
 
 
+def _with_cache_state(store: Store, locations: DataFrame, days: int) -> DataFrame:
+    """Each location's ``cache_key``, and ``cached``, which is null unless the cache has it."""
+    key = cache_key(F.col("provider_key"), days).alias("cache_key")
+    cached = store.read_or_empty(FORECAST_CACHE).select("cache_key", F.lit(True).alias("cached"))
+    wanted = locations.select("location_id", "provider_key", key)
+    return lookup(wanted, cached, ["cache_key"], "left")
+
+
+def replay(
+    responses: DataFrame, store: Store, locations: DataFrame, policy: FetchPolicy = FetchPolicy()
+) -> LoggedProvider:
+    """A provider that answers the next `fetch_uncached` from a log, and loads no other body."""
+    asked = _with_cache_state(store, locations, policy.days).where(F.isnull("cached"))
+    if policy.budget is not None:
+        asked = through_nth(asked, ["location_id"], policy.budget)
+    return LoggedProvider(responses, policy.attempts, asked)
+
+
 def fetch_uncached(
     store: Store, locations: DataFrame, provider: Provider, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
     """Request the uncached locations, cache the successes, and return each location's outcome.
 
     The outcome is 'cached', 'fetched', 'failed', or 'skipped' if the budget ran out before it.
+    Successes are cached as they arrive, so after a run that breaks off only the rest is requested.
     """
-    key = cache_key(F.col("provider_key"), policy.days)
-    cached = store.read_or_empty(FORECAST_CACHE).select("cache_key", F.lit(True).alias("cached"))
-    wanted = locations.select("location_id", "provider_key", key.alias("cache_key"))
-    wanted = lookup(wanted, cached, ["cache_key"], "left")
+    wanted = _with_cache_state(store, locations, policy.days)
     uncached = wanted.where(F.isnull("cached")).select("location_id", "provider_key")
-
     if policy.budget is None:
-        answers, _ = _settle(uncached, provider, policy, policy.attempts)
+        answers, _ = _settle(store, uncached, provider, policy, policy.attempts)
     else:
-        answers = _settle_within_budget(uncached, provider, policy)
-    add_to_cache(store, entries_in_answers(answers.withColumn("cache_key", key)))
+        answers = _settle_within_budget(store, uncached, provider, policy)
 
     return wanted.join(answers.drop("provider_key"), "location_id", "left").select(
         "location_id",
@@ -78,7 +92,7 @@ def fetch_uncached(
 
 
 def _settle(
-    pending: DataFrame, provider: Provider, policy: FetchPolicy, attempts: int
+    store: Store, pending: DataFrame, provider: Provider, policy: FetchPolicy, attempts: int
 ) -> tuple[DataFrame, int]:
     """Ask for all locations at once, then again for the rate-limited ones.
 
@@ -87,24 +101,34 @@ def _settle(
     """
     items = F.when(F.col("status") == SERVED, item_texts(F.col("body"), policy.days))
     retried = F.col("status").eqNullSafe(RATE_LIMITED) & (F.col("attempt") < attempts)
-    settled, spent = [], 0
+    key = cache_key(F.col("provider_key"), policy.days)
+    settled, spent = [_LAST_ANSWERS.empty(store.spark)], 0
     for attempt in range(1, attempts + 1):
         requests = pending.select("location_id", "provider_key", F.lit(attempt).alias("attempt"))
-        answers, seen = materialize_measured(
-            _LAST_ANSWERS.conform(provider(requests).withColumn("items", items)),
-            requests=F.count("*"),
-            retries=F.count_if(retried),
-        )
-        spent += seen["requests"]
-        settled.append(answers.where(~retried))
-        if not seen["retries"]:
+        reply, limited = provider(requests), []
+        for instalment in [reply] if isinstance(reply, DataFrame) else reply:
+            answers, seen = materialize_measured(
+                _LAST_ANSWERS.conform(instalment.withColumn("items", items)),
+                requests=F.count("*"),
+                successes=F.count("items"),
+                retries=F.count_if(retried),
+            )
+            if seen["successes"]:
+                add_to_cache(store, entries_in_answers(answers.withColumn("cache_key", key)))
+            if seen["retries"]:
+                limited.append(answers.where(retried))
+            settled.append(answers.where(~retried))
+            spent += seen["requests"]
+        if not limited:
             break
-        pending = answers.where(retried)
+        pending = stack(limited)
         time.sleep(policy.retry_delay)
     return stack(settled), spent
 
 
-def _settle_within_budget(pending: DataFrame, provider: Provider, policy: FetchPolicy) -> DataFrame:
+def _settle_within_budget(
+    store: Store, pending: DataFrame, provider: Provider, policy: FetchPolicy
+) -> DataFrame:
     """Spend the budget as if each location, in id order, finished its retries before the next.
 
     A wave takes as many locations as the remaining budget covers even if all use every retry,
@@ -116,7 +140,7 @@ def _settle_within_budget(pending: DataFrame, provider: Provider, policy: FetchP
     while budget > 0 and served < queue.count:
         size = max(budget // policy.attempts, 1)
         wave = queue.rows.where(F.col("turn").between(served + 1, served + size))
-        answers, spent = _settle(wave, provider, policy, min(policy.attempts, budget))
+        answers, spent = _settle(store, wave, provider, policy, min(policy.attempts, budget))
         settled.append(answers)
         budget -= spent
         served += size

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wildclime.plans import audit, categories, forecast_cache, habitats, programs, reports
+from wildclime.plans.fetching import replay
 from wildclime.plans.geography import Geography
 from wildclime.schemas import (
     ANOMALY_RECORDS,
@@ -17,8 +18,6 @@ from wildclime.schemas import (
     YEARLY_ANOMALIES,
 )
 from wildclime.scratch import scratch_folder
-from wildclime.session import concurrently
-from wildclime.sources.providers import LoggedProvider
 from wildclime.sources.tables import DataFolder
 
 
@@ -110,12 +109,9 @@ def bootstrap_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load weather, cache first, write every report, and return the statistics per location."""
     data = DataFolder(spark, data_dir)
-    store = data.trial_store(*CITY_TABLES)
-    _, provider = concurrently(
-        spark,
-        lambda: forecast_cache.import_cache_files(store, data.landed("forecast_cache")),
-        lambda: LoggedProvider(data.read(FORECAST_RESPONSES)),
-    )
+    store, locations = data.trial_store(*CITY_TABLES), data.read(LOCATIONS)
+    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
+    provider = replay(data.read(FORECAST_RESPONSES), store, locations)
     counts = categories.counts_in_listings(data.read(SPECIES_RECORDS))
     folder = output or scratch_folder(spark, "reports")
-    return programs.load_and_report(store, data.read(LOCATIONS), provider, counts, folder)
+    return programs.load_and_report(store, locations, provider, counts, folder)

@@ -1,13 +1,15 @@
 """Checking, caching, fetching and loading forecasts."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildclime.operators.joins import lookup
 from wildclime.operators.loading import repeated_runs
 from wildclime.plans import audit, forecast_cache, programs, responses, weather_load
-from wildclime.plans.fetching import FetchPolicy, fetch_uncached
+from wildclime.plans.fetching import FetchPolicy, fetch_uncached, replay
 from wildclime.schemas import FORECAST_RESPONSES, LOCATIONS, WEATHER, WEATHER_DETAILS
-from wildclime.session import concurrently
 from wildclime.sources.forecasts import cached_forecasts, read_cache_files
 from wildclime.sources.providers import LoggedProvider
 from wildclime.sources.tables import DataFolder
@@ -43,13 +45,10 @@ def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fetch_from_log(data: DataFolder, policy: FetchPolicy) -> DataFrame:
-    store = data.trial_store()
-    _, provider = concurrently(
-        data.spark,
-        lambda: forecast_cache.import_cache_files(store, data.landed("forecast_cache")),
-        lambda: LoggedProvider(data.read(FORECAST_RESPONSES), policy.attempts),
-    )
-    return fetch_uncached(store, data.read(LOCATIONS), provider, policy)
+    store, locations = data.trial_store(), data.read(LOCATIONS)
+    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
+    provider = replay(data.read(FORECAST_RESPONSES), store, locations, policy)
+    return fetch_uncached(store, locations, provider, policy)
 
 
 def fetch_missing_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +62,38 @@ def fetch_within_budget(spark: SparkSession, data_dir: str, budget: int = 5) ->
     return outcomes.select("location_id", "outcome", "attempts")
 
 
+def resume_forecast_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break a fetch off before its retries and run it again; show which run cached a location."""
+    data = DataFolder(spark, data_dir)
+    store, locations = data.trial_store(), data.read(LOCATIONS)
+    forecast_cache.import_cache_files(store, data.landed("forecast_cache"))
+    provider = replay(data.read(FORECAST_RESPONSES), store, locations)
+
+    def failing_on_retry(requests: DataFrame) -> DataFrame:
+        if not requests.where("attempt > 1").isEmpty():
+            raise ConnectionAbortedError("the provider has gone")
+        return provider(requests)
+
+    with suppress(ConnectionAbortedError):
+        fetch_uncached(store, locations, failing_on_retry)
+    rerun = fetch_uncached(store, locations, provider).drop("item_count")
+    requested = F.col("origin") == "request"
+    cached_in = F.when(F.col("outcome") == "fetched", 2).otherwise(requested.cast("int"))
+    return lookup(rerun, forecast_cache.describe_cache(store), ["cache_key"], "left").select(
+        "location_id",
+        cached_in.alias("cached_in"),
+        F.col("attempts").alias("rerun_attempts"),
+        F.when(requested, F.col("item_count")).alias("item_count"),
+    )
+
+
 def refresh_weather_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discard the cache, request every location from the log, and store and return the new days."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(WEATHER, WEATHER_DETAILS)
-    provider = LoggedProvider(data.read(FORECAST_RESPONSES))
-    load = programs.collect_weather(store, data.read(LOCATIONS), provider, refresh=True)
+    locations, policy = data.read(LOCATIONS), FetchPolicy()
+    provider = LoggedProvider(data.read(FORECAST_RESPONSES), policy.attempts, asked=locations)
+    load = programs.collect_weather(store, locations, provider, policy, refresh=True)
     return load.rows.select(*weather_load.DAY_COLUMNS)
 
 

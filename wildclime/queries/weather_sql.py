@@ -105,6 +105,12 @@ FROM (SELECT *, 5 + attempts - sum(attempts) OVER (ORDER BY location_id) AS budg
       FROM ({FETCH_MISSING_FORECASTS}))
 """
 
+RESUME_FORECAST_FETCH = f"""
+SELECT location_id, cached_in, if(cached_in = 1, 0, attempts) AS rerun_attempts, item_count
+FROM (SELECT *, if(outcome = 'failed', NULL, least(attempts, 2)) AS cached_in
+      FROM ({FETCH_MISSING_FORECASTS}))
+"""
+
 REFRESH_WEATHER_STORE = f"WITH {LAST_ATTEMPTS} {new_days('last_attempts')}"
 
 LOAD_WEATHER_FROM_CACHE = f"WITH {FILE_CACHE} {new_days('cached_locations')}"

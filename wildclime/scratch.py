@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
 
+_LISTED_VALUES = 100
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -66,11 +68,32 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 
 def materialize_with_span(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    """Like `materialize`, also returning a filter for the range of values in one column.
+    """Like `materialize`, also returning a filter that every value in one column passes.
 
-    Applied to a stored table, the filter lets the scan skip what cannot concern these rows.
+    Applied to a stored table that is sorted by the column, the filter lets the scan skip what
+    cannot concern these rows. It lists the values if they are few, and else gives their range.
     """
-    ends = {"low": F.min(column).cast("string"), "high": F.max(column).cast("string")}
-    rows, seen = materialize_measured(rows, **ends)
-    low, high = (F.lit(seen[end]).cast(rows.schema[column].dataType) for end in ends)
-    return rows, F.col(column).between(low, high)
+    value = F.col(column)
+    rows, seen = materialize_measured(
+        rows,
+        low=F.min(value).cast("string"),
+        high=F.max(value).cast("string"),
+        nulls=F.bool_or(value.isNull()),
+        distinct=F.approx_count_distinct(value, 0.2),
+    )
+
+    def typed(text: str | None) -> Column:
+        return F.lit(text).cast(rows.schema[column].dataType)
+
+    if seen["low"] != seen["high"] and seen["distinct"] <= _LISTED_VALUES:
+        texts = rows.select(value.cast("string")).distinct().collect()
+        span = _any_of([value == typed(text) for (text,) in texts])
+    else:
+        span = value.between(typed(seen["low"]), typed(seen["high"]))
+    return rows, span | value.isNull() if seen["nulls"] else span
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced OR. Parquet skips pages by each of its terms, but by only the ends of an IN."""
+    middle = len(tests) // 2
+    return _any_of(tests[:middle]) | _any_of(tests[middle:]) if middle else tests[0]

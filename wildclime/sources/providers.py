@@ -1,10 +1,11 @@
 """Sources of forecast responses.
 
 A provider is any function from requests (``location_id``, ``provider_key``, ``attempt``) to the
-same rows with ``status`` and ``body``. The status is null if no answer came.
+same rows with ``status`` and ``body``. The status is null if no answer came. A slow provider
+yields its answers in instalments, so that each can be cached before the next is requested.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 from wildclime.operators.joins import lookup
 from wildclime.operators.numbering import number_rows
 from wildclime.schemas import Table
-from wildclime.scratch import materialize, scratch_folder
+from wildclime.scratch import materialize, materialize_measured
 from wildclime.sources.paced_http import Answer, http_get, paced_requests
-from wildclime.vocabulary import HOURLY_ALLOWANCE
+from wildclime.vocabulary import HOURLY_ALLOWANCE, SERVED
 
-Provider = Callable[[DataFrame], DataFrame]
+Provider = Callable[[DataFrame], DataFrame | Iterable[DataFrame]]
 
 ANSWERS = Table(
     "answers",
@@ -28,25 +29,34 @@ ANSWERS = Table(
     body="string",
 )
 
+_BROADCAST_RESPONSES = 4_000_000
+
 
 class LoggedProvider:
     """Answers from a request log: attempt n gets the key's nth distinct response, up to ``depth``.
 
-    ``depth`` must be at least the number of attempts that the retry policy allows.
+    ``depth`` is the number of attempts that the retry policy allows. Only served responses keep
+    their body, and if ``asked`` lists provider keys, only those are answered.
     """
 
-    def __init__(self, responses: DataFrame, depth: int = 4) -> None:
+    def __init__(self, responses: DataFrame, depth: int, asked: DataFrame | None = None) -> None:
+        heads = responses.select("provider_key", "response_id")
+        if asked is not None:
+            heads = lookup(heads, asked.select("provider_key"), ["provider_key"], "left_semi")
         # Responses are ranked without their bodies, and Spark applies the rank limit in every
         # task before the shuffle, so a key that fills the log costs no more than any other.
         arrival = Window.partitionBy("provider_key").orderBy("response_id")
-        earliest = (
-            responses.select("provider_key", "response_id")
-            .distinct()
+        earliest, seen = materialize_measured(
+            heads.distinct()
             .select("response_id", F.row_number().over(arrival).alias("attempt"))
-            .where(F.col("attempt") <= depth)
+            .where(F.col("attempt") <= depth),
+            count=F.count("*"),
         )
-        answers = lookup(responses, earliest, ["response_id"]).select(*ANSWERS.columns[1:])
-        self._answers = materialize(answers.distinct())
+        if seen["count"] <= _BROADCAST_RESPONSES:
+            earliest = F.broadcast(earliest)
+        served = responses.withColumn("body", F.when(F.col("status") == SERVED, F.col("body")))
+        answers = served.join(earliest, "response_id").select(*ANSWERS.columns[1:])
+        self._answers = materialize(answers.dropDuplicates(["provider_key", "attempt"]))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         return lookup(requests, self._answers, ["provider_key", "attempt"], "left")
@@ -57,8 +67,8 @@ class LiveProvider:
     """Asks the provider over HTTP, at most ``allowance`` times per ``period`` seconds in all.
 
     Requests run in ``lanes`` tasks, each paced to its share of the allowance, however large the
-    cluster is. Answers are saved period by period, so a lost executor repeats at most one lane
-    of one period. Speculative execution would double a lane and must be off.
+    cluster is. Answers come period by period, so a lost executor repeats at most one lane of
+    one period. Speculative execution would double a lane and must be off.
 
     ``url_template`` is the address with ``{provider_key}`` in place of the location's key.
     """
@@ -73,18 +83,12 @@ class LiveProvider:
         if not 1 <= self.lanes <= self.allowance:
             raise ValueError("lanes must be between 1 and the allowance")
 
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        spark = requests.sparkSession
-        if spark.conf.get("spark.speculation", "false").lower() == "true":
+    def __call__(self, requests: DataFrame) -> Iterator[DataFrame]:
+        if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off, or requests exceed the allowance")
         queue = number_rows(requests, ["location_id"], "turn", start=0)
-        if not queue.count:
-            return ANSWERS.empty(spark)
         pause = self.period / (self.allowance // self.lanes)
         ask = paced_requests(self.url_template, pause, self.get)
-        folder = scratch_folder(spark, "answers")
         for first in range(0, queue.count, self.allowance):
             due = queue.rows.where(F.col("turn").between(first, first + self.allowance - 1))
-            answers = due.drop("turn").repartition(self.lanes).mapInPandas(ask, ANSWERS.ddl)
-            answers.write.mode("append").parquet(folder)
-        return spark.read.schema(ANSWERS.ddl).parquet(folder)
+            yield due.drop("turn").repartition(self.lanes).mapInPandas(ask, ANSWERS.ddl)
