@@ -2,9 +2,11 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, item, march, rows_of, run_sql, text_of
+from tests.support import arrow_table, assert_same_rows, item, march, rows_of, run_sql, text_of
+from wildclime import schemas
 from wildclime.cli import main
 from wildclime.queries import reports_sql
 from wildclime.schemas import CLIMATE, SPECIES, WEATHER
@@ -48,6 +50,36 @@ def test_converted_documents_load_in_file_order(spark, odd_dir, tmp_path, store)
     assert rows_of(store.read(SPECIES)) == [(1, "Wren", None, None, 1)]
 
 
+def test_streams_continue_a_region_store_loaded_from_documents(spark, tmp_path, store):
+    documents = {"anomalies": [["globe", "2020", "1"]], "species": {"A": {"Common Name": "Wren"}}}
+    listings = [(1, "A", "Lark", None, None, None), (2, "B", "Lynx", None, None, None)]
+    arriving = {
+        "anomalies": arrow_table(schemas.ANOMALY_RECORDS, [(1, "africa", "2021", "2")]),
+        "species": arrow_table(schemas.SPECIES_RECORDS, listings),
+    }
+    snapshots, inbox = tmp_path / "snapshots", tmp_path / "inbox"
+    for kind, content in documents.items():
+        for folder in (snapshots, inbox):
+            (folder / kind).mkdir(parents=True)
+        (snapshots / kind / "1.json").write_text(json.dumps(content))
+        pq.write_table(arriving[kind], inbox / kind / "1.parquet")
+    run("load-regions", snapshots=snapshots, layout="document", region_store=store.root)
+    run("stream-regions", inbox=inbox, region_store=store.root)
+    assert rows_of(store.read(schemas.YEARLY_ANOMALIES)) == [(1, 0, 2020, 1.0), (2, 1, 2021, 2.0)]
+    facts = store.read(schemas.SPECIES_FACTS)
+    assert rows_of(facts, "id", "common_name") == [(1, "Wren"), (2, "Lynx")]
+
+
+def test_compacting_passes_over_missing_tables_and_appends_go_on(frame, store):
+    rows = [(n, f"name {-n}", None, None, 1) for n in range(4)]
+    for row in rows[:3]:
+        store.append(SPECIES, frame(SPECIES, [row]))
+    run("compact", store=store.root)
+    assert len(store.read(SPECIES).inputFiles()) == 1
+    store.append(SPECIES, frame(SPECIES, rows[3:]))
+    assert rows_of(store.read(SPECIES)) == rows
+
+
 def test_saved_cache_files_are_loaded_without_a_request(spark, odd_dir, tmp_path, store):
     (tmp_path / "cache.json").write_text(json.dumps({"k2_5": [item(4, 12.5)]}))
     # The address is made up for the test, and with no budget it is never asked.

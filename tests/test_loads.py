@@ -1,16 +1,19 @@
 """What the loads leave in the store: first writes, caps, reruns, interruptions and quarantine."""
 
+import json
+
 import pytest
 
 from tests.support import FailingStore, Interrupted, body, item, march, response, rows_of
 from wildclime import schemas
-from wildclime.operators.loading import RejectedInput
-from wildclime.plans import climate_load, region_store, species_load, weather_load
+from wildclime.operators.loading import ChangedSource, RejectedInput
+from wildclime.plans import climate_load, forecast_cache, region_store, species_load, weather_load
 from wildclime.plans.geography import Geography, report_unmatched_cities
 from wildclime.plans.responses import validate_responses
 from wildclime.schemas import CLIMATE, FORECAST_RESPONSES, SPECIES, WEATHER, WEATHER_DETAILS
 from wildclime.scratch import materialize
 from wildclime.sources.files import FILES
+from wildclime.sources.forecasts import Placeholders, cached_forecasts
 from wildclime.sources.tables import standard_area_cities, standard_locations
 from wildclime.vocabulary import CORE_CITIES
 
@@ -65,6 +68,36 @@ def test_the_first_forecast_of_a_day_stays_until_revisions_are_merged(store, fra
     assert rows_of(store.read(WEATHER)) == [(1, 2, march(1), 25.0, 50.0, 0.0), second_day]
 
 
+def test_a_day_inserted_by_a_merge_gets_its_wind(store, frame, locations):
+    log = frame(FORECAST_RESPONSES, [response(1, "k2", body(item(1, wind=7.0)))])
+    weather_load.merge_revisions(store, log, locations)
+    assert rows_of(store.read(WEATHER_DETAILS)) == [(1, 2, march(1), 7.0)]
+
+
+def test_placeholders_can_be_overridden(store, frame, locations):
+    log = frame(FORECAST_RESPONSES, [response(1, "k1", body(item(1, wet=True)))])
+    weather_load.load_weather(store, log, locations, placeholders=Placeholders(60.0, 100.0, None))
+    assert rows_of(store.read(WEATHER), "humidity", "precipitation") == [(60.0, 100.0)]
+    assert rows_of(store.read(WEATHER_DETAILS), "wind_speed") == [(None,)]
+
+
+def test_text_that_only_spells_a_forecast_is_refused_by_every_reader(store, frame, locations):
+    # The string items and the documents with a tail are made up for the test.
+    items = [json.dumps(item(1)), item(2, Link='a "quoted" \\')]
+    cache, tail = json.dumps({"k1_5": items}), '],"x":[1'
+    log = [response(1, "k1", body(*items)), response(2, "k1", body(item(3)) + tail)]
+    files = frame(FILES, [(1, json.dumps({"k2_5": [item(4)]}) + tail), (2, cache)])
+
+    logged = weather_load.logged_days(store, frame(FORECAST_RESPONSES, log), locations)
+    forecast_cache.import_cache_files(store, files)
+    for days in (logged, weather_load.cached_days(store, locations)):
+        assert rows_of(days.rows, "location_id", "date") == [(1, march(2))]
+    rejects = [(1, "k1", 1, "bad_date"), (2, "k1", None, "bad_body")]
+    assert rows_of(store.read(schemas.REJECTED_FORECASTS)) == rejects
+    assert rows_of(store.read(schemas.REJECTED_CACHE_ITEMS)) == [("k1_5", 1, None, "bad_date")]
+    assert rows_of(cached_forecasts(files), "item_pos", "date") == [(1, None), (2, march(2))]
+
+
 def test_unusable_forecasts_are_quarantined_and_fail_a_strict_load(store, frame, locations):
     # The cut-off body and the item with a text for its temperature are made up for the test.
     mixed = body(item(1), item(2, "n/a"))
@@ -156,3 +189,22 @@ def test_the_region_store_continues_with_later_files(store, frame):
     assert rows_of(facts, "id", "species", "geo_key") == [(1, "A", 2), (2, "B", 0)]
     rejects = store.read(schemas.REJECTED_ANOMALY_ENTRIES)
     assert rows_of(rejects) == [(1, 2, '["europe","?","1"]', "bad_year")]
+
+
+def test_a_source_that_grew_at_its_start_fails_by_position_and_loads_by_key(store, frame):
+    def scraped(*years):
+        anomalies = [(n, "globe", str(year), "1") for n, year in enumerate(years)]
+        listings = [(n, f"Species {year}", None, None, None, None) for n, year in enumerate(years)]
+        return frame(schemas.ANOMALY_RECORDS, anomalies), frame(schemas.SPECIES_RECORDS, listings)
+
+    loaders = region_store.load_anomaly_records, region_store.load_listings
+    for load, old, new in zip(loaders, scraped(2023, 2022), scraped(2024, 2023, 2022)):
+        load(store, old)
+        with pytest.raises(ChangedSource, match="by key"):
+            load(store, new)
+    for status in ("added", "same"):
+        facts = region_store.load_by_key(store, *scraped(2024, 2023, 2022)).where("id >= 3")
+        assert rows_of(facts, "id", "year", "species", "status") == [
+            (3, 2024, None, status),
+            (3, None, "Species 2024", status),
+        ]

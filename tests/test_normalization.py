@@ -4,8 +4,11 @@ import pytest
 
 from tests import odd_tables
 from tests.support import FailingStore, Interrupted, rows_of
-from wildclime import schemas
+from wildclime import DataFolder, Store, schemas
 from wildclime.plans import normalization
+from wildclime.plans.climate_load import load_climate
+from wildclime.plans.geography import Geography
+from wildclime.plans.species_load import load_species
 
 
 @pytest.mark.parametrize(
@@ -38,3 +41,26 @@ def test_an_interrupted_migration_is_finished_by_a_rerun(
         ("species_names", 7, 1),
     ]
     assert store.table_names() == [name for name, *_ in sizes]
+
+
+def test_loading_after_the_migration_gives_the_store_of_loading_before_it(spark, odd_dir, tmp_path):
+    data = DataFolder(spark, odd_dir)
+    before, after = (Store(spark, str(tmp_path / name)) for name in ("before", "after"))
+    for store in (before, after):
+        for table in (schemas.SPECIES, schemas.CLIMATE):
+            store.append(table, data.read(table))
+
+    def load(store):
+        species = load_species(store, data.read(schemas.SPECIES_RECORDS), Geography.of(data))
+        climate = load_climate(store, data.read(schemas.ANOMALY_RECORDS), Geography.of(data))
+        return species.rows_stored, climate.rows_stored
+
+    added = load(before)
+    normalization.normalize(before)
+    normalization.normalize(after)
+    with pytest.raises(Interrupted):
+        load(FailingStore(after, schemas.KEYED_SPECIES))
+    assert all(added) and load(after) == added and load(after) == (0, 0)
+    for facts in (normalization.SPECIES_ROWS, normalization.CLIMATE_ROWS):
+        for table in (facts.keyed, *facts.dimensions.values()):
+            assert rows_of(after.read(table)) == rows_of(before.read(table))

@@ -1,14 +1,22 @@
 """Properties of the physical plans that decide whether the jobs hold at a large scale."""
 
 import re
+import secrets
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of
+from tests.support import body, item, plan_of, response, rows_of
+from wildclime import Store, schemas
 from wildclime.operators.joins import absent_from, lookup
+from wildclime.plans.climate_load import load_climate
+from wildclime.plans.geography import Geography
+from wildclime.plans.species_load import load_species
+from wildclime.plans.weather_load import load_weather
 from wildclime.queries import regions, reports, species, weather
 from wildclime.scratch import materialize
+from wildclime.sources.providers import LoggedProvider
 from wildclime.sources.tables import spread
 
 # Thresholds scaled down until small test data counts as large and skewed.
@@ -37,6 +45,83 @@ def test_a_small_batch_is_checked_without_shuffling_the_table(spark, configure):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(absent_from(batch, stored, ["id"])))
 
 
+def stage_metrics(spark, action, metric):
+    """One of Spark's metrics for each stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [getattr(status.lastStageAttempt(stage), metric)() for stage in stages]
+
+
+@pytest.fixture(scope="module")
+def geography(frame):
+    places = frame(schemas.LOCATIONS, [(n, f"k{n}", f"City {n}") for n in range(20)])
+    cities = [f"City {n}" for n in range(20)]
+    areas = [("Global", "scope", cities), ("region 7", "region", cities)]
+    return Geography(frame(schemas.AREA_CITIES, areas), places)
+
+
+@pytest.mark.parametrize("name", ["weather", "species", "climate"])
+def test_a_small_batch_reads_no_more_of_a_store_ten_times_larger(frame, geography, tmp_path, name):
+    log = frame(schemas.FORECAST_RESPONSES, [response(1, "k1", body(item(1), item(9)))])
+    listings = frame(
+        schemas.SPECIES_RECORDS, [(n, "", f"name {n}", None, None, "Global") for n in (10, 99, -1)]
+    )
+    years = frame(schemas.ANOMALY_RECORDS, [(n, "region 7", str(n), "1") for n in (1900, 2024)])
+    table, values, load = {
+        "weather": (
+            schemas.WEATHER,
+            ["id % 100", "date_sub('2025-03-04', int(id / 100))", "1", "50", "0"],
+            lambda store: load_weather(store, log, geography.locations),
+        ),
+        "species": (
+            schemas.SPECIES,
+            ["'name ' || (id div 20)", "null", "null", "id % 20"],
+            lambda store: load_species(store, listings, geography),
+        ),
+        "climate": (
+            schemas.CLIMATE,
+            ["'region ' || (id div 200)", "1900 + id div 20 % 10", "1", "id % 20"],
+            lambda store: load_climate(store, years, geography),
+        ),
+    }[name]
+
+    def rows_read(size):
+        store = Store(log.sparkSession, str(tmp_path / str(size)))
+        rows = store.spark.range(size, numPartitions=1).selectExpr("id", *values)
+        store.append(table, rows.toDF(*table.columns))
+        assert store.largest_id(table) == size - 1
+        return sum(stage_metrics(store.spark, lambda: load(store), "inputRecords"))
+
+    small, large = rows_read(30_000), rows_read(300_000)
+    assert 0 < small < 10_000 and large < 10_000
+
+
+def test_a_hot_scope_and_name_shrink_before_any_shuffle(spark, store, geography, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ["id", "''", "if(id % 1000 = 0, 'name ' || id, '')", "null", "null", "'Global'"]
+    rows = spark.range(100_000, numPartitions=4).selectExpr(*columns)
+    listings = schemas.SPECIES_RECORDS.conform(rows.toDF(*schemas.SPECIES_RECORDS.columns))
+    shuffled = stage_metrics(
+        spark, lambda: load_species(store, listings, geography), "shuffleWriteRecords"
+    )
+    assert len(rows_of(store.read(schemas.SPECIES))) == 101 * 20
+    assert max(shuffled) < 10_000
+
+
+def test_a_log_is_replayed_without_shuffling_bodies_that_nobody_asks_for(spark, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [response(n, f"k{n}", secrets.token_hex(5000)) for n in range(200)]
+    log, asked = frame(schemas.FORECAST_RESPONSES, rows), frame("provider_key string", [("k1",)])
+    shuffled = stage_metrics(spark, lambda: LoggedProvider(log, 4, asked), "shuffleWriteBytes")
+    assert sum(shuffled) < 5 * 10_000
+
+
 def test_only_an_input_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores)))

@@ -7,12 +7,15 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import FailingStore, arrow_table, body, item, march, response, rows_of
 from wildclime import schemas
+from wildclime.plans import region_store
 from wildclime.plans.geography import Geography
 from wildclime.streaming import loads, reports
 from wildclime.streaming.batches import read_arrivals
+from wildclime.streaming.changelog import Changelog
 
 
 class Inbox:
@@ -80,16 +83,31 @@ def test_species_are_appended_once(store, frame, inbox):
     assert rows_of(store.read(schemas.REJECTED_LISTINGS), "src_pos") == [(2,)]
 
 
-def test_anomalies_are_ingested_once(store, inbox):
+@pytest.mark.parametrize("fatal_table", [loads.ADDED_YEARS, schemas.YEARLY_ANOMALIES])
+def test_anomalies_are_ingested_once(store, inbox, fatal_table):
     records = inbox(schemas.ANOMALY_RECORDS)
     records.deliver((9, "AFRICA", "2020", "1"), (8, "africa", "2020", "n/a"))
-    records.deliver((1, "arctic", "2020", "1"))
-    facts = schemas.STREAMED_ANOMALIES
-    die_then_resume(lambda target: loads.ingest_anomalies(target, records.stream), store, facts)
-    assert rows_of(store.read(facts)) == [(1, None, 2020, 1.0), (9, 1, 2020, 1.0)]
+    records.deliver((1, "arctic", "2020", "1"), (9, "AFRICA", "2020", "1"))
+    die_then_resume(lambda into: loads.ingest_anomalies(into, records.stream), store, fatal_table)
+    yearly = store.read(schemas.YEARLY_ANOMALIES)
+    assert rows_of(yearly) == [(1, 1, 2020, 1.0), (2, None, 2020, 1.0)]
+    facts = loads.stored_years(store, store.read(loads.ADDED_YEARS))
+    assert rows_of(facts, "src_pos", "id") == [(1, 2), (9, 1)]
     assert rows_of(store.read(schemas.REJECTED_ANOMALIES), "src_pos") == [(8,)]
 
 
+def test_a_load_between_a_stop_and_the_restart_costs_the_stream_no_row(store, frame, inbox):
+    records = inbox(schemas.ANOMALY_RECORDS)
+    records.deliver((1, "africa", "2020", "1"))
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        failing = FailingStore(store, schemas.YEARLY_ANOMALIES)
+        loads.ingest_anomalies(failing, records.stream).awaitTermination()
+    scraped = frame(schemas.ANOMALY_RECORDS, [(1, "europe", "2021", "2")])
+    region_store.load_anomaly_records(store, scraped)
+    loads.ingest_anomalies(store, records.stream).awaitTermination()
+    assert rows_of(store.read(schemas.YEARLY_ANOMALIES)) == [(1, 2, 2021, 2.0), (2, 1, 2020, 1.0)]
+
+
 @pytest.mark.parametrize("fatal_table", [reports.SPECIES_CELLS, reports.CATEGORY_COUNTS])
 def test_only_a_newer_listing_moves_a_species(store, inbox, fatal_table):
     listings = inbox(schemas.SPECIES_RECORDS)
@@ -125,8 +143,24 @@ def test_a_late_day_displaces_only_the_same_day_at_a_higher_location(store, fram
     start(store).awaitTermination()
     weather.deliver(day(2, 2, 5, None), day(3, 1, 4, 10.0))
     die_then_resume(start, store, reports.LATEST_WEATHER)
-    latest = store.read(reports.LATEST_WEATHER).select("common_name", "location_id", "temperature")
-    assert rows_of(latest) == [("Lark", 3, 30.0), ("Wren", 2, None)]
+    latest = reports.LATEST_WEATHER.current(store)
+    expected = [("Lark", 3, 30.0), ("Wren", 2, None)]
+    assert rows_of(latest, "common_name", "location_id", "temperature") == expected
+    rewritten = store.read(reports.LATEST_WEATHER).where("batch_id = 1")
+    assert set(rows_of(rewritten, "common_name")) == {("Wren",)}
+
+
+def test_a_changelog_keeps_a_bounded_history_and_survives_a_repeated_batch(store, frame):
+    counts = Changelog("counts", key="string", total="int").sorted_by("key")
+    counts.compact_every = 2
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        arrived = frame("key string", zip(["busy"] if batch_id else ["busy", "idle"]))
+        total = F.zeroifnull("former.total") + 1
+        counts.record(
+            store, counts.with_former(store, arrived, batch_id).withColumn("total", total), batch_id
+        )
+    assert rows_of(counts.current(store)) == [("busy", 5), ("idle", 1)]
+    assert rows_of(store.read(counts)) == [("busy", 4, 3), ("busy", 5, 4), ("idle", 1, 0)]
 
 
 @pytest.mark.parametrize("fatal_table", [reports.DAY_STATES, reports.LOCATION_STATS])
@@ -140,7 +174,7 @@ def test_wind_counts_once_its_day_has_arrived_in_either_order(store, frame, inbo
         return reports.track_location_stats(target, *streams, species, climate)
 
     def stats():
-        return [row[:5] for row in rows_of(store.read(reports.LOCATION_STATS))]
+        return [row[:5] for row in rows_of(reports.LOCATION_STATS.current(store))]
 
     weather.deliver(day(1, 1, 1, 10.0))
     details.deliver((1, 1, march(2), 6.0), (2, 1, march(9), 99.0), (3, 3, march(1), 5.0))

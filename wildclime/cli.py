@@ -27,9 +27,9 @@ from wildclime.sources.files import read_files
 from wildclime.sources.forecasts import read_cache_files
 from wildclime.sources.providers import LiveProvider
 from wildclime.sources.tables import DataFolder
-from wildclime.store import Store
-from wildclime.streaming.batches import read_arrivals
-from wildclime.streaming.loads import append_species, append_weather
+from wildclime.store import FILE_BYTES, Store
+from wildclime.streaming.batches import await_all, read_arrivals
+from wildclime.streaming.loads import append_species, append_weather, follow_region_store
 from wildclime.vocabulary import HOURLY_ALLOWANCE
 
 
@@ -89,9 +89,29 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_regions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the snapshots into the region store, continuing after what it holds."""
     store = Store(spark, args.region_store)
-    listings, anomalies = _listings_and_anomalies(spark, args)
-    region_store.load_listings(store, listings, args.cap)
-    region_store.load_anomaly_records(store, anomalies, args.cap)
+    if args.layout == "document":
+        files = (read_files(spark, f"{args.snapshots}/{kind}") for kind in ("anomalies", "species"))
+        region_store.build(store, *files, args.cap)
+    else:
+        listings, anomalies = _listings_and_anomalies(spark, args)
+        region_store.load_listings(store, listings, args.cap)
+        region_store.load_anomaly_records(store, anomalies, args.cap)
+
+
+def rescrape(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Scrape the pages into OUTPUT, and add the years and species that the region store lacks."""
+    data = DataFolder(spark, args.data)
+    pages = data.documents(ANOMALY_PAGES), data.documents(SPECIES_PAGES)
+    facts = programs.rescrape(Store(spark, args.region_store), *pages, args.output)
+    facts.groupBy("table_name", "status").count().orderBy("table_name", "status").show()
+
+
+def stream_regions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what has arrived in INBOX/anomalies and INBOX/species into the region store."""
+    records = read_arrivals(spark, f"{args.inbox}/anomalies", ANOMALY_RECORDS)
+    listings = read_arrivals(spark, f"{args.inbox}/species", SPECIES_RECORDS)
+    store = Store(spark, args.region_store)
+    await_all(follow_region_store(store, records, listings, args.interval))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +131,11 @@ def normalize(spark: SparkSession, args: argparse.Namespace) -> None:
     normalization.migrate_and_verify(Store(spark, args.store)).show(truncate=False)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that loads and streams have left in the city store."""
+    programs.compact_city_store(Store(spark, args.store), args.file_mb << 20)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the text reports, the count CSV and the data of the charts below OUTPUT."""
     counts = categories.counts_in_store(Store(spark, args.region_store))
@@ -177,11 +202,19 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--snapshots", help="take listings and anomalies from here, not from DATA")
     options.add_argument("--strict", action="store_true", help="fail on a bad item or number")
 
-    command(load_regions, "--snapshots", "--region-store", capped=True)
+    options = command(load_regions, "--snapshots", "--region-store", capped=True)
+    options.add_argument(
+        "--layout", choices=["lines", "document"], default="lines", help="of the JSON snapshots"
+    )
+    command(rescrape, "--data", "--region-store", "--output")
+
+    city_stream = command(stream, "--inbox", "--data", "--store")
+    city_stream.add_argument("table", choices=["weather", "species"])
+    for options in (city_stream, command(stream_regions, "--inbox", "--region-store")):
+        options.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
 
-    options = command(stream, "--inbox", "--data", "--store")
-    options.add_argument("table", choices=["weather", "species"])
-    options.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
+    options = command(compact, "--store")
+    options.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="target file size")
 
     command(normalize, "--store")
     command(report, "--data", "--store", "--region-store", "--output")

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup
+from wildclime.operators.joins import absent_from, lookup
 from wildclime.operators.loading import Load, append_absent, append_numbered, with_new_ids
 from wildclime.schemas import Table
+from wildclime.scratch import materialize_with_span
+from wildclime.session import concurrently
 from wildclime.store import Store
 
 
@@ -31,9 +33,13 @@ def extend_dimension(store: Store, dimension: Table, rows: DataFrame, position:
     """
     label = dimension.columns[1]
     labels = rows.groupBy(label).agg(F.min(position).alias("first_seen"))
-    unseen = lookup(labels, store.read_or_empty(dimension).select(label), [label], "left_anti")
-    new = with_new_ids(store, dimension, unseen, ["first_seen"])
-    return append_numbered(store, dimension, new, rows.count())
+    if store.exists(dimension):
+        labels, span = materialize_with_span(labels, label)
+        labels = absent_from(labels, store.read(dimension).where(span), [label])
+    new, rows_read = concurrently(
+        store.spark, lambda: with_new_ids(store, dimension, labels, ["first_seen"]), rows.count
+    )
+    return append_numbered(store, dimension, new, rows_read)
 
 
 def encode(rows: DataFrame, dimension: DataFrame, label: str, key: str) -> DataFrame:

@@ -21,6 +21,10 @@ class RejectedInput(ValueError):
     """A job in strict mode met input that it would otherwise have set aside."""
 
 
+class ChangedSource(ValueError):
+    """A load that resumes by position met a source whose loaded part is no longer the same."""
+
+
 @dataclass(frozen=True)
 class Candidates:
     """Materialized rows offered to a table, one per key, made from ``rows_read`` input rows."""
@@ -30,9 +34,11 @@ class Candidates:
     span: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, rows_read: int, ranged_by: str) -> "Candidates":
-        """``ranged_by`` is the key column whose range limits the scans of the stored table."""
-        rows, span = materialize_with_span(rows, ranged_by)
+    def of(cls, rows: DataFrame, source: DataFrame, table: Table) -> "Candidates":
+        """The rows' values in the table's leading sort column limit the scans of that table."""
+        (rows, span), rows_read = concurrently(
+            rows.sparkSession, lambda: materialize_with_span(rows, table.sort_key[0]), source.count
+        )
         return cls(rows, rows_read, span)
 
     def absent_from(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
@@ -51,24 +57,21 @@ class Load:
     last_id: int | None
     rows: DataFrame
 
+    def added(self, row_id: Column) -> Column:
+        """Whether this run stored the row with that id."""
+        return row_id.between(self.first_id, self.last_id) if self.rows_stored else F.lit(False)
+
     def __str__(self) -> str:
         ids = f" with ids {self.first_id} to {self.last_id}" if self.rows_stored else ""
         return f"{self.table}: read {self.rows_read} rows, stored {self.rows_stored}{ids}"
 
 
-def largest_id(store: Store, table: Table) -> int:
-    """The id after which loading continues: 0 for an empty or absent table."""
-    if not store.exists(table):
-        return 0
-    return store.read(table).agg(F.max(table.id_column)).first()[0] or 0
-
-
 def with_new_ids(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> Numbered:
     """Give rows the ids that follow the table's largest, in ``order``."""
     numbered, largest = concurrently(
         store.spark,
         lambda: number_rows(rows, order, table.id_column),
-        lambda: largest_id(store, table),
+        lambda: store.largest_id(table),
     )
     return numbered.shifted(largest)
 
@@ -87,27 +90,45 @@ def append_numbered(store: Store, table: Table, new: Numbered, rows_read: int) -
 
 
 def append_next_batch(
-    store: Store, table: Table, source: Numbered, batch_size: int | None = None
+    store: Store,
+    table: Table,
+    source: Numbered,
+    batch_size: int | None = None,
+    identity: Sequence[str] | None = None,
 ) -> Load:
     """Load the source rows whose ids follow the largest stored one: ``batch_size``, or all.
 
-    The stored id is an offset into the source, so the source may only grow at its end. If an
-    earlier run died while Spark was moving its files into place, the ids it skipped are filled in.
+    The stored id is an offset into the source, so the source may only grow at its end. Raises
+    `ChangedSource`, and loads nothing, unless every stored row agrees with the source row of its id
+    in the ``identity`` columns, by default in all. If an earlier run died while Spark was moving
+    its files into place, the ids it skipped are filled in.
     """
     if batch_size is not None and batch_size < 0:
         raise ValueError("batch_size must not be negative")
     position, start = F.col(table.id_column), source.start
     if store.exists(table):
-        stored, largest = store.read(table).agg(F.count("*"), F.max(position)).first()
-        start = largest + 1 if stored else start
-        if stored < start - source.start:
-            append_absent(store, table, source.rows.where(position < start), [table.id_column])
+        compared = [table.id_column, *(identity or table.columns[1:])]
+        digest = F.bit_xor(F.xxhash64(*compared))
+        stored, largest = store.read(table).agg(digest, F.max(position)).first()
+        start = start if largest is None else largest + 1
+        skipped = table.conform(source.rows.where(position < start))
+        if stored != skipped.agg(digest).first()[0]:
+            _refuse_changes(store.read(table), skipped, compared)
+            append_absent(store, table, skipped, [table.id_column])
     remaining = max(source.start + source.count - start, 0)
     count = remaining if batch_size is None else min(batch_size, remaining)
     batch = source.rows.where(position.between(start, start + count - 1))
     return append_numbered(store, table, Numbered(batch, start, count), source.count)
 
 
+def _refuse_changes(stored: DataFrame, skipped: DataFrame, compared: Sequence[str]) -> None:
+    if moved := absent_from(stored, skipped, compared).select(*compared).first():
+        raise ChangedSource(
+            f"the source no longer has {moved.asDict()} at that position, so resuming after the "
+            "stored rows would lose some; load it by key instead"
+        )
+
+
 def append_in_batches(
     store: Store, table: Table, source: Numbered, batch_sizes: Sequence[int | None]
 ) -> DataFrame:
@@ -135,8 +156,17 @@ def append_absent(store: Store, table: Table, rows: DataFrame, keys: Sequence[st
 
 
 def record_once(store: Store, table: Table, rows: DataFrame) -> None:
-    """Append the rows that the table does not hold yet, so that a rerun records nothing twice."""
-    append_absent(store, table, table.conform(rows).distinct(), table.columns)
+    """Append the rows that the table does not hold yet, so that a rerun records nothing twice.
+
+    Rows are matched by their first column, their position in the input, and a digest of the rest.
+    Only stored rows at those positions are read, and none of their long texts is shuffled.
+    """
+    digest, keys = F.xxhash64(F.to_json(F.struct(*table.columns))), [table.id_column, "_content"]
+    rows = table.conform(rows).withColumn("_content", digest).dropDuplicates(keys)
+    if store.exists(table):
+        rows, span = materialize_with_span(rows, table.id_column)
+        rows = absent_from(rows, store.read(table).where(span).withColumn("_content", digest), keys)
+    store.append(table, rows)
 
 
 def quarantine(

@@ -27,6 +27,20 @@ def catalog(store: Store, tables: Sequence[Table]) -> DataFrame:
     )
 
 
+def rows_by_location(store: Store, table: Table, value: str) -> DataFrame:
+    """Per location: the table's rows, their range of ids, and how many have a ``value``."""
+    return (
+        store.read(table)
+        .groupBy(F.lit(table.name).alias("table_name"), "location_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(table.id_column).alias("first_id"),
+            F.max(table.id_column).alias("last_id"),
+            F.count(value).alias("value_count"),
+        )
+    )
+
+
 def _paired_days(weather: DataFrame, details: DataFrame) -> DataFrame:
     """Per location and day in either table, its number of rows and lowest id in each."""
     both = stack([weather.select(*DAY_KEY, "weather_id"), details.select(*DAY_KEY, "id")])

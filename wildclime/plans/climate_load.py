@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup
-from wildclime.operators.loading import Candidates, Load, append_numbered, with_new_ids
+from wildclime.operators.loading import Candidates, Load, with_new_ids
 from wildclime.operators.numbering import through_nth
 from wildclime.plans.anomalies import first_of_each_year, valid_anomalies
 from wildclime.plans.geography import Geography
+from wildclime.plans.normalization import CLIMATE_ROWS
 from wildclime.schemas import CLIMATE
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR
 
 CLIMATE_KEY = ["region", "year", "location_id"]
 
+_LOAD_ORDER = ["src_pos", "member_pos", "location_id"]
+
 
 def climate_candidates(
     store: Store, records: DataFrame, geography: Geography, *, strict: bool = False
@@ -22,14 +25,14 @@ def climate_candidates(
     years = first_of_each_year(valid_anomalies(store, records, strict=strict))
     years = years.withColumnRenamed("anomaly", "temp_anomaly")
     copies = lookup(years, geography.members_of("region"), ["region"])
-    return Candidates.of(copies, records.count(), "year")
+    return Candidates.of(copies, records, CLIMATE)
 
 
 def append_climate(store: Store, candidates: Candidates, cap: int | None = None) -> Load:
     """One load run. The ``cap`` is soft: a run finishes the locations of the record it is on."""
-    taken = through_nth(candidates.absent_from(store, CLIMATE, CLIMATE_KEY), ["src_pos"], cap)
-    new = with_new_ids(store, CLIMATE, taken, ["src_pos", "member_pos", "location_id"])
-    return append_numbered(store, CLIMATE, new, candidates.rows_read)
+    taken = through_nth(CLIMATE_ROWS.absent(store, candidates, CLIMATE_KEY), ["src_pos"], cap)
+    new = with_new_ids(store, CLIMATE_ROWS.as_stored(store), taken, _LOAD_ORDER)
+    return CLIMATE_ROWS.append(store, new, candidates.rows_read)
 
 
 def load_climate(
@@ -40,13 +43,13 @@ def load_climate(
     cap: int | None = None,
     strict: bool = False,
 ) -> Load:
-    """Load anomaly records. Stored rows never change, so a rerun adds nothing."""
+    """Load anomalies, flat or normalized. Stored rows never change, so a rerun adds nothing."""
     return append_climate(store, climate_candidates(store, records, geography, strict=strict), cap)
 
 
 def effect_of_load(climate: DataFrame, load: Load, since: int = RECENT_YEAR) -> DataFrame:
     """Per location, the rows that a load added and the recent anomaly without and with them."""
-    added = F.col("id").between(load.first_id, load.last_id) if load.rows_stored else F.lit(False)
+    added = load.added(F.col("id"))
     recent = F.when(F.col("year") >= since, F.col("temp_anomaly"))
     return climate.groupBy("location_id").agg(
         F.count_if(added).alias("rows_added"),

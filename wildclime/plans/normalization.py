@@ -1,9 +1,12 @@
 """Migrating the flat ``species`` and ``climate`` tables to dimensions and keys.
 
 Dimensions are only ever extended, and a fact table is replaced in one step after them. So the
-migration can stop anywhere and be run again, and a finished one does nothing.
+migration can stop anywhere and be run again, and a finished one does nothing. Loads go on after it
+in the same order, so no stop leaves a key without its dimension row.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wildclime.operators.dimensions import decode, encode, extend_dimension, seed_dimension
 from wildclime.operators.joins import stack
+from wildclime.operators.loading import Candidates, Load, append_numbered
+from wildclime.operators.numbering import Numbered
 from wildclime.plans import reports
 from wildclime.schemas import (
     CATEGORY_LABELS,
@@ -26,6 +31,7 @@ from wildclime.schemas import (
     WEATHER_DETAILS,
     Table,
 )
+from wildclime.scratch import materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR, REGIONS
@@ -35,19 +41,61 @@ SPECIES_DIMENSIONS = {
     "population_status_key": TREND_LABELS,
     "red_list_key": CATEGORY_LABELS,
 }
+_UNSEEN_KEY = -1
 
 
-def _species_are_keyed(store: Store) -> bool:
-    return {"species_name_key", "population_status_key"} <= set(store.columns(SPECIES))
+@dataclass(frozen=True)
+class Facts:
+    """A table that is stored either ``flat`` or ``keyed``, and that loads can extend in both forms.
 
+    ``dimensions`` maps the key columns to their tables. The first is part of a row's identity.
+    """
 
-def _climate_is_keyed(store: Store) -> bool:
-    return "geo_key" in store.columns(CLIMATE)
+    flat: Table
+    keyed: Table
+    dimensions: Mapping[str, Table]
+
+    def is_keyed(self, store: Store) -> bool:
+        return store.exists(self.flat) and set(self.dimensions) <= set(store.columns(self.flat))
+
+    def as_stored(self, store: Store) -> Table:
+        return self.keyed if self.is_keyed(store) else self.flat
+
+    def absent(self, store: Store, candidates: Candidates, identity: Sequence[str]) -> DataFrame:
+        """The flat candidates that the table lacks. Only they are encoded; no fact is decoded."""
+        if not self.is_keyed(store):
+            return candidates.absent_from(store, self.flat, identity)
+        key, dimension = next(iter(self.dimensions.items()))
+        label = dimension.columns[1]
+        rows = encode(candidates.rows, store.read(dimension).where(candidates.span), label, key)
+        unseen = F.when(F.col(label).isNotNull(), _UNSEEN_KEY)
+        rows, span = materialize_with_span(rows.withColumn(key, F.coalesce(key, unseen)), key)
+        keys = [key if column == label else column for column in identity]
+        encoded = replace(candidates, rows=rows, span=span)
+        return encoded.absent_from(store, self.keyed, keys).drop(key)
+
+    def append(self, store: Store, new: Numbered, rows_read: int) -> Load:
+        """Append flat rows that have their ids."""
+        if new.count and self.is_keyed(store):
+            new = replace(new, rows=self.encode(store, new.rows))
+        return append_numbered(store, self.as_stored(store), new, rows_read)
+
+    def encode(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Add the keys to flat rows, after storing their unseen labels in the dimensions."""
+        extend = partial(extend_dimension, store, rows=rows, position="id")
+        concurrently(store.spark, *(partial(extend, table) for table in self.dimensions.values()))
+        for key, dimension in self.dimensions.items():
+            rows = encode(rows, store.read(dimension), dimension.columns[1], key)
+        return rows
+
+
+SPECIES_ROWS = Facts(SPECIES, KEYED_SPECIES, SPECIES_DIMENSIONS)
+CLIMATE_ROWS = Facts(CLIMATE, KEYED_CLIMATE, {"geo_key": REGION_LABELS})
 
 
 def flat_species(store: Store) -> DataFrame:
     """All species rows in the flat shape, whether stored so, keyed or with the older columns."""
-    if _species_are_keyed(store):
+    if SPECIES_ROWS.is_keyed(store):
         return SPECIES.conform(decoded_species(store, how="left"))
     if set(store.columns(SPECIES)) == set(LEGACY_SPECIES.columns):
         return LEGACY_SPECIES.conform(store.read(LEGACY_SPECIES)).toDF(*SPECIES.columns)
@@ -56,34 +104,26 @@ def flat_species(store: Store) -> DataFrame:
 
 def flat_climate(store: Store) -> DataFrame:
     """All climate rows in the flat shape, whether stored so or keyed."""
-    if _climate_is_keyed(store):
+    if CLIMATE_ROWS.is_keyed(store):
         return CLIMATE.conform(decoded_climate(store))
     return store.read(CLIMATE)
 
 
 def normalize_species(store: Store) -> bool:
     """Migrate ``species``, with its current or its older column names. False if already done."""
-    if _species_are_keyed(store):
+    if SPECIES_ROWS.is_keyed(store):
         return False
-    rows = flat_species(store)
-    concurrently(
-        store.spark,
-        *(partial(extend_dimension, store, d, rows, "id") for d in SPECIES_DIMENSIONS.values()),
-    )
-    for key, dimension in SPECIES_DIMENSIONS.items():
-        rows = encode(rows, store.read(dimension), dimension.columns[1], key)
-    store.replace(KEYED_SPECIES, rows)
+    store.replace(KEYED_SPECIES, SPECIES_ROWS.encode(store, flat_species(store)))
     return True
 
 
 def normalize_climate(store: Store) -> bool:
     """Migrate ``climate``; the standard regions get the first keys. False if already done."""
-    if _climate_is_keyed(store):
+    if CLIMATE_ROWS.is_keyed(store):
         return False
     rows = store.read(CLIMATE)
     seed_dimension(store, REGION_LABELS, REGIONS, start=1)
-    extend_dimension(store, REGION_LABELS, rows, "id")
-    store.replace(KEYED_CLIMATE, encode(rows, store.read(REGION_LABELS), "region", "geo_key"))
+    store.replace(KEYED_CLIMATE, CLIMATE_ROWS.encode(store, rows))
     return True
 
 

@@ -1,23 +1,25 @@
 """The jobs that run from start to end, composed of the loads and reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from wildclime.operators.loading import Load
-from wildclime.plans import categories, reports
+from wildclime.plans import categories, region_store, reports, scraping
 from wildclime.plans.climate_load import load_climate
 from wildclime.plans.fetching import FetchPolicy, fetch_uncached
 from wildclime.plans.forecast_cache import discard_cache
 from wildclime.plans.geography import Geography
-from wildclime.plans.normalization import flat_climate, flat_species
+from wildclime.plans.normalization import CLIMATE_ROWS, SPECIES_ROWS, flat_climate, flat_species
 from wildclime.plans.species_load import load_species
 from wildclime.plans.weather_load import append_days, cached_days, load_weather
-from wildclime.schemas import WEATHER, WEATHER_DETAILS
+from wildclime.schemas import WEATHER, WEATHER_DETAILS, Table
 from wildclime.scratch import materialize
 from wildclime.session import concurrently
 from wildclime.sinks import write_counts_csv, write_parquet
 from wildclime.sources.files import read_files
 from wildclime.sources.providers import Provider
-from wildclime.store import Store
+from wildclime.store import FILE_BYTES, Store
 
 
 def stored_location_stats(store: Store) -> DataFrame:
@@ -72,6 +74,29 @@ def bootstrap(
     return stored_location_stats(store)
 
 
+def rescrape(
+    store: Store, anomaly_pages: DataFrame, species_pages: DataFrame, snapshots: str
+) -> DataFrame:
+    """Overwrite both snapshots from the pages, and `region_store.load_by_key` from them."""
+    anomalies, listings = concurrently(
+        store.spark,
+        lambda: scraping.scrape_anomalies(store, anomaly_pages, f"{snapshots}/anomalies"),
+        lambda: scraping.scrape_species(store, species_pages, f"{snapshots}/species"),
+    )
+    return region_store.load_by_key(store, anomalies, listings)
+
+
+def compact_city_store(store: Store, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the small files of those city tables that exist, flat or normalized."""
+    tables = WEATHER, WEATHER_DETAILS, SPECIES_ROWS.as_stored(store), CLIMATE_ROWS.as_stored(store)
+
+    def compact(table: Table) -> None:
+        if store.exists(table):
+            store.compact(table, file_bytes)
+
+    concurrently(store.spark, *(partial(compact, table) for table in tables))
+
+
 def publish_counts(store: Store, counts: DataFrame, folder: str) -> DataFrame:
     """Write category counts as CSV, and return the matrix of that CSV as it reads back."""
     write_counts_csv(counts, folder)

@@ -1,27 +1,41 @@
 """The region store: a star schema of yearly anomalies and species around three dimensions.
 
-A fact's id is its position in the source, and a load resumes after the largest stored id. New
-input must therefore come after the old: in files with higher ids, or at higher positions.
+There are two ways to load it. By position, a fact's id is its place in the source and a load
+resumes after the largest stored id. That keeps repeats, but new input must come after the old, and
+a load that finds otherwise fails. By key, a load adds the facts whose identity is not stored yet,
+wherever they stand; that suits pages which are scraped again and list their newest year first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.functions.labels import key_of, region_key
+from wildclime.functions.text import is_named
 from wildclime.operators.dimensions import encode_ignoring_case, seed_dimension
-from wildclime.operators.joins import stack
-from wildclime.operators.loading import Load, append_next_batch, quarantine
+from wildclime.operators.joins import lookup, stack
+from wildclime.operators.loading import (
+    Candidates,
+    Load,
+    append_next_batch,
+    append_numbered,
+    quarantine,
+    with_new_ids,
+)
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.operators.survivors import keep_first
 from wildclime.plans.anomalies import accept_checked, check_numbers, valid_anomalies
 from wildclime.schemas import (
     CATEGORY_LABELS,
     REGION_LABELS,
+    REJECTED_ANOMALIES,
     REJECTED_ANOMALY_ENTRIES,
     REJECTED_SPECIES_FILES,
     SPECIES_FACTS,
     TREND_LABELS,
     YEARLY_ANOMALIES,
+    Table,
 )
 from wildclime.session import concurrently
 from wildclime.sources.snapshots import anomaly_entries, merge_listings, species_entries
@@ -35,20 +49,26 @@ from wildclime.vocabulary import (
     TRENDS,
 )
 
+# The columns that tell the facts of each table apart.
+IDENTITY = {YEARLY_ANOMALIES: ["region_id", "year"], SPECIES_FACTS: ["species"]}
+
 
 def seed_regions(store: Store) -> None:
     seed_dimension(store, REGION_LABELS, REGIONS)
 
 
-def seed_dimensions(store: Store) -> None:
+def seed_labels(store: Store) -> None:
     concurrently(
         store.spark,
-        lambda: seed_regions(store),
         lambda: seed_dimension(store, CATEGORY_LABELS, CATEGORIES),
         lambda: seed_dimension(store, TREND_LABELS, TRENDS),
     )
 
 
+def seed_dimensions(store: Store) -> None:
+    concurrently(store.spark, lambda: seed_regions(store), lambda: seed_labels(store))
+
+
 def with_region_ids(store: Store, anomalies: DataFrame) -> DataFrame:
     """Add ``region_id`` from the stored regions, ignoring case; null for any other region."""
     return encode_ignoring_case(anomalies, store.read(REGION_LABELS), "region", "region_id")
@@ -76,12 +96,16 @@ def yearly_facts_of_records(store: Store, records: DataFrame) -> Numbered:
     return _yearly_facts(store, valid_anomalies(store, records), ["src_pos"])
 
 
+def _resume(store: Store, table: Table, facts: Numbered, batch_size: int | None) -> Load:
+    return append_next_batch(store, table, facts, batch_size, IDENTITY[table])
+
+
 def _append_anomaly_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
     checked = check_numbers(anomaly_entries(files))
     checked = checked.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
     entries = accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
     facts = _yearly_facts(store, entries, ["file_id", "entry_pos"])
-    return append_next_batch(store, YEARLY_ANOMALIES, facts, batch_size)
+    return _resume(store, YEARLY_ANOMALIES, facts, batch_size)
 
 
 def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
@@ -94,7 +118,7 @@ def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
 def _append_species_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
     entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files))
     facts = species_facts(entries.drop("text"), ["file_id", "entry_pos"])
-    return append_next_batch(store, SPECIES_FACTS, facts, batch_size)
+    return _resume(store, SPECIES_FACTS, facts, batch_size)
 
 
 def load_anomaly_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:
@@ -112,13 +136,13 @@ def load_species_files(store: Store, files: DataFrame, batch_size: int | None =
 def load_anomaly_records(store: Store, records: DataFrame, batch_size: int | None = None) -> Load:
     """Load anomalies that carry a ``src_pos``, such as a JSON Lines snapshot."""
     facts = yearly_facts_of_records(store, records)
-    return append_next_batch(store, YEARLY_ANOMALIES, facts, batch_size)
+    return _resume(store, YEARLY_ANOMALIES, facts, batch_size)
 
 
 def load_listings(store: Store, listings: DataFrame, batch_size: int | None = None) -> Load:
     """Load listings that carry a ``src_pos``, such as a JSON Lines snapshot."""
     seed_dimensions(store)
-    return append_next_batch(store, SPECIES_FACTS, species_facts(listings, ["src_pos"]), batch_size)
+    return _resume(store, SPECIES_FACTS, species_facts(listings, ["src_pos"]), batch_size)
 
 
 def build(
@@ -133,6 +157,100 @@ def build(
     )
 
 
+def offered_years(store: Store, records: DataFrame) -> Candidates:
+    """The first record per region and year. Invalid ones and unknown regions go to quarantine."""
+    unknown = F.when(F.isnull("region_id"), "unknown_region")
+    checked = with_region_ids(store, check_numbers(records))
+    checked = checked.withColumn("reason", F.coalesce("reason", unknown))
+    valid = accept_checked(store, REJECTED_ANOMALIES, checked)
+    return _first_offers(YEARLY_ANOMALIES, valid, records)
+
+
+def offered_species(listings: DataFrame) -> Candidates:
+    """The first listing of each scientific name, as a fact."""
+    facts = with_species_keys(listings).withColumnRenamed("scientific_name", "species")
+    return _first_offers(SPECIES_FACTS, facts, listings)
+
+
+def _first_offers(table: Table, facts: DataFrame, source: DataFrame) -> Candidates:
+    first = keep_first(facts.select("src_pos", *table.columns[1:]), IDENTITY[table], ["src_pos"])
+    return Candidates.of(first, source, table)
+
+
+def append_by_key(store: Store, table: Table, offered: Candidates) -> Load:
+    """Append the facts whose identity the table lacks, in source order."""
+    absent = offered.absent_from(store, table, IDENTITY[table])
+    new = with_new_ids(store, table, absent, ["src_pos"])
+    return append_numbered(store, table, new, offered.rows_read)
+
+
+def load_by_key(store: Store, anomalies: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add what the store lacks, and return `all_facts` with the ``status`` of each.
+
+    That is 'added', or for an earlier fact, which never changes: 'same', 'differs' or 'unlisted'.
+    """
+
+    def load(table: Table, offered: Candidates) -> DataFrame:
+        added = append_by_key(store, table, offered).added(F.col("id"))
+        values = F.struct(*table.columns[1:])
+        offers = offered.rows.select(*IDENTITY[table], values.alias("offer"))
+        status = (
+            F.when(added, "added")
+            .when(F.isnull("offer"), "unlisted")
+            .when(F.col("offer") == values, "same")
+            .otherwise("differs")
+        )
+        compared = lookup(store.read(table), offers, IDENTITY[table], "left")
+        return compared.withColumn("status", status)
+
+    seed_dimensions(store)
+    yearly, species = concurrently(
+        store.spark,
+        lambda: load(YEARLY_ANOMALIES, offered_years(store, anomalies)),
+        lambda: load(SPECIES_FACTS, offered_species(listings)),
+    )
+    return all_facts(yearly, species, ["status"])
+
+
+def all_facts(yearly: DataFrame, species: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of both fact tables under a ``table_name``, the other table's columns null."""
+    tables = {"yearly": yearly, "species": species}
+    both = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return both.select("table_name", *YEARLY_ANOMALIES.columns, *SPECIES_FACTS.columns[1:], *extra)
+
+
+def reconcile(city_species: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per common name: what each store knows of it, and a ``verdict`` on how they compare."""
+    city = city_species.select(
+        "common_name", "location_id", key_of(F.col("red_list_category"), CATEGORIES).alias("city")
+    )
+    region = facts.select("common_name", F.col("red_list_key").alias("region"))
+    key_lists = (
+        F.nullif(
+            F.array_join(F.sort_array(F.collect_set(side)).cast("array<string>"), ","), F.lit("")
+        ).alias(f"{side}_keys")
+        for side in ("city", "region")
+    )
+    verdict = (
+        F.when(F.isnull("region_keys"), "city_only")
+        .when(F.isnull("city_keys"), "region_only")
+        .when(F.col("fact_count") > 1, "ambiguous")
+        .when(F.col("city_keys") == F.col("region_keys"), "agree")
+        .otherwise("conflict")
+    )
+    return (
+        stack([city, region])
+        .where(is_named(F.col("common_name")))
+        .groupBy("common_name")
+        .agg(
+            F.count_distinct("location_id").alias("location_count"),
+            F.count("region").alias("fact_count"),
+            *key_lists,
+        )
+        .withColumn("verdict", verdict)
+    )
+
+
 def dimension_usage(store: Store) -> DataFrame:
     """Every dimension row with the number of species and yearly facts that refer to it."""
     dimensions = {

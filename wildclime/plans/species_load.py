@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wildclime.functions.text import is_named
 from wildclime.operators.joins import lookup, narrowed_to, stack
-from wildclime.operators.loading import Candidates, Load, append_numbered, record_once, with_new_ids
+from wildclime.operators.loading import Candidates, Load, record_once, with_new_ids
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
+from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.schemas import REJECTED_LISTINGS, SPECIES
-from wildclime.scratch import materialize
+from wildclime.scratch import materialize, materialize_measured
 from wildclime.session import concurrently
 from wildclime.store import Store
 
@@ -20,6 +21,9 @@ SPECIES_KEY = ["common_name", "location_id"]
 
 _ASSESSMENT = ["population_status", "red_list_category"]
 _LOAD_ORDER = ["src_pos", "member_pos", "location_id"]
+# Scopes without a location are broadcast up to this size, so that no listing is shuffled for them.
+_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD = 64
 
 
 def _place_counts(places: DataFrame) -> DataFrame:
@@ -29,9 +33,15 @@ def _place_counts(places: DataFrame) -> DataFrame:
 def _quarantine_unplaced(
     store: Store, listings: DataFrame, places: DataFrame, other_reason: Column | None = None
 ) -> None:
-    unplaced = F.when(F.isnull("locations"), "no_location")
-    reason = unplaced if other_reason is None else F.coalesce(other_reason, unplaced)
-    checked = lookup(listings, _place_counts(places), ["scope"], "left")
+    scopes = listings.select("scope").distinct().withColumn("unplaced", F.lit("no_location"))
+    unplaced, seen = materialize_measured(
+        lookup(scopes, places.select("scope"), ["scope"], "left_anti"),
+        size=F.sum(F.octet_length(F.coalesce("scope", F.lit(""))) + _ROW_OVERHEAD),
+    )
+    if (seen["size"] or 0) <= _BROADCAST_BYTES:
+        unplaced = F.broadcast(unplaced)
+    reason = F.col("unplaced") if other_reason is None else F.coalesce(other_reason, "unplaced")
+    checked = lookup(listings, unplaced, ["scope"], "left")
     rejects = checked.withColumn("reason", reason).where(F.isnotnull("reason"))
     record_once(store, REJECTED_LISTINGS, rejects)
 
@@ -50,7 +60,7 @@ def species_candidates(store: Store, listings: DataFrame, geography: Geography)
     first = _fan_out(listings, places, keep_first)
     candidates, _ = concurrently(
         store.spark,
-        lambda: Candidates.of(first, listings.count(), "location_id"),
+        lambda: Candidates.of(first, listings, SPECIES),
         lambda: _quarantine_unplaced(store, listings, places),
     )
     return candidates
@@ -58,20 +68,19 @@ def species_candidates(store: Store, listings: DataFrame, geography: Geography)
 
 def new_species(store: Store, candidates: Candidates, cap: int | None = None) -> Numbered:
     """The first ``cap`` candidates that ``species`` lacks, with ids in listing and city order."""
-    taken = through_nth(candidates.absent_from(store, SPECIES, SPECIES_KEY), _LOAD_ORDER, cap)
-    return with_new_ids(store, SPECIES, taken, _LOAD_ORDER)
+    taken = through_nth(SPECIES_ROWS.absent(store, candidates, SPECIES_KEY), _LOAD_ORDER, cap)
+    return with_new_ids(store, SPECIES_ROWS.as_stored(store), taken, _LOAD_ORDER)
 
 
 def append_species(store: Store, candidates: Candidates, cap: int | None = None) -> Load:
     """One load run. The ``cap`` is hard: a run may stop among the cities of one listing."""
-    new = new_species(store, candidates, cap)
-    return append_numbered(store, SPECIES, new, candidates.rows_read)
+    return SPECIES_ROWS.append(store, new_species(store, candidates, cap), candidates.rows_read)
 
 
 def load_species(
     store: Store, listings: DataFrame, geography: Geography, *, cap: int | None = None
 ) -> Load:
-    """Load listings. Stored rows never change, so a rerun adds nothing."""
+    """Load listings, flat or normalized. Stored rows never change, so a rerun adds nothing."""
     return append_species(store, species_candidates(store, listings, geography), cap)
 
 

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, narrowed_to, stack
-from wildclime.operators.loading import (
-    Candidates,
-    Load,
-    append_numbered,
-    largest_id,
-    quarantine,
-    with_new_ids,
-)
+from wildclime.operators.loading import Candidates, Load, append_numbered, quarantine, with_new_ids
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.responses import ARRIVAL, FORECAST_KEY, at_locations, usable_forecasts
@@ -24,8 +17,10 @@ from wildclime.schemas import (
     WEATHER,
     WEATHER_DETAILS,
 )
+from wildclime.scratch import materialize
 from wildclime.sources.forecasts import (
     ITEM_DEFECTS,
+    Placeholders,
     cache_key,
     item_defect,
     parse_item,
@@ -40,16 +35,26 @@ DAY_COLUMNS = [*DAY_KEY, "temperature", "humidity", "precipitation", "wind_speed
 
 
 def logged_days(
-    store: Store, responses: DataFrame, locations: DataFrame, *, strict: bool = False
+    store: Store,
+    responses: DataFrame,
+    locations: DataFrame,
+    *,
+    strict: bool = False,
+    placeholders: Placeholders = Placeholders(),
 ) -> Candidates:
     """The first usable forecast of each location and day in a response log."""
-    forecasts = usable_forecasts(store, responses, locations, strict=strict).drop("fetched_at")
-    days = at_locations(keep_first(forecasts, FORECAST_KEY, ARRIVAL), locations)
-    return Candidates.of(days.select(*DAY_COLUMNS), responses.count(), "date")
+    usable = usable_forecasts(store, responses, locations, strict=strict, placeholders=placeholders)
+    days = at_locations(keep_first(usable.drop("fetched_at"), FORECAST_KEY, ARRIVAL), locations)
+    return Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
 
 
 def cached_days(
-    store: Store, locations: DataFrame, *, days: int = FORECAST_DAYS, strict: bool = False
+    store: Store,
+    locations: DataFrame,
+    *,
+    days: int = FORECAST_DAYS,
+    strict: bool = False,
+    placeholders: Placeholders = Placeholders(),
 ) -> Candidates:
     """The first usable item of each day in each location's entry of the stored cache."""
     entries = store.read_or_empty(FORECAST_CACHE)
@@ -61,14 +66,15 @@ def cached_days(
         .withColumn("parsed", parse_item(F.col("item")))
     )
     parsed = F.col("parsed")
+    values = weather_columns(parsed, placeholders)
     checked = items.withColumns(
-        {"item_pos": F.col("pos") + 1, "reason": item_defect(parsed), **weather_columns(parsed)}
+        {"item_pos": F.col("pos") + 1, "reason": item_defect(parsed), **values}
     ).withColumn("item", F.when(F.col("reason").isNotNull(), F.col("item")))
     fail_on = ITEM_DEFECTS if strict else ()
     usable = quarantine(store, REJECTED_CACHE_ITEMS, checked.drop("pos", "parsed"), fail_on)
     first = keep_first(usable.drop("item"), ["cache_key", "date"], ["item_pos"])
     located = lookup(first, owners, ["cache_key"]).select(*DAY_COLUMNS)
-    return Candidates.of(located, entries.count(), "date")
+    return Candidates.of(located, entries, WEATHER)
 
 
 def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered:
@@ -94,7 +100,7 @@ def append_details(store: Store, new: Numbered) -> None:
     if not new.count:
         store.ensure(WEATHER_DETAILS)
         return
-    detail_id = F.col("weather_id") - new.start + largest_id(store, WEATHER_DETAILS) + 1
+    detail_id = F.col("weather_id") - new.start + store.largest_id(WEATHER_DETAILS) + 1
     written = Observation()
     details = new.rows.where("detail_added").withColumn("id", detail_id)
     store.append(WEATHER_DETAILS, details.observe(written, F.count("*").alias("rows")))
@@ -115,17 +121,23 @@ def load_weather(
     *,
     cap: int | None = None,
     strict: bool = False,
+    placeholders: Placeholders = Placeholders(),
 ) -> Load:
     """Load a response log. Stored days never change, so a rerun adds nothing."""
-    return append_days(store, logged_days(store, responses, locations, strict=strict), cap)
+    days = logged_days(store, responses, locations, strict=strict, placeholders=placeholders)
+    return append_days(store, days, cap)
 
 
 def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Rewrite ``weather`` with the newest forecast of each day; return it with each ``action``."""
+    """Rewrite ``weather`` with the newest forecast of each day; return it with each ``action``.
+
+    An inserted day gets its details row too, as in a load.
+    """
     forecasts = usable_forecasts(store, responses, locations)
     days = at_locations(keep_last(forecasts, FORECAST_KEY, ["fetched_at", *ARRIVAL]), locations)
-    newest = Candidates.of(days.select(*DAY_COLUMNS), responses.count(), "date")
-    inserted = with_new_ids(store, WEATHER, newest.absent_from(store, WEATHER, DAY_KEY), DAY_KEY)
+    newest = Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
+    inserted = new_days(store, newest)
+    append_details(store, inserted)
 
     values = F.struct("temperature", "precipitation")
     revisions = newest.rows.select(*DAY_KEY, values.alias("revision"))
@@ -138,5 +150,6 @@ def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) ->
         }
     )
     merged = stack([revised, inserted.rows.withColumn("action", F.lit("inserted"))])
+    merged = materialize(merged.select(*WEATHER.columns, "action"))
     store.replace(WEATHER, merged)
-    return merged.select(*WEATHER.columns, "action")
+    return merged

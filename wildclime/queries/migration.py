@@ -1,11 +1,13 @@
-"""Normalizing the city store, and the reports on the normalized tables."""
+"""Normalizing the city store, and the loads and reports on the normalized tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.operators.dimensions import extend_dimension
-from wildclime.plans import normalization
+from wildclime.plans import climate_load, normalization, species_load
+from wildclime.plans.geography import Geography
 from wildclime.schemas import (
+    ANOMALY_RECORDS,
     CITY_TABLES,
     CLIMATE,
     KEYED_CLIMATE,
@@ -47,6 +49,29 @@ def extend_name_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SPECIES_NAMES).withColumn("is_new", F.col("id") > (existing.last_id or 0))
 
 
+def load_species_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize the species, then load the listings; return all rows, keyed and decoded."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store(SPECIES)
+    normalization.normalize_species(store)
+    load = species_load.load_species(store, data.read(SPECIES_RECORDS), Geography.of(data))
+    labels = ("common_name", "population_status", "red_list_category")
+    return normalization.decoded_species(store, how="left").select(
+        *KEYED_SPECIES.columns, *labels, load.added(F.col("id")).alias("is_new")
+    )
+
+
+def load_climate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize the climate table, then load the anomalies; return all rows with their region."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store(CLIMATE)
+    normalization.normalize_climate(store)
+    load = climate_load.load_climate(store, data.read(ANOMALY_RECORDS), Geography.of(data))
+    return normalization.decoded_climate(store).select(
+        "id", "geo_key", *CLIMATE.columns[1:], load.added(F.col("id")).alias("is_new")
+    )
+
+
 def latest_weather_normalized(
     spark: SparkSession, data_dir: str, limit: int | None = None
 ) -> DataFrame:

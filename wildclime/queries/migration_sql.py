@@ -1,8 +1,12 @@
 """The results of the normalization jobs in DuckDB SQL."""
 
+from wildclime.queries.climate_sql import LOAD_CLIMATE
 from wildclime.queries.shared_sql import REGION_LIST, latest_weather, location_stats
+from wildclime.queries.species_sql import LOAD_SPECIES
 
-NORMALIZE_SPECIES = """
+
+def _keyed_species(source: str) -> str:
+    return f"""
 SELECT id,
     if(common_name IS NULL, NULL, dense_rank() OVER (ORDER BY name_seen)) AS species_name_key,
     if(population_status IS NULL, NULL, dense_rank() OVER (ORDER BY trend_seen))
@@ -12,15 +16,39 @@ SELECT id,
 FROM (SELECT *, min(id) OVER (PARTITION BY common_name) AS name_seen,
           min(id) OVER (PARTITION BY population_status) AS trend_seen,
           min(id) OVER (PARTITION BY red_list_category) AS category_seen
-      FROM species)
+      FROM {source})
 """
 
-NORMALIZE_CLIMATE = f"""
+
+def _keyed_climate(source: str) -> str:
+    return f"""
 SELECT id, coalesce(fixed, 4 + dense_rank() OVER (PARTITION BY fixed ORDER BY seen)) AS geo_key,
     year, temp_anomaly, location_id
 FROM (SELECT *, list_position({REGION_LIST}, region) AS fixed,
           min(id) OVER (PARTITION BY region) AS seen
-      FROM climate)
+      FROM {source})
+"""
+
+
+def _after_load(table: str, added: str) -> str:
+    return f"""loaded AS (SELECT *, false AS is_new FROM {table}
+        UNION ALL BY NAME SELECT *, true AS is_new FROM ({added}))"""
+
+
+NORMALIZE_SPECIES = _keyed_species("species")
+
+NORMALIZE_CLIMATE = _keyed_climate("climate")
+
+LOAD_SPECIES_NORMALIZED = f"""
+WITH {_after_load("species", LOAD_SPECIES)}
+SELECT keyed.*, common_name, population_status, red_list_category, is_new
+FROM ({_keyed_species("loaded")}) keyed JOIN loaded USING (id)
+"""
+
+LOAD_CLIMATE_NORMALIZED = f"""
+WITH {_after_load("climate", LOAD_CLIMATE)}
+SELECT id, geo_key, region, loaded.year, loaded.temp_anomaly, loaded.location_id, is_new
+FROM ({_keyed_climate("loaded")}) keyed JOIN loaded USING (id)
 """
 
 VERIFY_NORMALIZATION = """

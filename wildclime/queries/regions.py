@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wildclime.operators.loading import append_in_batches
-from wildclime.plans import categories, region_store, scraping
-from wildclime.schemas import ANOMALY_RECORDS, SPECIES_FACTS, SPECIES_RECORDS, YEARLY_ANOMALIES
+from wildclime.plans import categories, programs, region_store, scraping
+from wildclime.schemas import (
+    ANOMALY_PAGES,
+    ANOMALY_RECORDS,
+    SPECIES,
+    SPECIES_FACTS,
+    SPECIES_PAGES,
+    SPECIES_RECORDS,
+    YEARLY_ANOMALIES,
+)
 from wildclime.scratch import scratch_folder
 from wildclime.sinks import write_counts_csv
 from wildclime.sources.counts import read_exported_counts
@@ -75,6 +83,23 @@ def build_region_store(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
     return region_store.dimension_usage(store)
 
 
+def rescrape_region_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, scrape the pages and add what it lacks; give each fact's status."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    region_store.build(store, data.landed("anomalies"), data.landed("species"))
+    pages = data.documents(ANOMALY_PAGES), data.documents(SPECIES_PAGES)
+    return programs.rescrape(store, *pages, scratch_folder(spark, "snapshots"))
+
+
+def reconcile_species_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which species only one of the two stores knows, and where their categories disagree."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    region_store.load_species_files(store, data.landed("species"))
+    return region_store.reconcile(data.read(SPECIES), store.read(SPECIES_FACTS))
+
+
 def regional_warming_and_threat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region of the star schema, recent warming beside the share of threatened species."""
     data = DataFolder(spark, data_dir)

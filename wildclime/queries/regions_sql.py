@@ -48,12 +48,15 @@ FROM (SELECT *, min(place) OVER name AS first_place FROM species_entries
 """
 
 
-def _species_facts(source: str, place: str) -> str:
-    return f"""
-SELECT row_number() OVER (ORDER BY first_place) AS id, scientific_name AS species, common_name,
+SPECIES_VALUES = f"""scientific_name AS species, common_name,
     coalesce(list_position({TREND_LIST}, population_status) - 1, 0)::BIGINT
         AS population_status_key,
-    ({GEO_KEY})::BIGINT AS geo_key, {RED_LIST_KEY}::BIGINT AS red_list_key
+    ({GEO_KEY})::BIGINT AS geo_key, {RED_LIST_KEY}::BIGINT AS red_list_key"""
+
+
+def _species_facts(source: str, place: str) -> str:
+    return f"""
+SELECT row_number() OVER (ORDER BY first_place) AS id, {SPECIES_VALUES}
 FROM (SELECT *, min({place}) OVER name AS first_place FROM {source}
       WINDOW name AS (PARTITION BY scientific_name) QUALIFY {place} = max({place}) OVER name)"""
 
@@ -97,6 +100,25 @@ SELECT dimension, key AS id, label,
 FROM labels
 """
 
+RECONCILE_SPECIES_STORES = f"""
+WITH city AS (
+    SELECT common_name, count(DISTINCT location_id) AS location_count,
+        array_to_string(list_sort(list(DISTINCT {RED_LIST_KEY})), ',') AS city_keys
+    FROM species WHERE common_name <> '' GROUP BY common_name
+),
+regional AS (
+    SELECT common_name, count(*) AS fact_count,
+        array_to_string(list_sort(list(DISTINCT red_list_key)), ',') AS region_keys
+    FROM ({LOAD_SPECIES_STAR}) WHERE common_name <> '' GROUP BY common_name
+)
+SELECT common_name, coalesce(location_count, 0) AS location_count,
+    coalesce(fact_count, 0) AS fact_count, city_keys, region_keys,
+    CASE WHEN region_keys IS NULL THEN 'city_only' WHEN city_keys IS NULL THEN 'region_only'
+        WHEN fact_count > 1 THEN 'ambiguous' WHEN city_keys = region_keys THEN 'agree'
+        ELSE 'conflict' END AS verdict
+FROM city FULL JOIN regional USING (common_name)
+"""
+
 REGIONAL_WARMING_AND_THREAT = f"""
 WITH {_FACTS},
 recent AS (

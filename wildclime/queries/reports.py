@@ -1,7 +1,11 @@
 """Reports on the city store, checks of it, and the runs that load it and then report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wildclime.operators.joins import stack
 from wildclime.plans import audit, categories, forecast_cache, habitats, programs, reports
 from wildclime.plans.fetching import replay
 from wildclime.plans.geography import Geography
@@ -16,8 +20,10 @@ from wildclime.schemas import (
     WEATHER,
     WEATHER_DETAILS,
     YEARLY_ANOMALIES,
+    Table,
 )
 from wildclime.scratch import scratch_folder
+from wildclime.session import concurrently
 from wildclime.sources.tables import DataFolder
 
 
@@ -94,6 +100,28 @@ def store_catalog(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFram
     return audit.catalog(store, tables)
 
 
+def compact_store(spark: SparkSession, data_dir: str, appends: int = 8) -> DataFrame:
+    """Store the city tables in several appends, compact them, and count their rows and files."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+
+    def fill(table: Table) -> int:
+        share = F.pmod(F.xxhash64(table.id_column), F.lit(appends))
+        for number in range(appends):
+            store.append(table, data.read(table).where(share == number))
+        return len(store.read(table).inputFiles())
+
+    before = concurrently(spark, *(partial(fill, table) for table in CITY_TABLES))
+    programs.compact_city_store(store)
+    counted = ("temperature", "wind_speed", "common_name", "temp_anomaly")
+    return stack(
+        audit.rows_by_location(store, table, value)
+        .withColumn("files_before", F.lit(files).cast("long"))
+        .withColumn("files_after", F.lit(len(store.read(table).inputFiles())).cast("long"))
+        for table, value, files in zip(CITY_TABLES, counted, before)
+    )
+
+
 def bootstrap_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the city store from the raw inputs alone, then compute the statistics per location."""
     data = DataFolder(spark, data_dir)

@@ -1,8 +1,11 @@
 """The streaming jobs, backfilled from whole tables with one stop and restart on the way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wildclime.plans import region_store
 from wildclime.plans.geography import Geography
 from wildclime.schemas import (
     ANOMALY_RECORDS,
@@ -10,10 +13,11 @@ from wildclime.schemas import (
     FORECAST_RESPONSES,
     LOCATIONS,
     SPECIES,
+    SPECIES_FACTS,
     SPECIES_RECORDS,
-    STREAMED_ANOMALIES,
     WEATHER,
     WEATHER_DETAILS,
+    YEARLY_ANOMALIES,
 )
 from wildclime.sources.tables import DataFolder
 from wildclime.streaming import loads, reports
@@ -25,14 +29,30 @@ def stream_ingest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = data.trial_store()
     backfill(data, [ANOMALY_RECORDS], lambda records: loads.ingest_anomalies(store, records))
-    return store.read_or_empty(STREAMED_ANOMALIES)
+    facts = loads.stored_years(store, store.read_or_empty(loads.ADDED_YEARS))
+    return facts.select("src_pos", *YEARLY_ANOMALIES.columns[1:])
+
+
+def stream_region_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema from snapshot documents, stream more into it, and return all facts."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    built = region_store.build(store, data.landed("anomalies"), data.landed("species"))
+    follow = partial(loads.follow_region_store, store)
+    backfill(data, [ANOMALY_RECORDS, SPECIES_RECORDS], follow, in_order=True)
+    yearly, species = (
+        store.read(table).withColumn("streamed", ~load.added(F.col("id")))
+        for table, load in zip((YEARLY_ANOMALIES, SPECIES_FACTS), built)
+    )
+    return region_store.all_facts(yearly, species, ["streamed"])
 
 
 def stream_append_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response log into the weather tables, and return the days added."""
     data = DataFolder(spark, data_dir)
     store, locations = data.trial_store(WEATHER, WEATHER_DETAILS), data.read(LOCATIONS)
-    backfill(data, [FORECAST_RESPONSES], lambda log: loads.append_weather(store, log, locations))
+    append = partial(loads.append_weather, store, locations=locations)
+    backfill(data, [FORECAST_RESPONSES], append, in_order=True)
     return store.read_or_empty(loads.ADDED_DAYS)
 
 
@@ -40,7 +60,8 @@ def stream_append_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listings into the species table, and return the rows added."""
     data = DataFolder(spark, data_dir)
     store, geography = data.trial_store(SPECIES), Geography.of(data)
-    backfill(data, [SPECIES_RECORDS], lambda rows: loads.append_species(store, rows, geography))
+    append = partial(loads.append_species, store, geography=geography)
+    backfill(data, [SPECIES_RECORDS], append, in_order=True)
     return store.read_or_empty(loads.ADDED_SPECIES)
 
 
@@ -58,7 +79,7 @@ def stream_latest_species_weather(spark: SparkSession, data_dir: str) -> DataFra
     data = DataFolder(spark, data_dir)
     store, species = data.trial_store(), data.read(SPECIES)
     backfill(data, [WEATHER], lambda days: reports.track_latest_weather(store, days, species))
-    return store.read_or_empty(reports.LATEST_WEATHER).drop("id")
+    return reports.LATEST_WEATHER.current(store)
 
 
 def stream_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +91,7 @@ def stream_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         [WEATHER, WEATHER_DETAILS],
         lambda days, details: reports.track_location_stats(store, days, details, species, climate),
     )
-    return store.read_or_empty(reports.LOCATION_STATS).select(
+    return reports.LOCATION_STATS.current(store).select(
         "location_id", "avg_temp", "species_count", "recent_temp_anomaly", "avg_wind_speed"
     )
 

@@ -1,6 +1,11 @@
 """The final states of the streaming jobs in DuckDB SQL, which equal those of batch jobs."""
 
-from wildclime.queries.regions_sql import CATEGORY_COUNTS_EXPORT
+from wildclime.queries.regions_sql import (
+    CATEGORY_COUNTS_EXPORT,
+    LOAD_ANOMALY_STAR,
+    LOAD_SPECIES_STAR,
+    SPECIES_VALUES,
+)
 from wildclime.queries.shared_sql import (
     FORECASTS,
     NEW_SPECIES,
@@ -15,6 +20,23 @@ WITH {valid_anomalies()}
 SELECT src_pos, ({REGION_ID})::BIGINT AS region_id, year, anomaly FROM valid_anomalies
 """
 
+STREAM_REGION_STORE = f"""
+WITH yearly AS ({LOAD_ANOMALY_STAR}), listed AS ({LOAD_SPECIES_STAR}),
+first_listings AS (
+    SELECT src_pos, {SPECIES_VALUES} FROM species_records
+    QUALIFY row_number() OVER (PARTITION BY scientific_name ORDER BY src_pos) = 1
+)
+SELECT * EXCLUDE src_pos, src_pos IS NOT NULL AS streamed FROM (
+    SELECT 'yearly' AS table_name, * FROM yearly
+    UNION ALL BY NAME SELECT 'species' AS table_name, * FROM listed
+    UNION ALL BY NAME SELECT 'yearly' AS table_name, *,
+        (SELECT count(*) FROM yearly) + row_number() OVER (ORDER BY src_pos) AS id
+    FROM ({STREAM_INGEST_ANOMALIES})
+    UNION ALL BY NAME SELECT 'species' AS table_name, *,
+        (SELECT count(*) FROM listed) + row_number() OVER (ORDER BY src_pos) AS id
+    FROM first_listings ANTI JOIN listed USING (species))
+"""
+
 STREAM_APPEND_WEATHER = f"""
 WITH {FORECASTS} SELECT * FROM first_forecasts ANTI JOIN weather USING (location_id, date)
 """

@@ -10,6 +10,12 @@ class Table:
     def __init__(self, name: str, /, **types: str) -> None:
         self.name = name
         self.types = types
+        self.sort_key: tuple[str, ...] = ()
+
+    def sorted_by(self, *columns: str) -> "Table":
+        """Have stored files sorted by these columns, so that lookups by them skip most pages."""
+        self.sort_key = columns
+        return self
 
     @property
     def columns(self) -> list[str]:
@@ -75,15 +81,19 @@ WEATHER = Table(
     temperature="double",
     humidity="double",
     precipitation="double",
+).sorted_by("date", "location_id")
+WEATHER_DETAILS = Table("weather_details", id="bigint", **_DAY, wind_speed="double").sorted_by(
+    "date", "location_id"
+)
+SPECIES = Table("species", id="bigint", **_LABELS, location_id="bigint").sorted_by(
+    "common_name", "location_id"
 )
-WEATHER_DETAILS = Table("weather_details", id="bigint", **_DAY, wind_speed="double")
-SPECIES = Table("species", id="bigint", **_LABELS, location_id="bigint")
 LEGACY_SPECIES = Table(
     "species", id="bigint", name="string", status="string", red_list="string", location_id="bigint"
 )
 CLIMATE = Table(
     "climate", id="bigint", region="string", year="int", temp_anomaly="double", location_id="bigint"
-)
+).sorted_by("region", "year")
 CITY_TABLES = (WEATHER, WEATHER_DETAILS, SPECIES, CLIMATE)
 FORECAST_CACHE = Table(
     "forecast_cache",
@@ -92,10 +102,10 @@ FORECAST_CACHE = Table(
     origin="string",
     file_id="bigint",
     response_id="bigint",
-)
+).sorted_by("cache_key")
 
 # The city store after normalization. Dimension keys count from 1 in first-seen order.
-SPECIES_NAMES = Table("species_names", id="bigint", common_name="string")
+SPECIES_NAMES = Table("species_names", id="bigint", common_name="string").sorted_by("common_name")
 TREND_LABELS = Table("population_status", id="bigint", population_status="string")
 CATEGORY_LABELS = Table("red_list_cat", id="bigint", red_list_category="string")
 REGION_LABELS = Table("regions", id="bigint", region="string")
@@ -106,7 +116,7 @@ KEYED_SPECIES = Table(
     population_status_key="bigint",
     red_list_key="bigint",
     location_id="bigint",
-)
+).sorted_by("species_name_key", "location_id")
 KEYED_CLIMATE = Table(
     "climate",
     id="bigint",
@@ -114,12 +124,12 @@ KEYED_CLIMATE = Table(
     year="int",
     temp_anomaly="double",
     location_id="bigint",
-)
+).sorted_by("geo_key", "year")
 
 # The region store, a star schema. It has its own three label tables, keyed from 0.
-_YEARLY_ANOMALY = {"region_id": "bigint", "year": "int", "anomaly": "double"}
-YEARLY_ANOMALIES = Table("yearly_anomalies", id="bigint", **_YEARLY_ANOMALY)
-STREAMED_ANOMALIES = Table("yearly_anomalies", src_pos="bigint", **_YEARLY_ANOMALY)
+YEARLY_ANOMALIES = Table(
+    "yearly_anomalies", id="bigint", region_id="bigint", year="int", anomaly="double"
+).sorted_by("year")
 SPECIES_FACTS = Table(
     "species",
     id="bigint",
@@ -128,7 +138,7 @@ SPECIES_FACTS = Table(
     population_status_key="bigint",
     geo_key="bigint",
     red_list_key="bigint",
-)
+).sorted_by("species")
 
 # Quarantine: input that a job could not use, with where it came from and why.
 REJECTED_FORECASTS = Table(

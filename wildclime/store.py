@@ -5,12 +5,18 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
 from wildclime.schemas import Table
 
+FILE_BYTES = 256 << 20
+
 _COMPLETE = "_COMPLETE"
 _VERSIONS_KEPT = 2
+_IDS_SEEN = "_ids"
+# Parquet can skip single pages of a sorted column, so small ones keep a lookup small.
+_PAGE_ROWS = 2000
 
 
 class Store:
@@ -50,7 +56,7 @@ class Store:
         """The rows stored now. Later appends do not show in the returned frame."""
         version = self._matching_version(table)
         folder = self._folder(table.name, version)
-        if version == 0 and not self._files.exists(folder):
+        if version == 0 and self._files.names_in(folder) in ([], [_IDS_SEEN]):
             return self._base[table.name]
         written = self.spark.read.schema(table.ddl).parquet(folder)
         return written if version else self._base[table.name].unionByName(written)
@@ -67,7 +73,7 @@ class Store:
         """Add rows to the table, creating it if it is absent."""
         if self.exists(table):
             folder = self._folder(table.name, self._matching_version(table))
-            table.conform(rows).write.mode("append").parquet(folder)
+            _write(table, rows, folder, "append")
         else:
             self.replace(table, rows)
 
@@ -78,7 +84,7 @@ class Store:
         pile them up. Versions from other runs are never removed.
         """
         folder = self._folder(table.name, max(self._versions(table.name), default=0) + 1)
-        table.conform(rows).write.parquet(folder)
+        _write(table, rows, folder, "error")
         self._files.touch(f"{folder}/{_COMPLETE}")
         self._known_columns[folder] = table.columns
         own = self._own_versions[table.name]
@@ -86,9 +92,32 @@ class Store:
         while len(own) > _VERSIONS_KEPT:
             self._files.remove(own.pop(0))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the small files that many appends leave as few large ones, in id order."""
-        self.replace(table, self.read(table).orderBy(table.id_column))
+    def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the files of many appends into ones of about ``file_bytes``, never into more.
+
+        Each new file holds a range of the sort key, so a lookup then opens only one.
+        """
+        rows, folder = self.read(table), self._folder(table.name, self._matching_version(table))
+        size = self._files.size(folder) if self._files.exists(folder) else 0
+        files = max(1, min(-(-size // file_bytes), len(rows.inputFiles())))
+        self.replace(table, rows.repartitionByRange(files, *table.sort_key, table.id_column))
+
+    def largest_id(self, table: Table) -> int:
+        """The id after which loading continues: 0 for an empty or absent table.
+
+        Each answer is noted, so that the next scan skips the files that hold nothing larger.
+        """
+        if not self.exists(table):
+            return 0
+        folder = self._folder(table.name, self._matching_version(table))
+        noted = max(map(int, self._files.names_in(f"{folder}/{_IDS_SEEN}")), default=None)
+        ids = self.read(table).select(F.col(table.id_column).alias("id"))
+        larger = ids if noted is None else ids.where(F.col("id") > noted)
+        largest = larger.agg(F.max("id")).first()[0]
+        if largest is None:
+            return noted or 0
+        self._files.touch(f"{folder}/{_IDS_SEEN}/{largest}")
+        return largest
 
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version}"
@@ -123,3 +152,11 @@ class Store:
         if folder not in self._known_columns:
             self._known_columns[folder] = self.spark.read.parquet(folder).columns
         return self._known_columns[folder]
+
+
+def _write(table: Table, rows: DataFrame, folder: str, mode: str) -> None:
+    rows, options = table.conform(rows), {}
+    if table.sort_key:
+        rows = rows.sortWithinPartitions(*table.sort_key)
+        options["parquet.page.row.count.limit"] = _PAGE_ROWS
+    rows.write.options(**options).parquet(folder, mode)

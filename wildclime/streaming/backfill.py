@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,30 +15,24 @@ from wildclime.schemas import Table
 from wildclime.scratch import scratch_folder
 from wildclime.session import concurrently
 from wildclime.sources.tables import DataFolder
-from wildclime.streaming.batches import read_arrivals
+from wildclime.streaming.batches import await_all, read_arrivals
 
 _FEWEST_BATCHES = 3
 _ROWS_PER_FILE = 1_000_000
 
 
 class _Feed:
-    """A table's rows, unchanged, in files that reach an inbox in the order of its first column."""
+    """A table's rows, unchanged, in files that reach an inbox one after the other."""
 
-    def __init__(self, data: DataFolder, table: Table) -> None:
+    def __init__(self, data: DataFolder, table: Table, in_order: bool) -> None:
         spark = data.spark
         folder = scratch_folder(spark, "feed")
         self._staged, self._inbox = f"{folder}/staged", f"{folder}/inbox"
         self._files = FileSystem(spark, folder)
         files_per_batch = spark.sparkContext.defaultParallelism
-        # The second range key lets the copies of one row spread over several files.
-        ordered = (
-            data.read(table)
-            .withColumn("_copy", F.monotonically_increasing_id())
-            .repartitionByRange(files_per_batch * _FEWEST_BATCHES, table.id_column, "_copy")
-            .drop("_copy")
-            .sortWithinPartitions(table.id_column)
-        )
-        ordered.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self._staged)
+        rows, files = data.read(table), files_per_batch * _FEWEST_BATCHES
+        dealt = _in_ranges(rows, table.id_column, files) if in_order else rows.repartition(files)
+        dealt.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self._staged)
 
         parts = (name for name in self._files.names_in(self._staged) if name.startswith("part-"))
         self._names = sorted(parts, key=_place_of_part_file)
@@ -55,6 +50,13 @@ class _Feed:
             self._delivered += 1
 
 
+def _in_ranges(rows: DataFrame, column: str, count: int) -> DataFrame:
+    # The second range key lets the copies of one row spread over several files.
+    numbered = rows.withColumn("_copy", F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(count, column, "_copy").drop("_copy")
+    return ranged.sortWithinPartitions(column)
+
+
 def _place_of_part_file(name: str) -> tuple[int, ...]:
     """The partition and the file count within it, from a name like part-00002-<job>-c001."""
     return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
@@ -63,16 +65,18 @@ def _place_of_part_file(name: str) -> tuple[int, ...]:
 def backfill(
     data: DataFolder,
     tables: Sequence[Table],
-    start: Callable[..., StreamingQuery],
+    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
     stops: Sequence[float] = (2 / 3,),
+    *,
+    in_order: bool = False,
 ) -> None:
     """Feed whole tables in bounded batches to a job, which ``start`` starts on one stream each.
 
     The job stops at each share of the input in ``stops`` and resumes from its checkpoint, as it
-    does between scheduled runs.
+    does between scheduled runs. Rows arrive shuffled, or ``in_order`` of their first column.
     """
-    feeds = concurrently(data.spark, *(partial(_Feed, data, table) for table in tables))
+    feeds = concurrently(data.spark, *(partial(_Feed, data, table, in_order) for table in tables))
     for share in (*stops, 1):
         for feed in feeds:
             feed.deliver(share)
-        start(*(feed.stream for feed in feeds)).awaitTermination()
+        await_all(start(*(feed.stream for feed in feeds)))

@@ -1,17 +1,16 @@
 """Reading arriving files in bounded batches, and applying each batch to a store."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wildclime.operators.joins import narrowed_to, stack
-from wildclime.operators.survivors import keep_last
+from wildclime.operators.joins import stack
 from wildclime.schemas import Table
 from wildclime.scratch import scratch_scope
+from wildclime.session import configured
 from wildclime.store import Store
 
 # Spark would otherwise skip files that are a week older than the newest one.
@@ -55,13 +54,23 @@ def apply_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_and_tidy).outputMode(output_mode)
     checkpoint = f"{store.root}/_checkpoints/{job}"
-    with _starting, _state_settings(stream.sparkSession):
+    with _starting, configured(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply what the session leaves unset while a job starts and copies its settings.
+def await_all(jobs: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until the jobs have ended. If one fails, the others are stopped."""
+    jobs = [jobs] if isinstance(jobs, StreamingQuery) else jobs
+    try:
+        while not all([job.awaitTermination(1) for job in jobs]):
+            pass
+    finally:
+        for job in jobs:
+            job.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to supply, where the session leaves it unset, while a job starts and copies settings.
 
     State goes to RocksDB, since it would outgrow the heap. Adaptive execution cannot merge its
     partitions, so a single machine gets one per core.
@@ -69,28 +78,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     settings = dict(_ROCKSDB)
     if spark.sparkContext.master.startswith("local"):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-def with_former_state(
-    arrived: DataFrame, history: DataFrame, keys: Sequence[str], batch_id: int
-) -> DataFrame:
-    """Add ``former``: the last row that a batch before this one left in ``history`` for the key.
-
-    A history is a table that batches append their new states to, with their ``batch_id``. It
-    serves jobs that need a key's state from before the batch, which an aggregation does not emit.
-    """
-    earlier = narrowed_to(history.where(F.col("batch_id") < batch_id), arrived, keys)
-    state = F.struct(*(column for column in history.columns if column not in keys))
-    former = keep_last(earlier, keys, ["batch_id"]).select(*keys, state.alias("former"))
-    return arrived.join(former, list(keys), "left")
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def running_totals(

@@ -5,13 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wildclime.operators.loading import Candidates, append_absent, append_numbered
+from wildclime.operators.joins import absent_from, lookup
+from wildclime.operators.loading import Candidates, append_numbered, record_once, with_new_ids
+from wildclime.plans import region_store
 from wildclime.plans.anomalies import valid_anomalies
 from wildclime.plans.geography import Geography
-from wildclime.plans.region_store import seed_regions, with_region_ids
+from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.plans.species_load import new_species, species_candidates
 from wildclime.plans.weather_load import append_details, logged_days, new_days
-from wildclime.schemas import DAY_KEY, SPECIES, STREAMED_ANOMALIES, WEATHER, Table
+from wildclime.schemas import DAY_KEY, SPECIES_FACTS, WEATHER, YEARLY_ANOMALIES, Table
+from wildclime.scratch import materialize_with_span
 from wildclime.store import Store
 from wildclime.streaming.batches import apply_batches
 
@@ -25,7 +28,7 @@ ADDED_DAYS = Table(
     humidity="double",
     precipitation="double",
     wind_speed="double",
-)
+).sorted_by(*WEATHER.sort_key)
 ADDED_SPECIES = Table(
     "added_species",
     src_pos="bigint",
@@ -33,7 +36,8 @@ ADDED_SPECIES = Table(
     common_name="string",
     population_status="string",
     red_list_category="string",
-)
+).sorted_by("src_pos")
+ADDED_YEARS = Table("added_years", src_pos="bigint", **YEARLY_ANOMALIES.types).sorted_by("src_pos")
 
 
 def append_weather(
@@ -55,14 +59,14 @@ def append_weather(
 def append_species(
     store: Store, listings: DataFrame, geography: Geography, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``species`` current from a stream of listings."""
+    """Keep ``species``, flat or normalized, current from a stream of listings."""
     geography = geography.prepared()
 
     def load(batch: DataFrame, _: int) -> None:
         candidates = species_candidates(store, batch, geography)
         new = new_species(store, candidates)
-        append_absent(store, ADDED_SPECIES, new.rows, ["src_pos", "location_id"])
-        append_numbered(store, SPECIES, new, candidates.rows_read)
+        record_once(store, ADDED_SPECIES, new.rows)
+        SPECIES_ROWS.append(store, new, candidates.rows_read)
 
     return apply_batches(store, "append_species", listings, load, interval)
 
@@ -70,13 +74,45 @@ def append_species(
 def ingest_anomalies(
     store: Store, records: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each valid anomaly record once to a yearly fact table keyed by ``src_pos``."""
-    seed_regions(store)
+    """Append each valid anomaly record, known by its ``src_pos``, once to the yearly facts."""
+    region_store.seed_regions(store)
 
     def load(batch: DataFrame, _: int) -> None:
-        facts = STREAMED_ANOMALIES.conform(with_region_ids(store, valid_anomalies(store, batch)))
-        offered = Candidates.of(facts, batch.count(), "src_pos")
-        new = offered.absent_from(store, STREAMED_ANOMALIES, ["src_pos"])
-        store.append(STREAMED_ANOMALIES, new)
+        facts = region_store.with_region_ids(store, valid_anomalies(store, batch))
+        offered = Candidates.of(facts.drop("region"), batch, ADDED_YEARS)
+        pending = offered.rows
+        if store.exists(ADDED_YEARS):
+            journal = store.read(ADDED_YEARS).where(offered.span)
+            begun = lookup(journal, pending.select("src_pos"), ["src_pos"], "left_semi")
+            pending = absent_from(pending, stored_years(store, begun), ["src_pos"])
+        new = with_new_ids(store, YEARLY_ANOMALIES, pending, ["src_pos"])
+        store.append(ADDED_YEARS, new.rows)
+        append_numbered(store, YEARLY_ANOMALIES, new, offered.rows_read)
 
     return apply_batches(store, "ingest_anomalies", records, load, interval)
+
+
+def stored_years(store: Store, journal: DataFrame) -> DataFrame:
+    """The yearly facts that rows of `ADDED_YEARS` announced, each with its ``src_pos``."""
+    journal, ids = materialize_with_span(journal, "id")
+    facts = store.read_or_empty(YEARLY_ANOMALIES).where(ids)
+    return lookup(facts, journal.distinct(), YEARLY_ANOMALIES.columns)
+
+
+def ingest_listings(
+    store: Store, listings: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Append a species fact for each scientific name that the region store lacks."""
+    region_store.seed_labels(store)
+
+    def load(batch: DataFrame, _: int) -> None:
+        region_store.append_by_key(store, SPECIES_FACTS, region_store.offered_species(batch))
+
+    return apply_batches(store, "ingest_listings", listings, load, interval)
+
+
+def follow_region_store(
+    store: Store, records: DataFrame, listings: DataFrame, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Keep both fact tables of a region store, new or loaded before, current from two streams."""
+    return [ingest_anomalies(store, records, interval), ingest_listings(store, listings, interval)]

@@ -1,4 +1,7 @@
-"""Report tables that are brought up to date from each batch, not recomputed from all input."""
+"""Report tables that are brought up to date from each batch, not recomputed from all input.
+
+Those with a row per species or location are changelogs; read them with their `current` method.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +13,10 @@ from wildclime.plans import reports
 from wildclime.plans.categories import current_cells
 from wildclime.schemas import DAY_KEY, Table
 from wildclime.scratch import materialize, materialize_with_span
+from wildclime.session import concurrently
 from wildclime.store import Store
-from wildclime.streaming.batches import apply_batches, running_totals, with_former_state
+from wildclime.streaming.batches import apply_batches, running_totals
+from wildclime.streaming.changelog import Changelog
 from wildclime.vocabulary import (
     CATEGORIES,
     FIRST_ASSESSED_KEY,
@@ -21,7 +26,8 @@ from wildclime.vocabulary import (
     SERVED,
 )
 
-LATEST_WEATHER = Table(
+LATEST_DAYS = Changelog("latest_days", location_id="bigint", date="date").sorted_by("location_id")
+LATEST_WEATHER = Changelog(
     "latest_species_weather",
     location_id="bigint",
     date="date",
@@ -29,9 +35,8 @@ LATEST_WEATHER = Table(
     precipitation="double",
     common_name="string",
     red_list_category="string",
-    id="bigint",
-)
-LOCATION_STATS = Table(
+).sorted_by("common_name")
+LOCATION_STATS = Changelog(
     "location_stats",
     location_id="bigint",
     avg_temp="double",
@@ -42,25 +47,22 @@ LOCATION_STATS = Table(
     temperature_count="bigint",
     wind_sum="double",
     wind_count="bigint",
-    batch_id="bigint",
-)
-DAY_STATES = Table(
+).sorted_by("location_id")
+DAY_STATES = Changelog(
     "day_states",
     location_id="bigint",
     date="date",
     has_weather="boolean",
     wind_sum="double",
     wind_count="bigint",
-    batch_id="bigint",
-)
-SPECIES_CELLS = Table(
+).sorted_by("date", "location_id")
+SPECIES_CELLS = Changelog(
     "species_cells",
     scientific_name="string",
     src_pos="bigint",
     geo_key="bigint",
     red_list_key="bigint",
-    batch_id="bigint",
-)
+).sorted_by("scientific_name")
 CATEGORY_COUNTS = Table(
     "category_counts",
     region="string",
@@ -84,12 +86,24 @@ HOURLY_USAGE = Table(
 def track_latest_weather(
     store: Store, weather: DataFrame, species: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `LATEST_WEATHER` current. A batch's days compete with the stored winner of each name."""
+    """Keep `LATEST_WEATHER` current.
+
+    Only the species of locations whose latest day has advanced compete with the stored winner of
+    their name, and only those that win are written.
+    """
 
-    def update(batch: DataFrame, _: int) -> None:
-        arrivals = reports.species_with_latest_day(species, batch)
-        contenders = stack([store.read_or_empty(LATEST_WEATHER), arrivals])
-        store.replace(LATEST_WEATHER, reports.latest_per_name(contenders))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        is_later = F.isnull("former") | (F.col("date") > F.col("former.date"))
+        days = LATEST_DAYS.with_former(store, reports.latest_days(batch), batch_id)
+        advanced, places = materialize_with_span(days.where(is_later).drop("former"), "location_id")
+        sightings = reports.species_with_latest_day(species.where(places), advanced)
+        best = LATEST_WEATHER.with_former(store, reports.latest_per_name(sightings), batch_id)
+        wins_tie = F.expr("date = former.date AND location_id < former.location_id")
+        concurrently(
+            store.spark,
+            lambda: LATEST_DAYS.record(store, advanced, batch_id),
+            lambda: LATEST_WEATHER.record(store, best.where(is_later | wins_tie), batch_id),
+        )
 
     return apply_batches(store, LATEST_WEATHER.name, weather, update, interval)
 
@@ -108,20 +122,25 @@ def track_location_stats(
     not tell when a row has found its partner, and would keep both whole streams as state.
     """
     counts, anomalies = reports.species_counts(species), reports.recent_anomalies(climate)
-    standing = materialize(counts.join(anomalies, "location_id", "full"))
+    standing = materialize(counts.join(anomalies, "location_id", "full").orderBy("location_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = _readings_that_count(store, batch, batch_id)
-        stored = store.read_or_empty(LOCATION_STATS)
-        sums = running_totals(stored, changes, ["location_id"], batch_id)
-        stats = sums.join(standing, "location_id", "left").withColumns(
+        amounts = changes.columns[1:]
+        sums = changes.groupBy("location_id").agg(*(F.sum(name).alias(name) for name in amounts))
+        totals = {name: F.zeroifnull(name) + F.zeroifnull(f"former.{name}") for name in amounts}
+        touched, places = materialize_with_span(
+            LOCATION_STATS.with_former(store, sums, batch_id).withColumns(totals).drop("former"),
+            "location_id",
+        )
+        stats = touched.join(standing.where(places), "location_id", "left").withColumns(
             {
                 "avg_temp": F.try_divide("temperature_sum", "temperature_count"),
                 "species_count": F.zeroifnull("species_count"),
                 "avg_wind_speed": F.try_divide("wind_sum", "wind_count"),
             }
         )
-        store.replace(LOCATION_STATS, stats)
+        LOCATION_STATS.record(store, stats, batch_id)
 
     days = weather.select(*DAY_KEY, "temperature", F.lit(True).alias("is_weather"))
     readings = stack([days, details.select(*DAY_KEY, "wind_speed")])
@@ -137,19 +156,17 @@ def _readings_that_count(store: Store, readings: DataFrame, batch_id: int) -> Da
     wind = {"wind_sum": F.sum("wind_speed"), "wind_count": F.count("wind_speed")}
     measures = {**temperature, **wind, "has_weather": F.count("is_weather") > 0}
     arrived = readings.groupBy(*DAY_KEY).agg(*(m.alias(name) for name, m in measures.items()))
-    arrived, dates = materialize_with_span(arrived, "date")
 
-    history = store.read_or_empty(DAY_STATES).where(dates)
     former = F.col("former")
     had_weather = former["has_weather"].eqNullSafe(True)
     waiting = F.when(~had_weather, former)
     with_waiting = {name: F.zeroifnull(name) + F.zeroifnull(waiting[name]) for name in wind}
     days = materialize(
-        with_former_state(arrived, history, DAY_KEY, batch_id)
+        DAY_STATES.with_former(store, arrived, batch_id)
         .withColumns({**with_waiting, "has_weather": F.col("has_weather") | had_weather})
         .drop("former")
     )
-    store.append(DAY_STATES, days.withColumn("batch_id", F.lit(batch_id)))
+    DAY_STATES.record(store, days, batch_id)
     return days.where("has_weather").select("location_id", *temperature, *wind)
 
 
@@ -172,11 +189,10 @@ def track_category_counts(
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived, history = materialize(current_cells(batch)), store.read_or_empty(SPECIES_CELLS)
-        compared = with_former_state(arrived, history, ["scientific_name"], batch_id)
+        compared = SPECIES_CELLS.with_former(store, current_cells(batch), batch_id)
         newer = F.isnull("former") | (F.col("src_pos") > F.col("former.src_pos"))
         moves = materialize(compared.where(newer))
-        store.append(SPECIES_CELLS, moves.withColumn("batch_id", F.lit(batch_id)))
+        SPECIES_CELLS.record(store, moves, batch_id)
 
         changes = change(moves, 1).union(change(moves.select("former.*"), -1))
         counts = store.read_or_empty(CATEGORY_COUNTS)
