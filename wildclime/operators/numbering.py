@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.scratch import materialize, materialize_measured
 
+# Up to this many partitions are counted while they are written, which saves a job.
+_WATCHED_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -31,16 +35,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int =
     to shift its numbers past those of the partitions before it.
     """
     in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    watched = range(partitions if partitions <= _WATCHED_PARTITIONS else 0)
     placed, seen = materialize_measured(
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_at": in_partition}),
         count=F.count("*"),
         last_part=F.max("_part"),
+        **{f"part_{part}": F.count_if(F.col("_part") == part) for part in watched},
     )
-    offsets = [start]
-    if seen["last_part"]:
+    sizes, earlier = {part: seen[f"part_{part}"] for part in watched}, range(seen["last_part"] or 0)
+    if len(earlier) > len(sizes):
         sizes = dict(placed.groupBy("_part").count().collect())
-        for part in range(seen["last_part"]):
-            offsets.append(offsets[-1] + sizes.get(part, 0))
+    offsets = list(accumulate((sizes.get(part, 0) for part in earlier), initial=start))
     number = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "_part") + F.col("_at")
     return Numbered(placed.select(number.alias(column), *rows.columns), start, seen["count"])
 

@@ -48,6 +48,12 @@ def valid_anomalies(store: Store, records: DataFrame, *, strict: bool = False) -
     return accept_checked(store, REJECTED_ANOMALIES, check_numbers(records), strict=strict)
 
 
+def split_anomalies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid records with numbers for texts, and the others as they are with a ``reason``."""
+    checked = check_numbers(records)
+    return _as_numbers(checked.where(F.isnull("reason"))), checked.where(F.isnotnull("reason"))
+
+
 def first_of_each_year(anomalies: DataFrame) -> DataFrame:
     """The first value scraped for each region and year, which is the one that loads keep."""
     values = anomalies.select(*REGION_YEAR, "anomaly", "src_pos")

@@ -1,6 +1,7 @@
 """Requesting forecasts for the locations that the cache lacks."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,14 @@ from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.plans.forecast_cache import add_to_cache, entries_in_answers
 from wildclime.schemas import FORECAST_CACHE, Table
 from wildclime.scratch import materialize_measured
+from wildclime.session import in_background
 from wildclime.sources.forecasts import cache_key, item_texts
 from wildclime.sources.providers import LoggedProvider, Provider
 from wildclime.store import Store
 from wildclime.vocabulary import FORECAST_DAYS, RATE_LIMITED, SERVED
 
+_Save = Callable[[DataFrame], None]
+
 _LAST_ANSWERS = Table(
     "last_answers",
     location_id="bigint",
@@ -72,10 +76,16 @@ def fetch_uncached(
     """
     wanted = _with_cache_state(store, locations, policy.days)
     uncached = wanted.where(F.isnull("cached")).select("location_id", "provider_key")
-    if policy.budget is None:
-        answers, _ = _settle(store, uncached, provider, policy, policy.attempts)
-    else:
-        answers = _settle_within_budget(store, uncached, provider, policy)
+    with in_background(store.spark) as queue:
+
+        def save(arrived: DataFrame) -> None:
+            keyed = arrived.withColumn("cache_key", cache_key(F.col("provider_key"), policy.days))
+            queue(lambda: add_to_cache(store, entries_in_answers(keyed)))
+
+        if policy.budget is None:
+            answers, _ = _settle(uncached, provider, save, policy, policy.attempts)
+        else:
+            answers = _settle_within_budget(uncached, provider, save, policy)
 
     return wanted.join(answers.drop("provider_key"), "location_id", "left").select(
         "location_id",
@@ -92,7 +102,7 @@ def fetch_uncached(
 
 
 def _settle(
-    store: Store, pending: DataFrame, provider: Provider, policy: FetchPolicy, attempts: int
+    pending: DataFrame, provider: Provider, save: _Save, policy: FetchPolicy, attempts: int
 ) -> tuple[DataFrame, int]:
     """Ask for all locations at once, then again for the rate-limited ones.
 
@@ -101,8 +111,7 @@ def _settle(
     """
     items = F.when(F.col("status") == SERVED, item_texts(F.col("body"), policy.days))
     retried = F.col("status").eqNullSafe(RATE_LIMITED) & (F.col("attempt") < attempts)
-    key = cache_key(F.col("provider_key"), policy.days)
-    settled, spent = [_LAST_ANSWERS.empty(store.spark)], 0
+    settled, spent = [_LAST_ANSWERS.empty(pending.sparkSession)], 0
     for attempt in range(1, attempts + 1):
         requests = pending.select("location_id", "provider_key", F.lit(attempt).alias("attempt"))
         reply, limited = provider(requests), []
@@ -114,7 +123,7 @@ def _settle(
                 retries=F.count_if(retried),
             )
             if seen["successes"]:
-                add_to_cache(store, entries_in_answers(answers.withColumn("cache_key", key)))
+                save(answers)
             if seen["retries"]:
                 limited.append(answers.where(retried))
             settled.append(answers.where(~retried))
@@ -127,7 +136,7 @@ def _settle(
 
 
 def _settle_within_budget(
-    store: Store, pending: DataFrame, provider: Provider, policy: FetchPolicy
+    pending: DataFrame, provider: Provider, save: _Save, policy: FetchPolicy
 ) -> DataFrame:
     """Spend the budget as if each location, in id order, finished its retries before the next.
 
@@ -140,7 +149,7 @@ def _settle_within_budget(
     while budget > 0 and served < queue.count:
         size = max(budget // policy.attempts, 1)
         wave = queue.rows.where(F.col("turn").between(served + 1, served + size))
-        answers, spent = _settle(store, wave, provider, policy, min(policy.attempts, budget))
+        answers, spent = _settle(wave, provider, save, policy, min(policy.attempts, budget))
         settled.append(answers)
         budget -= spent
         served += size

@@ -129,8 +129,12 @@ def load_anomaly_files(store: Store, files: DataFrame, batch_size: int | None =
 
 def load_species_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:
     """Load species documents into the species fact table."""
-    seed_dimensions(store)
-    return _append_species_files(store, files, batch_size)
+    _, load = concurrently(
+        store.spark,
+        lambda: seed_dimensions(store),
+        lambda: _append_species_files(store, files, batch_size),
+    )
+    return load
 
 
 def load_anomaly_records(store: Store, records: DataFrame, batch_size: int | None = None) -> Load:

@@ -1,7 +1,7 @@
 """Session set-up, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -50,14 +50,35 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Yield a function that queues actions to run beside the block, one after the other.
+
+    The block ends, also by an exception, only when they have. An action that has failed fails the
+    next call, or else the block.
+    """
+    futures = []
+    with ThreadPoolExecutor(1) as pool:
+
+        def queue(action: Callable[[], Any]) -> None:
+            while futures and futures[0].done():
+                futures.pop(0).result()
+            futures.append(_submit(pool, spark, action))
+
+        yield queue
+    for future in futures:
+        future.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 
     Every action ends before the first failure is raised, so none keeps writing afterwards.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        futures = [_submit(pool, spark, action) for action in actions]
     return [future.result() for future in futures]

@@ -3,18 +3,27 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wildclime.operators.joins import absent_from, lookup
-from wildclime.operators.loading import Candidates, append_numbered, record_once, with_new_ids
+from wildclime.operators.loading import append_numbered, record_once, with_new_ids
 from wildclime.plans import region_store
-from wildclime.plans.anomalies import valid_anomalies
+from wildclime.plans.anomalies import split_anomalies
 from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.plans.species_load import new_species, species_candidates
 from wildclime.plans.weather_load import append_details, logged_days, new_days
-from wildclime.schemas import DAY_KEY, SPECIES_FACTS, WEATHER, YEARLY_ANOMALIES, Table
+from wildclime.schemas import (
+    DAY_KEY,
+    REJECTED_ANOMALIES,
+    SPECIES_FACTS,
+    WEATHER,
+    YEARLY_ANOMALIES,
+    Table,
+)
 from wildclime.scratch import materialize_with_span
+from wildclime.session import concurrently
 from wildclime.store import Store
 from wildclime.streaming.batches import apply_batches
 
@@ -77,17 +86,24 @@ def ingest_anomalies(
     """Append each valid anomaly record, known by its ``src_pos``, once to the yearly facts."""
     region_store.seed_regions(store)
 
-    def load(batch: DataFrame, _: int) -> None:
-        facts = region_store.with_region_ids(store, valid_anomalies(store, batch))
-        offered = Candidates.of(facts.drop("region"), batch, ADDED_YEARS)
-        pending = offered.rows
-        if store.exists(ADDED_YEARS):
-            journal = store.read(ADDED_YEARS).where(offered.span)
-            begun = lookup(journal, pending.select("src_pos"), ["src_pos"], "left_semi")
-            pending = absent_from(pending, stored_years(store, begun), ["src_pos"])
-        new = with_new_ids(store, YEARLY_ANOMALIES, pending, ["src_pos"])
+    def append(valid: DataFrame, batch: DataFrame) -> None:
+        rows_read, low, high = batch.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
+        journal = store.read_or_empty(ADDED_YEARS).where(F.col("src_pos").between(low, high))
+        begun = journal.join(batch.select("src_pos"), "src_pos", "left_semi")
+        if not begun.isEmpty():
+            valid = absent_from(valid, stored_years(store, begun), ["src_pos"])
+        facts = region_store.with_region_ids(store, valid).drop("region", "reason")
+        new = with_new_ids(store, YEARLY_ANOMALIES, facts, ["src_pos"])
         store.append(ADDED_YEARS, new.rows)
-        append_numbered(store, YEARLY_ANOMALIES, new, offered.rows_read)
+        append_numbered(store, YEARLY_ANOMALIES, new, rows_read)
+
+    def load(batch: DataFrame, _: int) -> None:
+        valid, invalid = split_anomalies(batch)
+        concurrently(
+            store.spark,
+            lambda: append(valid, batch),
+            lambda: record_once(store, REJECTED_ANOMALIES, invalid),
+        )
 
     return apply_batches(store, "ingest_anomalies", records, load, interval)
 
