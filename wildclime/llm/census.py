@@ -34,7 +34,8 @@ def shared_features(
     Returns one row per ``owner`` that has any, with the parallel arrays ``keys``, ``values`` and
     ``frequencies``. ``expected_features`` and ``shard_size`` only set the size of tasks.
     """
-    shards = group_count(texts.sparkSession, expected_features, shard_size)
+    spark = texts.sparkSession
+    shards = group_count(spark, expected_features, shard_size)
     repeated = materialize(
         texts.mapInArrow(
             partial(_count_batches, new_extractor, shards), "shard long, keys binary, counts binary"
@@ -43,12 +44,14 @@ def shared_features(
         .applyInArrow(_repeated_keys, "shard long, key long, frequency long")
     )
     loads = repeated.groupBy("shard").agg(F.ceil(F.sum("frequency") / shard_size).alias("parts"))
-    parts = dict(loads.where("parts > 1").collect())
-    part_count = F.create_map(*(F.lit(n).cast("long") for pair in parts.items() for n in pair))
-    part = F.explode(F.sequence(F.lit(1), F.coalesce(part_count[F.col("shard")], F.lit(1))))
-    counts = repeated.withColumn("part", part if parts else F.lit(1)).select(
-        (F.col("shard") + shards * (F.col("part") - 1)).alias("shard"), "key", "frequency"
+    overloaded = loads.where("parts > 1").toArrow()
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    counts = (
+        repeated.join(F.broadcast(spark.createDataFrame(overloaded)), "shard", "left")
+        .withColumn("part", part)
+        .select((F.col("shard") + shards * F.col("part")).alias("shard"), "key", "frequency")
     )
+    parts = dict(zip(*overloaded.to_pydict().values()))
     packed = "shard long, owners binary, keys binary, values binary"
     return (
         texts.mapInArrow(partial(_post_batches, new_extractor, shards, parts), packed)
