@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wildclime.llm import queries
 from wildclime.llm.decontamination import mark_contamination
+from wildclime.llm.frames import workspace
 from wildclime.llm.line_dedup import drop_frequent_lines
 from wildclime.llm.near_dedup import drop_near_duplicates
 from wildclime.llm.toxicity import score_toxicity
@@ -73,7 +74,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as Parquet and read by the next."""
+    *filters, last = (stage for _, stage in STAGES)
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with workspace(spark) as keep:
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
