@@ -58,6 +58,12 @@ def test_hard_and_soft_caps(frame, order, n, counted, expected):
     assert [pos for (pos,) in rows_of(taken, "pos")] == expected
 
 
+@pytest.mark.parametrize("n, expected", [(25_000, 25_002), (50_000, 40_000)])
+def test_large_caps_cut_like_small_ones(spark, n, expected):
+    rows = spark.range(40_000).selectExpr("id div 3 AS record")
+    assert through_nth(rows, ["record"], n).count() == expected
+
+
 def random_text(rng, shortest, longest):
     return "".join(rng.choices("ab%é𝓠", k=rng.randint(shortest, longest)))
 

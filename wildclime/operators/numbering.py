@@ -11,6 +11,8 @@ from wildclime.scratch import materialize, materialize_measured
 
 # Up to this many partitions are counted while they are written, which saves a job.
 _WATCHED_PARTITIONS = 16
+# A limit gathers its rows in one task, so a longer cut is found by numbering instead.
+_LARGEST_LIMIT = 10_000
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,12 @@ def through_nth(
     if n <= 0:
         return rows.limit(0)
     rows, place = materialize(rows), F.struct(*order)
-    leading = (rows if counted is None else rows.where(counted)).select(*order).orderBy(*order)
-    found, last = leading.limit(n).agg(F.count("*"), F.max(place)).first()
+    keys = (rows if counted is None else rows.where(counted)).select(*order)
+    if n <= _LARGEST_LIMIT:
+        leading = keys.orderBy(*order).limit(n)
+    else:
+        leading = number_rows(keys, order, "_turn").rows.where(F.col("_turn") <= n)
+    found, last = leading.agg(F.count("*"), F.max(place)).first()
     if found < n:
         return rows
     end = F.struct(*(F.lit(last[c]).cast(rows.schema[c].dataType).alias(c) for c in order))
