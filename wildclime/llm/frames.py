@@ -79,13 +79,14 @@ def attach(
     """Add the columns ``outputs(match)``, where ``match`` is a row of ``table`` or null.
 
     ``keys`` maps the table's unique key to expressions over ``rows``; null equals null. No name
-    of the table enters the result, so none can clash.
+    of the table enters the result, so none can clash. The table is never broadcast: it grows with
+    the corpus, and is about twenty times larger in memory than the files that Spark would go by.
     """
     match = unused_name(rows, "match")
     names = {key: unused_name(rows, key) for key in keys}
     keyed = rows.withColumns({names[key]: value for key, value in keys.items()})
     same_key = [F.col(name).eqNullSafe(F.col(match)[key]) for key, name in names.items()]
-    joined = keyed.join(table.select(F.struct("*").alias(match)), same_key, "left")
+    joined = keyed.join(table.select(F.struct("*").alias(match)).hint("merge"), same_key, "left")
     return joined.withColumns(dict(outputs(F.col(match)))).drop(match, *names.values())
 
 
