@@ -38,10 +38,11 @@ def brute_force(rows, floor=0.5):
 
 
 def test_odd_rows_and_copies_around_the_threshold_equal_brute_force(docs):
-    rows = ODD_ROWS + [(7, SHARED.upper() + "!"), (8, "Two words"), (9, "two, words"), (None, "own")]
+    rows = ODD_ROWS + [(7, SHARED.upper() + "!"), (8, "Two words"), (9, "two, words")]
     for n in range(40):
-        rows += [(100 + n, prose(f"pair {n}", 200)), (200 + n, edited(prose(f"pair {n}", 200), n, n // 4))]
-    rows.append((10, edited(ODD_ROWS[-1][1], 0, 20)))
+        text = prose(f"pair {n}", 200)
+        rows += [(100 + n, text), (200 + n, edited(text, n, n // 4))]
+    rows += [(10, edited(ODD_ROWS[-1][1], 0, 20)), (None, "own")]
     result = label_near_duplicates(with_extras(docs(rows), "digest", "node", "class_id"))
     expected = brute_force(rows)
     assert rows_of(result, "doc_id", "class_id") == expected
@@ -50,7 +51,7 @@ def test_odd_rows_and_copies_around_the_threshold_equal_brute_force(docs):
 
 
 @pytest.mark.parametrize("tile_shingles", [700, 10**9])
-def test_links_that_bypass_the_pivot_are_found_whatever_the_tiles(docs, no_broadcasts, tile_shingles):
+def test_links_that_bypass_the_pivot_are_found_in_any_tiles(docs, no_broadcasts, tile_shingles):
     """All texts share one bucket, whose pivot is like none of the pairs in it."""
     template = "la " * 400
     rows = [(0, template), (1, template + "!")]
@@ -91,6 +92,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     keys = draw.integers(-(2**63), 2**63 - 1, 600)
     one, other = np.exp(draw.normal(0, spread, (2, len(keys)))).astype(np.float32)
     order = draw.permutation(len(keys))
-    agree = consistent_samples(keys, one, 4000) == consistent_samples(keys[order], other[order], 4000)
+    reordered = consistent_samples(keys[order], other[order], 4000)
+    agree = consistent_samples(keys, one, 4000) == reordered
     expected = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agree.mean() == pytest.approx(expected, abs=0.025)

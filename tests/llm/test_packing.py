@@ -15,6 +15,10 @@ from wildclime.llm.tokenizer import tokenizer_file
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
+def ids_of(row):
+    return np.frombuffer(row.ids, "<u4")
+
+
 def piece_by_piece(lengths, capacity):
     large = sorted(length for length in lengths if 3 * length > capacity)
     filled = []
@@ -86,13 +90,13 @@ def test_sequences_hold_exactly_the_ids_of_odd_documents(docs):
     ]
     placed = place_pieces(cut_pieces(with_extras(docs(rows), "ids"), path, capacity, 1), capacity)
     assert in_order(expected) == in_order(
-        (row.doc_id, row.piece, row.start, np.frombuffer(row.ids, "<u4").tolist())
+        (row.doc_id, row.piece, row.start, ids_of(row).tolist())
         for row in placed.collect()
     )
     assert in_order((doc_id, ids) for doc_id, *_, ids in expected) == in_order(
         (doc_id, ids.tolist())
         for row in assemble_sequences(placed).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, ids in zip(row.doc_ids, np.split(ids_of(row), row.offsets[1:]))
     )
 
 

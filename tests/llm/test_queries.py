@@ -49,7 +49,7 @@ def test_token_counts_equal_the_library(spark, small_dir, texts):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     counts = {doc_id: len(library.encode(text)) for doc_id, text in texts.items()}
     assert rows_of(queries.token_counts(spark, small_dir)) == sorted(
-        (doc_id, len(texts[doc_id].encode()), count, count > 512) for doc_id, count in counts.items()
+        (doc_id, len(texts[doc_id].encode()), n, n > 512) for doc_id, n in counts.items()
     )
 
 
@@ -72,7 +72,7 @@ def test_toxicity_is_right_for_most_held_out_documents(spark, medium_dir):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     held_out = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
     caught, missed, accused = (held_out.count(case) for case in ((1, 1), (1, 0), (0, 1)))
-    assert 2 * caught / (2 * caught + missed + accused) >= 0.75
+    assert 2 * caught / (2 * caught + missed + accused) >= 0.85
 
 
 def test_pseudonyms_follow_the_configured_key_and_spare_clean_texts(spark, small_dir, texts):

@@ -36,8 +36,8 @@ def brute_force(rows, size):
 
 
 def outcome(result):
-    rows = result.collect()
-    return in_order((r.doc_id, list(map(tuple, r.removed_spans)), bytes(r.kept_bytes)) for r in rows)
+    rows = result.select("doc_id", "removed_spans", "kept_bytes").collect()
+    return in_order((doc_id, list(map(tuple, spans)), kept) for doc_id, spans, kept in rows)
 
 
 def test_the_threshold_is_exact_and_matches_do_not_cross_documents(docs):
@@ -92,7 +92,7 @@ def test_ranks_of_dictionary_and_parse_give_the_order_of_all_suffixes(parser):
     order = parser.suffix_array(blocks.text, phrase_lengths[blocks.row] - blocks.start)
 
     depth = parser.depth
-    expected = sorted(text[at : at + depth] for text in texts for at in range(len(text) - depth + 1))
+    expected = sorted(one[at - depth : at] for one in texts for at in range(depth, len(one) + 1))
     assert [blocks.text.values[at : at + depth].tobytes() for at in order] == expected
     sizes = [len(list(group)) for _, group in groupby(expected)]
     assert np.diff(parser.equal_runs(blocks.text, order)).tolist() == sizes

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import DOCS, ODD_ROWS, assert_extras_survive, prose, with_extras
+from tests.llm.corpus import DOCS, ODD_ROWS, assert_extras_survive, edited, prose, with_extras
 from tests.support import rows_of
 from wildclime.llm.kneser_ney import Calibration, Counts, ModelPair
 from wildclime.llm.toxicity import fit_toxicity, score_toxicity
@@ -74,6 +74,14 @@ def test_examples_without_words_give_the_share_of_toxic_labels(docs, frame):
     assert score_toxicity(rows, fitted).first().score == pytest.approx(0.12)
 
 
+def test_copies_of_a_toxic_document_do_not_taint_its_other_words(docs, frame):
+    harmless = prose("copied", 200)
+    copies = [(1000 + n, f"{edited(harmless, n, 1)} snarglot") for n in range(40)]
+    labels = [(n, is_toxic(n)) for n in range(300)] + [(n, 1) for n, _ in copies]
+    fitted = fit_toxicity(docs([*map(document, range(300)), *copies]), frame(LABELS, labels))
+    assert score_toxicity(docs([(1, harmless)]), fitted).first().score < 0.3
+
+
 def test_the_model_keeps_to_its_bounds(docs, frame):
     rows = docs(map(document, range(400)))
     labels = frame(LABELS, [(n, is_toxic(n)) for n in range(400)])

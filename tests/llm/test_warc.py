@@ -81,7 +81,8 @@ def test_every_gzip_member_is_one_well_formed_record(archive):
 
 def test_two_crawls_are_deduplicated_against_each_other(spark, frame, archive, tmp_path):
     later, merged = str(tmp_path / "later"), str(tmp_path / "merged")
-    warc.write_archives(warc.page_captures(frame(PAGES, [(1, "http://example.com", TRICKY)])), later)
+    pages = frame(PAGES, [(1, "http://example.com", TRICKY)])
+    warc.write_archives(warc.page_captures(pages), later)
     warc.write_archives(warc.read_captures(spark, str(archive), later), merged)
     records = warc.read_records(spark, merged).collect()
     assert len(records) == len(ODD_PAGES) + 1

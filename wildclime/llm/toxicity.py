@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.llm.arrays import Batches, Ragged, portions, run_offsets
+from wildclime.llm.arrays import Batches, Ragged, mix, portions, run_offsets
 from wildclime.llm.frames import valid_text, workspace
 from wildclime.llm.kneser_ney import Calibration, Counts, ModelPair, Vocabulary
+from wildclime.llm.weighted_minhash import Shingler
 from wildclime.llm.words import WordHasher
 from wildclime.scratch import materialize, materialize_measured
 
@@ -23,6 +24,8 @@ _STEM_CHARS = 5
 _PORTION_BYTES = 3 << 20
 # The labelled documents are counted in two halves, so that each can be scored by the other.
 _CELLS = ("ordinary_0", "toxic_0", "ordinary_1", "toxic_1")
+# Examples are copies if they agree in one of this many bands of two MinHash values.
+_COPY_BANDS = 4
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ def fit_toxicity(
     bounds what is broadcast; the counts of the others go to the backoff.
 
     Labels with a null are ignored, and an id with both labels is toxic. Each row of a labelled id
-    is an example. Without examples of both classes there is no model, and the result is None.
+    is an example, but of the exact and near copies in a class only those with the smallest id.
+    Without examples of both classes there is no model, and the result is None.
     """
     with workspace(docs.sparkSession):
         examples, seen = materialize_measured(
@@ -55,6 +59,7 @@ def fit_toxicity(
         )
         if len(seen["classes"]) < 2:
             return None
+        examples = _without_copies(examples)
         units = _most_common(_document_counts(examples, lambda units: units), max_units)
         vocabulary = Vocabulary(units["key"].to_numpy())
         all_bigrams = _document_counts(examples, vocabulary.bigrams)
@@ -105,7 +110,34 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
         known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     cell = 2 * F.pmod(F.hash("text"), F.lit(2)) + F.col("toxic")
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    return texts.withColumn("text", valid_text()).select("text", cell.alias("cell"))
+    return texts.withColumn("text", valid_text()).select("doc_id", "text", cell.alias("cell"))
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Many copies of one toxic document would make each of its harmless phrases look toxic."""
+    bands = examples.mapInArrow(_band_batches, "doc_id long, cell int, bands array<long>")
+    firsts = (
+        bands.withColumn("band", F.explode("bands"))
+        .groupBy("band", F.col("cell") % 2)
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_BANDS)
+    return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
+
+
+def _band_batches(batches: Batches) -> Batches:
+    shingle = Shingler(5)
+    for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+        keys, _ = shingle(rows["text"])
+        ids, has_words = rows["doc_id"].cast(pa.int64()), keys.lengths > 0
+        bands = np.zeros((len(rows), _COPY_BANDS), np.uint64)
+        for number, seed in enumerate(mix(np.arange(2 * _COPY_BANDS))):
+            lowest = mix(mix(ids.to_numpy()) + seed)
+            hashes = mix(keys.values + seed)
+            lowest[has_words] = np.minimum.reduceat(hashes, keys.offsets[:-1][has_words])
+            bands[:, number // 2] += lowest
+        listed = Ragged(bands.ravel().view(np.int64), np.arange(len(rows) + 1) * _COPY_BANDS)
+        yield pa.record_batch({"doc_id": ids, "cell": rows["cell"], "bands": listed.to_lists()})
 
 
 def _units(hash_words: WordHasher, texts: pa.Array) -> Ragged:
