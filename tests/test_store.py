@@ -81,6 +81,14 @@ def test_base_rows_are_read_with_additions_until_the_table_is_replaced(spark, tm
     assert rows_of(store.read(LABELS)) == [(2, "b"), (3, "c")]
 
 
+def test_the_largest_id_is_right_with_a_stale_or_a_damaged_note(store, frame):
+    for row_id in (-3, 2**40):
+        store.append(LABELS, frame(LABELS, [(row_id, "a")]))
+        assert store.largest_id(LABELS) == store.largest_id(LABELS) == row_id
+    Path(store.root, "labels/v1/_LARGEST_ID").write_bytes(b"")
+    assert store.largest_id(LABELS) == 2**40
+
+
 def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)

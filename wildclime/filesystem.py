@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from contextlib import closing
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +37,18 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._hadoop.create(self._path(path), False).close()
 
+    def write_number(self, path: str, number: int) -> None:
+        with closing(self._hadoop.create(self._path(path), True)) as stream:
+            stream.writeUTF(str(number))
+
+    def read_number(self, path: str) -> int | None:
+        """What `write_number` left there, or None if it never ran or was interrupted."""
+        try:
+            with closing(self._hadoop.open(self._path(path))) as stream:
+                return int(stream.readUTF())
+        except Py4JJavaError:
+            return None
+
     def move(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

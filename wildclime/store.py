@@ -14,7 +14,7 @@ FILE_BYTES = 256 << 20
 
 _COMPLETE = "_COMPLETE"
 _VERSIONS_KEPT = 2
-_IDS_SEEN = "_ids"
+_LARGEST_ID = "_LARGEST_ID"
 # Parquet can skip single pages of a sorted column, so small ones keep a lookup small.
 _PAGE_ROWS = 2000
 
@@ -56,7 +56,7 @@ class Store:
         """The rows stored now. Later appends do not show in the returned frame."""
         version = self._matching_version(table)
         folder = self._folder(table.name, version)
-        if version == 0 and self._files.names_in(folder) in ([], [_IDS_SEEN]):
+        if version == 0 and self._files.names_in(folder) in ([], [_LARGEST_ID]):
             return self._base[table.name]
         written = self.spark.read.schema(table.ddl).parquet(folder)
         return written if version else self._base[table.name].unionByName(written)
@@ -109,14 +109,14 @@ class Store:
         """
         if not self.exists(table):
             return 0
-        folder = self._folder(table.name, self._matching_version(table))
-        noted = max(map(int, self._files.names_in(f"{folder}/{_IDS_SEEN}")), default=None)
+        note = f"{self._folder(table.name, self._matching_version(table))}/{_LARGEST_ID}"
+        noted = self._files.read_number(note)
         ids = self.read(table).select(F.col(table.id_column).alias("id"))
         larger = ids if noted is None else ids.where(F.col("id") > noted)
         largest = larger.agg(F.max("id")).first()[0]
         if largest is None:
             return noted or 0
-        self._files.touch(f"{folder}/{_IDS_SEEN}/{largest}")
+        self._files.write_number(note, largest)
         return largest
 
     def _folder(self, name: str, version: int) -> str:
