@@ -9,6 +9,7 @@ from wildclime import schemas
 from wildclime.operators.loading import ChangedSource, RejectedInput
 from wildclime.plans import climate_load, forecast_cache, region_store, species_load, weather_load
 from wildclime.plans.geography import Geography, report_unmatched_cities
+from wildclime.plans.normalization import flat_species, normalize_species
 from wildclime.plans.responses import validate_responses
 from wildclime.schemas import CLIMATE, FORECAST_RESPONSES, SPECIES, WEATHER, WEATHER_DETAILS
 from wildclime.scratch import materialize
@@ -157,15 +158,18 @@ def test_the_species_cap_cuts_within_a_listing(store, frame, geography):
     assert rows_of(store.read(schemas.REJECTED_LISTINGS)) == [(*rows[2], "no_location")]
 
 
-def test_merged_assessments_keep_ids_and_a_second_merge_changes_nothing(store, frame, geography):
+@pytest.mark.parametrize("keyed", [False, True])
+def test_merged_assessments_keep_ids_and_a_rerun_changes_nothing(store, frame, geography, keyed):
     untouched = (3, None, None, None, 9)
     stored = [untouched, (5, "Wren", None, "Extinct", 9), (8, "Wren", "Stable", "Extinct", 9)]
     store.append(SPECIES, frame(SPECIES, stored))
+    if keyed:
+        normalize_species(store)
     rows = [listing(1, "Wren", "Lima", None), listing(2, "Lark", "Lima"), listing(3, "", "Lima")]
     listings = frame(schemas.SPECIES_RECORDS, rows)
     species_load.merge_assessments(store, listings, geography)
     assert species_load.merge_assessments(store, listings, geography).isEmpty()
-    assert rows_of(store.read(SPECIES)) == [
+    assert rows_of(flat_species(store)) == [
         untouched,
         (5, "Wren", "Stable", None, 9),
         (8, "Wren", "Stable", None, 9),

@@ -31,7 +31,7 @@ from wildclime.schemas import (
     WEATHER_DETAILS,
     Table,
 )
-from wildclime.scratch import materialize_with_span
+from wildclime.scratch import materialize, materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR, REGIONS
@@ -80,6 +80,12 @@ class Facts:
             new = replace(new, rows=self.encode(store, new.rows))
         return append_numbered(store, self.as_stored(store), new, rows_read)
 
+    def rewrite(self, store: Store, rows: DataFrame) -> None:
+        """Make flat rows the table's whole content."""
+        if self.is_keyed(store):
+            rows = self.encode(store, materialize(self.flat.conform(rows)))
+        store.replace(self.as_stored(store), rows)
+
     def encode(self, store: Store, rows: DataFrame) -> DataFrame:
         """Add the keys to flat rows, after storing their unseen labels in the dimensions."""
         extend = partial(extend_dimension, store, rows=rows, position="id")

@@ -11,7 +11,7 @@ from wildclime.operators.loading import Candidates, Load, record_once, with_new_
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
-from wildclime.plans.normalization import SPECIES_ROWS
+from wildclime.plans.normalization import SPECIES_ROWS, flat_species
 from wildclime.schemas import REJECTED_LISTINGS, SPECIES
 from wildclime.scratch import materialize, materialize_measured
 from wildclime.session import concurrently
@@ -125,18 +125,19 @@ def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -
     newest = materialize(_fan_out(listings.where(named), places, keep_last))
 
     assessment = F.struct(*_ASSESSMENT)
-    stored = store.read_or_empty(SPECIES)
+    table = SPECIES_ROWS.as_stored(store)
+    stored = flat_species(store) if store.exists(table) else table.empty(store.spark)
     concerned = narrowed_to(stored, newest, SPECIES_KEY)
     before = concerned.groupBy(*SPECIES_KEY).agg(F.min_by(assessment, "id").alias("old"))
     compared = materialize(lookup(newest, before, SPECIES_KEY, "left"))
 
     is_new = F.isnull("old")
-    inserted = with_new_ids(store, SPECIES, compared.where(is_new).drop("old"), _LOAD_ORDER)
+    inserted = with_new_ids(store, table, compared.where(is_new).drop("old"), _LOAD_ORDER)
     updates = compared.where(~is_new).select(*SPECIES_KEY, assessment.alias("new"))
     updated = lookup(stored, updates, SPECIES_KEY, "left").withColumns(
         {label: F.coalesce("new", assessment)[label] for label in _ASSESSMENT}
     )
-    store.replace(SPECIES, stack([updated, inserted.rows]))
+    SPECIES_ROWS.rewrite(store, stack([updated, inserted.rows]))
 
     return compared.where(~assessment.eqNullSafe(F.col("old"))).select(
         *SPECIES_KEY,
