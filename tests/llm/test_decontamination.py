@@ -39,7 +39,8 @@ def brute_force(rows, items, window, slop=0):
 
 def test_odd_documents_and_items_equal_brute_force(docs, frame):
     words = SHARED.split()
-    rows = ODD_ROWS + [(7, " ".join(words[:9])), (8, "-".join(words[3:13])), (9, "ÉA b"), (10, "éa B")]
+    rows = ODD_ROWS + [(7, " ".join(words[:9])), (8, "-".join(words[3:13]))]
+    rows += [(9, "ÉA b"), (10, "éa B")]
     items = [(1, SHARED), (1, SHARED), (2, None), (3, "..."), (4, "Éa, B!"), (None, "Ünïcode")]
     items += [(10, " ".join(words[30:]) + " unheard"), (5, "unheard of")]
     result = mark_contamination(
@@ -51,7 +52,7 @@ def test_odd_documents_and_items_equal_brute_force(docs, frame):
 
 
 @pytest.mark.parametrize(
-    "slop, settings", [(0, {"lists": 1}), (0, {"lists": 9, "broadcast_words": 0}), (1, {}), (2, {})]
+    "slop, settings", [(0, {"lists": 1}), (0, {"lists": 9, "broadcast_rows": 0}), (1, {}), (2, {})]
 )
 def test_phrases_of_only_common_words_equal_brute_force(docs, frame, no_broadcasts, slop, settings):
     draw = random.Random(slop)

@@ -8,7 +8,7 @@ them. The few places where they agree are then checked against the document's ow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.llm.frames import attach, bind, lower_ascii, whole_text, workspace
+from wildclime.llm.frames import attach, bind, lower_ascii, unused_name, whole_text, workspace
 from wildclime.scratch import materialize, materialize_measured
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -34,7 +34,7 @@ def mark_contamination(
     *,
     index: DataFrame | None = None,
     lists: int = 2,
-    broadcast_words: int = 5_000_000,
+    broadcast_rows: int = 5_000_000,
 ) -> DataFrame:
     """Find every run of ``window`` words of the ``benchmark`` items (``item_id``, ``text``).
 
@@ -50,22 +50,17 @@ def mark_contamination(
     its id is null or repeated. Repeated items count once; items without an id match unlisted.
 
     ``index`` is a `build_index` of the same documents, built for this search alone if omitted.
-    ``lists`` posting lists are intersected per phrase, and phrases are broadcast while they have at
-    most ``broadcast_words`` words in all; neither changes the result.
+    ``lists`` posting lists are intersected per phrase. The phrases' words and the ids of suspect
+    documents are broadcast up to ``broadcast_rows`` of them. Neither changes the result.
     """
     if window < 1 or slop < 0 or not 1 <= lists <= 30:
         raise ValueError("window must be at least 1, slop at least 0 and lists from 1 to 30")
     with workspace(docs.sparkSession) as keep:
         postings = build_index(docs) if index is None else index
         candidates = keep(
-            _candidates(postings, _phrases(benchmark, window), slop, lists, broadcast_words)
+            _candidates(postings, _phrases(benchmark, window), slop, lists, broadcast_rows)
         )
-    marked = attach(
-        docs,
-        candidates,
-        {"doc_id": F.col("doc_id")},
-        lambda found: {"matches": _confirmed(found["candidates"], slop)},
-    )
+    marked = _with_matches(docs, candidates, slop, broadcast_rows)
     marked = marked.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     return marked.withColumns(
         {
@@ -99,11 +94,11 @@ def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _candidates(
-    postings: DataFrame, phrases: DataFrame, slop: int, lists: int, broadcast_words: int
+    postings: DataFrame, phrases: DataFrame, slop: int, lists: int, broadcast_rows: int
 ) -> DataFrame:
     """Per ``doc_id``, the phrases with the starts at which their rarest words are in place."""
     phrases, seen = materialize_measured(phrases, words=F.sum(F.size("phrase")))
-    fits = (seen["words"] or 0) <= broadcast_words
+    fits = (seen["words"] or 0) <= broadcast_rows
 
     def postings_of(terms: DataFrame) -> DataFrame:
         return postings.join(F.broadcast(terms) if fits else materialize(terms), "term")
@@ -161,6 +156,28 @@ def _probes(terms: DataFrame, lists: int) -> DataFrame:
     )
 
 
+def _with_matches(
+    docs: DataFrame, candidates: DataFrame, slop: int, broadcast_rows: int
+) -> DataFrame:
+    """Add ``matches``. Few documents have candidates, so the others go around the shuffle."""
+
+    def checked(rows: DataFrame) -> DataFrame:
+        return attach(
+            rows,
+            candidates,
+            {"doc_id": F.col("doc_id")},
+            lambda found: {"matches": _confirmed(found["candidates"], slop)},
+        )
+
+    if candidates.count() > broadcast_rows:
+        return checked(docs)
+    suspect = unused_name(docs, "suspect")
+    suspects = F.broadcast(candidates.select(F.col("doc_id").alias(suspect)))
+    is_suspect = F.col("doc_id").eqNullSafe(F.col(suspect))
+    clean = docs.join(suspects, is_suspect, "left_anti").withColumn("matches", F.array())
+    return checked(docs.join(suspects, is_suspect, "left_semi")).union(clean)
+
+
 def _confirmed(candidates: Column, slop: int) -> Column:
     """The candidates, cut down to the starts at which the row's text has the whole phrase."""
 
