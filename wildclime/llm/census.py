@@ -53,17 +53,16 @@ def shared_features(
     )
     parts = dict(zip(*overloaded.to_pydict().values()))
     packed = "shard long, owners binary, keys binary, values binary"
-    return (
+    found = materialize(
         texts.mapInArrow(partial(_post_batches, new_extractor, shards, parts), packed)
         .groupBy("shard")
         .cogroup(counts.groupBy("shard"))
         .applyInArrow(
             lambda posted, known: _look_up(posted, known, shards), f"{packed}, frequencies binary"
         )
-        .groupBy("shard")
-        .applyInArrow(
-            _per_owner, "owner long, keys array<long>, values array<int>, frequencies array<long>"
-        )
+    )
+    return found.groupBy("shard").applyInArrow(
+        _per_owner, "owner long, keys array<long>, values array<int>, frequencies array<long>"
     )
 
 

@@ -29,10 +29,11 @@ class Cuts(NamedTuple):
     start: np.ndarray
     text: Ragged
 
-
-def _cuts(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Cuts:
-    row = texts.row_at(starts)
-    return Cuts(row, starts - texts.offsets[row], Ragged.cut(texts.values, starts, ends - starts))
+    @classmethod
+    def of(cls, texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> "Cuts":
+        """The slices between places in ``texts.values``."""
+        row, text = texts.row_at(starts), Ragged.cut(texts.values, starts, ends - starts)
+        return cls(row, starts - texts.offsets[row], text)
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -59,7 +60,7 @@ def _sliding(extreme: Callable, values: np.ndarray, width: int) -> np.ndarray:
 
 def _ranks(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The dense rank of each slice once padded with zeros. ``data`` must extend that far."""
-    width = max(1, lengths.max())
+    width = lengths.max(initial=1)
     padded = sliding_window_view(data, width)[starts]
     padded *= np.tri(width + 1, width, -1, np.uint8)[lengths]
     return np.unique(padded.view(f"S{width}").ravel(), return_inverse=True)[1]
@@ -102,7 +103,7 @@ class Parser:
         ends = np.minimum(at + self.depth, texts.offsets[row + 1])
         apart = np.ones(len(at) + 1, bool)
         apart[1:-1] = starts[1:] >= ends[:-1]
-        return _cuts(texts, starts[apart[:-1]], ends[apart[1:]])
+        return Cuts.of(texts, starts[apart[:-1]], ends[apart[1:]])
 
     def parse(self, texts: Ragged) -> tuple[Cuts, np.ndarray]:
         """Each phrase with as much of the following parse as its suffixes reach, and its length.
@@ -116,7 +117,7 @@ class Parser:
         text_ends = texts.offsets[texts.row_at(edges[:-1]) + 1]
         used = text_ends - edges[:-1] >= self.depth
         starts, following, text_ends = edges[:-1][used], edges[1:][used], text_ends[used]
-        entries = _cuts(texts, starts, np.minimum(following + self.depth - 1, text_ends))
+        entries = Cuts.of(texts, starts, np.minimum(following + self.depth - 1, text_ends))
         return entries, np.minimum(following + self.trigger_bytes, text_ends) - starts
 
     def blocks(self, entries: Ragged) -> tuple[Cuts, np.ndarray]:
@@ -130,7 +131,7 @@ class Parser:
         counts = -(-np.diff(runs) // self.anchor_choices) * (lowest[runs[:-1]] > 0)
         starts = np.repeat(runs[:-1], counts) + ranges(0, counts) * self.anchor_choices
         ends = np.minimum(starts + self.anchor_choices, np.repeat(runs[1:], counts))
-        return _cuts(entries, starts, ends + self.depth - 1), lowest[starts]
+        return Cuts.of(entries, starts, ends + self.depth - 1), lowest[starts]
 
     def suffix_array(self, blocks: Ragged, phrase_lengths: np.ndarray) -> np.ndarray:
         """The places in ``blocks.values`` of all suffixes, ordered by their first ``depth`` bytes.
@@ -143,7 +144,7 @@ class Parser:
         starts, counts = blocks.offsets[:-1], blocks.lengths - self.depth + 1
         lengths = np.minimum(phrase_lengths, blocks.lengths)
 
-        spelling = _ranks(data, starts, lengths) * (lengths.max() + 1) + lengths
+        spelling = _ranks(data, starts, lengths) * 2 * self.depth + lengths
         _, example, phrase = np.unique(spelling, return_index=True, return_inverse=True)
         needed = np.zeros(len(example), np.int64)
         np.maximum.at(needed, phrase, counts)
@@ -157,7 +158,8 @@ class Parser:
 
     def equal_runs(self, blocks: Ragged, suffix_array: np.ndarray) -> np.ndarray:
         """Offsets of the intervals of a suffix array whose suffixes share ``depth`` bytes."""
-        prefixes = sliding_window_view(blocks.values, self.depth)[suffix_array]
+        data = np.pad(blocks.values, (0, self.depth))
+        prefixes = sliding_window_view(data, self.depth)[suffix_array]
         return run_offsets(prefixes.view(f"S{self.depth}").ravel())
 
     def _lowest_hashes(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:

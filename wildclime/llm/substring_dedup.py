@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from wildclime.llm.arrays import Batches, Ragged, SpanHasher, portions
 from wildclime.llm.census import Extractor, shared_features
 from wildclime.llm.frames import attach, bind, group_count, row_identity, whole_text, workspace
-from wildclime.llm.prefix_free import Parser
+from wildclime.llm.prefix_free import Cuts, Parser
 from wildclime.operators.joins import lookup
 from wildclime.scratch import materialize, materialize_measured
 
-_BUCKET_BLOCKS = 12_000
+_BUCKET_SUFFIXES = 200_000
+_BLOCK = "entry long, first_doc long, start int, anchor int, phrase_length int, text binary"
 
 
 def remove_repeated_substrings(
@@ -53,12 +54,14 @@ def remove_repeated_substrings(
     parser = Parser(min_bytes, min(trigger_bytes, min_bytes - 1), modulus)
     with workspace(docs.sparkSession) as keep:
         parse = materialize(_parse_of_passages(docs, parser))
-        dictionary = materialize(
+        dictionary, seen = materialize_measured(
             parse.groupBy("text", "phrase_length")
             .agg(F.min("doc_id").alias("first_doc"))
-            .withColumn("entry", F.monotonically_increasing_id())
+            .withColumn("entry", F.monotonically_increasing_id()),
+            suffixes=F.sum(F.length("text") - min_bytes + 1),
         )
-        repeats = materialize(_repeats_in_dictionary(dictionary, parser, crowd))
+        buckets = group_count(docs.sparkSession, seen["suffixes"] or 0, _BUCKET_SUFFIXES)
+        repeats = materialize(_repeats_in_dictionary(dictionary, parser, buckets, crowd))
         removed = keep(_spans_per_document(parse, dictionary.join(repeats, "entry", "left")))
 
     def outputs(match: Column) -> dict[str, Column]:
@@ -79,12 +82,13 @@ def _parse_of_passages(docs: DataFrame, parser: Parser) -> DataFrame:
         .withColumns(row_identity())
     )
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = shared_features(
-        texts.select(F.col("doc_id").alias("owner"), "text"),
-        partial(_anchor_extractor, parser),
-        expected_features=2 * size // parser.anchor_choices,
-    )
-    anchors = materialize(shared.selectExpr("owner AS doc_id", "values AS anchors"))
+    with workspace(docs.sparkSession) as keep:
+        shared = shared_features(
+            texts.select(F.col("doc_id").alias("owner"), "text"),
+            partial(_anchor_extractor, parser),
+            expected_features=2 * size // parser.anchor_choices,
+        )
+        anchors = keep(shared.selectExpr("owner AS doc_id", "values AS anchors"))
     return texts.join(anchors, "doc_id").mapInArrow(
         partial(_parse_batches, parser),
         "doc_id long, text_key long, start int, phrase_length int, text binary",
@@ -121,101 +125,112 @@ def _parse_batches(parser: Parser, batches: Batches) -> Batches:
         )
 
 
-def _repeats_in_dictionary(dictionary: DataFrame, parser: Parser, crowd: int) -> DataFrame:
-    """Per ``entry``, the ``spans`` of it that some document before its first one has."""
-    blocks, seen = materialize_measured(
-        dictionary.mapInArrow(
-            partial(_block_batches, parser),
-            "entry long, first_doc long, start int, anchor int, phrase_length int, text binary",
-        ),
-        count=F.count("*"),
-    )
-    sizes = blocks.groupBy("anchor").count()
-    crowded, crowds = materialize_measured(
-        sizes.where(F.col("count") > crowd).select("anchor"), count=F.count("*")
-    )
-    buckets = group_count(dictionary.sparkSession, seen["count"], _BUCKET_BLOCKS)
-    repeats = (
-        lookup(blocks, crowded, ["anchor"], "left_anti")
-        .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _sort_bucket(parser, bucket), "entry long, start int, end int")
+def _repeats_in_dictionary(
+    dictionary: DataFrame, parser: Parser, buckets: int, crowd: int
+) -> DataFrame:
+    """Per ``entry``, the ``spans`` of it that some document before its first one has.
+
+    At the edges of a very common passage every document goes on differently, and one anchor has too
+    many blocks for a task. They are split over several buckets. The suffixes that come first there
+    are sorted once more, dealt by their whole string.
+    """
+
+    def sorted_by(blocks: DataFrame, key: Column) -> DataFrame:
+        return (
+            blocks.withColumn("bucket", F.pmod(key, F.lit(buckets)))
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _sort_bucket(parser, bucket), f"{_BLOCK}, end int")
+        )
+
+    anchors = dictionary.select("text").mapInArrow(partial(_anchor_batches, parser), "anchor int")
+    parts = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("parts"))
+    blocks = dictionary.mapInArrow(partial(_block_batches, parser), _BLOCK)
+    blocks = lookup(blocks, materialize(parts.where("parts > 1")), ["anchor"], "left")
+    scattered = F.xxhash64("anchor", F.pmod(F.xxhash64("entry"), "parts"))
+    found = materialize(sorted_by(blocks.withColumn("crowded", F.isnotnull("parts")), scattered))
+    finalists = found.where(F.isnull("end")).withColumn("crowded", F.lit(False))
+    return (
+        found.where(F.isnotnull("end"))
+        .union(sorted_by(finalists, F.xxhash64("text")))
+        .groupBy("entry")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
-    if crowds["count"]:
-        in_crowds = lookup(blocks, crowded, ["anchor"], "left_semi")
-        repeats = repeats.unionByName(_repeats_in_crowds(in_crowds, parser.depth))
-    return repeats.groupBy("entry").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _anchor_batches(parser: Parser, batches: Batches) -> Batches:
+    for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
+        _, anchors = parser.blocks(Ragged.from_binary(rows["text"]))
+        yield pa.record_batch({"anchor": anchors.view(np.int32)})
 
 
 def _block_batches(parser: Parser, batches: Batches) -> Batches:
     for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
         blocks, anchors = parser.blocks(Ragged.from_binary(rows["text"]))
-        phrase_lengths = rows["phrase_length"].to_numpy()[blocks.row] - blocks.start
-        yield pa.record_batch(
-            {
-                "entry": rows["entry"].take(blocks.row),
-                "first_doc": rows["first_doc"].take(blocks.row),
-                "start": blocks.start.astype(np.int32),
-                "anchor": anchors.view(np.int32),
-                "phrase_length": phrase_lengths.astype(np.int32),
-                "text": blocks.text.to_binary(),
-            }
-        )
+        yield pa.record_batch(_block_columns(rows, blocks, blocks.start, anchors.view(np.int32)))
+
+
+def _block_columns(
+    rows: pa.RecordBatch | pa.Table, blocks: Cuts, in_entry: np.ndarray, anchors: np.ndarray
+) -> dict:
+    phrase_lengths = rows["phrase_length"].to_numpy()[blocks.row] - blocks.start
+    return {
+        "entry": rows["entry"].take(blocks.row),
+        "first_doc": rows["first_doc"].take(blocks.row),
+        "start": in_entry.astype(np.int32),
+        "anchor": anchors,
+        "phrase_length": phrase_lengths.astype(np.int32),
+        "text": blocks.text.to_binary(),
+    }
 
 
 def _sort_bucket(parser: Parser, bucket: pa.Table) -> pa.Table:
-    """For each block with suffixes that an earlier document has, the span that they cover."""
-    blocks = Ragged.from_binary(bucket["text"])
+    """Per block, the span from ``start`` to ``end`` of the suffixes that an earlier document has.
+
+    Each other suffix of a crowded anchor is returned as a block of its own, without an ``end``.
+    """
+    _, anchor, sizes = np.unique(bucket["anchor"], return_inverse=True, return_counts=True)
+    bucket = bucket.filter((sizes[anchor] > 1) | bucket["crowded"].to_numpy())
+    blocks, starts = Ragged.from_binary(bucket["text"]), bucket["start"].to_numpy()
     suffixes = parser.suffix_array(blocks, bucket["phrase_length"].to_numpy())
     runs = parser.equal_runs(blocks, suffixes)
-    first_doc = np.repeat(bucket["first_doc"].to_numpy(), blocks.lengths)[suffixes]
-    earliest = np.repeat(np.minimum.reduceat(first_doc, runs[:-1]), np.diff(runs))
-    repeated = np.sort(suffixes[earliest < first_doc])
+    row = blocks.rows[suffixes]
+    first_doc = bucket["first_doc"].to_numpy()[row]
+    is_repeat = np.repeat(np.minimum.reduceat(first_doc, runs[:-1]), np.diff(runs)) < first_doc
+
+    repeated = np.sort(suffixes[is_repeat])
     per_block = np.searchsorted(repeated, blocks.offsets)
     hit = np.flatnonzero(np.diff(per_block))
-    shift = bucket["start"].to_numpy()[hit] - blocks.offsets[hit]
-    return pa.table(
-        {
-            "entry": bucket["entry"].take(hit),
-            "start": (shift + repeated[per_block[hit]]).astype(np.int32),
-            "end": (shift + repeated[per_block[hit + 1] - 1] + parser.depth).astype(np.int32),
-        }
-    )
-
-
-def _repeats_in_crowds(blocks: DataFrame, depth: int) -> DataFrame:
-    """What `_sort_bucket` finds, for anchors with too many blocks to sort in one task.
-
-    They lie at the edges of very common passages, where every document goes on differently. Their
-    suffixes are shuffled one by one, so that each task reduces its share first.
-    """
-    suffixes = blocks.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text") - depth)))
-    suffixes = suffixes.withColumn("text", F.substring("text", F.col("at") + 1, depth))
-    earliest = suffixes.groupBy("text").agg(F.min("first_doc").alias("earliest"))
-    place = F.col("block") + F.col("at")
-    return (
-        lookup(suffixes.withColumnRenamed("start", "block"), earliest, ["text"])
-        .where("earliest < first_doc")
-        .groupBy("entry", "block")
-        .agg(F.min(place).alias("start"), (F.max(place) + depth).alias("end"))
-        .drop("block")
-    )
+    shift = starts[hit] - blocks.offsets[hit]
+    spans = {
+        "entry": bucket["entry"].take(hit),
+        "start": (shift + repeated[per_block[hit]]).astype(np.int32),
+        "end": (shift + repeated[per_block[hit + 1] - 1] + parser.depth).astype(np.int32),
+    }
+    undecided = suffixes[~is_repeat & bucket["crowded"].to_numpy()[row]]
+    singles = Cuts.of(blocks, undecided, undecided + parser.depth)
+    anchors = bucket["anchor"].to_numpy()[singles.row]
+    finalists = _block_columns(bucket, singles, starts[singles.row] + singles.start, anchors)
+    return pa.concat_tables(map(pa.table, (finalists, spans)), promote_options="default")
 
 
 def _spans_per_document(parse: DataFrame, dictionary: DataFrame) -> DataFrame:
     whole_entry = F.array(_span(F.lit(0), F.length("text")))
     spans = F.when(F.col("first_doc") < F.col("doc_id"), whole_entry).otherwise(F.col("spans"))
-    in_text = _span(F.col("start") + F.col("span.start"), F.col("start") + F.col("span.end"))
+    # Starts and ends that are sorted apart and paired anew still cover the same bytes.
+    starts, ends = (
+        F.sort_array(F.collect_list(F.col("start") + F.col("span")[edge]))
+        for edge in ("start", "end")
+    )
     return (
         lookup(parse, dictionary.select("text", "first_doc", "spans"), ["text"])
         .select("doc_id", "text_key", "start", F.explode(spans).alias("span"))
         .groupBy("doc_id", "text_key")
-        .agg(bind(F.sort_array(F.collect_list(in_text)), _merged).alias("spans"))
+        .agg(bind(F.zip_with(starts, ends, _span), _merged).alias("spans"))
     )
 
 
 def _merged(spans: Column) -> Column:
-    """Join spans that touch. They are sorted, and none lies strictly within another."""
+    """Join spans that touch. Their starts and their ends must both be in order."""
 
     def gap_before(at: Column) -> Column:
         return F.coalesce(F.get(spans, at - 1)["end"] < F.get(spans, at)["start"], F.lit(True))
