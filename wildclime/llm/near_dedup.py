@@ -3,9 +3,9 @@
 1. Equal texts become one, and a census gives the document frequency of every shingle.
 2. A shingle that only one text has is in no overlap. Texts with too much of their weight in such
    shingles can have no partner and are done; the others are sampled and banded into buckets.
-3. Every member of a bucket is compared with the bucket's most typical text. That connects a group
-   of copies of any size in linear work.
-4. Where a bucket still holds several classes, those outside its largest class are compared with
+3. Buckets with the same most typical text, their pivot, form a group. Comparing each member with
+   the pivot connects any number of copies in linear work.
+4. Where a group still holds several classes, those outside its largest class are compared with
    all members, in tiles. No pair that shares a bucket and could join two classes is skipped.
 """
 
@@ -189,15 +189,11 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_bucket_members(sets, similarity.threshold))
-    around_pivots = (
-        members.select(F.col("pivot").alias("group"), "node", "size")
-        .distinct()
-        .withColumns({"label": F.col("node"), "probe": F.col("node") == F.col("group")})
-    )
-    components = lowest_reachable(_links(around_pivots, sets, similarity))
+    members = materialize(_groups(sets, similarity.threshold))
+    alone = members.withColumns({"label": F.col("node"), "probe": F.col("node") == F.col("group")})
+    components = lowest_reachable(_links(alone, sets, similarity))
 
-    members = materialize(_labelled(members, components).withColumnRenamed("bucket", "group"))
+    members = materialize(_labelled(members, components))
     mixed = (
         members.groupBy("group", "label")
         .count()
@@ -205,15 +201,14 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("classes"))
         .where("classes > 1")
     )
-    unsettled = lookup(members, mixed, ["group"]).select(
-        "group", "node", "size", "label", (F.col("label") != F.col("largest.label")).alias("probe")
-    )
+    outside = (F.col("label") != F.col("largest.label")).alias("probe")
+    unsettled = materialize(lookup(members, mixed, ["group"]).select(*members.columns, outside))
     links, seen = materialize_measured(_links(unsettled, sets, similarity), count=F.count("*"))
     return lowest_reachable(components.union(links)) if seen["count"] else components
 
 
-def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
-    """The members that may have a partner in their ``bucket``, and its ``pivot``.
+def _groups(sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that may have a partner in a bucket, under the bucket's pivot as ``group``.
 
     The pivot has the least unshared weight. Any partner adds at least that much to a union, which
     rules out the many fillings of a template that are alike but not alike enough.
@@ -226,18 +221,20 @@ def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         lookup(members, buckets.where("members > 1"), ["bucket"])
         .where(ceiling >= threshold - TOLERANCE)
-        .select("bucket", "node", "size", F.col("least.node").alias("pivot"))
+        .select(F.col("least.node").alias("group"), "node", "size")
+        .distinct()
     )
 
 
 def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each ``probe`` with the members of its ``group``; return pairs of labels to join.
 
-    A group is cut into cells of one tile of its probes and one tile of all its members.
+    A group is cut into cells of one tile of its probes and one tile of all its members. Few probes
+    are cheap to repeat, so their group gets small tiles.
     """
 
-    def tiles(size: Column) -> Column:
-        return F.least(F.ceil(F.sum(size) / similarity.tile_shingles), F.count(size))
+    def tiles(size: Column, limit: Column) -> Column:
+        return F.least(F.ceil(F.sum(size) / limit), F.count(size))
 
     def cells(count: str, cell: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
@@ -254,10 +251,11 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         one, other = np.array(list(links), np.int64).reshape(-1, 2).T
         return pa.table({"one": one, "other": other})
 
-    members = materialize(members)
+    full, probe_size = F.lit(similarity.tile_shingles), F.when(F.col("probe"), F.col("size"))
+    fitted = F.least(F.greatest(4 * F.sum(probe_size), full / 8), full)
     groups = members.groupBy("group").agg(
-        tiles(F.when(F.col("probe"), F.col("size"))).alias("probe_tiles"),
-        tiles(F.col("size")).alias("tiles"),
+        tiles(probe_size, full).alias("probe_tiles"),
+        tiles(F.col("size"), fitted).alias("tiles"),
         F.count("*").alias("members"),
     )
     probe_tile, tile = (F.pmod(F.xxhash64("node"), F.col(n)) for n in ("probe_tiles", "tiles"))
