@@ -17,9 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wildclime.llm.arrays import Ragged, offsets_of, ranges, run_offsets
-
-_BASE = 0x9E3779B1
+from wildclime.llm.arrays import GOLDEN, Ragged, offsets_of, ranges, run_offsets
 
 
 class Cuts(NamedTuple):
@@ -36,15 +34,19 @@ class Cuts(NamedTuple):
         return cls(row, starts - texts.offsets[row], text)
 
 
-def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """The 32-bit Karp-Rabin hash of every window, in a number of passes logarithmic in width."""
-    single = (data + np.uint32(1)) * np.uint32(_BASE)
+def rolling_hashes(data: np.ndarray, width: int, dtype: type = np.uint32) -> np.ndarray:
+    """The Karp-Rabin hash of every window, in a number of passes logarithmic in ``width``."""
+
+    def power(exponent: int) -> np.integer:
+        return dtype(pow(GOLDEN, exponent, np.iinfo(dtype).max + 1))
+
+    single = (data + dtype(1)) * power(1)
     hashes, covered = single, 1
     for bit in f"{width:b}"[1:]:
-        hashes = hashes[:-covered] * np.uint32(pow(_BASE, covered, 1 << 32)) + hashes[covered:]
+        hashes = hashes[:-covered] * power(covered) + hashes[covered:]
         covered *= 2
         if bit == "1":
-            hashes = hashes[:-1] * np.uint32(_BASE) + single[covered:]
+            hashes = hashes[:-1] * power(1) + single[covered:]
             covered += 1
     return hashes
 
@@ -90,7 +92,7 @@ class Parser:
         """
         if len(texts.values) < self.depth:
             return np.empty(0, np.int64)
-        hashes, lowest = self._lowest_hashes(texts)
+        hashes, lowest = self._lowest_hashes(texts, np.uint32)
         padded = np.pad(lowest, self.anchor_choices - 1)
         return np.flatnonzero(hashes == _sliding(np.maximum, padded, self.anchor_choices))
 
@@ -123,10 +125,10 @@ class Parser:
     def blocks(self, entries: Ragged) -> tuple[Cuts, np.ndarray]:
         """Cut entries into blocks of consecutive suffixes with one anchor hash, and give that.
 
-        Suffixes with different anchor hashes differ, so blocks can be sorted apart by it. All
-        suffixes of a block overlap or touch each other.
+        Suffixes with different anchor hashes differ, so blocks can be sorted apart by it. It has
+        64 bits so that a trillion blocks stay apart. All suffixes of a block overlap or touch.
         """
-        lowest = self._lowest_hashes(entries)[1]
+        lowest = self._lowest_hashes(entries, np.uint64)[1]
         runs = run_offsets(lowest)
         counts = -(-np.diff(runs) // self.anchor_choices) * (lowest[runs[:-1]] > 0)
         starts = np.repeat(runs[:-1], counts) + ranges(0, counts) * self.anchor_choices
@@ -162,9 +164,9 @@ class Parser:
         prefixes = sliding_window_view(data, self.depth)[suffix_array]
         return run_offsets(prefixes.view(f"S{self.depth}").ravel())
 
-    def _lowest_hashes(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    def _lowest_hashes(self, texts: Ragged, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each possible anchor, and the lowest in each suffix; zero in short ones."""
-        hashes = rolling_hashes(texts.values, self.anchor_bytes) | 1
+        hashes = rolling_hashes(texts.values, self.anchor_bytes, dtype) | 1
         lowest = _sliding(np.minimum, hashes, self.anchor_choices)
         counts = np.minimum(texts.lengths, self.depth - 1)
         short = ranges(texts.offsets[1:] - counts, counts)

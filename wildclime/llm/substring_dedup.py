@@ -26,7 +26,7 @@ from wildclime.operators.joins import lookup
 from wildclime.scratch import materialize, materialize_measured
 
 _BUCKET_SUFFIXES = 200_000
-_BLOCK = "entry long, first_doc long, start int, anchor int, phrase_length int, text binary"
+_BLOCK = "entry long, first_doc long, start int, anchor long, phrase_length int, text binary"
 
 
 def remove_repeated_substrings(
@@ -142,7 +142,7 @@ def _repeats_in_dictionary(
             .applyInArrow(lambda bucket: _sort_bucket(parser, bucket), f"{_BLOCK}, end int")
         )
 
-    anchors = dictionary.select("text").mapInArrow(partial(_anchor_batches, parser), "anchor int")
+    anchors = dictionary.select("text").mapInArrow(partial(_anchor_batches, parser), "anchor long")
     parts = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("parts"))
     blocks = dictionary.mapInArrow(partial(_block_batches, parser), _BLOCK)
     blocks = lookup(blocks, materialize(parts.where("parts > 1")), ["anchor"], "left")
@@ -160,13 +160,13 @@ def _repeats_in_dictionary(
 def _anchor_batches(parser: Parser, batches: Batches) -> Batches:
     for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
         _, anchors = parser.blocks(Ragged.from_binary(rows["text"]))
-        yield pa.record_batch({"anchor": anchors.view(np.int32)})
+        yield pa.record_batch({"anchor": anchors.view(np.int64)})
 
 
 def _block_batches(parser: Parser, batches: Batches) -> Batches:
     for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
         blocks, anchors = parser.blocks(Ragged.from_binary(rows["text"]))
-        yield pa.record_batch(_block_columns(rows, blocks, blocks.start, anchors.view(np.int32)))
+        yield pa.record_batch(_block_columns(rows, blocks, blocks.start, anchors.view(np.int64)))
 
 
 def _block_columns(
