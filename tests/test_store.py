@@ -1,5 +1,6 @@
 """The store, scratch space and the load operators on top of them."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,7 +15,8 @@ from wildclime.operators.dimensions import encode_ignoring_case, extend_dimensio
 from wildclime.operators.loading import RejectedInput, append_next_batch, quarantine
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.schemas import Table
-from wildclime.scratch import materialize, scratch_folder, scratch_scope
+from wildclime.scratch import materialize, materialize_with_span, scratch_folder, scratch_scope
+from wildclime.session import defer, in_background
 
 LABELS = Table("labels", id="bigint", label="string")
 REJECTS = Table("rejects", id="bigint", reason="string")
@@ -100,6 +102,23 @@ def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
     assert outside.exists() and not inside.exists()
 
 
+@pytest.mark.parametrize("labels", [[], [None], ["it's", None, "é\\", ""], [*map(str, range(500))]])
+def test_a_span_passes_every_value_of_its_rows_and_few_others(frame, labels):
+    _, span = materialize_with_span(frame(LABELS, enumerate(labels)), "label")
+    stored = frame(LABELS, enumerate([*labels, "other"]))
+    assert rows_of(stored.where(span)) == list(enumerate(labels))
+
+
+def test_deferred_actions_end_before_their_block_and_their_failures_surface(spark):
+    done = []
+    with pytest.raises(KeyError), in_background(spark):
+        defer(lambda: done.append(time.sleep(0.2)))
+        raise KeyError
+    assert done
+    with pytest.raises(ZeroDivisionError), in_background(spark):
+        defer(lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

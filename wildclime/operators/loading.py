@@ -11,7 +11,7 @@ from wildclime.operators.joins import absent_from, stack
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.schemas import Table
 from wildclime.scratch import materialize_measured, materialize_with_span
-from wildclime.session import concurrently
+from wildclime.session import concurrently, defer
 from wildclime.store import Store
 
 logger = logging.getLogger(__name__)
@@ -181,7 +181,7 @@ def quarantine(
     checked, seen = materialize_measured(checked, checked=F.count("*"), rejected=F.count(reason))
     if seen["rejected"]:
         logger.info("%s: %d of %d rows set aside", table.name, seen["rejected"], seen["checked"])
-        record_once(store, table, checked.where(reason.isNotNull()))
+        defer(lambda: record_once(store, table, checked.where(reason.isNotNull())))
         if fail_on and (example := table.conform(checked.where(reason.isin(*fail_on))).first()):
             raise RejectedInput(f"{example.asDict()}; see the table {table.name} in {store.root}")
     return checked.where(reason.isNull()).drop("reason")

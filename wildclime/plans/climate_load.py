@@ -10,6 +10,7 @@ from wildclime.plans.anomalies import first_of_each_year, valid_anomalies
 from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import CLIMATE_ROWS
 from wildclime.schemas import CLIMATE
+from wildclime.session import in_background
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR
 
@@ -22,10 +23,11 @@ def climate_candidates(
     store: Store, records: DataFrame, geography: Geography, *, strict: bool = False
 ) -> Candidates:
     """Each region's years, freed of repeats first and only then copied to its locations."""
-    years = first_of_each_year(valid_anomalies(store, records, strict=strict))
-    years = years.withColumnRenamed("anomaly", "temp_anomaly")
-    copies = lookup(years, geography.members_of("region"), ["region"])
-    return Candidates.of(copies, records, CLIMATE)
+    with in_background(store.spark):
+        years = first_of_each_year(valid_anomalies(store, records, strict=strict))
+        years = years.withColumnRenamed("anomaly", "temp_anomaly")
+        copies = lookup(years, geography.members_of("region"), ["region"])
+        return Candidates.of(copies, records, CLIMATE)
 
 
 def append_climate(store: Store, candidates: Candidates, cap: int | None = None) -> Load:

@@ -12,7 +12,7 @@ from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.plans.forecast_cache import add_to_cache, entries_in_answers
 from wildclime.schemas import FORECAST_CACHE, Table
 from wildclime.scratch import materialize_measured
-from wildclime.session import in_background
+from wildclime.session import defer, in_background
 from wildclime.sources.forecasts import cache_key, item_texts
 from wildclime.sources.providers import LoggedProvider, Provider
 from wildclime.store import Store
@@ -76,12 +76,8 @@ def fetch_uncached(
     """
     wanted = _with_cache_state(store, locations, policy.days)
     uncached = wanted.where(F.isnull("cached")).select("location_id", "provider_key")
-    with in_background(store.spark) as queue:
-
-        def save(arrived: DataFrame) -> None:
-            keyed = arrived.withColumn("cache_key", cache_key(F.col("provider_key"), policy.days))
-            queue(lambda: add_to_cache(store, entries_in_answers(keyed)))
-
+    save = _cache_writer(store, policy.days)
+    with in_background(store.spark):
         if policy.budget is None:
             answers, _ = _settle(uncached, provider, save, policy, policy.attempts)
         else:
@@ -101,6 +97,22 @@ def fetch_uncached(
     )
 
 
+def _cache_writer(store: Store, days: int) -> _Save:
+    """Cache answers without holding up the requests. Those that pile up are written together."""
+    unsaved = []
+
+    def write() -> None:
+        if arrived := [unsaved.pop() for _ in range(len(unsaved))]:
+            keyed = stack(arrived).withColumn("cache_key", cache_key(F.col("provider_key"), days))
+            add_to_cache(store, entries_in_answers(keyed))
+
+    def save(answers: DataFrame) -> None:
+        unsaved.append(answers)
+        defer(write)
+
+    return save
+
+
 def _settle(
     pending: DataFrame, provider: Provider, save: _Save, policy: FetchPolicy, attempts: int
 ) -> tuple[DataFrame, int]:

@@ -37,7 +37,7 @@ from wildclime.schemas import (
     YEARLY_ANOMALIES,
     Table,
 )
-from wildclime.session import concurrently
+from wildclime.session import concurrently, in_background
 from wildclime.sources.snapshots import anomaly_entries, merge_listings, species_entries
 from wildclime.store import Store
 from wildclime.vocabulary import (
@@ -103,9 +103,10 @@ def _resume(store: Store, table: Table, facts: Numbered, batch_size: int | None)
 def _append_anomaly_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
     checked = check_numbers(anomaly_entries(files))
     checked = checked.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
-    entries = accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
-    facts = _yearly_facts(store, entries, ["file_id", "entry_pos"])
-    return _resume(store, YEARLY_ANOMALIES, facts, batch_size)
+    with in_background(store.spark):
+        entries = accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
+        facts = _yearly_facts(store, entries, ["file_id", "entry_pos"])
+        return _resume(store, YEARLY_ANOMALIES, facts, batch_size)
 
 
 def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
@@ -116,9 +117,10 @@ def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
 
 
 def _append_species_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
-    entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files))
-    facts = species_facts(entries.drop("text"), ["file_id", "entry_pos"])
-    return _resume(store, SPECIES_FACTS, facts, batch_size)
+    with in_background(store.spark):
+        entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files))
+        facts = species_facts(entries.drop("text"), ["file_id", "entry_pos"])
+        return _resume(store, SPECIES_FACTS, facts, batch_size)
 
 
 def load_anomaly_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:

@@ -14,6 +14,7 @@ from wildclime.schemas import (
     SPECIES_RECORDS,
     Table,
 )
+from wildclime.session import in_background
 from wildclime.sinks import write_json_lines
 from wildclime.sources import snapshots
 from wildclime.sources.pages import anomaly_table_rows, species_cards
@@ -41,17 +42,19 @@ def _publish(rows: DataFrame, folder: str, table: Table) -> DataFrame:
 
 def scrape_anomalies(store: Store, pages: DataFrame, folder: str) -> DataFrame:
     """Write the pages' complete table rows, in order, as a snapshot; return it as read back."""
-    rows = _accepted(store, REJECTED_TABLE_ROWS, anomaly_table_rows(pages))
-    ordered = number_rows(rows, ["page_id", "row_pos"], "src_pos", start=0)
-    return _publish(ordered.rows, folder, ANOMALY_SNAPSHOT)
+    with in_background(store.spark):
+        rows = _accepted(store, REJECTED_TABLE_ROWS, anomaly_table_rows(pages))
+        ordered = number_rows(rows, ["page_id", "row_pos"], "src_pos", start=0)
+        return _publish(ordered.rows, folder, ANOMALY_SNAPSHOT)
 
 
 def scrape_species(store: Store, pages: DataFrame, folder: str) -> DataFrame:
     """Write a snapshot of each scientific name's last complete card; return it as read back."""
-    cards = _accepted(store, REJECTED_CARDS, species_cards(pages))
-    listings = snapshots.merge_listings(cards, ["page_id", "card_pos"])
-    ordered = number_rows(listings, ["place"], "src_pos", start=0)
-    return _publish(ordered.rows, folder, SPECIES_RECORDS)
+    with in_background(store.spark):
+        cards = _accepted(store, REJECTED_CARDS, species_cards(pages))
+        listings = snapshots.merge_listings(cards, ["page_id", "card_pos"])
+        ordered = number_rows(listings, ["place"], "src_pos", start=0)
+        return _publish(ordered.rows, folder, SPECIES_RECORDS)
 
 
 def convert_anomaly_documents(store: Store, files: DataFrame, folder: str) -> DataFrame:

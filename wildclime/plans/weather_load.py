@@ -18,6 +18,7 @@ from wildclime.schemas import (
     WEATHER_DETAILS,
 )
 from wildclime.scratch import materialize
+from wildclime.session import in_background
 from wildclime.sources.forecasts import (
     ITEM_DEFECTS,
     Placeholders,
@@ -43,9 +44,12 @@ def logged_days(
     placeholders: Placeholders = Placeholders(),
 ) -> Candidates:
     """The first usable forecast of each location and day in a response log."""
-    usable = usable_forecasts(store, responses, locations, strict=strict, placeholders=placeholders)
-    days = at_locations(keep_first(usable.drop("fetched_at"), FORECAST_KEY, ARRIVAL), locations)
-    return Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
+    with in_background(store.spark):
+        usable = usable_forecasts(
+            store, responses, locations, strict=strict, placeholders=placeholders
+        )
+        days = at_locations(keep_first(usable.drop("fetched_at"), FORECAST_KEY, ARRIVAL), locations)
+        return Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
 
 
 def cached_days(
@@ -71,10 +75,11 @@ def cached_days(
         {"item_pos": F.col("pos") + 1, "reason": item_defect(parsed), **values}
     ).withColumn("item", F.when(F.col("reason").isNotNull(), F.col("item")))
     fail_on = ITEM_DEFECTS if strict else ()
-    usable = quarantine(store, REJECTED_CACHE_ITEMS, checked.drop("pos", "parsed"), fail_on)
-    first = keep_first(usable.drop("item"), ["cache_key", "date"], ["item_pos"])
-    located = lookup(first, owners, ["cache_key"]).select(*DAY_COLUMNS)
-    return Candidates.of(located, entries, WEATHER)
+    with in_background(store.spark):
+        usable = quarantine(store, REJECTED_CACHE_ITEMS, checked.drop("pos", "parsed"), fail_on)
+        first = keep_first(usable.drop("item"), ["cache_key", "date"], ["item_pos"])
+        located = lookup(first, owners, ["cache_key"]).select(*DAY_COLUMNS)
+        return Candidates.of(located, entries, WEATHER)
 
 
 def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered:

@@ -81,19 +81,17 @@ def materialize_with_span(rows: DataFrame, column: str) -> tuple[DataFrame, Colu
         nulls=F.bool_or(value.isNull()),
         distinct=F.approx_count_distinct(value, 0.2),
     )
+    name, sql_type = f"`{column}`", rows.schema[column].dataType.simpleString()
 
-    def typed(text: str | None) -> Column:
-        return F.lit(text).cast(rows.schema[column].dataType)
+    def literal(text: str | None) -> str:
+        return "NULL" if text is None else f"CAST(STRING(X'{text.encode().hex()}') AS {sql_type})"
 
     if seen["low"] != seen["high"] and seen["distinct"] <= _LISTED_VALUES:
+        # Parquet skips pages by each term of an OR, but by only the two ends of an IN.
         texts = rows.select(value.cast("string")).distinct().collect()
-        span = _any_of([value == typed(text) for (text,) in texts])
+        tests = [f"{name} = {literal(text)}" for (text,) in texts]
     else:
-        span = value.between(typed(seen["low"]), typed(seen["high"]))
-    return rows, span | value.isNull() if seen["nulls"] else span
-
-
-def _any_of(tests: list[Column]) -> Column:
-    """A balanced OR. Parquet skips pages by each of its terms, but by only the ends of an IN."""
-    middle = len(tests) // 2
-    return _any_of(tests[:middle]) | _any_of(tests[middle:]) if middle else tests[0]
+        tests = [f"{name} >= {literal(seen['low'])} AND {name} <= {literal(seen['high'])}"]
+    if seen["nulls"]:
+        tests.append(f"{name} IS NULL")
+    return rows, F.expr(" OR ".join(tests))

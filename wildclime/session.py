@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+Action = Callable[[], Any]
+
+_queue: ContextVar[Callable[[Action], None] | None] = ContextVar("background", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,30 +55,42 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
-    """Yield a function that queues actions to run beside the block, one after the other.
+def in_background(spark: SparkSession) -> Iterator[None]:
+    """Run what the block hands to `defer` beside it, one action after the other.
 
     The block ends, also by an exception, only when they have. An action that has failed fails the
-    next call, or else the block.
+    next `defer`, or else the block.
     """
     futures = []
-    with ThreadPoolExecutor(1) as pool:
 
-        def queue(action: Callable[[], Any]) -> None:
-            while futures and futures[0].done():
-                futures.pop(0).result()
-            futures.append(_submit(pool, spark, action))
+    def queue(action: Action) -> None:
+        while futures and futures[0].done():
+            futures.pop(0).result()
+        futures.append(_submit(pool, spark, action))
 
-        yield queue
+    token = _queue.set(queue)
+    try:
+        with ThreadPoolExecutor(1) as pool:
+            yield
+    finally:
+        _queue.reset(token)
     for future in futures:
         future.result()
 
 
-def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Any]) -> Future:
+def defer(action: Action) -> None:
+    """Do something that the next steps do not need: `in_background` if in such a block, or now."""
+    if queue := _queue.get():
+        queue(action)
+    else:
+        action()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Action) -> Future:
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Action) -> list[Any]:
     """Run independent actions at once and return their results in order.
 
     Every action ends before the first failure is raised, so none keeps writing afterwards.
