@@ -72,6 +72,11 @@ def test_tables_without_rows_or_without_repeats_lose_nothing(docs):
         assert outcome(remove_repeated_substrings(docs(rows))) == brute_force(rows, 50)
 
 
+def test_periodic_text_gives_a_small_dictionary():
+    entries, _ = Parser(50, 10, 64).parse(Ragged.from_binary(pa.array(["Is on it." * 100_000])))
+    assert sum(map(len, set(entries.text.to_binary().to_pylist()))) < 4000
+
+
 @pytest.mark.parametrize("width", [1, 2, 7, 10, 25])
 def test_doubling_gives_the_rolling_hash(width):
     data = np.frombuffer(prose(3, 20).encode(), np.uint8)

@@ -60,6 +60,13 @@ def _sliding(extreme: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _split(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of intervals after those over ``longest`` are cut into several."""
+    counts = -(-(ends - starts) // longest)
+    starts = np.repeat(starts, counts) + ranges(0, counts) * longest
+    return starts, np.minimum(starts + longest, np.repeat(ends, counts))
+
+
 def _ranks(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The dense rank of each slice once padded with zeros. ``data`` must extend that far."""
     width = lengths.max(initial=1)
@@ -110,17 +117,19 @@ class Parser:
     def parse(self, texts: Ragged) -> tuple[Cuts, np.ndarray]:
         """Each phrase with as much of the following parse as its suffixes reach, and its length.
 
-        Every string of ``depth`` bytes in the texts lies in exactly one of these entries.
+        Every string of ``depth`` bytes in the texts lies in exactly one of these entries. A phrase
+        far longer than usual gives several, so periodic text, which has no triggers, repeats them.
         """
         hashes = rolling_hashes(texts.values, self.trigger_bytes)
         triggers = np.flatnonzero((hashes >> 16) % self.modulus == 0)
         whole = triggers + self.trigger_bytes <= texts.offsets[texts.row_at(triggers) + 1]
         edges = np.union1d(triggers[whole], texts.offsets)
-        text_ends = texts.offsets[texts.row_at(edges[:-1]) + 1]
-        used = text_ends - edges[:-1] >= self.depth
-        starts, following, text_ends = edges[:-1][used], edges[1:][used], text_ends[used]
-        entries = Cuts.of(texts, starts, np.minimum(following + self.depth - 1, text_ends))
-        return entries, np.minimum(following + self.trigger_bytes, text_ends) - starts
+        starts, following = _split(edges[:-1], edges[1:], 4 * self.modulus)
+        ends = np.minimum(following + self.depth - 1, texts.offsets[texts.row_at(starts) + 1])
+        phrase_ends = edges[np.searchsorted(edges, starts, "right")] + self.trigger_bytes
+        used = ends - starts >= self.depth
+        entries = Cuts.of(texts, starts[used], ends[used])
+        return entries, (np.minimum(phrase_ends, ends) - starts)[used]
 
     def blocks(self, entries: Ragged) -> tuple[Cuts, np.ndarray]:
         """Cut entries into blocks of consecutive suffixes with one anchor hash, and give that.
@@ -130,9 +139,8 @@ class Parser:
         """
         lowest = self._lowest_hashes(entries, np.uint64)[1]
         runs = run_offsets(lowest)
-        counts = -(-np.diff(runs) // self.anchor_choices) * (lowest[runs[:-1]] > 0)
-        starts = np.repeat(runs[:-1], counts) + ranges(0, counts) * self.anchor_choices
-        ends = np.minimum(starts + self.anchor_choices, np.repeat(runs[1:], counts))
+        whole = lowest[runs[:-1]] > 0
+        starts, ends = _split(runs[:-1][whole], runs[1:][whole], self.anchor_choices)
         return Cuts.of(entries, starts, ends + self.depth - 1), lowest[starts]
 
     def suffix_array(self, blocks: Ragged, phrase_lengths: np.ndarray) -> np.ndarray:
