@@ -3,8 +3,10 @@
 import re
 import secrets
 import uuid
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import body, item, plan_of, response, rows_of
@@ -54,8 +56,13 @@ def stage_metrics(spark, action, metric):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [getattr(status.lastStageAttempt(stage), metric)() for stage in stages]
+    values = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets the stages that it skipped before any that ran.
+        with suppress(Py4JJavaError):
+            values.append(getattr(status.lastStageAttempt(stage), metric)())
+    assert any(values)
+    return values
 
 
 @pytest.fixture(scope="module")
