@@ -65,6 +65,18 @@ def test_very_long_pretokens_give_the_library_ids(assert_same_ids):
     assert_same_ids([letters, letters[:900], "a" * 5001, " " * 3000 + "x", "=" * 1023])
 
 
+def test_periodic_stretches_of_long_pretokens_give_the_library_ids(assert_same_ids):
+    draw = random.Random(3)
+
+    def stretch(alphabet):
+        period = "".join(draw.choices(alphabet, k=draw.choice([1, 2, 3, 50])))
+        return period * draw.randint(1, 900 // len(period))
+
+    alphabets = ["ab", "etaoinsh", "-=*.", "日本語の", "\n \t"] * 30
+    mixed = ["".join(stretch(alphabet) for _ in range(6)) for alphabet in alphabets]
+    assert_same_ids([*mixed, " " + "a" * 200_000, "x" + "ha" * 50_000, "b" * 511, "b" * 512])
+
+
 def test_each_sequence_merges_its_own_lowest_pair_from_the_left():
     table = MergeTable(*np.array([(0, 0, 2), (0, 1, 3), (2, 2, 4)]).T)
     sequences = Ragged.from_lists(pa.array([[0, 0, 0, 0, 0, 1], [0, 1], [1], [0]]))

@@ -2,9 +2,13 @@
 
 import numpy as np
 
-from wildclime.llm.arrays import GOLDEN, Ragged, offsets_of
+from wildclime.llm.arrays import GOLDEN, Ragged, offsets_of, ranges
 
 _NO_MERGE = np.iinfo(np.int32).max
+# A sequence takes a pass per distinct merge, so a long one is merged in pieces of about this size.
+_PIECE = 256
+# The symbols on either side of a cut that are merged on trial, to move it to the end of a token.
+_MARGIN = 32
 
 
 class MergeTable:
@@ -19,7 +23,10 @@ class MergeTable:
         np.maximum.at(made_at, merged, ranks)
         if np.any(np.maximum(made_at[left], made_at[right]) >= ranks):
             raise ValueError("a merge ranks before one that makes its parts")
-        self._merged = merged
+        widths = [1] * len(made_at)
+        for one, other, whole in zip(left.tolist(), right.tolist(), merged.tolist()):
+            widths[whole] = widths[one] + widths[other]
+        self._merged, self._widths = merged, np.array(widths, np.int32)
         self._slot_bits = len(merged).bit_length() + 2
         self._pairs = np.full(1 << self._slot_bits, -1)
         self._ranks = np.full(1 << self._slot_bits, _NO_MERGE, np.int32)
@@ -32,9 +39,46 @@ class MergeTable:
             pairs, slots, ranks = pairs[~placed], slots[~placed] - 1, ranks[~placed]
 
     def apply(self, sequences: Ragged) -> Ragged:
-        """Merge sequences, none of them empty, until no pair has a rank.
+        """Merge sequences, none of them empty, until no pair has a rank."""
+        is_long = sequences.lengths >= 2 * _PIECE
+        if not is_long.any():
+            return self._together(sequences)
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        merged = [self._together(sequences.take(short)), self._in_pieces(sequences.take(long))]
+        return Ragged.stack(merged).take(np.argsort(np.append(short, long)))
+
+    def _in_pieces(self, sequences: Ragged) -> Ragged:
+        """Merge long sequences piece by piece, with the result of merging them whole.
+
+        Pieces merge apart as they do together if the two tokens that meet at each seam, merged
+        anew on their own, come out the same. A seam that fails this is given up, and ever more of
+        those after it, since periodic text hands the fault on.
+        """
+        seams, reach = self._likely_seams(sequences), 1
+        while True:
+            edges = np.union1d(sequences.offsets, seams)
+            pieces = self._together(Ragged(sequences.values, edges))
+            after = pieces.offsets[np.searchsorted(edges, seams)]
+            left, right = (self._widths[pieces.values[at]] for at in (after - 1, after))
+            anew = self._together(Ragged.cut(sequences.values, seams - left, left + right))
+            failed = anew.values[anew.offsets[:-1]] != pieces.values[after - 1]
+            if not failed.any():
+                return pieces.joined(np.searchsorted(edges, sequences.offsets))
+            places = np.arange(len(seams))
+            last_failed = np.maximum.accumulate(np.where(failed, places, -reach))
+            seams, reach = seams[places - last_failed >= reach], 2 * reach
+
+    def _likely_seams(self, sequences: Ragged) -> np.ndarray:
+        counts = sequences.lengths // _PIECE - 1
+        cuts = np.repeat(sequences.offsets[:-1], counts) + ranges(1, counts) * _PIECE
+        around = Ragged.cut(sequences.values, cuts - _MARGIN, np.full(len(cuts), 2 * _MARGIN))
+        ends = np.cumsum(self._widths[self._together(around).values])
+        middles = around.offsets[:-1] + _MARGIN
+        return cuts + ends[np.searchsorted(ends, middles)] - middles
+
+    def _together(self, sequences: Ragged) -> Ragged:
+        """In each pass every sequence merges its own lowest-ranked pair wherever it stands.
 
-        In each round every sequence merges its own lowest-ranked pair wherever it stands.
         Finished sequences leave the arrays, and only pairs beside a merge are looked up again.
         """
         symbols, lengths = sequences.values.astype(np.int32), sequences.lengths

@@ -21,8 +21,6 @@ from wildclime.llm.merges import MergeTable
 
 # More text at once means fewer words that are encoded again, and about 15 times this in memory.
 PORTION_BYTES = 8 << 20
-# A pre-token takes a round per distinct merge. Past this length a priority queue is far cheaper.
-_LONG_PRETOKEN = 1024
 # The split pattern of the vocabularies that drop white space and mark the ends of words.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PLAIN_WORD = r"^ ?\p{L}+$"
@@ -51,7 +49,6 @@ class BatchTokenizer:
         settings, library = json.loads(source), Tokenizer.from_str(source)
         self._keeps_spaces = _check_supported(settings)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._source, self._queue_model = source, None
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         model = settings["model"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -153,16 +150,7 @@ class BatchTokenizer:
         pretokens = Ragged.from_binary(array)
         symbols, last = self._byte_ids[pretokens.values], pretokens.offsets[1:] - 1
         symbols[last] = self._last_byte_ids[pretokens.values[last]]
-        lengths = pretokens.lengths
-        for row in np.flatnonzero(lengths > _LONG_PRETOKEN):
-            ids, start = self._merge_by_queue(pretokens[row].tobytes()), pretokens.offsets[row]
-            symbols[start : start + len(ids)], lengths[row] = ids, len(ids)
-        return self._merges.apply(Ragged.cut(symbols, pretokens.offsets[:-1], lengths))
-
-    def _merge_by_queue(self, pretoken: bytes) -> list[int]:
-        self._queue_model = self._queue_model or Tokenizer.from_str(self._source).model
-        spelled = pretoken.decode("latin-1").translate(_SPELLING)
-        return [token.id for token in self._queue_model.tokenize(spelled)]
+        return self._merges.apply(Ragged(symbols, pretokens.offsets))
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:
