@@ -1,17 +1,16 @@
-"""Toxicity by held-out accuracy, and its models against the Kneser-Ney formula.
+"""Toxicity by held-out accuracy.
 
 The insults are made up for these tests.
 """
 
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCS, ODD_ROWS, assert_extras_survive, edited, prose, with_extras
 from tests.support import rows_of
-from wildclime.llm.kneser_ney import Calibration, Counts, ModelPair
+from wildclime.llm.calibration import Calibration
 from wildclime.llm.toxicity import fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -82,46 +81,24 @@ def test_copies_of_a_toxic_document_do_not_taint_its_other_words(docs, frame):
     assert score_toxicity(docs([(1, harmless)]), fitted).first().score < 0.3
 
 
-def test_the_model_keeps_to_its_bounds(docs, frame):
+def test_the_model_grows_with_the_labels_that_it_may_use(docs, frame, model):
     rows = docs(map(document, range(400)))
     labels = frame(LABELS, [(n, is_toxic(n)) for n in range(400)])
-    fitted = fit_toxicity(rows, labels, max_labels=300, max_units=60, max_bigrams=100)
-    assert 0 < len(fitted.vocabulary.hashes) <= 60
+    fitted = fit_toxicity(rows, labels, max_labels=300, broadcast_rows=0)
+    assert fitted.terms.count() < model.terms.count()
     scores = rows_of(score_toxicity(rows, fitted), "doc_id", "score")
     assert sum((score >= 0.3) == is_toxic(number) for number, score in scores) >= 390
 
 
-def fitted_to(table):
-    """Models that keep every bigram of ``table[class, context, unit]``."""
-    bigrams = np.flatnonzero(table.sum(axis=0))
-    per_unit = table.sum(axis=1), (table > 0).sum(axis=1), table.sum(axis=1), table.sum(axis=2)
-    counts = Counts(*per_unit, table.reshape(2, -1)[:, bigrams])
-    return ModelPair(bigrams, counts).probabilities(np.arange(table[0].size)).reshape(table.shape)
-
-
-def test_without_evidence_both_models_are_plain_kneser_ney():
-    seen = Counter({(0, 1): 3, (0, 2): 1, (1, 2): 2, (2, 2): 1, (2, 0): 4})
-    table = np.zeros((2, 4, 4), np.int64)
-    for number, (bigram, count) in enumerate(seen.items()):
-        table[number % 2][bigram] = count
-
-    def expected(context, unit):
-        continuations = sum(last == unit for _, last in seen)
-        lower = (max(continuations - 0.75, 0) + 0.75 * 3 / 4) / len(seen)
-        followers = [count for (first, _), count in seen.items() if first == context]
-        discounted = max(seen[context, unit] - 0.75, 0) + 0.75 * len(followers) * lower
-        return discounted / sum(followers) if followers else lower
-
-    plain = [[expected(context, unit) for unit in range(4)] for context in range(4)]
-    assert np.allclose(fitted_to(table), [plain, plain], atol=0.002)
-
-
-def test_weighted_models_still_sum_to_one():
-    table = np.random.default_rng(0).poisson(1.0, (2, 30, 30))
-    table[0, :, 7], table[1, :, 7] = 0, 2
-    ordinary, toxic = probabilities = fitted_to(table)
-    assert np.allclose(probabilities.sum(axis=2), 1, atol=1e-5)
-    assert np.all(toxic[:, 7] > 20 * ordinary[:, 7])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(docs, model, no_broadcasts):
+    rows = with_extras(docs([*ODD_ROWS, *map(document, range(500, 520))]), "key", "ratio")
+    broadcast, joined = (score_toxicity(rows, model, broadcast_rows=n) for n in (10**6, 0))
+    expected = rows_of(broadcast, "doc_id", "text", "score")
+    assert rows_of(joined, "doc_id", "text", "score") == [
+        (doc_id, text, pytest.approx(score)) for doc_id, text, score in expected
+    ]
+    assert_extras_survive(joined, "key", "ratio")
+    assert score_toxicity(docs([]), model, broadcast_rows=0).collect() == []
 
 
 def test_calibration_recovers_a_logistic_curve():

@@ -2,162 +2,227 @@
 
 Fitted apart, two models would disagree by chance about every rare expression, and that noise would
 drown the few words that make a text toxic. So both are built on the same counts, taken over both
-classes. An expression's count is weighted by class only where the documents give clear evidence of
-a difference. A bigram without such evidence backs off to the weights of its last unit, and a unit
-without it to the shared counts.
+classes. In each model, the probability of a unit after a context is::
+
+    (weight(bigram) * discounted(bigram) + reserve(context) * weight(unit) * lower(unit)) / total
+
+``reserve`` is what was discounted from the context, ``lower`` is the continuation probability, and
+``total`` makes the context sum to one. The weights differ by class only where the documents give
+clear evidence. A bigram without it backs off to the weights of its unit, and a unit to 1.
+
+Spark fits the models as tables, from all counts. Scoring needs only the ratio of the two, in which
+the counts of a bigram without evidence cancel, so the table for that is little larger than the
+vocabulary although nothing is pruned.
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from wildclime.operators.joins import lookup, stack
+from wildclime.scratch import materialize, materialize_measured
+from wildclime.session import concurrently
 
-from wildclime.llm.arrays import Ragged
+CLASSES = ("ordinary", "toxic")
+# In place of a context or a unit, this number stands for all of them.
+ANY = 0
 
-_UNKNOWN, _START, _RESERVED = 0, 1, 2
 _DISCOUNT = 0.75
-# An expression gets half its class weight where its G statistic is this (p = 0.0001)...
-_MIN_EVIDENCE = 15.1
-# ...if it is this many times as common there, which a mere shift in topic or language is not.
+# An expression gets some of its class weight from the first G statistic on (p = 0.01), and half
+# at the second (p = 0.0001)...
+_SOME_EVIDENCE, _HALF_EVIDENCE = 6.6, 15.1
+# ...if the class has it this often...
+_MIN_SUPPORT = 3
+# ...and it is this many times as common there, which a mere shift in topic or language is not.
 _MIN_RATIO = 4.0
 # However often a document repeats a unit, it is evidence of no more uses than this.
 _USES_PER_DOCUMENT = 3
-# Log ratios beyond this are damped, so that a few extreme examples cannot flatten the calibration.
-_RATIO_SCALE = 0.05
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers for the hashes of the known units, for any other unit and for the start of a text."""
+def by_class(value: Callable[[str], Column]) -> Column:
+    """A struct with the value for each of the `CLASSES`."""
+    return F.struct(*(value(name).alias(name) for name in CLASSES))
 
-    hashes: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.hashes) + _RESERVED
+def ratio_terms(counts: DataFrame, samples: Sequence[Column], broadcast_rows: int) -> DataFrame:
+    """Fit a pair of models per sample, and return ``sample``, ``context``, ``unit`` and ``term``.
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        places = pc.index_in(hashes.view(np.int64), pa.array(self.hashes))
-        return places.fill_null(_UNKNOWN - _RESERVED).to_numpy() + np.int64(_RESERVED)
+    ``counts`` has a row per bigram of ``context`` and ``unit``, and one per unit after `ANY`. Each
+    of the ``samples`` gives the number of its documents that have such a row, `by_class`.
 
-    def bigrams(self, units: Ragged) -> Ragged:
-        """For each unit of each text: ``previous number * len(self) + number``."""
-        numbers = self.numbers(units.values)
-        previous = np.roll(numbers, 1)
-        previous[units.offsets[:-1][units.lengths > 0]] = _START
-        return Ragged(previous * len(self) + numbers, units.offsets)
+    A bigram's toxic minus its ordinary log-probability is the sum of the terms that match it, with
+    or without `ANY`, so of at most four. That also holds for units that were never seen.
+    """
+    bigrams = counts.where(F.col("context") != ANY)
+    (units, marked_units), contexts = concurrently(
+        counts.sparkSession,
+        lambda: _weighted_units(counts, samples),
+        lambda: materialize(_contexts(bigrams, samples)),
+    )
+    marked = units.where("belief > 0")
+    unit_weights = marked.select("sample", "unit", "unit_weight")
+    if marked_units <= broadcast_rows:
+        unit_weights = F.broadcast(unit_weights)
+    weighted = materialize(_weighted_bigrams(bigrams, samples, unit_weights, contexts))
+    return stack(
+        [
+            _context_terms(contexts, weighted, marked),
+            _terms(marked, F.lit(ANY), F.col("unit"), _log_ratio(F.col("unit_weight"))),
+            _bigram_terms(weighted, units),
+        ]
+    )
 
 
-class Counts(NamedTuple):
-    """Training counts, each with a row for ordinary and a row for toxic documents.
+def _both(pair: Column) -> Column:
+    return pair["ordinary"] + pair["toxic"]
 
-    A bigram counts once per document. ``bigrams`` covers only those that the models keep, the
-    counts per unit cover all: ``units`` the documents with it, ``continuations`` the number and
-    ``uses`` the sum of the bigrams that end in it, and ``contexts`` the sum of those it starts.
-    """
 
-    units: np.ndarray
-    continuations: np.ndarray
-    uses: np.ndarray
-    contexts: np.ndarray
-    bigrams: np.ndarray
+def _log_ratio(pair: Column) -> Column:
+    return F.log(pair["toxic"] / pair["ordinary"])
+
 
+def _per_sample(samples: Sequence[Column], **fields: Callable[[Column], Column]) -> Column:
+    """An array of each ``sample`` number with its fields. One shuffle then serves all samples."""
 
-class ModelPair:
-    """The two models, for the sorted ``bigrams`` to keep and their ``counts``."""
+    def of(number: int, documents: Column) -> Column:
+        values = (field(documents).alias(name) for name, field in fields.items())
+        return F.struct(F.lit(number).alias("sample"), *values)
 
-    def __init__(self, bigrams: np.ndarray, counts: Counts) -> None:
-        size = self._size = counts.units.shape[1]
-        self._bigrams = bigrams
-        context, unit = np.divmod(bigrams, size)
+    return F.array(*(of(*numbered) for numbered in enumerate(samples))).alias("samples")
+
+
+def _weighted_units(counts: DataFrame, samples: Sequence[Column]) -> tuple[DataFrame, int]:
+    """Each unit's ``lower``, ``belief`` and ``unit_weight``, and how many have any evidence."""
+    is_bigram = F.col("context") != ANY
+
+    def support(documents: Column) -> Column:
         # Copies of one document show a unit in one context, and so are no further evidence.
-        support = np.minimum(_USES_PER_DOCUMENT * counts.units, counts.continuations)
-        all_uses = counts.uses.sum(axis=1, keepdims=True)
-        unit_weights = _class_weights(all_uses, counts.uses, support, 1.0)
-        weights = _class_weights(
-            counts.contexts[:, context], counts.bigrams, counts.bigrams, unit_weights[:, unit]
-        )
-
-        continuations = counts.continuations.sum(axis=0)
-        freed = _DISCOUNT * max(1, np.count_nonzero(continuations))
-        lower = np.maximum(continuations - _DISCOUNT, 0) * unit_weights + freed / size
-        self._lower = (lower / lower.sum(axis=1, keepdims=True)).astype(np.float32)
-
-        # What is discounted from a context, or belongs to bigrams not kept, goes to the backoff.
-        kept = np.maximum(counts.bigrams.sum(axis=0) - _DISCOUNT, 0)
-        reserve = np.maximum(counts.contexts.sum(axis=0), 1) - np.bincount(context, kept, size)
-        totals = reserve + [np.bincount(context, kept * row, size) for row in weights]
-        self._backoff = (reserve / totals).astype(np.float32)
-        direct = kept * weights / totals[:, context]
-        self._direct = np.pad(direct, ((0, 0), (0, 1))).astype(np.float32)
-
-    def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's unit after its context: ordinary, and toxic."""
-        context, unit = np.divmod(bigrams, self._size)
-        place = np.searchsorted(self._bigrams, bigrams)
-        if len(self._bigrams):
-            place[self._bigrams.take(place, mode="clip") != bigrams] = -1
-        lower = self._backoff.take(context, axis=1) * self._lower.take(unit, axis=1)
-        return self._direct.take(place, axis=1) + lower
-
-    def log_ratios(self, texts: Ragged) -> np.ndarray:
-        """For texts as bigrams: toxic minus ordinary log-likelihood, per unit; 0 without units."""
-        distinct, which = np.unique(texts.values, return_inverse=True)
-        ordinary, toxic = self.probabilities(distinct)
-        ratios = Ragged(np.log(toxic / ordinary)[which], texts.offsets)
-        return ratios.sums() / np.maximum(texts.lengths, 1)
-
-
-def _class_weights(
-    chances: np.ndarray, counts: np.ndarray, support: np.ndarray, otherwise: np.ndarray | float
-) -> np.ndarray:
-    """Each class's rate of an expression over the shared rate, as far as the difference is clear.
-
-    ``chances`` counts the places where the expression could have stood, and ``support`` is the
-    part of ``counts`` that may speak for a class.
+        holders = F.sum(F.when(~is_bigram, documents))
+        return F.least(_USES_PER_DOCUMENT * holders, F.count_if(is_bigram & (documents > 0)))
+
+    fields = _per_sample(
+        samples,
+        uses=lambda documents: by_class(lambda name: F.sum(F.when(is_bigram, documents[name]))),
+        support=lambda documents: by_class(lambda name: support(documents[name])),
+        continuations=lambda documents: F.count_if(is_bigram & (_both(documents) > 0)),
+    )
+    units = counts.groupBy("unit").agg(fields).select("unit", F.inline("samples"))
+    units = materialize(units.where("continuations > 0"))
+    per_sample = units.groupBy("sample").agg(
+        by_class(lambda name: F.sum(f"uses.{name}")).alias("chances"),
+        F.sum("continuations").alias("bigrams"),
+        F.count("*").alias("units"),
+    )
+    # What is discounted here is spread evenly over the known units and one for all others.
+    lower = (F.col("continuations") - _DISCOUNT / (F.col("units") + 1)) / F.col("bigrams")
+    weighted, seen = materialize_measured(
+        _with_weight(units.join(F.broadcast(per_sample), "sample"), by_class(lambda _: F.lit(1.0)))
+        .select("sample", "unit", lower.alias("lower"), "belief", "weight")
+        .withColumnRenamed("weight", "unit_weight"),
+        marked=F.count_if(F.col("belief") > 0),
+    )
+    return weighted, seen["marked"]
+
+
+def _contexts(bigrams: DataFrame, samples: Sequence[Column]) -> DataFrame:
+    fields = _per_sample(
+        samples,
+        chances=lambda documents: by_class(lambda name: F.sum(documents[name])),
+        reserve=lambda documents: _DISCOUNT * F.count_if(_both(documents) > 0),
+    )
+    contexts = bigrams.groupBy("context").agg(fields).select("context", F.inline("samples"))
+    return contexts.where("reserve > 0")
+
+
+def _weighted_bigrams(
+    bigrams: DataFrame, samples: Sequence[Column], unit_weights: DataFrame, contexts: DataFrame
+) -> DataFrame:
+    """The bigrams whose ``weight`` is not 1. Most are too rare for that and skip the shuffle."""
+    rows = bigrams.select("context", "unit", _per_sample(samples, uses=lambda documents: documents))
+    rows = rows.select("context", "unit", F.inline("samples")).where(_both(F.col("uses")) > 0)
+    inherits, common = F.col("inherits"), F.greatest("uses.ordinary", "uses.toxic") >= _MIN_SUPPORT
+    candidates = (
+        lookup(rows, unit_weights, ["sample", "unit"], "left")
+        .withColumn("inherits", F.isnotnull("unit_weight"))
+        .where(inherits | common)
+    )
+    unit_weight = F.coalesce("unit_weight", by_class(lambda _: F.lit(1.0)))
+    in_context = lookup(candidates, contexts, ["sample", "context"]).withColumns(
+        {
+            "support": F.col("uses"),
+            "discounted": _both(F.col("uses")) - _DISCOUNT,
+            "unit_weight": unit_weight,
+        }
+    )
+    return (
+        _with_weight(in_context, F.col("unit_weight"))
+        .where(inherits | (F.col("belief") > 0))
+        .drop("uses", "support", "chances", "inherits")
+    )
+
+
+def _with_weight(expressions: DataFrame, otherwise: Column) -> DataFrame:
+    """Add ``weight``, each class's rate over the shared rate, as far as ``belief`` in it goes.
+
+    ``chances`` counts the places where an expression could have stood, ``uses`` those where it
+    does, and ``support`` is the part of its uses that may speak for a class.
     """
-    share = (chances + 1) / (chances.sum(axis=0) + 2)
-    belief = np.zeros(counts.shape[1])
-    for own, other in ((0, 1), (1, 0)):
-        seen = np.stack([support[own], counts[other]])
-        expected = share[[own, other]] * np.maximum(seen.sum(axis=0), 1)
-        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-        rates = seen / expected
-        marks_class = rates[0] > _MIN_RATIO * rates[1]
-        belief += marks_class * np.exp(-np.logaddexp(0, (_MIN_EVIDENCE - evidence) / 2))
-    return belief * (counts / share + 1) / (counts.sum(axis=0) + 1) + (1 - belief) * otherwise
-
-
-class Calibration(NamedTuple):
-    """A logistic curve from log ratios to probabilities."""
-
-    slope: float
-    intercept: float
-
-    def __call__(self, ratios: np.ndarray) -> np.ndarray:
-        logits = self.slope * np.arcsinh(ratios / _RATIO_SCALE) + self.intercept
-        return np.exp(-np.logaddexp(0, -logits))
-
-    @classmethod
-    def fit(cls, ratios: np.ndarray, toxic: np.ndarray) -> "Calibration":
-        """Platt scaling by damped Newton steps. Its soft targets keep separable classes finite."""
-        positives, negatives = toxic.sum(), (~toxic).sum()
-        targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-        inputs = np.stack([np.arcsinh(ratios / _RATIO_SCALE), np.ones_like(ratios)])
-        start = curve = np.array([_RATIO_SCALE, np.log((positives + 1) / (negatives + 1))])
-
-        def loss(candidate: np.ndarray) -> float:
-            logits = candidate @ inputs
-            return np.sum(np.logaddexp(0, logits) - targets * logits)
-
-        for _ in range(100):
-            scores = cls(*curve)(ratios)
-            hessian = (inputs * scores * (1 - scores)) @ inputs.T + 1e-9 * np.eye(2)
-            step = np.linalg.solve(hessian, inputs @ (scores - targets))
-            while loss(curve - step) > loss(curve):
-                step /= 2
-            curve = curve - step
-            if np.abs(step).max() < 1e-7:
-                break
-        return cls(*(curve if curve[0] > 0 else start).tolist())
+    chances, uses, belief = F.col("chances"), F.col("uses"), F.col("belief")
+    share = {name: (chances[name] + 1) / (_both(chances) + 2) for name in CLASSES}
+
+    def belief_in(own: str, other: str) -> Column:
+        seen = {own: F.col("support")[own], other: uses[other]}
+        rate = {name: seen[name] / share[name] for name in CLASSES}
+        surprises = (seen[name] * F.log(rate[name] / sum(seen.values())) for name in CLASSES)
+        evidence = 2 * sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
+        marks_class = (seen[own] >= _MIN_SUPPORT) & (rate[own] > _MIN_RATIO * rate[other])
+        degree = 1 / (1 + F.exp((_HALF_EVIDENCE - evidence) / 2))
+        return F.when(marks_class, F.when(evidence >= _SOME_EVIDENCE, degree))
+
+    def weight(name: str) -> Column:
+        own = (uses[name] / share[name] + 1) / (_both(uses) + 1)
+        return belief * own + (1 - belief) * otherwise[name]
+
+    either = F.coalesce(belief_in(*CLASSES), belief_in(*reversed(CLASSES)), F.lit(0.0))
+    return expressions.withColumn("belief", either).withColumn("weight", by_class(weight))
+
+
+def _terms(rows: DataFrame, context: Column, unit: Column, term: Column) -> DataFrame:
+    return rows.select("sample", context.alias("context"), unit.alias("unit"), term.alias("term"))
+
+
+def _context_terms(contexts: DataFrame, weighted: DataFrame, marked: DataFrame) -> DataFrame:
+    """The ratio of the totals: after an unseen context, and how each known one departs from it."""
+
+    def gained(amount: str, weight: str) -> Column:
+        return by_class(lambda name: F.sum(F.col(amount) * (F.col(weight)[name] - 1)))
+
+    def gain(column: str, name: str) -> Column:
+        return F.coalesce(F.col(column)[name], F.lit(0.0))
+
+    def total(name: str) -> Column:
+        by_backoff = F.col("reserve") * gain("backoff", name)
+        return _both(F.col("chances")) + gain("direct", name) + by_backoff
+
+    backoff = marked.groupBy("sample").agg(gained("lower", "unit_weight").alias("backoff"))
+    keys = ["sample", "context"]
+    direct = weighted.groupBy(*keys).agg(gained("discounted", "weight").alias("direct"))
+    known = contexts.join(direct, keys, "left").join(F.broadcast(backoff), "sample", "left")
+    unseen = -_log_ratio(by_class(lambda name: 1 + gain("backoff", name)))
+    return _terms(backoff, F.lit(ANY), F.lit(ANY), unseen).union(
+        _terms(known, F.col("context"), F.lit(ANY), -_log_ratio(by_class(total)) - unseen)
+    )
+
+
+def _bigram_terms(weighted: DataFrame, units: DataFrame) -> DataFrame:
+    """How far the bigrams with evidence of their own depart from the ratio of their unit."""
+
+    def mass(name: str) -> Column:
+        backoff = F.col("reserve") * F.col("unit_weight")[name] * F.col("lower")
+        return F.col("weight")[name] * F.col("discounted") + backoff
+
+    keys = ["sample", "unit"]
+    marked = lookup(weighted.where("belief > 0"), units.select(*keys, "lower"), keys)
+    term = _log_ratio(by_class(mass)) - _log_ratio(F.col("unit_weight"))
+    return _terms(marked, F.col("context"), F.col("unit"), term)

@@ -1,37 +1,49 @@
 """Score documents by how much likelier a language model of toxic text finds them.
 
 The models predict units: the first characters of a word, and then the rest of a longer one. An
-insult is thus also recognised in forms that the labelled documents do not have.
+insult is thus also recognised in forms that the labelled documents do not have. A unit is known by
+a hash, and a bigram by a ``key`` that holds its context above its unit.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.llm.arrays import Batches, Ragged, mix, portions, run_offsets
-from wildclime.llm.frames import valid_text, workspace
-from wildclime.llm.kneser_ney import Calibration, Counts, ModelPair, Vocabulary
+from wildclime.llm.arrays import Batches, Ragged, mix, portions
+from wildclime.llm.calibration import Calibration
+from wildclime.llm.frames import attach, row_identity, valid_text, workspace
+from wildclime.llm.kneser_ney import ANY, CLASSES, by_class, ratio_terms
 from wildclime.llm.weighted_minhash import Shingler
 from wildclime.llm.words import WordHasher
+from wildclime.operators.joins import lookup, stack
 from wildclime.scratch import materialize, materialize_measured
 
+BROADCAST_ROWS = 3_000_000
+
 _STEM_CHARS = 5
 _PORTION_BYTES = 3 << 20
+_UNIT_BITS = 31
+_UNIT_MASK = (1 << _UNIT_BITS) - 1
+# The context of a text's first unit. The numbers of units follow it.
+_START = ANY + 1
+# These turn the key of a bigram into those of its four terms, since `ANY` is zero.
+_TERM_MASKS = (0, _UNIT_MASK, ~_UNIT_MASK, ~0)
 # The labelled documents are counted in two halves, so that each can be scored by the other.
-_CELLS = ("ordinary_0", "toxic_0", "ordinary_1", "toxic_1")
+_HALVES = (0, 1)
+_CELLS = [f"{name}_{half}" for half in _HALVES for name in CLASSES]
 # Examples are copies if they agree in one of this many bands of two MinHash values.
 _COPY_BANDS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
-    models: ModelPair
+    """``terms`` is a table of ``key`` and ``term``, which grows with the examples' vocabulary."""
+
+    terms: DataFrame
     calibration: Calibration
 
 
@@ -40,61 +52,95 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_labels: int = 1_000_000,
-    max_units: int = 200_000,
-    max_bigrams: int = 500_000,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> ToxicityModel | None:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_labels`` of them are used, chosen by a hash of the id. Spark counts all their
-    units and bigrams. The models keep the ``max_units`` and ``max_bigrams`` most common ones, which
-    bounds what is broadcast; the counts of the others go to the backoff.
+    At most ``max_labels`` of them are used, chosen by a hash of the id. Every unit and bigram of
+    those enters the models. Their tables are broadcast up to ``broadcast_rows`` and joined beyond,
+    with the same result.
 
     Labels with a null are ignored, and an id with both labels is toxic. Each row of a labelled id
     is an example, but of the exact and near copies in a class only those with the smallest id.
     Without examples of both classes there is no model, and the result is None.
     """
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession) as keep:
         examples, seen = materialize_measured(
             _examples(docs, labels, max_labels), classes=F.collect_set(F.col("cell") % 2)
         )
         if len(seen["classes"]) < 2:
             return None
         examples = _without_copies(examples)
-        units = _most_common(_document_counts(examples, lambda units: units), max_units)
-        vocabulary = Vocabulary(units["key"].to_numpy())
-        all_bigrams = _document_counts(examples, vocabulary.bigrams)
-        kept = _most_common(all_bigrams, max_bigrams)
-        bigrams, size = kept["key"].to_numpy(), len(vocabulary)
-        by_half = Counts(
-            _cells(units, vocabulary.numbers(vocabulary.hashes), size),
-            _per_unit(all_bigrams, f"key % {size}", lambda cell: F.count_if(cell > 0), size),
-            _per_unit(all_bigrams, f"key % {size}", F.sum, size),
-            _per_unit(all_bigrams, f"key div {size}", F.sum, size),
-            _cells(kept, np.arange(len(kept)), len(kept)),
+        samples = [*map(_documents_in, _HALVES), _documents_in(*_HALVES)]
+        terms = ratio_terms(materialize(_document_counts(examples)), samples, broadcast_rows)
+        key = F.shiftleft(F.col("context").cast("long"), _UNIT_BITS) + F.col("unit")
+        terms = keep(terms.select("sample", key.alias("key"), F.col("term").cast("float")))
+        *halves, whole = (
+            terms.where(F.col("sample") == number).drop("sample") for number in range(len(samples))
         )
-        halves = [ModelPair(bigrams, Counts(*half)) for half in zip(*by_half)]
-        calibration = _calibrate(examples, vocabulary, halves)
-    whole = Counts(*(counts.sum(axis=0) for counts in by_half))
-    return ToxicityModel(vocabulary, ModelPair(bigrams, whole), calibration)
+        return ToxicityModel(whole, _calibrate(examples, halves, broadcast_rows))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic, without a shuffle.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel | None, *, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Add ``score``, the probability that the text is toxic.
 
-    Only the text is read, so ids may be null or repeated and equal texts score equally. A null or
+    A model of up to ``broadcast_rows`` terms is broadcast, and nothing is shuffled. A larger one is
+    joined to the bigrams of the documents, with the same result.
+
+    Only the text counts, so ids may be null or repeated and equal texts score equally. A null or
     empty text scores like one that both models find equally likely. Without a model all score 0.
     """
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
+    ratios = with_log_ratio(docs, model.terms, "score", broadcast_rows)
+    return ratios.withColumn("score", model.calibration.probability(F.col("score")))
+
+
+def with_log_ratio(
+    docs: DataFrame, terms: DataFrame, column: str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Add the toxic minus the ordinary log-likelihood of each text, per unit; 0 without units."""
+    if terms.count() > broadcast_rows:
+        return attach(
+            docs,
+            _joined_ratios(docs, terms),
+            row_identity(),
+            lambda match: {column: F.coalesce(match["ratio"], F.lit(0.0))},
+        )
+    table = terms.select("key", "term").toArrow().sort_by("key")
+    # A last key above all others lets every search end inside the table.
+    keys = np.append(table["key"].to_numpy(), np.iinfo(np.int64).max)
+    values = np.pad(table["term"].to_numpy(), (0, 1))
+
+    def terms_of(wanted: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(keys, wanted)
+        return np.where(keys[places] == wanted, values[places], 0).astype(np.float64)
 
     @F.arrow_udf("double")
-    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hash_words = WordHasher()
         for texts in batches:
-            ratios = _log_ratios(hash_words, model.vocabulary, model.models, texts)
-            yield pa.array(model.calibration(ratios))
+            ratios = np.empty(len(texts))
+            for portion in portions(texts, _PORTION_BYTES):
+                bigrams = bigram_keys(hash_words, texts[portion])
+                distinct, which = np.unique(bigrams.values, return_inverse=True)
+                each = sum(terms_of(distinct & mask) for mask in _TERM_MASKS)[which]
+                totals = Ragged(each, bigrams.offsets).sums()
+                ratios[portion] = totals / np.maximum(bigrams.lengths, 1)
+            yield pa.array(ratios)
+
+    return docs.withColumn(column, log_ratio(valid_text()))
 
-    return docs.withColumn("score", toxicity(valid_text()))
+
+def bigram_keys(hash_words: WordHasher, texts: pa.Array) -> Ragged:
+    """The key of the bigram that ends in each unit of each text."""
+    hashes = Ragged.stack([hash_words(texts[part], _STEM_CHARS) for part in portions(texts)])
+    units = np.maximum((hashes.values & _UNIT_MASK).view(np.int64), _START + 1)
+    contexts = np.roll(units, 1)
+    contexts[hashes.offsets[:-1][hashes.lengths > 0]] = _START
+    return Ragged(contexts << _UNIT_BITS | units, hashes.offsets)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
@@ -140,80 +186,75 @@ def _band_batches(batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": ids, "cell": rows["cell"], "bands": listed.to_lists()})
 
 
-def _units(hash_words: WordHasher, texts: pa.Array) -> Ragged:
-    return Ragged.stack([hash_words(texts[portion], _STEM_CHARS) for portion in portions(texts)])
+def _documents_in(*halves: int) -> Column:
+    return by_class(lambda name: F.expr(" + ".join(f"{name}_{half}" for half in halves)))
 
 
-def _log_ratios(
-    hash_words: WordHasher, vocabulary: Vocabulary, models: ModelPair, texts: pa.Array
-) -> np.ndarray:
-    ratios = np.empty(len(texts))
-    for portion in portions(texts, _PORTION_BYTES):
-        ratios[portion] = models.log_ratios(vocabulary.bigrams(_units(hash_words, texts[portion])))
-    return ratios
+def _bigram_portions(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    hash_words = WordHasher()
+    for batch in batches:
+        for portion in portions(batch["text"], _PORTION_BYTES):
+            yield batch[portion], bigram_keys(hash_words, batch["text"][portion])
+
+
+def _occurrences(bigrams: Ragged, mask: int) -> tuple[np.ndarray, ...]:
+    """The distinct masked keys, then per key of each text: which one, the text, and how often."""
+    distinct, which = np.unique(bigrams.values & mask, return_inverse=True)
+    pairs, uses = np.unique(which * len(bigrams) + bigrams.rows, return_counts=True)
+    return distinct, *np.divmod(pairs, len(bigrams)), uses
+
+
+def _document_counts(examples: DataFrame) -> DataFrame:
+    """The examples, by cell, that have each bigram, and each unit after `ANY` context."""
+
+    def count(batches: Batches) -> Batches:
+        for rows, bigrams in _bigram_portions(batches):
+            for mask in (~0, _UNIT_MASK):
+                distinct, which, row, _ = _occurrences(bigrams, mask)
+                cells = rows["cell"].to_numpy()[row]
+                counts = {
+                    name: np.bincount(which[cells == cell], minlength=len(distinct))
+                    for cell, name in enumerate(_CELLS)
+                }
+                yield pa.record_batch({"key": distinct, **counts})
+
+    context, unit = F.shiftright("key", _UNIT_BITS), F.col("key").bitwiseAND(_UNIT_MASK)
+    return (
+        examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("key", *_CELLS)))
+        .groupBy("key")
+        .agg(*(F.sum(name).alias(name) for name in _CELLS))
+        .select(context.cast("int").alias("context"), unit.cast("int").alias("unit"), *_CELLS)
+    )
 
 
-def _document_counts(examples: DataFrame, keys_of: Callable[[Ragged], Ragged]) -> DataFrame:
-    """For each ``key`` that ``keys_of`` derives from the units: the examples with it, by cell."""
-    schema = ", ".join(f"{name} long" for name in ("key", *_CELLS))
-    counted = examples.mapInArrow(partial(_count_batches, keys_of), schema)
-    return materialize(counted.groupBy("key").agg(*(F.sum(name).alias(name) for name in _CELLS)))
+def _joined_ratios(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``ratio`` of each row with units. Repeats of a row add equally to both of its sums."""
+    identity = list(row_identity())
+
+    def post(batches: Batches) -> Batches:
+        for rows, bigrams in _bigram_portions(batches):
+            for mask in _TERM_MASKS:
+                distinct, which, row, uses = _occurrences(bigrams, mask)
+                owners = {name: rows[name].take(row) for name in identity}
+                yield pa.record_batch({**owners, "key": distinct[which], "uses": uses})
+
+    texts = docs.select("doc_id", "text").withColumns({**row_identity(), "text": valid_text()})
+    posted = texts.mapInArrow(post, "doc_id long, text_key long, key long, uses long")
+    length = F.sum("uses") / len(_TERM_MASKS)
+    with workspace(docs.sparkSession) as keep:
+        return keep(
+            lookup(posted, terms.hint("merge"), ["key"], "left")
+            .groupBy(*identity)
+            .agg((F.sum(F.col("uses") * F.col("term").cast("double")) / length).alias("ratio"))
+        )
 
 
-def _count_batches(keys_of: Callable[[Ragged], Ragged], batches: Batches) -> Batches:
-    hash_words = WordHasher()
-    for batch in batches:
-        for rows in (batch[portion] for portion in portions(batch["text"], _PORTION_BYTES)):
-            keys = keys_of(_units(hash_words, rows["text"]))
-            distinct, which = np.unique(keys.values.view(np.int64), return_inverse=True)
-            pairs = np.sort(which * len(rows) + keys.rows)
-            which, row = np.divmod(pairs[run_offsets(pairs)[:-1]], len(rows))
-            cells = rows["cell"].to_numpy()[row]
-            counts = {
-                name: np.bincount(which[cells == cell], minlength=len(distinct))
-                for cell, name in enumerate(_CELLS)
-            }
-            yield pa.record_batch({"key": distinct, **counts})
-
-
-def _most_common(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` keys of two or more documents, sorted. Equal counts stay or go together."""
-    documents = F.expr(" + ".join(_CELLS))
-    too_rare, taken = 1, 0
-    for level, keys in sorted(counts.groupBy(documents).count().collect(), reverse=True):
-        taken += keys
-        if taken > limit:
-            too_rare = level
-            break
-    return counts.where(documents > too_rare).toArrow().sort_by("key")
-
-
-def _cells(table: pa.Table, places: np.ndarray, size: int) -> np.ndarray:
-    """The table's counts at the given places of an array indexed by half, class and place."""
-    cells = np.zeros((len(_CELLS), size), np.int64)
-    cells[:, places] = [table[name].to_numpy() for name in _CELLS]
-    return cells.reshape(2, 2, size)
-
-
-def _per_unit(
-    bigrams: DataFrame, unit: str, total: Callable[[Column], Column], size: int
-) -> np.ndarray:
-    totals = (total(F.col(name)).alias(name) for name in _CELLS)
-    table = bigrams.groupBy(F.expr(unit).alias("unit")).agg(*totals).toArrow()
-    return _cells(table, table["unit"].to_numpy(), size)
-
-
-def _calibrate(examples: DataFrame, vocabulary: Vocabulary, halves: list[ModelPair]) -> Calibration:
-    """Fit the curve to the ratios that the examples get from the half that has not seen them."""
-
-    def cross_scored(batches: Batches) -> Batches:
-        hash_words = WordHasher()
-        for batch in batches:
-            half, toxic = np.divmod(batch["cell"].to_numpy(), 2)
-            for unseen, models in zip((half == 1, half == 0), halves):
-                ratios = _log_ratios(hash_words, vocabulary, models, batch["text"].filter(unseen))
-                yield pa.record_batch({"ratio": ratios, "toxic": toxic[unseen] == 1})
-
-    scored = examples.mapInArrow(cross_scored, "ratio double, toxic boolean").toArrow()
-    scored = scored.sort_by([("ratio", "ascending"), ("toxic", "ascending")])
+def _calibrate(examples: DataFrame, halves: list[DataFrame], broadcast_rows: int) -> Calibration:
+    """Fit the curve to one ratio per label, taken from the half that has not seen its text."""
+    unseen = stack(
+        with_log_ratio(examples.where(f"cell div 2 != {half}"), terms, "ratio", broadcast_rows)
+        for half, terms in zip(_HALVES, halves)
+    )
+    labelled = unseen.groupBy("doc_id", F.expr("cell % 2 = 1").alias("toxic"))
+    scored = labelled.agg(F.avg("ratio").alias("ratio")).toArrow().sort_by("doc_id")
     return Calibration.fit(scored["ratio"].to_numpy(), scored["toxic"].to_numpy())
