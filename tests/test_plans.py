@@ -65,6 +65,15 @@ def stage_metrics(spark, action, metric):
     return values
 
 
+def test_a_batch_beyond_the_broadcast_limit_shuffles_only_its_own_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    stored = materialize(spark.range(100_000).selectExpr("id", "nullif(id % 3, 0) AS kind"))
+    batch = spark.range(-200, 100_000, 100).selectExpr("int(id)", "nullif(id % 3, 0) AS kind")
+    absent = absent_from(batch, stored, ["id", "kind"], at_most=1002)
+    assert sum(stage_metrics(spark, absent.collect, "shuffleWriteRecords")) <= 2 * 1002
+    assert rows_of(absent, "id") == [(-200,), (-100,)]
+
+
 @pytest.fixture(scope="module")
 def geography(frame):
     places = frame(schemas.LOCATIONS, [(n, f"k{n}", f"City {n}") for n in range(20)])

@@ -1,13 +1,15 @@
-"""Joins for rows whose keys may be hot. None of them forces a broadcast."""
+"""Joins for rows whose keys may be hot. None of them broadcasts a side of unchecked size."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys that were copied to many locations compress far better than ordinary data.
 _MARGIN = 4
+# The hashes of this many keys take about 100 MB in a join, however long the keys are.
+_BROADCAST_HASHES = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,28 +26,42 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_as_stored(stored: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(F.col(name).cast(stored.schema[name].dataType).alias(name) for name in keys))
+
+
+def narrowed_to(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """The stored rows that have one of the batch's keys, and possibly others.
 
-    If the batch's keys are well within Spark's broadcast limit, the others are dropped during the
-    scan, so a small batch never shuffles a large table. For a larger batch that would only add
-    a shuffle, and all rows are kept.
+    The others are dropped during the scan, so that a batch does not shuffle a large table: by the
+    hashes of its keys if it is known to have ``at_most`` two million rows, or else by the keys if
+    they are well within Spark's broadcast limit. For a larger batch that would only add a shuffle,
+    and all rows are kept.
     """
+    if at_most is not None and at_most <= _BROADCAST_HASHES:
+        digest = F.xxhash64(_key_as_stored(stored, keys))
+        hashes = F.broadcast(batch.select(digest.alias("_wanted")))
+        return stored.join(hashes, digest == F.col("_wanted"), "left_semi")
     wanted = batch.select(*keys)
     size = int(wanted._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     limit = batch.sparkSession._jconf.autoBroadcastJoinThreshold()
     return lookup(stored, wanted, keys, "left_semi") if size * _MARGIN <= limit else stored
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def absent_from(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Those of ``rows``, which hold each key once, whose key is not in ``stored``.
 
     Keys are compared as one struct: nulls in it are equal, and the shuffle that removes repeated
     stored keys serves the join as well. A hash goes first because structs sort slowly.
+    ``at_most`` bounds the number of rows, for `narrowed_to`.
     """
-    key = F.struct(*(F.col(name).cast(stored.schema[name].dataType).alias(name) for name in keys))
+    key, concerned = _key_as_stored(stored, keys), narrowed_to(stored, rows, keys, at_most)
     digest = F.xxhash64(key)
-    held = narrowed_to(stored, rows, keys).select(digest.alias("_digest"), key.alias("_key"))
+    held = concerned.select(digest.alias("_digest"), key.alias("_key"))
     same_key = (digest == F.col("_digest")) & (key == F.col("_key"))
     return rows.join(held.distinct(), same_key, "left_anti")
 

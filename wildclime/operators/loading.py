@@ -4,10 +4,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import absent_from, stack
+from wildclime.operators.joins import absent_from, narrowed_to, stack
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.schemas import Table
 from wildclime.scratch import materialize_measured, materialize_with_span
@@ -27,23 +27,30 @@ class ChangedSource(ValueError):
 
 @dataclass(frozen=True)
 class Candidates:
-    """Materialized rows offered to a table, one per key, made from ``rows_read`` input rows."""
+    """``count`` materialized rows offered to a table, one per key, from ``rows_read`` of input."""
 
     rows: DataFrame
+    count: int
     rows_read: int
     span: Column
 
     @classmethod
     def of(cls, rows: DataFrame, source: DataFrame, table: Table) -> "Candidates":
         """The rows' values in the table's leading sort column limit the scans of that table."""
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("count"))
         (rows, span), rows_read = concurrently(
             rows.sparkSession, lambda: materialize_with_span(rows, table.sort_key[0]), source.count
         )
-        return cls(rows, rows_read, span)
+        return cls(rows, written.get["count"], rows_read, span)
 
     def absent_from(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
         """The candidates whose key the table lacks. The first write of a key wins."""
-        return absent_from(self.rows, store.read_or_empty(table).where(self.span), keys)
+        return absent_from(self.rows, store.read_or_empty(table).where(self.span), keys, self.count)
+
+    def concerned(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
+        """The table's rows that have a candidate's key, and possibly others."""
+        return narrowed_to(store.read_or_empty(table).where(self.span), self.rows, keys, self.count)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup, narrowed_to, stack
+from wildclime.operators.joins import lookup, stack
 from wildclime.operators.loading import Candidates, Load, append_numbered, quarantine, with_new_ids
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
@@ -88,7 +88,7 @@ def new_days(store: Store, days: Candidates, cap: int | None = None) -> Numbered
     ``detail_added`` is false where ``weather_details`` has the day already, with
     ``stored_wind_speed``. Such days do not count towards the ``cap``.
     """
-    details = narrowed_to(store.read_or_empty(WEATHER_DETAILS).where(days.span), days.rows, DAY_KEY)
+    details = days.concerned(store, WEATHER_DETAILS, DAY_KEY)
     held = keep_first(details, DAY_KEY, ["id"]).withColumnRenamed("wind_speed", "stored_wind_speed")
     absent = lookup(days.absent_from(store, WEATHER, DAY_KEY), held, DAY_KEY, "left")
     absent = absent.withColumn("detail_added", F.isnull("id")).drop("id")
