@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.support import body, item, march, response, rows_of
 from wildclime import schemas
@@ -53,6 +54,16 @@ def test_only_rate_limits_are_retried_and_only_successes_cached(store, frame):
     assert cached_keys(store) == ["old_5", "slow_5"]
 
 
+def test_a_key_that_two_locations_get_in_different_attempts_is_cached_once(store, frame):
+    def provider(requests):
+        served = "if(location_id = attempt, 200, 503) AS status"
+        return requests.selectExpr("*", served).withColumn("body", F.lit(body(item(1))))
+
+    locations = frame(schemas.LOCATIONS, [(1, "twin", None), (2, "twin", None)])
+    assert rows_of(fetch_uncached(store, locations, provider), "attempts") == [(1,), (2,)]
+    assert cached_keys(store) == ["twin_5"]
+
+
 @pytest.mark.parametrize(
     "budget, attempts", [(0, [0, 0, 0, 0, 0]), (3, [2, 1, 0, 0, 0]), (8, [2, 4, 1, 1, 0])]
 )

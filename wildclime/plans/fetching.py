@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def fetch_uncached(
     """
     wanted = _with_cache_state(store, locations, policy.days)
     uncached = wanted.where(F.isnull("cached")).select("location_id", "provider_key")
-    save = _cache_writer(store, policy.days)
+    save = _cache_writer(store, locations, policy.days)
     with in_background(store.spark):
         if policy.budget is None:
             answers, _ = _settle(uncached, provider, save, policy, policy.attempts)
@@ -97,14 +98,24 @@ def fetch_uncached(
     )
 
 
-def _cache_writer(store: Store, days: int) -> _Save:
-    """Cache answers without holding up the requests. Those that pile up are written together."""
+def _cache_writer(store: Store, locations: DataFrame, days: int) -> _Save:
+    """Cache answers without holding up the requests. Those that pile up are written together.
+
+    Only uncached keys are asked, so the cache is searched again only if locations share a key.
+    """
     unsaved = []
 
+    @cache
+    def keys_are_distinct() -> bool:
+        return locations.groupBy("provider_key").count().where("count > 1").isEmpty()
+
     def write() -> None:
         if arrived := [unsaved.pop() for _ in range(len(unsaved))]:
             keyed = stack(arrived).withColumn("cache_key", cache_key(F.col("provider_key"), days))
-            add_to_cache(store, entries_in_answers(keyed))
+            if keys_are_distinct():
+                store.append(FORECAST_CACHE, entries_in_answers(keyed))
+            else:
+                add_to_cache(store, entries_in_answers(keyed))
 
     def save(answers: DataFrame) -> None:
         unsaved.append(answers)
