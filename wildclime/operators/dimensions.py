@@ -23,6 +23,11 @@ def enumeration(
 
 def seed_dimension(store: Store, dimension: Table, labels: Sequence[str], start: int = 0) -> None:
     """Store an enumeration. Ids that are stored already keep their labels."""
+    ids = range(start, start + len(labels))
+    if store.exists(dimension):
+        stored = store.read(dimension).where(F.col("id").isin(*ids)).select("id")
+        if len(set(stored.collect())) == len(ids):
+            return
     append_absent(store, dimension, enumeration(store.spark, dimension, labels, start), ["id"])
 
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A megabyte of shuffled keys is some hundred thousand rows, too many to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     # One load generates more classes than the default cache holds, and streams repeat it.
     "spark.sql.codegen.cache.maxEntries": "2000",

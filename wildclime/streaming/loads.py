@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wildclime.operators.joins import absent_from, lookup
 from wildclime.operators.loading import append_numbered, record_once, with_new_ids
+from wildclime.operators.numbering import Numbered
 from wildclime.plans import region_store
 from wildclime.plans.anomalies import split_anomalies
 from wildclime.plans.geography import Geography
@@ -86,14 +87,17 @@ def ingest_anomalies(
     """Append each valid anomaly record, known by its ``src_pos``, once to the yearly facts."""
     region_store.seed_regions(store)
 
-    def append(valid: DataFrame, batch: DataFrame) -> None:
-        rows_read, low, high = batch.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
-        journal = store.read_or_empty(ADDED_YEARS).where(F.col("src_pos").between(low, high))
-        begun = journal.join(batch.select("src_pos"), "src_pos", "left_semi")
-        if not begun.isEmpty():
-            valid = absent_from(valid, stored_years(store, begun), ["src_pos"])
+    def numbered(valid: DataFrame) -> Numbered:
         facts = region_store.with_region_ids(store, valid).drop("region", "reason")
-        new = with_new_ids(store, YEARLY_ANOMALIES, facts, ["src_pos"])
+        return with_new_ids(store, YEARLY_ANOMALIES, facts, ["src_pos"])
+
+    def append(valid: DataFrame, batch: DataFrame) -> None:
+        # Records rarely come again, so they are numbered while the journal is still searched.
+        new, (rows_read, begun) = concurrently(
+            store.spark, lambda: numbered(valid), lambda: _announced_years(store, batch)
+        )
+        if begun is not None:
+            new = numbered(absent_from(valid, stored_years(store, begun), ["src_pos"]))
         store.append(ADDED_YEARS, new.rows)
         append_numbered(store, YEARLY_ANOMALIES, new, rows_read)
 
@@ -108,6 +112,14 @@ def ingest_anomalies(
     return apply_batches(store, "ingest_anomalies", records, load, interval)
 
 
+def _announced_years(store: Store, batch: DataFrame) -> tuple[int, DataFrame | None]:
+    """The size of a batch, and the rows of `ADDED_YEARS` for its records if there are any."""
+    size, low, high = batch.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
+    journal = store.read_or_empty(ADDED_YEARS).where(F.col("src_pos").between(low, high))
+    begun = journal.join(batch.select("src_pos"), "src_pos", "left_semi")
+    return size, None if begun.isEmpty() else begun
+
+
 def stored_years(store: Store, journal: DataFrame) -> DataFrame:
     """The yearly facts that rows of `ADDED_YEARS` announced, each with its ``src_pos``."""
     journal, ids = materialize_with_span(journal, "id")
