@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm import test_near_dedup, test_packing, test_substring_dedup
+from tests.llm import test_near_dedup, test_packing, test_simhash, test_substring_dedup
 from tests.support import assert_same_rows, rows_of, run_sql
 from wildclime.llm import queries, queries_sql
 from wildclime.llm.tokenizer import tokenizer_file
@@ -24,7 +24,16 @@ def texts(small_dir):
     return column_of(small_dir, "documents", "text")
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "archived_pages", "line_dedup"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "benchmark_contamination",
+        "archived_pages",
+        "line_dedup",
+        "hard_negatives",
+        "phrase_collocations",
+    ],
+)
 def test_query_equals_its_sql(spark, small_dir, name):
     columns, expected = run_sql(small_dir, getattr(queries_sql, name.upper()))
     result = getattr(queries, name)(spark, small_dir)
@@ -45,6 +54,13 @@ def test_near_duplicate_classes_equal_brute_force(spark, small_dir, texts):
     assert rows_of(queries.near_duplicate_classes(spark, small_dir)) == expected
 
 
+def test_simhash_components_equal_brute_force(spark, small_dir, texts):
+    prints = [(doc_id, test_simhash.fingerprint(text)) for doc_id, text in texts.items()]
+    assert rows_of(queries.simhash_components(spark, small_dir)) == [
+        (doc_id, f"{bits:016x}", first) for doc_id, bits, first in test_simhash.brute_force(prints)
+    ]
+
+
 def test_token_counts_equal_the_library(spark, small_dir, texts):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     counts = {doc_id: len(library.encode(text)) for doc_id, text in texts.items()}

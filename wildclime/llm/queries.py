@@ -1,19 +1,22 @@
 """The corpus operators as functions of ``(spark, data_dir)``, each over a whole table.
 
-``data_dir`` holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
-Long outputs are reported by their digests.
+``data_dir`` holds ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` as
+``<name>.parquet``. Long outputs are reported by their digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
+from wildclime.llm.collocations import mine_collocations
 from wildclime.llm.decontamination import mark_contamination
 from wildclime.llm.frames import whole_text
+from wildclime.llm.hard_negatives import mine_hard_negatives
 from wildclime.llm.line_dedup import drop_frequent_lines
 from wildclime.llm.near_dedup import label_near_duplicates
 from wildclime.llm.packing import cut_pieces, place_pieces
 from wildclime.llm.pseudonyms import pseudonymize
+from wildclime.llm.simhash import add_components, add_simhash
 from wildclime.llm.substring_dedup import remove_repeated_substrings
 from wildclime.llm.token_counts import count_tokens
 from wildclime.llm.tokenizer import tokenizer_file
@@ -25,6 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
 TOXIC_FROM = 0.3
+ANCHOR_EVERY = 50
 PSEUDONYM_KEY_SETTING = "spark.wildclime.pseudonym.secret"
 # Anyone can undo pseudonyms made with this key. It serves trial runs without the setting.
 TRIAL_KEY = "trial"
@@ -61,6 +65,11 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every vector whose id is divisible by 50: five positives with three negatives each."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 50-byte strings that an earlier document has."""
     size = F.octet_length(whole_text()).cast("long")
@@ -141,3 +150,21 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_frequent_lines(read_documents(spark, data_dir), min_documents=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of an anchor, a close vector of its label, and a nearly as close one of another."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that hold together best in each language."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that steps of up to three bits reach."""
+    prints = add_simhash(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+    return add_components(materialize(prints), radius=3).withColumn(
+        "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    )

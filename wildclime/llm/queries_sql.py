@@ -72,3 +72,66 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
            AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+# Over any table or subquery of vectors that have one length.
+TRAINING_TRIPLES = """
+WITH points AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM {embeddings}
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same,
+           list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM points a JOIN points b ON a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id
+),
+positives AS (
+    SELECT * FROM scores WHERE same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+HARD_NEGATIVES = TRAINING_TRIPLES.format(embeddings="embeddings")
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+),
+counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)])
+              AS words
+          FROM (SELECT *, unnest([1, 2, 3]) AS size FROM pieces))
+    GROUP BY ALL
+),
+candidates AS (SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10),
+held AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS part, a FROM candidates WHERE len(words) = 3
+),
+cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        FROM held h WHERE h.lang = c.lang AND h.part = c.words AND 100 * h.a >= 50 * c.a)
+),
+scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r,
+           (1000000::HUGEINT * a * a // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
