@@ -2,12 +2,15 @@
 
 import json
 import math
+import uuid
+from contextlib import suppress
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from wildclime import Store
 
@@ -76,6 +79,30 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stage_metrics(spark, action, metric):
+    """One of Spark's metrics for each stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    values = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets the stages that it skipped before any that ran.
+        with suppress(Py4JJavaError):
+            values.append(getattr(status.lastStageAttempt(stage), metric)())
+    assert any(values)
+    return values
+
+
+def data_files(store, table=None):
+    """The size of each Parquet file on disk, of one table or the whole store, in any version."""
+    folder = Path(store.root, table.name if table else "")
+    return {path: path.stat().st_size for path in folder.rglob("part-*.parquet")}
+
+
 def text_of(folder):
     """The part files of an output folder, joined in the order of their names."""
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode()
@@ -132,13 +159,17 @@ class FailingStore(Store):
         self.fatal_table, self.after_writing = table.name, after_writing
 
     def append(self, table, rows):
-        self._write(super().append, table, rows)
+        self._risk(super().append, table, rows)
 
     def replace(self, table, rows):
-        self._write(super().replace, table, rows)
+        self._risk(super().replace, table, rows)
+
+    def revise(self, table, touched, revised):
+        return self._risk(super().revise, table, touched, revised)
 
-    def _write(self, write, table, rows):
-        if table.name != self.fatal_table or self.after_writing:
-            write(table, rows)
-        if table.name == self.fatal_table:
-            raise Interrupted(table.name)
+    def _risk(self, write, table, *arguments):
+        if table.name != self.fatal_table:
+            return write(table, *arguments)
+        if self.after_writing:
+            write(table, *arguments)
+        raise Interrupted(table.name)

@@ -5,7 +5,16 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, item, march, rows_of, run_sql, text_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    item,
+    march,
+    rows_of,
+    run_sql,
+    text_of,
+    write_tables,
+)
 from wildclime import schemas
 from wildclime.cli import main
 from wildclime.queries import reports_sql
@@ -80,6 +89,30 @@ def test_compacting_passes_over_missing_tables_and_appends_go_on(frame, store):
     assert rows_of(store.read(SPECIES)) == rows
 
 
+def test_landed_files_are_loaded_once_over_several_runs(tmp_path, store):
+    (inbox := tmp_path / "inbox").mkdir()
+    for file_id in (1, 2):
+        landed = [(file_id, "anomalies", '[["globe", "2020", "1"]]')]
+        pq.write_table(arrow_table(schemas.LANDED_FILES, landed), inbox / f"{file_id}.parquet")
+        run("stream-files", inbox=inbox, region_store=store.root)
+    assert rows_of(store.read(schemas.FILE_LEDGER), "status") == [("loaded",), ("repeat",)]
+    assert rows_of(store.read(schemas.YEARLY_ANOMALIES)) == [(1, 0, 2020, 1.0)]
+    assert store.exists(schemas.CATEGORY_LABELS)
+
+
+def test_a_store_is_repaired_partitioned_merged_and_replayed(frame, tmp_path, store):
+    listings = [(1, "A", "Wren", "Stable", None, "Lima"), (2, "B", "Lark", None, None, 'the "capital"')]
+    tables = {schemas.SPECIES_RECORDS: listings, schemas.AREA_CITIES: []}
+    data = write_tables(tmp_path, {**tables, schemas.LOCATIONS: [(1, "k", "Lima")]})
+    (tmp_path / "fixes.csv").write_text('scope,corrected_scope\n"the ""capital""",Lima\n')
+    store.append(SPECIES, frame(SPECIES, [(1, "Lost", None, None, 2), (2, "Wren", None, None, 1)]))
+    run("repair", data=data, store=store.root)
+    run("partition", store=store.root)
+    run("merge", "species", data=data, store=store.root)
+    run("replay", data=data, store=store.root, corrections=tmp_path / "fixes.csv")
+    assert rows_of(store.read(SPECIES)) == [(2, "Wren", "Stable", None, 1), (3, "Lark", None, None, 1)]
+
+
 def test_saved_cache_files_are_loaded_without_a_request(spark, odd_dir, tmp_path, store):
     (tmp_path / "cache.json").write_text(json.dumps({"k2_5": [item(4, 12.5)]}))
     # The address is made up for the test, and with no budget it is never asked.

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import body, item, march, response, rows_of
+from tests.support import body, item, march, plan_of, response, rows_of
 from wildclime import schemas
 from wildclime.plans import forecast_cache, programs
 from wildclime.plans.fetching import FetchPolicy, fetch_uncached, replay
@@ -74,6 +74,23 @@ def test_a_budget_is_spent_in_location_order_and_never_exceeded(store, frame, bu
     assert len(provider.requests) == budget
 
 
+def test_the_plan_of_a_run_does_not_grow_with_its_instalments(store, frame):
+    def plan(count):
+        scripted = ScriptedProvider(frame, **{f"{count}/{n}": [503, 200] for n in range(count)})
+
+        def one_by_one(requests):
+            assert "Union" not in plan_of(requests)
+            answers = scripted(requests)
+            return (answers.where(F.col("location_id") == n + 1) for n in range(count))
+
+        outcomes = fetch_uncached(store, scripted.locations, one_by_one)
+        assert rows_of(outcomes, "outcome", "attempts") == [("fetched", 2)] * count
+        return plan_of(outcomes)
+
+    store.ensure(schemas.FORECAST_CACHE)
+    assert plan(1).count("Scan parquet") == plan(8).count("Scan parquet")
+
+
 def test_the_collector_asks_again_only_after_a_refresh(store, frame):
     provider = ScriptedProvider(frame, a=[200])
     stored = [

@@ -7,14 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, stage_metrics
 from wildclime.operators.clustering import k_means
 from wildclime.operators.components import lowest_reachable
 from wildclime.operators.joins import absent_from
 from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.operators.set_similarity import candidate_pairs, similar_sets
 from wildclime.operators.spelling import nearest_words, word_keys
-from wildclime.operators.substrings import first_containing, search_once, substring_index
+from wildclime.operators.substrings import (
+    GRAM_SIZES,
+    first_containing,
+    search_once,
+    substring_index,
+)
 from wildclime.operators.survivors import keep_first, keep_last
 
 
@@ -73,6 +78,7 @@ def test_first_containing_equals_a_scan_of_all_texts(frame):
     texts = [None, "", *(random_text(rng, 1, 160) for _ in range(40))]
     pieces = [text[rng.randint(0, 9) : rng.randint(10, 160)] for text in texts[1:]]
     needles = {*pieces, *(piece + "a" for piece in pieces), *(text[-100:] for text in texts[1:])}
+    needles |= {random_text(rng, 0, 9) for _ in range(300)}
     holders = {
         needle: [i for i, text in enumerate(texts) if text is not None and needle in text]
         for needle in needles
@@ -84,9 +90,29 @@ def test_first_containing_equals_a_scan_of_all_texts(frame):
     assert dict(search_once(needles, texts).collect()) == expected
 
 
-def test_an_index_holds_only_pieces_of_the_wanted_sizes(frame):
-    index = substring_index(frame("id bigint, text string", [(1, "Lima"), (2, "Li")]), [0, 3])
-    assert rows_of(index, "piece", "id") == [("", 1), ("Lim", 1), ("ima", 1)]
+def test_an_index_posts_each_distinct_text_under_its_grams(frame):
+    index = substring_index(frame("id bigint, text string", [(1, "Ill"), (2, "l"), (3, "Ill")]))
+    grams = [("", 2, 1), ("I", 1, 1), ("Il", 1, 1), ("Ill", 1, 1), ("l", 2, 1), ("ll", 1, 1)]
+    assert rows_of(index.grams) == grams
+    assert rows_of(index.postings.where("id > 1")) == [("", 2), ("l", 2)]
+
+
+def test_an_index_grows_in_step_with_the_length_of_its_texts(frame):
+    texts = [(n, "".join(map(chr, range(0x4E00, 0x4E00 + n)))) for n in (20, 200, 2000)]
+    postings = substring_index(frame("id bigint, text string", texts)).postings
+    assert all(n <= len(GRAM_SIZES) * length for length, n in rows_of(postings.groupBy("id").count()))
+
+
+def test_a_needle_is_compared_only_with_the_holders_of_its_rarest_gram(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    index = substring_index(spark.range(10_000).selectExpr("id", "'Port of Saint ' || id AS text"))
+    needles = spark.range(5_000, 5_100).selectExpr("'ort of Saint ' || id AS needle")
+    found = []
+    shuffled = stage_metrics(
+        spark, lambda: found.extend(rows_of(first_containing(needles, index))), "shuffleWriteRecords"
+    )
+    assert found == [(f"ort of Saint {n}", n) for n in range(5_000, 5_100)]
+    assert sum(shuffled) < 2 * 10_000
 
 
 def test_a_word_has_few_keys_however_long_it_is(frame):

@@ -2,16 +2,15 @@
 
 import re
 import secrets
-import uuid
-from contextlib import suppress
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import body, item, plan_of, response, rows_of
+from tests.support import body, item, plan_of, response, rows_of, stage_metrics
 from wildclime import Store, schemas
+from wildclime.operators import joins
 from wildclime.operators.joins import absent_from, lookup
+from wildclime.operators.loading import Candidates
 from wildclime.plans.climate_load import load_climate
 from wildclime.plans.geography import Geography
 from wildclime.plans.species_load import load_species
@@ -47,24 +46,6 @@ def test_a_small_batch_is_checked_without_shuffling_the_table(spark, configure):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(absent_from(batch, stored, ["id"])))
 
 
-def stage_metrics(spark, action, metric):
-    """One of Spark's metrics for each stage that ``action`` runs."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    values = []
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        # A long session forgets the stages that it skipped before any that ran.
-        with suppress(Py4JJavaError):
-            values.append(getattr(status.lastStageAttempt(stage), metric)())
-    assert any(values)
-    return values
-
-
 def test_a_batch_beyond_the_broadcast_limit_shuffles_only_its_own_keys(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     stored = materialize(spark.range(100_000).selectExpr("id", "nullif(id % 3, 0) AS kind"))
@@ -74,6 +55,37 @@ def test_a_batch_beyond_the_broadcast_limit_shuffles_only_its_own_keys(spark, co
     assert rows_of(absent, "id") == [(-200,), (-100,)]
 
 
+@pytest.mark.parametrize("stored_rows", [100_000, 1_000_000])
+def test_a_batch_of_too_many_hashes_sifts_the_table_by_a_bloom_filter(
+    spark, configure, monkeypatch, stored_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr(joins, "_BROADCAST_HASHES", 1000)
+    stored = materialize(spark.range(stored_rows).selectExpr("id", "nullif(id % 3, 0) AS kind"))
+    batch = spark.range(-20, 100_000, 10, 1).selectExpr("int(id)", "nullif(id % 3, 0) AS kind")
+    absent = absent_from(batch, stored, ["id", "kind"], at_most=10_002)
+    shuffled = sum(stage_metrics(spark, absent.collect, "shuffleWriteRecords"))
+    assert "bit_or" in plan_of(absent) and shuffled <= 2.1 * 10_002 + 0.003 * stored_rows
+    assert rows_of(absent, "id") == [(-20,), (-10,)]
+
+
+@pytest.mark.parametrize("new_names, most_read", [(20, 5_000), (1500, 50_000)])
+def test_new_names_from_all_over_the_alphabet_open_few_row_groups(
+    spark, tmp_path, new_names, most_read
+):
+    def species(numbers, name):
+        rows = numbers.selectExpr("id", name, "null", "null", "1")
+        return schemas.SPECIES.conform(rows.toDF(*schemas.SPECIES.columns))
+
+    store = Store(spark, str(tmp_path), group_rows=10_000)
+    store.append(schemas.SPECIES, species(spark.range(600_000, numPartitions=2), "md5(string(id))"))
+    batch = species(spark.range(-new_names, 2), "md5(string(id))")
+    offered = Candidates.of(batch, batch, schemas.SPECIES)
+    absent = offered.absent_from(store, schemas.SPECIES, ["common_name", "location_id"])
+    assert sum(stage_metrics(spark, absent.collect, "inputRecords")) < most_read
+    assert rows_of(absent, "id") == [(n,) for n in range(-new_names, 0)]
+
+
 @pytest.fixture(scope="module")
 def geography(frame):
     places = frame(schemas.LOCATIONS, [(n, f"k{n}", f"City {n}") for n in range(20)])

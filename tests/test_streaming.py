@@ -10,21 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import FailingStore, arrow_table, body, item, march, response, rows_of
-from wildclime import schemas
+from wildclime import Store, schemas
 from wildclime.plans import region_store
 from wildclime.plans.geography import Geography
 from wildclime.streaming import loads, reports
-from wildclime.streaming.batches import read_arrivals
+from wildclime.streaming.batches import read_arrivals, with_source_file
 from wildclime.streaming.changelog import Changelog
 
 
 class Inbox:
-    """A folder in which each delivery is one file, and so one batch."""
+    """A folder in which each delivery is one file, and by default one batch."""
 
-    def __init__(self, spark, tmp_path, table):
+    def __init__(self, spark, tmp_path, table, files_per_batch):
         self.table, self.folder = table, tmp_path / table.name
         self.folder.mkdir()
-        self.stream = read_arrivals(spark, str(self.folder), table, files_per_batch=1)
+        self.stream = read_arrivals(spark, str(self.folder), table, files_per_batch)
 
     def deliver(self, *rows):
         number = len(os.listdir(self.folder))
@@ -37,7 +37,7 @@ class Inbox:
 @pytest.fixture
 def inbox(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "2"})
-    return lambda table: Inbox(spark, tmp_path, table)
+    return lambda table, files_per_batch=1: Inbox(spark, tmp_path, table, files_per_batch)
 
 
 def die_then_resume(start, store, table):
@@ -96,6 +96,44 @@ def test_anomalies_are_ingested_once(store, inbox, fatal_table):
     assert rows_of(store.read(schemas.REJECTED_ANOMALIES), "src_pos") == [(8,)]
 
 
+def scrape(*years):
+    return [(position, "globe", str(year), "1") for position, year in enumerate(years)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+@pytest.mark.parametrize(
+    "ingest, years",
+    [
+        (loads.ingest_anomalies, [2023, 2022, 2024, 2023, 2022]),
+        (loads.ingest_new_years, [2023, 2022, 2024]),
+    ],
+)
+def test_a_later_scrape_loses_no_year_and_a_repeated_file_adds_none(
+    store, inbox, ingest, years, files_per_batch
+):
+    records = inbox(schemas.ANOMALY_RECORDS, files_per_batch)
+    for rows in (scrape(2023, 2022), scrape(2023, 2022), scrape(2024, 2023, 2022)):
+        records.deliver(*rows)
+    ingest(store, records.stream).awaitTermination()
+    assert rows_of(store.read(schemas.YEARLY_ANOMALIES), "id", "year") == list(enumerate(years, 1))
+
+
+def test_in_one_batch_an_earlier_file_wins_over_a_lower_position(store, frame, inbox, tmp_path):
+    listings, regions = inbox(schemas.SPECIES_RECORDS, 2), Store(store.spark, str(tmp_path / "star"))
+    places = Geography(frame(schemas.AREA_CITIES, []), frame(schemas.LOCATIONS, [(1, "k", "Lima")]))
+    listings.deliver((1, "A", "Wren", None, "Vulnerable", "Lima"))
+    listings.deliver((0, "A", "Wren", None, "Extinct", "Lima"), (1, "B", "Lark", None, None, "Lima"))
+    loads.append_species(store, listings.stream, places).awaitTermination()
+    loads.ingest_listings(regions, listings.stream).awaitTermination()
+    stored = rows_of(store.read(schemas.SPECIES), "id", "red_list_category")
+    assert stored == [(1, "Vulnerable"), (2, None)]
+    assert rows_of(regions.read(schemas.SPECIES_FACTS), "id", "red_list_key") == [(1, 4), (2, 0)]
+
+
+def test_rows_from_another_source_than_files_have_no_file(spark):
+    assert rows_of(with_source_file(spark.range(1))) == [(0, None, None)]
+
+
 def test_a_load_between_a_stop_and_the_restart_costs_the_stream_no_row(store, frame, inbox):
     records = inbox(schemas.ANOMALY_RECORDS)
     records.deliver((1, "africa", "2020", "1"))

@@ -11,25 +11,34 @@ from wildclime import queries
 from wildclime.plans import categories, normalization, programs, region_store, scraping
 from wildclime.plans.fetching import FetchPolicy
 from wildclime.plans.forecast_cache import import_cache_files
-from wildclime.plans.geography import Geography
+from wildclime.plans.geography import Geography, scope_suggestions
+from wildclime.plans.repair import repair_city_store
+from wildclime.plans.species_load import apply_assessments, replay_quarantine
+from wildclime.plans.weather_load import merge_revisions
 from wildclime.schemas import (
     ANOMALY_PAGES,
     ANOMALY_RECORDS,
     FORECAST_RESPONSES,
     LOCATIONS,
+    REJECTED_LISTINGS,
     SPECIES_PAGES,
     SPECIES_RECORDS,
 )
 from wildclime.scratch import scratch_scope
 from wildclime.session import build_session
 from wildclime.sources import snapshots
-from wildclime.sources.files import read_files
+from wildclime.sources.documents import read_documents
 from wildclime.sources.forecasts import read_cache_files
 from wildclime.sources.providers import LiveProvider
 from wildclime.sources.tables import DataFolder
-from wildclime.store import FILE_BYTES, Store
+from wildclime.store import FILE_BYTES, PARTITION_ROWS, Store
 from wildclime.streaming.batches import await_all, read_arrivals
-from wildclime.streaming.loads import append_species, append_weather, follow_region_store
+from wildclime.streaming.loads import (
+    append_species,
+    append_weather,
+    follow_landing_folder,
+    follow_region_store,
+)
 from wildclime.vocabulary import HOURLY_ALLOWANCE
 
 
@@ -58,8 +67,8 @@ def scrape(spark: SparkSession, args: argparse.Namespace) -> None:
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite single-document snapshots as JSON Lines, which the loads read."""
     store = Store(spark, args.region_store)
-    anomalies = read_files(spark, f"{args.snapshots}/anomalies")
-    species = read_files(spark, f"{args.snapshots}/species")
+    anomalies = read_documents(spark, f"{args.snapshots}/anomalies")
+    species = read_documents(spark, f"{args.snapshots}/species")
     scraping.convert_anomaly_documents(store, anomalies, f"{args.output}/anomalies")
     scraping.convert_species_documents(store, species, f"{args.output}/species")
 
@@ -90,8 +99,8 @@ def load_regions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the snapshots into the region store, continuing after what it holds."""
     store = Store(spark, args.region_store)
     if args.layout == "document":
-        files = (read_files(spark, f"{args.snapshots}/{kind}") for kind in ("anomalies", "species"))
-        region_store.build(store, *files, args.cap)
+        folders = (f"{args.snapshots}/{kind}" for kind in ("anomalies", "species"))
+        region_store.build(store, *(read_documents(spark, path) for path in folders), args.cap)
     else:
         listings, anomalies = _listings_and_anomalies(spark, args)
         region_store.load_listings(store, listings, args.cap)
@@ -111,7 +120,12 @@ def stream_regions(spark: SparkSession, args: argparse.Namespace) -> None:
     records = read_arrivals(spark, f"{args.inbox}/anomalies", ANOMALY_RECORDS)
     listings = read_arrivals(spark, f"{args.inbox}/species", SPECIES_RECORDS)
     store = Store(spark, args.region_store)
-    await_all(follow_region_store(store, records, listings, args.interval))
+    await_all(follow_region_store(store, records, listings, args.interval, by_key=args.by_key))
+
+
+def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the whole snapshot and cache files that have landed in INBOX, each once."""
+    await_all(follow_landing_folder(Store(spark, args.region_store), args.inbox, args.interval))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +140,33 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.awaitTermination()
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let the newest forecasts or assessments replace the stored ones."""
+    store, data = Store(spark, args.store), DataFolder(spark, args.data)
+    if args.table == "weather":
+        merge_revisions(store, data.documents(FORECAST_RESPONSES), data.read(LOCATIONS))
+    else:
+        apply_assessments(store, data.read(SPECIES_RECORDS), Geography.of(data))
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined listings whose scope can be corrected, and release them."""
+    store, geography = Store(spark, args.store), Geography.of(DataFolder(spark, args.data))
+    if args.corrections:
+        corrections = spark.read.csv(args.corrections, header=True, escape='"')
+    else:
+        suggestions = scope_suggestions(store.read_or_empty(REJECTED_LISTINGS), geography)
+        corrections = suggestions.withColumnRenamed("suggestion", "corrected_scope")
+    replay_quarantine(store, corrections, geography).groupBy("outcome").count().show()
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the rows that break a reference or a key, and correct miswritten labels."""
+    locations = DataFolder(spark, args.data).read(LOCATIONS)
+    actions = repair_city_store(Store(spark, args.store), locations)
+    actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
 def normalize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Migrate the city store to dimensions and keys, and show a sample of the result."""
     normalization.migrate_and_verify(Store(spark, args.store)).show(truncate=False)
@@ -136,6 +177,16 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     programs.compact_city_store(Store(spark, args.store), args.file_mb << 20)
 
 
+def partition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay the city store out for frequent merges, which then read only their own partitions."""
+    programs.partition_city_store(Store(spark, args.store, partition_rows=args.rows))
+
+
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay the two weather tables out for frequent reports, which then join them in place."""
+    programs.bucket_weather(Store(spark, args.store), args.buckets)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the text reports, the count CSV and the data of the charts below OUTPUT."""
     counts = categories.counts_in_store(Store(spark, args.region_store))
@@ -210,12 +261,25 @@ def _parser() -> argparse.ArgumentParser:
 
     city_stream = command(stream, "--inbox", "--data", "--store")
     city_stream.add_argument("table", choices=["weather", "species"])
-    for options in (city_stream, command(stream_regions, "--inbox", "--region-store")):
+    region_stream = command(stream_regions, "--inbox", "--region-store")
+    region_stream.add_argument(
+        "--by-key", action="store_true", help="keep one anomaly per region and year, the first"
+    )
+    for options in (city_stream, region_stream, command(stream_files, "--inbox", "--region-store")):
         options.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
 
     options = command(compact, "--store")
     options.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="target file size")
 
+    options = command(partition, "--store")
+    options.add_argument("--rows", type=int, default=PARTITION_ROWS, help="per hash partition")
+    command(bucket, "--store").add_argument("--buckets", type=int, required=True, help="per table")
+
+    command(merge, "--data", "--store").add_argument("table", choices=["weather", "species"])
+    command(replay, "--data", "--store").add_argument(
+        "--corrections", help="CSV headed scope,corrected_scope; default the nearest spellings"
+    )
+    command(repair, "--data", "--store")
     command(normalize, "--store")
     command(report, "--data", "--store", "--region-store", "--output")
 

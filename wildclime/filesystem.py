@@ -1,6 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import json
 from contextlib import closing
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -20,6 +22,9 @@ class FileSystem:
         """The bytes of a file, or of all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def absolute(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
@@ -37,16 +42,22 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._hadoop.create(self._path(path), False).close()
 
-    def write_number(self, path: str, number: int) -> None:
+    def write_text(self, path: str, text: str) -> None:
         with closing(self._hadoop.create(self._path(path), True)) as stream:
-            stream.writeUTF(str(number))
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_json(self, path: str, value: Any) -> None:
+        self.write_text(path, json.dumps([value]))
 
-    def read_number(self, path: str) -> int | None:
-        """What `write_number` left there, or None if it never ran or was interrupted."""
+    def read_json(self, path: str) -> Any:
+        """What `write_json` left there, or None if it never ran or was interrupted."""
         try:
-            with closing(self._hadoop.open(self._path(path))) as stream:
-                return int(stream.readUTF())
-        except Py4JJavaError:
+            return json.loads(self.read_text(path))[0] if self.exists(path) else None
+        except (Py4JJavaError, ValueError):
             return None
 
     def move(self, source: str, target: str) -> None:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wildclime.operators import bloom
+
 # Keys that were copied to many locations compress far better than ordinary data.
 _MARGIN = 4
 # The hashes of this many keys take about 100 MB in a join, however long the keys are.
@@ -35,13 +37,15 @@ def narrowed_to(
 ) -> DataFrame:
     """The stored rows that have one of the batch's keys, and possibly others.
 
-    The others are dropped during the scan, so that a batch does not shuffle a large table: by the
-    hashes of its keys if it is known to have ``at_most`` two million rows, or else by the keys if
-    they are well within Spark's broadcast limit. For a larger batch that would only add a shuffle,
-    and all rows are kept.
+    The others are dropped during the scan, so that a batch does not shuffle a large table. If it
+    is known to have ``at_most`` two million rows that is done by the hashes of its keys, and up to
+    270 million by a Bloom filter of them. Else it is done by the keys if they are well within
+    Spark's broadcast limit. For a larger batch that would only add a shuffle, and all rows are kept.
     """
-    if at_most is not None and at_most <= _BROADCAST_HASHES:
+    if at_most is not None and at_most <= bloom.MOST_KEYS:
         digest = F.xxhash64(_key_as_stored(stored, keys))
+        if at_most > _BROADCAST_HASHES:
+            return bloom.possibly_among(stored, batch, digest, at_most)
         hashes = F.broadcast(batch.select(digest.alias("_wanted")))
         return stored.join(hashes, digest == F.col("_wanted"), "left_semi")
     wanted = batch.select(*keys)

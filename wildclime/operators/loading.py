@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,17 +40,22 @@ class Candidates:
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("count"))
         (rows, span), rows_read = concurrently(
-            rows.sparkSession, lambda: materialize_with_span(rows, table.sort_key[0]), source.count
+            rows.sparkSession,
+            lambda: materialize_with_span(rows, table.sort_key[0], probe=True),
+            source.count,
         )
         return cls(rows, written.get["count"], rows_read, span)
 
     def absent_from(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
         """The candidates whose key the table lacks. The first write of a key wins."""
-        return absent_from(self.rows, store.read_or_empty(table).where(self.span), keys, self.count)
+        return absent_from(self.rows, self._nearby(store, table), keys, self.count)
 
     def concerned(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
         """The table's rows that have a candidate's key, and possibly others."""
-        return narrowed_to(store.read_or_empty(table).where(self.span), self.rows, keys, self.count)
+        return narrowed_to(self._nearby(store, table), self.rows, keys, self.count)
+
+    def _nearby(self, store: Store, table: Table) -> DataFrame:
+        return store.read_around(table, self.rows).where(self.span)
 
 
 @dataclass(frozen=True)
@@ -106,26 +111,78 @@ def append_next_batch(
     """Load the source rows whose ids follow the largest stored one: ``batch_size``, or all.
 
     The stored id is an offset into the source, so the source may only grow at its end. Raises
-    `ChangedSource`, and loads nothing, unless every stored row agrees with the source row of its id
-    in the ``identity`` columns, by default in all. If an earlier run died while Spark was moving
-    its files into place, the ids it skipped are filled in.
+    `ChangedSource`, and loads nothing, unless every stored row from the source's first id on agrees
+    with it in the ``identity`` columns, by default in all. Each run notes a digest of those rows,
+    so the next reads none of them unless the source differs. If an earlier run died while Spark was
+    moving its files into place, the ids it skipped are filled in.
     """
     if batch_size is not None and batch_size < 0:
         raise ValueError("batch_size must not be negative")
-    position, start = F.col(table.id_column), source.start
+    position, compared = F.col(table.id_column), [table.id_column, *(identity or table.columns[1:])]
+    digest = F.zeroifnull(F.bit_xor(F.xxhash64(*compared))).alias("digest")
+    start, loaded = source.start, 0
     if store.exists(table):
-        compared = [table.id_column, *(identity or table.columns[1:])]
-        digest = F.bit_xor(F.xxhash64(*compared))
-        stored, largest = store.read(table).agg(digest, F.max(position)).first()
-        start = start if largest is None else largest + 1
+        noted = _progress(store, table)
+        if noted and (noted["first"], noted["columns"]) == (source.start, compared):
+            start, loaded = noted["last"] + 1, noted["digest"]
+        unnoted = store.read(table).where(position >= start)
+        later, largest = unnoted.agg(digest, F.max(position)).first()
+        start, stored = start if largest is None else largest + 1, loaded ^ later
         skipped = table.conform(source.rows.where(position < start))
-        if stored != skipped.agg(digest).first()[0]:
-            _refuse_changes(store.read(table), skipped, compared)
-            append_absent(store, table, skipped, [table.id_column])
+        loaded = skipped.agg(digest).first()[0]
+        if stored != loaded:
+            held = store.read(table).where(position >= source.start)
+            _refuse_changes(held, skipped, compared)
+            store.append(table, absent_from(skipped, held, [table.id_column]))
     remaining = max(source.start + source.count - start, 0)
     count = remaining if batch_size is None else min(batch_size, remaining)
-    batch = source.rows.where(position.between(start, start + count - 1))
-    return append_numbered(store, table, Numbered(batch, start, count), source.count)
+    batch, written = source.rows.where(position.between(start, start + count - 1)), Observation()
+    observed = Numbered(table.conform(batch).observe(written, digest), start, count)
+    load = append_numbered(store, table, observed, source.count)
+    progress = {
+        "version": store.layout(table).version,
+        "columns": compared,
+        "first": source.start,
+        "last": start + count - 1,
+        "digest": loaded ^ (written.get["digest"] if count else 0),
+    }
+    store.write_note(table, "progress", progress)
+    return replace(load, rows=batch)
+
+
+def loaded_through(store: Store, table: Table) -> int:
+    """The id up to which `append_next_batch` is known to have left no gap; 0 if none is."""
+    noted = store.exists(table) and _progress(store, table)
+    return noted["last"] if noted else 0
+
+
+def _progress(store: Store, table: Table) -> dict | None:
+    """What the last finished run noted, unless the table has been rewritten since."""
+    noted = store.read_note(table, "progress")
+    return noted if noted and noted["version"] == store.layout(table).version else None
+
+
+def append_claimed(
+    store: Store, table: Table, claim: int, numbered_after: Callable[[int], Numbered]
+) -> Numbered:
+    """Append ``numbered_after`` the largest id once, however often the ``claim`` is tried in a row.
+
+    That id is noted before the write. A retry numbers its rows from the same id and adds only those
+    that are missing, unless another load has used the ids in the meantime.
+    """
+    noted = store.read_note(table, "claim")
+    if noted and noted["claim"] == claim and store.exists(table):
+        new = numbered_after(noted["after"])
+        ids = F.col(table.id_column).between(new.start, new.start + new.count - 1)
+        held = store.read(table).where(ids)
+        if absent_from(held, table.conform(new.rows), table.columns).isEmpty():
+            store.append(table, absent_from(new.rows, held, [table.id_column]))
+            return new
+    after = store.largest_id(table)
+    store.write_note(table, "claim", {"claim": claim, "after": after})
+    new = numbered_after(after)
+    append_numbered(store, table, new, new.count)
+    return new
 
 
 def _refuse_changes(stored: DataFrame, skipped: DataFrame, compared: Sequence[str]) -> None:

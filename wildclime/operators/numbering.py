@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildclime.scratch import materialize, materialize_measured
@@ -49,10 +49,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int =
     if len(earlier) > len(sizes):
         sizes = dict(placed.groupBy("_part").count().collect())
     offsets = list(accumulate((sizes.get(part, 0) for part in earlier), initial=start))
-    number = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "_part") + F.col("_at")
+    number = _of_partition(offsets) + F.col("_at")
     return Numbered(placed.select(number.alias(column), *rows.columns), start, seen["count"])
 
 
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, column: str) -> DataFrame:
+    """Add the sum of a whole ``amount`` up to each row in ``order``, which must be free of ties."""
+    placed = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    totals = dict(placed.groupBy("_part").sum(amount).collect())
+    earlier = range(max(totals, default=0))
+    offsets = list(accumulate((totals.get(part, 0) for part in earlier), initial=0))
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy(*order))
+    return placed.withColumn(column, _of_partition(offsets) + within).drop("_part")
+
+
+def _of_partition(offsets: list[int]) -> Column:
+    return F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), "_part")
+
+
 def through_nth(
     rows: DataFrame, order: Sequence[str], n: int | None, counted: Column | None = None
 ) -> DataFrame:

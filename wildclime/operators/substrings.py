@@ -1,49 +1,105 @@
 """Finding, for many needles at once, the first of many texts that contains each.
 
-Instead of testing every pair, the texts are cut into all their pieces of the needles' lengths,
-which turns containment into an equi-join. A very long needle joins on its beginning and is then
-tested against the whole text.
+The index posts each text under its character grams of a few fixed lengths, so it grows in step
+with the texts. A needle that is itself such a gram is answered by the list of grams alone. Any
+other is compared with only the texts that hold the rarest of its grams.
 """
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import lookup, narrowed_to
-from wildclime.scratch import materialize_measured
+from wildclime.scratch import materialize, materialize_measured
+from wildclime.session import concurrently
 
-# Longer than any real place name, so that in practice every match is decided by the join.
-_PIECE_LENGTH = 100
+# There are few short grams, so their lists grow with the texts. Longer ones stay rare.
+GRAM_SIZES = (0, 1, 2, 3, 4, 6, 8, 12)
 
+# Any gram of a needle finds all its matches, so the rarest is sought among only this many.
+_PROBES = 32
 
-def substring_index(texts: DataFrame, sizes: Iterable[int] = range(_PIECE_LENGTH + 1)) -> DataFrame:
-    """From rows of ``id`` and ``text``: the lowest id per ``piece``, by default for any needle."""
-    places = F.when(F.col("size") > 0, F.length("text") - F.col("size") + 1).otherwise(1)
-    pieces = (
-        texts.where(F.col("text").isNotNull())
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("size", F.explode(F.from_json(F.lit(str(list(sizes))), "array<int>")))
-        .where(places > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), places)))
+
+@dataclass(frozen=True)
+class GramIndex:
+    """Distinct ``texts``, their ``postings``, and per gram its ``holders`` and the ``lowest``."""
+
+    texts: DataFrame
+    postings: DataFrame
+    grams: DataFrame
+
+
+def substring_index(texts: DataFrame) -> GramIndex:
+    """Index rows of ``id`` and ``text`` once, for any number of searches."""
+    texts = materialize(_distinct(texts))
+    postings = _postings(texts)
+    stored = concurrently(
+        texts.sparkSession, lambda: materialize(postings), lambda: materialize(_grams(postings))
     )
-    return pieces.groupBy(
-        F.substr("text", "start", "size").alias("piece"),
-        F.when(F.col("size") == _PIECE_LENGTH, F.col("text")).alias("whole"),
-    ).agg(F.min("id").alias("id"))
+    return GramIndex(texts, *stored)
 
 
 def search_once(needles: DataFrame, texts: DataFrame) -> DataFrame:
-    """`first_containing` through an index of only the lengths that these needles have."""
-    size = F.least(F.length("needle"), F.lit(_PIECE_LENGTH))
-    needles, seen = materialize_measured(needles, sizes=F.collect_set(size))
-    return first_containing(needles, substring_index(texts, sorted(seen["sizes"])))
+    """`first_containing` through an index of only the grams that these needles have."""
+    probes, count = _probes(needles)
+    texts = _distinct(texts)
+    postings = materialize(narrowed_to(_postings(texts), probes, ["gram"], count))
+    return _search(probes, count, GramIndex(texts, postings, _grams(postings)))
 
 
-def first_containing(needles: DataFrame, index: DataFrame) -> DataFrame:
+def first_containing(needles: DataFrame, index: GramIndex) -> DataFrame:
     """Per distinct ``needle``, the lowest ``id`` whose text contains it, where there is one."""
-    probes = needles.select("needle", F.substring("needle", 1, _PIECE_LENGTH).alias("piece"))
-    # The optimizer takes exploded rows for as small as their source and might broadcast them.
-    matches = lookup(narrowed_to(index, probes, ["piece"]), probes.hint("shuffle_hash"), ["piece"])
-    confirmed = matches.where(F.col("whole").isNull() | F.contains("whole", "needle"))
-    return confirmed.groupBy("needle").agg(F.min("id").alias("id"))
+    return _search(*_probes(needles), index)
+
+
+def _search(probes: DataFrame, count: int, index: GramIndex) -> DataFrame:
+    counted = lookup(probes, narrowed_to(index.grams, probes, ["gram"], count), ["gram"], "left")
+    # A gram without holders comes first, and leaves its needle without a match.
+    rarest, seen = materialize_measured(
+        counted.groupBy("needle")
+        .agg(F.min(F.struct("holders", "gram", "lowest")).alias("rarest"))
+        .select("needle", "rarest.*")
+        .where(F.isnotnull("holders")),
+        count=F.count("*"),
+    )
+    settled = F.col("gram") == F.col("needle")
+    unsettled = rarest.where(~settled)
+    postings = narrowed_to(index.postings, unsettled, ["gram"], seen["count"])
+    candidates = lookup(lookup(postings, unsettled, ["gram"]), index.texts, ["id"])
+    verified = candidates.where(F.contains("text", "needle")).groupBy("needle").min("id")
+    return rarest.where(settled).select("needle", F.col("lowest").alias("id")).union(verified)
+
+
+def _distinct(texts: DataFrame) -> DataFrame:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    lowest = texts.where(F.isnotnull("text")).groupBy("text").agg(F.min("id").alias("id"))
+    return lowest.repartition(cores)
+
+
+def _cut(text: str, size: Column, most: Column) -> Column:
+    """The distinct grams of one ``size``, which the text must reach, from its ``most`` first places."""
+    places = F.when(size > 0, F.least(F.length(text) - size + 1, most)).otherwise(1)
+    grams = F.transform(F.sequence(F.lit(1), places), lambda start: F.substr(text, start, size))
+    return F.explode(F.array_distinct(grams)).alias("gram")
+
+
+def _fitting_sizes(text: str) -> Column:
+    return F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= F.length(text))
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    sized = texts.withColumn("size", F.explode(_fitting_sizes("text")))
+    return sized.select(_cut("text", F.col("size"), F.length("text")), "id")
+
+
+def _grams(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("gram").agg(F.count("*").alias("holders"), F.min("id").alias("lowest"))
+
+
+def _probes(needles: DataFrame) -> tuple[DataFrame, int]:
+    """Each needle with its grams of the longest size that it has, and the number of those rows."""
+    grams = _cut("needle", F.col("size"), F.lit(_PROBES))
+    sized = needles.dropna(subset="needle").withColumn("size", F.array_max(_fitting_sizes("needle")))
+    probes, seen = materialize_measured(sized.select("needle", grams), count=F.count("*"))
+    return probes, seen["count"]

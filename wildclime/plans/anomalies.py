@@ -8,7 +8,7 @@ from wildclime.operators.joins import lookup, stack
 from wildclime.operators.loading import quarantine, record_once
 from wildclime.operators.survivors import keep_first
 from wildclime.plans.geography import Geography
-from wildclime.schemas import REJECTED_ANOMALIES, Table
+from wildclime.schemas import REJECTED_ANOMALIES, REJECTED_ANOMALY_ENTRIES, Table
 from wildclime.scratch import materialize
 from wildclime.store import Store
 
@@ -43,6 +43,12 @@ def accept_checked(
     return _as_numbers(quarantine(store, rejects, checked, NUMBER_DEFECTS if strict else ()))
 
 
+def accept_entries(store: Store, entries: DataFrame) -> DataFrame:
+    """The valid entries of anomaly documents, as numbers. The others go to quarantine."""
+    checked = check_numbers(entries).withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
+    return accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
+
+
 def valid_anomalies(store: Store, records: DataFrame, *, strict: bool = False) -> DataFrame:
     """Records with ``year`` and ``anomaly`` as numbers. In strict mode a bad one fails the job."""
     return accept_checked(store, REJECTED_ANOMALIES, check_numbers(records), strict=strict)

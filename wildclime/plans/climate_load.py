@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wildclime.operators.capping import scan_until_filled
 from wildclime.operators.joins import lookup
 from wildclime.operators.loading import Candidates, Load, with_new_ids
-from wildclime.operators.numbering import through_nth
+from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.plans.anomalies import first_of_each_year, valid_anomalies
 from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import CLIMATE_ROWS
@@ -30,11 +31,15 @@ def climate_candidates(
         return Candidates.of(copies, records, CLIMATE)
 
 
+def new_climate(store: Store, candidates: Candidates, cap: int | None = None) -> Numbered:
+    """The candidates that ``climate`` lacks, up to the record that reaches ``cap``, with ids."""
+    taken = through_nth(CLIMATE_ROWS.absent(store, candidates, CLIMATE_KEY), ["src_pos"], cap)
+    return with_new_ids(store, CLIMATE_ROWS.as_stored(store), taken, _LOAD_ORDER)
+
+
 def append_climate(store: Store, candidates: Candidates, cap: int | None = None) -> Load:
     """One load run. The ``cap`` is soft: a run finishes the locations of the record it is on."""
-    taken = through_nth(CLIMATE_ROWS.absent(store, candidates, CLIMATE_KEY), ["src_pos"], cap)
-    new = with_new_ids(store, CLIMATE_ROWS.as_stored(store), taken, _LOAD_ORDER)
-    return CLIMATE_ROWS.append(store, new, candidates.rows_read)
+    return CLIMATE_ROWS.append(store, new_climate(store, candidates, cap), candidates.rows_read)
 
 
 def load_climate(
@@ -45,8 +50,17 @@ def load_climate(
     cap: int | None = None,
     strict: bool = False,
 ) -> Load:
-    """Load anomalies, flat or normalized. Stored rows never change, so a rerun adds nothing."""
-    return append_climate(store, climate_candidates(store, records, geography, strict=strict), cap)
+    """Load anomalies, flat or normalized. Stored rows never change, so a rerun adds nothing.
+
+    A capped run checks the records only as far as it must go to fill the ``cap``.
+    """
+
+    def attempt(first: DataFrame) -> tuple[tuple[Numbered, int], int]:
+        candidates = climate_candidates(store, first, geography, strict=strict)
+        new = new_climate(store, candidates, cap)
+        return (new, candidates.rows_read), new.count
+
+    return CLIMATE_ROWS.append(store, *scan_until_filled(records, "src_pos", cap, attempt))
 
 
 def effect_of_load(climate: DataFrame, load: Load, since: int = RECENT_YEAR) -> DataFrame:

@@ -1,33 +1,31 @@
 """Requesting forecasts for the locations that the cache lacks."""
 
 import time
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup, stack
+from wildclime.operators.joins import lookup
 from wildclime.operators.numbering import number_rows, through_nth
 from wildclime.plans.forecast_cache import add_to_cache, entries_in_answers
 from wildclime.schemas import FORECAST_CACHE, Table
-from wildclime.scratch import materialize_measured
+from wildclime.scratch import GrowingTable
 from wildclime.session import defer, in_background
 from wildclime.sources.forecasts import cache_key, item_texts
 from wildclime.sources.providers import LoggedProvider, Provider
 from wildclime.store import Store
 from wildclime.vocabulary import FORECAST_DAYS, RATE_LIMITED, SERVED
 
-_Save = Callable[[DataFrame], None]
-
-_LAST_ANSWERS = Table(
-    "last_answers",
+_ANSWERS = Table(
+    "answers",
     location_id="bigint",
     provider_key="string",
     attempt="int",
     status="int",
     items="array<string>",
+    retried="boolean",
 )
 
 
@@ -77,14 +75,15 @@ def fetch_uncached(
     """
     wanted = _with_cache_state(store, locations, policy.days)
     uncached = wanted.where(F.isnull("cached")).select("location_id", "provider_key")
-    save = _cache_writer(store, locations, policy.days)
+    log = _AnswerLog(store, locations, policy.days)
     with in_background(store.spark):
         if policy.budget is None:
-            answers, _ = _settle(uncached, provider, save, policy, policy.attempts)
+            _settle(uncached, provider, log, policy, policy.attempts)
         else:
-            answers = _settle_within_budget(uncached, provider, save, policy)
+            _settle_within_budget(uncached, provider, log, policy)
 
-    return wanted.join(answers.drop("provider_key"), "location_id", "left").select(
+    last_answers = log.read().where("NOT retried").drop("provider_key")
+    return wanted.join(last_answers, "location_id", "left").select(
         "location_id",
         "cache_key",
         F.when(F.col("cached"), "cached")
@@ -98,82 +97,76 @@ def fetch_uncached(
     )
 
 
-def _cache_writer(store: Store, locations: DataFrame, days: int) -> _Save:
-    """Cache answers without holding up the requests. Those that pile up are written together.
+class _AnswerLog(GrowingTable):
+    """Every answer of a run, written down before it is used so that no later step asks again.
 
-    Only uncached keys are asked, so the cache is searched again only if locations share a key.
+    Successes are cached without holding up the requests. Those that pile up are written together.
     """
-    unsaved = []
-
-    @cache
-    def keys_are_distinct() -> bool:
-        return locations.groupBy("provider_key").count().where("count > 1").isEmpty()
 
-    def write() -> None:
-        if arrived := [unsaved.pop() for _ in range(len(unsaved))]:
-            keyed = stack(arrived).withColumn("cache_key", cache_key(F.col("provider_key"), days))
-            if keys_are_distinct():
-                store.append(FORECAST_CACHE, entries_in_answers(keyed))
+    def __init__(self, store: Store, locations: DataFrame, days: int) -> None:
+        super().__init__(store.spark, _ANSWERS)
+        self._store, self._locations, self._days = store, locations, days
+        self._uncached: list[int] = []
+
+    def record(self, answers: DataFrame) -> tuple[int, dict]:
+        """Return the new part, with its numbers of ``requests`` and ``retries``."""
+        part, seen = self.add(
+            answers, requests=F.count("*"), successes=F.count("items"), retries=F.count_if("retried")
+        )
+        if seen["successes"]:
+            self._uncached.append(part)
+            defer(self._cache)
+        return part, seen
+
+    @cached_property
+    def _keys_are_distinct(self) -> bool:
+        return self._locations.groupBy("provider_key").count().where("count > 1").isEmpty()
+
+    def _cache(self) -> None:
+        """Only uncached keys are asked, so the cache is searched only if locations share a key."""
+        if parts := [self._uncached.pop() for _ in range(len(self._uncached))]:
+            key = cache_key(F.col("provider_key"), self._days)
+            entries = entries_in_answers(self.read(parts).withColumn("cache_key", key))
+            if self._keys_are_distinct:
+                self._store.append(FORECAST_CACHE, entries)
             else:
-                add_to_cache(store, entries_in_answers(keyed))
-
-    def save(answers: DataFrame) -> None:
-        unsaved.append(answers)
-        defer(write)
-
-    return save
+                add_to_cache(self._store, entries)
 
 
 def _settle(
-    pending: DataFrame, provider: Provider, save: _Save, policy: FetchPolicy, attempts: int
-) -> tuple[DataFrame, int]:
-    """Ask for all locations at once, then again for the rate-limited ones.
-
-    Returns each location's last answer and the number of requests made. Answers are written
-    down before they are used, so no later step repeats a request.
-    """
+    pending: DataFrame, provider: Provider, log: _AnswerLog, policy: FetchPolicy, attempts: int
+) -> int:
+    """Ask for all locations at once, then again for the rate-limited ones; count the requests."""
     items = F.when(F.col("status") == SERVED, item_texts(F.col("body"), policy.days))
     retried = F.col("status").eqNullSafe(RATE_LIMITED) & (F.col("attempt") < attempts)
-    settled, spent = [_LAST_ANSWERS.empty(pending.sparkSession)], 0
+    spent = 0
     for attempt in range(1, attempts + 1):
         requests = pending.select("location_id", "provider_key", F.lit(attempt).alias("attempt"))
         reply, limited = provider(requests), []
         for instalment in [reply] if isinstance(reply, DataFrame) else reply:
-            answers, seen = materialize_measured(
-                _LAST_ANSWERS.conform(instalment.withColumn("items", items)),
-                requests=F.count("*"),
-                successes=F.count("items"),
-                retries=F.count_if(retried),
-            )
-            if seen["successes"]:
-                save(answers)
+            part, seen = log.record(instalment.withColumns({"items": items, "retried": retried}))
             if seen["retries"]:
-                limited.append(answers.where(retried))
-            settled.append(answers.where(~retried))
+                limited.append(part)
             spent += seen["requests"]
         if not limited:
             break
-        pending = stack(limited)
+        pending = log.read(limited).where("retried")
         time.sleep(policy.retry_delay)
-    return stack(settled), spent
+    return spent
 
 
 def _settle_within_budget(
-    pending: DataFrame, provider: Provider, save: _Save, policy: FetchPolicy
-) -> DataFrame:
+    pending: DataFrame, provider: Provider, log: _AnswerLog, policy: FetchPolicy
+) -> None:
     """Spend the budget as if each location, in id order, finished its retries before the next.
 
     A wave takes as many locations as the remaining budget covers even if all use every retry,
     so they can be asked at once. The number of waves grows with the logarithm of the budget.
     """
     queue = number_rows(pending, ["location_id"], "turn")
-    settled = [_LAST_ANSWERS.empty(pending.sparkSession)]
     budget, served = policy.budget, 0
     while budget > 0 and served < queue.count:
         size = max(budget // policy.attempts, 1)
         wave = queue.rows.where(F.col("turn").between(served + 1, served + size))
-        answers, spent = _settle(wave, provider, save, policy, min(policy.attempts, budget))
-        settled.append(answers)
-        budget -= spent
+        budget -= _settle(wave, provider, log, policy, min(policy.attempts, budget))
         served += size
-    return stack(settled)

@@ -10,9 +10,10 @@ from wildclime.functions.text import match_key
 from wildclime.operators.joins import lookup
 from wildclime.operators.loading import record_once
 from wildclime.operators.spelling import nearest_words
-from wildclime.operators.substrings import first_containing, search_once, substring_index
+from wildclime.operators.substrings import GramIndex, first_containing, search_once, substring_index
 from wildclime.schemas import AREA_CITIES, LOCATIONS, UNMATCHED_CITIES
 from wildclime.scratch import materialize
+from wildclime.session import concurrently
 from wildclime.sources.tables import DataFolder
 from wildclime.store import Store
 from wildclime.vocabulary import REGIONS
@@ -26,7 +27,7 @@ class Geography:
         self.locations = locations
         self.named_locations = locations.where(F.col("city").isNotNull())
         self._city_names = self.named_locations.select("location_id", "city").toDF("id", "text")
-        self._city_index: DataFrame | None = None
+        self._city_index: GramIndex | None = None
 
     @classmethod
     def of(cls, data: DataFolder) -> "Geography":
@@ -35,8 +36,11 @@ class Geography:
     def prepared(self) -> "Geography":
         """A copy whose lookup tables are computed once, for a job that runs many loads."""
         copy = Geography(self.area_cities, self.locations)
-        copy.members = materialize(self.members)
-        copy._city_index = materialize(substring_index(self._city_names))
+        copy.members, copy._city_index = concurrently(
+            self.locations.sparkSession,
+            lambda: materialize(self.members),
+            lambda: substring_index(self._city_names),
+        )
         return copy
 
     def areas(self, kind: str) -> DataFrame:
@@ -88,7 +92,7 @@ class Geography:
         if self._city_index is None:
             found = search_once(needles, self._city_names)
         else:
-            found = first_containing(materialize(needles), self._city_index)
+            found = first_containing(needles, self._city_index)
         return found.toDF("scope", "location_id")
 
 

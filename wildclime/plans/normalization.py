@@ -31,7 +31,7 @@ from wildclime.schemas import (
     WEATHER_DETAILS,
     Table,
 )
-from wildclime.scratch import materialize, materialize_with_span
+from wildclime.scratch import materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
 from wildclime.vocabulary import RECENT_YEAR, REGIONS
@@ -69,7 +69,8 @@ class Facts:
         label = dimension.columns[1]
         rows = encode(candidates.rows, store.read(dimension).where(candidates.span), label, key)
         unseen = F.when(F.col(label).isNotNull(), _UNSEEN_KEY)
-        rows, span = materialize_with_span(rows.withColumn(key, F.coalesce(key, unseen)), key)
+        rows = rows.withColumn(key, F.coalesce(key, unseen))
+        rows, span = materialize_with_span(rows, key, probe=True)
         keys = [key if column == label else column for column in identity]
         encoded = replace(candidates, rows=rows, span=span)
         return encoded.absent_from(store, self.keyed, keys).drop(key)
@@ -80,15 +81,16 @@ class Facts:
             new = replace(new, rows=self.encode(store, new.rows))
         return append_numbered(store, self.as_stored(store), new, rows_read)
 
-    def rewrite(self, store: Store, rows: DataFrame) -> None:
-        """Make flat rows the table's whole content."""
-        if self.is_keyed(store):
-            rows = self.encode(store, materialize(self.flat.conform(rows)))
-        store.replace(self.as_stored(store), rows)
+    def decoded(self, store: Store) -> DataFrame:
+        """The rows as stored, if any, with the labels beside their keys if they have keys."""
+        rows = store.read_or_empty(self.as_stored(store))
+        for key in self.dimensions if self.is_keyed(store) else ():
+            rows = decode(rows, store.read(self.dimensions[key]), key, "left")
+        return rows
 
-    def encode(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Add the keys to flat rows, after storing their unseen labels in the dimensions."""
-        extend = partial(extend_dimension, store, rows=rows, position="id")
+    def encode(self, store: Store, rows: DataFrame, position: str = "id") -> DataFrame:
+        """Add the keys to flat rows, after storing their unseen labels by ``position``."""
+        extend = partial(extend_dimension, store, rows=rows, position=position)
         concurrently(store.spark, *(partial(extend, table) for table in self.dimensions.values()))
         for key, dimension in self.dimensions.items():
             rows = encode(rows, store.read(dimension), dimension.columns[1], key)

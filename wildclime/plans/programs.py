@@ -1,5 +1,6 @@
 """The jobs that run from start to end, composed of the loads and reports."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from wildclime.plans.forecast_cache import discard_cache
 from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import CLIMATE_ROWS, SPECIES_ROWS, flat_climate, flat_species
 from wildclime.plans.species_load import load_species
-from wildclime.plans.weather_load import append_days, cached_days, load_weather
+from wildclime.plans.weather_load import cached_days, load_days, load_weather
 from wildclime.schemas import WEATHER, WEATHER_DETAILS, Table
 from wildclime.scratch import materialize
 from wildclime.session import concurrently
@@ -40,7 +41,7 @@ def collect_weather(
     if refresh:
         discard_cache(store)
     fetch_uncached(store, locations, provider, policy)
-    return append_days(store, cached_days(store, locations, days=policy.days), cap)
+    return load_days(store, locations, partial(cached_days, store, days=policy.days), cap)
 
 
 def load_city_store(
@@ -86,15 +87,27 @@ def rescrape(
     return region_store.load_by_key(store, anomalies, listings)
 
 
-def compact_city_store(store: Store, file_bytes: int = FILE_BYTES) -> None:
-    """Merge the small files of those city tables that exist, flat or normalized."""
+def _for_city_tables(store: Store, action: Callable[[Table], None]) -> None:
+    """Act on those city tables that exist, flat or normalized, side by side."""
     tables = WEATHER, WEATHER_DETAILS, SPECIES_ROWS.as_stored(store), CLIMATE_ROWS.as_stored(store)
+    if actions := [partial(action, table) for table in tables if store.exists(table)]:
+        concurrently(store.spark, *actions)
+
+
+def compact_city_store(store: Store, file_bytes: int = FILE_BYTES) -> None:
+    """Merge the small files of the city tables."""
+    _for_city_tables(store, partial(store.compact, file_bytes=file_bytes))
+
+
+def partition_city_store(store: Store) -> None:
+    """Lay the city tables out for frequent merges: weather by day, the others by name or region."""
+    _for_city_tables(store, store.partition)
 
-    def compact(table: Table) -> None:
-        if store.exists(table):
-            store.compact(table, file_bytes)
 
-    concurrently(store.spark, *(partial(compact, table) for table in tables))
+def bucket_weather(store: Store, buckets: int) -> None:
+    """Lay the two weather tables out for frequent reports, which then join them in place."""
+    tables = WEATHER, WEATHER_DETAILS
+    concurrently(store.spark, *(partial(store.bucket, table, buckets) for table in tables))
 
 
 def publish_counts(store: Store, counts: DataFrame, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 There are two ways to load it. By position, a fact's id is its place in the source and a load
 resumes after the largest stored id. That keeps repeats, but new input must come after the old, and
-a load that finds otherwise fails. By key, a load adds the facts whose identity is not stored yet,
-wherever they stand; that suits pages which are scraped again and list their newest year first.
+a load that finds otherwise fails; a manifest spares it the documents that it has finished. By key,
+a load adds the facts whose identity is not stored yet, wherever they stand; that suits pages which
+are scraped again and list their newest year first.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wildclime.functions.labels import key_of, region_key
 from wildclime.functions.text import is_named
 from wildclime.operators.dimensions import encode_ignoring_case, seed_dimension
-from wildclime.operators.joins import lookup, stack
+from wildclime.operators.joins import absent_from, lookup, stack
 from wildclime.operators.loading import (
     Candidates,
     Load,
@@ -23,14 +24,15 @@ from wildclime.operators.loading import (
     quarantine,
     with_new_ids,
 )
+from wildclime.operators.manifest import resume_from_files
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.operators.survivors import keep_first
-from wildclime.plans.anomalies import accept_checked, check_numbers, valid_anomalies
+from wildclime.plans.anomalies import accept_checked, accept_entries, check_numbers, valid_anomalies
 from wildclime.schemas import (
+    BY_POSITION,
     CATEGORY_LABELS,
     REGION_LABELS,
     REJECTED_ANOMALIES,
-    REJECTED_ANOMALY_ENTRIES,
     REJECTED_SPECIES_FILES,
     SPECIES_FACTS,
     TREND_LABELS,
@@ -52,6 +54,8 @@ from wildclime.vocabulary import (
 # The columns that tell the facts of each table apart.
 IDENTITY = {YEARLY_ANOMALIES: ["region_id", "year"], SPECIES_FACTS: ["species"]}
 
+_IN_FILE_ORDER = ["file_id", "entry_pos"]
+
 
 def seed_regions(store: Store) -> None:
     seed_dimension(store, REGION_LABELS, REGIONS)
@@ -85,7 +89,8 @@ def with_species_keys(listings: DataFrame) -> DataFrame:
     )
 
 
-def _yearly_facts(store: Store, anomalies: DataFrame, order: list[str]) -> Numbered:
+def yearly_facts(store: Store, anomalies: DataFrame, order: list[str]) -> Numbered:
+    """Valid anomalies as facts, numbered from 1 in ``order``."""
     facts = with_region_ids(store, anomalies).select(*order, *YEARLY_ANOMALIES.columns[1:])
     return number_rows(facts, order, "id")
 
@@ -93,7 +98,7 @@ def _yearly_facts(store: Store, anomalies: DataFrame, order: list[str]) -> Numbe
 def yearly_facts_of_records(store: Store, records: DataFrame) -> Numbered:
     """All valid records as numbered facts, for `append_next_batch` to load in one run or many."""
     seed_regions(store)
-    return _yearly_facts(store, valid_anomalies(store, records), ["src_pos"])
+    return yearly_facts(store, valid_anomalies(store, records), ["src_pos"])
 
 
 def _resume(store: Store, table: Table, facts: Numbered, batch_size: int | None) -> Load:
@@ -101,26 +106,48 @@ def _resume(store: Store, table: Table, facts: Numbered, batch_size: int | None)
 
 
 def _append_anomaly_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
-    checked = check_numbers(anomaly_entries(files))
-    checked = checked.withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
+    def parse(pending: DataFrame, after: int) -> Numbered:
+        entries = accept_entries(store, anomaly_entries(pending))
+        return yearly_facts(store, entries, _IN_FILE_ORDER).shifted(after)
+
+    table = YEARLY_ANOMALIES
     with in_background(store.spark):
-        entries = accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
-        facts = _yearly_facts(store, entries, ["file_id", "entry_pos"])
-        return _resume(store, YEARLY_ANOMALIES, facts, batch_size)
+        return resume_from_files(store, table, files, parse, batch_size, IDENTITY[table])
+
+
+def _as_facts(listings: DataFrame) -> DataFrame:
+    return with_species_keys(listings).withColumnRenamed("scientific_name", "species")
 
 
 def species_facts(listings: DataFrame, order: list[str]) -> Numbered:
     """One fact per scientific name: the values of its last listing, numbered by its first."""
-    merged = with_species_keys(merge_listings(listings, order))
-    facts = merged.withColumnRenamed("scientific_name", "species")
+    facts = _as_facts(merge_listings(listings, order))
     return number_rows(facts.select("place", *SPECIES_FACTS.columns[1:]), ["place"], "id")
 
 
+def species_facts_after(store: Store, merged: DataFrame, after: int) -> Numbered:
+    """The facts that follow the id ``after``: the listings whose name none up to there has.
+
+    ``merged`` has each name once, with the ``place`` in a file by which it is numbered.
+    """
+    facts = _as_facts(merged).select("place", "place.file_id", *SPECIES_FACTS.columns[1:])
+    if after:
+        offered = Candidates.of(facts, SPECIES_FACTS.empty(store.spark), SPECIES_FACTS)
+        earlier = store.read(SPECIES_FACTS).where(offered.span & (F.col("id") <= after))
+        facts = absent_from(offered.rows, earlier, ["species"], offered.count)
+    return number_rows(facts, ["place"], "id", start=after + 1)
+
+
 def _append_species_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
+    def parse(pending: DataFrame, after: int) -> Numbered:
+        entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(pending)).drop("text")
+        return species_facts_after(store, merge_listings(entries, _IN_FILE_ORDER), after)
+
+    table = SPECIES_FACTS
     with in_background(store.spark):
-        entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files))
-        facts = species_facts(entries.drop("text"), ["file_id", "entry_pos"])
-        return _resume(store, SPECIES_FACTS, facts, batch_size)
+        return resume_from_files(
+            store, table, files, parse, batch_size, IDENTITY[table], needs_later_files=True
+        )
 
 
 def load_anomaly_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:
@@ -163,30 +190,33 @@ def build(
     )
 
 
-def offered_years(store: Store, records: DataFrame) -> Candidates:
+def offered_years(store: Store, records: DataFrame, order: Sequence[str] = BY_POSITION) -> Candidates:
     """The first record per region and year. Invalid ones and unknown regions go to quarantine."""
     unknown = F.when(F.isnull("region_id"), "unknown_region")
     checked = with_region_ids(store, check_numbers(records))
     checked = checked.withColumn("reason", F.coalesce("reason", unknown))
     valid = accept_checked(store, REJECTED_ANOMALIES, checked)
-    return _first_offers(YEARLY_ANOMALIES, valid, records)
+    return _first_offers(YEARLY_ANOMALIES, valid, records, order)
 
 
-def offered_species(listings: DataFrame) -> Candidates:
+def offered_species(listings: DataFrame, order: Sequence[str] = BY_POSITION) -> Candidates:
     """The first listing of each scientific name, as a fact."""
-    facts = with_species_keys(listings).withColumnRenamed("scientific_name", "species")
-    return _first_offers(SPECIES_FACTS, facts, listings)
+    return _first_offers(SPECIES_FACTS, _as_facts(listings), listings, order)
 
 
-def _first_offers(table: Table, facts: DataFrame, source: DataFrame) -> Candidates:
-    first = keep_first(facts.select("src_pos", *table.columns[1:]), IDENTITY[table], ["src_pos"])
+def _first_offers(
+    table: Table, facts: DataFrame, source: DataFrame, order: Sequence[str]
+) -> Candidates:
+    first = keep_first(facts.select(*order, *table.columns[1:]), IDENTITY[table], order)
     return Candidates.of(first, source, table)
 
 
-def append_by_key(store: Store, table: Table, offered: Candidates) -> Load:
+def append_by_key(
+    store: Store, table: Table, offered: Candidates, order: Sequence[str] = BY_POSITION
+) -> Load:
     """Append the facts whose identity the table lacks, in source order."""
     absent = offered.absent_from(store, table, IDENTITY[table])
-    new = with_new_ids(store, table, absent, ["src_pos"])
+    new = with_new_ids(store, table, absent, order)
     return append_numbered(store, table, new, offered.rows_read)
 
 

@@ -93,8 +93,11 @@ def location_stats(
     climate: DataFrame,
     since: int = RECENT_YEAR,
 ) -> DataFrame:
-    """Per location with weather: mean temperature, species count, recent anomaly and mean wind."""
-    wind = lookup(details, weather.select(*DAY_KEY), DAY_KEY, "left_semi")
+    """Per location with weather: mean temperature, species count, recent anomaly and mean wind.
+
+    If the two weather tables are bucketed alike, only their totals per location are shuffled.
+    """
+    wind = details.join(weather.select(*DAY_KEY), DAY_KEY, "left_semi")
     return (
         _temperature_and_species(weather, species)
         .join(recent_anomalies(climate, since), "location_id", "left")
@@ -131,7 +134,7 @@ def chart_series(
 
 def daily_series(weather: DataFrame, details: DataFrame, locations: DataFrame) -> DataFrame:
     """Every weather row with its wind speed and city."""
-    days = lookup(weather, keep_first(details, DAY_KEY, ["id"]), DAY_KEY, "left")
+    days = weather.join(keep_first(details, DAY_KEY, ["id"]), DAY_KEY, "left")
     return with_city(days, locations).select(
         *DAY_KEY,
         "city",

@@ -1,18 +1,21 @@
 """Loading listings into ``species``, one row per common name and location."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.functions.text import is_named
-from wildclime.operators.joins import lookup, narrowed_to, stack
+from wildclime.operators.capping import scan_until_filled
+from wildclime.operators.dimensions import decode
+from wildclime.operators.joins import lookup, stack
 from wildclime.operators.loading import Candidates, Load, record_once, with_new_ids
+from wildclime.operators.merging import Merge, upsert
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
-from wildclime.plans.normalization import SPECIES_ROWS, flat_species
-from wildclime.schemas import REJECTED_LISTINGS, SPECIES
+from wildclime.plans.normalization import SPECIES_DIMENSIONS, SPECIES_ROWS
+from wildclime.schemas import BY_POSITION, CATEGORY_LABELS, REJECTED_LISTINGS, SPECIES
 from wildclime.scratch import materialize, materialize_measured
 from wildclime.session import concurrently
 from wildclime.store import Store
@@ -20,7 +23,7 @@ from wildclime.store import Store
 SPECIES_KEY = ["common_name", "location_id"]
 
 _ASSESSMENT = ["population_status", "red_list_category"]
-_LOAD_ORDER = ["src_pos", "member_pos", "location_id"]
+_CITY_ORDER = ["member_pos", "location_id"]
 # Scopes without a location are broadcast up to this size, so that no listing is shuffled for them.
 _BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD = 64
@@ -46,18 +49,22 @@ def _quarantine_unplaced(
     record_once(store, REJECTED_LISTINGS, rejects)
 
 
-def _fan_out(listings: DataFrame, places: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+def _fan_out(
+    listings: DataFrame, places: DataFrame, keep: Callable[..., DataFrame], order: Sequence[str]
+) -> DataFrame:
     """The listing to ``keep`` per name and location. Repeats within a scope are never copied."""
-    offers = listings.select("scope", "common_name", "src_pos", *_ASSESSMENT)
-    per_scope = keep(offers, ["scope", "common_name"], ["src_pos"])
+    offers = listings.select("scope", "common_name", *order, *_ASSESSMENT)
+    per_scope = keep(offers, ["scope", "common_name"], order)
     copies = lookup(per_scope, places.drop("rule"), ["scope"]).drop("scope")
-    return keep(copies, SPECIES_KEY, ["src_pos"])
+    return keep(copies, SPECIES_KEY, order)
 
 
-def species_candidates(store: Store, listings: DataFrame, geography: Geography) -> Candidates:
+def species_candidates(
+    store: Store, listings: DataFrame, geography: Geography, order: Sequence[str] = BY_POSITION
+) -> Candidates:
     """The first listing per name and location. Listings without a location go to quarantine."""
     places = materialize(geography.scope_locations(listings))
-    first = _fan_out(listings, places, keep_first)
+    first = _fan_out(listings, places, keep_first, order)
     candidates, _ = concurrently(
         store.spark,
         lambda: Candidates.of(first, listings, SPECIES),
@@ -66,10 +73,13 @@ def species_candidates(store: Store, listings: DataFrame, geography: Geography)
     return candidates
 
 
-def new_species(store: Store, candidates: Candidates, cap: int | None = None) -> Numbered:
+def new_species(
+    store: Store, candidates: Candidates, cap: int | None = None, order: Sequence[str] = BY_POSITION
+) -> Numbered:
     """The first ``cap`` candidates that ``species`` lacks, with ids in listing and city order."""
-    taken = through_nth(SPECIES_ROWS.absent(store, candidates, SPECIES_KEY), _LOAD_ORDER, cap)
-    return with_new_ids(store, SPECIES_ROWS.as_stored(store), taken, _LOAD_ORDER)
+    order = [*order, *_CITY_ORDER]
+    taken = through_nth(SPECIES_ROWS.absent(store, candidates, SPECIES_KEY), order, cap)
+    return with_new_ids(store, SPECIES_ROWS.as_stored(store), taken, order)
 
 
 def append_species(store: Store, candidates: Candidates, cap: int | None = None) -> Load:
@@ -80,8 +90,64 @@ def append_species(store: Store, candidates: Candidates, cap: int | None = None)
 def load_species(
     store: Store, listings: DataFrame, geography: Geography, *, cap: int | None = None
 ) -> Load:
-    """Load listings, flat or normalized. Stored rows never change, so a rerun adds nothing."""
-    return append_species(store, species_candidates(store, listings, geography), cap)
+    """Load listings, flat or normalized. Stored rows never change, so a rerun adds nothing.
+
+    A capped run places and checks the listings only as far as it must go to fill the ``cap``.
+    """
+
+    def attempt(first: DataFrame) -> tuple[tuple[Numbered, int], int]:
+        candidates = species_candidates(store, first, geography)
+        new = new_species(store, candidates, cap)
+        return (new, candidates.rows_read), new.count
+
+    return SPECIES_ROWS.append(store, *scan_until_filled(listings, "src_pos", cap, attempt))
+
+
+def replay_quarantine(store: Store, corrections: DataFrame, geography: Geography) -> DataFrame:
+    """Load the quarantined listings that a correction gives a location, and release them.
+
+    ``corrections`` maps a ``scope`` to its ``corrected_scope``; of several the least counts, and a
+    null scope has none. Returns each listing that lacked a location, with what it added and an
+    ``outcome``: 'stored', 'known' or still 'quarantined'. The species are written first, so after a
+    stop a listing is in both places, and the next replay finds it known.
+    """
+    unplaced = F.col("reason") == "no_location"
+    corrected = F.min("corrected_scope").alias("corrected_scope")
+    fixes = corrections.dropna(subset="scope").groupBy("scope").agg(corrected)
+    held = lookup(store.read_or_empty(REJECTED_LISTINGS).where(unplaced), fixes, ["scope"], "left")
+    # Listings from different scrapes can share a position, and are then told apart by content.
+    identity = ["src_pos", "content"]
+    held = materialize(held.withColumn("content", F.xxhash64(F.to_json(F.struct(*held.columns)))))
+
+    listings = held.withColumn("scope", F.col("corrected_scope"))
+    places = materialize(geography.scope_locations(listings))
+    candidates = Candidates.of(_fan_out(listings, places, keep_first, identity), listings, SPECIES)
+    new = new_species(store, candidates, order=identity)
+    SPECIES_ROWS.append(store, new, candidates.rows_read)
+
+    counts = _place_counts(places).toDF("corrected_scope", "location_count")
+    placed = lookup(held, counts, ["corrected_scope"], "left")
+    released, seen = materialize_measured(
+        placed.where("location_count > 0").select("scope", "reason").distinct(), count=F.count("*")
+    )
+    if seen["count"]:
+        store.revise(
+            REJECTED_LISTINGS,
+            released,
+            lambda stored: lookup(stored, released, released.columns, "left_anti"),
+        )
+
+    added = new.rows.groupBy(*identity).agg(
+        F.count("*").alias("rows_stored"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+    outcome = (
+        F.when(F.isnull("location_count"), "quarantined")
+        .when(F.isnull("rows_stored"), "known")
+        .otherwise("stored")
+    )
+    listed = ["src_pos", "scope", *counts.columns, *added.columns[2:], outcome.alias("outcome")]
+    report = placed.join(added, identity, "left").select(*listed)
+    return report.fillna(0, ["location_count", "rows_stored"])
 
 
 def preview_load(listings: DataFrame, geography: Geography, species: DataFrame) -> DataFrame:
@@ -117,31 +183,37 @@ def preview_load(listings: DataFrame, geography: Geography, species: DataFrame)
     )
 
 
-def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -> DataFrame:
-    """Rewrite ``species`` with the last listing of each name and location; return the changes."""
-    named = is_named(F.col("common_name"))
+def apply_assessments(store: Store, listings: DataFrame, geography: Geography) -> Merge:
+    """Give ``species``, flat or normalized, the last listing of each name and location.
+
+    Only partitions in which a label changes are rewritten. In a normalized store the listings are
+    encoded, after their unseen labels have been stored, and no fact is decoded.
+    """
+    named, table = is_named(F.col("common_name")), SPECIES_ROWS.as_stored(store)
     places = materialize(geography.scope_locations(listings))
-    _quarantine_unplaced(store, listings, places, F.when(~named, "no_name"))
-    newest = materialize(_fan_out(listings.where(named), places, keep_last))
-
-    assessment = F.struct(*_ASSESSMENT)
-    table = SPECIES_ROWS.as_stored(store)
-    stored = flat_species(store) if store.exists(table) else table.empty(store.spark)
-    concerned = narrowed_to(stored, newest, SPECIES_KEY)
-    before = concerned.groupBy(*SPECIES_KEY).agg(F.min_by(assessment, "id").alias("old"))
-    compared = materialize(lookup(newest, before, SPECIES_KEY, "left"))
-
-    is_new = F.isnull("old")
-    inserted = with_new_ids(store, table, compared.where(is_new).drop("old"), _LOAD_ORDER)
-    updates = compared.where(~is_new).select(*SPECIES_KEY, assessment.alias("new"))
-    updated = lookup(stored, updates, SPECIES_KEY, "left").withColumns(
-        {label: F.coalesce("new", assessment)[label] for label in _ASSESSMENT}
+    last = _fan_out(listings.where(named), places, keep_last, BY_POSITION)
+    newest, _ = concurrently(
+        store.spark,
+        lambda: Candidates.of(last, listings, SPECIES),
+        lambda: _quarantine_unplaced(store, listings, places, F.when(~named, "no_name")),
     )
-    SPECIES_ROWS.rewrite(store, stack([updated, inserted.rows]))
+    if SPECIES_ROWS.is_keyed(store):
+        newest = Candidates.of(SPECIES_ROWS.encode(store, newest.rows, "src_pos"), listings, table)
+    _, name, *labels, location = table.columns
+    absent = newest.absent_from(store, table, [name, location])
+    inserted = with_new_ids(store, table, absent, [*BY_POSITION, *_CITY_ORDER])
+    return upsert(store, table, newest, [name, location], labels, inserted)
 
-    return compared.where(~assessment.eqNullSafe(F.col("old"))).select(
-        *SPECIES_KEY,
-        *_ASSESSMENT,
-        F.col("old.red_list_category").alias("old_category"),
-        F.when(is_new, "inserted").otherwise("updated").alias("action"),
-    )
+
+def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -> DataFrame:
+    """`apply_assessments`, and return the names and locations that are new or have changed."""
+    merge = apply_assessments(store, listings, geography)
+    category = merge.table.columns[-2]
+    first = keep_first(merge.matched, SPECIES_KEY, ["id"]).where("changed")
+    updated = first.withColumn("old_category", F.col("old")[category])
+    if SPECIES_ROWS.is_keyed(store):
+        labels = store.read(CATEGORY_LABELS).toDF("id", "old_category")
+        updated = decode(first.withColumn("old", F.col("old")[category]), labels, "old", "left")
+    actions = {"updated": updated, "inserted": merge.inserted.rows}
+    changes = stack(rows.withColumn("action", F.lit(action)) for action, rows in actions.items())
+    return changes.select(*SPECIES_KEY, *_ASSESSMENT, "old_category", "action")

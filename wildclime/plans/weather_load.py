@@ -1,12 +1,15 @@
 """Loading forecasts into ``weather`` and ``weather_details``, one row per location and day."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup, stack
+from wildclime.operators.capping import scan_until_filled
+from wildclime.operators.joins import lookup
 from wildclime.operators.loading import Candidates, Load, append_numbered, quarantine, with_new_ids
+from wildclime.operators.merging import Merge, upsert
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.responses import ARRIVAL, FORECAST_KEY, at_locations, usable_forecasts
@@ -17,7 +20,7 @@ from wildclime.schemas import (
     WEATHER,
     WEATHER_DETAILS,
 )
-from wildclime.scratch import materialize
+from wildclime.scratch import materialize_with_span
 from wildclime.session import in_background
 from wildclime.sources.forecasts import (
     ITEM_DEFECTS,
@@ -119,6 +122,21 @@ def append_days(store: Store, days: Candidates, cap: int | None = None) -> Load:
     return append_numbered(store, WEATHER, new, days.rows_read)
 
 
+def load_days(
+    store: Store, locations: DataFrame, days_at: Callable[[DataFrame], Candidates], cap: int | None
+) -> Load:
+    """`append_days` for the ``days_at`` only as many of the first locations as fill the ``cap``."""
+
+    def attempt(first: DataFrame) -> tuple[tuple[Candidates, Numbered], int]:
+        days = days_at(first)
+        new = new_days(store, days, cap)
+        return (days, new), 0 if first is locations else new.rows.where("detail_added").count()
+
+    days, new = scan_until_filled(locations, "location_id", cap, attempt)
+    append_details(store, new)
+    return append_numbered(store, WEATHER, new, days.rows_read)
+
+
 def load_weather(
     store: Store,
     responses: DataFrame,
@@ -128,33 +146,30 @@ def load_weather(
     strict: bool = False,
     placeholders: Placeholders = Placeholders(),
 ) -> Load:
-    """Load a response log. Stored days never change, so a rerun adds nothing."""
-    days = logged_days(store, responses, locations, strict=strict, placeholders=placeholders)
-    return append_days(store, days, cap)
+    """Load a response log. Stored days never change, so a rerun adds nothing.
+
+    A capped run parses and checks only the responses of the locations that it reaches.
+    """
+
+    def days_at(first: DataFrame) -> Candidates:
+        log = responses
+        if first is not locations:
+            first, keys = materialize_with_span(first, "provider_key", probe=True)
+            log = lookup(log.where(keys), first.select("provider_key"), ["provider_key"], "left_semi")
+        return logged_days(store, log, first, strict=strict, placeholders=placeholders)
+
+    return load_days(store, locations, days_at, cap)
 
 
-def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Rewrite ``weather`` with the newest forecast of each day; return it with each ``action``.
+def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> Merge:
+    """Give ``weather`` the newest forecast of each day, rewriting only the days that change.
 
     An inserted day gets its details row too, as in a load.
     """
-    forecasts = usable_forecasts(store, responses, locations)
-    days = at_locations(keep_last(forecasts, FORECAST_KEY, ["fetched_at", *ARRIVAL]), locations)
-    newest = Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
+    with in_background(store.spark):
+        forecasts = usable_forecasts(store, responses, locations)
+        days = at_locations(keep_last(forecasts, FORECAST_KEY, ["fetched_at", *ARRIVAL]), locations)
+        newest = Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
     inserted = new_days(store, newest)
     append_details(store, inserted)
-
-    values = F.struct("temperature", "precipitation")
-    revisions = newest.rows.select(*DAY_KEY, values.alias("revision"))
-    merged_values = F.coalesce("revision", values)
-    revised = lookup(store.read_or_empty(WEATHER), revisions, DAY_KEY, "left").withColumns(
-        {
-            "action": F.when(merged_values.eqNullSafe(values), "kept").otherwise("updated"),
-            "temperature": merged_values["temperature"],
-            "precipitation": merged_values["precipitation"],
-        }
-    )
-    merged = stack([revised, inserted.rows.withColumn("action", F.lit("inserted"))])
-    merged = materialize(merged.select(*WEATHER.columns, "action"))
-    store.replace(WEATHER, merged)
-    return merged
+    return upsert(store, WEATHER, newest, DAY_KEY, ["temperature", "precipitation"], inserted)

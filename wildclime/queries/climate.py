@@ -30,8 +30,8 @@ def load_climate_capped(
     """Load anomalies in runs that end with the record that reaches ``cap`` new rows."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(CLIMATE)
-    offered = climate_load.climate_candidates(store, data.read(ANOMALY_RECORDS), Geography.of(data))
-    stored = repeated_runs(lambda n: climate_load.append_climate(store, offered, n), [cap] * runs)
+    inputs = data.read(ANOMALY_RECORDS), Geography.of(data)
+    stored = repeated_runs(lambda n: climate_load.load_climate(store, *inputs, cap=n), [cap] * runs)
     return stored.select("run_no", "src_pos", "region", "year", "location_id", "temp_anomaly")
 
 

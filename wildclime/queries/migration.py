@@ -61,6 +61,15 @@ def load_species_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert_assessments_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize the species, then merge the newest assessments; return all rows, decoded too."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store(SPECIES)
+    normalization.normalize_species(store)
+    merge = species_load.apply_assessments(store, data.read(SPECIES_RECORDS), Geography.of(data))
+    return merge.with_actions(normalization.decoded_species(store, how="left"))
+
+
 def load_climate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the climate table, then load the anomalies; return all rows with their region."""
     data = DataFolder(spark, data_dir)

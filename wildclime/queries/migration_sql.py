@@ -1,7 +1,13 @@
 """The results of the normalization jobs in DuckDB SQL."""
 
 from wildclime.queries.climate_sql import LOAD_CLIMATE
-from wildclime.queries.shared_sql import REGION_LIST, latest_weather, location_stats
+from wildclime.queries.shared_sql import (
+    MEMBERS,
+    PLACED_LISTINGS,
+    REGION_LIST,
+    latest_weather,
+    location_stats,
+)
 from wildclime.queries.species_sql import LOAD_SPECIES
 
 
@@ -35,6 +41,14 @@ def _after_load(table: str, added: str) -> str:
         UNION ALL BY NAME SELECT *, true AS is_new FROM ({added}))"""
 
 
+def _merged_key(label: str) -> str:
+    return f"""(SELECT key FROM (
+        SELECT {label} AS label, row_number() OVER (ORDER BY min((late, seen))) AS key
+        FROM (SELECT {label}, 0 AS late, id AS seen FROM species
+              UNION ALL SELECT {label}, 1, src_pos FROM newest)
+        GROUP BY {label}) WHERE label = merged.{label})"""
+
+
 NORMALIZE_SPECIES = _keyed_species("species")
 
 NORMALIZE_CLIMATE = _keyed_climate("climate")
@@ -45,6 +59,30 @@ SELECT keyed.*, common_name, population_status, red_list_category, is_new
 FROM ({_keyed_species("loaded")}) keyed JOIN loaded USING (id)
 """
 
+UPSERT_ASSESSMENTS_NORMALIZED = f"""
+WITH {MEMBERS}, {PLACED_LISTINGS},
+newest AS (
+    SELECT * FROM placed_listings WHERE common_name <> ''
+    QUALIFY row_number() OVER (PARTITION BY common_name, location_id ORDER BY src_pos DESC) = 1
+),
+merged AS (
+    SELECT coalesce(s.id, (SELECT coalesce(max(id), 0) FROM species) + row_number() OVER (
+            PARTITION BY s.id ORDER BY src_pos, member_pos, n.location_id)) AS id,
+        location_id, common_name,
+        if(src_pos IS NULL, s.population_status, n.population_status) AS population_status,
+        if(src_pos IS NULL, s.red_list_category, n.red_list_category) AS red_list_category,
+        CASE WHEN s.id IS NULL THEN 'inserted' WHEN src_pos IS NULL THEN 'kept'
+            WHEN n.population_status IS DISTINCT FROM s.population_status
+                OR n.red_list_category IS DISTINCT FROM s.red_list_category THEN 'updated'
+            ELSE 'kept' END AS action
+    FROM species s FULL JOIN newest n USING (common_name, location_id)
+)
+SELECT id, {_merged_key("common_name")} AS species_name_key,
+    {_merged_key("population_status")} AS population_status_key,
+    {_merged_key("red_list_category")} AS red_list_key, * EXCLUDE id
+FROM merged
+"""
+
 LOAD_CLIMATE_NORMALIZED = f"""
 WITH {_after_load("climate", LOAD_CLIMATE)}
 SELECT id, geo_key, region, loaded.year, loaded.temp_anomaly, loaded.location_id, is_new

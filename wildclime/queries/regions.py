@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wildclime.operators.loading import append_in_batches
+from wildclime.operators.manifest import manifest_of, with_id_ranges
 from wildclime.plans import categories, programs, region_store, scraping
 from wildclime.schemas import (
     ANOMALY_PAGES,
@@ -16,7 +17,8 @@ from wildclime.schemas import (
 from wildclime.scratch import scratch_folder
 from wildclime.sinks import write_counts_csv
 from wildclime.sources.counts import read_exported_counts
-from wildclime.sources.files import read_files
+from wildclime.sources.documents import read_documents, split_documents
+from wildclime.sources.snapshots import species_entries
 from wildclime.sources.tables import DataFolder
 from wildclime.vocabulary import FIRST_ASSESSED_KEY
 
@@ -26,7 +28,7 @@ def convert_anomaly_snapshots(
 ) -> DataFrame:
     """Convert the landed anomaly documents, or those of ``folder``, to JSON Lines."""
     data = DataFolder(spark, data_dir)
-    files = read_files(spark, folder) if folder else data.landed("anomalies")
+    files = read_documents(spark, folder) if folder else data.landed("anomalies")
     output = output or scratch_folder(spark, "anomaly-lines")
     return scraping.convert_anomaly_documents(data.trial_store(), files, output)
 
@@ -36,11 +38,17 @@ def convert_species_snapshots(
 ) -> DataFrame:
     """Convert the landed species documents, or those of ``folder``, to JSON Lines."""
     data = DataFolder(spark, data_dir)
-    files = read_files(spark, folder) if folder else data.landed("species")
+    files = read_documents(spark, folder) if folder else data.landed("species")
     output = output or scratch_folder(spark, "species-lines")
     return scraping.convert_species_documents(data.trial_store(), files, output)
 
 
+def split_species_documents(spark: SparkSession, data_dir: str, range_bytes: int = 4096) -> DataFrame:
+    """The listings of the landed species documents in order, each long one parsed in pieces."""
+    pieces = split_documents(DataFolder(spark, data_dir).landed("species"), range_bytes)
+    return species_entries(pieces).drop("text")
+
+
 def load_anomaly_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the anomaly snapshot files into an empty yearly fact table, and return the table."""
     data = DataFolder(spark, data_dir)
@@ -74,6 +82,15 @@ def resume_species_star_load(spark: SparkSession, data_dir: str, batch_size: int
     return append_in_batches(store, SPECIES_FACTS, facts, [batch_size, batch_size, None])
 
 
+def resume_snapshot_load(spark: SparkSession, data_dir: str, batch_size: int = 25) -> DataFrame:
+    """Load the anomaly documents in two small runs and the rest; return each file's ids."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    for size in (batch_size, batch_size, None):
+        region_store.load_anomaly_files(store, data.landed("anomalies"), size)
+    return with_id_ranges(store.read(manifest_of(YEARLY_ANOMALIES))).drop("digest")
+
+
 def build_region_store(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Build the star schema, run the build again, and count the facts per dimension row."""
     data = DataFolder(spark, data_dir)

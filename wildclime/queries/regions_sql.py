@@ -13,7 +13,7 @@ from wildclime.queries.shared_sql import (
     valid_anomalies,
 )
 
-_ANOMALY_ENTRIES = f"""
+ANOMALY_ENTRIES = f"""
 anomaly_entries AS (
     SELECT file_id, pos, entry ->> 0 AS region, entry ->> 1 AS year, entry ->> 2 AS anomaly
     FROM (SELECT file_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS pos
@@ -33,7 +33,7 @@ species_entries AS (
 )"""
 
 CONVERT_ANOMALY_SNAPSHOTS = f"""
-WITH {_ANOMALY_ENTRIES}
+WITH {ANOMALY_ENTRIES}
 SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY pos) - 1 AS src_pos,
     region, year, anomaly
 FROM anomaly_entries
@@ -47,6 +47,14 @@ FROM (SELECT *, min(place) OVER name AS first_place FROM species_entries
       WINDOW name AS (PARTITION BY file_id, scientific_name) QUALIFY place = max(place) OVER name)
 """
 
+SPLIT_SPECIES_DOCUMENTS = f"""
+WITH {_SPECIES_ENTRIES}
+SELECT file_id, place[2] AS entry_pos, * EXCLUDE (file_id, place) FROM species_entries
+UNION ALL BY NAME
+SELECT file_id, 'corrupt_file' AS reason
+FROM landed_files ANTI JOIN {json_documents("species", "OBJECT")} USING (file_id)
+WHERE kind = 'species'
+"""
 
 SPECIES_VALUES = f"""scientific_name AS species, common_name,
     coalesce(list_position({TREND_LIST}, population_status) - 1, 0)::BIGINT
@@ -62,7 +70,7 @@ FROM (SELECT *, min({place}) OVER name AS first_place FROM {source}
 
 
 LOAD_ANOMALY_STAR = f"""
-WITH {_ANOMALY_ENTRIES}, {valid_anomalies("anomaly_entries")}
+WITH {ANOMALY_ENTRIES}, {valid_anomalies("anomaly_entries")}
 SELECT row_number() OVER (ORDER BY file_id, pos) AS id, ({REGION_ID})::BIGINT AS region_id,
     year, anomaly
 FROM valid_anomalies
@@ -84,6 +92,15 @@ RESUME_SPECIES_STAR_LOAD = f"""
 SELECT *, {_RUN_NO} FROM ({_species_facts("species_records", "src_pos")})
 """
 
+RESUME_SNAPSHOT_LOAD = f"""
+WITH {ANOMALY_ENTRIES}, {valid_anomalies("anomaly_entries")}
+SELECT file_id, count(id) AS facts, min(id) AS first_id, max(id) AS last_id
+FROM landed_files
+LEFT JOIN (SELECT file_id, row_number() OVER (ORDER BY file_id, pos) AS id FROM valid_anomalies)
+    USING (file_id)
+WHERE kind = 'anomalies' GROUP BY file_id
+"""
+
 _FACTS = f"yearly AS ({LOAD_ANOMALY_STAR}), listed AS ({LOAD_SPECIES_STAR})"
 
 BUILD_REGION_STORE = f"""

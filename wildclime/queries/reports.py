@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.operators.joins import stack
-from wildclime.plans import audit, categories, forecast_cache, habitats, programs, reports
+from wildclime.plans import audit, categories, forecast_cache, habitats, programs, repair, reports
 from wildclime.plans.fetching import replay
 from wildclime.plans.geography import Geography
 from wildclime.schemas import (
@@ -32,6 +32,15 @@ def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.location_stats(*map(DataFolder(spark, data_dir).read, CITY_TABLES))
 
 
+def location_stats_bucketed(
+    spark: SparkSession, data_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Bucket the two weather tables alike, by default one per core, and join them in place."""
+    store = DataFolder(spark, data_dir).trial_store(*CITY_TABLES)
+    programs.bucket_weather(store, buckets or spark.sparkContext.defaultParallelism)
+    return programs.stored_location_stats(store)
+
+
 def location_stats_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -91,6 +100,12 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.integrity_findings(data.trial_store(*CITY_TABLES), data.read(LOCATIONS))
 
 
+def repair_city_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the rows that break a reference or a key, correct labels, and list both."""
+    data = DataFolder(spark, data_dir)
+    return repair.repair_city_store(data.trial_store(*CITY_TABLES), data.read(LOCATIONS))
+
+
 def store_catalog(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Create the missing tables, which is safe to repeat, and describe every table."""
     store = DataFolder(spark, data_dir).trial_store(*CITY_TABLES)

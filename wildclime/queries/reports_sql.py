@@ -12,6 +12,7 @@ from wildclime.queries.shared_sql import (
     latest_weather,
     location_stats,
     new_days,
+    trimmed,
 )
 
 
@@ -170,3 +171,43 @@ all_details AS (
 SELECT location_id, city, avg_temp, species_count, recent_temp_anomaly, avg_wind_speed
 FROM ({location_stats("all_weather", "all_details")}) LEFT JOIN locations USING (location_id)
 """
+
+LOCATION_STATS_BUCKETED = LOCATION_STATS
+
+
+def _standard(label: str, labels: str) -> str:
+    plain = f"strlen({trimmed(label)}) = length({trimmed(label)})"
+    same = f"lower(name) = lower({trimmed(label)})"
+    return f"coalesce([name FOR name IN {labels} IF {same} AND {plain}][1], {label})"
+
+
+def _faults(table: str, row_id: str, key: str, more: str = "") -> str:
+    return f"""
+SELECT '{table}' AS table_name, {row_id} AS id, location_id, CASE
+    WHEN location_id NOT IN (SELECT location_id FROM locations) THEN 'unknown_location'
+    WHEN {key} IS NOT NULL AND {row_id} > min({row_id}) OVER (PARTITION BY location_id, {key})
+        THEN 'repeat'
+    {more} END AS action
+FROM {table} t"""
+
+
+_ORPHAN = """WHEN NOT EXISTS (FROM weather w WHERE w.location_id = t.location_id AND w.date = t.date)
+    THEN 'orphan'"""
+_RELABELLED = "WHEN id IN (SELECT id FROM corrected) THEN 'relabelled'"
+
+REPAIR_CITY_STORE = f"""
+WITH corrected AS (
+    SELECT id, {_standard("population_status", TREND_LIST)} AS trend,
+        {_standard("red_list_category", CATEGORY_LIST)} AS category
+    FROM species WHERE trend <> population_status OR category <> red_list_category
+),
+faults AS (
+    {_faults("weather", "weather_id", "date")}
+    UNION ALL {_faults("weather_details", "id", "date", _ORPHAN)}
+    UNION ALL {_faults("species", "id", "common_name", _RELABELLED)}
+    UNION ALL {_faults("climate", "id", "(region, year)")}
+)
+SELECT faults.*, trend AS population_status, category AS red_list_category
+FROM faults LEFT JOIN corrected ON action = 'relabelled' AND faults.id = corrected.id
+WHERE action IS NOT NULL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wildclime.operators.loading import repeated_runs
 from wildclime.plans import geography, listings, species_load
 from wildclime.plans.geography import Geography
-from wildclime.schemas import SPECIES, SPECIES_RECORDS
+from wildclime.schemas import REJECTED_LISTINGS, SPECIES, SPECIES_RECORDS
 from wildclime.sources.tables import DataFolder
 
 
@@ -42,8 +42,8 @@ def load_species_capped(
     """Load listings in runs of at most ``cap`` new rows; return what each run stored."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(SPECIES)
-    offered = species_load.species_candidates(store, data.read(SPECIES_RECORDS), Geography.of(data))
-    stored = repeated_runs(lambda n: species_load.append_species(store, offered, n), [cap] * runs)
+    inputs = data.read(SPECIES_RECORDS), Geography.of(data).prepared()
+    stored = repeated_runs(lambda n: species_load.load_species(store, *inputs, cap=n), [cap] * runs)
     return stored.select("run_no", "src_pos", "location_id", "common_name", "red_list_category")
 
 
@@ -61,6 +61,16 @@ def upsert_species_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return species_load.merge_assessments(store, records, Geography.of(data))
 
 
+def replay_quarantined_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the listings, then load the rejected ones again under their suggested scopes."""
+    data = DataFolder(spark, data_dir)
+    store, places = data.trial_store(SPECIES), Geography.of(data).prepared()
+    species_load.load_species(store, data.read(SPECIES_RECORDS), places)
+    suggestions = geography.scope_suggestions(store.read(REJECTED_LISTINGS), places)
+    corrections = suggestions.withColumnRenamed("suggestion", "corrected_scope")
+    return species_load.replay_quarantine(store, corrections, places)
+
+
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How species listed more than once moved between their first and last category."""
     return listings.category_moves(DataFolder(spark, data_dir).read(SPECIES_RECORDS))

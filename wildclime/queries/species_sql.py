@@ -100,6 +100,39 @@ WHERE o.id IS NULL OR n.population_status IS DISTINCT FROM o.population_status
     OR n.red_list_category IS DISTINCT FROM o.red_list_category
 """
 
+REPLAY_QUARANTINED_LISTINGS = f"""
+WITH {MEMBERS}, {PLACED_LISTINGS},
+loaded AS (SELECT * FROM species UNION ALL BY NAME SELECT * FROM ({LOAD_SPECIES})),
+held AS (
+    SELECT r.*, suggestion AS corrected_scope
+    FROM (FROM species_records ANTI JOIN scope_places USING (scope)) r
+    LEFT JOIN ({SUGGEST_SCOPE_MATCHES}) USING (scope)
+),
+corrected_places AS (
+    SELECT area AS corrected_scope, location_id, member_pos FROM members WHERE kind = 'scope'
+    UNION ALL
+    SELECT corrected_scope, min(location_id), 1
+    FROM (SELECT corrected_scope FROM held
+          EXCEPT SELECT area FROM area_cities WHERE kind = 'scope' AND len(cities) > 0)
+    JOIN locations ON contains(city, corrected_scope) GROUP BY corrected_scope
+),
+added AS (
+    SELECT src_pos, (SELECT coalesce(max(id), 0) FROM loaded)
+        + row_number() OVER (ORDER BY src_pos, member_pos, location_id) AS id
+    FROM (SELECT * FROM held JOIN corrected_places USING (corrected_scope)
+          QUALIFY row_number() OVER (PARTITION BY common_name, location_id ORDER BY src_pos) = 1) l
+    ANTI JOIN loaded s
+        ON s.location_id = l.location_id AND s.common_name IS NOT DISTINCT FROM l.common_name
+)
+SELECT *, CASE WHEN location_count = 0 THEN 'quarantined' WHEN rows_stored > 0 THEN 'stored'
+    ELSE 'known' END AS outcome
+FROM (SELECT src_pos, scope, corrected_scope,
+          (SELECT count(*) FROM corrected_places p WHERE p.corrected_scope = held.corrected_scope)
+              AS location_count,
+          count(id) AS rows_stored, min(id) AS first_id, max(id) AS last_id
+      FROM held LEFT JOIN added USING (src_pos) GROUP BY src_pos, scope, corrected_scope)
+"""
+
 CATEGORY_TRANSITIONS = f"""
 SELECT {CATEGORY_LIST}[a + 1] AS from_category, {CATEGORY_LIST}[b + 1] AS to_category,
     CASE WHEN a = b THEN 'same' WHEN a < 2 OR b < 2 THEN 'unassessed'

@@ -10,7 +10,9 @@ from wildclime.plans.geography import Geography
 from wildclime.schemas import (
     ANOMALY_RECORDS,
     CLIMATE,
+    FILE_LEDGER,
     FORECAST_RESPONSES,
+    LANDED_FILES,
     LOCATIONS,
     SPECIES,
     SPECIES_FACTS,
@@ -47,6 +49,14 @@ def stream_region_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_store.all_facts(yearly, species, ["streamed"])
 
 
+def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot and cache files as they land, each once, and return the ledger."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    backfill(data, [LANDED_FILES], partial(loads.ingest_files, store), in_order=True)
+    return store.read_or_empty(FILE_LEDGER).drop("digest")
+
+
 def stream_append_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the response log into the weather tables, and return the days added."""
     data = DataFolder(spark, data_dir)

@@ -1,12 +1,15 @@
 """The final states of the streaming jobs in DuckDB SQL, which equal those of batch jobs."""
 
 from wildclime.queries.regions_sql import (
+    ANOMALY_ENTRIES,
     CATEGORY_COUNTS_EXPORT,
+    CONVERT_SPECIES_SNAPSHOTS,
     LOAD_ANOMALY_STAR,
     LOAD_SPECIES_STAR,
     SPECIES_VALUES,
 )
 from wildclime.queries.shared_sql import (
+    FILE_CACHE,
     FORECASTS,
     NEW_SPECIES,
     REGION_ID,
@@ -37,6 +40,31 @@ SELECT * EXCLUDE src_pos, src_pos IS NOT NULL AS streamed FROM (
     FROM first_listings ANTI JOIN listed USING (species))
 """
 
+STREAM_LANDED_FILES = f"""
+WITH {ANOMALY_ENTRIES}, {valid_anomalies("anomaly_entries")}, {FILE_CACHE},
+judged AS (
+    SELECT file_id, kind, CASE
+        WHEN kind NOT IN ('anomalies', 'species', 'forecast_cache') THEN 'ignored'
+        WHEN json_type(TRY_CAST(content AS JSON))
+            IS DISTINCT FROM if(kind = 'anomalies', 'ARRAY', 'OBJECT') THEN 'corrupt'
+        WHEN file_id > min(file_id) OVER (PARTITION BY kind, content) THEN 'repeat'
+        ELSE 'loaded' END AS status
+    FROM landed_files
+),
+added AS (
+    SELECT file_id, row_number() OVER (ORDER BY file_id, pos) AS id, year
+    FROM valid_anomalies JOIN judged USING (file_id) WHERE status = 'loaded'
+    UNION ALL
+    SELECT file_id, row_number() OVER (ORDER BY file_id), NULL
+    FROM (SELECT min(file_id) AS file_id FROM ({CONVERT_SPECIES_SNAPSHOTS}) GROUP BY scientific_name)
+    UNION ALL
+    SELECT file_id, NULL, NULL FROM file_cache
+)
+SELECT file_id, kind, status, count(added.file_id) AS rows_stored, min(id) AS first_id,
+    max(id) AS last_id, max(year) AS newest_year
+FROM judged LEFT JOIN added USING (file_id) GROUP BY ALL
+"""
+
 STREAM_APPEND_WEATHER = f"""
 WITH {FORECASTS} SELECT * FROM first_forecasts ANTI JOIN weather USING (location_id, date)
 """

@@ -122,8 +122,8 @@ def load_weather_capped(
     """Load the response log in runs of at most ``cap`` new pairs; return what each run stored."""
     data = DataFolder(spark, data_dir)
     store = data.trial_store(WEATHER, WEATHER_DETAILS)
-    days = weather_load.logged_days(store, data.documents(FORECAST_RESPONSES), data.read(LOCATIONS))
-    stored = repeated_runs(lambda size: weather_load.append_days(store, days, size), [cap] * runs)
+    inputs = data.documents(FORECAST_RESPONSES), data.read(LOCATIONS)
+    stored = repeated_runs(lambda n: weather_load.load_weather(store, *inputs, cap=n), [cap] * runs)
     counted = F.col("detail_added").alias("counted")
     return stored.select("run_no", "location_id", "date", "temperature", counted)
 
@@ -142,6 +142,20 @@ def resume_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_revised_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the weather table so that each day's newest revision wins."""
     data = DataFolder(spark, data_dir)
-    log = data.documents(FORECAST_RESPONSES)
-    merged = weather_load.merge_revisions(data.trial_store(WEATHER), log, data.read(LOCATIONS))
-    return merged.drop("humidity")
+    store, log = data.trial_store(WEATHER), data.documents(FORECAST_RESPONSES)
+    merge = weather_load.merge_revisions(store, log, data.read(LOCATIONS))
+    return merge.with_actions(store.read(WEATHER)).drop("humidity")
+
+
+def revised_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the log; show per day what changed and whether its partition had to be rewritten."""
+    data = DataFolder(spark, data_dir)
+    store, log = data.trial_store(WEATHER), data.documents(FORECAST_RESPONSES)
+    merge = weather_load.merge_revisions(store, log, data.read(LOCATIONS))
+    actions = ("kept", "updated", "inserted")
+    return (
+        merge.with_actions(store.read(WEATHER))
+        .groupBy("date")
+        .agg(*(F.count_if(F.col("action") == name).alias(f"rows_{name}") for name in actions))
+        .withColumn("rewritten", F.col("date").cast("string").isin(merge.partitions))
+    )

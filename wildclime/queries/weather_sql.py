@@ -160,3 +160,10 @@ SELECT coalesce(w.weather_id, (SELECT coalesce(max(weather_id), 0) FROM weather)
         ELSE 'updated' END AS action
 FROM weather w FULL JOIN newest n USING (location_id, date)
 """
+
+REVISED_WEATHER_DAYS = f"""
+SELECT date, count(*) FILTER (action = 'kept') AS rows_kept,
+    count(*) FILTER (action = 'updated') AS rows_updated,
+    count(*) FILTER (action = 'inserted') AS rows_inserted, rows_updated > 0 AS rewritten
+FROM ({UPSERT_REVISED_FORECASTS}) GROUP BY date
+"""

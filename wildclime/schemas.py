@@ -11,12 +11,25 @@ class Table:
         self.name = name
         self.types = types
         self.sort_key: tuple[str, ...] = ()
+        self.partition_key = self.id_column
 
     def sorted_by(self, *columns: str) -> "Table":
-        """Have stored files sorted by these columns, so that lookups by them skip most pages."""
+        """Have stored files sorted by these columns, so that lookups by them skip most pages.
+
+        The first also becomes the `partitioned_by` column, which otherwise is the id.
+        """
         self.sort_key = columns
+        return self.partitioned_by(columns[0])
+
+    def partitioned_by(self, column: str) -> "Table":
+        """Have merges rewrite by this column: whole days of a date, or else by its hash."""
+        self.partition_key = column
         return self
 
+    @property
+    def has_daily_partitions(self) -> bool:
+        return self.types[self.partition_key] == "date"
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -47,6 +60,7 @@ _LABELS = {"common_name": "string", "population_status": "string", "red_list_cat
 _LISTING = {"scientific_name": "string", **_LABELS, "scope": "string"}
 
 DAY_KEY = list(_DAY)
+BY_POSITION = ("src_pos",)
 
 # Lookups
 LOCATIONS = Table("locations", location_id="bigint", provider_key="string", city="string")
@@ -95,6 +109,11 @@ CLIMATE = Table(
     "climate", id="bigint", region="string", year="int", temp_anomaly="double", location_id="bigint"
 ).sorted_by("region", "year")
 CITY_TABLES = (WEATHER, WEATHER_DETAILS, SPECIES, CLIMATE)
+# By table name, where a repair keeps the rows that it removes.
+ARCHIVES = {
+    table.name: Table(f"archived_{table.name}", **table.types, action="string")
+    for table in CITY_TABLES
+}
 FORECAST_CACHE = Table(
     "forecast_cache",
     cache_key="string",
@@ -139,6 +158,17 @@ SPECIES_FACTS = Table(
     geo_key="bigint",
     red_list_key="bigint",
 ).sorted_by("species")
+FILE_LEDGER = Table(
+    "file_ledger",
+    file_id="bigint",
+    kind="string",
+    status="string",
+    rows_stored="bigint",
+    first_id="bigint",
+    last_id="bigint",
+    newest_year="int",
+    digest="string",
+).sorted_by("digest")
 
 # Quarantine: input that a job could not use, with where it came from and why.
 REJECTED_FORECASTS = Table(
@@ -153,7 +183,10 @@ REJECTED_CACHE_ITEMS = Table(
     "rejected_cache_items", cache_key="string", item_pos="int", item="string", reason="string"
 )
 REJECTED_ANOMALIES = Table("rejected_anomalies", **ANOMALY_RECORDS.types, reason="string")
-REJECTED_LISTINGS = Table("rejected_listings", **SPECIES_RECORDS.types, reason="string")
+REJECTED_LISTINGS = Table(
+    "rejected_listings", **SPECIES_RECORDS.types, reason="string"
+).partitioned_by("scope")
+REJECTED_FILES = Table("rejected_files", **LANDED_FILES.types, reason="string")
 REJECTED_ANOMALY_ENTRIES = Table(
     "rejected_anomaly_entries", file_id="bigint", entry_pos="int", text="string", reason="string"
 )

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
+from wildclime.schemas import Table
 
-_LISTED_VALUES = 100
+# Up to this many values each skip pages, and up to that many, of limited size, whole row groups.
+_COMPARED_VALUES = 100
+_LISTED_VALUES, _LISTED_BYTES = 5000, 4 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -67,11 +70,38 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def materialize_with_span(rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
+class GrowingTable:
+    """A scratch table that is written part by part, and read in one scan however many there are."""
+
+    def __init__(self, spark: SparkSession, table: Table) -> None:
+        self._spark, self._table = spark, table
+        self._folder = scratch_folder(spark, table.name)
+        self.parts = 0
+
+    def add(self, rows: DataFrame, /, **measures: Column) -> tuple[int, dict]:
+        """Compute ``rows`` once as the next part; return its number and their aggregates."""
+        observation = Observation()
+        named = (measure.alias(name) for name, measure in measures.items())
+        observed = self._table.conform(rows).observe(observation, *named)
+        observed.write.parquet(f"{self._folder}/{self.parts}")
+        self.parts += 1
+        return self.parts - 1, observation.get
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        folders = [f"{self._folder}/{n}" for n in (range(self.parts) if parts is None else parts)]
+        if not folders:
+            return self._table.empty(self._spark)
+        return self._spark.read.schema(self._table.ddl).parquet(*folders)
+
+
+def materialize_with_span(
+    rows: DataFrame, column: str, *, probe: bool = False
+) -> tuple[DataFrame, Column]:
     """Like `materialize`, also returning a filter that every value in one column passes.
 
     Applied to a stored table that is sorted by the column, the filter lets the scan skip what
-    cannot concern these rows. It lists the values if they are few, and else gives their range.
+    cannot concern these rows. It names the values if they are few, and else gives their range. To
+    ``probe`` the Bloom filters and dictionaries of the row groups, it lists up to some thousands.
     """
     value = F.col(column)
     rows, seen = materialize_measured(
@@ -80,16 +110,23 @@ def materialize_with_span(rows: DataFrame, column: str) -> tuple[DataFrame, Colu
         high=F.max(value).cast("string"),
         nulls=F.bool_or(value.isNull()),
         distinct=F.approx_count_distinct(value, 0.2),
+        longest=F.zeroifnull(F.max(F.octet_length(value.cast("string")))) if probe else F.lit(0),
     )
     name, sql_type = f"`{column}`", rows.schema[column].dataType.simpleString()
 
     def literal(text: str | None) -> str:
         return "NULL" if text is None else f"CAST(STRING(X'{text.encode().hex()}') AS {sql_type})"
 
-    if seen["low"] != seen["high"] and seen["distinct"] <= _LISTED_VALUES:
+    def literals() -> list[str]:
+        texts = rows.select(value.cast("string")).dropna().distinct().collect()
+        return [literal(text) for (text,) in texts]
+
+    distinct = seen["distinct"] if seen["low"] != seen["high"] else 0
+    if 0 < distinct <= _COMPARED_VALUES:
         # Parquet skips pages by each term of an OR, but by only the two ends of an IN.
-        texts = rows.select(value.cast("string")).distinct().collect()
-        tests = [f"{name} = {literal(text)}" for (text,) in texts]
+        tests = [f"{name} = {listed}" for listed in literals()]
+    elif probe and 0 < distinct <= min(_LISTED_VALUES, _LISTED_BYTES // (seen["longest"] + 1)):
+        tests = [f"{name} IN ({', '.join(literals())})"]
     else:
         tests = [f"{name} >= {literal(seen['low'])} AND {name} <= {literal(seen['high'])}"]
     if seen["nulls"]:

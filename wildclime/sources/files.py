@@ -1,20 +1,35 @@
 """Whole files as rows, for formats that are one document per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildclime.filesystem import FileSystem
 from wildclime.operators.numbering import number_rows
 from wildclime.schemas import Table
 
 FILES = Table("files", file_id="bigint", content="string")
 
 
-def read_files(spark: SparkSession, path: str, *, missing_ok: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, from 1 in path order, and ``content``, which is null unless valid UTF-8."""
-    if missing_ok and not FileSystem(spark, path).exists(path):
-        return FILES.empty(spark)
+    return with_contents(list_files(spark, path), path)
+
+
+def file_path() -> Column:
+    """The path of a row's file, which every file format spells the same way."""
+    return F.col("_metadata.file_path").alias("path")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id``, ``path`` and ``length``, without opening a file."""
     files = spark.read.format("binaryFile").load(path)
-    ids = number_rows(files.select("path"), ["path"], "file_id").rows
-    content = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.join(ids, "path").select("file_id", content.alias("content"))
+    listing = files.select(F.col("path").alias("name"), file_path(), "length")
+    return number_rows(listing, ["name"], "file_id").rows.drop("name")
+
+
+def with_contents(listing: DataFrame, path: str, longest: int | None = None) -> DataFrame:
+    """``file_id`` and ``content`` of the listed files. Any beyond ``longest`` bytes stay closed."""
+    files = listing.sparkSession.read.format("binaryFile").load(path)
+    if longest is not None:
+        files = files.where(F.col("length") <= longest)
+    content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
+    return files.select(file_path(), content).join(listing, "path").select(*FILES.columns)

@@ -15,7 +15,7 @@ from wildclime.functions.json_text import (
 )
 from wildclime.functions.parsing import local_date
 from wildclime.operators.survivors import keep_last
-from wildclime.sources.files import read_files
+from wildclime.sources.documents import document_entries, read_documents
 from wildclime.vocabulary import (
     FORECAST_DAYS,
     PLACEHOLDER_HUMIDITY,
@@ -95,7 +95,7 @@ def item_defect(item: Column) -> Column:
 
 def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     """The cache files of a folder. A missing folder is an empty cache."""
-    return read_files(spark, folder, missing_ok=True)
+    return read_documents(spark, folder, missing_ok=True)
 
 
 def cache_file_entries(files: DataFrame) -> DataFrame:
@@ -104,6 +104,11 @@ def cache_file_entries(files: DataFrame) -> DataFrame:
     A cache file is a JSON object from cache key to forecast items. A corrupt one is empty, and
     a key repeated within a file counts by its last occurrence.
     """
+    return last_members(cache_file_members(files).where(F.isnull("reason")))
+
+
+def cache_file_members(files: DataFrame) -> DataFrame:
+    """Each ``cache_key`` with its ``items`` as written, or a corrupt file's row with a ``reason``."""
     content = F.col("content")
     written = object_members(content, "array<string>")
     without_strings = F.zip_with(
@@ -112,11 +117,14 @@ def cache_file_entries(files: DataFrame) -> DataFrame:
         lambda one, bare: one.withField("value", unless_strings(one["value"], bare["value"])),
     )
     parsed = F.when(has_quotes_in_strings(content), without_strings).otherwise(written)
-    members = files.select("file_id", F.posexplode(parsed)).select(
-        "file_id", "pos", F.col("col.key").alias("cache_key"), F.col("col.value").alias("items")
-    )
-    entries = keep_last(members, ["file_id", "cache_key"], ["pos"])
-    return entries.where(F.col("items").isNotNull()).drop("pos")
+    key, items = F.col("entry.key").alias("cache_key"), F.col("entry.value").alias("items")
+    return document_entries(files, parsed).select("file_id", "entry_pos", key, items, "reason")
+
+
+def last_members(members: DataFrame) -> DataFrame:
+    """Of the `cache_file_members` of sound files, each key's last in its file if that is an array."""
+    entries = keep_last(members.drop("reason"), ["file_id", "cache_key"], ["entry_pos"])
+    return entries.where(F.col("items").isNotNull()).drop("entry_pos")
 
 
 def cached_forecasts(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ of JSON Lines files that a cluster can split, and each record carries its ``src_
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.functions.json_text import array_elements, object_members
@@ -16,7 +16,7 @@ from wildclime.operators.joins import lookup
 from wildclime.operators.numbering import number_rows
 from wildclime.operators.survivors import keep_last
 from wildclime.schemas import ANOMALY_FILE_LINES, SPECIES_FILE_LINES, Table
-from wildclime.sources.files import read_files
+from wildclime.sources.documents import document_entries, read_documents
 
 Layout = Literal["lines", "document"]
 
@@ -34,19 +34,6 @@ def read_json_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame
     return spark.read.json(folder, schema=table.ddl, mode="FAILFAST")
 
 
-def _entries(files: DataFrame, parts: Column) -> DataFrame:
-    """One row per ``entry`` of each document, and for a corrupt file one row with its ``text``."""
-    corrupt = F.isnull("parts")
-    return (
-        files.withColumn("parts", parts)
-        .withColumn("text", F.when(corrupt, F.col("content")))
-        .withColumn("reason", F.when(corrupt, "corrupt_file"))
-        .select("file_id", "text", "reason", F.posexplode_outer("parts").alias("pos", "entry"))
-        .where(F.isnotnull("pos") | F.isnotnull("reason"))
-        .withColumn("entry_pos", F.col("pos") + 1)
-    )
-
-
 def anomaly_entries(files: DataFrame) -> DataFrame:
     """The ``[region, year, anomaly]`` entries of anomaly documents, as text, by ``entry_pos``.
 
@@ -55,7 +42,7 @@ def anomaly_entries(files: DataFrame) -> DataFrame:
     """
     region, year, anomaly = (F.get("entry", i) for i in range(3))
     misshapen = ~F.array_size("entry").eqNullSafe(3) | region.isNull()
-    return _entries(files, array_elements(F.col("content"), "array<string>")).select(
+    return document_entries(files, array_elements(F.col("content"), "array<string>")).select(
         "file_id",
         "entry_pos",
         region.alias("region"),
@@ -72,7 +59,7 @@ def species_entries(files: DataFrame) -> DataFrame:
     A file that is no valid JSON object gives a single row with a ``reason`` and its ``text``.
     """
     fields = ", ".join(f"`{field}`: string" for field in LISTING_FIELDS.values())
-    return _entries(files, object_members(F.col("content"), f"struct<{fields}>")).select(
+    return document_entries(files, object_members(F.col("content"), f"struct<{fields}>")).select(
         "file_id",
         "entry_pos",
         F.col("entry.key").alias("scientific_name"),
@@ -118,14 +105,14 @@ def read_anomaly_snapshots(spark: SparkSession, folder: str, layout: Layout) ->
     """A folder of anomaly snapshots, as the same rows in either layout."""
     if layout == "lines":
         return read_json_lines(spark, folder, ANOMALY_FILE_LINES)
-    return anomaly_lines(_well_formed(anomaly_entries(read_files(spark, folder))))
+    return anomaly_lines(_well_formed(anomaly_entries(read_documents(spark, folder))))
 
 
 def read_species_snapshots(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """A folder of species snapshots, as the same rows in either layout."""
     if layout == "lines":
         return read_json_lines(spark, folder, SPECIES_FILE_LINES)
-    return species_lines(_well_formed(species_entries(read_files(spark, folder))))
+    return species_lines(_well_formed(species_entries(read_documents(spark, folder))))
 
 
 def as_records(snapshots: DataFrame) -> DataFrame:

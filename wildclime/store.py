@@ -1,124 +1,295 @@
-"""A folder of Parquet tables that loads append to and migrations replace."""
+"""A folder of Parquet tables that loads append to, merges revise and migrations replace."""
 
+import json
+import math
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
+from wildclime.layout import (
+    Layout,
+    Partitioning,
+    append_buckets,
+    parquet_options,
+    partition_name,
+    read_buckets,
+    read_partitions,
+)
 from wildclime.schemas import Table
 
 FILE_BYTES = 256 << 20
+PARTITION_ROWS = 2_000_000
 
 _COMPLETE = "_COMPLETE"
-_VERSIONS_KEPT = 2
 _LARGEST_ID = "_LARGEST_ID"
-# Parquet can skip single pages of a sorted column, so small ones keep a lookup small.
-_PAGE_ROWS = 2000
 
 
 class Store:
     """Parquet tables at ``<root>/<table>/v<n>``, with one writer per table at a time.
 
-    The current version of a table is the highest one marked complete. Replacing a table writes
-    the next version beside it, so a job that stops at any point leaves either all the old rows
-    or all the new ones.
+    The current version of a table is the highest one marked complete. Replacing a table, or some
+    of its partitions, writes the next version beside it, so a job that stops at any point leaves
+    either all the old rows or all the new ones.
 
     ``base`` maps table names to rows that the store starts from. They are neither copied nor
     changed: additions go to version 0 below ``root`` and are read together with them. That lets
     a job run against read-only tables of any size.
+
+    ``partition_rows`` is the size that hash partitions start with, and ``group_rows`` that of the
+    row groups, which a lookup of many keys reads or skips whole.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, base: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Mapping[str, DataFrame] | None = None,
+        *,
+        partition_rows: int = PARTITION_ROWS,
+        group_rows: int = 250_000,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._base = dict(base or {})
+        self._partition_rows, self._group_rows = partition_rows, group_rows
         self._files = FileSystem(spark, self.root)
-        self._known_columns: dict[str, list[str]] = {}
-        self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._layouts: dict[str, Layout] = {}
+        self._own_versions: dict[str, list[int]] = defaultdict(list)
 
     def table_names(self) -> list[str]:
         names = {*self._base, *self._files.names_in(self.root)}
-        return sorted(name for name in names if self._version(name) is not None)
+        return sorted(name for name in names if self._current(name))
 
     def exists(self, table: Table) -> bool:
-        return self._version(table.name) is not None
+        return self._current(table.name) is not None
+
+    def layout(self, table: Table) -> Layout:
+        """The current version of whatever is stored under the table's name."""
+        if layout := self._current(table.name):
+            return layout
+        raise LookupError(f"there is no table {table.name} in {self.root}")
 
     def columns(self, table: Table) -> list[str]:
         """The columns stored under the table's name, which a migration may have changed."""
-        return self._columns(table.name, self._existing_version(table))
+        return self.layout(table).columns
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored now. Later appends do not show in the returned frame."""
-        version = self._matching_version(table)
-        folder = self._folder(table.name, version)
-        if version == 0 and self._files.names_in(folder) in ([], [_LARGEST_ID]):
-            return self._base[table.name]
-        written = self.spark.read.schema(table.ddl).parquet(folder)
-        return written if version else self._base[table.name].unionByName(written)
+        return self._read(table, self._matching(table))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.exists(table) else table.empty(self.spark)
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`read_or_empty` without the hash partitions in which none of ``rows`` would lie."""
+        if not self.exists(table):
+            return table.empty(self.spark)
+        layout = self._matching(table)
+        several = (layout.hash_partitions or 1) > 1
+        return self._read(table, layout, _partitions_of(table, layout, rows) if several else None)
+
     def ensure(self, table: Table) -> None:
         """Create the table empty, with its declared types, unless it exists."""
         if not self.exists(table):
             self.replace(table, table.empty(self.spark))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, creating it if it is absent."""
+        """Add rows to the table, in its partitions or buckets, creating it if it is absent."""
         if self.exists(table):
-            folder = self._folder(table.name, self._matching_version(table))
-            _write(table, rows, folder, "append")
+            self._write(table, self._matching(table), rows)
         else:
             self.replace(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from the table itself, its whole content.
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
+        before = self._current(table.name)
+        same_shape = before is not None and set(before.columns) == set(table.columns)
+        self._replace(table, rows, before.buckets if same_shape else None)
+
+    def revise(
+        self, table: Table, touched: DataFrame, revised: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Rewrite only the partitions of the ``touched`` rows, in one step; return their names.
 
-        Of the versions written through this object the last two are kept, so a stream does not
-        pile them up. Versions from other runs are never removed.
+        ``revised`` gets the rows stored in them and returns those that take their place. What it
+        returns for other partitions is added to them. No other row is copied, even if the table
+        had no partitions so far: its files stay, and are read without the rewritten partitions.
         """
-        folder = self._folder(table.name, max(self._versions(table.name), default=0) + 1)
-        _write(table, rows, folder, "error")
-        self._files.touch(f"{folder}/{_COMPLETE}")
-        self._known_columns[folder] = table.columns
-        own = self._own_versions[table.name]
-        own.append(folder)
-        while len(own) > _VERSIONS_KEPT:
-            self._files.remove(own.pop(0))
+        before = self._matching(table)
+        if not (table.has_daily_partitions or before.hash_partitions):
+            before = replace(before, hash_partitions=self._partitions_for(table))
+        names = _partitions_of(table, before, touched)
+        rows = revised(self._read(table, before, names))
+        self._commit(table, self._without(table, before, names), rows)
+        return names
+
+    def partition(self, table: Table) -> None:
+        """Rewrite all rows into partitions, so that a merge does not even read the others.
+
+        The number of hash partitions is chosen anew, so repeat this when a table has grown.
+        """
+        count = None if table.has_daily_partitions else self._partitions_for(table)
+        layout = Layout(self._next_version(table), None, table.columns, hash_partitions=count)
+        self._commit(table, layout, self.read(table))
+
+    def bucket(self, table: Table, buckets: int) -> None:
+        """Rewrite all rows into buckets of the sort key, on which joins then need no shuffle.
+
+        Appends keep the buckets. After a merge, joins shuffle this table until it is compacted.
+        """
+        self._replace(table, self.read(table), buckets)
 
     def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
         """Merge the files of many appends into ones of about ``file_bytes``, never into more.
 
-        Each new file holds a range of the sort key, so a lookup then opens only one.
+        Each new file holds a bucket, or else a range of the sort key, so a lookup then opens only
+        one. Of a table that is all in partitions, only those with too many files are rewritten.
         """
-        rows, folder = self.read(table), self._folder(table.name, self._matching_version(table))
-        size = self._files.size(folder) if self._files.exists(folder) else 0
-        files = max(1, min(-(-size // file_bytes), len(rows.inputFiles())))
-        self.replace(table, rows.repartitionByRange(files, *table.sort_key, table.id_column))
+        layout, rows = self._matching(table), self.read(table)
+        if layout.buckets:
+            self.replace(table, rows)
+        elif layout.whole is None:
+            self._compact_partitions(table, layout, file_bytes)
+        else:
+            folders = [f"v{layout.whole}", *self._partition_folders(table, layout)]
+            size = sum(self._size(table, folder) for folder in folders)
+            files = max(1, min(math.ceil(size / file_bytes), len(rows.inputFiles())))
+            self.replace(table, rows.repartitionByRange(files, *table.sort_key, table.id_column))
 
     def largest_id(self, table: Table) -> int:
         """The id after which loading continues: 0 for an empty or absent table.
 
-        Each answer is noted, so that the next scan skips the files that hold nothing larger.
+        Each answer is noted, so that the next scan skips the files that hold nothing larger. The
+        note outlasts `revise`, so the id of a row that was removed there need not come back.
         """
         if not self.exists(table):
             return 0
-        note = f"{self._folder(table.name, self._matching_version(table))}/{_LARGEST_ID}"
-        noted = self._files.read_number(note)
+        note = f"{self._folder(table.name, self._matching(table).version)}/{_LARGEST_ID}"
+        noted = self._files.read_json(note)
         ids = self.read(table).select(F.col(table.id_column).alias("id"))
         larger = ids if noted is None else ids.where(F.col("id") > noted)
         largest = larger.agg(F.max("id")).first()[0]
         if largest is None:
             return noted or 0
-        self._files.write_number(note, largest)
+        self._files.write_json(note, largest)
         return largest
 
+    def read_note(self, table: Table, name: str) -> Any:
+        """What a job last noted about the table, or None if it never did or was interrupted."""
+        return self._files.read_json(f"{self.root}/_notes/{table.name}.{name}")
+
+    def write_note(self, table: Table, name: str, value: Any) -> None:
+        self._files.write_json(f"{self.root}/_notes/{table.name}.{name}", value)
+
+    def _read(self, table: Table, layout: Layout, only: Sequence[str] | None = None) -> DataFrame:
+        """At most two scans, however many merges there were: the partitions and the rest."""
+        scans = []
+        if layout.whole is not None:
+            rows = self._unpartitioned(table, layout)
+            wanted = Partitioning(table, layout.hash_partitions)
+            scans.append(rows if only is None else rows.where(wanted.among(only)))
+        folders = self._partition_folders(table, layout)
+        if only is not None:
+            names = set(only)
+            folders = [folder for folder in folders if partition_name(folder) in names]
+        if folders:
+            scans.append(read_partitions(self.spark, table, f"{self.root}/{table.name}", folders))
+        return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
+
+    def _unpartitioned(self, table: Table, layout: Layout) -> DataFrame:
+        folder = self._folder(table.name, layout.whole)
+        if layout.buckets:
+            rows = read_buckets(self.spark, table, self._files.absolute(folder), layout.buckets)
+        elif layout.whole == 0 and self._files.names_in(folder) in ([], [_LARGEST_ID]):
+            rows = self._base[table.name]
+        else:
+            rows = self.spark.read.schema(table.ddl).parquet(folder)
+            rows = rows if layout.whole else self._base[table.name].unionByName(rows)
+        if not layout.hidden:
+            return rows
+        return rows.where(Partitioning(table, layout.hash_partitions).outside(layout.hidden))
+
+    def _partition_folders(self, table: Table, layout: Layout) -> list[str]:
+        if not layout.is_partitioned:
+            return []
+        own = self._files.names_in(self._folder(table.name, layout.version))
+        return [*layout.inherited, *(f"v{layout.version}/{name}" for name in own if "=" in name)]
+
+    def _partitions_for(self, table: Table) -> int:
+        return max(1, math.ceil(self.read(table).count() / self._partition_rows))
+
+    def _without(self, table: Table, before: Layout, names: Sequence[str]) -> Layout:
+        """The next version, which has all of the one ``before`` but these partitions."""
+        folders, gone = self._partition_folders(table, before), set(names)
+        layout = replace(
+            before,
+            version=self._next_version(table),
+            hidden=sorted(gone.union(before.hidden)),
+            inherited=[folder for folder in folders if partition_name(folder) not in gone],
+        )
+        if layout.whole is None or self._unpartitioned(table, layout).isEmpty():
+            return replace(layout, whole=None, hidden=[])
+        return layout
+
+    def _compact_partitions(self, table: Table, layout: Layout, file_bytes: int) -> None:
+        stored = self._read(table, layout).inputFiles()
+        files, sizes = Counter(partition_name(path.split("/")[-2]) for path in stored), Counter()
+        for folder in self._partition_folders(table, layout):
+            sizes[partition_name(folder)] += self._size(table, folder)
+        needed = {name: math.ceil(size / file_bytes) for name, size in sizes.items()}
+        if fewer := {name: count for name, count in needed.items() if count < files[name]}:
+            names = list(fewer)
+            rows = self._read(table, layout, names)
+            self._commit(table, self._without(table, layout, names), rows, fewer)
+
+    def _replace(self, table: Table, rows: DataFrame, buckets: int | None) -> None:
+        version = self._next_version(table)
+        self._commit(table, Layout(version, version, table.columns, buckets), rows)
+
+    def _commit(
+        self, table: Table, layout: Layout, rows: DataFrame, files: Mapping[str, int] | None = None
+    ) -> None:
+        """Write a version, and mark it complete by a rename.
+
+        Versions written through this object are removed once neither this one nor the one before
+        needs them, so a stream does not pile them up. Those from other runs are never removed.
+        """
+        before, folder = self._current(table.name), self._folder(table.name, layout.version)
+        self._write(table, layout, rows, files)
+        self._files.write_text(f"{folder}/{_COMPLETE}.new", layout.to_json())
+        self._files.move(f"{folder}/{_COMPLETE}.new", f"{folder}/{_COMPLETE}")
+        own = self._own_versions[table.name]
+        own.append(layout.version)
+        for version in set(own) - layout.needed_versions - (before or layout).needed_versions:
+            self._files.remove(self._folder(table.name, version))
+            own.remove(version)
+
+    def _write(
+        self, table: Table, layout: Layout, rows: DataFrame, files: Mapping[str, int] | None = None
+    ) -> None:
+        rows, folder = table.conform(rows), self._folder(table.name, layout.version)
+        options = parquet_options(table, self._group_rows)
+        if layout.is_partitioned:
+            partitioning = Partitioning(table, layout.hash_partitions)
+            writer = partitioning.gathered(rows, files).write.partitionBy(partitioning.column)
+            writer.options(**options).parquet(folder, "append")
+        elif layout.buckets:
+            append_buckets(table, rows, self._files.absolute(folder), layout.buckets, options)
+        else:
+            rows = rows.sortWithinPartitions(*table.sort_key) if table.sort_key else rows
+            rows.write.options(**options).parquet(folder, "append")
+
+    def _size(self, table: Table, folder: str) -> int:
+        path = f"{self.root}/{table.name}/{folder}"
+        return self._files.size(path) if self._files.exists(path) else 0
+
     def _folder(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version}"
 
@@ -126,37 +297,31 @@ class Store:
         entries = self._files.names_in(f"{self.root}/{name}")
         return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry)]
 
-    def _version(self, name: str) -> int | None:
+    def _next_version(self, table: Table) -> int:
+        return max(self._versions(table.name), default=0) + 1
+
+    def _current(self, name: str) -> Layout | None:
         for version in sorted(self._versions(name), reverse=True):
-            if self._files.exists(f"{self._folder(name, version)}/{_COMPLETE}"):
-                return version
-        return 0 if name in self._base else None
-
-    def _existing_version(self, table: Table) -> int:
-        version = self._version(table.name)
-        if version is None:
-            raise LookupError(f"there is no table {table.name} in {self.root}")
-        return version
-
-    def _matching_version(self, table: Table) -> int:
-        version = self._existing_version(table)
-        stored = self._columns(table.name, version)
-        if set(stored) != set(table.columns):
-            raise ValueError(f"{table.name} has the columns {stored}, not {table.columns}")
-        return version
-
-    def _columns(self, name: str, version: int) -> list[str]:
-        if version == 0:
-            return self._base[name].columns
-        folder = self._folder(name, version)
-        if folder not in self._known_columns:
-            self._known_columns[folder] = self.spark.read.parquet(folder).columns
-        return self._known_columns[folder]
-
-
-def _write(table: Table, rows: DataFrame, folder: str, mode: str) -> None:
-    rows, options = table.conform(rows), {}
-    if table.sort_key:
-        rows = rows.sortWithinPartitions(*table.sort_key)
-        options["parquet.page.row.count.limit"] = _PAGE_ROWS
-    rows.write.options(**options).parquet(folder, mode)
+            folder = self._folder(name, version)
+            if folder not in self._layouts and self._files.exists(f"{folder}/{_COMPLETE}"):
+                self._layouts[folder] = self._marked(folder, version)
+            if folder in self._layouts:
+                return self._layouts[folder]
+        return Layout(0, 0, self._base[name].columns) if name in self._base else None
+
+    def _marked(self, folder: str, version: int) -> Layout:
+        """An empty marker stands for a plain folder of files."""
+        if text := self._files.read_text(f"{folder}/{_COMPLETE}"):
+            return Layout(**json.loads(text))
+        return Layout(version, version, self.spark.read.parquet(folder).columns)
+
+    def _matching(self, table: Table) -> Layout:
+        layout = self.layout(table)
+        if set(layout.columns) != set(table.columns):
+            raise ValueError(f"{table.name} has the columns {layout.columns}, not {table.columns}")
+        return layout
+
+
+def _partitions_of(table: Table, layout: Layout, rows: DataFrame) -> list[str]:
+    names = rows.select(Partitioning(table, layout.hash_partitions).name).distinct()
+    return sorted(name for (name,) in names.collect())

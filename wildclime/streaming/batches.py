@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from wildclime.scratch import scratch_scope
 from wildclime.session import configured
 from wildclime.store import Store
 
+# Every scrape numbers its records from 0, so only their files put them in one order.
+BY_ARRIVAL = ("arrived_at", "source_file", "src_pos")
+
 # Spark would otherwise skip files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
@@ -33,6 +37,17 @@ def read_arrivals(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
+def with_source_file(stream: DataFrame) -> DataFrame:
+    """Add each row's ``source_file`` and when it ``arrived_at``; null unless read from files."""
+    try:
+        file = stream.metadataColumn("_metadata")
+    except AnalysisException:
+        file = F.lit(None).cast("struct<file_name: string, file_modification_time: timestamp>")
+    return stream.withColumns(
+        {"source_file": file["file_name"], "arrived_at": file["file_modification_time"]}
+    )
+
+
 def apply_batches(
     store: Store,
     job: str,

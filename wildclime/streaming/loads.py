@@ -9,14 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from wildclime.operators.joins import absent_from, lookup
 from wildclime.operators.loading import append_numbered, record_once, with_new_ids
 from wildclime.operators.numbering import Numbered
+from wildclime.operators.survivors import keep_first
 from wildclime.plans import region_store
 from wildclime.plans.anomalies import split_anomalies
 from wildclime.plans.geography import Geography
+from wildclime.plans.landing import load_landed_files
 from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.plans.species_load import new_species, species_candidates
 from wildclime.plans.weather_load import append_details, logged_days, new_days
 from wildclime.schemas import (
     DAY_KEY,
+    LANDED_FILES,
     REJECTED_ANOMALIES,
     SPECIES_FACTS,
     WEATHER,
@@ -26,7 +29,7 @@ from wildclime.schemas import (
 from wildclime.scratch import materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
-from wildclime.streaming.batches import apply_batches
+from wildclime.streaming.batches import BY_ARRIVAL, apply_batches, read_arrivals, with_source_file
 
 # Journals of what the streams added, as it arrived. They are written before the tables
 # themselves, so a batch that is run again finds its rows either still new or already recorded.
@@ -47,7 +50,15 @@ ADDED_SPECIES = Table(
     population_status="string",
     red_list_category="string",
 ).sorted_by("src_pos")
-ADDED_YEARS = Table("added_years", src_pos="bigint", **YEARLY_ANOMALIES.types).sorted_by("src_pos")
+ADDED_YEARS = Table(
+    "added_anomalies",
+    src_pos="bigint",
+    digest="bigint",
+    source_file="string",
+    **YEARLY_ANOMALIES.types,
+).sorted_by("src_pos")
+
+_RECORD = ["src_pos", "digest"]
 
 
 def append_weather(
@@ -73,23 +84,30 @@ def append_species(
     geography = geography.prepared()
 
     def load(batch: DataFrame, _: int) -> None:
-        candidates = species_candidates(store, batch, geography)
-        new = new_species(store, candidates)
+        candidates = species_candidates(store, batch, geography, BY_ARRIVAL)
+        new = new_species(store, candidates, order=BY_ARRIVAL)
         record_once(store, ADDED_SPECIES, new.rows)
         SPECIES_ROWS.append(store, new, candidates.rows_read)
 
-    return apply_batches(store, "append_species", listings, load, interval)
+    return apply_batches(store, "append_species", with_source_file(listings), load, interval)
 
 
 def ingest_anomalies(
     store: Store, records: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each valid anomaly record, known by its ``src_pos``, once to the yearly facts."""
+    """Append each valid anomaly record once to the yearly facts, in the order of its file.
+
+    A record is known by its ``src_pos`` and a digest of its content, so a file that is delivered
+    again adds nothing, and one that reuses positions loses nothing. Repeated years all stay; see
+    `ingest_new_years` for whole scrapes. Batch sizes make no difference to the table.
+    """
     region_store.seed_regions(store)
+    digest = F.xxhash64(F.to_json(F.struct("region", "year", "anomaly")))
 
     def numbered(valid: DataFrame) -> Numbered:
         facts = region_store.with_region_ids(store, valid).drop("region", "reason")
-        return with_new_ids(store, YEARLY_ANOMALIES, facts, ["src_pos"])
+        first = keep_first(facts, _RECORD, BY_ARRIVAL)
+        return with_new_ids(store, YEARLY_ANOMALIES, first, BY_ARRIVAL)
 
     def append(valid: DataFrame, batch: DataFrame) -> None:
         # Records rarely come again, so they are numbered while the journal is still searched.
@@ -97,7 +115,7 @@ def ingest_anomalies(
             store.spark, lambda: numbered(valid), lambda: _announced_years(store, batch)
         )
         if begun is not None:
-            new = numbered(absent_from(valid, stored_years(store, begun), ["src_pos"]))
+            new = numbered(absent_from(valid, stored_years(store, begun), _RECORD))
         store.append(ADDED_YEARS, new.rows)
         append_numbered(store, YEARLY_ANOMALIES, new, rows_read)
 
@@ -109,14 +127,28 @@ def ingest_anomalies(
             lambda: record_once(store, REJECTED_ANOMALIES, invalid),
         )
 
-    return apply_batches(store, "ingest_anomalies", records, load, interval)
+    known = with_source_file(records).withColumn("digest", digest)
+    return apply_batches(store, "ingest_anomalies", known, load, interval)
+
+
+def ingest_new_years(
+    store: Store, records: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Append a yearly fact for each region and year that the store lacks; the first to arrive."""
+    region_store.seed_regions(store)
+
+    def load(batch: DataFrame, _: int) -> None:
+        offered = region_store.offered_years(store, batch, BY_ARRIVAL)
+        region_store.append_by_key(store, YEARLY_ANOMALIES, offered, BY_ARRIVAL)
+
+    return apply_batches(store, "ingest_new_years", with_source_file(records), load, interval)
 
 
 def _announced_years(store: Store, batch: DataFrame) -> tuple[int, DataFrame | None]:
     """The size of a batch, and the rows of `ADDED_YEARS` for its records if there are any."""
     size, low, high = batch.agg(F.count("*"), F.min("src_pos"), F.max("src_pos")).first()
     journal = store.read_or_empty(ADDED_YEARS).where(F.col("src_pos").between(low, high))
-    begun = journal.join(batch.select("src_pos"), "src_pos", "left_semi")
+    begun = journal.join(batch.select(*_RECORD), _RECORD, "left_semi")
     return size, None if begun.isEmpty() else begun
 
 
@@ -134,13 +166,36 @@ def ingest_listings(
     region_store.seed_labels(store)
 
     def load(batch: DataFrame, _: int) -> None:
-        region_store.append_by_key(store, SPECIES_FACTS, region_store.offered_species(batch))
+        offered = region_store.offered_species(batch, BY_ARRIVAL)
+        region_store.append_by_key(store, SPECIES_FACTS, offered, BY_ARRIVAL)
 
-    return apply_batches(store, "ingest_listings", listings, load, interval)
+    return apply_batches(store, "ingest_listings", with_source_file(listings), load, interval)
 
 
 def follow_region_store(
-    store: Store, records: DataFrame, listings: DataFrame, interval: str | None = None
+    store: Store,
+    records: DataFrame,
+    listings: DataFrame,
+    interval: str | None = None,
+    *,
+    by_key: bool = False,
 ) -> list[StreamingQuery]:
     """Keep both fact tables of a region store, new or loaded before, current from two streams."""
-    return [ingest_anomalies(store, records, interval), ingest_listings(store, listings, interval)]
+    ingest = ingest_new_years if by_key else ingest_anomalies
+    return [ingest(store, records, interval), ingest_listings(store, listings, interval)]
+
+
+def ingest_files(store: Store, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """`load_landed_files` from a stream of whole snapshot and cache files."""
+    region_store.seed_dimensions(store)
+    return apply_batches(
+        store, "ingest_files", files, lambda batch, _: load_landed_files(store, batch), interval
+    )
+
+
+def follow_landing_folder(
+    store: Store, folder: str, interval: str | None = None, files_per_batch: int = 1000
+) -> StreamingQuery:
+    """`ingest_files` from the Parquet files, with a landed file per row, that arrive in a folder."""
+    files = read_arrivals(store.spark, folder, LANDED_FILES, files_per_batch)
+    return ingest_files(store, files, interval)
