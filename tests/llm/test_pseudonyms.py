@@ -2,6 +2,7 @@
 
 import hashlib
 import hmac
+import random
 import re
 from datetime import date, datetime, timedelta
 from ipaddress import ip_address
@@ -37,6 +38,7 @@ INVALID = [
     *("4111111111111112", "0000000000000000", "41111111111111111111111", "x4111111111111111"),
     *("DE88370400440532013000", "666-05-1120", "078-00-1120", "1.4111111111111111"),
     *("256.1.2.3", "1.2.3.4.5", "01.2.3.4", "Version 2.0.", "2023-02-29", "13/13/2020", "a@b"),
+    *("1900-02-29", "0/1/2000", "package@1.20"),
 ]
 SAMPLES = [value for values in VALID.values() for value in values]
 
@@ -108,6 +110,58 @@ def test_odd_rows_and_adjacent_values_are_restored_exactly(docs):
     assert_extras_survive(hidden)
 
 
+def test_a_value_is_replaced_alike_and_restored_whatever_stands_around_it(docs):
+    values = [*SAMPLES, "ES9121000418450200051332", "BE68 5390 0754 7034", "+49 30 12345678"]
+    values += ["+44 (0)20 7946 0958", "3/4/1985", "4 Mar 1985", "May 4, 1985", "4.03.1985"]
+    values += ["иван.петров@example.com", "张伟@example.cn", "łucja.ω@example.pl", "5555 5555 5555 4444"]
+    before = ["", "in 2024 ", "7 ", "(", "x: 1234 1234 ", "born ", "31 February 2023\n", "DE00, "]
+    after = ["", " was used", " EUR 50", " BIC GKCCBEBB", " 24 hours", " 2024", ").", " 0000 0000"]
+    cases = [(one, value, other) for value in values for one, other in product(before, after)]
+    texts = list(enumerate(map("".join, cases)))
+    hidden = materialize(pseudonymize(docs(texts), KEY))
+    alone = {}
+    for (one, value, other), row in zip(cases, hidden.orderBy("doc_id").collect()):
+        new = alone.setdefault(value, row.text)
+        assert new != value and row.text == one + new + other
+        assert [replacement.value for replacement in row.replacements] == [new]
+    assert re.fullmatch(r"[а-я]{4}\.[а-я]{6}@example.com", alone["иван.петров@example.com"])
+    assert alone["+44 (0)20 7946 0958"].replace("(0)", "") == alone["+44 20 7946 0958"]
+    assert rows_of(pseudonymize(hidden, KEY, restore=True), "doc_id", "text") == texts
+
+
+def test_cards_among_other_groups_of_digits_are_those_that_a_scan_finds(docs):
+    draw = random.Random(2)
+    groups = [str(draw.randrange(2000, 7000)) for _ in range(3000)]
+    starts, at = [], 0
+    while at + 4 <= len(groups):
+        card = "".join(groups[at : at + 4])
+        total = sum(sum(divmod(int(d) << n % 2, 10)) for n, d in enumerate(card[::-1]))
+        found = total % 10 == 0 and re.match("2[2-7]|[3-6]", card)
+        starts += [at] if found else []
+        at += 4 if found else 1
+    row = pseudonymize(docs([(1, " ".join(groups))]), KEY).first()
+    new = row.text.split()
+    assert [one.value for one in row.replacements] == [" ".join(new[at : at + 4]) for at in starts]
+    changed = {at for at, group in enumerate(groups) if group != new[at]}
+    assert len(starts) > 100 and changed <= {at + n for at in starts for n in (1, 2, 3)}
+    assert pseudonymize(docs([(1, row.text)]), KEY, restore=True).first().text.split() == groups
+
+
+def test_a_mailbox_of_any_length_is_permuted_whole_and_an_unchanged_one_is_not_listed(docs):
+    texts = [(n, f"john.smith.{'x' * n}@example.com") for n in (54, 60, 3000)] + [(0, "+@example.com")]
+    hidden = materialize(pseudonymize(docs(texts), KEY))
+    for row in hidden.collect():
+        assert len(row.replacements) == bool(row.doc_id)
+        assert not re.search("john|smith|xxxxx", row.text)
+    assert rows_of(pseudonymize(hidden, KEY, restore=True), "doc_id", "text") == sorted(texts)
+
+
+def test_the_days_of_one_shape_are_permuted_among_themselves(docs):
+    every_day = (date(1900, 1, 1) + timedelta(days) for days in range(73049))
+    days = [str(day) for day in every_day if day.month == 5 and day.day < 10]
+    assert sorted(pseudonymize(docs([(1, " ".join(days))]), KEY).first().text.split()) == days
+
+
 def test_no_documents_give_none_and_a_key_is_required(docs):
     assert pseudonymize(docs([]), KEY).collect() == []
     with pytest.raises(ValueError, match="key"):

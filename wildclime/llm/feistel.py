@@ -1,4 +1,4 @@
-"""A keyed permutation of short sequences of symbols, as a column expression."""
+"""A keyed permutation of sequences of symbols, as a column expression."""
 
 import hashlib
 from dataclasses import dataclass, field
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wildclime.llm.frames import bind
 
 ROUNDS = 10
-# A round takes four of the 128 hexadecimal digits of its HMAC for every second symbol.
-MAX_SYMBOLS = 64
+# A round takes four of a digest's 128 hexadecimal digits for every second symbol.
+_SYMBOLS_PER_DIGEST = 64
 _BLOCK_BYTES = 128
 
 
@@ -27,21 +27,33 @@ class Feistel:
     tweak: str
     inverse: bool = False
 
-    def permute(self, symbols: Column, radices: Column) -> Column:
-        """Map at most `MAX_SYMBOLS` integers, each from 0 to below its radix, to others such."""
+    def permute(self, symbols: Column, radices: Column, context: Column | None = None) -> Column:
+        """Map any number of integers, each from 0 to below its radix, to others such.
+
+        A ``context`` acts as a further tweak.
+        """
         rounds, sign = (range(ROUNDS)[::-1], -1) if self.inverse else (range(ROUNDS), 1)
+        tweak = F.lit(self.tweak) if context is None else F.concat(F.lit(self.tweak), context)
 
         def one_round(state: Column, number: Column, sizes: Column) -> Column:
-            def shifted(symbol: Column, at: Column, digest: Column) -> Column:
-                digits = F.substring(digest, 2 * (at - at % 2) + 1, 4)
+            def shifted(symbol: Column, at: Column, digests: Column) -> Column:
+                digest, within = digests[F.floor(at / _SYMBOLS_PER_DIGEST)], at % _SYMBOLS_PER_DIGEST
+                digits = F.substring(digest, 2 * (within - at % 2) + 1, 4)
                 moved = F.pmod(symbol + sign * F.conv(digits, 16, 10).cast("int"), sizes[at])
                 return F.when(at % 2 == number % 2, moved).otherwise(symbol)
 
+            def extended(first: Column) -> Column:
+                counters = F.sequence(F.lit(0), F.floor(F.size(state) / _SYMBOLS_PER_DIGEST))
+                return F.transform(
+                    counters,
+                    lambda n: F.when(n == 0, first).otherwise(self._hmac(F.concat_ws(",", first, n))),
+                )
+
             other_half = F.filter(state, lambda _, at: at % 2 != number % 2)
             numbers = F.concat(F.array(number), sizes, other_half).cast("array<string>")
             return bind(
-                self._hmac(F.concat_ws(",", F.lit(self.tweak), numbers)),
-                lambda digest: F.transform(state, lambda symbol, at: shifted(symbol, at, digest)),
+                bind(self._hmac(F.concat_ws(",", tweak, numbers)), extended),
+                lambda digests: F.transform(state, lambda symbol, at: shifted(symbol, at, digests)),
             )
 
         return bind(

@@ -3,224 +3,142 @@
 A value is replaced only if it passes the checks of its kind, and its pseudonym passes them too.
 The pseudonym depends on nothing but the key and the value, so equal values stay linked across
 documents and runs, even where they are written with other separators or in another case.
+
+Every place where a number or date could begin is checked, also within another candidate, so one
+that fails its check hides nothing. Of valid ones that overlap, the first is taken.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.llm.feistel import MAX_SYMBOLS, Feistel
+from wildclime.llm.feistel import Feistel
 from wildclime.llm.frames import bind, derive
+from wildclime.llm.personal_data import Kind, email_kind, interleaved, number_kinds
+from wildclime.session import configured
 
-# A character is replaced by another of its own range.
-_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ")
-_SYMBOL = "[" + "".join(f"{first}-{last}" for first, last in _ALPHABETS) + "]"
-# The country calling codes of one and of two digits; all others have three.
-_CALLING_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# The years 1900 to 2099 have 17 * 4297 days.
-_FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
-
-
-def _interleaved(gaps: Column, values: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, values, lambda gap, item: F.concat_ws("", gap, item)), "")
-
+Replace = Callable[[Sequence[Kind], Column], Column]
 
-def _numbers(value: Column) -> Column:
-    return F.regexp_extract_all(value, F.lit(r"\d+"), 0).cast("array<int>")
-
-
-def _within_ranges(numbers: Column, ranges: list[tuple[int, int]], cipher: Feistel) -> Column:
-    """Permute numbers so that each stays in the one of the ascending ``ranges`` that holds it."""
-    lows = F.lit([low for low, _ in ranges])
-    sizes = F.lit([high - low + 1 for low, high in ranges])
-
-    def permuted(values: Column) -> Column:
-        places = F.transform(values, lambda n: F.size(F.filter(lows, lambda low: low <= n)) - 1)
-        floors = F.transform(places, lambda at: lows[at])
-        symbols = cipher.permute(
-            F.zip_with(values, floors, lambda n, low: n - low),
-            F.transform(places, lambda at: sizes[at]),
-        )
-        return F.zip_with(symbols, floors, lambda n, low: n + low)
+# No number or date has more words, so no more candidates can begin within one.
+_MOST_WORDS = 32
+# Spark resolves a lambda only in the pass after the one around it.
+_NESTED_LAMBDAS = {"spark.sql.analyzer.maxIterations": "300"}
 
-    return bind(numbers, permuted)
 
+def pseudonymize(
+    docs: DataFrame, key: str, *, day_first: bool = False, restore: bool = False
+) -> DataFrame:
+    """Replace the personal data in ``text`` and list it in ``replacements``, without a shuffle.
 
-def _scrambled(text: Column, cipher: Feistel) -> Column:
-    """Permute the digits and letters of a text, leaving all else where it is."""
-    points = F.transform(F.regexp_extract_all(text, F.lit(_SYMBOL), 0), lambda char: F.ascii(char))
-    ranges = [(ord(first), ord(last)) for first, last in _ALPHABETS]
-    chars = F.transform(_within_ranges(points, ranges, cipher), lambda point: F.char(point))
-    return _interleaved(F.split(text, _SYMBOL), chars)
-
-
-def _email(value: Column, cipher: Feistel) -> Column:
-    mailbox, domain = (F.substring_index(value, "@", side) for side in (1, -1))
-    return F.concat_ws("@", _scrambled(mailbox, cipher), domain)
-
-
-def _phone(value: Column, cipher: Feistel) -> Column:
-    code = F.regexp_extract(value, f"^{_CALLING_CODE}", 0)
-    return F.concat(code, _scrambled(F.substr(value, F.length(code) + 1), cipher))
-
+    Each replacement has the new ``value``, which differs from the old, and one of these ``kind``s:
 
-def _with_luhn_digit(body: Column) -> Column:
-    digits = F.regexp_extract_all(F.reverse(body), F.lit(r"\d"), 0).cast("array<int>")
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(digits, lambda d, at: F.when(at % 2 == 0, doubled[d]).otherwise(d))
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+    - ``email``: a mailbox of any length; each letter stays in its script, and the domain stays;
+    - ``iban`` and ``card``: the check digits must be right; the country stays, as do a card's first
+      four digits and what each group of four adds to its checksum;
+    - ``phone``: North American or with a calling code, which stays and tells the number's length;
+    - ``social_security``: a number that can be issued in the United States;
+    - ``ip_address``: version 4; every octet keeps its number of digits;
+    - ``date``: a real day from 1900 to 2099; day and month keep their number of digits, and May,
+      which has no short form, stays May. ``day_first`` says how to read ``1/2/2003``.
 
+    With ``restore``, the same ``key`` turns pseudonyms back into the original values. What is
+    derived from the key is part of the query plan, so keep plans and event logs as private as it.
 
-def _card(value: Column, cipher: Feistel) -> Column:
-    network, account = F.substring(value, 1, 1), F.substring(value, 2, F.length(value) - 2)
-    valid = network.between("2", "6") & (_with_luhn_digit(F.concat(network, account)) == value)
-    return F.when(valid, bind(F.concat(network, _scrambled(account, cipher)), _with_luhn_digit))
+    A null text stays null; it and an empty one have no replacements. Only the text is read, so ids
+    may be null or repeated.
+    """
+    if not key:
+        raise ValueError("the key must not be empty")
+    text, email = F.col("text"), email_kind()
 
+    def replace(kinds: Sequence[Kind], value: Column) -> Column:
+        def of_kind(kind: Kind) -> Column:
+            new = kind.replace(value, Feistel(key.encode(), kind.name, restore))
+            found = F.struct(F.lit(kind.name).alias("kind"), new.alias("value"), value.alias("old"))
+            return F.when(value.rlike(f"^(?:{kind.pattern})$"), found)
 
-def _iban(value: Column, cipher: Feistel) -> Column:
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+        return F.coalesce(*map(of_kind, kinds))
 
-    def with_check_digits(number: Column) -> Column:
-        chars = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\w"), 0)
-        remainder = F.aggregate(
-            F.transform(chars, lambda char: F.conv(char, 36, 10).cast("int")),
-            F.lit(0),
-            lambda so_far, n: (so_far * F.when(n < 10, 10).otherwise(100) + n) % 97,
+    def assembled(emails: Column, gaps: Column) -> Column:
+        found = F.flatten(F.zip_with(gaps["found"], emails, F.array_append))
+        changed = F.filter(found, lambda one: one["value"] != one["old"])
+        listed = F.transform(changed, lambda one: one.dropFields("old"))
+        return _rewritten(interleaved(gaps["text"], emails["value"]), listed)
+
+    has_at = text.contains("@")
+    addresses = F.when(has_at, F.regexp_extract_all(text, F.lit(email.pattern), 0))
+    emails = F.transform(F.coalesce(addresses, F.array()), lambda one: replace([email], one))
+    between = F.when(has_at, F.split(text, email.pattern)).otherwise(F.array(text))
+    gaps = F.transform(between, lambda gap: _with_numbers(gap, number_kinds(day_first), replace))
+    changed = bind(emails, lambda new: bind(gaps, partial(assembled, new)))
+    with configured(docs.sparkSession, _NESTED_LAMBDAS):
+        return derive(
+            docs,
+            F.when(text.rlike(r"[\d@]"), changed),
+            lambda new: {
+                "text": F.coalesce(new["text"], text),
+                "replacements": F.coalesce(new["found"], F.array()),
+            },
         )
-        return F.format_string("%s%02d%s", country, 98 - remainder, number)
-
-    valid = with_check_digits(account) == value
-    return F.when(valid, bind(_scrambled(account, cipher), with_check_digits))
 
 
-def _social_security(value: Column, cipher: Feistel) -> Column:
-    """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
+def _rewritten(text: Column, found: Column) -> Column:
+    return F.struct(text.alias("text"), found.alias("found"))
 
-    def written(symbols: Column) -> Column:
-        new_area = symbols[0] + F.when(symbols[0] < 665, 1).otherwise(2)
-        return F.format_string("%03d-%02d-%04d", new_area, symbols[1] + 1, symbols[2] + 1)
 
-    area, group, serial = (_numbers(value)[at] for at in range(3))
-    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    symbols = F.array(area - F.when(area < 666, 1).otherwise(2), group - 1, serial - 1)
-    return F.when(valid, bind(cipher.permute(symbols, F.lit([898, 99, 9999])), written))
-
-
-def _ip_address(value: Column, cipher: Feistel) -> Column:
-    def dotted(numbers: Column) -> Column:
-        return F.array_join(numbers.cast("array<string>"), ".")
-
-    octets = _numbers(value)
-    valid = (F.array_max(octets) <= 255) & (dotted(octets) == value)
-    return F.when(valid, dotted(_within_ranges(octets, [(0, 9), (10, 99), (100, 255)], cipher)))
-
-
-def _date(layouts: dict[str, str], value: Column, cipher: Feistel) -> Column:
-    blocks, block_days = _DAY_RADICES
-    first_day = F.lit(_FIRST_DAY).cast("date")
-
-    def by_layout(result: Callable[[str], Column]) -> Column:
-        cases = (F.when(value.rlike(f"^{form}$"), result(name)) for name, form in layouts.items())
-        return F.coalesce(*cases)
-
-    def written(symbols: Column) -> Column:
-        day = F.date_add(first_day, symbols[0] * block_days + symbols[1])
-        return by_layout(lambda layout: F.date_format(day, layout))
-
-    def moved(days: Column) -> Column:
-        symbols = F.array(F.floor(days / block_days), days % block_days)
-        permuted = cipher.permute(symbols, F.lit(list(_DAY_RADICES)))
-        return F.when(days.between(0, blocks * block_days - 1), bind(permuted, written))
+def _with_numbers(text: Column, kinds: Sequence[Kind], replace: Replace) -> Column:
+    """The text is cut before every candidate, so that stretch n + 1 begins with candidate n."""
+    anything = "|".join(kind.pattern for kind in kinds)
+    ends = r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
+    begins = rf"(?=[\dA-Z+(])(?<![A-Za-z\d])(?<!\d\.)(?=({anything}){ends})"
 
-    return bind(F.datediff(by_layout(partial(F.try_to_date, value)), first_day), moved)
+    def spliced(candidates: Column, stretches: Column, taken: Column) -> Column:
+        def up_to(first: Column, following: Column) -> Column:
+            end = F.coalesce(F.get(taken, following) + 1, F.size(stretches))
+            return F.array_join(F.slice(stretches, first + 1, end - first), "")
 
+        def from_candidate(n: Column, at: Column) -> Column:
+            rest = F.substr(up_to(n + 1, at + 1), F.length(candidates[n]["old"]) + 1)
+            return F.concat(candidates[n]["value"], rest)
 
-class _Kind(NamedTuple):
-    """``replace`` gives the pseudonym of a match of ``pattern``, or null if it is not valid."""
+        opening = F.substr(up_to(F.lit(0), F.lit(0)), F.lit(2))
+        new_text = F.concat_ws("", opening, F.transform(taken, from_candidate))
+        return _rewritten(new_text, F.transform(taken, lambda n: candidates[n]))
 
-    name: str
-    pattern: str
-    replace: Callable[[Column, Feistel], Column]
+    def resolved(candidates: Column) -> Column:
+        def cut(stretches: Column) -> Column:
+            return bind(_first_valid(candidates, stretches), partial(spliced, candidates, stretches))
 
+        # Without the space, a candidate at the very start would get no stretch before it.
+        changed = bind(F.split(F.concat(F.lit(" "), text), begins), cut)
+        any_valid = F.exists(candidates, lambda one: one["value"].isNotNull())
+        return F.when(any_valid, changed).otherwise(_rewritten(text, F.slice(candidates, 1, 0)))
 
-def _kinds(day_first: bool) -> list[_Kind]:
-    year = r"(?:19|20)\d\d"
-    layouts = {
-        "yyyy-MM-dd": rf"{year}-\d\d-\d\d",
-        "dd.MM.yyyy": rf"\d\d\.\d\d\.{year}",
-        "dd/MM/yyyy" if day_first else "MM/dd/yyyy": rf"\d\d/\d\d/{year}",
-        "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {year}",
-        "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {year}",
-    }
-    mailbox = rf"[\p{{L}}\d][\p{{L}}\d._%+-]{{0,{MAX_SYMBOLS - 1}}}+"
-    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    international = r"\+1(?:[ .-]?\d){10}|\+[2-9](?:\)?[ -]?\(?\d){7,14}"
-    return [
-        _Kind("email", mailbox + r"@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-        _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7} ?[A-Z\d]{1,4}", _iban),
-        _Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-        _Kind("phone", f"{north_american}|{international}", _phone),
-        _Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
-        _Kind("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-        _Kind("date", "|".join(layouts.values()), partial(_date, layouts)),
-    ]
+    matches = F.regexp_extract_all(text, F.lit(begins), 1)
+    return bind(F.transform(matches, lambda match: replace(kinds, match)), resolved)
 
 
-def pseudonymize(
-    docs: DataFrame, key: str, *, day_first: bool = False, restore: bool = False
-) -> DataFrame:
-    """Replace the personal data in ``text`` and list it in ``replacements``, without a shuffle.
-
-    Each replacement has the new ``value`` and one of these ``kind``s:
+def _first_valid(candidates: Column, stretches: Column) -> Column:
+    """The numbers of the valid candidates that do not begin within an earlier one that is taken.
 
-    - ``email``: the domain stays;
-    - ``iban`` and ``card``: the check digits must be right; country and card network stay;
-    - ``phone``: North American or with a calling code, which stays;
-    - ``social_security``: a number that can be issued in the United States;
-    - ``ip_address``: version 4; every octet keeps its number of digits;
-    - ``date``: a real day from 1900 to 2099. ``day_first`` says how to read ``01/02/2003``.
-
-    With ``restore``, the same ``key`` turns pseudonyms back into the original values. What is
-    derived from the key is part of the query plan, so keep plans and event logs as private as it.
-
-    A null text stays null; it and an empty one have no replacements. Only the text is read, so ids
-    may be null or repeated.
+    A fold would copy its list at every step. Instead each candidate is written as its number and
+    how many others it covers, and a regular expression skips those in one pass.
     """
-    if not key:
-        raise ValueError("the key must not be empty")
-    text, kinds = F.col("text"), _kinds(day_first)
-    anything = "|".join(kind.pattern for kind in kinds)
-    pattern = rf"(?<![A-Za-z\d])(?<!\d\.)(?:{anything})(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
 
-    def replacement(value: Column) -> Column:
-        def of_kind(kind: _Kind) -> Column:
-            new = kind.replace(value, Feistel(key.encode(), kind.name, restore))
-            found = F.struct(F.lit(kind.name).alias("kind"), new.alias("value"))
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), found)
+    def token(lengths: Column, candidate: Column, n: Column) -> Column:
+        def advance(state: Column, length: Column) -> Column:
+            return F.array(state[0] - length, state[1] + (state[0] > length).cast("int"))
 
-        return F.coalesce(*map(of_kind, kinds))
+        start = F.array(F.length(candidate["old"]), F.lit(0))
+        covered = F.aggregate(F.slice(lengths, n + 2, _MOST_WORDS), start, advance)[1]
+        valid = candidate["value"].isNotNull()
+        return F.when(valid, F.format_string("<%d:%d>", n, covered)).otherwise("<>")
+
+    def tokens(lengths: Column) -> Column:
+        return F.array_join(F.transform(candidates, lambda one, n: token(lengths, one, n)), "")
 
-    def rewritten(matches: Column) -> Column:
-        def assembled(new: Column) -> Column:
-            values = F.zip_with(new["value"], matches, lambda value, old: F.coalesce(value, old))
-            return F.struct(
-                _interleaved(F.split(text, pattern), values).alias("text"),
-                F.filter(new, lambda one: one["value"].isNotNull()).alias("replacements"),
-            )
-
-        return F.when(F.size(matches) > 0, bind(F.transform(matches, replacement), assembled))
-
-    changed = bind(F.regexp_extract_all(text, F.lit(pattern), 0), rewritten)
-    return derive(
-        docs,
-        F.when(text.rlike(r"[\d@]"), changed),
-        lambda new: {
-            "text": F.coalesce(new["text"], text),
-            "replacements": F.coalesce(new["replacements"], F.array()),
-        },
-    )
+    skips = "|".join(f"{count}>(?:[^>]*+>){{{count}}}" for count in range(_MOST_WORDS + 1))
+    written = bind(F.transform(stretches, lambda stretch: F.length(stretch)), tokens)
+    return F.regexp_extract_all(written, F.lit(rf"<(\d+):(?:{skips})"), 1).cast("array<int>")

@@ -4,6 +4,8 @@
 ``<name>.parquet``. Long outputs are reported by their digests.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from wildclime.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from wildclime.llm.warc import page_captures, read_records, resolve_revisits, write_archives
 from wildclime.scratch import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 512
@@ -135,6 +139,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with its personal data replaced, and what stands in its place."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     return pseudonymize(read_documents(spark, data_dir), key).select(
         "doc_id", "text", F.size("replacements").cast("long").alias("n_replaced"), "replacements"
     )
