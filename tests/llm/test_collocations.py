@@ -3,14 +3,16 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, with_extras
 from tests.support import rows_of
-from wildclime.llm import itemset_counting
+from wildclime.llm import phrase_scans
 from wildclime.llm.collocations import mine_collocations, score_phrases
 from wildclime.llm.itemset_counting import frequent_phrases
 
@@ -45,7 +47,8 @@ def brute_force(rows, min_count, max_words, top):
     for lang, words in candidates.keys() - absorbed:
         a = counts[lang, words]
         cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
-        score, _, parts = min((10**6 * a * a // (x * y), k, (x, y)) for k, (x, y) in enumerate(cuts))
+        parts = min(cuts, key=lambda cut: 10**6 * a * a // (cut[0] * cut[1]))
+        score = 10**6 * a * a // (parts[0] * parts[1])
         scored.append((lang, -score, -a, " ".join(words).encode(), parts))
     ranks, ranked = Counter(), []
     for lang, score, a, phrase, parts in sorted(scored):
@@ -57,7 +60,7 @@ def brute_force(rows, min_count, max_words, top):
 def chatter(seed, documents):
     """Texts over so few words that phrases of every length reach a threshold at different steps."""
     draw = random.Random(seed)
-    words = ["a", "B", "b", "é", "É", "ｑ", "𝓠", "x\xa0y", "new york", "one two three four", *"cdefgh"]
+    words = [*"aBbéÉｑ𝓠", "x\xa0y", "new york", "one two three four", *"cdefgh"]
     gaps = [" "] * 20 + ["\t", "  ", ". ", ",", "\n", "\x0b", "\r", " ?! "]
     return [
         (
@@ -89,12 +92,13 @@ def test_lengths_are_counted_side_by_side_from_when_their_subphrases_are_frequen
 
 @pytest.mark.parametrize("slice_bytes", [1, 10, 100])
 def test_slices_count_each_phrase_once(monkeypatch, slice_bytes):
-    monkeypatch.setattr(itemset_counting, "_SLICE_BYTES", slice_bytes)
-    text, found = " ".join(text for _, text in chatter(0, 4)), Counter()
-    normal = text.encode().translate(itemset_counting._NORMAL_FORM)
-    for piece, own_bytes in itemset_counting._slices(normal, 3):
-        for counts in itemset_counting._count(piece, own_bytes, np.zeros(1, np.uint8), range(1), 3):
-            found.update(dict(zip(counts["phrase"].to_pylist(), counts["count"].to_pylist())))
+    monkeypatch.setattr(phrase_scans, "_SLICE_BYTES", slice_bytes)
+    text = " ".join(text for _, text in chatter(0, 4))
+    texts = pa.record_batch({"shard": [0], "lang": ["en"], "text": [text.encode()]})
+    all_open = SimpleNamespace(value=np.zeros(1, np.uint8))
+    packs = phrase_scans.scan(all_open, range(1), 3, 1, phrase_scans.split_texts(3, [texts]))
+    counters = phrase_scans.tally(pa.Table.from_batches(packs), 0, 1, 1).to_pydict()
+    found = dict(zip(counters["phrase"], counters["count"]))
     assert found == {" ".join(words): n for (_, words), n in all_counts([("en", text)]).items()}
 
 

@@ -6,41 +6,33 @@ counted from the first step. A longer phrase joins at the step after both of its
 its first and without its last word, have reached the threshold. So one scan counts phrases of all
 lengths side by side, and each counter closes when it has seen every shard once.
 
-Counters are rows of a Spark table, keyed by the phrase itself. Scans learn what has reached the
-threshold from a table of fixed size, which holds per hash cell the first step that knew of a
-frequent phrase in it. A cell never changes once it is set, so a shared cell can only open a counter
-early, and that counter still runs for exactly one cycle.
+Counters are dealt into buckets of bounded size by a hash, and added up there by the phrase itself.
+Scans learn what has reached the threshold from a table of fixed size, which holds per hash cell the
+first step that knew of a frequent phrase in it. A cell never changes once it is set, so a shared
+cell can only open a counter early, and that counter still runs for exactly one cycle.
 """
 
-import re
-import zlib
-from collections.abc import Iterator
 from functools import partial
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.llm.arrays import GOLDEN, Batches, Ragged, mix, offsets_of
-from wildclime.llm.frames import valid_text, workspace
+from wildclime.llm.frames import group_count, valid_text, workspace
+from wildclime.llm.phrase_scans import NEVER, PACKS, SLICES, TALLIES, scan, split_texts, tally
 from wildclime.operators.joins import stack
 from wildclime.scratch import materialize, scratch_folder
+from wildclime.session import configured
 
 UNKNOWN_LANGUAGE = "und"
 
-# No phrase runs across one of these characters.
-_BREAKS = ".,;:!?\n\x0b\x0c\r"
-_NORMAL_FORM = bytes.maketrans(
-    f"{ascii_uppercase}\t{_BREAKS}".encode(), f"{ascii_lowercase} {'\n' * len(_BREAKS)}".encode()
-)
-_GAP = re.compile(rb"[ \n]")
-_SLICE_BYTES = 4 << 20
-_NEVER = 255
-_COUNTERS = "lang string, phrase string, words short, opened short, count long, cell int"
+_BUCKET_TEXT_BYTES = 6 << 20
+# A row of slices or counters can hold megabytes, so Parquet must not gather hundreds of them.
+_LARGE_ROWS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+    "parquet.page.size.row.check.min": "2",
+    "parquet.page.size.row.check.max": "16",
+}
 
 
 def frequent_phrases(
@@ -61,114 +53,50 @@ def frequent_phrases(
     count, a text of any length is read in slices, and no other column is read. ``shards`` and
     ``cells``, the bytes that are broadcast, change the work but not the counts.
     """
-    if min(min_count, max_words, shards, cells) < 1 or max_words * shards >= _NEVER:
-        raise ValueError(f"all sizes must be positive, and max_words * shards below {_NEVER}")
+    if min(min_count, max_words, shards, cells) < 1 or max_words * shards >= NEVER:
+        raise ValueError(f"all sizes must be positive, and max_words * shards below {NEVER}")
     spark = docs.sparkSession
-    frequent, known_from = F.col("count") >= min_count, np.full(cells, _NEVER, np.uint8)
-    with workspace(spark) as keep:
-        corpus = _in_shards(docs, shards)
+    known_from = np.full(cells, NEVER, np.uint8)
+    with workspace(spark) as keep, configured(spark, _LARGE_ROWS):
+        slices, size = _in_shards(docs, shards, max_words)
+        buckets = group_count(spark, size, _BUCKET_TEXT_BYTES)
         running, closed, step, last_opening = [], [], 0, 0
         while step < last_opening + shards:
-            known = spark.sparkContext.broadcast(known_from)
-            scan = partial(_scan, known, range(max(step - shards + 1, 0), step + 1), max_words)
-            seen = corpus.where(F.col("shard") == step % shards).mapInArrow(scan, _COUNTERS)
-            goes_on = F.col("opened") + shards > step + 1
-            counters = materialize(
-                _summed(stack([seen, *running])).where(goes_on | frequent | (F.col("words") == 0))
-            )
+            closing, known = step + 1 - shards, spark.sparkContext.broadcast(known_from)
+            count = partial(scan, known, range(max(closing, 0), step + 1), max_words, buckets)
+            seen = slices.where(F.col("shard") == step % shards).mapInArrow(count, PACKS)
+            counters = _added_up(stack([seen, *running]), closing, min_count, cells)
             known.destroy()
-            reached = counters.where(frequent & F.isnotnull("cell")).select("cell").distinct()
+            running = [counters.where(F.isnull("phrase")).select(*seen.columns)]
+            closed.append(counters.where(F.col("opened") == closing))
             step += 1
-            if len(newly := reached.toArrow()["cell"]):
-                known_from[newly.to_numpy()] = last_opening = step
-            running = [counters.where(goes_on).drop("cell")]
-            closed.append(counters.where(~goes_on).drop("cell"))
-        return keep(stack(closed))
+            reached = _cells_of_subphrases(counters, max_words)
+            if len(newly := reached[known_from[reached] == NEVER]):
+                known_from[newly] = last_opening = step
+        return keep(stack(closed).select("lang", "phrase", "words", "count", "opened"))
 
 
-def _in_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """The texts, dealt in turn so that shards are alike, and stored so that a scan reads its own."""
-    folder = scratch_folder(docs.sparkSession, "shards")
+def _in_shards(docs: DataFrame, shards: int, max_words: int) -> tuple[DataFrame, int]:
+    """The texts, dealt in turn and stored so that a scan reads only its shard, and their bytes."""
+    folder, read = scratch_folder(docs.sparkSession, "shards"), Observation()
     dealt = docs.select(
+        (F.monotonically_increasing_id() % shards).cast("int").alias("shard"),
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         valid_text().cast("binary").alias("text"),
-        (F.monotonically_increasing_id() % shards).alias("shard"),
+    ).observe(read, F.sum(F.length("text")).alias("size"))
+    slices = dealt.mapInArrow(partial(split_texts, max_words), SLICES)
+    slices.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(SLICES).parquet(folder), read.get["size"] or 0
+
+
+def _added_up(packs: DataFrame, closing: int, min_count: int, cells: int) -> DataFrame:
+    buckets = packs.groupBy("lang", "bucket")
+    return materialize(
+        buckets.applyInArrow(lambda bucket: tally(bucket, closing, min_count, cells), TALLIES)
     )
-    dealt.write.partitionBy("shard").parquet(folder)
-    return docs.sparkSession.read.schema(dealt.schema).parquet(folder)
-
-
-def _summed(counters: DataFrame) -> DataFrame:
-    constants = (F.max(name).alias(name) for name in ("words", "opened", "cell"))
-    return counters.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), *constants)
-
-
-def _scan(known: Broadcast, openings: range, max_words: int, batches: Batches) -> Batches:
-    """Count the phrases whose counters opened at one of the ``openings``."""
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-            for text, own_bytes in _slices(b"\n".join(texts).translate(_NORMAL_FORM), max_words):
-                for counts in _count(text, own_bytes, known.value, openings, max_words):
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(counts["count"])), **counts})
-
-
-def _slices(text: bytes, max_words: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Each slice with the words that its last phrases reach into, and its length without them."""
-    reach = re.compile(rb"(?:[ \n]++[^ \n]++){0,%d}" % (max_words - 1))
-    start = 0
-    while start < len(text):
-        gap = _GAP.search(text, start + _SLICE_BYTES)
-        end = gap.start() if gap else len(text)
-        yield np.frombuffer(text, np.uint8)[start : reach.match(text, end).end()], end - start
-        start = end
-
-
-def _count(
-    text: np.ndarray, own_bytes: int, known_from: np.ndarray, openings: range, max_words: int
-) -> Iterator[dict[str, pa.Array]]:
-    """Per length, the counters of the open phrases that start within ``own_bytes`` of a slice."""
-    breaks = text == ord("\n")
-    inside = ~breaks & (text != ord(" "))
-    starts, ends = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
-    own = int(np.searchsorted(starts, own_bytes))
-    if not own:
-        return
-    words = Ragged(text[inside], offsets_of(ends - starts)).to_binary().view(pa.string())
-    vocabulary = words.view(pa.binary()).dictionary_encode()
-    checksums = np.fromiter(map(zlib.crc32, vocabulary.dictionary.to_pylist()), np.uint64)
-    hashes = word_hashes = mix(checksums)[vocabulary.indices.to_numpy()]
-    ends_piece = np.logical_or.reduceat(breaks, starts)
-
-    if 0 in openings:
-        yield _counters(pa.array([""]), 0, np.zeros(1), np.array([own]), pa.nulls(1, pa.int32()))
-    opened = np.zeros(len(words), np.uint8)
-    for length in range(1, max_words + 1):
-        cell = ((hashes >> 32) * len(known_from) >> 32).view(np.int64)
-        known = known_from[cell] if length < max_words else np.zeros_like(opened)
-        at = np.flatnonzero((opened[:own] >= openings.start) & (opened[:own] < openings.stop))
-        if len(at):
-            spelled = pc.binary_join_element_wise(*(words.take(at + n) for n in range(length)), " ")
-            phrases = spelled.dictionary_encode()
-            example = np.empty(len(phrases.dictionary), np.int64)
-            example[phrases.indices.to_numpy()] = at
-            unset = pa.array(cell[example], pa.int32(), mask=known[example] != _NEVER)
-            counts = np.bincount(phrases.indices.to_numpy())
-            yield _counters(phrases.dictionary, length, opened[example], counts, unset)
-        # A cell that another phrase has set counts only from when this one's counter is open.
-        known = np.maximum(known, opened)
-        opened = np.maximum(known[:-1], known[1:])
-        opened[ends_piece[: len(opened)]] = _NEVER
-        hashes = hashes[:-1] * GOLDEN + word_hashes[length:]
-
-
-def _counters(
-    phrases: pa.Array, length: int, opened: np.ndarray, counts: np.ndarray, cells: pa.Array
-) -> dict[str, pa.Array]:
-    return {
-        "phrase": phrases,
-        "words": pa.array(np.full(len(phrases), length, np.int16)),
-        "opened": pa.array(opened.astype(np.int16)),
-        "count": pa.array(counts),
-        "cell": cells,
-    }
+
+
+def _cells_of_subphrases(counters: DataFrame, max_words: int) -> np.ndarray:
+    """The cells of the frequent phrases that can grow longer; never more than the table has."""
+    cells = counters.where(F.col("words").between(1, max_words - 1)).select("cell").distinct()
+    return cells.toArrow()["cell"].to_numpy()
