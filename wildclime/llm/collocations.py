@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from wildclime.llm.frames import workspace
 from wildclime.llm.itemset_counting import frequent_phrases
 from wildclime.operators.joins import lookup
+from wildclime.scratch import materialize
 from wildclime.session import configured
 
 SCORE_SCALE = 1_000_000
 
+_STEPS_PER_DOUBLING = 8
+
 
 def mine_collocations(
     docs: DataFrame,
@@ -24,7 +27,7 @@ def mine_collocations(
 
     A phrase that occurs ``a`` times, at least ``min_count``, is cut in two parts that occur ``l``
     and ``r`` times among the ``n`` words of its language. Its ``score`` is a² / (l · r) in whole
-    millionths, at the first of the cuts that score lowest. A phrase is left out if a longer frequent
+    millionths, at the first of the cuts that score lowest. It is left out if a longer frequent
     one holds ``absorbed_percent`` of its occurrences. Ties go to the higher count, then to the
     phrase that is first in byte order.
 
@@ -39,7 +42,7 @@ def mine_collocations(
         counts = frequent_phrases(docs, min_count, max_words, shards=shards)
         sizes = counts.where("words = 0").select("lang", F.col("count").alias("n"))
         ranked = (
-            score_phrases(_unabsorbed(counts, absorbed_percent), counts)
+            _contenders(score_phrases(_unabsorbed(counts, absorbed_percent), counts), top)
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= top)
         )
@@ -72,6 +75,23 @@ def score_phrases(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """Leave out the phrases that a coarse histogram of their language puts beyond the ``top``."""
+    score, step = F.col("score"), F.floor(F.log2(F.col("score") + 1) * _STEPS_PER_DOUBLING)
+    # Low scores have a step each, so there the count can cut through their many ties.
+    within = F.when(score < _STEPS_PER_DOUBLING, F.floor(F.log2("a"))).otherwise(0)
+    scored = materialize(scored.withColumn("level", step * 64 + within))
+    higher = Window.partitionBy("lang").orderBy(F.desc("level"))
+    levels = scored.groupBy("lang", "level").count()
+    cutoffs = (
+        levels.withColumn("ahead", F.sum("count").over(higher) - F.col("count"))
+        .where(F.col("ahead") < top)
+        .groupBy("lang")
+        .agg(F.min("level").alias("cutoff"))
+    )
+    return lookup(scored, cutoffs, ["lang"]).where(F.col("level") >= F.col("cutoff"))
+
+
 def _unabsorbed(counts: DataFrame, percent: int) -> DataFrame:
     """Of all the phrases around one, the most frequent is just a word longer."""
     shorter = F.col("words") - 1
