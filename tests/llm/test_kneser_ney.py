@@ -37,10 +37,10 @@ def probabilities(table):
     shared, masses = table.sum(axis=0), np.zeros(table.shape)
     continuations = (shared > 0).sum(axis=0)
     freed = 0.75 * np.count_nonzero(continuations)
-    lower = (np.maximum(continuations - 0.75, 0) + freed / UNITS) / continuations.sum()
-    for context, unit in product(range(UNITS), repeat=2):
+    lower = (np.maximum(continuations - 0.75, 0) + freed / len(shared)) / continuations.sum()
+    for context, unit in product(range(len(shared)), repeat=2):
         of_unit, uses = table[:, :, unit], table[:, context, unit]
-        support = np.minimum(3 * of_unit.max(axis=1) * 4, (of_unit > 0).sum(axis=1))
+        support = (of_unit > 0).sum(axis=1)
         unit_weight = class_weights(table.sum(axis=(1, 2)), of_unit.sum(axis=1), support, 1)
         weight = class_weights(table[:, context].sum(axis=1), uses, uses, unit_weight)
         reserve = 0.75 * np.count_nonzero(shared[context]) or 1
@@ -52,7 +52,6 @@ def probabilities(table):
 def log_ratios(frame, table, broadcast_rows):
     """Per sample, context and unit. The second sample has the classes swapped."""
     rows = [(c + 1, u + 1, *table[:, c, u]) for c, u in np.argwhere(table.sum(axis=0))]
-    rows += [(ANY, u + 1, *4 * table[:, :, u].max(axis=1)) for u in range(UNSEEN)]
     counts = frame("context int, unit int, ordinary bigint, toxic bigint", np.array(rows).tolist())
     swapped = by_class(lambda name: F.col("ordinary") + F.col("toxic") - F.col(name))
     ratios = np.zeros((2, UNITS, UNITS))

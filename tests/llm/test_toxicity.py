@@ -4,11 +4,14 @@ The insults are made up for these tests.
 """
 
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import DOCS, ODD_ROWS, assert_extras_survive, edited, prose, with_extras
+from tests.llm.test_kneser_ney import probabilities
 from tests.support import rows_of
 from wildclime.llm.calibration import Calibration
 from wildclime.llm.toxicity import fit_toxicity, score_toxicity
@@ -45,6 +48,36 @@ def test_held_out_documents_are_told_apart(docs, model):
     assert sum((score >= 0.3) == is_toxic(number) for number, score in scores) >= 297
 
 
+def test_scores_equal_two_models_written_out_from_the_texts(docs, frame):
+    draw = random.Random(4)
+    words = [*(f"w{n}" for n in range(60)), "Longword"]
+    rows = [
+        (n, ", ".join(draw.sample(words + ["snarglot", "wet sock"] * 3 * (n % 8 == 0), 25)))
+        for n in range(500)
+    ]
+
+    def units(text):
+        parts = ((word[:5], word[5:]) for word in re.findall(r"\w+", text.lower()))
+        return [unit for pair in parts for unit in pair if unit]
+
+    known = sorted({unit for _, text in rows[:400] for unit in units(text)})
+
+    def bigrams(text):
+        return list(pairwise([len(known), *map(known.index, units(text))]))
+
+    table = np.zeros((2, len(known) + 1, len(known) + 1), int)
+    for n, text in rows[:400]:
+        table[int(n % 8 == 0), *zip(*bigrams(text))] += 1
+    ordinary, toxic = probabilities(table)
+    ratios = [np.log(toxic / ordinary)[*zip(*bigrams(text))].mean() for _, text in rows[400:]]
+
+    fitted = fit_toxicity(docs(rows), frame(LABELS, [(n, int(n % 8 == 0)) for n in range(400)]))
+    scores = rows_of(score_toxicity(docs(rows[400:]), fitted), "doc_id", "score")
+    expected = fitted.calibration(np.array(ratios))
+    assert [score for _, score in scores] == pytest.approx(expected, rel=1e-4)
+    assert expected.min() < 0.1 and expected.max() > 0.9
+
+
 def test_an_unseen_form_of_an_insult_counts_at_the_very_end_of_a_text(docs, model):
     text = prose("clean", 30)
     scored = score_toxicity(docs([(1, text), (2, f"{text} SNARGLING snargled")]), model)
@@ -81,6 +114,15 @@ def test_copies_of_a_toxic_document_do_not_taint_its_other_words(docs, frame):
     assert score_toxicity(docs([(1, harmless)]), fitted).first().score < 0.3
 
 
+def test_what_copies_add_to_their_original_is_learned(docs, frame):
+    copied = prose("copied", 200)
+    copies = [(1000 + n, f"{copied} {prose(-n, 1)} {'grumblok' * bool(n)}") for n in range(40)]
+    labels = [(n, is_toxic(n)) for n in range(300)] + [(n, 1) for n, _ in copies]
+    fitted = fit_toxicity(docs([*map(document, range(300)), *copies]), frame(LABELS, labels))
+    insulting = docs([(1, f"{prose('new', 20)} grumblok")])
+    assert score_toxicity(insulting, fitted).first().score >= 0.3
+
+
 def test_the_model_grows_with_the_labels_that_it_may_use(docs, frame, model):
     rows = docs(map(document, range(400)))
     labels = frame(LABELS, [(n, is_toxic(n)) for n in range(400)])

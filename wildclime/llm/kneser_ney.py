@@ -36,8 +36,6 @@ _SOME_EVIDENCE, _HALF_EVIDENCE = 6.6, 15.1
 _MIN_SUPPORT = 3
 # ...and it is this many times as common there, which a mere shift in topic or language is not.
 _MIN_RATIO = 4.0
-# However often a document repeats a unit, it is evidence of no more uses than this.
-_USES_PER_DOCUMENT = 3
 
 
 def by_class(value: Callable[[str], Column]) -> Column:
@@ -45,19 +43,18 @@ def by_class(value: Callable[[str], Column]) -> Column:
     return F.struct(*(value(name).alias(name) for name in CLASSES))
 
 
-def ratio_terms(counts: DataFrame, samples: Sequence[Column], broadcast_rows: int) -> DataFrame:
+def ratio_terms(bigrams: DataFrame, samples: Sequence[Column], broadcast_rows: int) -> DataFrame:
     """Fit a pair of models per sample, and return ``sample``, ``context``, ``unit`` and ``term``.
 
-    ``counts`` has a row per bigram of ``context`` and ``unit``, and one per unit after `ANY`. Each
-    of the ``samples`` gives the number of its documents that have such a row, `by_class`.
+    ``bigrams`` has a row per ``context`` and ``unit``. Each of the ``samples`` gives the
+    number of its documents that have the bigram, `by_class`.
 
     A bigram's toxic minus its ordinary log-probability is the sum of the terms that match it, with
     or without `ANY`, so of at most four. That also holds for units that were never seen.
     """
-    bigrams = counts.where(F.col("context") != ANY)
     (units, marked_units), contexts = concurrently(
-        counts.sparkSession,
-        lambda: _weighted_units(counts, samples),
+        bigrams.sparkSession,
+        lambda: _weighted_units(bigrams, samples),
         lambda: materialize(_contexts(bigrams, samples)),
     )
     marked = units.where("belief > 0")
@@ -92,22 +89,15 @@ def _per_sample(samples: Sequence[Column], **fields: Callable[[Column], Column])
     return F.array(*(of(*numbered) for numbered in enumerate(samples))).alias("samples")
 
 
-def _weighted_units(counts: DataFrame, samples: Sequence[Column]) -> tuple[DataFrame, int]:
+def _weighted_units(bigrams: DataFrame, samples: Sequence[Column]) -> tuple[DataFrame, int]:
     """Each unit's ``lower``, ``belief`` and ``unit_weight``, and how many have any evidence."""
-    is_bigram = F.col("context") != ANY
-
-    def support(documents: Column) -> Column:
-        # Copies of one document show a unit in one context, and so are no further evidence.
-        holders = F.sum(F.when(~is_bigram, documents))
-        return F.least(_USES_PER_DOCUMENT * holders, F.count_if(is_bigram & (documents > 0)))
-
     fields = _per_sample(
         samples,
-        uses=lambda documents: by_class(lambda name: F.sum(F.when(is_bigram, documents[name]))),
-        support=lambda documents: by_class(lambda name: support(documents[name])),
-        continuations=lambda documents: F.count_if(is_bigram & (_both(documents) > 0)),
+        uses=lambda documents: by_class(lambda name: F.sum(documents[name])),
+        support=lambda documents: by_class(lambda name: F.count_if(documents[name] > 0)),
+        continuations=lambda documents: F.count_if(_both(documents) > 0),
     )
-    units = counts.groupBy("unit").agg(fields).select("unit", F.inline("samples"))
+    units = bigrams.groupBy("unit").agg(fields).select("unit", F.inline("samples"))
     units = materialize(units.where("continuations > 0"))
     per_sample = units.groupBy("sample").agg(
         by_class(lambda name: F.sum(f"uses.{name}")).alias("chances"),

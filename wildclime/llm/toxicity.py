@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.llm.arrays import Batches, Ragged, mix, portions
 from wildclime.llm.calibration import Calibration
-from wildclime.llm.frames import attach, row_identity, valid_text, workspace
+from wildclime.llm.frames import attach, row_identity, valid_text, whole_text, workspace
 from wildclime.llm.kneser_ney import ANY, CLASSES, by_class, ratio_terms
 from wildclime.llm.weighted_minhash import Shingler
 from wildclime.llm.words import WordHasher
@@ -35,8 +36,9 @@ _TERM_MASKS = (0, _UNIT_MASK, ~_UNIT_MASK, ~0)
 # The labelled documents are counted in two halves, so that each can be scored by the other.
 _HALVES = (0, 1)
 _CELLS = [f"{name}_{half}" for half in _HALVES for name in CLASSES]
-# Examples are copies if they agree in one of this many bands of two MinHash values.
-_COPY_BANDS = 4
+# An example is compared with the first that agrees in one of this many bands of two MinHash values,
+# and is a copy of it if that has this share of its bigrams.
+_COPY_BANDS, _COPIED_SHARE = 4, 0.6
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def fit_toxicity(
     with the same result.
 
     Labels with a null are ignored, and an id with both labels is toxic. Each row of a labelled id
-    is an example, but of the exact and near copies in a class only those with the smallest id.
+    is an example; a verified copy of an earlier one in its class counts for the units it adds.
     Without examples of both classes there is no model, and the result is None.
     """
     with workspace(docs.sparkSession) as keep:
@@ -70,8 +72,8 @@ def fit_toxicity(
         )
         if len(seen["classes"]) < 2:
             return None
-        examples = _without_copies(examples)
         samples = [*map(_documents_in, _HALVES), _documents_in(*_HALVES)]
+        examples = _with_originals(examples)
         terms = ratio_terms(materialize(_document_counts(examples)), samples, broadcast_rows)
         key = F.shiftleft(F.col("context").cast("long"), _UNIT_BITS) + F.col("unit")
         terms = keep(terms.select("sample", key.alias("key"), F.col("term").cast("float")))
@@ -159,16 +161,55 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     return texts.withColumn("text", valid_text()).select("doc_id", "text", cell.alias("cell"))
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
-    """Many copies of one toxic document would make each of its harmless phrases look toxic."""
-    bands = examples.mapInArrow(_band_batches, "doc_id long, cell int, bands array<long>")
-    firsts = (
-        bands.withColumn("band", F.explode("bands"))
-        .groupBy("band", F.col("cell") % 2)
-        .agg(F.min("doc_id").alias("doc_id"))
+def _with_originals(examples: DataFrame) -> DataFrame:
+    """Add the text of each copy's ``original``, else empty, and the ``first`` id of its group.
+
+    Many copies of one toxic document would make each of its harmless phrases look toxic. Only the
+    suspects are shuffled, salted since most may share an original. ``max_labels`` bounds their ids.
+    """
+    salts = F.lit(int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bands = materialize(
+        examples.mapInArrow(_band_batches, "doc_id long, cell int, bands array<long>").select(
+            "doc_id", F.explode("bands").alias("band"), (F.col("cell") % 2).alias("toxic")
+        )
+    )
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    firsts = bands.groupBy("band", "toxic").agg(*ends)
+    suspects = materialize(
+        lookup(bands, firsts.where("first < last"), ["band", "toxic"])
+        .where("first < doc_id")
+        .groupBy("doc_id")
+        .agg(F.min("first").alias("first"))
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+    )
+    wanted = F.broadcast(suspects.select("first", "salt").distinct())
+    originals = (
+        examples.join(wanted, F.col("doc_id") == F.col("first"))
+        .groupBy("first", "salt")
+        .agg(F.min("text").alias("original"))
+    )
+    paired = examples.join(F.broadcast(suspects), "doc_id")
+    paired = paired.join(originals.hint("merge"), wanted.columns)
+    is_copy = F.arrow_udf(_copied_shares, "double")("text", "original") >= _COPIED_SHARE
+    verified = {name: F.when(F.col("is_copy"), F.col(name)) for name in ("first", "original")}
+    paired = materialize(paired.withColumn("is_copy", is_copy).withColumns(verified))
+    others = examples.join(F.broadcast(suspects), "doc_id", "left_anti")
+    first, original = F.coalesce("first", "doc_id"), whole_text("original")
+    return stack([paired, others]).select(
+        "cell", "text", first.alias("first"), original.alias("original")
     )
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _COPY_BANDS)
-    return examples.join(F.broadcast(materialize(originals)), "doc_id", "left_semi")
+
+
+def _copied_shares(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The share of each text's distinct bigrams that its original has."""
+    hash_words = WordHasher()
+    for texts, originals in pairs:
+        for part in portions(texts, _PORTION_BYTES):
+            bigrams = bigram_keys(hash_words, texts[part])
+            distinct, which, row, _ = _occurrences(bigrams, ~0)
+            copied = _copied(distinct[which], row, bigram_keys(hash_words, originals[part]), ~0)
+            sizes = np.bincount(row, minlength=len(bigrams))
+            yield pa.array(np.bincount(row, copied, len(bigrams)) / np.maximum(sizes, 1))
 
 
 def _band_batches(batches: Batches) -> Batches:
@@ -205,18 +246,23 @@ def _occurrences(bigrams: Ragged, mask: int) -> tuple[np.ndarray, ...]:
 
 
 def _document_counts(examples: DataFrame) -> DataFrame:
-    """The examples, by cell, that have each bigram, and each unit after `ANY` context."""
+    """The examples, by cell, that have each bigram, unless they copied its unit.
+
+    Every edit of a copy gives the unit after it a new context, which is no evidence about it.
+    """
 
     def count(batches: Batches) -> Batches:
+        hash_words = WordHasher()
         for rows, bigrams in _bigram_portions(batches):
-            for mask in (~0, _UNIT_MASK):
-                distinct, which, row, _ = _occurrences(bigrams, mask)
-                cells = rows["cell"].to_numpy()[row]
-                counts = {
-                    name: np.bincount(which[cells == cell], minlength=len(distinct))
-                    for cell, name in enumerate(_CELLS)
-                }
-                yield pa.record_batch({"key": distinct, **counts})
+            distinct, which, row, _ = _occurrences(bigrams, ~0)
+            originals = bigram_keys(hash_words, rows["original"])
+            own = ~_copied(distinct[which], row, originals, _UNIT_MASK)
+            cells = rows["cell"].to_numpy()[row]
+            counts = {
+                name: np.bincount(which[own & (cells == cell)], minlength=len(distinct))
+                for cell, name in enumerate(_CELLS)
+            }
+            yield pa.record_batch({"key": distinct, **counts})
 
     context, unit = F.shiftright("key", _UNIT_BITS), F.col("key").bitwiseAND(_UNIT_MASK)
     return (
@@ -227,6 +273,14 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     )
 
 
+def _copied(keys: np.ndarray, row: np.ndarray, originals: Ragged, mask: int) -> np.ndarray:
+    """Which keys of each row its original has too, once both are masked."""
+    suspect, shared = np.flatnonzero(originals.lengths[row]), np.zeros(len(keys), bool)
+    held = pa.array(mix(originals.values & mask) + originals.rows.view(np.uint64))
+    shared[suspect] = pc.is_in(mix(keys[suspect] & mask) + row[suspect].view(np.uint64), held)
+    return shared
+
+
 def _joined_ratios(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The ``ratio`` of each row with units. Repeats of a row add equally to both of its sums."""
     identity = list(row_identity())
@@ -250,11 +304,11 @@ def _joined_ratios(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _calibrate(examples: DataFrame, halves: list[DataFrame], broadcast_rows: int) -> Calibration:
-    """Fit the curve to one ratio per label, taken from the half that has not seen its text."""
+    """Fit the curve to the mean ratio of each group of copies, by the half that lacks its text."""
     unseen = stack(
         with_log_ratio(examples.where(f"cell div 2 != {half}"), terms, "ratio", broadcast_rows)
         for half, terms in zip(_HALVES, halves)
     )
-    labelled = unseen.groupBy("doc_id", F.expr("cell % 2 = 1").alias("toxic"))
-    scored = labelled.agg(F.avg("ratio").alias("ratio")).toArrow().sort_by("doc_id")
+    labelled = unseen.groupBy("first", F.expr("cell % 2 = 1").alias("toxic"))
+    scored = labelled.agg(F.avg("ratio").alias("ratio")).toArrow().sort_by("first")
     return Calibration.fit(scored["ratio"].to_numpy(), scored["toxic"].to_numpy())
