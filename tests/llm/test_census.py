@@ -4,7 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from wildclime.llm import census
 from wildclime.llm.arrays import Ragged, SpanHasher, mix, portions
 from wildclime.llm.census import shared_features
 from wildclime.llm.words import WordHasher
@@ -39,7 +41,17 @@ def test_long_words_split_into_stem_and_ending():
     assert words[0].tolist() == words[1].tolist()
 
 
-def test_counts_stay_exact_when_a_hot_key_is_dealt_over_many_tasks(frame):
+def test_long_texts_are_hashed_alike_in_slices(monkeypatch):
+    texts = pa.array(["Été—x1, OK\nwalking_far 日本語abc", "", "unbreakable", "a b"])
+    whole = WordHasher()(texts, stem_chars=4)
+    monkeypatch.setattr("wildclime.llm.words._SLICE_CHARS", 2)
+    assert WordHasher()(texts, stem_chars=4).to_lists() == whole.to_lists()
+
+
+@pytest.mark.parametrize("cells", [2, 1000])
+def test_counts_stay_exact_when_a_hot_key_is_dealt_over_many_tasks(frame, monkeypatch, cells):
+    monkeypatch.setattr(census, "_LOAD_CELLS", cells)
+
     def new_extractor():
         def extract(texts):
             chars = Ragged.from_binary(texts)

@@ -67,6 +67,12 @@ def test_the_result_does_not_depend_on_how_crowded_anchors_are_split(docs, no_br
     assert outcome(result) == brute_force(rows, 9)
 
 
+def test_texts_read_in_slices_lose_the_same_bytes(docs, monkeypatch):
+    monkeypatch.setattr("wildclime.llm.substring_dedup._SLICE_BYTES", 170)
+    rows = [(n // 2, edited(prose(n % 3, 150), n, n % 7)) for n in range(20)] + [(99, prose(9, 99))]
+    assert outcome(remove_repeated_substrings(docs(rows))) == brute_force(rows, 50)
+
+
 def test_tables_without_rows_or_without_repeats_lose_nothing(docs):
     for rows in ([], [(1, prose(1, 30))]):
         assert outcome(remove_repeated_substrings(docs(rows))) == brute_force(rows, 50)

@@ -6,7 +6,7 @@ counts, with every batch summed beforehand. The second looks the counts up; by t
 hold very frequent keys are known, and each of those is dealt over as many tasks as it needs.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -22,6 +22,9 @@ from wildclime.scratch import materialize
 # From texts to the evenly spread unsigned 64-bit keys of each, and one integer per key.
 Extractor = Callable[[pa.Array], tuple[Ragged, np.ndarray]]
 
+# Shards share this many cells that say into how many parts to deal them, whatever the corpus.
+_LOAD_CELLS = 1 << 20
+
 
 def shared_features(
     texts: DataFrame,
@@ -43,15 +46,18 @@ def shared_features(
         .groupBy("shard")
         .applyInArrow(_repeated_keys, "shard long, key long, frequency long")
     )
+    cell = (F.col("shard") % _LOAD_CELLS).alias("cell")
     loads = repeated.groupBy("shard").agg(F.ceil(F.sum("frequency") / shard_size).alias("parts"))
-    overloaded = loads.where("parts > 1").toArrow()
+    overloaded = loads.where("parts > 1").groupBy(cell).agg(F.max("parts").alias("parts")).toArrow()
     part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
     counts = (
-        repeated.join(F.broadcast(spark.createDataFrame(overloaded)), "shard", "left")
+        repeated.select("*", cell)
+        .join(F.broadcast(spark.createDataFrame(overloaded)), "cell", "left")
         .withColumn("part", part)
         .select((F.col("shard") + shards * F.col("part")).alias("shard"), "key", "frequency")
     )
-    parts = dict(zip(*overloaded.to_pydict().values()))
+    parts = np.ones(min(shards, _LOAD_CELLS), np.uint32)
+    parts[overloaded["cell"].to_numpy()] = overloaded["parts"].to_numpy()
     packed = "shard long, owners binary, keys binary, values binary"
     found = materialize(
         texts.mapInArrow(partial(_post_batches, new_extractor, shards, parts), packed)
@@ -107,17 +113,15 @@ def _repeated_keys(counted: pa.Table) -> pa.Table:
 
 
 def _post_batches(
-    new_extractor: Callable[[], Extractor], shards: int, parts: Mapping[int, int], batches: Batches
+    new_extractor: Callable[[], Extractor], shards: int, parts: np.ndarray, batches: Batches
 ) -> Batches:
     extract = new_extractor()
-    part_counts = np.ones(shards, np.uint32)
-    part_counts[list(parts)] = list(parts.values())
     for batch in batches:
         keys, values = _extract(extract, batch["text"])
         owners = batch["owner"].to_numpy()
         shard = _shard_of(keys.values, shards)
         salt = np.repeat(mix(owners).astype(np.uint32), keys.lengths)
-        shard += np.int64(shards) * (salt % part_counts[shard])
+        shard += np.int64(shards) * (salt % parts[shard % len(parts)])
         yield _pack(shard, owners=np.repeat(owners, keys.lengths), keys=keys.values, values=values)
 
 

@@ -103,11 +103,9 @@ class Parser:
         padded = np.pad(lowest, self.anchor_choices - 1)
         return np.flatnonzero(hashes == _sliding(np.maximum, padded, self.anchor_choices))
 
-    def passages(self, texts: Ragged, anchors: Ragged) -> Cuts:
-        """The stretches of each text that lie within ``depth`` bytes together with an anchor."""
-        inside = anchors.values < texts.lengths[anchors.rows]
-        row = anchors.rows[inside]
-        at = np.sort(texts.offsets[row] + anchors.values[inside])
+    def passages(self, texts: Ragged, at: np.ndarray) -> Cuts:
+        """The stretches within ``depth`` bytes together with an anchor ``at`` a sorted place."""
+        row = texts.row_at(at)
         starts = np.maximum(at - self.anchor_choices + 1, texts.offsets[row])
         ends = np.minimum(at + self.depth, texts.offsets[row + 1])
         apart = np.ones(len(at) + 1, bool)

@@ -11,6 +11,7 @@
 Hashes only choose what is compared and where. Every removal rests on a comparison of bytes.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -26,6 +27,7 @@ from wildclime.operators.joins import lookup
 from wildclime.scratch import materialize, materialize_measured
 
 _BUCKET_SUFFIXES = 200_000
+_SLICE_BYTES = 1 << 20
 _BLOCK = "entry long, first_doc long, start int, anchor long, phrase_length int, text binary"
 
 
@@ -95,14 +97,28 @@ def _parse_of_passages(docs: DataFrame, parser: Parser) -> DataFrame:
     )
 
 
+def _slices(texts: Ragged, depth: int) -> Iterator[tuple[int, Ragged]]:
+    """Where each slice of the bytes starts, and its part of every row.
+
+    They overlap so that each string of ``depth`` bytes is whole in one.
+    """
+    for start in range(0, max(len(texts.values), 1), _SLICE_BYTES):
+        values = texts.values[start : start + _SLICE_BYTES + depth - 1]
+        yield start, Ragged(values, np.clip(texts.offsets - start, 0, len(values)))
+
+
 def _anchor_extractor(parser: Parser) -> Extractor:
     hash_spans = SpanHasher()
 
+    def anchors_of(start: int, part: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        at = parser.anchors(part)
+        return start + at, hash_spans(part.values, at, at + parser.anchor_bytes)
+
     def extract(array: pa.Array) -> tuple[Ragged, np.ndarray]:
         texts = Ragged.from_binary(array)
-        at = parser.anchors(texts)
-        hashes = hash_spans(texts.values, at, at + parser.anchor_bytes)
-        keys = Ragged(hashes, np.searchsorted(at, texts.offsets))
+        places, hashes = zip(*(anchors_of(*part) for part in _slices(texts, parser.depth)))
+        at, once = np.unique(np.concatenate(places), return_index=True)
+        keys = Ragged(np.concatenate(hashes)[once], np.searchsorted(at, texts.offsets))
         return keys, at - texts.offsets[keys.rows]
 
     return extract
@@ -110,19 +126,25 @@ def _anchor_extractor(parser: Parser) -> Extractor:
 
 def _parse_batches(parser: Parser, batches: Batches) -> Batches:
     for rows in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-        texts = Ragged.from_binary(rows["text"])
-        passages = parser.passages(texts, Ragged.from_lists(rows["anchors"]))
-        entries, phrase_lengths = parser.parse(passages.text)
-        row = passages.row[entries.row]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(row),
-                "text_key": rows["text_key"].take(row),
-                "start": (passages.start[entries.row] + entries.start).astype(np.int32),
-                "phrase_length": phrase_lengths.astype(np.int32),
-                "text": entries.text.to_binary(),
-            }
-        )
+        texts, anchors = Ragged.from_binary(rows["text"]), Ragged.from_lists(rows["anchors"])
+        # Rows that share an id also share their anchors, which then may lie beyond a text.
+        inside = anchors.values < texts.lengths[anchors.rows]
+        places = np.sort((texts.offsets[anchors.rows] + anchors.values)[inside])
+        for start, part in _slices(texts, parser.depth):
+            first, end = np.searchsorted(places, [start, start + len(part.values)])
+            passages = parser.passages(part, places[first:end] - start)
+            entries, phrase_lengths = parser.parse(passages.text)
+            row = passages.row[entries.row]
+            before = np.maximum(start - texts.offsets[row], 0) + passages.start[entries.row]
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(row),
+                    "text_key": rows["text_key"].take(row),
+                    "start": (before + entries.start).astype(np.int32),
+                    "phrase_length": phrase_lengths.astype(np.int32),
+                    "text": entries.text.to_binary(),
+                }
+            )
 
 
 def _repeats_in_dictionary(

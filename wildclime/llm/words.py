@@ -4,7 +4,9 @@ A word is a run of letters, marks and digits, in lower case. Chinese and Japanes
 without spaces, so each of their characters is a word.
 """
 
+import re
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,10 @@ from wildclime.llm.arrays import Ragged, SpanHasher, offsets_of
 # The first and last code point of the blocks from Hiragana to the unified ideographs.
 _UNSPACED = (0x3040, 0x9FFF)
 _UNSEEN = 0x110000
+# Hashing takes some forty bytes a character, so a long text is cut, before a character that
+# belongs to no word or is one by itself.
+_SLICE_CHARS = 1 << 18
+_BETWEEN_WORDS = re.compile(rf"[\s!-/:-@\[-`{{-~{chr(_UNSPACED[0])}-{chr(_UNSPACED[1])}]")
 
 
 class WordHasher:
@@ -26,6 +32,12 @@ class WordHasher:
     def __call__(self, texts: pa.Array, stem_chars: int | None = None) -> Ragged:
         """The hashes per text. A word longer than ``stem_chars`` gives two: stem and ending."""
         strings = texts.to_pylist()
+        if max(map(len, strings), default=0) <= _SLICE_CHARS:
+            return self._hash(strings, stem_chars)
+        sliced = ([self._hash([part], stem_chars) for part in _slices(text)] for text in strings)
+        return Ragged.stack([Ragged.stack(parts).joined([0, len(parts)]) for parts in sliced])
+
+    def _hash(self, strings: list[str], stem_chars: int | None) -> Ragged:
         letters = self._fold(" ".join(["", *strings, ""]))
         inside = letters != 0
         alone = (letters >= _UNSPACED[0]) & (letters <= _UNSPACED[1])
@@ -48,3 +60,11 @@ class WordHasher:
             in_word = unicodedata.category(char)[0] in "LMN"
             self._folded[point] = ord(char.lower()[0]) if in_word else 0
         return self._folded.take(points)
+
+
+def _slices(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _BETWEEN_WORDS.search(text, start + _SLICE_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
