@@ -19,7 +19,7 @@ SMALL_PARTS = Mining(tree_components=150, block_components=20, leaf_size=3, fano
 def brute_force(rows, every):
     points = {}
     for vec_id, label, vector in rows:
-        if None not in (vec_id, label, vector) and all(x is not None and abs(x) < 1e9 for x in vector):
+        if None not in (vec_id, label, vector, *(vector or ())) and np.all(np.abs(vector) < 1e9):
             point = label, [math.floor(256 * x) for x in vector]
             points[vec_id] = min(points.get(vec_id, point), point)
     triples = []

@@ -113,7 +113,8 @@ def test_odd_rows_and_adjacent_values_are_restored_exactly(docs):
 def test_a_value_is_replaced_alike_and_restored_whatever_stands_around_it(docs):
     values = [*SAMPLES, "ES9121000418450200051332", "BE68 5390 0754 7034", "+49 30 12345678"]
     values += ["+44 (0)20 7946 0958", "3/4/1985", "4 Mar 1985", "May 4, 1985", "4.03.1985"]
-    values += ["иван.петров@example.com", "张伟@example.cn", "łucja.ω@example.pl", "5555 5555 5555 4444"]
+    values += ["иван.петров@example.com", "张伟@example.cn", "łucja.ω@example.pl"]
+    values += ["5555 5555 5555 4444"]
     before = ["", "in 2024 ", "7 ", "(", "x: 1234 1234 ", "born ", "31 February 2023\n", "DE00, "]
     after = ["", " was used", " EUR 50", " BIC GKCCBEBB", " 24 hours", " 2024", ").", " 0000 0000"]
     cases = [(one, value, other) for value in values for one, other in product(before, after)]
@@ -148,7 +149,8 @@ def test_cards_among_other_groups_of_digits_are_those_that_a_scan_finds(docs):
 
 
 def test_a_mailbox_of_any_length_is_permuted_whole_and_an_unchanged_one_is_not_listed(docs):
-    texts = [(n, f"john.smith.{'x' * n}@example.com") for n in (54, 60, 3000)] + [(0, "+@example.com")]
+    texts = [(n, f"john.smith.{'x' * n}@example.com") for n in (54, 60, 3000)]
+    texts.append((0, "+@example.com"))
     hidden = materialize(pseudonymize(docs(texts), KEY))
     for row in hidden.collect():
         assert len(row.replacements) == bool(row.doc_id)

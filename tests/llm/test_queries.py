@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import test_near_dedup, test_packing, test_simhash, test_substring_dedup
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
 from wildclime.llm import queries, queries_sql
 from wildclime.llm.tokenizer import tokenizer_file
 
@@ -41,6 +41,17 @@ def test_query_equals_its_sql(spark, small_dir, name):
     assert_same_rows(result.collect(), expected)
 
 
+def test_archived_pages_are_revisited_from_a_hundred_bytes_on(spark, tmp_path):
+    # The addresses are made up for the test.
+    payloads = ["é" * 50, "x" * 99, None, "", "é" * 50, "x" * 99, "é" * 50]
+    rows = [(9 - n, f"https://pages.invalid/{n}", html) for n, html in enumerate(payloads)]
+    pages = arrow_table("page_id bigint, url string, html string", rows)
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    result = queries.archived_pages(spark, str(tmp_path))
+    assert_same_rows(result.collect(), run_sql(tmp_path, queries_sql.ARCHIVED_PAGES)[1])
+    assert rows_of(result.dropna(), "page_id", "refers_to") == [(5, 3), (9, 3)]
+
+
 def test_substring_dedup_reports_what_brute_force_removes(spark, small_dir, texts):
     assert rows_of(queries.substring_dedup(spark, small_dir)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())

@@ -91,7 +91,8 @@ def test_a_dense_cluster_gives_links_in_proportion_to_its_size(frame):
 
 
 def test_a_null_fingerprint_has_no_component_and_no_documents_give_none(frame, docs):
-    assert rows_of(add_components(frame(PRINTS, [(1, None), (2, 0)]))) == [(1, None, None), (2, 0, 2)]
+    components = add_components(frame(PRINTS, [(1, None), (2, 0)]))
+    assert rows_of(components) == [(1, None, None), (2, 0, 2)]
     assert add_components(add_simhash(docs([]))).collect() == []
     with pytest.raises(ValueError, match="radius"):
         hamming_links(frame(PRINTS, []), 7)

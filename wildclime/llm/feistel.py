@@ -37,7 +37,8 @@ class Feistel:
 
         def one_round(state: Column, number: Column, sizes: Column) -> Column:
             def shifted(symbol: Column, at: Column, digests: Column) -> Column:
-                digest, within = digests[F.floor(at / _SYMBOLS_PER_DIGEST)], at % _SYMBOLS_PER_DIGEST
+                digest = digests[F.floor(at / _SYMBOLS_PER_DIGEST)]
+                within = at % _SYMBOLS_PER_DIGEST
                 digits = F.substring(digest, 2 * (within - at % 2) + 1, 4)
                 moved = F.pmod(symbol + sign * F.conv(digits, 16, 10).cast("int"), sizes[at])
                 return F.when(at % 2 == number % 2, moved).otherwise(symbol)
@@ -46,7 +47,7 @@ class Feistel:
                 counters = F.sequence(F.lit(0), F.floor(F.size(state) / _SYMBOLS_PER_DIGEST))
                 return F.transform(
                     counters,
-                    lambda n: F.when(n == 0, first).otherwise(self._hmac(F.concat_ws(",", first, n))),
+                    lambda n: F.when(n > 0, self._hmac(F.concat_ws("", first, n))).otherwise(first),
                 )
 
             other_half = F.filter(state, lambda _, at: at % 2 != number % 2)

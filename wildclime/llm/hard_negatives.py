@@ -148,7 +148,7 @@ class _Forest:
         )
 
     def best(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Per ``anchor_id`` and ``key`` of its ``windows``: the ``id`` and ``score`` by ``rank``."""
+        """Per ``anchor_id`` and ``key`` of its ``windows``: ``id`` and ``score`` by ``rank``."""
         dimensions = self._dimensions
 
         def search(tree: pa.Table, block: pa.Table) -> pa.Table:

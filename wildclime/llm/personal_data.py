@@ -71,7 +71,8 @@ def email_kind() -> Kind:
     inner = rf"[{spaced}._%+-]"
     mailbox = rf"(?:\G|(?<!{inner})){inner}++|(?:\G|(?<!{unspaced})){unspaced}++[\d._%+-]*+"
     label = rf"(?:[{spaced}-]++|{unspaced}++)\."
-    return Kind("email", rf"(?:{mailbox})@(?:{label}){{1,127}}(?!\d)(?:{spaced}{{2,}}+|{unspaced}{{2}})", _email)
+    top_level = rf"(?!\d)(?:{spaced}{{2,}}+|{unspaced}{{2}})"
+    return Kind("email", rf"(?:{mailbox})@(?:{label}){{1,127}}{top_level}", _email)
 
 
 def number_kinds(day_first: bool) -> list[Kind]:
@@ -131,8 +132,9 @@ def _alphabets() -> Ranges:
     """
 
     def kind_of(point: int) -> tuple | None:
-        before, own, after = map(unicodedata.ucd_3_2_0.category, map(chr, range(point - 1, point + 2)))
-        if not all(name.startswith(("L", "M", "Nd")) for name in (own, unicodedata.category(chr(point)))):
+        before, own, after = (unicodedata.ucd_3_2_0.category(chr(point + n)) for n in (-1, 0, 1))
+        today = unicodedata.category(chr(point))
+        if not all(category.startswith(("L", "M", "Nd")) for category in (own, today)):
             return None
         alternating = own in ("Lu", "Ll") and own not in (before, after)
         return unicodedata.name(chr(point)).split()[0], alternating or own, "А" <= chr(point) <= "я"
@@ -224,7 +226,9 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
             return interleaved(F.split(value, r"\d"), F.reverse(F.transform(new, settled)))
 
-        kept = F.transform(old, lambda d, at: F.when(at % 4 == 0, share(old, at)).when(~is_free(at), d))
+        kept = F.transform(
+            old, lambda d, at: F.when(at % 4 == 0, share(old, at)).when(~is_free(at), d)
+        )
         radices = F.transform(old, lambda _, at: F.when(is_free(at), 10).otherwise(1))
         free = F.zip_with(old, radices, lambda digit, radix: digit % radix)
         moved = cipher.permute(free, radices, F.array_join(kept.cast("array<string>"), ""))
@@ -273,7 +277,7 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _leap_cycle() -> tuple[list[int], Ranges]:
-    """The days of four years as ``ymmdd``, and the ranges of those that every layout writes alike."""
+    """The days of four years as ``ymmdd``, and the ranges of those that are written alike."""
 
     def shape(day: date) -> tuple[bool, ...]:
         return day.day < 10, day.month < 10, day.month == 5
@@ -292,7 +296,9 @@ def _date(layouts: dict[str, str], value: Column, cipher: Feistel) -> Column:
     no_leap_day = _integers([codes.index(229), first_cycle])
 
     def moved(day: Column, turn: Column) -> Column:
-        return F.when((turn == 0) | (day == no_leap_day), _within_ranges(day, edges, cipher)).otherwise(day)
+        """1900 had no leap day, so the one date that would land there is moved a second time."""
+        goes_on = (turn == 0) | (day == no_leap_day)
+        return F.when(goes_on, _within_ranges(day, edges, cipher)).otherwise(day)
 
     def replaced(order: Column) -> Column:
         old = {field: _all(r"\w+", value)[F.instr(order, field) - 1] for field in "ymd"}
@@ -314,12 +320,14 @@ def _date(layouts: dict[str, str], value: Column, cipher: Feistel) -> Column:
             new = bind(F.aggregate(F.lit([0, 1]), day, moved), written)
             return F.when((day[0] >= 0) & (day != no_leap_day), new)
 
-        return bind(F.array(place - 1, first_cycle + F.floor(years / 4)).cast("array<int>"), if_real)
+        cycle = first_cycle + F.floor(years / 4)
+        return bind(F.array(place - 1, cycle).cast("array<int>"), if_real)
 
     def spelled(was: Column, number: Column) -> Column:
         name = F.element_at(names, number)
         digits = F.lpad(number.cast("string"), F.length(was), F.lit("0"))
-        return F.when(was.rlike(r"\d"), digits).when(F.length(was) > 3, name).otherwise(F.left(name, F.lit(3)))
+        month = F.when(F.length(was) > 3, name).otherwise(F.substring(name, 1, 3))
+        return F.when(was.rlike(r"\d"), digits).otherwise(month)
 
     cases = (F.when(value.rlike(f"^{form}$"), order) for form, order in layouts.items())
     return bind(F.coalesce(*cases), replaced)

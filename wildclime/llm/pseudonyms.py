@@ -109,7 +109,8 @@ def _with_numbers(text: Column, kinds: Sequence[Kind], replace: Replace) -> Colu
 
     def resolved(candidates: Column) -> Column:
         def cut(stretches: Column) -> Column:
-            return bind(_first_valid(candidates, stretches), partial(spliced, candidates, stretches))
+            taken = _first_valid(candidates, stretches)
+            return bind(taken, partial(spliced, candidates, stretches))
 
         # Without the space, a candidate at the very start would get no stretch before it.
         changed = bind(F.split(F.concat(F.lit(" "), text), begins), cut)
