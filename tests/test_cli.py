@@ -101,7 +101,8 @@ def test_landed_files_are_loaded_once_over_several_runs(tmp_path, store):
 
 
 def test_a_store_is_repaired_partitioned_merged_and_replayed(frame, tmp_path, store):
-    listings = [(1, "A", "Wren", "Stable", None, "Lima"), (2, "B", "Lark", None, None, 'the "capital"')]
+    listings = [(1, "A", "Wren", "Stable", None, "Lima")]
+    listings.append((2, "B", "Lark", None, None, 'the "capital"'))
     tables = {schemas.SPECIES_RECORDS: listings, schemas.AREA_CITIES: []}
     data = write_tables(tmp_path, {**tables, schemas.LOCATIONS: [(1, "k", "Lima")]})
     (tmp_path / "fixes.csv").write_text('scope,corrected_scope\n"the ""capital""",Lima\n')
@@ -110,7 +111,8 @@ def test_a_store_is_repaired_partitioned_merged_and_replayed(frame, tmp_path, st
     run("partition", store=store.root)
     run("merge", "species", data=data, store=store.root)
     run("replay", data=data, store=store.root, corrections=tmp_path / "fixes.csv")
-    assert rows_of(store.read(SPECIES)) == [(2, "Wren", "Stable", None, 1), (3, "Lark", None, None, 1)]
+    species = [(2, "Wren", "Stable", None, 1), (3, "Lark", None, None, 1)]
+    assert rows_of(store.read(SPECIES)) == species
 
 
 def test_saved_cache_files_are_loaded_without_a_request(spark, odd_dir, tmp_path, store):

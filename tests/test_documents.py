@@ -16,7 +16,7 @@ from wildclime.sources.snapshots import anomaly_entries, species_entries
 ENTRY = '["globe", "2020", "1"]'
 DAMAGED = [
     *(f"[{ENTRY},{ENTRY}{end}" for end in (",]", "],", "}", "] x", "", f"],[{ENTRY},{ENTRY}]")),
-    *(f"{start}{ENTRY},{ENTRY}]" for start in ("[,", "﻿[", "x[", "{", '["', f"[{ENTRY},,")),
+    *(f"{start}{ENTRY},{ENTRY}]" for start in ("[,", "\ufeff[", "x[", "{", '["', f"[{ENTRY},,")),
     f"[{ENTRY},{' ' * 90},{ENTRY}]",
     f'[{ENTRY},"\\,",{ENTRY}]',
     " " * 90,
@@ -32,8 +32,8 @@ def documents(kind, count):
     """Valid documents whose strings are full of JSON's own marks, and each with one lost."""
     rng = random.Random(kind)
     make = {
-        "anomalies": lambda: [[awkward(rng) for _ in range(rng.choice([3, 3, 2]))] for _ in range(9)],
-        "species": lambda: {awkward(rng): {"Location": awkward(rng), "x": [1, {}]} for _ in range(9)},
+        "anomalies": lambda: [[awkward(rng) for _ in range(size)] for size in [3, 3, 2] * 3],
+        "species": lambda: {awkward(rng): {"Location": awkward(rng), 1: [1, {}]} for _ in range(9)},
         "cache": lambda: {f"{n}_5": [item(1, Link=awkward(rng)), item(2)] for n in range(4)},
     }[kind]
     texts = [json.dumps(make(), ensure_ascii=False, indent=n % 2 or None) for n in range(count)]

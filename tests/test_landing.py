@@ -1,14 +1,17 @@
 """Whole files loaded once through the ledger. The corrupt ones are made up for these tests."""
 
 import json
+import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import FailingStore, Interrupted, data_files, item, rows_of
 from wildclime import schemas
 from wildclime.plans import landing, region_store
 from wildclime.plans.landing import ReusedFileId, load_landed_files
 from wildclime.schemas import FILE_LEDGER, FORECAST_CACHE, SPECIES_FACTS, YEARLY_ANOMALIES
+from wildclime.streaming.loads import follow_landing_folder
 
 YEARS = '[["africa", "2021", "1"], ["africa", "?", "1"], ["globe", "2020", "2"]]'
 FILES = [
@@ -51,7 +54,8 @@ def assert_all_loaded_once(store):
     assert rows_of(store.read(SPECIES_FACTS), "id", "species", "common_name") == species
     entries = rows_of(store.read(FORECAST_CACHE).selectExpr("cache_key", "size(items)"))
     assert entries == [("k_5", 1), ("other_5", 0)]
-    assert rows_of(store.read(schemas.REJECTED_FILES), "file_id", "content") == [(4, YEARS), (8, YEARS)]
+    rejected = rows_of(store.read(schemas.REJECTED_FILES), "file_id", "content")
+    assert rejected == [(4, YEARS), (8, YEARS)]
     assert rows_of(store.read(schemas.REJECTED_ANOMALY_ENTRIES), "file_id", "entry_pos") == [(1, 2)]
 
 
@@ -73,18 +77,36 @@ def test_neither_listed_files_nor_copies_of_loaded_ones_are_parsed(store, land,
     assert_all_loaded_once(store)
 
 
-@pytest.mark.parametrize("fatal_table", [SPECIES_FACTS, FILE_LEDGER])
-def test_a_load_that_stops_before_its_ledger_is_finished_by_a_retry(store, land, fatal_table):
+def test_a_load_that_stops_between_its_tables_is_finished_by_a_retry(store, land):
     with pytest.raises(Interrupted):
-        land(FILES, FailingStore(store, fatal_table))
+        land(FILES, FailingStore(store, SPECIES_FACTS))
     land(FILES)
     assert_all_loaded_once(store)
 
 
+def test_documents_are_numbered_as_they_land_also_across_a_stop_before_the_ledger(store, tmp_path):
+    for file_id, kind, content in FILES:
+        path = tmp_path / "landing" / kind / f"scrape {99 - file_id}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content or "?")
+        os.utime(path, (1_000_000_000 + file_id,) * 2)
+
+    def follow(target):
+        folder = str(tmp_path / "landing")
+        follow_landing_folder(target, folder, documents=True, files_per_batch=7).awaitTermination()
+
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        follow(FailingStore(store, FILE_LEDGER))
+    follow(store)
+    assert_all_loaded_once(store)
+    assert rows_of(store.read(schemas.FILE_PATHS), "file_id") == [(n,) for n in range(1, 11)]
+
+
 def test_a_retry_takes_new_ids_if_another_load_has_used_those_it_claimed(store, frame, land):
     with pytest.raises(Interrupted):
         land(FILES[:1], FailingStore(store, YEARLY_ANOMALIES))
-    region_store.load_anomaly_records(store, frame(schemas.ANOMALY_RECORDS, [(0, "x", "1999", "0")]))
+    others = frame(schemas.ANOMALY_RECORDS, [(0, "x", "1999", "0")])
+    region_store.load_anomaly_records(store, others)
     land(FILES[:1])
     assert rows_of(store.read(YEARLY_ANOMALIES), "id", "year") == [(1, 1999), (2, 2021), (3, 2020)]
     assert rows_of(store.read(FILE_LEDGER), "first_id", "last_id") == [(2, 3)]

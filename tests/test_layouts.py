@@ -3,6 +3,7 @@
 import random
 import re
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -39,7 +40,8 @@ def generated(spark, table, count, *values):
 
 def days_until_march(spark, table, count):
     values = ["rand(1)", "50", "0"] if table is WEATHER else ["id % 7"]
-    return generated(spark, table, count, "id % 200", "date_sub('2025-03-04', int(id / 200))", *values)
+    day = "date_sub('2025-03-04', int(id / 200))"
+    return generated(spark, table, count, "id % 200", day, *values)
 
 
 @pytest.fixture(scope="module")
@@ -88,14 +90,15 @@ def test_one_assessment_reads_and_writes_as_much_of_a_store_ten_times_larger(
             spark, lambda: apply_assessments(store, listings, geography), "inputRecords"
         )
         assert rows_of(store.read(SPECIES).where("population_status = 'Stable'"), "id") == [(7,)]
-        return sum(read), sum(size for _, size in data_files(store, SPECIES).items() - before.items())
+        written = data_files(store, SPECIES).items() - before.items()
+        return sum(read), sum(size for _, size in written)
 
     assert all(large < 1.3 * small for small, large in zip(cost(15_000), cost(150_000)))
 
 
 @pytest.mark.parametrize("on_base", [False, True])
 @pytest.mark.parametrize("table", [BY_DAY, BY_HASH], ids=["by_day", "by_hash"])
-def test_any_sequence_of_changes_leaves_the_rows_that_a_list_would(spark, frame, tmp_path, table, on_base):
+def test_a_sequence_of_changes_leaves_what_a_list_would(spark, frame, tmp_path, table, on_base):
     rng = random.Random(on_base)
     rows = [(n, rng.choice(KEYS[table]), 0) for n in range(30)]
     base = {table.name: frame(table, rows)} if on_base else {}
@@ -117,6 +120,9 @@ def test_any_sequence_of_changes_leaves_the_rows_that_a_list_would(spark, frame,
             getattr(store, step)(table)
         assert plan_of(store.read(table)).count("Scan parquet") <= 2
         assert rows_of(store.read(table)) == in_order(rows)
+        unused, read = set(map(Path, store.unused_folders())), store.read(table).inputFiles()
+        needed = [path.as_uri() for path in data_files(store) if not unused & {*path.parents}]
+        assert sorted(map(unquote, needed)) == sorted(read)
 
 
 def test_a_merge_that_fails_while_writing_loses_no_row_and_can_be_repeated(store, frame):
@@ -138,7 +144,7 @@ def test_a_run_removes_its_own_versions_only_when_no_partition_of_them_counts(st
     store.append(BY_DAY, frame(BY_DAY, rows))
     for row in (rows[0], *[rows[1]] * 4):
         store.revise(BY_DAY, frame(BY_DAY, [row]), lambda old: old.withColumn("note", old.note + 1))
-    assert sorted(path.name for path in Path(store.root, "notes").iterdir()) == ["v1", "v2", "v5", "v6"]
+    assert {path.name for path in Path(store.root, "notes").iterdir()} == {"v1", "v2", "v5", "v6"}
     assert rows_of(store.read(BY_DAY), "id", "note") == [(1, 1), (2, 4), (3, 0)]
 
 

@@ -8,7 +8,14 @@ from wildclime.plans import normalization, species_load
 from wildclime.plans.geography import Geography
 from wildclime.plans.normalization import flat_climate, flat_species
 from wildclime.plans.repair import repair_city_store
-from wildclime.schemas import ARCHIVES, CLIMATE, REJECTED_LISTINGS, SPECIES, WEATHER, WEATHER_DETAILS
+from wildclime.schemas import (
+    ARCHIVES,
+    CLIMATE,
+    REJECTED_LISTINGS,
+    SPECIES,
+    WEATHER,
+    WEATHER_DETAILS,
+)
 
 SOUND = {
     WEATHER: [(1, 1, march(1), 1.0, 50.0, 0.0)],
@@ -56,7 +63,7 @@ def test_a_stopped_repair_loses_no_row_and_a_finished_one_stays_finished(
 
 
 @pytest.mark.parametrize("keyed, stops", [(False, True), (True, False)])
-def test_a_replay_leaves_exactly_the_listings_without_a_location(store, frame, geography, keyed, stops):
+def test_a_replay_leaves_exactly_the_unplaced_listings(store, frame, geography, keyed, stops):
     store.ensure(SPECIES)
     if keyed:
         normalization.normalize_species(store)
@@ -65,7 +72,7 @@ def test_a_replay_leaves_exactly_the_listings_without_a_location(store, frame, g
     species_load.load_species(store, frame(schemas.SPECIES_RECORDS, rows), geography)
     unnamed = (5, "", "", None, None, "Lyma", "no_name")
     store.append(REJECTED_LISTINGS, frame(REJECTED_LISTINGS, [unnamed]))
-    fixes = [("Andees", "Andes"), ("Lyma", "Quito"), ("Lyma", "Lima"), ("Oslo", "Bergen"), (None, "")]
+    fixes = [("Andees", "Andes"), ("Lyma", "Quito"), ("Lyma", "Lima"), ("Oslo", "Moss"), (None, "")]
     corrections = frame("scope string, corrected_scope string", fixes)
 
     if stops:

@@ -100,7 +100,8 @@ def test_an_index_posts_each_distinct_text_under_its_grams(frame):
 def test_an_index_grows_in_step_with_the_length_of_its_texts(frame):
     texts = [(n, "".join(map(chr, range(0x4E00, 0x4E00 + n)))) for n in (20, 200, 2000)]
     postings = substring_index(frame("id bigint, text string", texts)).postings
-    assert all(n <= len(GRAM_SIZES) * length for length, n in rows_of(postings.groupBy("id").count()))
+    for length, count in rows_of(postings.groupBy("id").count()):
+        assert count <= len(GRAM_SIZES) * length
 
 
 def test_a_needle_is_compared_only_with_the_holders_of_its_rarest_gram(spark, configure):
@@ -109,7 +110,9 @@ def test_a_needle_is_compared_only_with_the_holders_of_its_rarest_gram(spark, co
     needles = spark.range(5_000, 5_100).selectExpr("'ort of Saint ' || id AS needle")
     found = []
     shuffled = stage_metrics(
-        spark, lambda: found.extend(rows_of(first_containing(needles, index))), "shuffleWriteRecords"
+        spark,
+        lambda: found.extend(rows_of(first_containing(needles, index))),
+        "shuffleWriteRecords",
     )
     assert found == [(f"ort of Saint {n}", n) for n in range(5_000, 5_100)]
     assert sum(shuffled) < 2 * 10_000

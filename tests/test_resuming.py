@@ -87,11 +87,11 @@ def test_a_file_may_be_revised_or_grow_at_the_end_but_no_fact_may_move(store, lo
     assert rows_of(store.read(MANIFEST), "file_id", "facts") == [(1, 1), (2, 2), (3, 1)]
 
 
-@pytest.mark.parametrize("fatal_table, after_writing", [(YEARLY_ANOMALIES, True), (MANIFEST, False)])
-def test_a_stop_before_the_manifest_loses_and_repeats_nothing(store, load, fatal_table, after_writing):
+@pytest.mark.parametrize("table, after_writing", [(YEARLY_ANOMALIES, True), (MANIFEST, False)])
+def test_a_stop_before_the_manifest_loses_and_repeats_nothing(store, load, table, after_writing):
     load([2001])
     with pytest.raises(Interrupted):
-        load([2001], [2002], into=FailingStore(store, fatal_table, after_writing))
+        load([2001], [2002], into=FailingStore(store, table, after_writing))
     load([2001], [2002], [2003])
     assert stored_years(store) == [2001, 2002, 2003]
 
@@ -103,7 +103,7 @@ def test_the_manifest_is_not_trusted_for_a_table_that_was_replaced(store, load):
     assert stored_years(store) == [2001, 2002, 2003]
 
 
-def test_capped_species_runs_skip_finished_files_and_give_the_table_of_one_run(store, frame, parsed):
+def test_capped_species_runs_skip_finished_files_and_equal_one_run(store, frame, parsed):
     documents = [{"A": {}, "B": {}}, {"B": {}, "C": {}}, {"D": {}, "C": {"Common Name": "last"}}]
     files = frame(FILES, enumerate(map(json.dumps, documents), 1))
     for cap in (2, 1, None):

@@ -119,10 +119,11 @@ def test_a_later_scrape_loses_no_year_and_a_repeated_file_adds_none(
 
 
 def test_in_one_batch_an_earlier_file_wins_over_a_lower_position(store, frame, inbox, tmp_path):
-    listings, regions = inbox(schemas.SPECIES_RECORDS, 2), Store(store.spark, str(tmp_path / "star"))
+    listings = inbox(schemas.SPECIES_RECORDS, 2)
+    regions = Store(store.spark, str(tmp_path / "regions"))
     places = Geography(frame(schemas.AREA_CITIES, []), frame(schemas.LOCATIONS, [(1, "k", "Lima")]))
     listings.deliver((1, "A", "Wren", None, "Vulnerable", "Lima"))
-    listings.deliver((0, "A", "Wren", None, "Extinct", "Lima"), (1, "B", "Lark", None, None, "Lima"))
+    listings.deliver((0, "A", "Wren", None, "Extinct", "Lima"), (1, "B", "Auk", None, None, "Lima"))
     loads.append_species(store, listings.stream, places).awaitTermination()
     loads.ingest_listings(regions, listings.stream).awaitTermination()
     stored = rows_of(store.read(schemas.SPECIES), "id", "red_list_category")

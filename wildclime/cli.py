@@ -125,7 +125,8 @@ def stream_regions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the whole snapshot and cache files that have landed in INBOX, each once."""
-    await_all(follow_landing_folder(Store(spark, args.region_store), args.inbox, args.interval))
+    store = Store(spark, args.region_store)
+    await_all(follow_landing_folder(store, args.inbox, args.interval, documents=args.documents))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,6 +188,12 @@ def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
     programs.bucket_weather(Store(spark, args.store), args.buckets)
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that may be removed once nobody reads them."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the text reports, the count CSV and the data of the charts below OUTPUT."""
     counts = categories.counts_in_store(Store(spark, args.region_store))
@@ -265,7 +272,11 @@ def _parser() -> argparse.ArgumentParser:
     region_stream.add_argument(
         "--by-key", action="store_true", help="keep one anomaly per region and year, the first"
     )
-    for options in (city_stream, region_stream, command(stream_files, "--inbox", "--region-store")):
+    file_stream = command(stream_files, "--inbox", "--region-store")
+    file_stream.add_argument(
+        "--documents", action="store_true", help="JSON files land as INBOX/<kind>/<name>"
+    )
+    for options in (city_stream, region_stream, file_stream):
         options.add_argument("--interval", help="keep running, with a batch every '5 minutes', say")
 
     options = command(compact, "--store")
@@ -281,6 +292,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(repair, "--data", "--store")
     command(normalize, "--store")
+    command(unused, "--store")
     command(report, "--data", "--store", "--region-store", "--output")
 
     options = command(query, "--data")

@@ -1,4 +1,4 @@
-"""How the rows of a stored table lie in its files: sorted, and by choice partitioned or bucketed."""
+"""How the rows of a stored table lie in its files: sorted, and maybe partitioned or bucketed."""
 
 import json
 import uuid

@@ -1,14 +1,21 @@
 """Dimension tables of the form ``(id, label)``, and swapping labels for keys."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import absent_from, lookup
-from wildclime.operators.loading import Load, append_absent, append_numbered, with_new_ids
+from wildclime.operators.joins import lookup
+from wildclime.operators.loading import (
+    Candidates,
+    Load,
+    append_absent,
+    append_numbered,
+    with_new_ids,
+)
 from wildclime.schemas import Table
-from wildclime.scratch import materialize_with_span
+from wildclime.scratch import materialize
 from wildclime.session import concurrently
 from wildclime.store import Store
 
@@ -39,14 +46,29 @@ def extend_dimension(store: Store, dimension: Table, rows: DataFrame, position:
     label = dimension.columns[1]
     labels = rows.groupBy(label).agg(F.min(position).alias("first_seen"))
     if store.exists(dimension):
-        labels, span = materialize_with_span(labels, label)
-        labels = absent_from(labels, store.read(dimension).where(span), [label])
+        labels = Candidates.by(labels, label).absent_from(store, dimension, [label])
     new, rows_read = concurrently(
         store.spark, lambda: with_new_ids(store, dimension, labels, ["first_seen"]), rows.count
     )
     return append_numbered(store, dimension, new, rows_read)
 
 
+def labels_for(store: Store, dimension: Table, rows: DataFrame, position: str) -> DataFrame:
+    """`extend_dimension`, and return at least those of its rows that `encode` needs for ``rows``.
+
+    A dimension that is large enough to be sorted is narrowed, so that a batch does not shuffle it.
+    """
+    label = dimension.columns[1]
+    extend = partial(extend_dimension, store, dimension, rows, position)
+    if not (dimension.sort_key and store.exists(dimension)):
+        extend()
+        return store.read(dimension)
+    _, used = concurrently(
+        store.spark, extend, lambda: Candidates.by(rows.select(label).distinct(), label)
+    )
+    return materialize(used.concerned(store, dimension, [label]))
+
+
 def encode(rows: DataFrame, dimension: DataFrame, label: str, key: str) -> DataFrame:
     """Add the ``key`` of each row's ``label``; null for a null or unknown label."""
     keys = dimension.where(F.col(label).isNotNull()).select(label, F.col("id").alias(key))

@@ -40,7 +40,7 @@ def narrowed_to(
     The others are dropped during the scan, so that a batch does not shuffle a large table. If it
     is known to have ``at_most`` two million rows that is done by the hashes of its keys, and up to
     270 million by a Bloom filter of them. Else it is done by the keys if they are well within
-    Spark's broadcast limit. For a larger batch that would only add a shuffle, and all rows are kept.
+    Spark's broadcast limit. For a larger batch that would only add a shuffle, and all rows stay.
     """
     if at_most is not None and at_most <= bloom.MOST_KEYS:
         digest = F.xxhash64(_key_as_stored(stored, keys))

@@ -37,14 +37,18 @@ class Candidates:
     @classmethod
     def of(cls, rows: DataFrame, source: DataFrame, table: Table) -> "Candidates":
         """The rows' values in the table's leading sort column limit the scans of that table."""
+        candidates, rows_read = concurrently(
+            rows.sparkSession, lambda: cls.by(rows, table.sort_key[0]), source.count
+        )
+        return replace(candidates, rows_read=rows_read)
+
+    @classmethod
+    def by(cls, rows: DataFrame, column: str, *, probe: bool = True) -> "Candidates":
+        """Rows that are their own input, and whose values in one column limit the scans."""
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("count"))
-        (rows, span), rows_read = concurrently(
-            rows.sparkSession,
-            lambda: materialize_with_span(rows, table.sort_key[0], probe=True),
-            source.count,
-        )
-        return cls(rows, written.get["count"], rows_read, span)
+        rows, span = materialize_with_span(rows, column, probe=probe)
+        return cls(rows, written.get["count"], written.get["count"], span)
 
     def absent_from(self, store: Store, table: Table, keys: Sequence[str]) -> DataFrame:
         """The candidates whose key the table lacks. The first write of a key wins."""
@@ -78,6 +82,12 @@ class Load:
         return f"{self.table}: read {self.rows_read} rows, stored {self.rows_stored}{ids}"
 
 
+def id_range() -> list[Column]:
+    """Aggregates that report, as a `Load` does, what each part of an input added."""
+    ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    return [F.count("*").alias("rows_stored"), *ids]
+
+
 def with_new_ids(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> Numbered:
     """Give rows the ids that follow the table's largest, in ``order``."""
     numbered, largest = concurrently(
@@ -228,8 +238,9 @@ def record_once(store: Store, table: Table, rows: DataFrame) -> None:
     digest, keys = F.xxhash64(F.to_json(F.struct(*table.columns))), [table.id_column, "_content"]
     rows = table.conform(rows).withColumn("_content", digest).dropDuplicates(keys)
     if store.exists(table):
-        rows, span = materialize_with_span(rows, table.id_column)
-        rows = absent_from(rows, store.read(table).where(span).withColumn("_content", digest), keys)
+        offered = Candidates.by(rows, table.id_column, probe=False)
+        stored = store.read(table).where(offered.span).withColumn("_content", digest)
+        rows = absent_from(offered.rows, stored, keys, offered.count)
     store.append(table, rows)
 
 

@@ -78,7 +78,7 @@ def _distinct(texts: DataFrame) -> DataFrame:
 
 
 def _cut(text: str, size: Column, most: Column) -> Column:
-    """The distinct grams of one ``size``, which the text must reach, from its ``most`` first places."""
+    """The distinct grams of a ``size`` that the text reaches, from its ``most`` first places."""
     places = F.when(size > 0, F.least(F.length(text) - size + 1, most)).otherwise(1)
     grams = F.transform(F.sequence(F.lit(1), places), lambda start: F.substr(text, start, size))
     return F.explode(F.array_distinct(grams)).alias("gram")
@@ -100,6 +100,7 @@ def _grams(postings: DataFrame) -> DataFrame:
 def _probes(needles: DataFrame) -> tuple[DataFrame, int]:
     """Each needle with its grams of the longest size that it has, and the number of those rows."""
     grams = _cut("needle", F.col("size"), F.lit(_PROBES))
-    sized = needles.dropna(subset="needle").withColumn("size", F.array_max(_fitting_sizes("needle")))
+    longest = F.array_max(_fitting_sizes("needle"))
+    sized = needles.dropna(subset="needle").withColumn("size", longest)
     probes, seen = materialize_measured(sized.select("needle", grams), count=F.count("*"))
     return probes, seen["count"]

@@ -45,7 +45,8 @@ def accept_checked(
 
 def accept_entries(store: Store, entries: DataFrame) -> DataFrame:
     """The valid entries of anomaly documents, as numbers. The others go to quarantine."""
-    checked = check_numbers(entries).withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
+    text = F.when(F.isnotnull("reason"), F.col("text"))
+    checked = check_numbers(entries).withColumn("text", text)
     return accept_checked(store, REJECTED_ANOMALY_ENTRIES, checked)
 
 

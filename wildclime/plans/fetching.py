@@ -111,7 +111,10 @@ class _AnswerLog(GrowingTable):
     def record(self, answers: DataFrame) -> tuple[int, dict]:
         """Return the new part, with its numbers of ``requests`` and ``retries``."""
         part, seen = self.add(
-            answers, requests=F.count("*"), successes=F.count("items"), retries=F.count_if("retried")
+            answers,
+            requests=F.count("*"),
+            successes=F.count("items"),
+            retries=F.count_if("retried"),
         )
         if seen["successes"]:
             self._uncached.append(part)

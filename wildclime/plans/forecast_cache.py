@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import absent_from
+from wildclime.operators.loading import Candidates
 from wildclime.operators.survivors import keep_first
 from wildclime.schemas import FORECAST_CACHE
-from wildclime.scratch import materialize_with_span
 from wildclime.sources.forecasts import cache_file_entries, cache_key, item_texts
 from wildclime.store import Store
 from wildclime.vocabulary import FORECAST_DAYS, SERVED
@@ -46,8 +45,8 @@ def entries_in_answers(answers: DataFrame) -> DataFrame:
 def add_to_cache(store: Store, entries: DataFrame) -> None:
     """Append the entries whose key is absent."""
     if store.exists(FORECAST_CACHE):
-        entries, span = materialize_with_span(entries, "cache_key")
-        entries = absent_from(entries, store.read(FORECAST_CACHE).where(span), ["cache_key"])
+        offered = Candidates.by(entries, "cache_key")
+        entries = offered.absent_from(store, FORECAST_CACHE, ["cache_key"])
     store.append(FORECAST_CACHE, entries)
 
 

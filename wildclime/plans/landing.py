@@ -8,11 +8,11 @@ that stops is finished by giving it the same files again, as a restarted stream
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import absent_from, lookup, stack
-from wildclime.operators.loading import Candidates, append_claimed, record_once
+from wildclime.operators.joins import lookup, stack
+from wildclime.operators.loading import Candidates, append_claimed, id_range, record_once
 from wildclime.operators.survivors import keep_first
 from wildclime.plans import region_store
 from wildclime.plans.anomalies import accept_entries
@@ -22,14 +22,25 @@ from wildclime.schemas import (
     REJECTED_FILES,
     SPECIES_FACTS,
     YEARLY_ANOMALIES,
+    Table,
 )
 from wildclime.scratch import materialize, materialize_measured, materialize_with_span
-from wildclime.session import concurrently
+from wildclime.session import concurrently, in_background
+from wildclime.sources.documents import RANGE_BYTES, split_documents
 from wildclime.sources.forecasts import cache_file_members, last_members
 from wildclime.sources.snapshots import anomaly_entries, merge_listings, species_entries
 from wildclime.store import Store
 
 _IN_FILE_ORDER = ["file_id", "entry_pos"]
+_OUTCOMES = Table(
+    "outcomes",
+    file_id="bigint",
+    corrupt="boolean",
+    rows_stored="bigint",
+    first_id="bigint",
+    last_id="bigint",
+    newest_year="int",
+)
 
 
 class ReusedFileId(ValueError):
@@ -44,26 +55,30 @@ def load_landed_files(store: Store, files: DataFrame) -> None:
     Anomalies all become facts. A species or a cache key is added by the first file that has it.
     The store's dimensions must exist. Raises `ReusedFileId` before anything is loaded.
     """
-    digest = F.sha2(F.concat_ws(":", F.hex("kind"), "content"), 256)
-    files, digests = materialize_with_span(files.withColumn("digest", digest), "digest")
-    arrivals, seen = materialize_measured(
-        _unlisted(store, files, digests), count=F.count("*"), claim=F.min("file_id")
-    )
-    if not seen["count"]:
+    files, arrivals, seen = _unlisted(store, files)
+    if seen["reused"] is not None:
+        raise ReusedFileId(f"different files have the id {seen['reused']}")
+    if seen["claim"] is None:
         return
-    originals = files.join(arrivals.where("file_id = original_id"), "file_id", "left_semi")
-    originals = materialize(originals.dropDuplicates(["file_id"]))
-    outcomes = concurrently(
-        store.spark,
-        *(partial(_load_kind, store, originals, kind, seen["claim"]) for kind in _KINDS),
-    )
+
+    def load(kind: str) -> DataFrame:
+        wanted = arrivals.where((F.col("kind") == kind) & _is_original())
+        originals = files.join(wanted, "file_id", "left_semi").select("file_id", "content")
+        if seen["doubled"]:
+            originals = originals.dropDuplicates(["file_id"])
+        if seen["longest"] > RANGE_BYTES:
+            originals = split_documents(originals)
+        return _load_kind(store, originals, kind, seen["claim"])
+
+    kinds = (partial(load, kind) for kind in seen["kinds"])
+    outcomes = concurrently(store.spark, partial(_OUTCOMES.empty, store.spark), *kinds)
     status = (
         F.when(F.isnull("original_id"), "ignored")
         .when(F.col("corrupt"), "corrupt")
         .when(F.col("file_id") != F.col("original_id"), "repeat")
         .otherwise("loaded")
     )
-    added = {name: F.when(status == "loaded", F.col(name)) for name in FILE_LEDGER.columns[3:-1]}
+    added = {name: F.when(status == "loaded", F.col(name)) for name in _OUTCOMES.columns[2:]}
     outcomes = stack(outcomes).withColumnRenamed("file_id", "original_id")
     entries, seen = materialize_measured(
         lookup(arrivals, outcomes, ["original_id"], "left")
@@ -77,39 +92,59 @@ def load_landed_files(store: Store, files: DataFrame) -> None:
     store.append(FILE_LEDGER, entries)
 
 
-def _unlisted(store: Store, files: DataFrame, digests: Column) -> DataFrame:
-    """The files that the ledger lacks, with the ``original_id`` that had their content first."""
+def _is_original() -> Column:
+    return F.col("file_id") == F.col("original_id")
+
+
+def _unlisted(store: Store, files: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """The files read once, those that the ledger lacks, and what is to be known of the latter.
+
+    Each of them has the ``original_id`` that had its content first, unless its kind is ignored.
+    """
+    digest, ids = F.sha2(F.concat_ws(":", F.hex("kind"), "content"), 256), Observation()
+    files = files.observe(ids, F.min("file_id").alias("low"), F.max("file_id").alias("high"))
+    files = files.withColumns({"digest": digest, "length": F.octet_length("content")})
+    files, digests = materialize_with_span(files, "digest", probe=True)
     ledger = store.read_or_empty(FILE_LEDGER)
-    heads, ids = materialize_with_span(files.drop("content").distinct(), "file_id")
-    listed = ledger.where(ids).select(*heads.columns)
-    if reused := heads.union(listed).distinct().groupBy("file_id").count().where("count > 1").first():
-        raise ReusedFileId(f"different files have the id {reused.file_id}")
-    heads = heads.join(listed, "file_id", "left_anti")
-    loaded = ledger.where(digests & (F.col("status") == "loaded")).withColumn("waiting", F.lit(False))
-    waiting = heads.where(F.col("kind").isin(*_KINDS)).withColumn("waiting", F.lit(True))
-    originals = stack([loaded, waiting]).groupBy("digest")
-    first = F.min(F.struct("waiting", "file_id"))["file_id"].alias("original_id")
-    return lookup(heads, originals.agg(first), ["digest"], "left")
+    listed = ledger.where(F.col("file_id").between(ids.get["low"], ids.get["high"]))
+    heads = (
+        stack([files.drop("content"), listed])
+        .groupBy("file_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("kind", "digest", "length", "status")),
+            (F.min("digest") != F.max("digest")).alias("reused"),
+            (F.count("*") > 1).alias("doubled"),
+        )
+        .where(F.isnull("status") | F.col("reused"))
+    )
+    loaded = ledger.where(digests & (F.col("status") == "loaded"))
+    first = F.min(F.struct(F.isnull("status"), "file_id"))["file_id"].alias("original_id")
+    originals = stack([loaded, heads.where(F.col("kind").isin(*_KINDS))]).groupBy("digest")
+    arrivals, seen = materialize_measured(
+        lookup(heads, originals.agg(first), ["digest"], "left"),
+        claim=F.min("file_id"),
+        reused=F.min(F.when(F.col("reused"), F.col("file_id"))),
+        doubled=F.bool_or("doubled"),
+        longest=F.zeroifnull(F.max("length")),
+        kinds=F.collect_set(F.when(_is_original(), F.col("kind"))),
+    )
+    return files, arrivals, seen
 
 
 def _load_kind(store: Store, files: DataFrame, kind: str, claim: int) -> DataFrame:
-    """Load the files of one kind; return per ``file_id`` what it added, or that it is ``corrupt``."""
+    """Load files of one kind; return per ``file_id`` what it added, or that it is ``corrupt``."""
     parse, load = _KINDS[kind]
-    entries = materialize(parse(files.where(F.col("kind") == kind)))
+    entries = materialize(parse(files))
     is_corrupt = F.col("reason").eqNullSafe("corrupt_file")
     corrupt = entries.where(is_corrupt).select("file_id", is_corrupt.alias("corrupt"))
-    return stack([corrupt, load(store, entries.where(~is_corrupt), claim)])
-
-
-def _fact_ranges(facts: DataFrame, *others: Column) -> DataFrame:
-    ids = F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    return facts.groupBy("file_id").agg(F.count("*").alias("rows_stored"), *ids, *others)
+    with in_background(store.spark):
+        return stack([corrupt, load(store, entries.where(~is_corrupt), claim)])
 
 
 def _load_anomalies(store: Store, entries: DataFrame, claim: int) -> DataFrame:
     facts = region_store.yearly_facts(store, accept_entries(store, entries), _IN_FILE_ORDER)
     added = append_claimed(store, YEARLY_ANOMALIES, claim, facts.shifted)
-    return _fact_ranges(added.rows, F.max("year").alias("newest_year"))
+    return added.rows.groupBy("file_id").agg(*id_range(), F.max("year").alias("newest_year"))
 
 
 def _load_species(store: Store, entries: DataFrame, claim: int) -> DataFrame:
@@ -117,14 +152,15 @@ def _load_species(store: Store, entries: DataFrame, claim: int) -> DataFrame:
     first = keep_first(per_file, ["scientific_name"], ["file_id"])
     placed = first.withColumn("place", F.struct("file_id", "place.entry_pos"))
     facts_after = partial(region_store.species_facts_after, store, placed)
-    return _fact_ranges(append_claimed(store, SPECIES_FACTS, claim, facts_after).rows)
+    added = append_claimed(store, SPECIES_FACTS, claim, facts_after)
+    return added.rows.groupBy("file_id").agg(*id_range())
 
 
 def _load_cache(store: Store, members: DataFrame, _: int) -> DataFrame:
     """The cache says itself which file an entry came from, also after a stop."""
     first = keep_first(last_members(members), ["cache_key"], ["file_id"])
     entries = first.withColumns({"origin": F.lit("file"), "response_id": F.lit(None)})
-    offered = Candidates.of(FORECAST_CACHE.conform(entries), members, FORECAST_CACHE)
+    offered = Candidates.by(FORECAST_CACHE.conform(entries), "cache_key")
     store.append(FORECAST_CACHE, offered.absent_from(store, FORECAST_CACHE, ["cache_key"]))
     source = ["cache_key", "file_id"]
     stored = offered.concerned(store, FORECAST_CACHE, source)

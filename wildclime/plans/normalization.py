@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.dimensions import decode, encode, extend_dimension, seed_dimension
+from wildclime.operators.dimensions import decode, encode, labels_for, seed_dimension
 from wildclime.operators.joins import stack
 from wildclime.operators.loading import Candidates, Load, append_numbered
 from wildclime.operators.numbering import Numbered
@@ -67,7 +67,7 @@ class Facts:
             return candidates.absent_from(store, self.flat, identity)
         key, dimension = next(iter(self.dimensions.items()))
         label = dimension.columns[1]
-        rows = encode(candidates.rows, store.read(dimension).where(candidates.span), label, key)
+        rows = encode(candidates.rows, candidates.concerned(store, dimension, [label]), label, key)
         unseen = F.when(F.col(label).isNotNull(), _UNSEEN_KEY)
         rows = rows.withColumn(key, F.coalesce(key, unseen))
         rows, span = materialize_with_span(rows, key, probe=True)
@@ -90,10 +90,10 @@ class Facts:
 
     def encode(self, store: Store, rows: DataFrame, position: str = "id") -> DataFrame:
         """Add the keys to flat rows, after storing their unseen labels by ``position``."""
-        extend = partial(extend_dimension, store, rows=rows, position=position)
-        concurrently(store.spark, *(partial(extend, table) for table in self.dimensions.values()))
-        for key, dimension in self.dimensions.items():
-            rows = encode(rows, store.read(dimension), dimension.columns[1], key)
+        extend = partial(labels_for, store, rows=rows, position=position)
+        steps = (partial(extend, dimension) for dimension in self.dimensions.values())
+        for key, labels in zip(self.dimensions, concurrently(store.spark, *steps)):
+            rows = encode(rows, labels, labels.columns[1], key)
         return rows
 
 

@@ -132,7 +132,7 @@ def species_facts_after(store: Store, merged: DataFrame, after: int) -> Numbered
     """
     facts = _as_facts(merged).select("place", "place.file_id", *SPECIES_FACTS.columns[1:])
     if after:
-        offered = Candidates.of(facts, SPECIES_FACTS.empty(store.spark), SPECIES_FACTS)
+        offered = Candidates.by(facts, "species")
         earlier = store.read(SPECIES_FACTS).where(offered.span & (F.col("id") <= after))
         facts = absent_from(offered.rows, earlier, ["species"], offered.count)
     return number_rows(facts, ["place"], "id", start=after + 1)
@@ -190,7 +190,9 @@ def build(
     )
 
 
-def offered_years(store: Store, records: DataFrame, order: Sequence[str] = BY_POSITION) -> Candidates:
+def offered_years(
+    store: Store, records: DataFrame, order: Sequence[str] = BY_POSITION
+) -> Candidates:
     """The first record per region and year. Invalid ones and unknown regions go to quarantine."""
     unknown = F.when(F.isnull("region_id"), "unknown_region")
     checked = with_region_ids(store, check_numbers(records))

@@ -39,10 +39,11 @@ def repair_city_store(store: Store, locations: DataFrame) -> DataFrame:
     weather = store.read_or_empty(WEATHER)
     days = weather.select(*DAY_KEY).distinct().withColumn("paired", F.lit(True))
     details = lookup(store.read_or_empty(WEATHER_DETAILS), days, DAY_KEY, "left")
+    orphan, climate = F.when(F.isnull("paired"), "orphan"), CLIMATE_ROWS.decoded(store)
     removals = {
         WEATHER: _faults(weather, WEATHER.id_column, DAY_KEY, known),
-        WEATHER_DETAILS: _faults(details, "id", DAY_KEY, known, F.when(F.isnull("paired"), "orphan")),
-        CLIMATE_ROWS.as_stored(store): _faults(CLIMATE_ROWS.decoded(store), "id", CLIMATE_KEY, known),
+        WEATHER_DETAILS: _faults(details, "id", DAY_KEY, known, orphan),
+        CLIMATE_ROWS.as_stored(store): _faults(climate, "id", CLIMATE_KEY, known),
     }
     relabelled, *_ = concurrently(
         store.spark,
@@ -106,4 +107,5 @@ def _repair_species(store: Store, known: DataFrame) -> DataFrame:
 
 def _listed(rows: DataFrame, table_name: str, *labels: str) -> DataFrame:
     row_id = F.col(rows.columns[0]).alias("id")
-    return rows.select(F.lit(table_name).alias("table_name"), row_id, "location_id", "action", *labels)
+    table = F.lit(table_name).alias("table_name")
+    return rows.select(table, row_id, "location_id", "action", *labels)

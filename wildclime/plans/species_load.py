@@ -9,12 +9,12 @@ from wildclime.functions.text import is_named
 from wildclime.operators.capping import scan_until_filled
 from wildclime.operators.dimensions import decode
 from wildclime.operators.joins import lookup, stack
-from wildclime.operators.loading import Candidates, Load, record_once, with_new_ids
+from wildclime.operators.loading import Candidates, Load, id_range, record_once, with_new_ids
 from wildclime.operators.merging import Merge, upsert
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
-from wildclime.plans.normalization import SPECIES_DIMENSIONS, SPECIES_ROWS
+from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.schemas import BY_POSITION, CATEGORY_LABELS, REJECTED_LISTINGS, SPECIES
 from wildclime.scratch import materialize, materialize_measured
 from wildclime.session import concurrently
@@ -137,9 +137,7 @@ def replay_quarantine(store: Store, corrections: DataFrame, geography: Geography
             lambda stored: lookup(stored, released, released.columns, "left_anti"),
         )
 
-    added = new.rows.groupBy(*identity).agg(
-        F.count("*").alias("rows_stored"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    )
+    added = new.rows.groupBy(*identity).agg(*id_range())
     outcome = (
         F.when(F.isnull("location_count"), "quarantined")
         .when(F.isnull("rows_stored"), "known")
@@ -197,9 +195,9 @@ def apply_assessments(store: Store, listings: DataFrame, geography: Geography) -
         lambda: Candidates.of(last, listings, SPECIES),
         lambda: _quarantine_unplaced(store, listings, places, F.when(~named, "no_name")),
     )
-    if SPECIES_ROWS.is_keyed(store):
-        newest = Candidates.of(SPECIES_ROWS.encode(store, newest.rows, "src_pos"), listings, table)
     _, name, *labels, location = table.columns
+    if SPECIES_ROWS.is_keyed(store):
+        newest = Candidates.by(SPECIES_ROWS.encode(store, newest.rows, "src_pos"), name)
     absent = newest.absent_from(store, table, [name, location])
     inserted = with_new_ids(store, table, absent, [*BY_POSITION, *_CITY_ORDER])
     return upsert(store, table, newest, [name, location], labels, inserted)

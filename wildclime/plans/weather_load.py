@@ -155,7 +155,8 @@ def load_weather(
         log = responses
         if first is not locations:
             first, keys = materialize_with_span(first, "provider_key", probe=True)
-            log = lookup(log.where(keys), first.select("provider_key"), ["provider_key"], "left_semi")
+            asked = first.select("provider_key")
+            log = lookup(log.where(keys), asked, asked.columns, "left_semi")
         return logged_days(store, log, first, strict=strict, placeholders=placeholders)
 
     return load_days(store, locations, days_at, cap)

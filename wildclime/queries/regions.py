@@ -43,7 +43,9 @@ def convert_species_snapshots(
     return scraping.convert_species_documents(data.trial_store(), files, output)
 
 
-def split_species_documents(spark: SparkSession, data_dir: str, range_bytes: int = 4096) -> DataFrame:
+def split_species_documents(
+    spark: SparkSession, data_dir: str, range_bytes: int = 4096
+) -> DataFrame:
     """The listings of the landed species documents in order, each long one parsed in pieces."""
     pieces = split_documents(DataFolder(spark, data_dir).landed("species"), range_bytes)
     return species_entries(pieces).drop("text")

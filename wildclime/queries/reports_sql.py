@@ -191,7 +191,8 @@ SELECT '{table}' AS table_name, {row_id} AS id, location_id, CASE
 FROM {table} t"""
 
 
-_ORPHAN = """WHEN NOT EXISTS (FROM weather w WHERE w.location_id = t.location_id AND w.date = t.date)
+_ORPHAN = """
+    WHEN NOT EXISTS (FROM weather w WHERE w.location_id = t.location_id AND w.date = t.date)
     THEN 'orphan'"""
 _RELABELLED = "WHEN id IN (SELECT id FROM corrected) THEN 'relabelled'"
 

@@ -35,6 +35,14 @@ def stream_ingest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("src_pos", *YEARLY_ANOMALIES.columns[1:])
 
 
+def stream_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream repeated scrapes into a table that keeps each region's year once, and return it."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store()
+    backfill(data, [ANOMALY_RECORDS], partial(loads.ingest_new_years, store), in_order=True)
+    return store.read_or_empty(YEARLY_ANOMALIES)
+
+
 def stream_region_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from snapshot documents, stream more into it, and return all facts."""
     data = DataFolder(spark, data_dir)

@@ -23,6 +23,12 @@ WITH {valid_anomalies()}
 SELECT src_pos, ({REGION_ID})::BIGINT AS region_id, year, anomaly FROM valid_anomalies
 """
 
+STREAM_NEW_YEARS = f"""
+SELECT row_number() OVER (ORDER BY min(src_pos)) AS id, region_id, year,
+    arg_min(anomaly, src_pos) AS anomaly
+FROM ({STREAM_INGEST_ANOMALIES}) WHERE region_id IS NOT NULL GROUP BY region_id, year
+"""
+
 STREAM_REGION_STORE = f"""
 WITH yearly AS ({LOAD_ANOMALY_STAR}), listed AS ({LOAD_SPECIES_STAR}),
 first_listings AS (
@@ -56,7 +62,8 @@ added AS (
     FROM valid_anomalies JOIN judged USING (file_id) WHERE status = 'loaded'
     UNION ALL
     SELECT file_id, row_number() OVER (ORDER BY file_id), NULL
-    FROM (SELECT min(file_id) AS file_id FROM ({CONVERT_SPECIES_SNAPSHOTS}) GROUP BY scientific_name)
+    FROM (SELECT min(file_id) AS file_id FROM ({CONVERT_SPECIES_SNAPSHOTS})
+          GROUP BY scientific_name)
     UNION ALL
     SELECT file_id, NULL, NULL FROM file_cache
 )

@@ -169,6 +169,7 @@ FILE_LEDGER = Table(
     newest_year="int",
     digest="string",
 ).sorted_by("digest")
+FILE_PATHS = Table("file_paths", file_id="bigint", path="string", arrived_at="timestamp")
 
 # Quarantine: input that a job could not use, with where it came from and why.
 REJECTED_FORECASTS = Table(

@@ -49,7 +49,7 @@ def read_documents(
 
 
 def split_documents(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """`read_documents` for rows of ``file_id`` and ``content``, to spread the parsing of long ones."""
+    """`read_documents` for rows of ``file_id`` and ``content``, so that long ones are spread."""
     length, fragments = F.octet_length("content"), F.col("fragments")
     is_large = F.coalesce(length > range_bytes, F.lit(False))
     step = F.ceil(F.size(fragments) / F.col("length") * range_bytes).cast("int")
@@ -128,7 +128,8 @@ def _pieces(ranges: DataFrame) -> DataFrame:
     cuts = materialize(
         ranges.join(states.where("paired"), place)
         .withColumn("fragments", fragments)
-        .select(*place, "bracket", continuing.alias("continuing"), F.size("fragments").alias("size"))
+        .withColumns({"continuing": continuing, "size": F.size("fragments")})
+        .select(*place, "bracket", "continuing", "size")
         .withColumn("begun", F.zeroifnull(F.sum(begins_piece).over(_earlier())))
         .withColumn("pieces", F.sum(begins_piece).over(_file()))
     )
@@ -157,7 +158,7 @@ def _pieces(ranges: DataFrame) -> DataFrame:
 
 
 def _states(ranges: DataFrame) -> DataFrame:
-    """Whether each range begins ``inside`` a string, at what ``depth``, and if its file is whole."""
+    """If each range begins ``inside`` a string, at what ``depth``, and if its file is whole."""
     text, marks = F.col("text"), F.col("marks")
     summaries = ranges.withColumn("marks", _skeleton(text)).select(
         "file_id",
@@ -203,7 +204,8 @@ def _before_next_entry(fragments: Column) -> Column:
         after = state(now["count"] + 1, (inside + _quotes(marks)) % 2, depth + _rise(marks, inside))
         return F.when((inside == 0) & (depth == 1), now).otherwise(after)
 
-    return F.aggregate(fragments, state(F.lit(0), F.col("inside"), F.col("depth")), advance)["count"]
+    start = state(F.lit(0), F.col("inside"), F.col("depth"))
+    return F.aggregate(fragments, start, advance)["count"]
 
 
 def _skeleton(text: Column) -> Column:

@@ -108,7 +108,7 @@ def cache_file_entries(files: DataFrame) -> DataFrame:
 
 
 def cache_file_members(files: DataFrame) -> DataFrame:
-    """Each ``cache_key`` with its ``items`` as written, or a corrupt file's row with a ``reason``."""
+    """Each ``cache_key`` with its ``items`` as written; a corrupt file gives a ``reason``."""
     content = F.col("content")
     written = object_members(content, "array<string>")
     without_strings = F.zip_with(
@@ -122,7 +122,7 @@ def cache_file_members(files: DataFrame) -> DataFrame:
 
 
 def last_members(members: DataFrame) -> DataFrame:
-    """Of the `cache_file_members` of sound files, each key's last in its file if that is an array."""
+    """Of the `cache_file_members` of sound files, each key's last in its file, if an array."""
     entries = keep_last(members.drop("reason"), ["file_id", "cache_key"], ["entry_pos"])
     return entries.where(F.col("items").isNotNull()).drop("entry_pos")
 

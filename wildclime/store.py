@@ -27,6 +27,8 @@ from wildclime.schemas import Table
 FILE_BYTES = 256 << 20
 PARTITION_ROWS = 2_000_000
 
+# Every read lists the partitions, so beyond this many they grow instead.
+_MOST_HASH_PARTITIONS = 1 << 16
 _COMPLETE = "_COMPLETE"
 _LARGEST_ID = "_LARGEST_ID"
 
@@ -181,6 +183,21 @@ class Store:
         self._files.write_json(note, largest)
         return largest
 
+    def unused_folders(self) -> list[str]:
+        """The earlier versions and partitions that no table needs, for whoever tidies up."""
+        unused = []
+        for name in self.table_names():
+            layout = self._current(name)
+            needed, inherited = layout.needed_versions, set(layout.inherited)
+            for version in set(self._versions(name)) - {layout.whole}:
+                folder = self._folder(name, version)
+                if version < layout.version and version not in needed:
+                    unused.append(folder)
+                elif version < layout.version:
+                    held = set(self._partitions_in(name, version))
+                    unused += [f"{self.root}/{name}/{part}" for part in held - inherited]
+        return sorted(unused)
+
     def read_note(self, table: Table, name: str) -> Any:
         """What a job last noted about the table, or None if it never did or was interrupted."""
         return self._files.read_json(f"{self.root}/_notes/{table.name}.{name}")
@@ -219,11 +236,15 @@ class Store:
     def _partition_folders(self, table: Table, layout: Layout) -> list[str]:
         if not layout.is_partitioned:
             return []
-        own = self._files.names_in(self._folder(table.name, layout.version))
-        return [*layout.inherited, *(f"v{layout.version}/{name}" for name in own if "=" in name)]
+        return [*layout.inherited, *self._partitions_in(table.name, layout.version)]
+
+    def _partitions_in(self, name: str, version: int) -> list[str]:
+        entries = self._files.names_in(self._folder(name, version))
+        return [f"v{version}/{entry}" for entry in entries if "=" in entry]
 
     def _partitions_for(self, table: Table) -> int:
-        return max(1, math.ceil(self.read(table).count() / self._partition_rows))
+        needed = math.ceil(self.read(table).count() / self._partition_rows)
+        return min(max(needed, 1), _MOST_HASH_PARTITIONS)
 
     def _without(self, table: Table, before: Layout, names: Sequence[str]) -> Layout:
         """The next version, which has all of the one ``before`` but these partitions."""

@@ -19,6 +19,7 @@ BY_ARRIVAL = ("arrived_at", "source_file", "src_pos")
 
 # Spark would otherwise skip files that are a week older than the newest one.
 _ANY_AGE = "36500d"
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +38,20 @@ def read_arrivals(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
+def read_arriving_documents(
+    spark: SparkSession, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The files that arrive as ``<folder>/<kind>/<name>``, oldest first, each whole as a row."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return reader.load(folder, recursiveFileLookup=True, **limits).select(
+        "path",
+        F.col("modificationTime").alias("arrived_at"),
+        F.element_at(F.split("path", "/"), -2).alias("kind"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
 def with_source_file(stream: DataFrame) -> DataFrame:
     """Add each row's ``source_file`` and when it ``arrived_at``; null unless read from files."""
     try:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wildclime.operators.joins import absent_from, lookup
-from wildclime.operators.loading import append_numbered, record_once, with_new_ids
-from wildclime.operators.numbering import Numbered
+from wildclime.operators.loading import append_claimed, append_numbered, record_once, with_new_ids
+from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.operators.survivors import keep_first
 from wildclime.plans import region_store
 from wildclime.plans.anomalies import split_anomalies
@@ -19,6 +19,7 @@ from wildclime.plans.species_load import new_species, species_candidates
 from wildclime.plans.weather_load import append_details, logged_days, new_days
 from wildclime.schemas import (
     DAY_KEY,
+    FILE_PATHS,
     LANDED_FILES,
     REJECTED_ANOMALIES,
     SPECIES_FACTS,
@@ -26,10 +27,16 @@ from wildclime.schemas import (
     YEARLY_ANOMALIES,
     Table,
 )
-from wildclime.scratch import materialize_with_span
+from wildclime.scratch import materialize, materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
-from wildclime.streaming.batches import BY_ARRIVAL, apply_batches, read_arrivals, with_source_file
+from wildclime.streaming.batches import (
+    BY_ARRIVAL,
+    apply_batches,
+    read_arrivals,
+    read_arriving_documents,
+    with_source_file,
+)
 
 # Journals of what the streams added, as it arrived. They are written before the tables
 # themselves, so a batch that is run again finds its rows either still new or already recorded.
@@ -193,9 +200,30 @@ def ingest_files(store: Store, files: DataFrame, interval: str | None = None) ->
     )
 
 
+def ingest_documents(store: Store, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """`ingest_files` for files without ids, which get them as they arrive; see `FILE_PATHS`."""
+    region_store.seed_dimensions(store)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch, order = materialize(batch), ["arrived_at", "path"]
+        paths = number_rows(batch.select(*order), order, "file_id")
+        numbered = append_claimed(store, FILE_PATHS, batch_id, paths.shifted)
+        load_landed_files(store, LANDED_FILES.conform(batch.join(numbered.rows, "path")))
+
+    return apply_batches(store, "ingest_documents", files, load, interval)
+
+
 def follow_landing_folder(
-    store: Store, folder: str, interval: str | None = None, files_per_batch: int = 1000
+    store: Store,
+    folder: str,
+    interval: str | None = None,
+    *,
+    documents: bool = False,
+    files_per_batch: int = 1000,
 ) -> StreamingQuery:
-    """`ingest_files` from the Parquet files, with a landed file per row, that arrive in a folder."""
-    files = read_arrivals(store.spark, folder, LANDED_FILES, files_per_batch)
-    return ingest_files(store, files, interval)
+    """Load what lands in a folder: Parquet with a file per row, or the ``documents`` themselves."""
+    if documents:
+        arriving = read_arriving_documents(store.spark, folder, files_per_batch)
+        return ingest_documents(store, arriving, interval)
+    arriving = read_arrivals(store.spark, folder, LANDED_FILES, files_per_batch)
+    return ingest_files(store, arriving, interval)
