@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wildclime.llm.frames import group_count, valid_text, workspace
+from wildclime.llm.frames import valid_text, workspace
 from wildclime.llm.phrase_scans import NEVER, PACKS, SLICES, TALLIES, scan, split_texts, tally
 from wildclime.operators.joins import stack
 from wildclime.scratch import materialize, scratch_folder
@@ -59,7 +59,7 @@ def frequent_phrases(
     known_from = np.full(cells, NEVER, np.uint8)
     with workspace(spark) as keep, configured(spark, _LARGE_ROWS):
         slices, size = _in_shards(docs, shards, max_words)
-        buckets = group_count(spark, size, _BUCKET_TEXT_BYTES)
+        buckets = max(spark.sparkContext.defaultParallelism, size // _BUCKET_TEXT_BYTES)
         running, closed, step, last_opening = [], [], 0, 0
         while step < last_opening + shards:
             closing, known = step + 1 - shards, spark.sparkContext.broadcast(known_from)

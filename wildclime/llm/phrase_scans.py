@@ -35,7 +35,10 @@ _PACK_PHRASES = 1 << 15
 
 def split_texts(max_words: int, batches: Batches) -> Batches:
     """Rows of ``shard``, ``lang`` and ``text`` as `SLICES`, so that no scan splits them again."""
-    for texts in _buffered(batches):
+    for rows in _accumulated(batches):
+        texts = defaultdict(list)
+        for shard, lang, text in zip(*rows.to_pydict().values()):
+            texts[shard, lang].append(text)
         for (shard, lang), parts in texts.items():
             for text, own_bytes in _slices(b"\n".join(parts).translate(_NORMAL_FORM), max_words):
                 if row := _tokenized(text, own_bytes):
@@ -47,7 +50,20 @@ def scan(
     known: Broadcast, openings: range, max_words: int, buckets: int, batches: Batches
 ) -> Batches:
     """Count, as `PACKS`, the phrases whose counters opened at one of the steps in ``openings``."""
-    known_from = known.value
+    for packs in _accumulated(_count(known.value, openings, max_words, buckets, batches)):
+        packs = packs.sort_by([("lang", "ascending"), ("bucket", "ascending")])
+        languages = packs["lang"].combine_chunks().dictionary_encode().indices
+        runs = run_offsets(languages.to_numpy(), packs["bucket"].to_numpy())
+        merged = packs.select(["lang", "bucket"]).take(runs[:-1])
+        for name in packs.column_names[2:]:
+            joined = Ragged.from_binary(packs[name]).joined(runs)
+            merged = merged.append_column(name, joined.to_binary())
+        yield from merged.to_batches()
+
+
+def _count(
+    known_from: np.ndarray, openings: range, max_words: int, buckets: int, batches: Batches
+) -> Batches:
     for row in (row for batch in batches for row in batch.to_pylist()):
         tokens, own = np.frombuffer(row["tokens"], np.int32), row["own"]
         words, ends_piece, vocabulary = tokens >> 1, tokens & 1 == 1, _split(row["vocabulary"], " ")
@@ -101,15 +117,15 @@ def tally(packs: pa.Table, closing: int, min_count: int, cells: int) -> pa.Table
     return pa.concat_tables(map(pa.table, parts), promote_options="default")
 
 
-def _buffered(batches: Batches) -> Iterator[dict[tuple, list[bytes]]]:
-    texts, size = defaultdict(list), 0
+def _accumulated(batches: Batches) -> Iterator[pa.Table]:
+    waiting, size = [], 0
     for batch in batches:
-        for shard, lang, text in zip(*batch.to_pydict().values()):
-            texts[shard, lang].append(text)
+        waiting.append(batch)
         if (size := size + batch.nbytes) >= _BUFFER_BYTES:
-            yield texts
-            texts, size = defaultdict(list), 0
-    yield texts
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _slices(text: bytes, max_words: int) -> Iterator[tuple[np.ndarray, int]]:
