@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, SHARED, assert_extras_survive, edited, prose, with_extras
 from tests.support import in_order, rows_of
+from wildclime.llm import near_dedup
 from wildclime.llm.near_dedup import Similarity, drop_near_duplicates, label_near_duplicates
 from wildclime.llm.weighted_minhash import consistent_samples
 
@@ -71,6 +72,23 @@ def test_a_chain_and_a_group_of_most_rows_are_one_class_each(docs):
     assert Counter(rows_of(result, "class_id")) == {(0,): 20, (100,): 300}
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_large_classes_that_are_merely_alike_are_not_compared(docs, monkeypatch, bridged):
+    core, ends = prose("core", 400), [prose(side, 65) for side in "ab"]
+    rows = [(n, f"{core} {ends[n % 2]} page{n}") for n in range(1000)]
+    rows += [(1000, f"{core} {ends[0]} {ends[1]}")] * bridged
+    probes, links = [], near_dedup._links
+
+    def counted(members, *others):
+        probes.append(members.where("probe").select("node").distinct().count())
+        return links(members, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counted)
+    classes = Counter(rows_of(label_near_duplicates(docs(rows)), "class_id"))
+    assert classes == ({(0,): 1001} if bridged else {(0,): 500, (1,): 500})
+    assert sum(probes) < 10
+
+
 def test_exactly_one_row_of_each_class_stays(docs):
     rows = ODD_ROWS + [(None, "own"), (None, "own"), (0, "twice"), (0, "Twice")]
     given = with_extras(docs(rows), "_rank")

@@ -5,8 +5,10 @@
    shingles can have no partner and are done; the others are sampled and banded into buckets.
 3. Buckets with the same most typical text, their pivot, form a group. Comparing each member with
    the pivot connects any number of copies in linear work.
-4. Where a group still holds several classes, those outside its largest class are compared with
-   all members, in tiles. No pair that shares a bucket and could join two classes is skipped.
+4. Where a group still holds several classes, step 2 is repeated for classes: a shingle that only
+   one class has is in no overlap between two. That parts large classes that are merely alike.
+5. Of the members that remain, those outside their group's largest class are compared with all, in
+   tiles. No pair that shares a bucket and could join two classes is skipped.
 """
 
 from collections.abc import Callable
@@ -29,6 +31,8 @@ from wildclime.scratch import materialize, materialize_measured
 # Every text reports its number of shingles under this key, and so gets it back from the census.
 _LENGTH_KEY = 0
 _BYTES_PER_WORD = 6
+# However short its texts are, a tile has about this many at most, which bounds its pairs.
+_TILE_MEMBERS = 100
 
 
 @dataclass(frozen=True)
@@ -193,7 +197,19 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     alone = members.withColumns({"label": F.col("node"), "probe": F.col("node") == F.col("group")})
     components = lowest_reachable(_links(alone, sets, similarity))
 
-    members = materialize(_labelled(members, components))
+    unsettled, seen = materialize_measured(
+        _in_mixed_groups(_labelled(members, components)), count=F.count("*")
+    )
+    if not seen["count"]:
+        return components
+    unsettled = materialize(_in_mixed_groups(_near_other_classes(unsettled, sets, similarity)))
+    links, seen = materialize_measured(_links(unsettled, sets, similarity), count=F.count("*"))
+    return lowest_reachable(components.union(links)) if seen["count"] else components
+
+
+def _in_mixed_groups(members: DataFrame) -> DataFrame:
+    """The members of groups with several classes; a ``probe`` is one outside the largest."""
+    members = materialize(members.select("group", "node", "size", "label"))
     mixed = (
         members.groupBy("group", "label")
         .count()
@@ -202,9 +218,35 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("classes > 1")
     )
     outside = (F.col("label") != F.col("largest.label")).alias("probe")
-    unsettled = materialize(lookup(members, mixed, ["group"]).select(*members.columns, outside))
-    links, seen = materialize_measured(_links(unsettled, sets, similarity), count=F.count("*"))
-    return lowest_reachable(components.union(links)) if seen["count"] else components
+    return lookup(members, mixed, ["group"]).select(*members.columns, outside)
+
+
+def _near_other_classes(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose weight in shingles of other classes could be enough for a link."""
+    nodes = sets.join(members.select("node", "label").distinct(), "node")
+    held = materialize(
+        nodes.select("node", "label", "mass", "keys", "weights").mapInArrow(
+            _shingle_batches, "node long, label long, mass double, key long, weight float"
+        )
+    )
+    classes = held.groupBy("key").agg((F.min("label") < F.max("label")).alias("several"))
+    weights = (
+        lookup(held, classes.where("several"), ["key"], "left_semi")
+        .groupBy("node", "mass")
+        .agg(F.sum("weight").alias("common"))
+    )
+    weighed = materialize(members.join(weights, "node"))
+    least = weighed.groupBy("group").agg(F.min(F.col("mass") - F.col("common")).alias("least"))
+    ceiling = F.col("common") / (F.col("mass") + F.col("least"))
+    return lookup(weighed, least, ["group"]).where(ceiling >= similarity.threshold - TOLERANCE)
+
+
+def _shingle_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        keys = Ragged.from_binary(batch["keys"], np.int64)
+        owners = {name: batch[name].take(keys.rows) for name in ("node", "label", "mass")}
+        weights = Ragged.from_binary(batch["weights"], np.float32).values
+        yield pa.record_batch({**owners, "key": keys.values, "weight": weights})
 
 
 def _groups(sets: DataFrame, threshold: float) -> DataFrame:
@@ -234,7 +276,8 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     """
 
     def tiles(size: Column, limit: Column) -> Column:
-        return F.least(F.ceil(F.sum(size) / limit), F.count(size))
+        needed = F.greatest(F.sum(size) / limit, F.count(size) / _TILE_MEMBERS)
+        return F.least(F.ceil(needed), F.count(size))
 
     def cells(count: str, cell: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(count) - 1), cell)
