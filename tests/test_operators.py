@@ -104,7 +104,9 @@ def test_an_index_grows_in_step_with_the_length_of_its_texts(frame):
         assert count <= len(GRAM_SIZES) * length
 
 
-def test_a_needle_is_compared_only_with_the_holders_of_its_rarest_gram(spark, configure):
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_a_needle_meets_only_the_holders_of_its_rarest_gram(spark, configure, monkeypatch, limit):
+    monkeypatch.setattr("wildclime.operators.substrings._BROADCAST_BYTES", limit)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     index = substring_index(spark.range(10_000).selectExpr("id", "'Port of Saint ' || id AS text"))
     needles = spark.range(5_000, 5_100).selectExpr("'ort of Saint ' || id AS needle")

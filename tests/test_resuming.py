@@ -22,6 +22,7 @@ from wildclime.operators.numbering import Numbered, running_total
 from wildclime.plans import climate_load, region_store, species_load, weather_load
 from wildclime.plans.geography import Geography
 from wildclime.schemas import SPECIES_FACTS, YEARLY_ANOMALIES, Table
+from wildclime.sources.documents import DocumentFolder
 from wildclime.sources.files import FILES
 
 MANIFEST = manifest_of(YEARLY_ANOMALIES)
@@ -70,6 +71,23 @@ def test_a_rerun_parses_only_the_new_files(store, load, parsed):
     assert rows_of(ranges) == [(1, 2, 1, 2), (2, 0, None, None), (3, 1, 3, 3), (4, 1, 4, 4)]
 
 
+def test_a_rerun_on_a_folder_opens_neither_finished_files_nor_stored_facts(spark, store, tmp_path):
+    (folder := tmp_path / "anomalies").mkdir()
+
+    def land_and_load(name, *years):
+        (folder / name).write_text(json.dumps([["globe", str(year), "1"] for year in years]))
+        return region_store.load_anomaly_files(store, DocumentFolder(spark, str(folder)))
+
+    land_and_load("1.json", *[2001] * 50_000)
+    for number, metric, most in ((2, "inputRecords", 100), (3, "inputBytes", 200_000)):
+        read = stage_metrics(spark, lambda: land_and_load(f"{number}.json", 2000 + number), metric)
+        assert sum(read) < most
+    assert stored_years(store)[-3:] == [2001, 2002, 2003]
+    for _ in range(2):
+        with pytest.raises(ChangedSource):
+            land_and_load("2.json", 2004, 2002)
+
+
 def test_a_capped_rerun_parses_only_the_files_of_its_batch(store, load, parsed):
     files = [[2001, 2002], [2003, 2004], [2005, 2006], [2007]]
     assert [load(*files, cap=3) for _ in range(3)] == [(1, 3), (4, 6), (7, 7)]
@@ -79,7 +97,7 @@ def test_a_capped_rerun_parses_only_the_files_of_its_batch(store, load, parsed):
 
 def test_a_file_may_be_revised_or_grow_at_the_end_but_no_fact_may_move(store, load):
     load([2001], [2002])
-    for changed in ([[2000, 2001], [2002]], [[2001, 2009], [2002]], [[2001]], [[2002], [2001]]):
+    for changed in ([[2001, 2009], [2002]], [[2001]], [[2001]], [[2002], [2001]], [[2002], [2001]]):
         with pytest.raises(ChangedSource):
             load(*changed)
     assert load([2001], [2002, 2003], anomaly="2") == (3, 3)

@@ -27,7 +27,7 @@ from wildclime.schemas import (
 from wildclime.scratch import scratch_scope
 from wildclime.session import build_session
 from wildclime.sources import snapshots
-from wildclime.sources.documents import read_documents
+from wildclime.sources.documents import DocumentFolder, read_documents
 from wildclime.sources.forecasts import read_cache_files
 from wildclime.sources.providers import LiveProvider
 from wildclime.sources.tables import DataFolder
@@ -100,7 +100,7 @@ def load_regions(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.region_store)
     if args.layout == "document":
         folders = (f"{args.snapshots}/{kind}" for kind in ("anomalies", "species"))
-        region_store.build(store, *(read_documents(spark, path) for path in folders), args.cap)
+        region_store.build(store, *(DocumentFolder(spark, path) for path in folders), args.cap)
     else:
         listings, anomalies = _listings_and_anomalies(spark, args)
         region_store.load_listings(store, listings, args.cap)

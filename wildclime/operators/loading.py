@@ -132,7 +132,7 @@ def append_next_batch(
     digest = F.zeroifnull(F.bit_xor(F.xxhash64(*compared))).alias("digest")
     start, loaded = source.start, 0
     if store.exists(table):
-        noted = _progress(store, table)
+        noted = progress(store, table, "batches")
         if noted and (noted["first"], noted["columns"]) == (source.start, compared):
             start, loaded = noted["last"] + 1, noted["digest"]
         unnoted = store.read(table).where(position >= start)
@@ -149,27 +149,20 @@ def append_next_batch(
     batch, written = source.rows.where(position.between(start, start + count - 1)), Observation()
     observed = Numbered(table.conform(batch).observe(written, digest), start, count)
     load = append_numbered(store, table, observed, source.count)
-    progress = {
-        "version": store.layout(table).version,
-        "columns": compared,
-        "first": source.start,
-        "last": start + count - 1,
-        "digest": loaded ^ (written.get["digest"] if count else 0),
-    }
-    store.write_note(table, "progress", progress)
+    loaded ^= written.get["digest"] if count else 0
+    ids = {"first": source.start, "last": start + count - 1}
+    note_progress(store, table, "batches", columns=compared, digest=loaded, **ids)
     return replace(load, rows=batch)
 
 
-def loaded_through(store: Store, table: Table) -> int:
-    """The id up to which `append_next_batch` is known to have left no gap; 0 if none is."""
-    noted = store.exists(table) and _progress(store, table)
-    return noted["last"] if noted else 0
+def progress(store: Store, table: Table, job: str) -> dict | None:
+    """What a job last noted with `note_progress`, unless the table has been rewritten since."""
+    noted = store.read_note(table, job) if store.exists(table) else None
+    return noted if noted and noted["version"] == store.layout(table).version else None
 
 
-def _progress(store: Store, table: Table) -> dict | None:
-    """What the last finished run noted, unless the table has been rewritten since."""
-    noted = store.read_note(table, "progress")
-    return noted if noted and noted["version"] == store.layout(table).version else None
+def note_progress(store: Store, table: Table, job: str, **facts: object) -> None:
+    store.write_note(table, job, {"version": store.layout(table).version, **facts})
 
 
 def append_claimed(

@@ -2,25 +2,33 @@
 
 Beside the fact table lies its manifest: each source file's digest and number of facts. The sum of
 the numbers before a file is the id after which its facts begin, so a run can start at any file.
+A note says up to which id the table is known to agree with the manifest.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wildclime.operators.loading import Load, append_next_batch, append_numbered, loaded_through
+from wildclime.operators.loading import (
+    Load,
+    append_next_batch,
+    append_numbered,
+    note_progress,
+    progress,
+)
 from wildclime.operators.numbering import Numbered, running_total
 from wildclime.schemas import Table
 from wildclime.scratch import materialize
+from wildclime.session import concurrently
 from wildclime.store import Store
 
 logger = logging.getLogger(__name__)
 
-# From some files and the id before them to their numbered facts, each with its ``file_id``.
-Parser = Callable[[DataFrame, int], Numbered]
+# From a filter on ``file_id`` and the id before those files to their facts, each with its file.
+Parser = Callable[[Column, int], Numbered]
 
 _FIRST_FILE, _LAST_FILE = -(2**63), 2**63 - 1
 
@@ -34,6 +42,9 @@ class _Pending(NamedTuple):
     outdated_from: int | None
 
 
+_EVERYTHING = _Pending(_FIRST_FILE, _LAST_FILE, 0, _FIRST_FILE)
+
+
 def manifest_of(table: Table) -> Table:
     return Table(f"{table.name}_manifest", file_id="bigint", digest="bigint", facts="bigint")
 
@@ -41,7 +52,7 @@ def manifest_of(table: Table) -> Table:
 def resume_from_files(
     store: Store,
     table: Table,
-    files: DataFrame,
+    digests: DataFrame,
     parse: Parser,
     batch_size: int | None = None,
     identity: Sequence[str] | None = None,
@@ -50,30 +61,34 @@ def resume_from_files(
 ) -> Load:
     """`append_next_batch` from the first file that is new, changed or not loaded to its end.
 
-    Earlier files are hashed but not parsed, and their facts are not read. A changed file is
+    ``digests`` has one per ``file_id``. Earlier files and their facts go unread. A changed one is
     compared with the stored facts from its own on, and raises `ChangedSource` if any has moved. A
     capped run also leaves out the listed files after its batch, unless it ``needs_later_files``.
     """
-    digest = F.bit_xor(F.xxhash64(*files.columns)).alias("digest")
-    digests = materialize(files.groupBy("file_id").agg(digest))
-    pending = _pending(store, table, digests, None if needs_later_files else batch_size)
-    if pending is None:
-        return append_numbered(store, table, Numbered(table.empty(store.spark), 0, 0), 0)
+    noted = progress(store, table, "files")
+    pending = _EVERYTHING
+    if noted and store.exists(manifest_of(table)):
+        digests = materialize(digests)
+        reach = None if needs_later_files else batch_size
+        pending = _pending(store, table, digests, noted["last"], reach)
+        if pending is None:
+            return append_numbered(store, table, Numbered(table.empty(store.spark), 0, 0), 0)
+        note_progress(store, table, "files", last=pending.after)
     logger.info("%s: parsing the files after fact %d", table.name, pending.after)
-    wanted = files.where(F.col("file_id").between(pending.first_file, pending.last_file))
-    facts = parse(wanted, pending.after)
-    load = append_next_batch(store, table, facts, batch_size, identity)
-    if pending.outdated_from is not None:
-        _update(store, manifest_of(table), digests, facts.rows, pending.outdated_from)
+    facts = parse(F.col("file_id").between(pending.first_file, pending.last_file), pending.after)
+    load, _ = concurrently(
+        store.spark,
+        lambda: append_next_batch(store, table, facts, batch_size, identity),
+        lambda: _update(store, manifest_of(table), digests, facts.rows, pending.outdated_from),
+    )
+    note_progress(store, table, "files", last=progress(store, table, "batches")["last"])
     return load
 
 
 def _pending(
-    store: Store, table: Table, digests: DataFrame, batch_size: int | None
+    store: Store, table: Table, digests: DataFrame, settled: int, batch_size: int | None
 ) -> _Pending | None:
-    manifest, settled, file_id = manifest_of(table), loaded_through(store, table), F.col("file_id")
-    if not settled or not store.exists(manifest):
-        return _Pending(_FIRST_FILE, _LAST_FILE, 0, _FIRST_FILE)
+    manifest, file_id = manifest_of(table), F.col("file_id")
     end = _LAST_FILE if batch_size is None else store.largest_id(table) + batch_size
     listed = with_id_ranges(store.read(manifest))
     outdated, unfinished, beyond = (
@@ -87,7 +102,9 @@ def _pending(
     )
     first = min({outdated, unfinished} - {None}, default=None)
     if first is None:
-        return None
+        # Facts beyond the last file, if there are any, have lost their source.
+        complete = store.read(table).where(F.col(table.id_column) > settled).isEmpty()
+        return None if complete else _EVERYTHING
     after = listed.where(file_id < first).agg(F.sum("facts")).first()[0] or 0
     last = beyond - 1 if outdated is None and beyond is not None else _LAST_FILE
     return _Pending(first, last, after, outdated)
@@ -104,9 +121,10 @@ def with_id_ranges(manifest: DataFrame) -> DataFrame:
 
 
 def _update(
-    store: Store, manifest: Table, digests: DataFrame, facts: DataFrame, first_file: int
+    store: Store, manifest: Table, digests: DataFrame, facts: DataFrame, first_file: int | None
 ) -> None:
-    """Written after the facts: if a run stops before it, the next only parses these files again."""
+    if first_file is None:
+        return
     outdated, listed = F.col("file_id") >= first_file, store.read_or_empty(manifest)
     counts = facts.groupBy("file_id").agg(F.count("*").alias("facts"))
     entries = digests.where(outdated).join(counts, "file_id", "left").fillna(0, "facts")

@@ -19,6 +19,8 @@ GRAM_SIZES = (0, 1, 2, 3, 4, 6, 8, 12)
 
 # Any gram of a needle finds all its matches, so the rarest is sought among only this many.
 _PROBES = 32
+# Needles are broadcast up to this size. Beyond it, only the hashes of their grams are.
+_BROADCAST_BYTES, _ROW_OVERHEAD = 64 << 20, 128
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,23 @@ class GramIndex:
     grams: DataFrame
 
 
+class _Probes:
+    """Stored rows of ``needle`` and ``gram``, which meet an index without shuffling it."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        size = F.zeroifnull(F.sum(F.octet_length("needle") + _ROW_OVERHEAD))
+        self.rows, self._seen = materialize_measured(rows, count=F.count("*"), size=size)
+
+    def narrowed(self, index: DataFrame) -> DataFrame:
+        return narrowed_to(index, self.rows, ["gram"], self._seen["count"])
+
+    def joined(self, index: DataFrame, taking_part: Column) -> DataFrame:
+        rows = self.rows.where(taking_part)
+        if self._seen["size"] <= _BROADCAST_BYTES:
+            return lookup(index, F.broadcast(rows), ["gram"])
+        return lookup(narrowed_to(index, rows, ["gram"], self._seen["count"]), rows, ["gram"])
+
+
 def substring_index(texts: DataFrame) -> GramIndex:
     """Index rows of ``id`` and ``text`` once, for any number of searches."""
     texts = materialize(_distinct(texts))
@@ -42,33 +61,28 @@ def substring_index(texts: DataFrame) -> GramIndex:
 
 def search_once(needles: DataFrame, texts: DataFrame) -> DataFrame:
     """`first_containing` through an index of only the grams that these needles have."""
-    probes, count = _probes(needles)
-    texts = _distinct(texts)
-    postings = materialize(narrowed_to(_postings(texts), probes, ["gram"], count))
-    return _search(probes, count, GramIndex(texts, postings, _grams(postings)))
+    probes, texts = _probes(needles), _distinct(texts)
+    postings = materialize(probes.narrowed(_postings(texts)))
+    return _search(probes, GramIndex(texts, postings, _grams(postings)))
 
 
 def first_containing(needles: DataFrame, index: GramIndex) -> DataFrame:
     """Per distinct ``needle``, the lowest ``id`` whose text contains it, where there is one."""
-    return _search(*_probes(needles), index)
+    return _search(_probes(needles), index)
 
 
-def _search(probes: DataFrame, count: int, index: GramIndex) -> DataFrame:
-    counted = lookup(probes, narrowed_to(index.grams, probes, ["gram"], count), ["gram"], "left")
-    # A gram without holders comes first, and leaves its needle without a match.
-    rarest, seen = materialize_measured(
-        counted.groupBy("needle")
-        .agg(F.min(F.struct("holders", "gram", "lowest")).alias("rarest"))
+def _search(probes: _Probes, index: GramIndex) -> DataFrame:
+    rarest = _Probes(
+        probes.joined(index.grams, F.lit(True))
+        .groupBy("needle", "probes")
+        .agg(F.min(F.struct("holders", "gram", "lowest")).alias("rarest"), F.count("*").alias("n"))
+        .where(F.col("n") >= F.col("probes"))
         .select("needle", "rarest.*")
-        .where(F.isnotnull("holders")),
-        count=F.count("*"),
     )
     settled = F.col("gram") == F.col("needle")
-    unsettled = rarest.where(~settled)
-    postings = narrowed_to(index.postings, unsettled, ["gram"], seen["count"])
-    candidates = lookup(lookup(postings, unsettled, ["gram"]), index.texts, ["id"])
-    verified = candidates.where(F.contains("text", "needle")).groupBy("needle").min("id")
-    return rarest.where(settled).select("needle", F.col("lowest").alias("id")).union(verified)
+    holders = lookup(rarest.joined(index.postings, ~settled), index.texts, ["id"])
+    verified = holders.where(F.contains("text", "needle")).groupBy("needle").min("id")
+    return rarest.rows.where(settled).select("needle", F.col("lowest").alias("id")).union(verified)
 
 
 def _distinct(texts: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def _cut(text: str, size: Column, most: Column) -> Column:
     """The distinct grams of a ``size`` that the text reaches, from its ``most`` first places."""
     places = F.when(size > 0, F.least(F.length(text) - size + 1, most)).otherwise(1)
     grams = F.transform(F.sequence(F.lit(1), places), lambda start: F.substr(text, start, size))
-    return F.explode(F.array_distinct(grams)).alias("gram")
+    return F.array_distinct(grams)
 
 
 def _fitting_sizes(text: str) -> Column:
@@ -90,17 +104,19 @@ def _fitting_sizes(text: str) -> Column:
 
 def _postings(texts: DataFrame) -> DataFrame:
     sized = texts.withColumn("size", F.explode(_fitting_sizes("text")))
-    return sized.select(_cut("text", F.col("size"), F.length("text")), "id")
+    grams = _cut("text", F.col("size"), F.length("text"))
+    return sized.select(F.explode(grams).alias("gram"), "id")
 
 
 def _grams(postings: DataFrame) -> DataFrame:
     return postings.groupBy("gram").agg(F.count("*").alias("holders"), F.min("id").alias("lowest"))
 
 
-def _probes(needles: DataFrame) -> tuple[DataFrame, int]:
-    """Each needle with its grams of the longest size that it has, and the number of those rows."""
-    grams = _cut("needle", F.col("size"), F.lit(_PROBES))
-    longest = F.array_max(_fitting_sizes("needle"))
-    sized = needles.dropna(subset="needle").withColumn("size", longest)
-    probes, seen = materialize_measured(sized.select("needle", grams), count=F.count("*"))
-    return probes, seen["count"]
+def _probes(needles: DataFrame) -> _Probes:
+    """Each needle's grams of the longest size that it has. A match holds all these ``probes``."""
+    return _Probes(
+        needles.dropna(subset="needle")
+        .withColumn("size", F.array_max(_fitting_sizes("needle")))
+        .withColumn("grams", _cut("needle", F.col("size"), F.lit(_PROBES)))
+        .select("needle", F.size("grams").alias("probes"), F.explode("grams").alias("gram"))
+    )

@@ -109,13 +109,8 @@ class _AnswerLog(GrowingTable):
         self._uncached: list[int] = []
 
     def record(self, answers: DataFrame) -> tuple[int, dict]:
-        """Return the new part, with its numbers of ``requests`` and ``retries``."""
-        part, seen = self.add(
-            answers,
-            requests=F.count("*"),
-            successes=F.count("items"),
-            retries=F.count_if("retried"),
-        )
+        """Return the new part, with its ``count`` of requests and of ``retries``."""
+        part, seen = self.add(answers, successes=F.count("items"), retries=F.count_if("retried"))
         if seen["successes"]:
             self._uncached.append(part)
             defer(self._cache)
@@ -150,7 +145,7 @@ def _settle(
             part, seen = log.record(instalment.withColumns({"items": items, "retried": retried}))
             if seen["retries"]:
                 limited.append(part)
-            spent += seen["requests"]
+            spent += seen["count"]
         if not limited:
             break
         pending = log.read(limited).where("retried")

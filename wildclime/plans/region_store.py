@@ -9,7 +9,7 @@ are scraped again and list their newest year first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildclime.functions.labels import key_of, region_key
@@ -40,6 +40,7 @@ from wildclime.schemas import (
     Table,
 )
 from wildclime.session import concurrently, in_background
+from wildclime.sources.documents import Documents, file_digests
 from wildclime.sources.snapshots import anomaly_entries, merge_listings, species_entries
 from wildclime.store import Store
 from wildclime.vocabulary import (
@@ -105,14 +106,14 @@ def _resume(store: Store, table: Table, facts: Numbered, batch_size: int | None)
     return append_next_batch(store, table, facts, batch_size, IDENTITY[table])
 
 
-def _append_anomaly_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
-    def parse(pending: DataFrame, after: int) -> Numbered:
-        entries = accept_entries(store, anomaly_entries(pending))
+def _append_anomaly_files(store: Store, files: Documents, batch_size: int | None) -> Load:
+    def parse(pending: Column, after: int) -> Numbered:
+        entries = accept_entries(store, anomaly_entries(files.where(pending)))
         return yearly_facts(store, entries, _IN_FILE_ORDER).shifted(after)
 
-    table = YEARLY_ANOMALIES
+    table, digests = YEARLY_ANOMALIES, file_digests(files)
     with in_background(store.spark):
-        return resume_from_files(store, table, files, parse, batch_size, IDENTITY[table])
+        return resume_from_files(store, table, digests, parse, batch_size, IDENTITY[table])
 
 
 def _as_facts(listings: DataFrame) -> DataFrame:
@@ -138,25 +139,26 @@ def species_facts_after(store: Store, merged: DataFrame, after: int) -> Numbered
     return number_rows(facts, ["place"], "id", start=after + 1)
 
 
-def _append_species_files(store: Store, files: DataFrame, batch_size: int | None) -> Load:
-    def parse(pending: DataFrame, after: int) -> Numbered:
-        entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(pending)).drop("text")
-        return species_facts_after(store, merge_listings(entries, _IN_FILE_ORDER), after)
+def _append_species_files(store: Store, files: Documents, batch_size: int | None) -> Load:
+    def parse(pending: Column, after: int) -> Numbered:
+        entries = quarantine(store, REJECTED_SPECIES_FILES, species_entries(files.where(pending)))
+        merged = merge_listings(entries.drop("text"), _IN_FILE_ORDER)
+        return species_facts_after(store, merged, after)
 
-    table = SPECIES_FACTS
+    table, digests = SPECIES_FACTS, file_digests(files)
     with in_background(store.spark):
         return resume_from_files(
-            store, table, files, parse, batch_size, IDENTITY[table], needs_later_files=True
+            store, table, digests, parse, batch_size, IDENTITY[table], needs_later_files=True
         )
 
 
-def load_anomaly_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:
+def load_anomaly_files(store: Store, files: Documents, batch_size: int | None = None) -> Load:
     """Load anomaly documents into the yearly fact table. Repeated years all stay."""
     seed_regions(store)
     return _append_anomaly_files(store, files, batch_size)
 
 
-def load_species_files(store: Store, files: DataFrame, batch_size: int | None = None) -> Load:
+def load_species_files(store: Store, files: Documents, batch_size: int | None = None) -> Load:
     """Load species documents into the species fact table."""
     _, load = concurrently(
         store.spark,
@@ -179,7 +181,7 @@ def load_listings(store: Store, listings: DataFrame, batch_size: int | None = No
 
 
 def build(
-    store: Store, anomaly_files: DataFrame, species_files: DataFrame, batch_size: int | None = None
+    store: Store, anomaly_files: Documents, species_files: Documents, batch_size: int | None = None
 ) -> list[Load]:
     """Create or continue the whole store from snapshot documents. A rerun changes nothing."""
     seed_dimensions(store)

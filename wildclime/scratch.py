@@ -79,8 +79,8 @@ class GrowingTable:
         self.parts = 0
 
     def add(self, rows: DataFrame, /, **measures: Column) -> tuple[int, dict]:
-        """Compute ``rows`` once as the next part; return its number and their aggregates."""
-        observation = Observation()
+        """Write ``rows`` as the next part; return its number, their ``count`` and measures."""
+        observation, measures = Observation(), {"count": F.count("*"), **measures}
         named = (measure.alias(name) for name, measure in measures.items())
         observed = self._table.conform(rows).observe(observation, *named)
         observed.write.parquet(f"{self._folder}/{self.parts}")

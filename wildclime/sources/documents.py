@@ -20,6 +20,55 @@ from wildclime.sources.files import FILES, file_path, list_files, with_contents
 RANGE_BYTES = 8 << 20
 
 
+class DocumentFolder:
+    """The documents of a folder, numbered in path order, of which a job may read only some."""
+
+    def __init__(self, spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> None:
+        self._spark, self._path, self._range_bytes = spark, path, range_bytes
+        self._listing = list_files(spark, path)
+
+    def digests(self) -> DataFrame:
+        """Per ``file_id``, a ``digest`` of its path, length and time. No file is opened."""
+        digest = F.xxhash64("path", "length", "modified")
+        return self._listing.select("file_id", digest.alias("digest"))
+
+    def where(self, wanted: Column) -> DataFrame:
+        """`read_documents` for a range of ``file_id``. The other files stay closed."""
+        listing = self._listing.where(wanted)
+        first, last, longest = listing.agg(F.min("path"), F.max("path"), F.max("length")).first()
+        within = F.col("_metadata.file_path").between(first, last)
+        large = F.col("_metadata.file_size") > self._range_bytes
+        small = with_contents(listing, self._path, within & ~large)
+        if (longest or 0) <= self._range_bytes:
+            return small
+        return stack([small, _pieces(self._ranges(listing, within & large))])
+
+    def _ranges(self, listing: DataFrame, opened: Column) -> DataFrame:
+        """Spark's text reader splits a file at the commas nearest to fixed byte offsets."""
+        start = F.col("_metadata.file_block_start").alias("start")
+        ranges = (
+            self._spark.read.text(self._path, lineSep=",")
+            .where(opened)
+            .select(file_path(), start, "value", F.monotonically_increasing_id().alias("place"))
+            .groupBy("path", "start")
+            .agg(_rejoined("value", "place").alias("text"))
+        )
+        sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+        with configured(self._spark, dict.fromkeys(sizes, str(self._range_bytes))):
+            return materialize(lookup(ranges, listing, ["path"]).drop("path"))
+
+
+Documents = DataFrame | DocumentFolder
+
+
+def file_digests(documents: Documents) -> DataFrame:
+    """Per ``file_id``, a ``digest`` that changes with the file."""
+    if isinstance(documents, DocumentFolder):
+        return documents.digests()
+    digest = F.bit_xor(F.xxhash64(*documents.columns))
+    return documents.groupBy("file_id").agg(digest.alias("digest"))
+
+
 def read_documents(
     spark: SparkSession, path: str, *, missing_ok: bool = False, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
@@ -29,23 +78,7 @@ def read_documents(
     """
     if missing_ok and not FileSystem(spark, path).exists(path):
         return FILES.empty(spark)
-    listing = list_files(spark, path)
-    small = with_contents(listing, path, range_bytes)
-    if listing.where(F.col("length") > range_bytes).isEmpty():
-        return small
-    fragments = spark.read.text(path, lineSep=",").where(F.col("_metadata.file_size") > range_bytes)
-    ranges = (
-        fragments.select(file_path(), F.col("_metadata.file_block_start").alias("start"), "value")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("path", "start")
-        .agg(_rejoined("value", "place").alias("text"))
-    )
-    fixed_ranges = dict.fromkeys(
-        ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(range_bytes)
-    )
-    with configured(spark, fixed_ranges):
-        ranges = materialize(lookup(ranges, listing, ["path"]).drop("path"))
-    return stack([small, _pieces(ranges)])
+    return DocumentFolder(spark, path, range_bytes).where(F.lit(True))
 
 
 def split_documents(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -11,7 +11,7 @@ FILES = Table("files", file_id="bigint", content="string")
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, from 1 in path order, and ``content``, which is null unless valid UTF-8."""
-    return with_contents(list_files(spark, path), path)
+    return with_contents(list_files(spark, path), path, F.lit(True))
 
 
 def file_path() -> Column:
@@ -20,16 +20,15 @@ def file_path() -> Column:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``path`` and ``length``, without opening a file."""
+    """``file_id``, ``path``, ``length`` and when it was ``modified``, without opening a file."""
     files = spark.read.format("binaryFile").load(path)
-    listing = files.select(F.col("path").alias("name"), file_path(), "length")
+    modified = F.col("modificationTime").alias("modified")
+    listing = files.select(F.col("path").alias("name"), file_path(), "length", modified)
     return number_rows(listing, ["name"], "file_id").rows.drop("name")
 
 
-def with_contents(listing: DataFrame, path: str, longest: int | None = None) -> DataFrame:
-    """``file_id`` and ``content`` of the listed files. Any beyond ``longest`` bytes stay closed."""
-    files = listing.sparkSession.read.format("binaryFile").load(path)
-    if longest is not None:
-        files = files.where(F.col("length") <= longest)
+def with_contents(listing: DataFrame, path: str, opened: Column) -> DataFrame:
+    """``file_id`` and ``content`` of the listed files whose ``_metadata`` gets them ``opened``."""
+    files = listing.sparkSession.read.format("binaryFile").load(path).where(opened)
     content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
     return files.select(file_path(), content).join(listing, "path").select(*FILES.columns)

@@ -113,16 +113,21 @@ def ingest_anomalies(
 
     def numbered(valid: DataFrame) -> Numbered:
         facts = region_store.with_region_ids(store, valid).drop("region", "reason")
-        first = keep_first(facts, _RECORD, BY_ARRIVAL)
-        return with_new_ids(store, YEARLY_ANOMALIES, first, BY_ARRIVAL)
+        return with_new_ids(store, YEARLY_ANOMALIES, facts, BY_ARRIVAL)
 
     def append(valid: DataFrame, batch: DataFrame) -> None:
-        # Records rarely come again, so they are numbered while the journal is still searched.
-        new, (rows_read, begun) = concurrently(
-            store.spark, lambda: numbered(valid), lambda: _announced_years(store, batch)
+        # Records rarely come again, so they are numbered while repeats are still searched for.
+        new, (rows_read, begun), distinct = concurrently(
+            store.spark,
+            lambda: numbered(valid),
+            lambda: _announced_years(store, batch),
+            batch.select(*_RECORD).distinct().count,
         )
-        if begun is not None:
-            new = numbered(absent_from(valid, stored_years(store, begun), _RECORD))
+        if begun is not None or distinct < rows_read:
+            fresh = keep_first(valid, _RECORD, BY_ARRIVAL)
+            if begun is not None:
+                fresh = absent_from(fresh, stored_years(store, begun), _RECORD)
+            new = numbered(fresh)
         store.append(ADDED_YEARS, new.rows)
         append_numbered(store, YEARLY_ANOMALIES, new, rows_read)
 
