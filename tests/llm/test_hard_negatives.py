@@ -13,7 +13,7 @@ from wildclime.llm.hard_negatives import Mining, mine_hard_negatives
 from wildclime.llm.rtree import HIGHEST, LOWEST, Points, RTree, Search, Windows
 
 EMBEDDINGS = "vec_id long, label int, embedding array<double>"
-SMALL_PARTS = Mining(tree_components=150, block_components=20, leaf_size=3, fanout=2)
+SMALL_PARTS = Mining(tree_components=150, block_components=150, leaf_size=3, fanout=2)
 
 
 def brute_force(rows, every):
@@ -42,7 +42,8 @@ def mined(spark, rows, every, mining=Mining()):
 
 
 @pytest.mark.parametrize("mining", [Mining(), SMALL_PARTS])
-def test_ties_copies_and_odd_rows_equal_brute_force(spark, no_broadcasts, mining):
+def test_ties_copies_and_odd_rows_equal_brute_force(spark, monkeypatch, no_broadcasts, mining):
+    monkeypatch.setattr("wildclime.llm.hard_negatives._ANCHORS_PER_QUEUE", 7)
     draw = random.Random(3)
     rows = [
         (n, draw.randrange(4), [draw.randint(-3, 3) / 7 for _ in range(5)] if n % 3 else [0.2] * 5)

@@ -2,8 +2,8 @@
 
 The vectors are range-partitioned on their first coordinate, which is the first cut of the
 Sort-Tile-Recursive packing, and each slab becomes an R-tree of bounded size. Anchors search every
-tree in blocks, once for their positives and once for the negatives. The search is exact. Nothing is
-broadcast, and only the best few rows per anchor leave a task.
+tree, one block after the other, once for their positives and once for the negatives. The search is
+exact. Nothing is broadcast, and only the best few rows per anchor leave a task.
 """
 
 import math
@@ -12,16 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wildclime.llm.arrays import Batches, Ragged, ranges
 from wildclime.llm.frames import workspace
 from wildclime.llm.rtree import HIGHEST, LOWEST, TREE_COLUMNS, Points, RTree, Search, Windows
-from wildclime.scratch import materialize, materialize_measured
+from wildclime.schemas import Table
+from wildclime.scratch import GrowingTable, materialize, materialize_measured
 
 # While no vector's length times its largest square exceeds this, scores and bounds fit 64 bits.
 _LARGEST_SUM = 2.0**61
+_ANCHORS_PER_QUEUE = 2048
+_RESULTS = Table("results", anchor_id="long", key="long", id="long", score="long", rank="int")
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Mining:
     max_percent: int = 95
     scale: int = 256
     tree_components: int = 1 << 21
-    block_components: int = 1 << 18
+    block_components: int = 1 << 21
     leaf_size: int = 128
     fanout: int = 16
 
@@ -75,15 +78,13 @@ def mine_hard_negatives(
         forest = _Forest(points, mining, **seen)
         anchors = points.where("anchor").drop("anchor")
         any_score = F.array(_window(F.col("id"), F.lit(LOWEST), F.lit(HIGHEST)))
-        positives = materialize(
-            forest.best(anchors.withColumn("windows", any_score), mining.positives, True).select(
-                "anchor_id",
-                F.col("id").alias("positive_id"),
-                F.col("score").alias("positive_score"),
-            )
-        )
+        positives = forest.best(
+            anchors.withColumn("windows", any_score), mining.positives, same_label=True
+        ).selectExpr("anchor_id", "id AS positive_id", "score AS positive_score")
         negatives = forest.best(
-            anchors.join(_windows_below(positives, mining), "id"), mining.negatives, False
+            anchors.join(_windows_below(positives, mining), "id"),
+            mining.negatives,
+            same_label=False,
         ).toDF("anchor_id", "positive_id", "negative_id", "negative_score", "rank")
         pair = ["anchor_id", "positive_id"]
         return keep(
@@ -147,34 +148,32 @@ class _Forest:
             )
         )
 
-    def best(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """Per ``anchor_id`` and ``key`` of its ``windows``: ``id`` and ``score`` by ``rank``."""
-        dimensions = self._dimensions
+    def best(self, anchors: DataFrame, k: int, *, same_label: bool) -> DataFrame:
+        """Per ``anchor_id`` and ``key`` of its ``windows``: ``id`` and ``score`` by ``rank``.
+
+        One block is copied to all trees at a time, so the shuffle on disk stays the forest's size.
+        """
+        dimensions, results = self._dimensions, GrowingTable(anchors.sparkSession, _RESULTS)
 
         def search(tree: pa.Table, block: pa.Table) -> pa.Table:
             return _search_tree(tree, block, dimensions, k, same_label)
 
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        blocks = anchors.withColumn("block", F.pmod(F.hash("id"), F.lit(self._block_count)))
-        cell = ["tree", "block"]
-        # Adaptive execution would size the tasks by their bytes, far too few for their arithmetic.
-        tasks = self._tree_count * min(self._block_count, 4)
-        trees, blocks = (
-            side.repartition(tasks, *cell).groupBy(*cell)
-            for side in (
-                self._trees.withColumn("block", each_of(self._block_count)),
-                blocks.withColumn("tree", each_of(self._tree_count)),
-            )
-        )
+        def by_tree(rows: DataFrame) -> GroupedData:
+            # Adaptive execution would size the tasks by their bytes, too few for their arithmetic.
+            return rows.repartition(self._tree_count, "tree").groupBy("tree")
+
+        every_tree = F.explode(F.sequence(F.lit(0), F.lit(self._tree_count - 1)))
         best_first = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "id")
-        return (
-            trees.cogroup(blocks)
-            .applyInArrow(search, "anchor_id long, key long, id long, score long")
-            .withColumn("rank", F.row_number().over(best_first))
-            .where(F.col("rank") <= k)
-        )
+        for number in range(self._block_count):
+            block = anchors.where(F.pmod(F.hash("id"), F.lit(self._block_count)) == number)
+            found = (
+                by_tree(self._trees)
+                .cogroup(by_tree(block.withColumn("tree", every_tree)))
+                .applyInArrow(search, "anchor_id long, key long, id long, score long")
+                .withColumn("rank", F.row_number().over(best_first))
+            )
+            results.add(found.where(F.col("rank") <= k))
+        return results.read()
 
 
 def _as_points(rows: pa.Table, dimensions: int) -> Points:
@@ -194,12 +193,16 @@ def _pack_slab(mining: Mining, dimensions: int, batches: Batches) -> Batches:
 def _search_tree(
     tree: pa.Table, block: pa.Table, dimensions: int, k: int, same_label: bool
 ) -> pa.Table:
-    names = ["anchor_id", "key", "id", "score"]
+    names = _RESULTS.columns[:-1]
     if not len(tree) or not len(block):
         return pa.table(dict.fromkeys(names, np.empty(0, np.int64)))
-    anchors, listed = _as_points(block, dimensions), block["windows"].combine_chunks()
-    keys, low, high = (field.to_numpy() for field in listed.flatten().flatten())
-    windows = Windows(listed.value_parent_indices().to_numpy(), low, high)
-    search = Search(RTree.from_row(tree, dimensions), anchors, windows, k, same_label)
-    window, ids, scores = search.results()
-    return pa.table([anchors.ids[windows.anchor[window]], keys[window], ids, scores], names)
+    unpacked, found = RTree.from_row(tree, dimensions), []
+    for start in range(0, len(block), _ANCHORS_PER_QUEUE):
+        rows = block.slice(start, _ANCHORS_PER_QUEUE)
+        anchors, listed = _as_points(rows, dimensions), rows["windows"].combine_chunks()
+        keys, low, high = (field.to_numpy() for field in listed.flatten().flatten())
+        windows = Windows(np.repeat(np.arange(len(rows)), listed.value_lengths()), low, high)
+        window, ids, scores = Search(unpacked, anchors, windows, k, same_label).results()
+        owners = anchors.ids[windows.anchor[window]]
+        found.append(pa.table([owners, keys[window], ids, scores], names))
+    return pa.concat_tables(found)
