@@ -38,10 +38,10 @@ def generated(spark, table, count, *values):
     return spark.range(count, numPartitions=1).selectExpr("id", *values).toDF(*table.columns)
 
 
-def days_until_march(spark, table, count):
+def days_until_march(spark, table, count, places=200):
     values = ["rand(1)", "50", "0"] if table is WEATHER else ["id % 7"]
-    day = "date_sub('2025-03-04', int(id / 200))"
-    return generated(spark, table, count, "id % 200", day, *values)
+    day = f"date_sub('2025-03-04', int(id / {places}))"
+    return generated(spark, table, count, f"id % {places}", day, *values)
 
 
 @pytest.fixture(scope="module")
@@ -57,18 +57,19 @@ def revision(frame):
 def test_a_one_day_merge_writes_as_much_into_a_store_ten_times_larger(
     spark, tmp_path, revision, locations
 ):
-    def written(rows):
-        store = Store(spark, str(tmp_path / str(rows)))
-        store.append(WEATHER, days_until_march(spark, WEATHER, rows))
+    def written(rows, places):
+        store = Store(spark, str(tmp_path / f"{rows}-{places}"), partition_rows=200)
+        store.append(WEATHER, days_until_march(spark, WEATHER, rows, places))
         before = data_files(store, WEATHER)
-        assert merge_revisions(store, revision, locations).partitions == ["2025-03-04"]
+        assert merge_revisions(store, revision, locations).partitions[0].startswith("2025-03-04")
         after = data_files(store, WEATHER)
         assert before.items() <= after.items()
         assert store.read(WEATHER).agg(F.count("*"), F.max("temperature")).first() == (rows, 99.0)
         return store, sum(after.values()) - sum(before.values())
 
-    (_, small), (store, large) = written(10_000), written(100_000)
-    assert 0 < large <= 1.05 * small
+    store, small = written(10_000, 200)
+    assert 0 < written(100_000, 200)[1] <= 1.05 * small
+    assert 0 < written(100_000, 2000)[1] <= 1.2 * small
     files = data_files(store)
     assert merge_revisions(store, revision, locations).rows_updated == 0
     assert data_files(store) == files
@@ -104,7 +105,7 @@ def test_a_sequence_of_changes_leaves_what_a_list_would(spark, frame, tmp_path,
     base = {table.name: frame(table, rows)} if on_base else {}
     steps = ["merge", "append", "merge", "merge", "compact", "merge", "partition", "append"]
     for number, step in enumerate([*steps, "merge", "compact", "clear", "append"], 1):
-        store = Store(spark, str(tmp_path), base, partition_rows=8)
+        store = Store(spark, str(tmp_path), base, partition_rows=3 if on_base else 8)
         if not store.exists(table):
             store.append(table, frame(table, rows))
         added = [(100 * number + n, rng.choice(KEYS[table]), number) for n in range(2)]

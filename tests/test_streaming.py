@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,6 +70,17 @@ def test_weather_is_appended_once_however_old(store, frame, inbox):
     assert rows_of(store.read(schemas.REJECTED_FORECASTS)) == [(2, "k", 3, "bad_temperature")]
 
 
+def test_a_late_revision_does_not_displace_a_newer_one(store, frame, inbox):
+    log, locations = inbox(schemas.FORECAST_RESPONSES), frame(schemas.LOCATIONS, [(1, "k", None)])
+    store.append(schemas.WEATHER, frame(schemas.WEATHER, [day(7, 1, 1, 0.0), day(8, 1, 2, 0.0)]))
+    log.deliver(response(1, "k", body(item(1, 9.0), item(3, 9.0)), hour=9))
+    log.deliver(response(2, "k", body(item(1, 5.0), item(2, 5.0)), hour=5))
+    start = partial(loads.merge_weather, responses=log.stream, locations=locations)
+    die_then_resume(start, store, schemas.WEATHER)
+    merged = [day(7, 1, 1, 9.0), day(8, 1, 2, 5.0), day(9, 1, 3, 9.0)]
+    assert rows_of(store.read(schemas.WEATHER)) == merged
+
+
 def test_species_are_appended_once(store, frame, inbox):
     listings = inbox(schemas.SPECIES_RECORDS)
     places = Geography(frame(schemas.AREA_CITIES, []), frame(schemas.LOCATIONS, [(1, "k", "Lima")]))

@@ -38,6 +38,7 @@ from wildclime.streaming.loads import (
     append_weather,
     follow_landing_folder,
     follow_region_store,
+    merge_weather,
 )
 from wildclime.vocabulary import HOURLY_ALLOWANCE
 
@@ -132,9 +133,10 @@ def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files of responses or listings that have arrived in a folder since the last run."""
     store, geography = Store(spark, args.store), Geography.of(DataFolder(spark, args.data))
-    if args.table == "weather":
+    if args.table != "species":
         responses = read_arrivals(spark, args.inbox, FORECAST_RESPONSES)
-        job = append_weather(store, responses, geography.locations, args.interval)
+        apply = merge_weather if args.table == "revisions" else append_weather
+        job = apply(store, responses, geography.locations, args.interval)
     else:
         listings = read_arrivals(spark, args.inbox, SPECIES_RECORDS)
         job = append_species(store, listings, geography, args.interval)
@@ -267,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     command(rescrape, "--data", "--region-store", "--output")
 
     city_stream = command(stream, "--inbox", "--data", "--store")
-    city_stream.add_argument("table", choices=["weather", "species"])
+    city_stream.add_argument("table", choices=["weather", "revisions", "species"])
     region_stream = command(stream_regions, "--inbox", "--region-store")
     region_stream.add_argument(
         "--by-key", action="store_true", help="keep one anomaly per region and year, the first"

@@ -32,7 +32,8 @@ class Layout:
     whole: int | None
     columns: list[str]
     buckets: int | None = None
-    hash_partitions: int | None = None
+    partition_columns: list[str] = field(default_factory=list)
+    hash_partitions: int = 1
     hidden: list[str] = field(default_factory=list)
     inherited: list[str] = field(default_factory=list)
 
@@ -51,54 +52,67 @@ class Layout:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A table's partitions: one per day of a date, or ``count`` by the hash of another column."""
+    """A table's partitions: ``count`` by the hash of its partition key.
 
-    table: Table
-    count: int | None
-
-    @property
-    def column(self) -> str:
-        return self.table.partition_key if self.table.has_daily_partitions else "part"
+    If that is a date, each day is a partition, or ``count`` of them by the rest of the row's key.
+    """
 
-    @property
-    def value(self) -> Column:
-        return F.expr(self._value_sql)
+    table: Table
+    count: int
 
     @property
-    def _value_sql(self) -> str:
-        key = f"CAST(`{self.table.partition_key}` AS {self.table.types[self.table.partition_key]})"
-        return key if self.table.has_daily_partitions else f"pmod(hash({key}), {self.count})"
+    def values(self) -> dict[str, str]:
+        """The SQL for each partition column."""
+        table, key = self.table, self.table.partition_key
+        if not table.has_daily_partitions:
+            return {"part": self._dealt_by([key])}
+        rest = [name for name in table.sort_key if name != key] or [table.id_column]
+        return {key: f"`{key}`"} | ({"part": self._dealt_by(rest)} if self.count > 1 else {})
 
     @property
     def name(self) -> Column:
-        """A row's partition as it is written in the name of its folder."""
-        return F.coalesce(self.value.cast("string"), F.lit(_NULL_PARTITION))
+        """A row's partition, as `partition_name` reads it from the name of its folder."""
+        return F.expr(self._name_sql)
 
     def among(self, names: Sequence[str]) -> Column:
-        """True for the rows of these partitions, in a form that reaches the scan."""
+        """True for the rows of these partitions. The test of the day reaches the scan."""
+        leading, outer = next(iter(self.values.values())), {name.split("/")[0] for name in names}
         sql_type = "date" if self.table.has_daily_partitions else "int"
-        values = ", ".join(f"CAST('{n}' AS {sql_type})" for n in names if n != _NULL_PARTITION)
-        listed = F.expr(f"{self._value_sql} IN ({values})" if values else "false")
-        return listed | self.value.isNull() if _NULL_PARTITION in names else listed
+        listed = ", ".join(f"CAST('{n}' AS {sql_type})" for n in sorted(outer - {_NULL_PARTITION}))
+        test = f"{leading} IN ({listed})" if listed else "false"
+        if _NULL_PARTITION in outer:
+            test = f"({test} OR {leading} IS NULL)"
+        if len(self.values) > 1 and names:
+            test += f" AND {self._name_sql} IN ({', '.join(map(repr, names))})"
+        return F.expr(test)
 
     def outside(self, names: Sequence[str]) -> Column:
-        others = ~self.among(names)
-        return others if _NULL_PARTITION in names else others | self.value.isNull()
+        return ~self.among(names).eqNullSafe(True)
 
     def gathered(self, rows: DataFrame, files: Mapping[str, int] | None = None) -> DataFrame:
         """Rows ready to be written: in so many ``files`` per partition, or as its size suggests."""
-        rows = rows.withColumn(self.column, self.value)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.values.items()})
         if files is None:
-            rows = rows.hint("rebalance", self.column)
+            rows = rows.hint("rebalance", *self.values)
         else:
             count = F.from_json(F.lit(json.dumps(files)), "map<string,int>")[self.name]
-            rows = rows.repartition(self.column, F.pmod(F.hash(self.table.id_column), count))
-        others = (name for name in self.table.sort_key if name != self.column)
-        return rows.sortWithinPartitions(self.column, *others)
+            rows = rows.repartition(*self.values, F.pmod(F.xxhash64(self.table.id_column), count))
+        others = (name for name in self.table.sort_key if name not in self.values)
+        return rows.sortWithinPartitions(*self.values, *others)
+
+    @property
+    def _name_sql(self) -> str:
+        texts = (f"coalesce(string({sql}), '{_NULL_PARTITION}')" for sql in self.values.values())
+        return f"concat_ws('/', {', '.join(texts)})"
+
+    def _dealt_by(self, columns: Sequence[str]) -> str:
+        typed = ", ".join(f"CAST(`{name}` AS {self.table.types[name]})" for name in columns)
+        return f"pmod(hash({typed}), {self.count})"
 
 
 def partition_name(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """From a path such as ``v3/date=2025-03-01/part=7``, the name ``2025-03-01/7``."""
+    return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
 def parquet_options(table: Table, group_rows: int) -> dict[str, str]:

@@ -36,6 +36,7 @@ from wildclime.vocabulary import FORECAST_DAYS
 logger = logging.getLogger(__name__)
 
 DAY_COLUMNS = [*DAY_KEY, "temperature", "humidity", "precipitation", "wind_speed"]
+REVISION = ["fetched_at", *ARRIVAL]
 
 
 def logged_days(
@@ -162,15 +163,21 @@ def load_weather(
     return load_days(store, locations, days_at, cap)
 
 
-def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> Merge:
-    """Give ``weather`` the newest forecast of each day, rewriting only the days that change.
+def newest_days(store: Store, responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """The last usable forecast of each location and day in a response log, by `REVISION`."""
+    forecasts = usable_forecasts(store, responses, locations)
+    days = at_locations(keep_last(forecasts, FORECAST_KEY, REVISION), locations)
+    return days.select(*DAY_COLUMNS, *REVISION)
 
-    An inserted day gets its details row too, as in a load.
-    """
-    with in_background(store.spark):
-        forecasts = usable_forecasts(store, responses, locations)
-        days = at_locations(keep_last(forecasts, FORECAST_KEY, ["fetched_at", *ARRIVAL]), locations)
-        newest = Candidates.of(days.select(*DAY_COLUMNS), responses, WEATHER)
-    inserted = new_days(store, newest)
+
+def merge_days(store: Store, days: Candidates) -> Merge:
+    """Update or insert the days. An inserted one gets its details row too, as in a load."""
+    inserted = new_days(store, days)
     append_details(store, inserted)
-    return upsert(store, WEATHER, newest, DAY_KEY, ["temperature", "precipitation"], inserted)
+    return upsert(store, WEATHER, days, DAY_KEY, ["temperature", "precipitation"], inserted)
+
+
+def merge_revisions(store: Store, responses: DataFrame, locations: DataFrame) -> Merge:
+    """Give ``weather`` the newest forecast of each day, rewriting only the days that change."""
+    with in_background(store.spark):
+        return merge_days(store, Candidates.by(newest_days(store, responses, locations), "date"))

@@ -74,6 +74,14 @@ def stream_append_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_or_empty(loads.ADDED_DAYS)
 
 
+def stream_revised_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a stream of responses into the weather table, where the newest wins; return it."""
+    data = DataFolder(spark, data_dir)
+    store, locations = data.trial_store(WEATHER), data.read(LOCATIONS)
+    backfill(data, [FORECAST_RESPONSES], partial(loads.merge_weather, store, locations=locations))
+    return store.read(WEATHER).drop("weather_id", "humidity")
+
+
 def stream_append_species(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listings into the species table, and return the rows added."""
     data = DataFolder(spark, data_dir)

@@ -17,6 +17,7 @@ from wildclime.queries.shared_sql import (
     location_stats,
     valid_anomalies,
 )
+from wildclime.queries.weather_sql import UPSERT_REVISED_FORECASTS
 
 STREAM_INGEST_ANOMALIES = f"""
 WITH {valid_anomalies()}
@@ -76,6 +77,10 @@ STREAM_APPEND_WEATHER = f"""
 WITH {FORECASTS} SELECT * FROM first_forecasts ANTI JOIN weather USING (location_id, date)
 """
 
+STREAM_REVISED_FORECASTS = f"""
+SELECT * EXCLUDE (weather_id, action) FROM ({UPSERT_REVISED_FORECASTS})
+"""
+
 STREAM_APPEND_SPECIES = f"""
 WITH {NEW_SPECIES}
 SELECT src_pos, location_id, common_name, population_status, red_list_category FROM new_species

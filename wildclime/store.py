@@ -28,7 +28,7 @@ FILE_BYTES = 256 << 20
 PARTITION_ROWS = 2_000_000
 
 # Every read lists the partitions, so beyond this many they grow instead.
-_MOST_HASH_PARTITIONS = 1 << 16
+_MOST_PARTITIONS = 1 << 16
 _COMPLETE = "_COMPLETE"
 _LARGEST_ID = "_LARGEST_ID"
 
@@ -44,7 +44,7 @@ class Store:
     changed: additions go to version 0 below ``root`` and are read together with them. That lets
     a job run against read-only tables of any size.
 
-    ``partition_rows`` is the size that hash partitions start with, and ``group_rows`` that of the
+    ``partition_rows`` is the size that partitions start with, and ``group_rows`` that of the
     row groups, which a lookup of many keys reads or skips whole.
     """
 
@@ -94,7 +94,7 @@ class Store:
         if not self.exists(table):
             return table.empty(self.spark)
         layout = self._matching(table)
-        several = (layout.hash_partitions or 1) > 1
+        several = layout.hash_partitions > 1
         return self._read(table, layout, _partitions_of(table, layout, rows) if several else None)
 
     def ensure(self, table: Table) -> None:
@@ -125,8 +125,8 @@ class Store:
         had no partitions so far: its files stay, and are read without the rewritten partitions.
         """
         before = self._matching(table)
-        if not (table.has_daily_partitions or before.hash_partitions):
-            before = replace(before, hash_partitions=self._partitions_for(table))
+        if not before.partition_columns:
+            before = self._with_partitioning(table, before)
         names = _partitions_of(table, before, touched)
         rows = revised(self._read(table, before, names))
         self._commit(table, self._without(table, before, names), rows)
@@ -137,9 +137,8 @@ class Store:
 
         The number of hash partitions is chosen anew, so repeat this when a table has grown.
         """
-        count = None if table.has_daily_partitions else self._partitions_for(table)
-        layout = Layout(self._next_version(table), None, table.columns, hash_partitions=count)
-        self._commit(table, layout, self.read(table))
+        layout = Layout(self._next_version(table), None, table.columns)
+        self._commit(table, self._with_partitioning(table, layout), self.read(table))
 
     def bucket(self, table: Table, buckets: int) -> None:
         """Rewrite all rows into buckets of the sort key, on which joins then need no shuffle.
@@ -194,7 +193,7 @@ class Store:
                 if version < layout.version and version not in needed:
                     unused.append(folder)
                 elif version < layout.version:
-                    held = set(self._partitions_in(name, version))
+                    held = set(self._partitions_in(name, replace(layout, version=version)))
                     unused += [f"{self.root}/{name}/{part}" for part in held - inherited]
         return sorted(unused)
 
@@ -236,15 +235,29 @@ class Store:
     def _partition_folders(self, table: Table, layout: Layout) -> list[str]:
         if not layout.is_partitioned:
             return []
-        return [*layout.inherited, *self._partitions_in(table.name, layout.version)]
-
-    def _partitions_in(self, name: str, version: int) -> list[str]:
-        entries = self._files.names_in(self._folder(name, version))
-        return [f"v{version}/{entry}" for entry in entries if "=" in entry]
-
-    def _partitions_for(self, table: Table) -> int:
-        needed = math.ceil(self.read(table).count() / self._partition_rows)
-        return min(max(needed, 1), _MOST_HASH_PARTITIONS)
+        return [*layout.inherited, *self._partitions_in(table.name, layout)]
+
+    def _partitions_in(self, name: str, layout: Layout) -> list[str]:
+        folders = [f"v{layout.version}"]
+        for column in layout.partition_columns:
+            folders = [
+                f"{folder}/{entry}"
+                for folder in folders
+                for entry in self._files.names_in(f"{self.root}/{name}/{folder}")
+                if entry.startswith(f"{column}=")
+            ]
+        return folders
+
+    def _with_partitioning(self, table: Table, layout: Layout) -> Layout:
+        """Choose as many hash partitions as the table, or its average day, needs at present."""
+        rows, days = self.read(table), 1
+        size = rows.count()
+        if table.has_daily_partitions and size > self._partition_rows:
+            days = rows.select(table.partition_key).distinct().count()
+        needed = math.ceil(size / days / self._partition_rows)
+        count = max(min(needed, _MOST_PARTITIONS // days), 1)
+        columns = list(Partitioning(table, count).values)
+        return replace(layout, partition_columns=columns, hash_partitions=count)
 
     def _without(self, table: Table, before: Layout, names: Sequence[str]) -> Layout:
         """The next version, which has all of the one ``before`` but these partitions."""
@@ -260,8 +273,9 @@ class Store:
         return layout
 
     def _compact_partitions(self, table: Table, layout: Layout, file_bytes: int) -> None:
-        stored = self._read(table, layout).inputFiles()
-        files, sizes = Counter(partition_name(path.split("/")[-2]) for path in stored), Counter()
+        files, sizes, levels = Counter(), Counter(), len(layout.partition_columns) + 1
+        for path in self._read(table, layout).inputFiles():
+            files[partition_name("/".join(path.split("/")[-levels - 1 : -1]))] += 1
         for folder in self._partition_folders(table, layout):
             sizes[partition_name(folder)] += self._size(table, folder)
         needed = {name: math.ceil(size / file_bytes) for name, size in sizes.items()}
@@ -299,7 +313,7 @@ class Store:
         options = parquet_options(table, self._group_rows)
         if layout.is_partitioned:
             partitioning = Partitioning(table, layout.hash_partitions)
-            writer = partitioning.gathered(rows, files).write.partitionBy(partitioning.column)
+            writer = partitioning.gathered(rows, files).write.partitionBy(layout.partition_columns)
             writer.options(**options).parquet(folder, "append")
         elif layout.buckets:
             append_buckets(table, rows, self._files.absolute(folder), layout.buckets, options)

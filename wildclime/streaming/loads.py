@@ -1,4 +1,4 @@
-"""The loads as streams. The target table is the state: the first write of a key wins."""
+"""The loads as streams. Where the first write of a key wins, the target table is the state."""
 
 from dataclasses import replace
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wildclime.operators.joins import absent_from, lookup
-from wildclime.operators.loading import append_claimed, append_numbered, record_once, with_new_ids
+from wildclime.operators.loading import (
+    Candidates,
+    append_claimed,
+    append_numbered,
+    record_once,
+    with_new_ids,
+)
 from wildclime.operators.numbering import Numbered, number_rows
 from wildclime.operators.survivors import keep_first
 from wildclime.plans import region_store
@@ -16,7 +22,14 @@ from wildclime.plans.geography import Geography
 from wildclime.plans.landing import load_landed_files
 from wildclime.plans.normalization import SPECIES_ROWS
 from wildclime.plans.species_load import new_species, species_candidates
-from wildclime.plans.weather_load import append_details, logged_days, new_days
+from wildclime.plans.weather_load import (
+    REVISION,
+    append_details,
+    logged_days,
+    merge_days,
+    new_days,
+    newest_days,
+)
 from wildclime.schemas import (
     DAY_KEY,
     FILE_PATHS,
@@ -37,6 +50,7 @@ from wildclime.streaming.batches import (
     read_arriving_documents,
     with_source_file,
 )
+from wildclime.streaming.changelog import Changelog
 
 # Journals of what the streams added, as it arrived. They are written before the tables
 # themselves, so a batch that is run again finds its rows either still new or already recorded.
@@ -65,6 +79,16 @@ ADDED_YEARS = Table(
     **YEARLY_ANOMALIES.types,
 ).sorted_by("src_pos")
 
+# Which forecast each merged day has, so that one that arrives late does not displace a newer.
+MERGED_REVISIONS = Changelog(
+    "merged_revisions",
+    location_id="bigint",
+    date="date",
+    fetched_at="timestamp_ntz",
+    response_id="bigint",
+    item_pos="int",
+).sorted_by(*WEATHER.sort_key)
+
 _RECORD = ["src_pos", "digest"]
 
 
@@ -84,6 +108,24 @@ def append_weather(
     return apply_batches(store, "append_weather", responses, load, interval)
 
 
+def merge_weather(
+    store: Store, responses: DataFrame, locations: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``weather`` at the newest forecast of each day, in whatever order responses arrive."""
+    is_newer = F.struct(*REVISION) > F.struct(*(f"former.{name}" for name in REVISION))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        days = MERGED_REVISIONS.with_former(store, newest_days(store, batch, locations), batch_id)
+        newer = Candidates.by(days.where(F.isnull("former") | is_newer).drop("former"), "date")
+        concurrently(
+            store.spark,
+            lambda: merge_days(store, newer),
+            lambda: MERGED_REVISIONS.record(store, newer.rows, batch_id),
+        )
+
+    return apply_batches(store, "merge_weather", responses, merge, interval)
+
+
 def append_species(
     store: Store, listings: DataFrame, geography: Geography, interval: str | None = None
 ) -> StreamingQuery:
