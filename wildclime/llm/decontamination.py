@@ -20,6 +20,9 @@ def build_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     A term is a word's hash. Each task writes its own segment sorted by term, so building needs no
     shuffle, and the list of a frequent word is spread over all segments.
+
+    A null or empty text and an empty table give no postings, and a long text all of its own. Null
+    and repeated ids are posted as they are. No other column is read.
     """
     postings = docs.select("doc_id", F.posexplode(_words()).alias("position", "word"))
     postings = postings.select(_term(F.col("word")).alias("term"), "doc_id", "position")

@@ -108,7 +108,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """From placed pieces with ``ids``: each ``sequence_id`` with its ``ids`` and ``doc_ids``.
 
-    ``offsets`` tells where each document's piece starts, for attention masks.
+    ``offsets`` tells where each document's piece starts, for attention masks. Null and repeated
+    ids are listed as they come, an empty document is its end token, and a long one the pieces that
+    it was cut into. Other columns are dropped, and no pieces give no sequences.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
