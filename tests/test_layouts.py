@@ -162,6 +162,34 @@ def test_spark_prunes_days_and_compaction_rewrites_only_those_in_several_files(s
     assert re.search(r"PartitionFilters: \[.*2025-03-02", plan_of(one_day))
 
 
+def test_compaction_splits_partitions_that_have_more_than_doubled(spark, tmp_path):
+    store = Store(spark, str(tmp_path), partition_rows=10)
+    store.ensure(BY_HASH)
+    store.partition(BY_HASH)
+    for rows, partitions in ((20, 1), (20, 4)):
+        store.append(BY_HASH, generated(spark, BY_HASH, rows, "id", "0"))
+        store.compact(BY_HASH)
+        assert len(store.read(BY_HASH).inputFiles()) == partitions
+    assert store.read(BY_HASH).count() == 40
+
+
+def test_the_largest_id_needs_no_scan_after_a_merge_unless_its_row_is_gone(spark, store):
+    store.append(WEATHER, days_until_march(spark, WEATHER, 20_000))
+    assert store.largest_id(WEATHER) == 19_999
+
+    def remove(row_id):
+        gone = store.read(WEATHER).where(F.col("weather_id") == row_id)
+        replace_rows(store, WEATHER, gone, WEATHER.empty(spark))
+
+    def read_one_row_and_the_id():
+        assert spark.range(1).count() and store.largest_id(WEATHER) == 19_999
+
+    remove(0)
+    assert sum(stage_metrics(spark, read_one_row_and_the_id, "inputRecords")) == 1
+    remove(19_999)
+    assert store.largest_id(WEATHER) == 19_998
+
+
 def test_a_version_with_an_empty_marker_is_a_plain_folder(store, frame):
     frame(BY_DAY, [(1, march(1), 0)]).write.parquet(f"{store.root}/notes/v1")
     Path(store.root, "notes/v1/_COMPLETE").touch()

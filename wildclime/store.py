@@ -129,14 +129,14 @@ class Store:
             before = self._with_partitioning(table, before)
         names = _partitions_of(table, before, touched)
         rows = revised(self._read(table, before, names))
+        noted = self._files.read_json(self._id_note(table))
         self._commit(table, self._without(table, before, names), rows)
+        if noted is not None and self.read(table).where(F.col(table.id_column) == noted).first():
+            self._files.write_json(self._id_note(table), noted)
         return names
 
     def partition(self, table: Table) -> None:
-        """Rewrite all rows into partitions, so that a merge does not even read the others.
-
-        The number of hash partitions is chosen anew, so repeat this when a table has grown.
-        """
+        """Rewrite all rows into partitions, so that a merge does not even read the others."""
         layout = Layout(self._next_version(table), None, table.columns)
         self._commit(table, self._with_partitioning(table, layout), self.read(table))
 
@@ -148,16 +148,20 @@ class Store:
         self._replace(table, self.read(table), buckets)
 
     def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
-        """Merge the files of many appends into ones of about ``file_bytes``, never into more.
+        """Merge the files of many appends into fewer, of about ``file_bytes``.
 
         Each new file holds a bucket, or else a range of the sort key, so a lookup then opens only
-        one. Of a table that is all in partitions, only those with too many files are rewritten.
+        one. Of a table that is all in partitions, only those with too many files are rewritten,
+        unless it has grown to need over twice as many partitions.
         """
         layout, rows = self._matching(table), self.read(table)
         if layout.buckets:
             self.replace(table, rows)
         elif layout.whole is None:
-            self._compact_partitions(table, layout, file_bytes)
+            if self._with_partitioning(table, layout).hash_partitions > 2 * layout.hash_partitions:
+                self.partition(table)
+            else:
+                self._compact_partitions(table, layout, file_bytes)
         else:
             folders = [f"v{layout.whole}", *self._partition_folders(table, layout)]
             size = sum(self._size(table, folder) for folder in folders)
@@ -168,11 +172,11 @@ class Store:
         """The id after which loading continues: 0 for an empty or absent table.
 
         Each answer is noted, so that the next scan skips the files that hold nothing larger. The
-        note outlasts `revise`, so the id of a row that was removed there need not come back.
+        note outlasts a `revise` that keeps its row.
         """
         if not self.exists(table):
             return 0
-        note = f"{self._folder(table.name, self._matching(table).version)}/{_LARGEST_ID}"
+        note = self._id_note(table)
         noted = self._files.read_json(note)
         ids = self.read(table).select(F.col(table.id_column).alias("id"))
         larger = ids if noted is None else ids.where(F.col("id") > noted)
@@ -321,6 +325,9 @@ class Store:
             rows = rows.sortWithinPartitions(*table.sort_key) if table.sort_key else rows
             rows.write.options(**options).parquet(folder, "append")
 
+    def _id_note(self, table: Table) -> str:
+        return f"{self._folder(table.name, self._matching(table).version)}/{_LARGEST_ID}"
+
     def _size(self, table: Table, folder: str) -> int:
         path = f"{self.root}/{table.name}/{folder}"
         return self._files.size(path) if self._files.exists(path) else 0
