@@ -15,6 +15,14 @@ from wildclime.schemas import Table
 # Up to this many values each skip pages, and up to that many, of limited size, whole row groups.
 _COMPARED_VALUES = 100
 _LISTED_VALUES, _LISTED_BYTES = 5000, 4 << 20
+# A row group is measured as stored, so only without compression does its size bound a read.
+_SMALL_ROW_GROUPS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,6 +71,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows of megabytes, of which no writer or reader may then hold many."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning aggregates of all rows taken during the same pass."""
     observation = Observation()

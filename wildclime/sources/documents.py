@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wildclime.filesystem import FileSystem
 from wildclime.operators.joins import lookup, stack
-from wildclime.scratch import materialize
+from wildclime.scratch import materialize, materialize_large_rows
 from wildclime.session import configured
 from wildclime.sources.files import FILES, file_path, list_files, with_contents
 
@@ -55,7 +55,7 @@ class DocumentFolder:
         )
         sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
         with configured(self._spark, dict.fromkeys(sizes, str(self._range_bytes))):
-            return materialize(lookup(ranges, listing, ["path"]).drop("path"))
+            return materialize_large_rows(lookup(ranges, listing, ["path"]).drop("path"))
 
 
 Documents = DataFrame | DocumentFolder
@@ -95,7 +95,7 @@ def split_documents(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
         .select("file_id", length.alias("length"), F.split("content", ",").alias("fragments"))
         .select("file_id", "length", F.posexplode(texts).alias("start", "text"))
     )
-    pieces = _pieces(materialize(ranges.repartition("file_id", "start")))
+    pieces = _pieces(materialize_large_rows(ranges.repartition("file_id", "start")))
     return stack([files.where(~is_large), pieces])
 
 
@@ -132,7 +132,7 @@ def _exploded(parsed: DataFrame, before: Column) -> DataFrame:
 def _judged(pieces: DataFrame) -> DataFrame:
     """The pieces of sound files with the entries ``before`` each, and one piece of any other."""
     count = F.array_size("entries")
-    pieces = materialize(
+    pieces = materialize_large_rows(
         pieces.withColumn("count", count).withColumn(
             "content", F.when(F.zeroifnull(count) == 0, F.col("content"))
         )
@@ -187,7 +187,7 @@ def _pieces(ranges: DataFrame) -> DataFrame:
         .agg(content.alias("content"))
     )
     unpaired = states.where("opens AND NOT paired").select("file_id")
-    return materialize(stack([pieces.select("file_id", "content", "piece"), unpaired]))
+    return materialize_large_rows(stack([pieces.select("file_id", "content", "piece"), unpaired]))
 
 
 def _states(ranges: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ from wildclime.schemas import (
     YEARLY_ANOMALIES,
     Table,
 )
-from wildclime.scratch import materialize, materialize_with_span
+from wildclime.scratch import materialize_large_rows, materialize_with_span
 from wildclime.session import concurrently
 from wildclime.store import Store
 from wildclime.streaming.batches import (
@@ -252,7 +252,7 @@ def ingest_documents(store: Store, files: DataFrame, interval: str | None = None
     region_store.seed_dimensions(store)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch, order = materialize(batch), ["arrived_at", "path"]
+        batch, order = materialize_large_rows(batch), ["arrived_at", "path"]
         paths = number_rows(batch.select(*order), order, "file_id")
         numbered = append_claimed(store, FILE_PATHS, batch_id, paths.shifted)
         load_landed_files(store, LANDED_FILES.conform(batch.join(numbered.rows, "path")))
