@@ -19,7 +19,7 @@ from wildclime.llm.arrays import Batches, Ragged, ranges
 from wildclime.llm.frames import workspace
 from wildclime.llm.rtree import HIGHEST, LOWEST, TREE_COLUMNS, Points, RTree, Search, Windows
 from wildclime.schemas import Table
-from wildclime.scratch import GrowingTable, materialize, materialize_measured
+from wildclime.scratch import GrowingTable, materialize_measured
 
 # While no vector's length times its largest square exceeds this, scores and bounds fit 64 bits.
 _LARGEST_SUM = 2.0**61
@@ -139,14 +139,16 @@ class _Forest:
     ) -> None:
         cores = points.sparkSession.sparkContext.defaultParallelism
         self._dimensions = dimensions or 1
-        self._tree_count = max(cores, math.ceil(count * self._dimensions / mining.tree_components))
+        wanted = max(cores, math.ceil(count * self._dimensions / mining.tree_components))
         self._block_count = max(1, math.ceil(anchors * self._dimensions / mining.block_components))
-        slabs = points.repartitionByRange(self._tree_count, F.get("vector", 0), "id")
-        self._trees = materialize(
+        slabs = points.repartitionByRange(wanted, F.get("vector", 0), "id")
+        self._trees, seen = materialize_measured(
             slabs.withColumn("tree", F.spark_partition_id()).mapInArrow(
                 partial(_pack_slab, mining, self._dimensions), f"tree int, {TREE_COLUMNS}"
-            )
+            ),
+            count=F.zeroifnull(F.max("tree")) + 1,
         )
+        self._tree_count = seen["count"]
 
     def best(self, anchors: DataFrame, k: int, *, same_label: bool) -> DataFrame:
         """Per ``anchor_id`` and ``key`` of its ``windows``: ``id`` and ``score`` by ``rank``.
