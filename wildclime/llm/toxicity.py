@@ -196,7 +196,7 @@ def _with_originals(examples: DataFrame) -> DataFrame:
     others = examples.join(F.broadcast(suspects), "doc_id", "left_anti")
     first, original = F.coalesce("first", "doc_id"), whole_text("original")
     return stack([paired, others]).select(
-        "cell", "text", first.alias("first"), original.alias("original")
+        "doc_id", "cell", "text", first.alias("first"), original.alias("original")
     )
 
 
