@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,17 +17,21 @@ EMBEDDINGS = "vec_id long, label int, embedding array<double>"
 SMALL_PARTS = Mining(tree_components=150, block_components=150, leaf_size=3, fanout=2)
 
 
+def score_of(one, other):
+    return min(max(sum(x * y for x, y in zip(one, other)), LOWEST), HIGHEST)
+
+
 def brute_force(rows, every):
-    points = {}
+    points, limit = {}, math.nextafter(2.0**63, 0)
     for vec_id, label, vector in rows:
-        if None not in (vec_id, label, vector, *(vector or ())) and np.all(np.abs(vector) < 1e9):
-            point = label, [math.floor(256 * x) for x in vector]
+        if None not in (vec_id, label, vector, *(vector or ())) and np.isfinite(vector).all():
+            point = label, [math.floor(min(max(256 * x, -limit), limit)) for x in vector]
             points[vec_id] = min(points.get(vec_id, point), point)
     triples = []
     for anchor, (label, vector) in points.items():
         if anchor % every:
             continue
-        scores = {i: sum(x * y for x, y in zip(vector, other)) for i, (_, other) in points.items()}
+        scores = {i: score_of(vector, other) for i, (_, other) in points.items()}
         ranked = sorted(points.keys() - {anchor}, key=lambda i: (-scores[i], i))
         for positive in [i for i in ranked if points[i][0] == label][:5]:
             top = scores[positive]
@@ -67,6 +72,34 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert mined(spark, rows, 10, SMALL_PARTS) == expected
 
 
+def test_very_long_vectors_take_part_with_exact_or_held_scores(spark):
+    rows = [(0, 1, [1.0, 0.0]), (1, 1, [1e9, 0.0]), (2, 2, [6e8, -1e300]), (3, 2, [0.7, 0.0])]
+    rows += [(4, 1, [1e30, 0.0]), (5, 2, [1e14, 0.0])]
+    assert mined(spark, rows, 10) == [
+        (0, 1, 1, 2, 256**2 * 10**9, 256**2 * 6 * 10**8),
+        (0, 4, 1, 5, HIGHEST, 256**2 * 10**14),
+    ]
+
+
+@pytest.mark.parametrize(
+    "bits, dtype", [(7, np.int8), (15, np.int16), (31, np.int32), (33, np.int64), (63, np.int64)]
+)
+def test_a_stored_tree_of_any_width_ranks_like_unbounded_integers(bits, dtype):
+    draw = np.random.default_rng(bits)
+    vectors = draw.integers(1 - 2**bits, 2**bits, (300, 6)) >> draw.integers(0, bits, (300, 1))
+    points = Points(np.arange(300), np.arange(300) % 3, vectors.astype(dtype))
+    tree = RTree.from_row(pa.table(RTree.pack(points, 8, 4).to_row()), 6)
+    windows = Windows(np.arange(40), np.full(40, LOWEST), np.full(40, HIGHEST))
+    found = Search(tree, points, windows, 4, same_label=False).results()
+
+    def best(anchor):
+        others = (i for i in range(300) if (i - anchor) % 3)
+        ranked = sorted((-score_of(*vectors[[anchor, i]].tolist()), i) for i in others)
+        return [(anchor, i, -score) for score, i in ranked[:4]]
+
+    assert np.stack(found, 1).tolist() == [list(row) for n in range(40) for row in best(n)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 1, [1.0])], [(1, 1, [1.0]), (2, 2, [0.7])]])
 def test_without_pairs_there_are_no_triples(spark, rows):
     assert mined(spark, rows, 10) == []

@@ -21,8 +21,7 @@ from wildclime.llm.rtree import HIGHEST, LOWEST, TREE_COLUMNS, Points, RTree, Se
 from wildclime.schemas import Table
 from wildclime.scratch import GrowingTable, materialize_measured
 
-# While no vector's length times its largest square exceeds this, scores and bounds fit 64 bits.
-_LARGEST_SUM = 2.0**61
+_LARGEST_COMPONENT = math.nextafter(2.0**63, 0)
 _ANCHORS_PER_QUEUE = 2048
 _RESULTS = Table("results", anchor_id="long", key="long", id="long", score="long", rank="int")
 
@@ -65,7 +64,8 @@ def mine_hard_negatives(
     the anchor's label. A pair without negatives gives no row, and so does an empty table.
 
     A row takes no part if its id, label, vector or any component is null, or if a component is not
-    finite or so large that scores could pass 64 bits. Shorter vectors, empty ones included, are
+    finite. No row is left out for its size: a scaled component or a score that would pass 64 bits
+    is held at that limit, and all others are exact. Shorter vectors, empty ones included, are
     padded with zeros. Rows that share an id count as one, the least by label and vector.
     """
     with workspace(embeddings.sparkSession) as keep:
@@ -95,6 +95,10 @@ def mine_hard_negatives(
 
 
 def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
+    def quantized(component: Column) -> Column:
+        limit = F.lit(_LARGEST_COMPONENT)
+        return F.floor(F.greatest(F.least(component * scale, limit), -limit))
+
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("id"),
         F.col("label").cast("long"),
@@ -103,12 +107,12 @@ def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     )
     # Spark orders NaN above every number, so it fails this test as the infinities do.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"), F.lit(0.0))
-    fits = F.size("embedding") * (largest * scale + 1) ** 2 <= _LARGEST_SUM
+    finite = largest < math.inf
     complete = F.size(F.array_compact("embedding")) == F.size("embedding")
-    vector = F.transform("embedding", lambda x: F.floor(x * scale).cast("int")).alias("vector")
+    vector = F.transform("embedding", quantized).alias("vector")
     return (
         rows.dropna()
-        .where(fits & complete)
+        .where(finite & complete)
         .groupBy("id")
         .agg(F.min(F.struct("label", vector, "anchor")).alias("point"))
         .select("id", "point.*")
@@ -179,8 +183,10 @@ class _Forest:
 
 
 def _as_points(rows: pa.Table, dimensions: int) -> Points:
+    """The rows with their vectors in the narrowest signed type that holds them."""
     components = Ragged.from_lists(rows["vector"].combine_chunks())
-    vectors = np.zeros((len(rows), dimensions), np.int32)
+    largest = int(np.abs(components.values).max(initial=0))
+    vectors = np.zeros((len(rows), dimensions), np.min_scalar_type(-largest - 1))
     vectors[components.rows, ranges(0, components.lengths)] = components.values
     return Points(rows["id"].to_numpy(), rows["label"].to_numpy(), vectors)
 

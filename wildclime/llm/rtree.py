@@ -67,13 +67,15 @@ class RTree(Points):
 
     @classmethod
     def from_row(cls, row: pa.Table, dimensions: int) -> "RTree":
+        raw = {field.name: row[field.name][0].as_buffer() for field in fields(cls)}
+        coordinate_bytes = len(raw["vectors"]) // (len(raw["ids"]) // 8 * dimensions)
+
         def array(name: str) -> np.ndarray:
-            raw = row[name][0].as_buffer()
             if name in _COORDINATES:
-                return np.frombuffer(raw, np.int32).reshape(-1, dimensions)
-            return np.frombuffer(raw, np.int64).reshape((-1, 3) if name == "spans" else -1)
+                return np.frombuffer(raw[name], f"i{coordinate_bytes}").reshape(-1, dimensions)
+            return np.frombuffer(raw[name], np.int64).reshape((-1, 3) if name == "spans" else -1)
 
-        return cls(*(array(field.name) for field in fields(cls)))
+        return cls(*map(array, raw))
 
 
 def tile_order(points: np.ndarray, tile_size: int) -> np.ndarray:
@@ -107,7 +109,7 @@ class Search:
     ) -> None:
         self._tree, self._anchors, self._windows = tree, anchors, windows
         self._same_label = same_label
-        largest = int(np.abs(anchors.vectors).sum(axis=1).max()) * int(np.abs(tree.vectors).max())
+        largest = np.abs(anchors.vectors).sum(1, np.float64).max() * np.abs(tree.vectors).max()
         # Doubles multiply much faster, and as exactly while all sums stay within 53 bits.
         self._vectors = anchors.vectors.astype(np.float64 if largest < 2**53 else np.int64)
         self._scores = np.full((len(windows.anchor), k), _UNFILLED)
@@ -133,10 +135,10 @@ class Search:
     def _offer(self, first: int, end: int, windows: np.ndarray) -> None:
         """Queue boxes. Each coordinate adds least at one face of a box and most at the other."""
         anchors, own = np.unique(self._windows.anchor[windows], return_inverse=True)
-        rising, falling = (side(self._vectors[anchors], 0) for side in (np.maximum, np.minimum))
+        by_sign = np.hstack([side(self._vectors[anchors], 0) for side in (np.maximum, np.minimum)])
         low, high = self._tree.low[first:end], self._tree.high[first:end]
-        least = (_products(rising, low) + _products(falling, high))[own]
-        most = (_products(rising, high) + _products(falling, low))[own]
+        least = _products(by_sign, np.hstack([low, high]))[own]
+        most = _products(by_sign, np.hstack([high, low]))[own]
         reach = np.minimum(most, self._windows.high[windows, None])
         viable = reach >= np.maximum(least, self._floor(windows)[:, None])
         for child in np.flatnonzero(viable.any(axis=0)):
@@ -168,4 +170,15 @@ class Search:
 
 
 def _products(anchors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return (anchors @ points.T.astype(anchors.dtype)).astype(np.int64)
+    """All inner products, exact from `LOWEST` to `HIGHEST` and held at those beyond.
+
+    That keeps their order, so a box still bounds its points. Only the vectors whose sums could
+    overflow are multiplied again, as Python's unbounded integers.
+    """
+    products = (anchors @ points.T.astype(anchors.dtype)).astype(np.int64)
+    if anchors.dtype == np.int64:
+        unsafe = np.abs(anchors, dtype=np.float64) @ np.abs(points.T, dtype=np.float64) >= 2.0**62
+        rows, columns = unsafe.any(axis=1), unsafe.any(axis=0)
+        exact = anchors[rows].astype(object) @ points[columns].T.astype(object)
+        products[np.ix_(rows, columns)] = np.clip(exact, LOWEST, HIGHEST)
+    return products
