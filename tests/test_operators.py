@@ -120,6 +120,20 @@ def test_a_needle_meets_only_the_holders_of_its_rarest_gram(spark, configure, mo
     assert sum(shuffled) < 2 * 10_000
 
 
+def test_without_needles_no_text_is_read(spark, frame):
+    unreadable = spark.range(3).selectExpr("id", "string(raise_error('was read')) AS text")
+    found = search_once(frame("needle string", [(None,)]), unreadable)
+    assert found.dtypes == [("needle", "string"), ("id", "bigint")] and found.collect() == []
+
+
+def test_a_search_of_an_index_stores_only_its_needles(frame, monkeypatch, tmp_path):
+    index = substring_index(frame("id bigint, text string", [(1, "Port Alba"), (2, "Albany")]))
+    needles = frame("needle string", [("Alba",), ("Alban",), ("Albion",)])
+    monkeypatch.setattr("wildclime.scratch._shared_folder", lambda _: str(tmp_path))
+    assert rows_of(first_containing(needles, index)) == [("Alba", 1), ("Alban", 2)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_word_has_few_keys_however_long_it_is(frame):
     words = frame("word string", [("x" * length,) for length in (12, 14, 40, 1000)])
     counts = word_keys(words).groupBy(F.length("word")).count()

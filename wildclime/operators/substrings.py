@@ -5,7 +5,7 @@ with the texts. A needle that is itself such a gram is answered by the list of g
 other is compared with only the texts that hold the rarest of its grams.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,21 +32,35 @@ class GramIndex:
     grams: DataFrame
 
 
+@dataclass(frozen=True)
 class _Probes:
-    """Stored rows of ``needle`` and ``gram``, which meet an index without shuffling it."""
+    """Rows of ``needle`` and ``gram``, which meet an index without shuffling it.
+
+    There are at most ``count`` of them, of at most ``size`` bytes together.
+    """
+
+    rows: DataFrame
+    count: int
+    size: int
 
-    def __init__(self, rows: DataFrame) -> None:
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "_Probes":
         size = F.zeroifnull(F.sum(F.octet_length("needle") + _ROW_OVERHEAD))
-        self.rows, self._seen = materialize_measured(rows, count=F.count("*"), size=size)
+        rows, seen = materialize_measured(rows, count=F.count("*"), size=size)
+        return cls(rows, **seen)
+
+    def reduced_to(self, some: DataFrame) -> "_Probes":
+        """A part of these probes. It is stored and measured only if all are too many to send."""
+        return replace(self, rows=some) if self.size <= _BROADCAST_BYTES else self.stored(some)
 
     def narrowed(self, index: DataFrame) -> DataFrame:
-        return narrowed_to(index, self.rows, ["gram"], self._seen["count"])
+        return narrowed_to(index, self.rows, ["gram"], self.count)
 
     def joined(self, index: DataFrame, taking_part: Column) -> DataFrame:
         rows = self.rows.where(taking_part)
-        if self._seen["size"] <= _BROADCAST_BYTES:
+        if self.size <= _BROADCAST_BYTES:
             return lookup(index, F.broadcast(rows), ["gram"])
-        return lookup(narrowed_to(index, rows, ["gram"], self._seen["count"]), rows, ["gram"])
+        return lookup(narrowed_to(index, rows, ["gram"], self.count), rows, ["gram"])
 
 
 def substring_index(texts: DataFrame) -> GramIndex:
@@ -61,18 +75,25 @@ def substring_index(texts: DataFrame) -> GramIndex:
 
 def search_once(needles: DataFrame, texts: DataFrame) -> DataFrame:
     """`first_containing` through an index of only the grams that these needles have."""
-    probes, texts = _probes(needles), _distinct(texts)
-    postings = materialize(probes.narrowed(_postings(texts)))
+    probes = _probes(needles)
+    if not probes.count:
+        return _no_matches(texts)
+    postings = materialize(probes.narrowed(_postings(_distinct(texts))))
     return _search(probes, GramIndex(texts, postings, _grams(postings)))
 
 
 def first_containing(needles: DataFrame, index: GramIndex) -> DataFrame:
     """Per distinct ``needle``, the lowest ``id`` whose text contains it, where there is one."""
-    return _search(_probes(needles), index)
+    probes = _probes(needles)
+    return _search(probes, index) if probes.count else _no_matches(index.texts)
+
+
+def _no_matches(texts: DataFrame) -> DataFrame:
+    return texts.select(F.col("text").alias("needle"), "id").limit(0)
 
 
 def _search(probes: _Probes, index: GramIndex) -> DataFrame:
-    rarest = _Probes(
+    rarest = probes.reduced_to(
         probes.joined(index.grams, F.lit(True))
         .groupBy("needle", "probes")
         .agg(F.min(F.struct("holders", "gram", "lowest")).alias("rarest"), F.count("*").alias("n"))
@@ -114,7 +135,7 @@ def _grams(postings: DataFrame) -> DataFrame:
 
 def _probes(needles: DataFrame) -> _Probes:
     """Each needle's grams of the longest size that it has. A match holds all these ``probes``."""
-    return _Probes(
+    return _Probes.stored(
         needles.dropna(subset="needle")
         .withColumn("size", F.array_max(_fitting_sizes("needle")))
         .withColumn("grams", _cut("needle", F.col("size"), F.lit(_PROBES)))
