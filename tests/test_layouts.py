@@ -229,3 +229,26 @@ def test_bucketed_weather_is_joined_in_place_after_loads_and_compacted_merges(
     assert shuffles_by_day(bucketed) == [0, 0] and len(bucketed.read(WEATHER).inputFiles()) == 4
     assert_same_statistics()
     assert spark.catalog.listTables() == []
+
+
+def test_after_a_merge_only_its_days_and_later_ones_are_shuffled(
+    spark, tmp_path, frame, configure, revision, locations
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = Store(spark, str(tmp_path), partition_rows=100)
+    for table in (WEATHER, WEATHER_DETAILS):
+        store.append(table, days_until_march(spark, table, 20_000))
+    programs.bucket_weather(store, 4)
+    assert len(merge_revisions(store, revision, locations).partitions) == 1
+    store.append(WEATHER, frame(WEATHER, [(-1, 1, march(9), 1.0, 50.0, 0.0)]))
+    store.append(WEATHER_DETAILS, frame(WEATHER_DETAILS, [(-1, 1, march(9), 70.0)]))
+    removed = store.read(WEATHER_DETAILS).where(F.col("date") == march(2))
+    replace_rows(store, WEATHER_DETAILS, removed, WEATHER_DETAILS.empty(spark))
+
+    def with_wind(weather, details):
+        return weather.join(details, schemas.DAY_KEY, "left")
+
+    joined, rows = store.join_by_day(WEATHER, WEATHER_DETAILS, with_wind), []
+    shuffled = stage_metrics(spark, lambda: rows.extend(rows_of(joined)), "shuffleWriteRecords")
+    assert sum(shuffled) <= 3 * 200 + 2 and len(rows) == 20_001
+    assert rows == rows_of(with_wind(store.read(WEATHER), store.read(WEATHER_DETAILS)))

@@ -41,6 +41,10 @@ class Layout:
     def is_partitioned(self) -> bool:
         return self.whole != self.version
 
+    @property
+    def has_buckets(self) -> bool:
+        return bool(self.buckets) and self.whole is not None
+
     @property
     def needed_versions(self) -> set[int]:
         inherited = (int(folder[1:].partition("/")[0]) for folder in self.inherited)

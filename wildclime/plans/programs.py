@@ -24,8 +24,9 @@ from wildclime.store import FILE_BYTES, Store
 
 
 def stored_location_stats(store: Store) -> DataFrame:
-    weather, details = store.read(WEATHER), store.read(WEATHER_DETAILS)
-    return reports.location_stats(weather, details, flat_species(store), flat_climate(store))
+    wind = store.join_by_day(WEATHER, WEATHER_DETAILS, reports.details_with_weather)
+    species, climate = flat_species(store), flat_climate(store)
+    return reports.stats_with_wind(store.read(WEATHER), wind, species, climate)
 
 
 def collect_weather(

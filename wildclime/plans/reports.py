@@ -86,6 +86,10 @@ def _temperature_and_species(weather: DataFrame, species: DataFrame) -> DataFram
     )
 
 
+def details_with_weather(weather: DataFrame, details: DataFrame) -> DataFrame:
+    return details.join(weather.select(*DAY_KEY), DAY_KEY, "left_semi")
+
+
 def location_stats(
     weather: DataFrame,
     details: DataFrame,
@@ -97,7 +101,17 @@ def location_stats(
 
     If the two weather tables are bucketed alike, only their totals per location are shuffled.
     """
-    wind = details.join(weather.select(*DAY_KEY), DAY_KEY, "left_semi")
+    return stats_with_wind(weather, details_with_weather(weather, details), species, climate, since)
+
+
+def stats_with_wind(
+    weather: DataFrame,
+    wind: DataFrame,
+    species: DataFrame,
+    climate: DataFrame,
+    since: int = RECENT_YEAR,
+) -> DataFrame:
+    """`location_stats` for a caller that has found the `details_with_weather` itself."""
     return (
         _temperature_and_species(weather, species)
         .join(recent_anomalies(climate, since), "location_id", "left")

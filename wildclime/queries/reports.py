@@ -9,6 +9,7 @@ from wildclime.operators.joins import stack
 from wildclime.plans import audit, categories, forecast_cache, habitats, programs, repair, reports
 from wildclime.plans.fetching import replay
 from wildclime.plans.geography import Geography
+from wildclime.plans.weather_load import merge_revisions
 from wildclime.schemas import (
     ANOMALY_RECORDS,
     CITY_TABLES,
@@ -41,6 +42,17 @@ def location_stats_bucketed(
     return programs.stored_location_stats(store)
 
 
+def location_stats_after_merge(
+    spark: SparkSession, data_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Merge the log into bucketed weather; the statistics then shuffle only the merged days."""
+    data = DataFolder(spark, data_dir)
+    store = data.trial_store(*CITY_TABLES)
+    programs.bucket_weather(store, buckets or spark.sparkContext.defaultParallelism)
+    merge_revisions(store, data.documents(FORECAST_RESPONSES), data.read(LOCATIONS))
+    return programs.stored_location_stats(store)
+
+
 def location_stats_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from wildclime.queries.shared_sql import (
     new_days,
     trimmed,
 )
+from wildclime.queries.weather_sql import NEWEST_FORECASTS, UPSERT_REVISED_FORECASTS
 
 
 def _shown(value: str, decimals: int) -> str:
@@ -174,6 +175,17 @@ FROM ({location_stats("all_weather", "all_details")}) LEFT JOIN locations USING
 
 LOCATION_STATS_BUCKETED = LOCATION_STATS
 
+LOCATION_STATS_AFTER_MERGE = f"""
+WITH {FORECASTS}, {NEWEST_FORECASTS},
+merged AS ({UPSERT_REVISED_FORECASTS}),
+inserted AS (FROM newest ANTI JOIN weather USING (location_id, date)),
+all_details AS (
+    FROM weather_details UNION ALL BY NAME
+    FROM inserted ANTI JOIN weather_details USING (location_id, date)
+)
+{location_stats("merged", "all_details")}
+"""
+
 
 def _standard(label: str, labels: str) -> str:
     plain = f"strlen({trimmed(label)}) = length({trimmed(label)})"

@@ -142,13 +142,15 @@ SELECT location_id, count(w.date) AS weather_rows, count(d.date) AS detail_rows,
 FROM w FULL JOIN d USING (location_id, date) GROUP BY ALL
 """
 
-UPSERT_REVISED_FORECASTS = f"""
-WITH {FORECASTS},
+NEWEST_FORECASTS = """
 newest AS (
     SELECT * FROM forecasts QUALIFY row_number() OVER (
         PARTITION BY location_id, date ORDER BY fetched_at DESC, response_id DESC, item_pos DESC
     ) = 1
-)
+)"""
+
+UPSERT_REVISED_FORECASTS = f"""
+WITH {FORECASTS}, {NEWEST_FORECASTS}
 SELECT coalesce(w.weather_id, (SELECT coalesce(max(weather_id), 0) FROM weather)
         + row_number() OVER (PARTITION BY w.weather_id ORDER BY location_id, date)) AS weather_id,
     location_id, date,

@@ -97,6 +97,27 @@ class Store:
         several = layout.hash_partitions > 1
         return self._read(table, layout, _partitions_of(table, layout, rows) if several else None)
 
+    def join_by_day(
+        self, left: Table, right: Table, join: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``join`` two tables of days, where only rows of the same day have to do with each other.
+
+        Merges take days out of a table's buckets, and later loads add theirs beside them. Those
+        days are joined apart, so that all others are still joined in place and never shuffled.
+        """
+        layouts = [(table, self._matching(table)) for table in (left, right)]
+        apart = []
+        if all(table.has_daily_partitions and layout.has_buckets for table, layout in layouts):
+            apart = sorted({day for pair in layouts for day in self._days_apart(*pair)})
+        if not apart:
+            return join(self.read(left), self.read(right))
+        in_place, moved = [], []
+        for table, layout in layouts:
+            days = Partitioning(table, 1)
+            in_place.append(self._unpartitioned(table, layout).where(days.outside(apart)))
+            moved.append(self._read(table, layout).where(days.among(apart)))
+        return join(*in_place).unionByName(join(*moved))
+
     def ensure(self, table: Table) -> None:
         """Create the table empty, with its declared types, unless it exists."""
         if not self.exists(table):
@@ -143,7 +164,8 @@ class Store:
     def bucket(self, table: Table, buckets: int) -> None:
         """Rewrite all rows into buckets of the sort key, on which joins then need no shuffle.
 
-        Appends keep the buckets. After a merge, joins shuffle this table until it is compacted.
+        Appends keep the buckets. The days of a merge leave them until the table is compacted;
+        `join_by_day` shuffles only those.
         """
         self._replace(table, self.read(table), buckets)
 
@@ -241,6 +263,11 @@ class Store:
             return []
         return [*layout.inherited, *self._partitions_in(table.name, layout)]
 
+    def _days_apart(self, table: Table, layout: Layout) -> set[str]:
+        """The days that have rows in partitions, or have lost rows of the unpartitioned files."""
+        names = [*layout.hidden, *map(partition_name, self._partition_folders(table, layout))]
+        return {name.partition("/")[0] for name in names}
+
     def _partitions_in(self, name: str, layout: Layout) -> list[str]:
         folders = [f"v{layout.version}"]
         for column in layout.partition_columns:
