@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_extras
 from tests.support import rows_of
+from wildclime.llm import hard_negatives
 from wildclime.llm.hard_negatives import Mining, mine_hard_negatives
 from wildclime.llm.rtree import HIGHEST, LOWEST, Points, RTree, Search, Windows
 
@@ -72,6 +73,25 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert mined(spark, rows, 10, SMALL_PARTS) == expected
 
 
+def test_later_trees_return_only_rows_that_beat_earlier_ones(spark, monkeypatch):
+    draw, cores = random.Random(2), spark.sparkContext.defaultParallelism
+    rows = [
+        (n, n % 2, [draw.uniform(-1, 1) for _ in range(8)] if n % 3 else [0.9] * 8)
+        for n in range(8 * cores * 40)
+    ]
+    returned, search_tree = spark.sparkContext.accumulator(0), hard_negatives._search_tree
+
+    def counted(tree, block, dimensions, k, same_label):
+        found = search_tree(tree, block, dimensions, k, same_label)
+        returned.add(len(found) if same_label else 0)
+        return found
+
+    monkeypatch.setattr(hard_negatives, "_search_tree", counted)
+    assert mined(spark, rows, 80, Mining(tree_components=40 * 8)) == brute_force(rows, 80)
+    five_from_every_tree = len(rows) // 80 * 8 * cores * 5
+    assert 0 < returned.value < five_from_every_tree * (1 / 8 + 2 / cores)
+
+
 def test_very_long_vectors_take_part_with_exact_or_held_scores(spark):
     rows = [(0, 1, [1.0, 0.0]), (1, 1, [1e9, 0.0]), (2, 2, [6e8, -1e300]), (3, 2, [0.7, 0.0])]
     rows += [(4, 1, [1e30, 0.0]), (5, 2, [1e14, 0.0])]
@@ -89,7 +109,7 @@ def test_a_stored_tree_of_any_width_ranks_like_unbounded_integers(bits, dtype):
     vectors = draw.integers(1 - 2**bits, 2**bits, (300, 6)) >> draw.integers(0, bits, (300, 1))
     points = Points(np.arange(300), np.arange(300) % 3, vectors.astype(dtype))
     tree = RTree.from_row(pa.table(RTree.pack(points, 8, 4).to_row()), 6)
-    windows = Windows(np.arange(40), np.full(40, LOWEST), np.full(40, HIGHEST))
+    windows = Windows(np.arange(40), *(np.full(40, end) for end in (LOWEST, HIGHEST, HIGHEST)))
     found = Search(tree, points, windows, 4, same_label=False).results()
 
     def best(anchor):
@@ -133,7 +153,7 @@ def test_boxes_outside_the_window_or_below_the_kth_stay_closed(tree, low, high,
             super()._score(first, end, windows)
 
     anchor = Points(np.array([-1]), np.array([0]), np.array([[700, -500, 300]], np.int32))
-    windows = Windows(*(np.array([value]) for value in (0, low, high)))
+    windows = Windows(*(np.array([value]) for value in (0, low, high, HIGHEST)))
     _, ids, _ = Watched(tree, anchor, windows, 3, same_label=False).results()
     every = zip((tree.vectors @ anchor.vectors[0]).tolist(), tree.ids, tree.labels)
     best = sorted((-score, i) for score, i, label in every if label and low <= score <= high)

@@ -2,8 +2,9 @@
 
 The vectors are range-partitioned on their first coordinate, which is the first cut of the
 Sort-Tile-Recursive packing, and each slab becomes an R-tree of bounded size. Anchors search every
-tree, one block after the other, once for their positives and once for the negatives. The search is
-exact. Nothing is broadcast, and only the best few rows per anchor leave a task.
+tree, one block after the other, once for their positives and once for the negatives. A large forest
+is searched in growing waves, each of which starts from the kth results of those before. The search
+is exact. No broadcast is forced, and only rows that may be among the best leave a task.
 """
 
 import math
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from wildclime.llm.arrays import Batches, Ragged, ranges
 from wildclime.llm.frames import workspace
 from wildclime.llm.rtree import HIGHEST, LOWEST, TREE_COLUMNS, Points, RTree, Search, Windows
+from wildclime.operators.joins import stack
 from wildclime.schemas import Table
-from wildclime.scratch import GrowingTable, materialize_measured
+from wildclime.scratch import GrowingTable, materialize, materialize_measured
 
 _LARGEST_COMPONENT = math.nextafter(2.0**63, 0)
 _ANCHORS_PER_QUEUE = 2048
+_WAVE_GROWTH = 8
 _RESULTS = Table("results", anchor_id="long", key="long", id="long", score="long", rank="int")
 
 
@@ -120,7 +123,22 @@ def _points(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
 
 
 def _window(key: Column, low: Column, high: Column) -> Column:
-    return F.struct(key.alias("key"), low.alias("low"), high.alias("high"))
+    last_id = F.lit(HIGHEST).alias("last_id")
+    return F.struct(key.alias("key"), low.alias("low"), high.alias("high"), last_id)
+
+
+def _ahead_of(anchors: DataFrame, kth_results: DataFrame) -> DataFrame:
+    """Narrow each window that has a kth result to the rows that would displace it."""
+
+    def narrowed(window: Column) -> Column:
+        kth = F.try_element_at("kth", window["key"])
+        raised = window.withField("low", kth["score"]).withField("last_id", kth["id"])
+        return F.when(kth.isNull(), window).otherwise(raised)
+
+    by_key = F.map_from_entries(F.collect_list(F.struct("key", F.struct("score", "id"))))
+    limits = kth_results.groupBy("anchor_id").agg(by_key).toDF("id", "kth")
+    windows = F.transform("windows", narrowed)
+    return anchors.join(limits, "id", "left").withColumn("windows", windows).drop("kth")
 
 
 def _windows_below(positives: DataFrame, mining: Mining) -> DataFrame:
@@ -153,33 +171,49 @@ class _Forest:
             count=F.zeroifnull(F.max("tree")) + 1,
         )
         self._tree_count = seen["count"]
+        self._first_stride = 1
+        while self._tree_count > 2 * cores * self._first_stride:
+            self._first_stride *= _WAVE_GROWTH
 
     def best(self, anchors: DataFrame, k: int, *, same_label: bool) -> DataFrame:
         """Per ``anchor_id`` and ``key`` of its ``windows``: ``id`` and ``score`` by ``rank``.
 
-        One block is copied to all trees at a time, so the shuffle on disk stays the forest's size.
+        One block is copied to the trees at a time, so the shuffle on disk stays the forest's size.
+        """
+        results = GrowingTable(anchors.sparkSession, _RESULTS)
+        for number in range(self._block_count):
+            block = anchors.where(F.pmod(F.hash("id"), F.lit(self._block_count)) == number)
+            results.add(self._best_of_every(1, block, k, same_label))
+        return results.read()
+
+    def _best_of_every(self, stride: int, block: DataFrame, k: int, same_label: bool) -> DataFrame:
+        """`best` in the trees whose numbers ``stride`` divides, after a wave of sparser ones.
+
+        Those are spread over the whole forest, so the others have few rows that beat their results,
+        and a window's candidates grow with the number of waves instead of that of the trees.
         """
-        dimensions, results = self._dimensions, GrowingTable(anchors.sparkSession, _RESULTS)
+        dimensions, tree = self._dimensions, F.col("tree")
+        in_wave, earlier = tree % stride == 0, []
+        if stride < self._first_stride:
+            sparser = stride * _WAVE_GROWTH
+            found = materialize(self._best_of_every(sparser, block, k, same_label))
+            block = _ahead_of(block, found.where(F.col("rank") == k))
+            in_wave, earlier = in_wave & (tree % sparser != 0), [found.drop("rank")]
 
         def search(tree: pa.Table, block: pa.Table) -> pa.Table:
             return _search_tree(tree, block, dimensions, k, same_label)
 
         def by_tree(rows: DataFrame) -> GroupedData:
             # Adaptive execution would size the tasks by their bytes, too few for their arithmetic.
-            return rows.repartition(self._tree_count, "tree").groupBy("tree")
+            tasks = math.ceil(self._tree_count / stride)
+            return rows.where(in_wave).repartition(tasks, "tree").groupBy("tree")
 
-        every_tree = F.explode(F.sequence(F.lit(0), F.lit(self._tree_count - 1)))
+        numbers = F.explode(F.sequence(F.lit(0), F.lit(self._tree_count - 1), F.lit(stride)))
+        searches = by_tree(self._trees).cogroup(by_tree(block.withColumn("tree", numbers)))
+        candidates = searches.applyInArrow(search, "anchor_id long, key long, id long, score long")
         best_first = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "id")
-        for number in range(self._block_count):
-            block = anchors.where(F.pmod(F.hash("id"), F.lit(self._block_count)) == number)
-            found = (
-                by_tree(self._trees)
-                .cogroup(by_tree(block.withColumn("tree", every_tree)))
-                .applyInArrow(search, "anchor_id long, key long, id long, score long")
-                .withColumn("rank", F.row_number().over(best_first))
-            )
-            results.add(found.where(F.col("rank") <= k))
-        return results.read()
+        ranked = stack([candidates, *earlier]).withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= k)
 
 
 def _as_points(rows: pa.Table, dimensions: int) -> Points:
@@ -208,8 +242,8 @@ def _search_tree(
     for start in range(0, len(block), _ANCHORS_PER_QUEUE):
         rows = block.slice(start, _ANCHORS_PER_QUEUE)
         anchors, listed = _as_points(rows, dimensions), rows["windows"].combine_chunks()
-        keys, low, high = (field.to_numpy() for field in listed.flatten().flatten())
-        windows = Windows(np.repeat(np.arange(len(rows)), listed.value_lengths()), low, high)
+        keys, *limits = (field.to_numpy() for field in listed.flatten().flatten())
+        windows = Windows(np.repeat(np.arange(len(rows)), listed.value_lengths()), *limits)
         window, ids, scores = Search(unpacked, anchors, windows, k, same_label).results()
         owners = anchors.ids[windows.anchor[window]]
         found.append(pa.table([owners, keys[window], ids, scores], names))

@@ -27,11 +27,15 @@ class Points:
 
 @dataclass(frozen=True)
 class Windows:
-    """Closed ranges of scores, each for the anchor at the position ``anchor``."""
+    """Closed ranges of scores, each for the anchor at the position ``anchor``.
+
+    Of the points that score exactly ``low``, only those up to ``last_id`` are inside.
+    """
 
     anchor: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    last_id: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -157,7 +161,8 @@ class Search:
         ids, labels = self._tree.ids[first + points], self._tree.labels[first + points]
         eligible = (labels == self._anchors.labels[anchors]) == self._same_label
         ahead = (scores > self._scores[windows, -1]) | (ids < self._ids[windows, -1])
-        kept = eligible & ahead & (ids != self._anchors.ids[anchors])
+        inside = (scores > self._windows.low[windows]) | (ids <= self._windows.last_id[windows])
+        kept = eligible & ahead & inside & (ids != self._anchors.ids[anchors])
         self._admit(windows[kept], scores[kept], ids[kept])
 
     def _admit(self, windows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
