@@ -73,6 +73,15 @@ def test_compacting_merges_appended_files_and_keeps_the_rows(store, frame):
     assert rows_of(reopened(store).read(LABELS)) == rows
 
 
+def test_compacting_gives_no_task_all_the_rows_of_a_table_that_compresses_well(spark, store):
+    table, count = Table("numbers", id="bigint").sorted_by("id"), 2_100_000
+    store.append(table, spark.range(count, numPartitions=4).selectExpr("id div 1000 AS id"))
+    for _ in range(2):
+        store.compact(table)
+        sizes = [n for _, n in store.read(table).groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) == 2 and sum(sizes) == count and max(sizes) < 0.75 * count
+
+
 def test_base_rows_are_read_with_additions_until_the_table_is_replaced(spark, tmp_path, frame):
     store = Store(spark, str(tmp_path), {"labels": frame(LABELS, [(1, "a")])})
     store.append(LABELS, frame(LABELS, [(2, "b")]))

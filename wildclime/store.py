@@ -25,6 +25,8 @@ from wildclime.layout import (
 from wildclime.schemas import Table
 
 FILE_BYTES = 256 << 20
+# One task sorts a whole file, in which a row takes some twenty times less space than in memory.
+FILE_ROWS = 2_000_000
 PARTITION_ROWS = 2_000_000
 
 # Every read lists the partitions, so beyond this many they grow instead.
@@ -169,11 +171,14 @@ class Store:
         """
         self._replace(table, self.read(table), buckets)
 
-    def compact(self, table: Table, file_bytes: int = FILE_BYTES) -> None:
+    def compact(
+        self, table: Table, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS
+    ) -> None:
         """Merge the files of many appends into fewer, of about ``file_bytes``.
 
         Each new file holds a bucket, or else a range of the sort key, so a lookup then opens only
-        one. Of a table that is all in partitions, only those with too many files are rewritten,
+        one. A range ends at about ``file_rows``, however well they compress, unless that would add
+        files. Of a table that is all in partitions, only those with too many files are rewritten,
         unless it has grown to need over twice as many partitions.
         """
         layout, rows = self._matching(table), self.read(table)
@@ -187,7 +192,8 @@ class Store:
         else:
             folders = [f"v{layout.whole}", *self._partition_folders(table, layout)]
             size = sum(self._size(table, folder) for folder in folders)
-            files = max(1, min(math.ceil(size / file_bytes), len(rows.inputFiles())))
+            needed = math.ceil(max(size / file_bytes, rows.count() / file_rows))
+            files = max(1, min(needed, len(rows.inputFiles())))
             self.replace(table, rows.repartitionByRange(files, *table.sort_key, table.id_column))
 
     def largest_id(self, table: Table) -> int:
