@@ -17,7 +17,7 @@ from wildclime.schemas import (
 from wildclime.session import in_background
 from wildclime.sinks import write_json_lines
 from wildclime.sources import snapshots
-from wildclime.sources.pages import anomaly_table_rows, species_cards
+from wildclime.sources.pages import anomaly_table_rows, small_page_batches, species_cards
 from wildclime.store import Store
 
 ANOMALY_SNAPSHOT = Table(
@@ -43,7 +43,8 @@ def _publish(rows: DataFrame, folder: str, table: Table) -> DataFrame:
 def scrape_anomalies(store: Store, pages: DataFrame, folder: str) -> DataFrame:
     """Write the pages' complete table rows, in order, as a snapshot; return it as read back."""
     with in_background(store.spark):
-        rows = _accepted(store, REJECTED_TABLE_ROWS, anomaly_table_rows(pages))
+        with small_page_batches(pages.sparkSession):
+            rows = _accepted(store, REJECTED_TABLE_ROWS, anomaly_table_rows(pages))
         ordered = number_rows(rows, ["page_id", "row_pos"], "src_pos", start=0)
         return _publish(ordered.rows, folder, ANOMALY_SNAPSHOT)
 

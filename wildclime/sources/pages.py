@@ -1,9 +1,14 @@
 """Anomaly table rows and species cards in captured web pages."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildclime.functions.text import first_item, strip
+from wildclime.session import SETTINGS, configured
 from wildclime.sources.markup import Field, Selector, html_records
 
 # Where the values stand in the markup of the two sites.
@@ -22,6 +27,21 @@ CARD_FIELDS = {
     "scope": Field(Selector("span", "species-assessment")),
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_parsing = threading.RLock()
+
+
+@contextmanager
+def small_page_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand pages to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    Threads share the session's settings, so their blocks take turns.
+    """
+    with _parsing:
+        size = spark.conf.get(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
+        with configured(spark, {_BATCH_BYTES: size}):
+            yield
+
 
 def anomaly_table_rows(pages: DataFrame) -> DataFrame:
     """Each page's table rows after the header, by ``row_pos`` from 1, with values as written.
