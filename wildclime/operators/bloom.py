@@ -22,6 +22,13 @@ MOST_KEYS = 4 * _KEYS_PER_BLOCK * _MOST_BLOCKS
 
 def possibly_among(rows: DataFrame, others: DataFrame, digest: Column, at_most: int) -> DataFrame:
     """The ``rows`` whose 64-bit ``digest`` one of ``at_most`` ``others`` has, and a few more."""
+    return split(rows, others, digest, at_most)[0]
+
+
+def split(
+    rows: DataFrame, others: DataFrame, digest: Column, at_most: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that are `possibly_among` the ``others``, and the rest, which surely are not."""
     blocks = min(max(math.ceil(at_most / _KEYS_PER_BLOCK), 1), _MOST_BLOCKS)
     block, places = F.pmod(digest, F.lit(blocks)), F.xxhash64(digest)
     words = {
@@ -33,4 +40,5 @@ def possibly_among(rows: DataFrame, others: DataFrame, digest: Column, at_most:
         *(F.bit_or(F.call_function("shiftleft", one, bit)).alias(w) for w, bit in words.items())
     )
     all_set = reduce(and_, (F.getbit(word, bit) == 1 for word, bit in words.items()))
-    return rows.join(F.broadcast(table), (block == F.col("_block")) & all_set, "left_semi")
+    table, passes = F.broadcast(table), (block == F.col("_block")) & all_set
+    return rows.join(table, passes, "left_semi"), rows.join(table, passes, "left_anti")

@@ -70,6 +70,22 @@ def absent_from(
     return rows.join(held.distinct(), same_key, "left_anti")
 
 
+def join_ids(
+    rows: DataFrame, ids: DataFrame, column: str, how: str, at_most: int | None = None
+) -> DataFrame:
+    """A "left" or "left_anti" join to ``at_most`` numeric ids, each with no more than a flag.
+
+    Rows without a match stay where they are: up to two million ids are broadcast, and beyond that
+    only the rows that pass a Bloom filter of the ids are shuffled.
+    """
+    if at_most is None or at_most > bloom.MOST_KEYS:
+        return rows.join(ids, column, how)
+    if at_most <= _BROADCAST_HASHES:
+        return rows.join(F.broadcast(ids), column, how)
+    concerned, others = bloom.split(rows, ids, F.xxhash64(_key_as_stored(rows, [column])), at_most)
+    return stack([concerned.join(ids, column, how), others])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -4,11 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildclime.operators.joins import lookup, stack
-from wildclime.operators.loading import Candidates
+from wildclime.operators.joins import join_ids, lookup, stack
+from wildclime.operators.loading import Candidates, with_new_ids
 from wildclime.operators.numbering import Numbered
 from wildclime.schemas import Table
 from wildclime.scratch import materialize_measured
@@ -40,19 +40,26 @@ class Merge:
             .otherwise("kept")
         )
         updated = self.matched.where("changed").select(row_id, "changed")
-        return rows.join(updated, row_id, "left").select(*rows.columns, action.alias("action"))
+        flagged = join_ids(rows, updated, row_id, "left", self.rows_updated)
+        return flagged.select(*rows.columns, action.alias("action"))
 
     def __str__(self) -> str:
         counts = f"updated {self.rows_updated} rows, inserted {self.inserted.count}"
         return f"{self.table.name}: {counts}, rewrote {len(self.partitions)} partitions"
 
 
-def replace_rows(store: Store, table: Table, old: DataFrame, new: DataFrame) -> list[str]:
-    """In one step, take out the stored rows that have the ids of ``old`` and put in ``new``."""
+def replace_rows(
+    store: Store, table: Table, old: DataFrame, new: DataFrame, at_most: int | None = None
+) -> list[str]:
+    """In one step, take out the stored rows that have the ids of ``old`` and put in ``new``.
+
+    ``at_most`` bounds the number of old rows, for `join_ids`.
+    """
     row_id = table.id_column
 
     def revised(stored: DataFrame) -> DataFrame:
-        return stored.join(old.select(row_id), row_id, "left_anti").unionByName(table.conform(new))
+        kept = join_ids(stored, old.select(row_id), row_id, "left_anti", at_most)
+        return kept.unionByName(table.conform(new))
 
     return store.revise(table, old, revised)
 
@@ -69,18 +76,67 @@ def upsert(
 
     Only a partition in which a value differs is rewritten, so a rerun writes nothing.
     """
-    current = F.struct(*values)
-    stored = offered.concerned(store, table, keys).withColumn("old", current).drop(*values)
-    offers = offered.rows.drop(*(column for column in stored.columns if column not in keys))
-    matched, seen = materialize_measured(
-        lookup(stored, offers, keys).withColumn("changed", ~current.eqNullSafe(F.col("old"))),
-        updated=F.count_if("changed"),
+    stored, offers = _sides(store, table, offered, keys, values)
+    return _apply(store, table, *_compared(lookup(stored, offers, keys), values), inserted)
+
+
+def upsert_grouped(
+    store: Store,
+    table: Table,
+    offered: Candidates,
+    keys: Sequence[str],
+    values: Sequence[str],
+    order: Sequence[str],
+) -> Merge:
+    """`upsert` where the first key forms many small groups. New rows get their ids in ``order``.
+
+    One shuffle finds both the stored and the absent keys. It keeps each group together, so what
+    its rows repeat is compressed away, there and in all later steps.
+    """
+    stored, offers = _sides(store, table, offered, keys, values)
+    offer = F.struct(*offers.drop(*keys).columns).alias("_offer")
+    same_key, is_stored = Window.partitionBy(*keys), F.isnotnull("old")
+    paired = (
+        stack([stored, offers.select(*keys, offer)])
+        .repartition(keys[0])
+        .select(
+            *stored.columns,
+            F.first("_offer", ignorenulls=True).over(same_key).alias("_offer"),
+            F.count("old").over(same_key).alias("_held"),
+        )
+        .where(F.isnotnull("_offer") & (is_stored | (F.col("_held") == 0)))
+    )
+    compared, rows_updated = _compared(paired.select(*stored.columns, "_offer.*"), values)
+    inserted = with_new_ids(store, table, compared.where(~is_stored).select(offers.columns), order)
+    return _apply(store, table, compared.where(is_stored), rows_updated, inserted)
+
+
+def _sides(
+    store: Store, table: Table, offered: Candidates, keys: Sequence[str], values: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have an offer, with their values as ``old``, and the offers."""
+    stored = offered.concerned(store, table, keys)
+    stored = stored.withColumn("old", F.struct(*values)).drop(*values)
+    return stored, offered.rows.drop(*(column for column in stored.columns if column not in keys))
+
+
+def _compared(paired: DataFrame, values: Sequence[str]) -> tuple[DataFrame, int]:
+    changed = F.isnotnull("old") & ~F.struct(*values).eqNullSafe(F.col("old"))
+    rows, seen = materialize_measured(
+        paired.withColumn("changed", changed), updated=F.count_if("changed")
     )
+    return rows, seen["updated"]
+
+
+def _apply(
+    store: Store, table: Table, matched: DataFrame, rows_updated: int, inserted: Numbered
+) -> Merge:
     updated, partitions = matched.where("changed"), []
-    if seen["updated"]:
-        partitions = replace_rows(store, table, updated, stack([updated, inserted.rows]))
+    if rows_updated:
+        new = stack([updated, inserted.rows])
+        partitions = replace_rows(store, table, updated, new, rows_updated)
     elif inserted.count or not store.exists(table):
         store.append(table, inserted.rows)
-    merge = Merge(table, matched, seen["updated"], inserted, partitions)
+    merge = Merge(table, matched, rows_updated, inserted, partitions)
     logger.info("%s", merge)
     return merge

@@ -5,7 +5,7 @@ migration can stop anywhere and be run again, and a finished one does nothing. L
 in the same order, so no stop leaves a key without its dimension row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -142,10 +142,16 @@ def normalize(store: Store) -> bool:
 
 
 def decoded_species(
-    store: Store, keys: tuple[str, ...] = tuple(SPECIES_DIMENSIONS), how: str = "inner"
+    store: Store,
+    keys: tuple[str, ...] = tuple(SPECIES_DIMENSIONS),
+    how: str = "inner",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Keyed species rows with the labels of ``keys``; by default only rows that have them all."""
-    rows = store.read(KEYED_SPECIES)
+    """Keyed species rows with the labels of ``keys``; by default only rows that have them all.
+
+    ``prepare`` works on the rows first, while they are still narrow.
+    """
+    rows = prepare(store.read(KEYED_SPECIES))
     for key in keys:
         rows = decode(rows, store.read(SPECIES_DIMENSIONS[key]), key, how)
     return rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildclime.functions.text import is_named
@@ -10,7 +10,7 @@ from wildclime.operators.capping import scan_until_filled
 from wildclime.operators.dimensions import decode
 from wildclime.operators.joins import lookup, stack
 from wildclime.operators.loading import Candidates, Load, id_range, record_once, with_new_ids
-from wildclime.operators.merging import Merge, upsert
+from wildclime.operators.merging import Merge, upsert_grouped
 from wildclime.operators.numbering import Numbered, through_nth
 from wildclime.operators.survivors import keep_first, keep_last
 from wildclime.plans.geography import Geography
@@ -49,14 +49,35 @@ def _quarantine_unplaced(
     record_once(store, REJECTED_LISTINGS, rejects)
 
 
+def _place_lists(places: DataFrame) -> DataFrame:
+    """Per scope its ``places``, each location once."""
+    by_location = places.repartition("scope").groupBy("scope", "location_id")
+    once = by_location.agg(F.min("member_pos").alias("member_pos"))
+    listed = F.sort_array(F.collect_list(F.struct("location_id", "member_pos")))
+    return once.groupBy("scope").agg(listed.alias("places"))
+
+
 def _fan_out(
     listings: DataFrame, places: DataFrame, keep: Callable[..., DataFrame], order: Sequence[str]
 ) -> DataFrame:
-    """The listing to ``keep`` per name and location. Repeats within a scope are never copied."""
+    """The listing to ``keep`` per name and location. Repeats within a scope are never copied.
+
+    Listings are gathered by name with their lists of places, and copied only then. So no copy is
+    shuffled, those of a busy scope are made by all tasks, and only names with several scopes have
+    theirs compared. Listings without a name come from everywhere, and are gathered by location.
+    """
     offers = listings.select("scope", "common_name", *order, *_ASSESSMENT)
     per_scope = keep(offers, ["scope", "common_name"], order)
-    copies = lookup(per_scope, places.drop("rule"), ["scope"]).drop("scope")
-    return keep(copies, SPECIES_KEY, order)
+    named, singly = is_named(F.col("common_name")), F.transform("places", lambda one: F.array(one))
+    copies = (
+        lookup(per_scope, _place_lists(places), ["scope"])
+        .withColumn("places", F.explode(F.when(named, F.array("places")).otherwise(singly)))
+        .withColumn("_lane", F.when(~named, F.get("places", 0)["location_id"]))
+        .withColumn("_scopes", F.count("*").over(Window.partitionBy("common_name", "_lane")))
+        .select("common_name", "_lane", "_scopes", *order, *_ASSESSMENT, F.inline("places"))
+    )
+    contested = keep(copies.where("_scopes > 1"), [*SPECIES_KEY, "_lane"], order)
+    return contested.unionByName(copies.where("_scopes = 1")).drop("_lane", "_scopes")
 
 
 def species_candidates(
@@ -198,9 +219,8 @@ def apply_assessments(store: Store, listings: DataFrame, geography: Geography) -
     _, name, *labels, location = table.columns
     if SPECIES_ROWS.is_keyed(store):
         newest = Candidates.by(SPECIES_ROWS.encode(store, newest.rows, "src_pos"), name)
-    absent = newest.absent_from(store, table, [name, location])
-    inserted = with_new_ids(store, table, absent, [*BY_POSITION, *_CITY_ORDER])
-    return upsert(store, table, newest, [name, location], labels, inserted)
+    order = [*BY_POSITION, *_CITY_ORDER]
+    return upsert_grouped(store, table, newest, [name, location], labels, order)
 
 
 def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -> DataFrame:

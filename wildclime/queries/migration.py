@@ -67,7 +67,8 @@ def upsert_assessments_normalized(spark: SparkSession, data_dir: str) -> DataFra
     store = data.trial_store(SPECIES)
     normalization.normalize_species(store)
     merge = species_load.apply_assessments(store, data.read(SPECIES_RECORDS), Geography.of(data))
-    return merge.with_actions(normalization.decoded_species(store, how="left"))
+    rows = normalization.decoded_species(store, how="left", prepare=merge.with_actions)
+    return rows.select(*rows.drop("action").columns, "action")
 
 
 def load_climate_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
