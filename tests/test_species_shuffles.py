@@ -55,3 +55,11 @@ def test_a_merge_shuffles_rows_once_to_compare_and_once_to_write(
     # Without broadcasts, the offers also travel to the two dimensions that hold a label.
     encoding = 2 * ROWS if keyed else 0
     assert sum(stage_metrics(spark, merge, "shuffleWriteRecords")) < 3.5 * ROWS + encoding
+
+
+def test_listing_what_a_merge_changed_shuffles_no_unchanged_key(spark, filled, listings, geography):
+    changes = species_load.merge_assessments(filled, listings, geography)
+    assert sum(stage_metrics(spark, changes.collect, "shuffleWriteRecords")) <= 30
+    actions = {"name 7": "updated", "new": "inserted"}
+    expected = [(name, n, action) for name, action in actions.items() for n in range(30)]
+    assert sorted(rows_of(changes, "common_name", "location_id", "action")) == expected

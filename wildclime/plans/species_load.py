@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wildclime.functions.text import is_named
 from wildclime.operators.capping import scan_until_filled
 from wildclime.operators.dimensions import decode
-from wildclime.operators.joins import lookup, stack
+from wildclime.operators.joins import lookup, narrowed_to, stack
 from wildclime.operators.loading import Candidates, Load, id_range, record_once, with_new_ids
 from wildclime.operators.merging import Merge, upsert_grouped
 from wildclime.operators.numbering import Numbered, through_nth
@@ -227,7 +227,9 @@ def merge_assessments(store: Store, listings: DataFrame, geography: Geography) -
     """`apply_assessments`, and return the names and locations that are new or have changed."""
     merge = apply_assessments(store, listings, geography)
     category = merge.table.columns[-2]
-    first = keep_first(merge.matched, SPECIES_KEY, ["id"]).where("changed")
+    changed = merge.matched.where("changed")
+    concerned = narrowed_to(merge.matched, changed, SPECIES_KEY, merge.rows_updated)
+    first = keep_first(concerned.repartition("common_name"), SPECIES_KEY, ["id"]).where("changed")
     updated = first.withColumn("old_category", F.col("old")[category])
     if SPECIES_ROWS.is_keyed(store):
         labels = store.read(CATEGORY_LABELS).toDF("id", "old_category")
