@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows_of, stage_metrics
 from wildclime import schemas
 from wildclime.operators import joins
+from wildclime.operators.loading import record_once
 from wildclime.plans import normalization, species_load
 from wildclime.plans.geography import Geography
 
@@ -63,3 +64,24 @@ def test_listing_what_a_merge_changed_shuffles_no_unchanged_key(spark, filled, l
     actions = {"name 7": "updated", "new": "inserted"}
     expected = [(name, n, action) for name, action in actions.items() for n in range(30)]
     assert sorted(rows_of(changes, "common_name", "location_id", "action")) == expected
+
+
+def test_new_rows_are_numbered_without_repeating_the_join(spark, filled, listings, geography):
+    candidates = species_load.species_candidates(filled, listings, geography)
+
+    def number():
+        assert species_load.new_species(filled, candidates).count == 30
+
+    assert sum(stage_metrics(spark, number, "shuffleReadRecords")) < 2.5 * ROWS
+
+
+def test_rows_at_new_positions_are_recorded_without_a_join(spark, filled):
+    stored = filled.read(schemas.SPECIES)
+    later = stored.withColumn("id", stored.id + ROWS)
+
+    def record():
+        record_once(filled, schemas.SPECIES, later)
+
+    assert sum(stage_metrics(spark, record, "shuffleWriteRecords")) == ROWS
+    record()
+    assert filled.read(schemas.SPECIES).count() == 2 * ROWS

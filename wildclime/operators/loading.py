@@ -232,8 +232,9 @@ def record_once(store: Store, table: Table, rows: DataFrame) -> None:
     rows = table.conform(rows).withColumn("_content", digest).dropDuplicates(keys)
     if store.exists(table):
         offered = Candidates.by(rows, table.id_column, probe=False)
-        stored = store.read(table).where(offered.span).withColumn("_content", digest)
-        rows = absent_from(offered.rows, stored, keys, offered.count)
+        rows, stored = offered.rows, store.read(table).where(offered.span)
+        if not stored.isEmpty():
+            rows = absent_from(rows, stored.withColumn("_content", digest), keys, offered.count)
     store.append(table, rows)
 
 

@@ -99,7 +99,9 @@ def new_species(
 ) -> Numbered:
     """The first ``cap`` candidates that ``species`` lacks, with ids in listing and city order."""
     order = [*order, *_CITY_ORDER]
-    taken = through_nth(SPECIES_ROWS.absent(store, candidates, SPECIES_KEY), order, cap)
+    absent = SPECIES_ROWS.absent(store, candidates, SPECIES_KEY)
+    # Numbering reads its rows twice, which would repeat the join. A cut stores them by itself.
+    taken = materialize(absent) if cap is None else through_nth(absent, order, cap)
     return with_new_ids(store, SPECIES_ROWS.as_stored(store), taken, order)
 
 
