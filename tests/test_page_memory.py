@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import card, table_row
-from wildclime.plans.scraping import scrape_anomalies
+from wildclime.plans.scraping import scrape_anomalies, scrape_species
 from wildclime.sources.markup import html_records
 from wildclime.sources.pages import TABLE_ROW, TABLE_ROW_FIELDS
 
@@ -30,7 +30,7 @@ def test_ten_times_the_pages_in_a_batch_make_hardly_more_python_objects(monkeypa
     assert peak(100) < 2 * peak(10)
 
 
-@pytest.mark.parametrize("scrape, records", [(scrape_anomalies, 24)])
+@pytest.mark.parametrize("scrape, records", [(scrape_anomalies, 24), (scrape_species, 1)])
 def test_pages_reach_python_in_small_batches_in_any_session(
     spark, store, configure, tmp_path, scrape, records
 ):

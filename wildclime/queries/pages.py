@@ -8,9 +8,9 @@ from wildclime.plans.geography import Geography
 from wildclime.plans.species_load import load_species
 from wildclime.plans.weather_load import load_weather
 from wildclime.schemas import ANOMALY_PAGES, CLIMATE, FORECAST_RESPONSES, SPECIES_PAGES
-from wildclime.scratch import scratch_folder
+from wildclime.scratch import materialize, scratch_folder
 from wildclime.session import concurrently
-from wildclime.sources.pages import species_cards
+from wildclime.sources.pages import small_page_batches, species_cards
 from wildclime.sources.tables import DataFolder
 from wildclime.store import Store
 
@@ -27,7 +27,8 @@ def _species_snapshot(data: DataFolder, store: Store, output: str | None = None)
 
 def extract_species_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every species card of the captured pages. Incomplete cards are marked, not dropped."""
-    return species_cards(DataFolder(spark, data_dir).documents(SPECIES_PAGES))
+    with small_page_batches(spark):
+        return materialize(species_cards(DataFolder(spark, data_dir).documents(SPECIES_PAGES)))
 
 
 def scrape_anomaly_snapshot(
